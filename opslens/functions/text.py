@@ -59,8 +59,14 @@ def md5_number(text: ColumnOrName, hex_digits: int) -> Column:
 def csv_line(fields: ColumnOrName) -> Column:
     """One RFC 4180 record from an array of text. Nulls are written as empty fields."""
 
+    def needs_quotes(text: Column) -> Column:
+        return text.rlike(r'[",\r\n]')
+
     def quote(field: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(field.rlike(r'[",\r\n]|^\s|\s\z'), quoted).otherwise(field)
+        return F.when(needs_quotes(field), quoted).otherwise(field)
 
-    return F.array_join(F.transform(fields, quote), ",", "")
+    # Lambdas are interpreted, so the many records that need no quotes bypass this one.
+    printed = F.when(needs_quotes(F.array_join(fields, "")), F.transform(fields, quote))
+    line = F.array_join(F.coalesce(printed, fields), ",", "")
+    return F.when(as_column(fields) == F.lit([""]), '""').otherwise(line)

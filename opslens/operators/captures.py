@@ -1,6 +1,7 @@
 """HTTP requests that a CDN captured as base64 at the end of syslog lines."""
 
 from collections.abc import Sequence
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from opslens.operators.screening import accepted, with_verdict
 from opslens.operators.traffic import drop_probe_traffic
 from opslens.workspace import materialize
 
-_BASE64 = r"^[\p{Alnum}+/]+={0,2}\z"
+_BASE64 = rf"^[{ascii_letters}{digits}+/]+={{0,2}}\z"
 
 # A header is split at the last ": " that has text on both sides.
 _HEADER = r"(?s)^(.+): (.+)"

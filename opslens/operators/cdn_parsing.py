@@ -28,6 +28,7 @@ _CLIENT = r"[-.\d]*"
 _VERSION = r"/[\w|]+/"
 _PROTOCOL = r'HTTP/[\d.]+"'
 _BYTES = r'\d+|"-*"'
+_OPENING = rf"<\d+>([^ \n]*){_GAP}[^ \t\n]+{_GAP}{_LOG_NAME}{_GAP}({_CLIENT}){_GAP}"
 
 # A line with no tabs for gaps, no quotes or gaps in its path, no quotes in its referer and
 # nothing after its agent can be read in one way only.
@@ -43,11 +44,7 @@ _STEPS = (
     (rf'(.*)"{_GAP}"([^"]*)".*', "$1\n$2"),
     (rf'(.*){_GAP}{_PROTOCOL}{_GAP}(\d{{3}})?{_GAP}({_BYTES}){_GAP}".*', "$1\n$2\n$3"),
     (rf"(.*)([_/](?:{_BITRATE}))", "$1\n$2"),
-    (
-        rf"<\d+>([^ \n]*){_GAP}[^ \t\n]+{_GAP}{_LOG_NAME}{_GAP}({_CLIENT}){_GAP}"
-        rf'[^\[\n]*\[.*\]{_GAP}"\w+{_GAP}({_VERSION}.+)\n',
-        "$1\n$2\n$3",
-    ),
+    (rf'{_OPENING}[^\[\n]*\[.*\]{_GAP}"\w+{_GAP}({_VERSION}.+)\n', "$1\n$2\n$3"),
 )
 
 _FIELDS = ("time", "client", "path", "status", "bytes", "agent")
@@ -107,7 +104,8 @@ def _ordinary_fields(line: Column) -> Column:
 
 
 def _any_fields(line: Column) -> Column:
-    rows = F.when(~line.contains("\n"), line)
+    could_match = line.contains("HTTP/") & ~line.contains("\n") & line.rlike(f"^{_OPENING}")
+    rows = F.when(could_match, line)
     for pattern, replacement in _STEPS:
         rows = F.regexp_replace(rows, f"(?d)^{pattern}", replacement)
     return F.split(rows, "\n")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from opslens.sources import file_tasks
 from opslens.sources.filesystem import make_folder, qualified
-from opslens.sources.listing import deal_files
+from opslens.sources.listing import FileWork
 
 
 def copy_files(files: DataFrame, source: str, target: str) -> int:
@@ -18,13 +18,13 @@ def copy_files(files: DataFrame, source: str, target: str) -> int:
         raise ValueError(f"the trees {source} and {target} overlap")
     make_folder(spark, target)
     copy = partial(file_tasks.copy_files, source=source, target=target)
-    return deal_files(files).select("rel_path").mapInArrow(copy, "rel_path string").count()
+    return _dealt(files).mapInArrow(copy, "rel_path string").count()
 
 
 def file_digests(files: DataFrame, root: str) -> DataFrame:
     """``rel_path, md5`` of listed files, read from storage in blocks."""
     digest = partial(file_tasks.digest_files, root=qualified(files.sparkSession, root))
-    return deal_files(files).select("rel_path").mapInArrow(digest, "rel_path string, md5 string")
+    return _dealt(files).mapInArrow(digest, "rel_path string, md5 string")
 
 
 def verify_copy(source_digests: DataFrame, target_digests: DataFrame) -> DataFrame:
@@ -38,3 +38,7 @@ def verify_copy(source_digests: DataFrame, target_digests: DataFrame) -> DataFra
         .otherwise("mismatch")
     )
     return pairs.withColumn("verdict", verdict)
+
+
+def _dealt(files: DataFrame) -> DataFrame:
+    return files.select("rel_path").repartition(FileWork.of(files).tasks())

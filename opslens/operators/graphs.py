@@ -3,13 +3,11 @@
 Every pass is stored in the shared folder, which keeps plans short and survives lost executors.
 """
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslens.functions.basics import or_else
-from opslens.workspace import materialize
+from opslens.workspace import materialize, materialize_measuring
 
 JUMPS_PER_PASS = 3
 
@@ -22,20 +20,20 @@ def follow_chains(links: DataFrame) -> DataFrame:
     the passes grow with the logarithm of the longest chain. A pass that ends no chain proves
     that only loops are left.
     """
-    state = materialize(
-        links.select("node", "target", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended"))
-    )
-    open_before, open_now = None, state.count()
-    while open_now and open_now != open_before:
-        moving = state.where(~F.col("ended"))
+    ended = F.col("ended")
+    state = links.select("node", "target", _steps(1), F.lit(False).alias("ended"))
+    ended_before = 0
+    while True:
+        moving = state.where(~ended)
         for _ in range(JUMPS_PER_PASS):
             moving = _jump(moving, state)
-        state = materialize(state.where("ended").unionByName(moving))
-        open_before, open_now = open_now, state.where(~F.col("ended")).count()
-    ended = F.col("ended")
-    return state.select(
-        "node", *(F.when(ended, F.col(name)).alias(name) for name in ("target", "hops"))
-    )
+        state, (nodes, ended_now) = materialize_measuring(
+            state.where(ended).unionByName(moving), F.count("*"), F.count_if(ended)
+        )
+        if ended_now in (nodes, ended_before):
+            known = (F.when(ended, F.col(name)).alias(name) for name in ("target", "hops"))
+            return state.select("node", *known)
+        ended_before = ended_now
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -58,18 +56,15 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     )
     folded = follow_chains(single).toDF("node", "anchor", "length")
 
-    from_folded = F.col("folded")
+    # The chain behind an edge may be a loop, which has no anchor and never passes anything on.
+    behind = folded.withColumnRenamed("node", "source").withColumn("is_folded", F.lit(True))
+    anchor = F.when(F.col("is_folded"), F.col("anchor")).otherwise(F.col("source"))
     junction_edges = materialize(
         ways_in.join(folded, "node", "left_anti")
-        .join(folded.toDF("source", "anchor", "length").withColumn("folded", F.lit(True)), "source", "left")
-        .select(
-            "node",
-            F.when(from_folded, F.col("anchor")).otherwise(F.col("source")).alias("anchor"),
-            (or_else("length", 0) + 1).alias("length"),
-        )
+        .join(behind, "source", "left")
+        .select("node", anchor.alias("anchor"), (or_else("length", 0) + 1).alias("length"))
     )
-    start = origins.select("node", F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("origin"))
-    anchors = _relax(start, junction_edges)
+    anchors = _relax(origins.select("node", _steps(0), F.col("node").alias("origin")), junction_edges)
     return anchors.unionByName(_extend(anchors, folded))
 
 
@@ -80,15 +75,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node onto its smallest neighbour and contracts the trees that this forms. The nodes that
     still have an edge at least halve every two passes.
     """
-    remaining = materialize(_high_to_low(edges))
-    merges = []
-    while not merges or not remaining.isEmpty():
-        hooks = remaining.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("target"))
+    remaining, merges = materialize(_high_to_low(edges)), []
+    while True:
+        hooks = remaining.groupBy("source").agg(F.min("target")).toDF("node", "target")
         roots = follow_chains(hooks).select("node", F.col("target").alias("component"))
         merges.append(roots)
         contracted = _renamed(_renamed(remaining, "source", roots), "target", roots)
-        remaining = materialize(_high_to_low(contracted))
-    return reduce(lambda done, later: _renamed(done, "component", later).unionByName(later), merges)
+        remaining, (edges_left,) = materialize_measuring(_high_to_low(contracted), F.count("*"))
+        if not edges_left:
+            break
+    components, *later_merges = merges
+    for later in later_merges:
+        components = _renamed(components, "component", later).unionByName(later)
+    return components
+
+
+def _steps(count: int) -> Column:
+    return F.lit(count).cast("bigint").alias("hops")
 
 
 def _jump(moving: DataFrame, state: DataFrame) -> DataFrame:
@@ -109,13 +112,15 @@ def _extend(reached: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _relax(start: DataFrame, edges: DataFrame) -> DataFrame:
     """Bellman-Ford search, in which only the nodes that just improved send offers."""
-    best = materialize(start.withColumn("improved", F.lit(True)))
-    while not best.where("improved").isEmpty():
+    best, improved = start.withColumn("improved", F.lit(True)), True
+    while improved:
         offers = _extend(best.where("improved"), edges).withColumn("improved", F.lit(True))
         candidates = best.withColumn("improved", F.lit(False)).unionByName(offers)
         # False sorts first, so an offer that only equals the known answer is no improvement.
         winner = F.min(F.struct("hops", "origin", "improved")).alias("winner")
-        best = materialize(candidates.groupBy("node").agg(winner).select("node", "winner.*"))
+        best, (improved,) = materialize_measuring(
+            candidates.groupBy("node").agg(winner).select("node", "winner.*"), F.count_if("improved")
+        )
     return best.drop("improved")
 
 

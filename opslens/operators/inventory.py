@@ -16,6 +16,7 @@ from opslens.functions.text import after_last, before
 from opslens.functions.times import utc_date
 from opslens.operators.joins import lookup_join
 
+WHOLE = "bucket"
 FACETS = ("root", "storage_class", "extension", "month")
 
 
@@ -61,15 +62,34 @@ def object_facts(objects: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def bucket_profiles(facts: DataFrame, buckets: DataFrame) -> DataFrame:
-    """One row per bucket, empty ones too: its totals and its file counts per size and age band."""
-    cells = _totals(facts, "bucket_name", "size_band", "age_band")
-    return (
-        buckets.join(cells, "bucket_name", "left")
-        .fillna(0, ["file_count", "total_bytes"])
-        .groupBy("bucket_name")
+def facet_totals(facts: DataFrame, buckets: DataFrame, facets: Sequence[str]) -> DataFrame:
+    """Files, gigabytes and band counts per bucket, ``facet`` and ``facet_value``, from one scan.
+
+    The facet ``bucket`` has one row for each bucket as a whole, also for an empty one. Only it has
+    ``age_counts``, and only it and ``root`` have ``total_gb`` and ``size_counts``.
+    """
+    is_whole, has_sizes = F.col("facet") == WHOLE, F.col("facet").isin(WHOLE, "root")
+    group = ("bucket_name", "facet", "facet_value")
+    stacked = (
+        facts.withColumn(WHOLE, F.col("bucket_name"))
+        .unpivot(["bucket_name", "size_bytes", "size_band", "age_band"], list(facets), *group[1:])
+        .withColumns(_only(has_sizes, "size_band") | _only(is_whole, "age_band"))
+    )
+    cells = _totals(stacked, *group, "size_band", "age_band")
+    if WHOLE in facets:
+        blank = buckets.select("bucket_name", F.lit(WHOLE), "bucket_name").toDF(*group)
+        cells = cells.unionByName(blank, allowMissingColumns=True).fillna(0)
+    totals = (
+        cells.groupBy(*group)
         .agg(*_size_measures(), _band_counts("age_band", AGE_BANDS).alias("age_counts"))
+        .withColumns(_only(has_sizes, "total_gb", "size_counts") | _only(is_whole, "age_counts"))
     )
+    return lookup_join(totals, buckets, "bucket_name")
+
+
+def bucket_profiles(facts: DataFrame, buckets: DataFrame) -> DataFrame:
+    """One row per bucket, empty ones too: its totals and its file counts per size and age band."""
+    return facet_totals(facts, buckets, [WHOLE]).drop("facet", "facet_value")
 
 
 def object_size_histogram(facts: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -117,19 +137,8 @@ def summary_bands(profiles: DataFrame) -> DataFrame:
     ).withColumnRenamed("band_files", "file_count")
 
 
-def bucket_details(facts: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Files per bucket, ``facet`` and ``facet_value``, for all four facets from one scan.
-
-    Only the ``root`` facet has gigabytes and size counts.
-    """
-    is_root = F.col("facet") == "root"
-    stacked = facts.unpivot(
-        ["bucket_name", "size_bytes", "size_band"], list(FACETS), "facet", "facet_value"
-    ).withColumn("size_band", F.when(is_root, F.col("size_band")))
-    group = ("bucket_name", "facet", "facet_value")
-    details = _totals(stacked, *group, "size_band").groupBy(*group).agg(*_size_measures())
-    root_only = {name: F.when(is_root, F.col(name)) for name in ("total_gb", "size_counts")}
-    return lookup_join(details.withColumns(root_only), buckets, "bucket_name")
+def _only(condition: Column, *names: str) -> dict[str, Column]:
+    return {name: F.when(condition, F.col(name)) for name in names}
 
 
 def _totals(facts: DataFrame, *keys: str) -> DataFrame:

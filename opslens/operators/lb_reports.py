@@ -3,6 +3,7 @@
 Groups are exact text. Ties in a ranking go to the smaller keys, so every result is repeatable.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -205,13 +206,11 @@ def lb_report_rows(log: DataFrame) -> DataFrame:
     Returns ``section_no, row_no, section_title, key1, key2, key3, requests``. Unused keys are
     empty. Days are in date order, and the rows of other sections have the most requests first.
     """
-    counts = _section_counts(drop_probe_traffic(log))
+    fine = _grain_counts(drop_probe_traffic(log))
     order = ["day_order", F.desc("requests"), *REPORT_KEYS]
-    is_top = F.col("section_no").isin(
-        [number for number, section in enumerate(SECTIONS, start=1) if section.top_only]
-    )
-    leaders = top_per_group(counts.where(is_top), ["section_no"], order, TOP_K).drop("row_no")
-    rows = number_rows(counts.where(~is_top).unionByName(leaders), order, ["section_no"])
+    leaders = top_per_group(_section_counts(fine, top_only=True), ["section_no"], order, TOP_K)
+    listed = _section_counts(fine, top_only=False).unionByName(leaders.drop("row_no"))
+    rows = number_rows(listed, order, ["section_no"])
     title = F.element_at(F.lit([section.title for section in SECTIONS]), F.col("section_no"))
     return rows.select("section_no", "row_no", title.alias("section_title"), *REPORT_KEYS, "requests")
 
@@ -220,22 +219,25 @@ def _key(name: str) -> Column:
     return _DERIVED_KEYS[name]() if name in _DERIVED_KEYS else F.col(name)
 
 
-def _section_counts(log: DataFrame) -> DataFrame:
+def _grain_counts(log: DataFrame) -> DataFrame:
+    """Requests at every grain. A grain is known by its first column, which no other one has."""
     grains = list(dict.fromkeys(section.grain for section in SECTIONS))
     columns = dict.fromkeys(name for grain in grains for name in grain)
-    # No two grains start with the same column, so that column tells a count's grain.
     grain_of_row = F.coalesce(*(F.when(F.grouping(grain[0]) == 0, grain[0]) for grain in grains))
-    fine = log.groupingSets(grains, *columns).agg(
+    return log.groupingSets(grains, *columns).agg(
         grain_of_row.alias("grain"), F.count("*").alias("requests")
     )
 
-    def groups_of(grain: tuple[str, ...]) -> Column:
-        numbered = enumerate(SECTIONS, start=1)
-        groups = (_group(number, section) for number, section in numbered if section.grain == grain)
-        return F.when(F.col("grain") == grain[0], F.array(*groups))
 
+def _section_counts(fine: DataFrame, top_only: bool) -> DataFrame:
+    """Requests per group of the sections that are rankings, or of those that are full lists."""
+    groups = defaultdict(list)
+    for number, section in enumerate(SECTIONS, start=1):
+        if section.top_only == top_only:
+            groups[section.grain[0]].append(_group(number, section))
+    own_groups = (F.when(F.col("grain") == grain, F.array(*own)) for grain, own in groups.items())
     return (
-        fine.select(F.inline(F.coalesce(*map(groups_of, grains))), "requests")
+        fine.select(F.inline(F.coalesce(*own_groups)), "requests")
         .where("counted")
         .groupBy("section_no", "day_order", *REPORT_KEYS)
         .agg(F.sum("requests").alias("requests"))

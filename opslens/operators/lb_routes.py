@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opslens.functions.lists import holds
 from opslens.functions.web import is_client_error, is_server_error, uri_path
 from opslens.operators.joins import lookup_join
 from opslens.operators.traffic import drop_probe_traffic
-from opslens.workspace import materialize
+from opslens.workspace import materialize, materialize_measuring
 
 ID, NAME = "{id}", "{name}"
 
@@ -36,65 +37,80 @@ def approx_heavy_uris(log: DataFrame, share: float = 0.002) -> DataFrame:
     )
 
 
-def path_templates(log: DataFrame, min_variants: int = 12, literal_share: float = 0.05) -> DataFrame:
+def path_templates(log: DataFrame, min_variants: int = 20, landmark_share: float = 0.01) -> DataFrame:
     """Learn route templates such as ``/api/v1/orders/{id}`` and total the real traffic of each.
 
-    A segment that looks like an id becomes ``{id}``. Names are learned from the data: among the
-    routes that agree in all earlier segments and in their depth, a segment is *rare* if it has
-    under ``literal_share`` of the requests, and where there are at least ``min_variants`` rare
-    ones, they all become ``{name}``. File extensions are kept.
+    A segment that looks like an id becomes ``{id}``. Names are learned: a place in a route becomes
+    ``{name}`` where at least ``min_variants`` different segments fill it. The first pass asks that
+    of routes that are otherwise equal, which is the strongest evidence. Later passes ask it of
+    routes that are equal up to that place and equally deep, and go on until nothing changes,
+    since merged routes pool their evidence. Each pass works on the templates of the one before.
 
-    Merged routes pool their evidence, which can reveal more names further down. So the step is
-    repeated until nothing changes. Each pass works on the templates of the one before, and
-    only the first sees every distinct path.
+    File extensions are kept. So is a first segment with ``landmark_share`` of all requests, which
+    leaves ``/search`` standing beside ``/{name}``.
     """
-    paths = drop_probe_traffic(log).groupBy(uri_path("uri").alias("example_path")).agg(
-        F.count("*").alias("requests"),
-        F.lit(1).cast("bigint").alias("paths"),
-        F.count_if(is_client_error("lb_status")).alias("client_errors"),
-        F.count_if(is_server_error("lb_status")).alias("server_errors"),
-    )
-    segments = F.split(F.regexp_replace("example_path", "/{2,}", "/"), "/")
-    routes = materialize(_merged(paths.withColumn("segments", F.transform(segments, _mask_id))))
-    while not (names := materialize(_first_names(routes, min_variants, literal_share))).isEmpty():
-        masked = F.transform(
-            "segments",
-            lambda segment, at: F.when(at == F.col("place"), _masked(segment, NAME)).otherwise(segment),
+    paths = (
+        drop_probe_traffic(log)
+        .groupBy(uri_path("uri").alias("example_path"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.lit(1).alias("paths"),
+            F.count_if(is_client_error("lb_status")).alias("client_errors"),
+            F.count_if(is_server_error("lb_status")).alias("server_errors"),
         )
-        routes = routes.join(names, "segments", "left").withColumn("segments", masked)
-        routes = materialize(_merged(routes))
-    template = F.array_join("segments", "/").alias("path_template")
-    return routes.select(template, *_COUNTS, "example_path").orderBy(F.desc("requests"), "path_template")
-
-
-def _first_names(routes: DataFrame, min_variants: int, literal_share: float) -> DataFrame:
-    """For each route that has a segment to turn into ``{name}``, the ``place`` of the first."""
-    place, segment, requests = F.col("place"), F.col("segment"), F.col("requests")
+    )
+    segments = F.transform(F.split(F.regexp_replace("example_path", "/{2,}", "/"), "/"), _mask_id)
+    routes, (total,) = materialize_measuring(
+        _merged(paths.withColumns({"segments": segments, "changed": F.lit(False)})), F.sum("requests")
+    )
+    landmark_requests = landmark_share * (total or 0)
+    routes = materialize(_mask_names(routes, min_variants, landmark_requests, same_tail=True))
+    changed = True
+    while changed:
+        masked = _mask_names(routes, min_variants, landmark_requests, same_tail=False)
+        routes, (changed,) = materialize_measuring(masked, F.count_if("changed"))
+    named = routes.select(F.array_join("segments", "/").alias("path_template"), *_COUNTS, "example_path")
+    return named.orderBy(F.desc("requests"), "path_template")
+
+
+def _mask_names(
+    routes: DataFrame, min_variants: int, landmark_requests: float, same_tail: bool
+) -> DataFrame:
+    """One pass. A *slot* is a place in a route, together with what must agree around it."""
+    place, segment, depth = F.col("place"), F.col("segment"), F.size("segments")
     slot = F.struct(
-        F.slice("segments", 1, place).alias("earlier"),
-        F.size("segments").alias("depth"),
+        F.slice("segments", 1, place).alias("head"),
         F.regexp_extract(segment, _EXTENSION, 0).alias("extension"),
+        (F.slice("segments", place + 2, depth) if same_tail else depth).alias("tail"),
+    )
+    placed = (
+        routes.select("segments", "requests", F.posexplode("segments").alias("place", "segment"))
+        .where((segment != "") & ~segment.startswith(ID))
+        .withColumn("slot", slot)
     )
-    placed = routes.select("segments", "requests", F.posexplode("segments").alias("place", "segment"))
-    placed = placed.withColumn("slot", slot)
-    variants = placed.groupBy("slot", "segment").agg(F.sum(requests).alias("requests"))
-    busy_slots = (
-        variants.groupBy("slot")
-        .agg(F.sum(requests).alias("slot_requests"), F.count("*").alias("variants"))
-        .where(F.col("variants") >= min_variants)
+    variants = placed.groupBy("slot", "segment", "place").agg(F.sum("requests").alias("requests"))
+    minor = variants.where((place > 1) | (F.col("requests") < landmark_requests))
+    # Below the first segment, a slot that has the wildcard takes in the stragglers too.
+    has_wildcard = F.max((place > 1) & segment.startswith(NAME))
+    slots = minor.groupBy("slot").agg(((F.count("*") >= min_variants) | has_wildcard).alias("open"))
+    names = lookup_join(minor.where(~segment.startswith(NAME)), slots.where("open"), "slot")
+    places = (
+        lookup_join(placed, names.select("slot", "segment"), ["slot", "segment"])
+        .groupBy("segments")
+        .agg(F.collect_set(place).alias("places"))
     )
-    is_literal = ~segment.startswith(ID) & ~segment.startswith(NAME)
-    rare = lookup_join(variants.where(is_literal), busy_slots, "slot").where(
-        requests < literal_share * F.col("slot_requests")
+    masked = F.transform(
+        "segments", lambda text, at: F.when(holds("places", at), _masked(text, NAME)).otherwise(text)
     )
-    open_slots = rare.groupBy("slot").count().where(F.col("count") >= min_variants)
-    names = lookup_join(rare, open_slots, "slot").select("slot", "segment")
-    return lookup_join(placed, names, ["slot", "segment"]).groupBy("segments").agg(F.min(place).alias("place"))
+    changes = {"segments": masked, "changed": F.col("places").isNotNull()}
+    return _merged(routes.join(places, "segments", "left").withColumns(changes))
 
 
 def _merged(routes: DataFrame) -> DataFrame:
     return routes.groupBy("segments").agg(
-        *(F.sum(name).alias(name) for name in _COUNTS), F.min("example_path").alias("example_path")
+        *(F.sum(name).alias(name) for name in _COUNTS),
+        F.min("example_path").alias("example_path"),
+        F.max("changed").alias("changed"),
     )
 
 

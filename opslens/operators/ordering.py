@@ -1,14 +1,14 @@
 """Ranks, running totals and medians over groups of any size.
 
 A window function sends each group through one task. Here the rows are range-partitioned into
-*slices* instead, so a large group spans many tasks, and only one total per slice and group is
-carried from slice to slice. The slices are stored before use, since a recomputed range
-partitioning could draw other bounds.
+*slices* instead, so a large group spans many tasks. The part of a group in one slice is a *piece*,
+and only one total per piece is carried from slice to slice. The slices are stored before use,
+since a recomputed range partitioning could draw other bounds.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from opslens.functions.basics import ColumnOrName
@@ -30,51 +30,45 @@ def number_rows(
     frame: DataFrame, order_by: Sequence[ColumnOrName], group_by: Sequence[str] = ()
 ) -> DataFrame:
     """Number all rows of each group from 1, in ``row_no``."""
-    sliced = materialize(
-        frame.orderBy(*group_by, *order_by).withColumns(
-            {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
+    sliced, pieces = _sorted_pieces(frame, order_by, group_by)
+    return sliced.join(pieces, "_piece").select(*frame.columns, _row_no())
+
+
+def number_sections(
+    frame: DataFrame, order_by: Sequence[ColumnOrName], group_by: Sequence[str]
+) -> DataFrame:
+    """Like :func:`number_rows`, and also number the groups, ascending, in ``section_no``."""
+    sliced, pieces = _sorted_pieces(frame, order_by, group_by)
+    pieces = pieces.withColumns(
+        {"_slice": F.col("_piece._slice"), "_opens": (F.col("_earlier") == 0).cast("int")}
     )
-    sliced = sliced.withColumn("_piece", F.struct("_slice", *group_by))
-    pieces = sliced.groupBy("_piece").agg(
-        F.min("_place").alias("first_place"), F.count("*").alias("size")
+    opened = F.col("_opened")
+    slices = (
+        pieces.groupBy("_slice")
+        .agg(F.sum("_opens").alias("_opened"))
+        .withColumn("_opened", F.sum(opened).over(Window.orderBy("_slice")) - opened)
     )
-    shift = _sum_of_earlier_pieces(F.col("size"), group_by) - F.col("first_place") + 1
-    shifted = sliced.join(pieces.select("_piece", shift.alias("_shift")), "_piece")
-    return shifted.select(*frame.columns, (F.col("_place") + F.col("_shift")).alias("row_no"))
+    section_no = opened + F.sum("_opens").over(Window.partitionBy("_slice").orderBy("_first"))
+    pieces = materialize(pieces.join(slices, "_slice").withColumn("section_no", section_no))
+    return sliced.join(pieces, "_piece").select(*frame.columns, "section_no", _row_no())
 
 
-def running_totals(
-    frame: DataFrame,
-    totals: Mapping[str, Column],
-    order_by: Sequence[ColumnOrName],
-    group_by: Sequence[str] = (),
+def running_total(
+    frame: DataFrame, amount: str, order_by: Sequence[ColumnOrName], group_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add running sums within each group, each row included in its own.
-
-    For every entry ``name: amount`` of ``totals``, the result has the running sum ``name`` and
-    the sum over the whole group, ``<name>_overall``.
-    """
-    sliced = materialize(
-        frame.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id())
-    )
+    """Add the sum of an amount ``so_far``, the row's own included, and ``overall`` in its group."""
+    ranged = frame.repartitionByRange(*group_by, *order_by)
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     sliced = sliced.withColumn("_piece", F.struct("_slice", *group_by))
-    pieces = sliced.groupBy("_piece").agg(*(F.sum(by).alias(name) for name, by in totals.items()))
-    carried = pieces.select(
-        "_piece",
-        *(_sum_of_earlier_pieces(F.col(name), group_by).alias(f"_{name}") for name in totals),
-        *(F.sum(name).over(_pieces_of_group(group_by)).alias(f"{name}_overall") for name in totals),
-    )
-    so_far = (
-        Window.partitionBy("_piece")
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return sliced.join(carried, "_piece").select(
-        *frame.columns,
-        *((F.col(f"_{name}") + F.sum(by).over(so_far)).alias(name) for name, by in totals.items()),
-        *(f"{name}_overall" for name in totals),
+    pieces = (
+        sliced.groupBy("_piece")
+        .agg(F.sum(amount).alias("size"))
+        .withColumn("_earlier", _sum_of_earlier_pieces(F.col("size"), group_by))
+        .select("_piece", "_earlier", F.sum("size").over(_pieces_of_group(group_by)).alias("overall"))
     )
+    in_piece = Window.partitionBy("_piece").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = F.col("_earlier") + F.sum(amount).over(in_piece)
+    return sliced.join(pieces, "_piece").select(*frame.columns, so_far.alias("so_far"), "overall")
 
 
 def exact_medians(counted: DataFrame, group_by: Sequence[str], value: str, count: str) -> DataFrame:
@@ -82,8 +76,8 @@ def exact_medians(counted: DataFrame, group_by: Sequence[str], value: str, count
 
     The median of an even number of values is the mean of the middle two.
     """
-    ranked = running_totals(counted, {"seen": F.col(count)}, [value], group_by)
-    twice_seen, size = 2 * F.col("seen"), F.col("seen_overall")
+    ranked = running_total(counted, count, [value], group_by)
+    twice_seen, size = 2 * F.col("so_far"), F.col("overall")
     lower = F.min(F.when(twice_seen >= size, F.col(value)))
     upper = F.min(F.when(twice_seen > size, F.col(value)))
     return ranked.groupBy(*group_by).agg(
@@ -91,7 +85,23 @@ def exact_medians(counted: DataFrame, group_by: Sequence[str], value: str, count
     )
 
 
-def _pieces_of_group(group_by: Sequence[str]):
+def _sorted_pieces(
+    frame: DataFrame, order_by: Sequence[ColumnOrName], group_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The sorted rows with their piece and place, and where each piece starts."""
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    sliced = materialize(frame.orderBy(*group_by, *order_by).withColumns(places))
+    sliced = sliced.withColumn("_piece", F.struct("_slice", *group_by))
+    sizes = sliced.groupBy("_piece").agg(F.min("_place").alias("_first"), F.count("*").alias("size"))
+    earlier = _sum_of_earlier_pieces(F.col("size"), group_by)
+    return sliced, sizes.select("_piece", "_first", earlier.alias("_earlier"))
+
+
+def _row_no() -> Column:
+    return (F.col("_earlier") + F.col("_place") - F.col("_first") + 1).alias("row_no")
+
+
+def _pieces_of_group(group_by: Sequence[str]) -> WindowSpec:
     """A window over the pieces of one group, of which there is at most one per slice."""
     return Window.partitionBy(F.lit(0), *(F.col("_piece")[name] for name in group_by))
 

@@ -8,56 +8,81 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslens.functions.bands import AGE_BANDS, SIZE_BANDS
 from opslens.operators import inventory
-from opslens.operators.inventory import FACETS
-from opslens.operators.joins import lookup_join
-from opslens.operators.ordering import number_rows
+from opslens.operators.inventory import FACETS, WHOLE
+from opslens.operators.ordering import number_sections
 from opslens.sinks.reports import (
     HEADER_ROW,
-    TITLE_ROW,
+    RECORD,
     Heading,
+    heading_records,
     require_writable,
     text_fields,
-    with_headings,
     write_csv_records,
 )
 
-KINDS = ("summary", "details", "full")
+# The kinds of report, with the facets that each prints.
+KINDS = {"summary": (WHOLE,), "details": FACETS, "full": (WHOLE, *FACETS)}
 
-# The headings that the report prints. In those of the details, %s stands for the bucket.
+# The headings of the six parts: two of the summary, then one per facet. %s stands for the bucket.
 _SIZE_CAPTIONS = ("Total number of files", "Total size (GB)", *SIZE_BANDS)
-SUMMARY_HEADINGS = (
+HEADINGS = (
     Heading("Repartition of file sizes by bucket name", ("bucket name", *_SIZE_CAPTIONS)),
     Heading(
         "Repartition of file ages by buckets", ("Bucket name", "Total number of files", *AGE_BANDS)
     ),
-)
-DETAIL_HEADINGS = {
-    "root": Heading(
+    Heading(
         "Repartition of file sizes by root folder for bucket %s",
         ("root folder for bucket %s", *_SIZE_CAPTIONS),
     ),
-    "storage_class": Heading(
+    Heading(
         "Repartition of files for bucket %s by storage class", ("Storage class", "Number of files")
     ),
-    "extension": Heading(
-        "Repartition of files for bucket %s by extension", ("Extension", "Number of files")
-    ),
-    "month": Heading("Repartition of files for bucket %s by month", ("Month", "Number of files")),
-}
+    Heading("Repartition of files for bucket %s by extension", ("Extension", "Number of files")),
+    Heading("Repartition of files for bucket %s by month", ("Month", "Number of files")),
+)
+_SIZES, _AGES = 1, 2
 
 
 @dataclass(frozen=True)
 class InventoryReport:
-    """The CSV ``records`` of a report, and the figures behind the parts that it includes."""
-
-    records: DataFrame
-    profiles: DataFrame | None
-    details: DataFrame | None
+    """A report's figures, numbered by section and row, and the views on them."""
+
+    rows: DataFrame
+    kind: str
+
+    def profiles(self) -> DataFrame:
+        """The summary: a row per bucket."""
+        whole = self.rows.where(F.col("part") == _SIZES)
+        return whole.select("bucket_name", "file_count", "total_gb", "size_counts", "age_counts")
+
+    def details(self) -> DataFrame:
+        """The details: a row per bucket, facet and value."""
+        return self.rows.where(F.col("facet") != WHOLE).select(
+            "bucket_name", "facet", "facet_value", "file_count", "total_gb", "size_counts"
+        )
+
+    def records(self) -> DataFrame:
+        """``section_no, row_no, csv_fields`` of every title, header and row."""
+        part, row_no = F.col("part"), F.col("row_no")
+        counts = F.when(part == _AGES, F.col("age_counts")).otherwise(F.col("size_counts"))
+        size = F.when(part != _AGES, F.col("total_gb").cast("decimal(15, 4)"))
+        totals = F.array_compact(text_fields("facet_value", "file_count", size))
+        fields = F.coalesce(F.concat(totals, counts.cast("array<string>")), totals)
+        rows = self.rows.select("section_no", row_no + HEADER_ROW, fields).toDF(*RECORD)
+
+        spark = self.rows.sparkSession
+        templates = heading_records(spark, HEADINGS).withColumnRenamed("section_no", "part")
+        first_rows = self.rows.where((row_no == 1) & (part > _AGES)).drop("row_no")
+        named = F.transform("csv_fields", lambda text: F.replace(text, F.lit("%s"), "bucket_name"))
+        openings = first_rows.join(F.broadcast(templates), "part").select("section_no", "row_no", named)
+        if self.kind != "details":
+            openings = openings.union(templates.where(part <= _AGES))
+        return rows.union(openings)
 
 
 def object_report(
@@ -73,61 +98,18 @@ def object_report(
 ) -> InventoryReport:
     """Write the ``summary``, the ``details`` or the ``full`` report on the chosen buckets."""
     if kind not in KINDS:
-        raise ValueError(f"the kind of report must be one of {KINDS}, not {kind!r}")
+        raise ValueError(f"the kind of report must be one of {list(KINDS)}, not {kind!r}")
     require_writable(objects.sparkSession, path, mode)
     chosen = inventory.select_buckets(buckets, include, exclude)
     facts = inventory.object_facts(inventory.in_buckets(objects, include, exclude), as_of)
 
-    records = profiles = details = None
-    if kind != "details":
-        numbered = number_rows(inventory.bucket_profiles(facts, chosen), ["bucket_name"])
-        records, profiles = _summary_records(numbered), numbered.drop("row_no")
-    if kind != "summary":
-        groups = inventory.bucket_details(facts, chosen)
-        numbered = number_rows(groups, ["facet_value"], ["bucket_name", "facet"])
-        details = numbered.drop("row_no")
-        if records is None:
-            records = _detail_records(numbered, sections_before=0)
-        else:
-            records = records.unionByName(_detail_records(numbered, len(SUMMARY_HEADINGS)))
-    write_csv_records(records, path, mode)
-    return InventoryReport(records, profiles, details)
-
-
-def _summary_records(profiles: DataFrame) -> DataFrame:
-    ages = F.concat(text_fields("bucket_name", "file_count"), F.col("age_counts").cast("array<string>"))
-    sections = F.posexplode(F.array(_size_fields("bucket_name"), ages)).alias("place", "csv_fields")
-    rows = profiles.select("row_no", sections).select(
-        (F.col("place") + 1).cast("bigint").alias("section_no"), "row_no", "csv_fields"
+    # A bucket's totals are printed in both parts of the summary, which belongs to no one bucket.
+    is_whole = F.col("facet") == WHOLE
+    detail_part = _AGES + F.array_position(F.lit(list(FACETS)), F.col("facet"))
+    parts = F.when(is_whole, F.lit([_SIZES, _AGES])).otherwise(F.array(detail_part))
+    placed = inventory.facet_totals(facts, chosen, KINDS[kind]).select(
+        "*", F.when(~is_whole, F.col("bucket_name")).alias("owner"), F.explode(parts).alias("part")
     )
-    return with_headings(rows, SUMMARY_HEADINGS)
-
-
-def _detail_records(details: DataFrame, sections_before: int) -> DataFrame:
-    facet, row_no = F.col("facet"), F.col("row_no")
-    names = details.where((facet == FACETS[0]) & (row_no == 1)).select("bucket_name")
-    ranks = number_rows(names, ["bucket_name"]).withColumnRenamed("row_no", "rank")
-    first_section = sections_before + len(FACETS) * (F.col("rank") - 1)
-
-    def for_bucket(texts: Sequence[str]) -> Column:
-        return F.array_prepend(F.lit(list(texts[1:])), F.format_string(texts[0], "bucket_name"))
-
-    openings = (
-        F.struct(first_section + place, F.lit(at), for_bucket(texts))
-        for place, heading in enumerate((DETAIL_HEADINGS[name] for name in FACETS), start=1)
-        for at, texts in ((TITLE_ROW, [heading.title]), (HEADER_ROW, heading.header))
-    )
-    fields = F.when(facet == "root", _size_fields("facet_value")).otherwise(
-        text_fields("facet_value", "file_count")
-    )
-    rows = lookup_join(details, ranks, "bucket_name").select(
-        (first_section + F.array_position(F.lit(list(FACETS)), facet)).alias("section_no"),
-        (row_no + HEADER_ROW).alias("row_no"),
-        fields.alias("csv_fields"),
-    )
-    return rows.union(ranks.select(F.inline(F.array(*openings))))
-
-
-def _size_fields(name: str) -> Column:
-    totals = text_fields(name, "file_count", F.col("total_gb").cast("decimal(15, 4)"))
-    return F.concat(totals, F.col("size_counts").cast("array<string>"))
+    report = InventoryReport(number_sections(placed, ["facet_value"], ["owner", "part"]), kind)
+    write_csv_records(report.records(), path, mode)
+    return report

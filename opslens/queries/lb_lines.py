@@ -56,7 +56,7 @@ LB_TOP_PATH_STATUS_SQL = f"""
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every line that the three loaders drop, with the reason."""
-    feeds = (read_raw_text(spark, data_dir, f"{feed}_lines") for feed in ("lb", "cdn", "capture"))
+    feeds = (read_dataset(spark, data_dir, f"{feed}_lines") for feed in ("lb", "cdn", "capture"))
     return quarantine_lines(*feeds, new_folder(spark, "quarantine"))
 
 

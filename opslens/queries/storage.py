@@ -142,7 +142,7 @@ OBJECTS_BY_MONTH_SQL = _files_by_sql("month")
 
 def object_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the size and age profile of every bucket as CSV, and return it band by band."""
-    return inventory.summary_bands(_report(spark, data_dir, "summary").profiles)
+    return inventory.summary_bands(_report(spark, data_dir, "summary").profiles())
 
 
 OBJECT_REPORT_SUMMARY_SQL = f"""
@@ -156,7 +156,7 @@ OBJECT_REPORT_SUMMARY_SQL = f"""
 
 def object_report_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every bucket's breakdown by folder, class, extension and month, and return it."""
-    return _report(spark, data_dir, "details").details
+    return _report(spark, data_dir, "details").details()
 
 
 OBJECT_REPORT_DETAILS_SQL = f"""
@@ -173,7 +173,7 @@ OBJECT_REPORT_DETAILS_SQL = f"""
 
 def object_report_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the summary and all details as one ordered CSV, and return its records."""
-    return _report(spark, data_dir, "full").records
+    return _report(spark, data_dir, "full").records()
 
 
 OBJECT_REPORT_FULL_SQL = f"""

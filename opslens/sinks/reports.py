@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +18,9 @@ from opslens.functions.text import csv_line
 from opslens.operators.ordering import number_rows
 from opslens.sources.filesystem import exists
 
+RECORD = ("section_no", "row_no", "csv_fields")
 TITLE_ROW, HEADER_ROW = 1, 2
-_CLOSING_ROW = 2**63 - 1
+_BLANK_ROW = 2**63 - 1
 
 # Spark's defaults would escape with a backslash, trim spaces and quote empty text.
 _RFC_4180 = {
@@ -87,6 +89,16 @@ def write_sectioned_csv(
     write_csv_records(with_headings(rows, headings, skip_empty), path, mode)
 
 
+def heading_records(spark: SparkSession, headings: Sequence[Heading]) -> DataFrame:
+    """The title and header records of sections 1, 2, and so on."""
+    records = [
+        dict(zip(RECORD, (section_no, row_no, fields), strict=True))
+        for section_no, heading in enumerate(headings, start=1)
+        for row_no, fields in ((TITLE_ROW, [heading.title]), (HEADER_ROW, heading.header))
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(records)).coalesce(1)
+
+
 def with_headings(
     rows: DataFrame, headings: Sequence[Heading], skip_empty: bool = False
 ) -> DataFrame:
@@ -94,13 +106,7 @@ def with_headings(
 
     Both ``rows`` and the result have the columns ``section_no, row_no, csv_fields``.
     """
-    records = [
-        F.struct(F.lit(section_no), F.lit(row_no), F.lit(list(fields)))
-        for section_no, heading in enumerate(headings, start=1)
-        for row_no, fields in ((TITLE_ROW, [heading.title]), (HEADER_ROW, heading.header))
-    ]
-    one_row = rows.sparkSession.range(1, numPartitions=1)
-    openings = one_row.select(F.inline(F.array(*records))).toDF(*rows.columns)
+    openings = heading_records(rows.sparkSession, headings)
     if skip_empty:
         openings = openings.join(rows.where(F.col("row_no") == 1), "section_no", "left_semi")
     return openings.unionByName(rows.withColumn("row_no", F.col("row_no") + HEADER_ROW))
@@ -108,8 +114,8 @@ def with_headings(
 
 def write_csv_records(records: DataFrame, path: str, mode: str = "error") -> None:
     """Write ``section_no, row_no, csv_fields`` in order, with a blank line after each section."""
-    record = F.struct(F.col("row_no").cast("bigint").alias("place"), csv_line("csv_fields").alias("line"))
-    closing = F.struct(F.lit(_CLOSING_ROW).alias("place"), F.lit("").alias("line"))
-    lines = F.when(F.col("row_no") == TITLE_ROW, F.array(record, closing)).otherwise(F.array(record))
-    ordered = records.select("section_no", F.inline(lines)).orderBy("section_no", "place")
-    write_text(ordered.select("line"), path, mode)
+    place = F.col("row_no")
+    places = F.when(place == TITLE_ROW, F.array(place, F.lit(_BLANK_ROW))).otherwise(F.array(place))
+    ordered = records.withColumn("row_no", F.explode(places)).orderBy("section_no", "row_no")
+    line = F.when(place == _BLANK_ROW, "").otherwise(csv_line("csv_fields"))
+    write_text(ordered.select(line), path, mode)

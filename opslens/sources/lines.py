@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from opslens.sources import file_tasks
 from opslens.sources.filesystem import exists, qualified
-from opslens.sources.listing import deal_files
+from opslens.sources.listing import FileWork
 
 # Log text shrinks about tenfold, so this much gzip is as much work as an ordinary file split.
 GZIP_BYTES_PER_TASK = 16 * 2**20
-LARGE_GZIP_BYTES = 128 * 2**20
+SMALL_GZIP_BYTES = 2**20
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
@@ -116,20 +116,22 @@ def read_text_files(
     return _text_as_lines(spark.read.text([_literal(path) for path in paths], lineSep="\n"), root)
 
 
-def read_gzip_files(files: DataFrame, large_bytes: int = LARGE_GZIP_BYTES) -> DataFrame:
+def read_gzip_files(files: DataFrame) -> DataFrame:
     """The lines of the gzip files in a listing made by :func:`list_log_files`.
 
-    A gzip file cannot be split, so one task decompresses it. The lines of large files are then
-    dealt out to the cluster, because parsing them costs far more than decompressing.
+    A gzip file cannot be split, so one task decompresses it. If it is more than a core's share of
+    the listing, its lines are then dealt out, because parsing costs far more than decompressing.
     """
 
     def gunzip(chosen: DataFrame) -> DataFrame:
-        dealt = deal_files(chosen, GZIP_BYTES_PER_TASK).select("path", "source_file")
+        dealt = chosen.repartition(work.tasks(GZIP_BYTES_PER_TASK)).select("path", "source_file")
         return dealt.mapInArrow(file_tasks.gunzip_lines, "source_file string, line binary")
 
-    is_large = F.col("size_bytes") > large_bytes
+    work = FileWork.of(files)
+    fair_share = max(work.total_bytes / work.cores, SMALL_GZIP_BYTES)
+    is_large = F.col("size_bytes") > fair_share
     lines = gunzip(files.where(~is_large))
-    if not files.where(is_large).isEmpty():
+    if work.largest_bytes > fair_share:
         lines = lines.unionByName(gunzip(files.where(is_large)).hint("rebalance"))
     return lines.withColumn("line", _clean_line(F.col("line").cast("string")))
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,9 +61,23 @@ def list_objects(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     )
 
 
-def deal_files(files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
-    """Repartition a list of files by the work behind it, which its own size does not show."""
-    count, size = files.agg(F.count("*"), F.sum("size_bytes")).first()
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    needed = math.ceil(count / FILES_PER_TASK + (size or 0) / bytes_per_task)
-    return files.repartition(max(1, min(count, max(cores, needed))))
+@dataclass(frozen=True)
+class FileWork:
+    """The work behind a list of files, which the size of the list itself does not show."""
+
+    count: int
+    total_bytes: int
+    largest_bytes: int
+    cores: int
+
+    @classmethod
+    def of(cls, files: DataFrame) -> "FileWork":
+        """Measure a listing that has ``size_bytes``."""
+        totals = files.agg(F.count("*"), F.sum("size_bytes"), F.max("size_bytes")).first()
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        return cls(*(total or 0 for total in totals), cores)
+
+    def tasks(self, bytes_per_task: int = BYTES_PER_TASK) -> int:
+        """How many tasks to deal the files out to."""
+        needed = math.ceil(self.count / FILES_PER_TASK + self.total_bytes / bytes_per_task)
+        return max(1, min(self.count, max(self.cores, needed)))

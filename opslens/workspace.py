@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -43,6 +43,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_measuring(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Like :func:`materialize`, and also take some aggregates of the rows as they are written."""
+    observation = Observation()
+    named = [aggregate.alias(str(place)) for place, aggregate in enumerate(aggregates)]
+    stored = materialize(frame.observe(observation, *named))
+    return stored, list(observation.get.values())
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame cached for a block that runs several actions on it."""
