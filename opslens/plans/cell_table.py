@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from opslens.operators.cells import ADDRESS, CELL, CHANGE, apply_changes, cell_changes, latest_changes
 from opslens.schemas import CELLS
 from opslens.sinks.partitions import merge_partitions
-from opslens.sources.filesystem import child_names, make_folder
+from opslens.sources.filesystem import child_names, make_folder, reads_from
 from opslens.sources.tables import read_table
 
 _BASE, _CHANGES, _SHARDS = "layer=base", "layer=changes", "_shards="
@@ -37,6 +37,8 @@ class CellTable:
         visible = {name for name in child_names(spark, folder) if not name.startswith(("_", "."))}
         if not visible <= {_BASE, _CHANGES}:
             raise FileExistsError(f"{folder} holds something other than a cell table")
+        if visible and reads_from(cells, folder):
+            raise ValueError("a table cannot be rebuilt from itself; choose another folder")
         writer = cells.select(*CELL, F.lit("base").alias("layer")).write.partitionBy("layer")
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
         for name in (_BASE, _CHANGES, f"{_SHARDS}{shards or spark.sparkContext.defaultParallelism}"):

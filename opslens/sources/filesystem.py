@@ -3,8 +3,9 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -32,6 +33,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def reads_from(frame: DataFrame, folder: str) -> bool:
+    """Whether a frame is computed from any file below the folder."""
+    prefix = _resolve(frame.sparkSession, qualified(frame.sparkSession, folder))[1].toUri().getPath()
+    return any(unquote(urlsplit(uri).path).startswith(f"{prefix}/") for uri in frame.inputFiles())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     filesystem, location = _resolve(spark, path)

@@ -1,15 +1,48 @@
 """Every named query against the SQL that states it."""
 
+import re
+
 import pytest
 
 from opslens.queries import equivalent_sql, named_queries
+from opslens.schemas import DATASETS
 from tests.support import assert_matches_sql
 
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
+NEED_A_TEAM = [
+    "missing_team_grants",
+    "topic_grants",
+    "apply_grants",
+    "repo_permission_sanitize",
+    "topic_team_grant",
+]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(spark, data_dir, name):
     query = QUERIES[name]
     assert_matches_sql(query(spark, data_dir), data_dir, equivalent_sql(query))
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name, schema in DATASETS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", NEED_A_TEAM)
+def test_change_of_rights_is_refused_without_its_team(spark, empty_dir, name):
+    with pytest.raises(LookupError, match="has no team"):
+        QUERIES[name](spark, empty_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_A_TEAM])
+def test_query_copes_with_empty_datasets_and_has_a_scalable_plan(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    headings = 4 if name == "object_report_full" else 0
+    assert result.count() == headings
