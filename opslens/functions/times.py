@@ -80,8 +80,9 @@ def is_dated() -> Column:
 
 
 def log_date() -> Column:
-    """The date of a log table's row."""
-    return F.make_date(*LOG_DAY)
+    """The date of a log table's row; null if its parts name no real day."""
+    zero = F.lit(0)
+    return F.try_make_timestamp_ntz(*LOG_DAY, zero, zero, zero).cast("date")
 
 
 def log_date_label() -> Column:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def lookup_join(
@@ -11,8 +12,10 @@ def lookup_join(
     """Join many facts to one lookup row each, when one key may hold a large share of the facts.
 
     Nothing is broadcast on faith. Adaptive execution broadcasts the lookup if it turns out to be
-    small, and otherwise splits the hot key's partition among several tasks. It can only split a
-    join whose sides both come straight from a shuffle, and a lookup that was just grouped by the
-    key does not. Rebalancing it restores that shuffle.
+    small, and otherwise splits the hot key's partition among several tasks. It only splits a join
+    that has its shuffles to itself, not one that shares them with a grouping before or after it.
+    Joining on a hash of the key as well rules such sharing out. Key types must be equal.
     """
-    return facts.join(lookup.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    hashed_facts, hashed_lookup = (side.withColumn("_hash", F.hash(*keys)) for side in (facts, lookup))
+    return hashed_facts.join(hashed_lookup, ["_hash", *keys], how).drop("_hash")

@@ -1,6 +1,6 @@
 """A seasonal forecast of hourly load."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from opslens.functions.basics import floor_div, or_else
@@ -8,69 +8,84 @@ from opslens.functions.times import HOUR, is_dated, log_date, slot_start
 from opslens.operators.lb_reports import count_requests
 from opslens.operators.traffic import drop_probe_traffic
 from opslens.schemas import LOG_DAY
-from opslens.workspace import materialize
+from opslens.workspace import materialize_measuring
 
 DAY_HOURS = 24
 WEEK_HOURS = 7 * DAY_HOURS
 
 
-def traffic_forecast(log: DataFrame, hold_out: bool = True) -> DataFrame:
+def traffic_forecast(log: DataFrame, hold_out: bool = True, memory_weeks: int = 4) -> DataFrame:
     """Forecast a week of real requests, as ``hour_start, actual, predicted``.
 
     With ``hold_out``, that week is the log's last seven days and only the earlier ones are
     learned from, which shows how good the forecast is. Without, it is the week after the log.
-    Less than a week to learn from gives no rows.
+    The rhythm is that of the latest ``memory_weeks``. Under a week to learn from gives no rows.
     """
     counts = count_requests(drop_probe_traffic(log.where(is_dated())), *LOG_DAY, "log_hour")
     hour = F.unix_date(log_date()).cast("bigint") * DAY_HOURS + F.col("log_hour")
-    hourly = materialize(counts.select(hour.alias("hour"), "requests"))
-
-    first, last = hourly.agg(or_else(F.min("hour"), 0), or_else(F.max("hour"), 0)).first()
+    hourly, (first, last) = materialize_measuring(
+        counts.select(hour.alias("hour"), "requests"),
+        or_else(F.min("hour"), 0),
+        or_else(F.max("hour"), 0),
+    )
     start, end = first - first % DAY_HOURS, last - last % DAY_HOURS + DAY_HOURS
     week_start = end - WEEK_HOURS if hold_out else end
-    if week_start - start < WEEK_HOURS:
-        start = week_start
-    hours = log.sparkSession.range(start, week_start).toDF("hour")
+    known_hours = min(week_start - start, memory_weeks * WEEK_HOURS)
+    if known_hours < WEEK_HOURS:
+        known_hours = 0
+    hours = log.sparkSession.range(week_start - known_hours, week_start).toDF("hour")
     history = hours.join(hourly, "hour", "left").fillna(0)
 
-    week = _week_ahead(history, week_start).join(hourly, "hour", "left")
+    week = _predict(_weekly_slots(history, week_start)).join(hourly, "hour", "left")
     actual = F.when(F.col("hour") < end, or_else("requests", 0))
     return week.select(
         slot_start("hour", HOUR).alias("hour_start"), actual.alias("actual"), "predicted"
     )
 
 
-def _week_ahead(history: DataFrame, week_start: int) -> DataFrame:
-    """Predict the 168 hours from ``week_start`` on.
+def _weekly_slots(history: DataFrame, week_start: int) -> DataFrame:
+    """For each of the 168 hours from ``week_start`` on, what that hour of past weeks was like.
 
-    An hour's *typical* count is its median over the past weeks, which ignores one-off spikes but
-    is noisy. The *smooth* count, its day's total times its hour's share of all days, is steady
-    but misses what is special to one hour of the week. The two are mixed by how much of their
-    difference the noise explains (James-Stein shrinkage), and scaled to the latest week's level.
+    The ``typical`` count is a median, which ignores one-off spikes. It leaves out days without
+    any request, as those are more likely gaps in the log than a part of the rhythm.
     """
-    ahead = F.pmod(F.col("hour") - week_start, WEEK_HOURS)
-    slots = history.groupBy((ahead + week_start).alias("target")).agg(
-        F.median("requests").alias("typical"),
+    day_total = F.sum("requests").over(_same_day())
+    seen = history.withColumn("seen", F.when(day_total > 0, F.col("requests")))
+    target = F.pmod(F.col("hour") - week_start, WEEK_HOURS) + week_start
+    # A single week shows no variance, so the count is then taken to be Poisson.
+    variance = F.coalesce(F.var_samp("seen"), F.avg("seen"))
+    return seen.groupBy(target.alias("hour")).agg(
+        or_else(F.median("seen"), 0.0).alias("typical"),
+        F.try_divide(variance, F.count("seen")).alias("noise"),
         F.max_by("requests", "hour").alias("latest"),
-        # A single week shows no variance, so the count is then taken to be Poisson.
-        (F.coalesce(F.var_samp("requests"), F.avg("requests")) / F.count("*")).alias("noise"),
     )
 
-    # All windows below are over these 168 rows.
-    week = Window.partitionBy()
-    same_day = Window.partitionBy(floor_div(F.col("target"), DAY_HOURS))
-    same_hour = Window.partitionBy(F.pmod("target", DAY_HOURS))
+
+def _predict(slots: DataFrame) -> DataFrame:
+    """Mix two estimates of each hour, and scale them to the level of the latest week.
+
+    The typical count is noisy. The *smooth* one, its day's total times its hour's share of all
+    days, is steady but misses what is special to one hour of the week. They are mixed by how much
+    of their difference the noise explains, which is James-Stein shrinkage. All windows here are
+    over the 168 slots.
+    """
+    week, same_hour = Window.partitionBy(), Window.partitionBy(F.pmod("hour", DAY_HOURS))
     typical, smooth = F.col("typical"), F.col("smooth")
-    day_total = F.sum(typical).over(same_day)
-    hour_share = F.try_divide(F.sum(typical).over(same_hour), F.sum(typical).over(week))
-    shaped = slots.coalesce(1).withColumns(
+    day_total, week_total = F.sum(typical).over(_same_day()), F.sum(typical).over(week)
+    shaped = slots.withColumns(
         {
-            "smooth": or_else(day_total * hour_share, 0.0),
-            "day_level": F.try_divide(F.sum("latest").over(same_day), day_total),
+            "smooth": F.try_divide(day_total * F.sum(typical).over(same_hour), week_total),
+            "day_level": F.try_divide(F.sum("latest").over(_same_day()), day_total),
+            "week_level": F.try_divide(F.sum("latest").over(week), week_total),
         }
     )
-    explained = F.try_divide(F.median("noise").over(week), F.median((typical - smooth) ** 2).over(week))
-    weight = F.least(F.lit(1.0), explained)
-    level = or_else(F.median("day_level").over(week), 1.0)
-    predicted = level * (weight * smooth + (1 - weight) * typical)
-    return shaped.select(F.col("target").alias("hour"), F.round(predicted, 3).alias("predicted"))
+    difference = F.median((typical - smooth) ** 2).over(week)
+    weight = F.least(F.lit(1.0), F.try_divide(F.median("noise").over(week), difference))
+    # A drop is followed at once, and a rise only if most days show it.
+    level = F.least("week_level", F.median("day_level").over(week))
+    predicted = or_else(level * (weight * smooth + (1 - weight) * typical), 0.0)
+    return shaped.select("hour", F.round(predicted, 3).alias("predicted"))
+
+
+def _same_day() -> WindowSpec:
+    return Window.partitionBy(floor_div(F.col("hour"), DAY_HOURS))

@@ -5,6 +5,7 @@ Groups are exact text. Ties in a ranking go to the smaller keys, so every result
 
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ REPORT_KEYS = ("key1", "key2", "key3")
 
 _STATUSES = ("lb_status", "backend_status")
 
+_DAY_NUMBER = "log_year * 10000 + log_month * 100 + log_day"
+
 _DERIVED_KEYS = {
     "log_date": log_date_label,
     "short_agent": lambda: short_agent("user_agent"),
@@ -47,24 +50,26 @@ class ReportSection:
     ok_only: bool = False
 
 
-def _top(subject: str, keys: tuple[str, ...], grain: tuple[str, ...]) -> ReportSection:
-    return ReportSection(f"Top {TOP_K} {subject}", keys, grain, top_only=True)
-
+_ranking = partial(ReportSection, top_only=True)
 
 # The sections of the standard report, in order, with the titles that it prints.
 SECTIONS = (
     ReportSection("Requests per day", ("log_date",), _BY_DAY),
     ReportSection("Requests per method and scheme", ("http_method", "scheme"), _BY_DAY),
     ReportSection("Requests per HTTP response code", _STATUSES, _BY_DAY),
-    _top("source IP", ("source_ip",), _BY_CLIENT),
-    _top("full user agent", ("user_agent",), _BY_AGENT),
-    _top("short user agent", ("short_agent",), _BY_AGENT),
-    _top("root uri path", ("root_uri",), _BY_URI),
-    _top("short uri path", ("short_uri",), _BY_URI),
-    _top("raw uri path", ("uri_path",), _BY_URI),
-    _top("source IP and response code", ("source_ip", *_STATUSES), _BY_CLIENT),
-    _top("short uri path and response code", ("short_uri", *_STATUSES), _BY_URI),
-    _top("domains used to call the uri and response code", ("domain_name", *_STATUSES), _BY_URI),
+    _ranking("Top 10 source IP", ("source_ip",), _BY_CLIENT),
+    _ranking("Top 10 full user agent", ("user_agent",), _BY_AGENT),
+    _ranking("Top 10 short user agent", ("short_agent",), _BY_AGENT),
+    _ranking("Top 10 root uri path", ("root_uri",), _BY_URI),
+    _ranking("Top 10 short uri path", ("short_uri",), _BY_URI),
+    _ranking("Top 10 raw uri path", ("uri_path",), _BY_URI),
+    _ranking("Top 10 source IP and response code", ("source_ip", *_STATUSES), _BY_CLIENT),
+    _ranking("Top 10 short uri path and response code", ("short_uri", *_STATUSES), _BY_URI),
+    _ranking(
+        "Top 10 domains used to call the uri and response code",
+        ("domain_name", *_STATUSES),
+        _BY_URI,
+    ),
     ReportSection(
         "Domains and uri that returned a 200 return code",
         ("domain_name", "uri"),
@@ -247,11 +252,11 @@ def _section_counts(fine: DataFrame, top_only: bool) -> DataFrame:
 def _group(section_no: int, section: ReportSection) -> Column:
     """The group of one section that a count at the section's grain adds to."""
     keys = [*map(_key, section.keys), F.lit(""), F.lit("")]
-    day_order = log_date() if "log_date" in section.keys else F.lit(None).cast("date")
+    day_order = _DAY_NUMBER if "log_date" in section.keys else "0"
     counted = reads_as_200("backend_status") if section.ok_only else F.lit(True)
     return F.struct(
         F.lit(section_no).alias("section_no"),
-        day_order.alias("day_order"),
+        F.expr(day_order).alias("day_order"),
         *(key.alias(name) for key, name in zip(keys, REPORT_KEYS, strict=False)),
         counted.alias("counted"),
     )

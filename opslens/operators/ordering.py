@@ -1,4 +1,4 @@
-"""Ranks, running totals and medians over groups of any size.
+"""Ranks and medians over groups of any size.
 
 A window function sends each group through one task. Here the rows are range-partitioned into
 *slices* instead, so a large group spans many tasks. The part of a group in one slice is a *piece*,
@@ -6,9 +6,9 @@ and only one total per piece is carried from slice to slice. The slices are stor
 since a recomputed range partitioning could draw other bounds.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslens.functions.basics import ColumnOrName
@@ -30,7 +30,7 @@ def number_rows(
     frame: DataFrame, order_by: Sequence[ColumnOrName], group_by: Sequence[str] = ()
 ) -> DataFrame:
     """Number all rows of each group from 1, in ``row_no``."""
-    sliced, pieces = _sorted_pieces(frame, order_by, group_by)
+    sliced, pieces = _sorted_pieces(frame, order_by, group_by, F.count("*"))
     return sliced.join(pieces, "_piece").select(*frame.columns, _row_no())
 
 
@@ -38,7 +38,7 @@ def number_sections(
     frame: DataFrame, order_by: Sequence[ColumnOrName], group_by: Sequence[str]
 ) -> DataFrame:
     """Like :func:`number_rows`, and also number the groups, ascending, in ``section_no``."""
-    sliced, pieces = _sorted_pieces(frame, order_by, group_by)
+    sliced, pieces = _sorted_pieces(frame, order_by, group_by, F.count("*"))
     pieces = pieces.withColumns(
         {"_slice": F.col("_piece._slice"), "_opens": (F.col("_earlier") == 0).cast("int")}
     )
@@ -53,58 +53,52 @@ def number_sections(
     return sliced.join(pieces, "_piece").select(*frame.columns, "section_no", _row_no())
 
 
-def running_total(
-    frame: DataFrame, amount: str, order_by: Sequence[ColumnOrName], group_by: Sequence[str] = ()
-) -> DataFrame:
-    """Add the sum of an amount ``so_far``, the row's own included, and ``overall`` in its group."""
-    ranged = frame.repartitionByRange(*group_by, *order_by)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-    sliced = sliced.withColumn("_piece", F.struct("_slice", *group_by))
-    pieces = (
-        sliced.groupBy("_piece")
-        .agg(F.sum(amount).alias("size"))
-        .withColumn("_earlier", _sum_of_earlier_pieces(F.col("size"), group_by))
-        .select("_piece", "_earlier", F.sum("size").over(_pieces_of_group(group_by)).alias("overall"))
-    )
-    in_piece = Window.partitionBy("_piece").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    so_far = F.col("_earlier") + F.sum(amount).over(in_piece)
-    return sliced.join(pieces, "_piece").select(*frame.columns, so_far.alias("so_far"), "overall")
-
-
 def exact_medians(counted: DataFrame, group_by: Sequence[str], value: str, count: str) -> DataFrame:
     """``median`` and ``size`` of each group, where a row stands for ``count`` equal values.
 
-    The median of an even number of values is the mean of the middle two.
+    The median of an even number of values is the mean of the middle two. The sizes of the pieces
+    tell which of them hold the middle, and only those are searched.
     """
-    ranked = running_total(counted, count, [value], group_by)
-    twice_seen, size = 2 * F.col("so_far"), F.col("overall")
-    lower = F.min(F.when(twice_seen >= size, F.col(value)))
-    upper = F.min(F.when(twice_seen > size, F.col(value)))
-    return ranked.groupBy(*group_by).agg(
-        (lower / 2 + upper / 2).alias("median"), F.max(size).alias("size")
+    sliced, pieces = _sorted_pieces(counted, [value], group_by, F.sum(count))
+    earlier, overall = F.col("_earlier"), F.col("_overall")
+    middle = pieces.where(overall.between(2 * earlier, 2 * (earlier + F.col("_size"))))
+    seen = earlier + F.sum(count).over(Window.partitionBy("_first").orderBy("_place"))
+    lower = F.min(F.when(2 * F.col("_seen") >= overall, F.col(value)))
+    upper = F.min(F.when(2 * F.col("_seen") > overall, F.col(value)))
+    return (
+        sliced.join(middle, "_piece")
+        .withColumn("_seen", seen)
+        .groupBy(*group_by)
+        .agg((lower / 2 + upper / 2).alias("median"), F.max(overall).alias("size"))
     )
 
 
 def _sorted_pieces(
-    frame: DataFrame, order_by: Sequence[ColumnOrName], group_by: Sequence[str]
+    frame: DataFrame, order_by: Sequence[ColumnOrName], group_by: Sequence[str], size: Column
 ) -> tuple[DataFrame, DataFrame]:
-    """The sorted rows with their piece and place, and where each piece starts."""
+    """Sort and store the rows, and describe their pieces.
+
+    A row gets its ``_piece`` and a ``_place`` that goes up by one within a slice. A piece gets its
+    ``_first`` place, its ``_size``, and that of the ``_earlier`` pieces and the ``_overall`` group.
+    """
     places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     sliced = materialize(frame.orderBy(*group_by, *order_by).withColumns(places))
-    sliced = sliced.withColumn("_piece", F.struct("_slice", *group_by))
-    sizes = sliced.groupBy("_piece").agg(F.min("_place").alias("_first"), F.count("*").alias("size"))
-    earlier = _sum_of_earlier_pieces(F.col("size"), group_by)
-    return sliced, sizes.select("_piece", "_first", earlier.alias("_earlier"))
+    piece = F.struct("_slice", *group_by)
+    # A group has at most one piece per slice, which bounds this window.
+    group = Window.partitionBy(*group_by)
+    pieces = (
+        sliced.groupBy("_slice", *group_by)
+        .agg(F.min("_place").alias("_first"), size.alias("_size"))
+        .select(
+            piece.alias("_piece"),
+            "_first",
+            "_size",
+            (F.sum("_size").over(group.orderBy("_slice")) - F.col("_size")).alias("_earlier"),
+            F.sum("_size").over(group).alias("_overall"),
+        )
+    )
+    return sliced.withColumn("_piece", piece), pieces
 
 
 def _row_no() -> Column:
     return (F.col("_earlier") + F.col("_place") - F.col("_first") + 1).alias("row_no")
-
-
-def _pieces_of_group(group_by: Sequence[str]) -> WindowSpec:
-    """A window over the pieces of one group, of which there is at most one per slice."""
-    return Window.partitionBy(F.lit(0), *(F.col("_piece")[name] for name in group_by))
-
-
-def _sum_of_earlier_pieces(amount: Column, group_by: Sequence[str]) -> Column:
-    return F.sum(amount).over(_pieces_of_group(group_by).orderBy("_piece._slice")) - amount

@@ -77,8 +77,7 @@ def current_items(docs: DataFrame, kind: str) -> DataFrame:
     """The members and ``doc_seq`` of the latest valid document of every item of one kind."""
     own = docs.where(F.col("doc_kind") == kind)
     parsed = own.withColumn(kind, once(parse_json_object("body", KINDS[kind].schema)))
-    items = items_of(parsed, kind).dropna(subset=list(KINDS[kind].identity))
-    return top_per_group(items, KINDS[kind].identity, [F.desc("doc_seq")], 1).drop("row_no")
+    return latest_parsed(parsed, kind)
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:
@@ -97,27 +96,32 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     return identified.withColumn("body", F.when(F.col("identity").isNull(), F.col("body")))
 
 
-def judge_documents(parsed: DataFrame) -> DataFrame:
-    """Add each document's ``outcome``, and the ``current_seq`` of its item if it is valid."""
+def latest_parsed(parsed: DataFrame, kind: str) -> DataFrame:
+    """The current items of one kind among parsed documents."""
+    identity = list(KINDS[kind].identity)
+    items = parsed.where(F.col("doc_kind") == kind).select(f"`{kind}`.*", "doc_seq")
+    latest = top_per_group(items.dropna(subset=identity), identity, [F.desc("doc_seq")], 1)
+    return latest.drop("row_no")
+
+
+def document_outcomes(parsed: DataFrame) -> DataFrame:
+    """Each document's ``outcome``, and the ``current_seq`` of its item if it is valid."""
     item, is_valid = ["doc_kind", "identity"], F.col("identity").isNotNull()
     valid = parsed.where(is_valid)
     refetched = (
         valid.groupBy(*item)
-        .agg(F.max("doc_seq").alias("current_seq"), F.count("*").alias("versions"))
+        .agg(F.max("doc_seq").alias("latest"), F.count("*").alias("versions"))
         .where(F.col("versions") > 1)
-        .drop("versions")
     )
-    outcome = F.when(F.col("current_seq") > F.col("doc_seq"), "superseded").otherwise("current")
-    judged = lookup_join(valid, refetched, item, "left").withColumns(
-        {"outcome": outcome, "current_seq": F.coalesce("current_seq", "doc_seq")}
+    outcome = F.when(F.col("latest") > F.col("doc_seq"), "superseded").otherwise("current")
+    judged = lookup_join(valid, refetched, item, "left").select(
+        "doc_seq",
+        "doc_kind",
+        outcome.alias("outcome"),
+        F.coalesce("latest", "doc_seq").alias("current_seq"),
     )
-    invalid = parsed.where(~is_valid).withColumn("outcome", F.lit("invalid"))
-    return judged.unionByName(invalid, allowMissingColumns=True)
-
-
-def items_of(parsed: DataFrame, kind: str) -> DataFrame:
-    """The parsed documents of one kind as a typed table."""
-    return parsed.where(F.col("doc_kind") == kind).select(f"`{kind}`.*", "doc_seq")
+    invalid = parsed.where(~is_valid).select("doc_seq", "doc_kind", F.lit("invalid"), F.lit(None))
+    return judged.union(invalid)
 
 
 def _identity(kind: str) -> Column:

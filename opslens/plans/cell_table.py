@@ -6,13 +6,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslens.operators.cells import ADDRESS, CELL, CHANGE, apply_changes, cell_changes, latest_changes
+from opslens.operators.cells import (
+    ADDRESS,
+    CELL,
+    CHANGE,
+    apply_changes,
+    cell_changes,
+    latest_changes,
+)
 from opslens.schemas import CELLS
 from opslens.sinks.partitions import merge_partitions
-from opslens.sources.filesystem import child_names, make_folder, reads_from
+from opslens.sinks.tables import write_table
+from opslens.sources.filesystem import child_names, exists, make_folder, reads_from
 from opslens.sources.tables import read_table
 
-_BASE, _CHANGES, _SHARDS = "layer=base", "layer=changes", "_shards="
+_SHARDS = "_shards-"
 
 
 @dataclass(frozen=True)
@@ -29,40 +37,54 @@ class CellTable:
 
     @classmethod
     def create(cls, cells: DataFrame, folder: str, shards: int | None = None) -> "CellTable":
-        """Store cells as a new table. An older cell table is replaced; other content is refused.
+        """Store cells as a new table, in place of any older one in the folder.
 
-        ``shards`` is the number of partitions of the changes, by default one per core.
+        ``shards`` is the number of partitions of the changes, by default one per core. It is
+        recorded last, so a table whose creation was stopped cannot be used by mistake.
         """
         spark = cells.sparkSession
-        visible = {name for name in child_names(spark, folder) if not name.startswith(("_", "."))}
-        if not visible <= {_BASE, _CHANGES}:
-            raise FileExistsError(f"{folder} holds something other than a cell table")
-        if visible and reads_from(cells, folder):
+        table = cls(spark, folder)
+        if exists(spark, table._base) and reads_from(cells, table._base):
             raise ValueError("a table cannot be rebuilt from itself; choose another folder")
-        writer = cells.select(*CELL, F.lit("base").alias("layer")).write.partitionBy("layer")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
-        for name in (_BASE, _CHANGES, f"{_SHARDS}{shards or spark.sparkContext.defaultParallelism}"):
-            make_folder(spark, f"{folder}/{name}")
-        return cls(spark, folder)
+        no_changes = spark.createDataFrame([], f"{CHANGE}, shard int").limit(0)
+        write_table(no_changes, table._changes, "overwrite", partition_by=["shard"])
+        write_table(cells.select(*CELL), table._base, "overwrite")
+        shards = shards or spark.sparkContext.defaultParallelism
+        make_folder(spark, f"{table._changes}/{_SHARDS}{shards}")
+        return table
 
     def merge(self, edits: DataFrame) -> None:
         """Apply edits. Late and repeated ones do no harm, so a stopped merge can be run again."""
         shard = F.pmod(F.xxhash64(*ADDRESS), self._shards()).cast("int")
+
+        def winners(changes: DataFrame) -> DataFrame:
+            return latest_changes(changes).withColumn("shard", shard)
+
         merge_partitions(
-            latest_changes(cell_changes(edits)).withColumn("shard", shard),
-            f"{self.folder}/{_CHANGES}",
+            winners(cell_changes(edits)),
+            self._changes,
             "shard",
             uuid.uuid4().hex,
-            lambda stored, new: latest_changes(stored.unionByName(new)).withColumn("shard", shard),
+            lambda stored, new: winners(stored.unionByName(new)),
         )
 
     def read(self) -> DataFrame:
         """The current cells. ``edit_seq`` is that of the winning put, or null if there was none."""
-        base = read_table(self.spark, f"{self.folder}/{_BASE}", CELLS)
-        return apply_changes(base, read_table(self.spark, f"{self.folder}/{_CHANGES}", CHANGE))
+        self._shards()
+        base = read_table(self.spark, self._base, CELLS)
+        return apply_changes(base, read_table(self.spark, self._changes, CHANGE))
+
+    @property
+    def _base(self) -> str:
+        return f"{self.folder}/base"
+
+    @property
+    def _changes(self) -> str:
+        return f"{self.folder}/changes"
 
     def _shards(self) -> int:
-        for name in child_names(self.spark, self.folder):
+        """The recorded number of shards. A table without one is incomplete, and is refused."""
+        for name in child_names(self.spark, self._changes):
             if name.startswith(_SHARDS):
                 return int(name.removeprefix(_SHARDS))
         raise FileNotFoundError(f"{self.folder} is not a complete cell table")

@@ -10,7 +10,7 @@ from opslens.operators.lb_parsing import as_stored, lb_screen
 from opslens.operators.lb_reports import REPORT_KEYS, SECTIONS, lb_daily_counts, lb_report_rows
 from opslens.operators.traffic import fold_case
 from opslens.schemas import LB_LOG, LOG_DAY
-from opslens.sinks.ledger import FILES_PER_RUN, LedgeredOutput
+from opslens.sinks.ledger import FILES_PER_BATCH, LedgeredOutput
 from opslens.sinks.partitions import merge_partitions
 from opslens.sinks.reports import Heading, require_writable, with_headings, write_csv_records
 from opslens.sinks.tables import write_screened
@@ -79,16 +79,16 @@ def load_lb_logs(
 
 
 def load_new_lb_logs(
-    spark: SparkSession, inbox: str, folder: str, files_per_run: int = FILES_PER_RUN
+    spark: SparkSession, inbox: str, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> LedgeredOutput:
     """Load the files below ``inbox`` that no earlier run has loaded into ``folder``."""
 
     def screen(files: DataFrame) -> DataFrame:
-        paths = [file.path for file in files.select("path").take(files_per_run)]
+        paths = [file.path for file in files.select("path").take(files_per_batch)]
         return as_stored(lb_screen(read_text_files(spark, paths, root=inbox)))
 
     output = LedgeredOutput(spark, folder, f"{LB_LOG}, source_file string")
-    output.process_new_files(list_log_files(spark, [inbox], root=inbox), screen, files_per_run)
+    output.run(list_log_files(spark, [inbox], root=inbox), screen, files_per_batch)
     return output
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.operators.captures import capture_screen, is_get, with_call
-from opslens.sinks.ledger import FILES_PER_RUN, LedgeredOutput
+from opslens.sinks.ledger import FILES_PER_BATCH, LedgeredOutput
 from opslens.sources.lines import list_log_files, name_filter, read_gzip_files
 
 REPLAY_CALL = "source_file string, uri string, url string, headers map<string, string>"
@@ -23,7 +23,7 @@ def build_replay_list(
     glob: str | None = None,
     contains: str | None = None,
     header_allow: Sequence[str] | None = None,
-    files_per_run: int = FILES_PER_RUN,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> LedgeredOutput:
     """Turn the GET requests in gzip files below ``root`` into calls to the host ``target``.
 
@@ -41,5 +41,5 @@ def build_replay_list(
 
     files = list_log_files(spark, [root], name_glob=name_filter(glob, days), root=root)
     output = LedgeredOutput(spark, folder, REPLAY_CALL)
-    output.process_new_files(files, screen, files_per_run)
+    output.run(files, screen, files_per_batch)
     return output

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslens.operators.snapshots import KINDS, items_of, judge_documents, parse_documents
+from opslens.operators.snapshots import KINDS, document_outcomes, latest_parsed, parse_documents
 from opslens.sinks.tables import write_tables
 from opslens.sources.tables import read_table
-from opslens.workspace import cached, materialize
+from opslens.workspace import materialize
 
 
 def load_snapshot(docs: DataFrame, folder: str) -> DataFrame:
@@ -14,14 +14,12 @@ def load_snapshot(docs: DataFrame, folder: str) -> DataFrame:
 
     Current items go to ``items/<kind>``, and invalid documents to ``quarantine``.
     """
-    with cached(parse_documents(docs)) as parsed:
-        judged = materialize(judge_documents(parsed))
-    outcome = F.col("outcome")
-    current = judged.where(outcome == "current")
-    tables = {f"{folder}/items/{kind}": items_of(current, kind) for kind in KINDS}
-    tables[f"{folder}/quarantine"] = judged.where(outcome == "invalid").select(*docs.columns)
+    parsed = materialize(parse_documents(docs))
+    tables = {f"{folder}/items/{kind}": latest_parsed(parsed, kind) for kind in KINDS}
+    invalid = parsed.where(F.col("identity").isNull())
+    tables[f"{folder}/quarantine"] = invalid.select("doc_seq", "doc_kind", "body")
     write_tables(tables, "overwrite")
-    return judged.select("doc_seq", "doc_kind", "outcome", "current_seq")
+    return document_outcomes(parsed)
 
 
 def read_snapshot(spark: SparkSession, folder: str, kind: str) -> DataFrame:

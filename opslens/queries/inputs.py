@@ -49,6 +49,7 @@ def read_lb_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return lb_requests(read_raw_text(spark, data_dir, "lb_lines"))
 
 
+# The grammar of a well-formed load-balancer line as one pattern.
 LB_PATTERN = (
     r"^([^ ]*) [^ ]* ([^ ]*):\d* ([^ ]*[:-]\d*) [-.\d]* ([-.\d]*) [-.\d]* "
     r'([-\d]*) ([-\d]*) [-\d]* ([-\d]*) "([^ ]*) ([^ ]*) (?:- |[^ ]*)" "([^"]*)" '
@@ -104,12 +105,12 @@ def read_cdn_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdn_requests(read_raw_text(spark, data_dir, "cdn_lines"))
 
 
-# "~" stands for a space or a tab.
+# The grammar of a well-formed CDN line as one pattern, for an engine that does not backtrack.
 CDN_PATTERN = (
-    r"^<\d+>([^ ]*)~[^ \t]+~s3//[\w|-]+\[\d+\]:~([-.\d]*)~.*\[.*\]~"
-    r'"\w+~/([\w|]+)/(.+[_/](\d+x\d+|index|subtitles).*)~HTTP/[\d.]+"~'
-    r'(\d{3})?~(\d+|"-*")~".*"~"([^"]*)"'
-).replace("~", r"[ \t]")
+    r"^<\d+>([^ ]*)[ \t][^ \t]+[ \t]s3//[\w|-]+\[\d+\]:[ \t]([-.\d]*)[ \t].*\[.*\][ \t]"
+    r'"\w+[ \t]/([\w|]+)/(.+[_/](\d+x\d+|index|subtitles).*)[ \t]HTTP/[\d.]+"[ \t]'
+    r'(\d{3})?[ \t](\d+|"-*")[ \t]".*"[ \t]"([^"]*)"'
+)
 
 CDN_REQUESTS = rf"""(
     SELECT

@@ -8,24 +8,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opslens.operators.screening import REJECTED
-from opslens.sinks.tables import write_screened
+from opslens.sinks.tables import write_screened, write_table
 from opslens.sources.filesystem import child_names, is_committed, make_folder
 from opslens.sources.tables import read_table
-from opslens.workspace import materialize
+from opslens.workspace import materialize_measuring
 
-FILES_PER_RUN = 50_000
+FILES_PER_BATCH = 50_000
 
-_ENTRY = "source_file string, loaded bigint, rejected bigint"
+_ENTRY = "source_file string, load_run int, loaded bigint, rejected bigint"
 
 
 @dataclass(frozen=True)
 class LedgeredOutput:
-    """A folder with the tables ``rows``, ``rejected`` and ``ledger``, partitioned by ``load_run``.
+    """A folder with the tables ``rows``, ``rejected`` and ``ledger``, partitioned by ``batch``.
 
-    A run writes its rows and rejected lines first and its ledger entries last, and it counts
-    only once those are complete. A run that stopped earlier is redone under the same number,
-    which replaces whatever it left. ``schema`` describes the rows and includes ``source_file``.
-    The folder takes one writer at a time.
+    A batch of files writes its rows and rejected lines first and its ledger entries last, and it
+    counts only once those are complete. A batch that stopped earlier is redone under the same
+    number, which replaces whatever it left. ``schema`` describes the rows and includes
+    ``source_file``. The folder takes one writer at a time.
     """
 
     spark: SparkSession
@@ -33,70 +33,65 @@ class LedgeredOutput:
     schema: str
 
     def rows(self) -> DataFrame:
-        """The rows of all finished runs."""
-        return self._finished("rows", self.schema).drop("load_run")
+        """The rows of all finished files."""
+        return self._finished("rows", self.schema)
 
     def rejected(self) -> DataFrame:
-        """The lines that the finished runs rejected."""
-        return self._finished("rejected", REJECTED).drop("load_run")
+        """The lines of those files that were rejected."""
+        return self._finished("rejected", REJECTED)
 
     def ledger(self) -> DataFrame:
         """One row per finished file: its run, and how many rows and rejected lines it gave."""
-        entries = self._finished("ledger", _ENTRY)
-        return entries.select("source_file", "load_run", "loaded", "rejected")
+        return self._finished("ledger", _ENTRY)
 
-    def last_run(self) -> int:
-        """The number of the latest finished run; 0 before the first."""
-        names = child_names(self.spark, f"{self.folder}/ledger")
-        runs = [int(name.removeprefix("load_run=")) for name in names if "=" in name]
-        latest = max(runs, default=0)
-        stopped = latest > 0 and not is_committed(self.spark, self._path("ledger", latest))
-        return latest - 1 if stopped else latest
-
-    def process_new_files(
+    def run(
         self,
         files: DataFrame,
         screen: Callable[[DataFrame], DataFrame],
-        files_per_run: int = FILES_PER_RUN,
-    ) -> int:
-        """Process all files of a listing that the ledger lacks, and return their number.
+        files_per_batch: int = FILES_PER_BATCH,
+    ) -> None:
+        """Process all files of a listing that the ledger lacks, as the next numbered run.
 
         ``screen`` turns a part of the listing into screened lines. A long backlog is worked off
-        in runs of ``files_per_run`` files, so a stop costs at most one run's work.
+        batch by batch, so a stop costs at most one batch of work.
         """
-        processed = 0
-        while True:
-            new = files.join(self.ledger(), "source_file", "left_anti").distinct()
-            chosen = materialize(new.orderBy("source_file").limit(files_per_run))
-            count = chosen.count()
+        run_no = len(child_names(self.spark, f"{self.folder}/runs")) + 1
+        count = files_per_batch
+        while count == files_per_batch:
+            new = files.join(self.ledger(), "source_file", "left_anti")
+            oldest = new.orderBy("source_file").limit(files_per_batch)
+            batch, (count,) = materialize_measuring(oldest, F.count("*"))
             if count:
-                self._write_run(self.last_run() + 1, chosen, screen(chosen))
-            processed += count
-            if count < files_per_run:
-                return processed
+                self._write_batch(run_no, batch, screen(batch))
+        make_folder(self.spark, f"{self.folder}/runs/{run_no}")
 
-    def _write_run(self, run: int, files: DataFrame, screened: DataFrame) -> None:
-        rows, rejected = self._path("rows", run), self._path("rejected", run)
-        columns = StructType.fromDDL(self.schema).names
-        write_screened(screened, rows, columns, rejected, mode="overwrite")
+    def _write_batch(self, run_no: int, files: DataFrame, screened: DataFrame) -> None:
+        partition = f"batch={self._last_batch() + 1}"
+        rows, rejected = f"{self.folder}/rows/{partition}", f"{self.folder}/rejected/{partition}"
+        write_screened(screened, rows, StructType.fromDDL(self.schema).names, rejected, "overwrite")
 
         def marked(frame: DataFrame, part: str) -> DataFrame:
             return frame.select("source_file", F.lit(part).alias("part"))
 
         # Counting what was stored makes the ledger agree with the tables by construction.
+        counts = (F.count_if(F.col("part") == part).alias(part) for part in ("loaded", "rejected"))
         entries = (
             marked(files, "listed")
-            .unionByName(marked(read_table(self.spark, rows, self.schema), "loaded"))
-            .unionByName(marked(read_table(self.spark, rejected, REJECTED), "rejected"))
+            .union(marked(read_table(self.spark, rows, self.schema), "loaded"))
+            .union(marked(read_table(self.spark, rejected, REJECTED), "rejected"))
             .groupBy("source_file")
-            .agg(*(F.count_if(F.col("part") == part).alias(part) for part in ("loaded", "rejected")))
+            .agg(F.lit(run_no).alias("load_run"), *counts)
         )
-        entries.write.mode("overwrite").parquet(self._path("ledger", run))
+        write_table(entries, f"{self.folder}/ledger/{partition}", "overwrite")
+
+    def _last_batch(self) -> int:
+        names = child_names(self.spark, f"{self.folder}/ledger")
+        latest = max((int(name.removeprefix("batch=")) for name in names if "=" in name), default=0)
+        if latest and not is_committed(self.spark, f"{self.folder}/ledger/batch={latest}"):
+            return latest - 1
+        return latest
 
     def _finished(self, table: str, schema: str) -> DataFrame:
         make_folder(self.spark, f"{self.folder}/{table}")
-        stored = read_table(self.spark, f"{self.folder}/{table}", f"{schema}, load_run int")
-        return stored.where(F.col("load_run") <= self.last_run())
-
-    def _path(self, table: str, run: int) -> str:
-        return f"{self.folder}/{table}/load_run={run}"
+        stored = read_table(self.spark, f"{self.folder}/{table}", f"{schema}, batch int")
+        return stored.where(F.col("batch") <= self._last_batch()).drop("batch")

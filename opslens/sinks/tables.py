@@ -30,7 +30,7 @@ def write_table(
     if isinstance(table, CatalogTable):
         writer.saveAsTable(table.name)
     else:
-        writer.parquet(table)
+        writer.option("partitionOverwriteMode", "static").parquet(table)
 
 
 def write_tables(tables: Mapping[str, DataFrame], mode: str = "error") -> None:

@@ -27,6 +27,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -42,7 +43,10 @@ def start_job(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(write)
     )
-    settings = {name: spark.conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
+    # State partitions cannot be coalesced later, so Spark's flat 200 gives way to one per core.
+    cores = str(spark.sparkContext.defaultParallelism)
+    defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": cores}
+    settings = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
     with session_settings(spark, settings):
         return writer.start()
 

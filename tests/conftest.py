@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from tests.hostile_data import write_hostile_datasets
 
 
 @pytest.fixture(scope="session")
@@ -34,10 +34,20 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request, data_root):
-    """A folder of datasets: an ordinary one, and one with extra nulls and repeats if present."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.exists():
-        pytest.skip("there is no folder of odd data")
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    """Realistic datasets, in the variant with extra nulls and repeats if there is one."""
+    odd = data_root / "odd"
+    return str(odd if odd.exists() else data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("hostile")
+    write_hostile_datasets(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session", params=["sample", "hostile"])
+def data_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")

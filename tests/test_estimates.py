@@ -102,14 +102,13 @@ def test_generation_estimates_are_close(spark, large_dir):
         assert abs(estimates.get((space, generation), 0) - count) <= 15 * math.sqrt(count) + 30
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
-def test_forecast_beats_repeating_last_week(spark, data_root, scale):
+def assert_forecast_beats_repeating_last_week(spark, data_dir):
     hourly = f"""
         SELECT make_timestamp(log_year, log_month, log_day, log_hour, 0, 0), count(*)
         FROM lb_log WHERE log_year <> 1 AND {IS_REAL} GROUP BY ALL
     """
-    counts = defaultdict(int, sql_rows(str(data_root / scale), hourly))
-    forecast = rows(lb_table.lb_traffic_forecast(spark, str(data_root / scale)))
+    counts = defaultdict(int, sql_rows(data_dir, hourly))
+    forecast = rows(lb_table.lb_traffic_forecast(spark, data_dir))
     hours, actual, predicted = zip(*forecast, strict=True)
     assert len(hours) == 168 and min(predicted) >= 0
     assert list(actual) == [counts[hour] for hour in hours]
@@ -117,6 +116,21 @@ def test_forecast_beats_repeating_last_week(spark, data_root, scale):
     assert math.dist(actual, predicted) < math.dist(actual, last_week)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_forecast_on_thin_and_on_dense_traffic(spark, data_root, scale):
+    assert_forecast_beats_repeating_last_week(spark, str(data_root / scale))
+
+
+def test_forecast_on_the_sample(spark, sample_dir):
+    assert_forecast_beats_repeating_last_week(spark, sample_dir)
+
+
+def test_forecast_ignores_the_silence_after_a_stray_early_date(spark, large_dir):
+    log = read_lb_log(spark, large_dir)
+    stray = spark.createDataFrame([lb_row(log_year=1970)], LB_LOG)
+    assert rows(traffic_forecast(log.union(stray))) == rows(traffic_forecast(log))
+
+
 def test_forecast_does_not_see_the_held_out_week(spark, large_dir):
     log = read_lb_log(spark, large_dir)
     forecast = rows(traffic_forecast(log), "hour_start", "predicted")

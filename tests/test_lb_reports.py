@@ -117,7 +117,7 @@ def test_unwritable_report_fails_the_job(spark, tmp_path):
 @pytest.mark.parametrize("stop", ["before the ledger", "within the ledger"])
 def test_incremental_load_survives_a_stop(spark, tmp_path, monkeypatch, stop):
     def load():
-        return lb_analyzer.load_new_lb_logs(spark, f"{tmp_path}/in", f"{tmp_path}/out", files_per_run=2)
+        return lb_analyzer.load_new_lb_logs(spark, f"{tmp_path}/in", f"{tmp_path}/out", files_per_batch=2)
 
     def write_and_stop(*arguments, **options):
         write(*arguments, **options)
@@ -133,13 +133,14 @@ def test_incremental_load_survives_a_stop(spark, tmp_path, monkeypatch, stop):
             load()
     else:
         load()
-        (tmp_path / "out/ledger/load_run=2/_SUCCESS").unlink()
+        (tmp_path / "out/ledger/batch=2/_SUCCESS").unlink()
+        (tmp_path / "out/runs/2").rmdir()
     write_log(tmp_path / "in/b.log", "junk")
     write_log(tmp_path / "in/c.log", lb_line())
 
     load()
     output = load()
-    expected = [("a [1].log", 1, 2, 1), ("b.log", 2, 0, 1), ("c.log", 2, 1, 0), ("d.log", 3, 1, 0)]
+    expected = [("a [1].log", 1, 2, 1), ("b.log", 2, 0, 1), ("c.log", 2, 1, 0), ("d.log", 2, 1, 0)]
     assert rows(output.ledger()) == expected
     assert output.rows().count() == 4
 

@@ -1,8 +1,8 @@
-"""Ranks, running totals and medians against plain Python, with groups that span many slices."""
+"""Ranks and medians against plain Python, with groups that span many slices."""
 
 import random
 import statistics
-from itertools import accumulate, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import pytest
@@ -50,15 +50,6 @@ def test_sections_and_their_rows_are_numbered(spark, pairs):
     assert rows(ordering.number_rows(frame, ["value"], ["name"])) == without_sections
 
 
-def test_running_totals(spark, pairs):
-    frame = spark.createDataFrame(pairs, SCHEMA)
-    assert rows(ordering.running_total(frame, "value", ["value"], ["name"])) == [
-        (name, value, so_far, sum(values))
-        for name, values in groups(pairs)
-        for value, so_far in zip(values, accumulate(values), strict=True)
-    ]
-
-
 def test_medians_of_counted_and_repeated_values(spark, pairs):
     counted = [(name, value % 37, 1 + value % 3) for name, value in pairs]
     frame = spark.createDataFrame(counted, f"{SCHEMA}, n int")

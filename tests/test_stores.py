@@ -121,12 +121,12 @@ def test_cell_table_is_blind_to_the_order_of_batches(spark, tmp_path):
     assert rows(CellTable.create(base, table.folder).read().drop("edit_seq")) == rows(base)
 
 
-def test_cell_table_replaces_nothing_else(spark, tmp_path):
+def test_cell_table_must_be_created_and_leaves_other_files_alone(spark, tmp_path):
     (tmp_path / "notes.txt").touch()
-    with pytest.raises(FileExistsError):
-        CellTable.create(dataset(spark, "wide_cells"), str(tmp_path))
     with pytest.raises(FileNotFoundError):
         CellTable(spark, str(tmp_path)).merge(dataset(spark, "cell_edits"))
+    assert rows(CellTable.create(dataset(spark, "wide_cells"), str(tmp_path)).read()) == []
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_cell_table_is_not_rebuilt_from_itself(spark, tmp_path):
