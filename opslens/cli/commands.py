@@ -319,8 +319,7 @@ def backfill(
 
     Both are Parquet folders or "catalog:NAME". --day is a SQL expression for a source row's date.
     """
-    origin = _table(source)
-    rows = spark.table(origin.name) if isinstance(origin, CatalogTable) else spark.read.parquet(origin)
+    rows = read_table(spark, _table(source))
     backfill_partitions(rows, _table(table), F.expr(day), partition_col, start, end)
 
 
@@ -356,11 +355,15 @@ def stream(
         case "lb-ingest":
             running = lb_streams.ingest_lb_logs(stream_log_lines(spark, inbox), output, every)
         case "status-windows":
-            running = lb_streams.track_status_windows(arriving("lb_lines"), output, every, late_limit)
+            running = lb_streams.track_status_windows(
+                arriving("lb_lines"), output, every, late_limit
+            )
         case "top-clients":
             running = lb_streams.track_top_clients(arriving("lb_lines"), output, every, late_limit)
         case "bitrate-usage":
-            running = cdn_streams.track_bitrate_usage(arriving("cdn_lines"), output, every, late_limit)
+            running = cdn_streams.track_bitrate_usage(
+                arriving("cdn_lines"), output, every, late_limit
+            )
         case "viewer-sessions":
             running = cdn_streams.track_viewer_sessions(arriving("cdn_lines"), output, every)
         case "capture-queue":
@@ -382,9 +385,9 @@ def stream(
 def sql(
     spark: SparkSession, *, statement: str, tables: Sequence[str] = (), output: str | None = None
 ) -> None:
-    """Run a SQL statement on Parquet tables, each given as NAME=PATH."""
+    """Run a SQL statement on tables, each given as NAME=PATH or NAME=catalog:TABLE."""
     paths = dict(table.split("=", 1) for table in tables)
-    views = {name: spark.read.parquet(path) for name, path in paths.items()}
+    views = {name: read_table(spark, _table(path)) for name, path in paths.items()}
     _deliver(adhoc_sql(spark, statement, **views), output)
 
 

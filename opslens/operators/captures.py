@@ -107,7 +107,10 @@ def replay_coverage(decoded: DataFrame, log: DataFrame) -> DataFrame:
     )
     totals = paths.agg(*map(F.sum, sides)).first()
     return paths.withColumns(
-        {f"{side}_share": F.col(side) / (total or 1) for side, total in zip(sides, totals, strict=True)}
+        {
+            f"{side}_share": F.col(side) / (total or 1)
+            for side, total in zip(sides, totals, strict=True)
+        }
     )
 
 
@@ -119,7 +122,8 @@ def replay_groups(decoded: DataFrame) -> DataFrame:
     """
     seen = materialize(
         decoded.groupBy(
-            header_value("X-Forwarded-For").alias("client_ip"), header_value("Cookie").alias("cookie")
+            header_value("X-Forwarded-For").alias("client_ip"),
+            header_value("Cookie").alias("cookie"),
         ).agg(F.count("*").alias("requests"))
     ).where(F.col("client_ip").isNotNull())
     with_cookie = seen.where(F.col("cookie").isNotNull())
@@ -128,7 +132,9 @@ def replay_groups(decoded: DataFrame) -> DataFrame:
         .agg(F.min("client_ip").alias("target"), F.count("*").alias("addresses"))
         .where(F.col("addresses") > 1)
     )
-    edges = lookup_join(with_cookie, hubs, "cookie").select(F.col("client_ip").alias("source"), "target")
+    edges = lookup_join(with_cookie, hubs, "cookie").select(
+        F.col("client_ip").alias("source"), "target"
+    )
     members = materialize(
         seen.groupBy("client_ip")
         .agg(F.sum("requests").alias("requests"))

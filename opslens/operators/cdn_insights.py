@@ -27,11 +27,11 @@ def cdn_playback_sessions(requests: DataFrame, gap_s: int = SESSION_GAP_S) -> Da
     Segments are ordered by time and then by bitrate. Switches are counted inside each time slot
     first and then between neighbouring slots, so no task sees all segments of a busy viewer.
     """
-    video = with_valid_time(drop_probe_traffic(requests, ok_only=True))
+    served = with_valid_time(drop_probe_traffic(requests, ok_only=True))
+    video = served.where(~F.col("bitrate").isin(*NOT_VIDEO))
     moments = (
         video.groupBy(*_PLAYBACK, "requested_at", "bitrate")
         .agg(F.count("*").alias("segments"), F.sum("bytes_sent").alias("total_bytes"))
-        .where(~F.col("bitrate").isin(*NOT_VIDEO))
         .withColumn("slot", slot_number("requested_at", gap_s))
     )
     totals = [F.sum(name).alias(name) for name in ("segments", "total_bytes")]

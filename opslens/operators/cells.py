@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from opslens.functions.basics import floor_div, or_else
 from opslens.operators.joins import lookup_join
-from opslens.operators.ordering import number_rows
+from opslens.operators.ordering import number_rows, running_total
 
 ADDRESS = ["row_key", "col_family", "qualifier"]
 CELL = [*ADDRESS, "cell_value"]
@@ -87,9 +87,16 @@ def cell_changes(edits: DataFrame) -> DataFrame:
     """One change per entry of a put or delete. A put stores any value as text, null as empty."""
     known = edits.where(F.col("edit_kind").isin("put", "delete"))
     entries = known.select("*", F.posexplode("attrs").alias("entry_no", "entry"))
-    value = F.when(F.col("edit_kind") == "put", or_else(F.col("entry.cell_value").cast("string"), ""))
+    value = F.when(
+        F.col("edit_kind") == "put", or_else(F.col("entry.cell_value").cast("string"), "")
+    )
     return entries.where(F.col("entry.qualifier").isNotNull()).select(
-        "row_key", "col_family", "entry.qualifier", "edit_seq", "entry_no", value.alias("cell_value")
+        "row_key",
+        "col_family",
+        "entry.qualifier",
+        "edit_seq",
+        "entry_no",
+        value.alias("cell_value"),
     )
 
 
@@ -122,6 +129,27 @@ def purge_rows(cells: DataFrame, rule: PurgeRule) -> DataFrame:
     return cells.where(~rule.deletes(rule.key_class()))
 
 
+def balanced_regions(cells: DataFrame, regions: int) -> DataFrame:
+    """Cut the key space into ranges of about equal bytes, to pre-split a table before a load.
+
+    A row is never split. It goes to the region in which its first byte falls, so a very wide row
+    can leave the next region numbers unused.
+    """
+    size = F.octet_length(F.concat(*CELL))
+    row_sizes = cells.groupBy("row_key").agg(F.sum(size).alias("bytes"))
+    region_no = F.expr(f"cast(earlier AS decimal(19)) * {regions:d} div greatest(overall, 1) + 1")
+    return (
+        running_total(row_sizes, "bytes", ["row_key"])
+        .groupBy(region_no.alias("region_no"))
+        .agg(
+            F.min("row_key").alias("first_key"),
+            F.max("row_key").alias("last_key"),
+            F.count("*").alias("row_count"),
+            F.sum("bytes").alias("total_bytes"),
+        )
+    )
+
+
 def _assemble(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Partitioning by range serves the grouping and the final order with a single shuffle.
     members = F.sort_array(F.collect_list(F.struct("col_family", "qualifier", "cell_value")))

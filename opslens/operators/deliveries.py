@@ -1,9 +1,12 @@
 """Checks on the delivery of log files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from opslens.functions.basics import floor_div
+from opslens.functions.times import HOUR, MICROS_PER_SECOND
 from opslens.operators.joins import lookup_join
+from opslens.operators.traffic import with_valid_time
 from opslens.workspace import materialize
 
 # Sixty bits of a digest fit a signed 64-bit number; four such parts are summed separately.
@@ -43,3 +46,20 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
         .where(F.col("source_file") != F.col("original_file"))
         .select("source_file", "original_file", "line_count")
     )
+
+
+def delivery_lag(requests: DataFrame) -> DataFrame:
+    """Per balancer, the lines by whole hours between request and delivery.
+
+    ``arrived_share`` is the share of lines that were no later than that. It tells how long a
+    daily report should wait, and what a streaming job's ``late_limit`` would leave out.
+    """
+    lag = F.unix_micros("delivered_at") - F.unix_micros("requested_at")
+    balancer = Window.partitionBy("balancer")
+    arrived = F.sum("line_count").over(balancer.orderBy("hours_late"))
+    return (
+        with_valid_time(requests)
+        .groupBy("balancer", floor_div(lag, HOUR * MICROS_PER_SECOND).alias("hours_late"))
+        .agg(F.count("*").alias("line_count"))
+        .withColumn("arrived_share", arrived / F.sum("line_count").over(balancer))
+    )

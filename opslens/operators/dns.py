@@ -102,7 +102,9 @@ def alias_resolution(rrsets: DataFrame) -> DataFrame:
     chains = follow_chains(links).toDF("alias_name", "name", "hops")
 
     ends = chains.select("name").distinct().withColumn("zone", F.explode(name_suffixes("name")))
-    in_zones = lookup_join(ends, records.select("zone").distinct(), "zone").select("name", F.lit(False))
+    in_zones = lookup_join(
+        ends, records.select("zone").distinct(), "zone"
+    ).select("name", F.lit(False))
     addressed = records.where(F.col("record_type").isin(*ADDRESS_TYPES)).select(
         "name", F.lit(True).alias("has_address")
     )
@@ -129,7 +131,9 @@ def name_traffic(rrsets: DataFrame, log: DataFrame) -> DataFrame:
     """
     name = F.col("dns_name")
     recorded = rrsets.where(_record_type().isin(*ADDRESS_TYPES, "CNAME")).select(
-        dns_name("owner_name").alias("dns_name"), F.lit(0).alias("count"), F.lit(True).alias("recorded")
+        dns_name("owner_name").alias("dns_name"),
+        F.lit(0).alias("count"),
+        F.lit(True).alias("recorded"),
     )
     requested = (
         log.groupBy("domain_name")

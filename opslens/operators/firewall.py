@@ -32,7 +32,9 @@ def open_security_groups(groups: DataFrame, cidr: str = WHOLE_INTERNET) -> DataF
 
 def exposed_instances(instances: DataFrame, groups: DataFrame, clients: DataFrame) -> DataFrame:
     """The live hosts that the internet can reach, with the groups and ports that let it in."""
-    port = F.concat_ws("/", or_else("protocol", "all"), or_else(F.col("to_port").cast("string"), "all"))
+    port = F.concat_ws(
+        "/", or_else("protocol", "all"), or_else(F.col("to_port").cast("string"), "all")
+    )
     open_groups = _open_rules(groups).groupBy("group_id").agg(F.collect_set(port).alias("ports"))
     memberships = instances.where(is_live()).select(
         "instance_id", "zone", F.explode("groups").alias("group_id")
@@ -54,9 +56,8 @@ def security_group_reach(groups: DataFrame) -> DataFrame:
     A step leads from a group to any group whose rules admit its members.
     """
     groups = materialize(groups.select("group_id", "rules"))
-    steps = _rules(groups).select(F.explode("groups").alias("source"), F.col("group_id").alias("target"))
     entries = _open_rules(groups).select(F.col("group_id").alias("node"))
-    reached = nearest_origins(steps, entries).toDF("group_id", "hops", "entry_group")
+    reached = nearest_origins(_steps(groups), entries).toDF("group_id", "hops", "entry_group")
     all_groups = groups.select("group_id").join(reached, "group_id", "left")
     return all_groups.withColumn("hops", F.col("hops").cast("int"))
 
@@ -91,6 +92,27 @@ def range_usage(groups: DataFrame, log: DataFrame) -> DataFrame:
     return used.select("ip_range", "group_count", "requests", "source_ips")
 
 
+def unused_groups(groups: DataFrame, instances: DataFrame) -> DataFrame:
+    """The groups without a live host, with the number of other groups that still admit them.
+
+    One that is ``admitted_by`` none can be deleted outright.
+    """
+    in_use = instances.where(is_live()).select(F.explode("groups").alias("group_id")).distinct()
+    admissions = (
+        _steps(groups)
+        .where(F.col("source") != F.col("target"))
+        .groupBy(F.col("source").alias("group_id"))
+        .agg(F.count_distinct("target").alias("admitted_by"))
+    )
+    idle = groups.select("group_id", "group_name", "vpc_id").join(in_use, "group_id", "left_anti")
+    return idle.join(admissions, "group_id", "left").fillna(0)
+
+
+def _steps(groups: DataFrame) -> DataFrame:
+    """An edge from each admitted group to the group that admits it."""
+    return _rules(groups).select(F.explode("groups"), "group_id").toDF("source", "target")
+
+
 def _rules(groups: DataFrame) -> DataFrame:
     return groups.select("group_id", F.inline("rules"))
 

@@ -64,7 +64,9 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
         .join(behind, "source", "left")
         .select("node", anchor.alias("anchor"), (or_else("length", 0) + 1).alias("length"))
     )
-    anchors = _relax(origins.select("node", _steps(0), F.col("node").alias("origin")), junction_edges)
+    anchors = _relax(
+        origins.select("node", _steps(0), F.col("node").alias("origin")), junction_edges
+    )
     return anchors.unionByName(_extend(anchors, folded))
 
 
@@ -119,7 +121,8 @@ def _relax(start: DataFrame, edges: DataFrame) -> DataFrame:
         # False sorts first, so an offer that only equals the known answer is no improvement.
         winner = F.min(F.struct("hops", "origin", "improved")).alias("winner")
         best, (improved,) = materialize_measuring(
-            candidates.groupBy("node").agg(winner).select("node", "winner.*"), F.count_if("improved")
+            candidates.groupBy("node").agg(winner).select("node", "winner.*"),
+            F.count_if("improved"),
         )
     return best.drop("improved")
 

@@ -48,7 +48,9 @@ def select_buckets(
 def object_facts(objects: DataFrame, as_of: datetime) -> DataFrame:
     """The files with their facets and bands. A top-level file is its own ``root`` folder."""
     name = after_last("object_key", "/")
-    extension = F.when(name.contains("."), F.concat(F.lit("."), after_last(name, "."))).otherwise("")
+    extension = F.when(
+        name.contains("."), F.concat(F.lit("."), after_last(name, "."))
+    ).otherwise("")
     return files_only(objects).select(
         "bucket_name",
         "object_key",

@@ -17,5 +17,7 @@ def lookup_join(
     Joining on a hash of the key as well rules such sharing out. Key types must be equal.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hashed_facts, hashed_lookup = (side.withColumn("_hash", F.hash(*keys)) for side in (facts, lookup))
+    hashed_facts, hashed_lookup = (
+        side.withColumn("_hash", F.hash(*keys)) for side in (facts, lookup)
+    )
     return hashed_facts.join(hashed_lookup, ["_hash", *keys], how).drop("_hash")

@@ -1,6 +1,6 @@
-"""How the clients of a load balancer behave: visits, peak rates and audience size."""
+"""How the clients of a load balancer behave: visits, peak rates, TLS and audience size."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslens.functions.times import MINUTE, is_dated, log_date, slot_number
@@ -58,7 +58,9 @@ def lb_client_peak_rate(requests: DataFrame, window_s: int = MINUTE) -> DataFram
     )
     slot = Window.partitionBy("source_ip", "slot").orderBy("moment")
     whole_slot = slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rate = F.sum("leaving").over(whole_slot) + F.sum(F.col("entering") - F.col("leaving")).over(slot)
+    rate = F.sum("leaving").over(whole_slot) + F.sum(
+        F.col("entering") - F.col("leaving")
+    ).over(slot)
     rates = changes.withColumn("slot", slot_number("moment", window_s)).withColumn("rate", rate)
     peak = F.min(F.struct((-F.col("rate")).alias("negated_rate"), "moment"))
     return (
@@ -72,6 +74,27 @@ def lb_client_peak_rate(requests: DataFrame, window_s: int = MINUTE) -> DataFram
     )
 
 
+def tls_usage(requests: DataFrame) -> DataFrame:
+    """Real requests and clients per balancer and TLS version, to judge retiring an old version.
+
+    ``stuck_clients`` never used a later version on that balancer, and would be locked out.
+    """
+    version = F.col("tls_version")
+    encrypted = drop_probe_traffic(requests).where(~version.isin("", "-"))
+    latest = F.max(version).over(Window.partitionBy("balancer", "source_ip"))
+    return (
+        encrypted.groupBy("balancer", "source_ip", version)
+        .count()
+        .withColumn("stuck", version == latest)
+        .groupBy("balancer", version)
+        .agg(
+            F.sum("count").alias("requests"),
+            F.count("*").alias("clients"),
+            F.count_if("stuck").alias("stuck_clients"),
+        )
+    )
+
+
 def approx_distinct_clients(log: DataFrame, trailing_days: int = 7) -> DataFrame:
     """Estimate the distinct real clients of every domain, per day and over the trailing days.
 
@@ -96,7 +119,7 @@ def approx_distinct_clients(log: DataFrame, trailing_days: int = 7) -> DataFrame
     )
     is_own_day = F.col("age") == 0
 
-    def estimate(sketch):
+    def estimate(sketch: Column) -> Column:
         # A merge with itself makes a sketch forget the order in which it saw its values.
         return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 

@@ -1,6 +1,6 @@
 """Failures and latency of load balancers and their backends."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslens.functions.basics import or_else
@@ -44,7 +44,9 @@ def lb_backend_health(requests: DataFrame, instances: DataFrame, clients: DataFr
         requests.where(F.col("backend_ip").isNotNull())
         .groupBy("backend_ip")
         .agg(
-            F.count("*").alias("requests"), _failed(), F.avg("backend_seconds").alias("mean_seconds")
+            F.count("*").alias("requests"),
+            _failed(),
+            F.avg("backend_seconds").alias("mean_seconds"),
         )
     )
     hosts = (
@@ -59,7 +61,7 @@ def lb_backend_health(requests: DataFrame, instances: DataFrame, clients: DataFr
 
 
 def approx_lb_latency_percentiles(requests: DataFrame) -> DataFrame:
-    """Estimate the median and tail backend latency of real, served requests per balancer and day."""
+    """Estimate the median and tail latency of real, served requests per balancer and day."""
     served = drop_probe_traffic(requests).where(F.col("backend_seconds").isNotNull())
     return (
         with_valid_time(served)
@@ -71,5 +73,5 @@ def approx_lb_latency_percentiles(requests: DataFrame) -> DataFrame:
     )
 
 
-def _failed():
+def _failed() -> Column:
     return F.count_if(is_server_error("lb_status")).alias("failed")

@@ -6,12 +6,13 @@
 
 from string import ascii_letters, ascii_uppercase, digits
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opslens.functions.basics import once
 from opslens.functions.text import (
+    after_last,
     ascii_lower,
     before,
     before_last,
@@ -68,7 +69,7 @@ def lb_screen(lines: DataFrame) -> DataFrame:
     words = F.when(line.rlike(_WELL_FORMED), F.split(line, " ", _PLACE["protocol"] + 1))
     split = lines.withColumn("words", once(words))
 
-    def field(name: str):
+    def field(name: str) -> Column:
         return F.col("words")[_PLACE[name]]
 
     backend, seconds = field("backend"), field("t_backend")
@@ -84,6 +85,7 @@ def lb_screen(lines: DataFrame) -> DataFrame:
             "http_method": F.substr(field("method"), F.lit(2)),
             "url": field("url"),
             "user_agent": last_quoted(line),
+            "tls_version": after_last(line, " "),
         }
     )
     judged = with_verdict(named, F.col("words").isNotNull(), F.lit("malformed"))

@@ -217,7 +217,9 @@ def lb_report_rows(log: DataFrame) -> DataFrame:
     listed = _section_counts(fine, top_only=False).unionByName(leaders.drop("row_no"))
     rows = number_rows(listed, order, ["section_no"])
     title = F.element_at(F.lit([section.title for section in SECTIONS]), F.col("section_no"))
-    return rows.select("section_no", "row_no", title.alias("section_title"), *REPORT_KEYS, "requests")
+    return rows.select(
+        "section_no", "row_no", title.alias("section_title"), *REPORT_KEYS, "requests"
+    )
 
 
 def _key(name: str) -> Column:

@@ -37,7 +37,9 @@ def approx_heavy_uris(log: DataFrame, share: float = 0.002) -> DataFrame:
     )
 
 
-def path_templates(log: DataFrame, min_variants: int = 20, landmark_share: float = 0.01) -> DataFrame:
+def path_templates(
+    log: DataFrame, min_variants: int = 20, landmark_share: float = 0.01
+) -> DataFrame:
     """Learn route templates such as ``/api/v1/orders/{id}`` and total the real traffic of each.
 
     A segment that looks like an id becomes ``{id}``. Names are learned: a place in a route becomes
@@ -61,7 +63,9 @@ def path_templates(log: DataFrame, min_variants: int = 20, landmark_share: float
     )
     segments = F.transform(F.split(F.regexp_replace("example_path", "/{2,}", "/"), "/"), _mask_id)
     routes, (total,) = materialize_measuring(
-        _merged(paths.withColumns({"segments": segments, "changed": F.lit(False)})), F.sum("requests")
+        _merged(
+            paths.withColumns({"segments": segments, "changed": F.lit(False)})
+        ), F.sum("requests")
     )
     landmark_requests = landmark_share * (total or 0)
     routes = materialize(_mask_names(routes, min_variants, landmark_requests, same_tail=True))
@@ -69,7 +73,9 @@ def path_templates(log: DataFrame, min_variants: int = 20, landmark_share: float
     while changed:
         masked = _mask_names(routes, min_variants, landmark_requests, same_tail=False)
         routes, (changed,) = materialize_measuring(masked, F.count_if("changed"))
-    named = routes.select(F.array_join("segments", "/").alias("path_template"), *_COUNTS, "example_path")
+    named = routes.select(
+        F.array_join("segments", "/").alias("path_template"), *_COUNTS, "example_path"
+    )
     return named.orderBy(F.desc("requests"), "path_template")
 
 
@@ -100,7 +106,9 @@ def _mask_names(
         .agg(F.collect_set(place).alias("places"))
     )
     masked = F.transform(
-        "segments", lambda text, at: F.when(holds("places", at), _masked(text, NAME)).otherwise(text)
+        "segments", lambda text, at: F.when(
+            holds("places", at), _masked(text, NAME)
+        ).otherwise(text)
     )
     changes = {"segments": masked, "changed": F.col("places").isNotNull()}
     return _merged(routes.join(places, "segments", "left").withColumns(changes))

@@ -125,7 +125,9 @@ def anomalies(
     value, trains = F.col("value"), F.col("trains")
     values = materialize(
         points.select(
-            *SERIES, _finite_value().alias("value"), (F.col("ts") < instant(train_before)).alias("trains")
+            *SERIES, _finite_value().alias("value"), (
+                F.col("ts") < instant(train_before)
+            ).alias("trains")
         )
         .dropna()
         .groupBy(*SERIES, "trains", "value")
@@ -156,7 +158,9 @@ def _occupied_periods(
     points: DataFrame, as_of: datetime, lookback_s: int, period_s: int
 ) -> DataFrame:
     moment = F.col("ts")
-    is_recent = (moment >= instant(as_of - timedelta(seconds=lookback_s))) & (moment < instant(as_of))
+    is_recent = (
+        moment >= instant(as_of - timedelta(seconds=lookback_s))
+    ) & (moment < instant(as_of))
     recent = points.where(is_recent)
     return recent.select(*SERIES, slot_number(moment, period_s).alias("period")).distinct()
 

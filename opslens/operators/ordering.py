@@ -1,4 +1,4 @@
-"""Ranks and medians over groups of any size.
+"""Ranks, running totals and medians over groups of any size.
 
 A window function sends each group through one task. Here the rows are range-partitioned into
 *slices* instead, so a large group spans many tasks. The part of a group in one slice is a *piece*,
@@ -53,6 +53,16 @@ def number_sections(
     return sliced.join(pieces, "_piece").select(*frame.columns, "section_no", _row_no())
 
 
+def running_total(frame: DataFrame, amount: str, order_by: Sequence[ColumnOrName]) -> DataFrame:
+    """Add the sum of an amount over all ``earlier`` rows, and its sum ``overall``."""
+    sliced, pieces = _sorted_pieces(frame, order_by, (), F.sum(amount))
+    return sliced.join(pieces, "_piece").select(
+        *frame.columns,
+        (_sum_so_far(amount) - F.col(amount)).alias("earlier"),
+        F.col("_overall").alias("overall"),
+    )
+
+
 def exact_medians(counted: DataFrame, group_by: Sequence[str], value: str, count: str) -> DataFrame:
     """``median`` and ``size`` of each group, where a row stands for ``count`` equal values.
 
@@ -62,12 +72,11 @@ def exact_medians(counted: DataFrame, group_by: Sequence[str], value: str, count
     sliced, pieces = _sorted_pieces(counted, [value], group_by, F.sum(count))
     earlier, overall = F.col("_earlier"), F.col("_overall")
     middle = pieces.where(overall.between(2 * earlier, 2 * (earlier + F.col("_size"))))
-    seen = earlier + F.sum(count).over(Window.partitionBy("_first").orderBy("_place"))
     lower = F.min(F.when(2 * F.col("_seen") >= overall, F.col(value)))
     upper = F.min(F.when(2 * F.col("_seen") > overall, F.col(value)))
     return (
         sliced.join(middle, "_piece")
-        .withColumn("_seen", seen)
+        .withColumn("_seen", _sum_so_far(count))
         .groupBy(*group_by)
         .agg((lower / 2 + upper / 2).alias("median"), F.max(overall).alias("size"))
     )
@@ -100,5 +109,9 @@ def _sorted_pieces(
     return sliced.withColumn("_piece", piece), pieces
 
 
+def _sum_so_far(amount: str) -> Column:
+    return F.col("_earlier") + F.sum(amount).over(Window.partitionBy("_first").orderBy("_place"))
+
+
 def _row_no() -> Column:
     return (F.col("_earlier") + F.col("_place") - F.col("_first") + 1).alias("row_no")

@@ -54,7 +54,7 @@ def topic_grants(
     topic: str,
     permission: str,
 ) -> DataFrame:
-    """Plan one permission for a team on every repository with a topic, even if it lowers a right."""
+    """Plan a team's permission on every repository with a topic, even if it lowers a right."""
     if permission not in PERMISSIONS:
         raise ValueError(f"the permission must be one of {PERMISSIONS}, not {permission!r}")
     held = _team_on_repos(repos.where(_has_topic(org, topic)), grants, find_team(teams, org, team))

@@ -35,5 +35,7 @@ def rejected(screened: DataFrame) -> DataFrame:
 
 def rejected_lines(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """The rejected lines of several screened feeds, each under its name in ``feed``."""
-    named = (rejected(lines).select(F.lit(feed).alias("feed"), "*") for feed, lines in feeds.items())
+    named = (
+        rejected(lines).select(F.lit(feed).alias("feed"), "*") for feed, lines in feeds.items()
+    )
     return reduce(DataFrame.unionByName, named)

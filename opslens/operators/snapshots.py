@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslens.functions.basics import once
@@ -124,6 +124,31 @@ def document_outcomes(parsed: DataFrame) -> DataFrame:
     return judged.union(invalid)
 
 
+def item_changes(parsed: DataFrame) -> DataFrame:
+    """The items that drifted between their last two fetches, with the members that differ."""
+
+    def members(kind: str) -> Column:
+        texts = (F.to_json(F.array(F.col(kind)[name])) for name in KINDS[kind].members)
+        return F.map_from_arrays(F.lit(list(KINDS[kind].members)), F.array(*texts))
+
+    item = ["doc_kind", "identity"]
+    own_members = F.coalesce(*(F.when(F.col("doc_kind") == kind, members(kind)) for kind in KINDS))
+    versions = parsed.dropna(subset="identity").select(*item, "doc_seq", own_members.alias("now"))
+    in_order = Window.partitionBy(*item).orderBy("row_no")
+    differing = F.map_filter("now", lambda name, value: value != F.col("before")[name])
+    return (
+        top_per_group(versions, item, [F.desc("doc_seq")], 2)
+        .withColumn("before", F.lead("now").over(in_order))
+        .select(
+            *item,
+            F.lead("doc_seq").over(in_order).alias("previous_seq"),
+            F.col("doc_seq").alias("current_seq"),
+            F.map_keys(differing).alias("changed_members"),
+        )
+        .where(F.size("changed_members") > 0)
+    )
+
+
 def _identity(kind: str) -> Column:
     values = F.array(*(F.col(kind)[name].cast("string") for name in KINDS[kind].identity))
     return F.when(F.forall(values, F.isnotnull), values)

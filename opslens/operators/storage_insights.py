@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslens.functions.quantiles import approx_quantiles
@@ -17,10 +17,14 @@ def folder_rollup(objects: DataFrame) -> DataFrame:
     A folder is a prefix of a key that ends in ``/``, and the empty folder is the bucket's top.
     Files are totalled per direct folder first, so only those totals are copied to ancestors.
     """
-    direct = files_only(objects).groupBy("bucket_name", through_last("object_key", "/").alias("home")).agg(
-        F.count("*").alias("files"),
-        F.sum("size_bytes").alias("bytes"),
-        F.max("last_modified").alias("newest"),
+    direct = (
+        files_only(objects)
+        .groupBy("bucket_name", through_last("object_key", "/").alias("home"))
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("size_bytes").alias("bytes"),
+            F.max("last_modified").alias("newest"),
+        )
     )
     home, depth = F.col("home"), F.col("folder_depth")
     depths = F.sequence(F.lit(0), F.size(F.split(home, "/")) - 1)
@@ -31,7 +35,9 @@ def folder_rollup(objects: DataFrame) -> DataFrame:
         .groupBy("bucket_name", "folder", "folder_depth")
         .agg(
             F.sum("files").alias("file_count"),
-            F.sum(F.when(home == F.col("folder"), F.col("files")).otherwise(0)).alias("direct_files"),
+            F.sum(
+                F.when(home == F.col("folder"), F.col("files")).otherwise(0)
+            ).alias("direct_files"),
             F.sum("bytes").alias("total_bytes"),
             F.max("newest").alias("newest"),
         )
@@ -42,7 +48,7 @@ def stale_folders(objects: DataFrame, old_before: datetime) -> DataFrame:
     """The top-level folders that hold old files. One that holds nothing else is ``abandoned``."""
     is_old = F.col("last_modified") < instant(old_before)
 
-    def bytes_where(condition):
+    def bytes_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("size_bytes")).otherwise(0))
 
     return (
@@ -52,7 +58,9 @@ def stale_folders(objects: DataFrame, old_before: datetime) -> DataFrame:
             F.count("*").alias("file_count"),
             F.count_if(is_old).alias("old_files"),
             bytes_where(is_old).alias("old_bytes"),
-            bytes_where(is_old & (F.col("storage_class") == "STANDARD")).alias("old_standard_bytes"),
+            bytes_where(
+                is_old & (F.col("storage_class") == "STANDARD")
+            ).alias("old_standard_bytes"),
             F.max("last_modified").alias("newest"),
         )
         .where(F.col("old_files") > 0)
@@ -101,14 +109,17 @@ def duplicate_content(objects: DataFrame) -> DataFrame:
 
 def approx_size_quantiles(objects: DataFrame) -> DataFrame:
     """Estimate each bucket's typical and large file sizes. Count and maximum are exact."""
-    return files_only(objects).groupBy("bucket_name").agg(
+    files = files_only(objects)
+    return files.groupBy("bucket_name").agg(
         F.count("*").alias("file_count"),
         *approx_quantiles("size_bytes", (50, 90, 99), "bytes"),
         F.max("size_bytes").alias("max_bytes"),
     )
 
 
-def growth_trend(objects: DataFrame, last_month: date, months: int = 24, ahead: int = 12) -> DataFrame:
+def growth_trend(
+    objects: DataFrame, last_month: date, months: int = 24, ahead: int = 12
+) -> DataFrame:
     """Fit a least-squares line to each bucket's month-end sizes and extend it ``ahead`` months.
 
     The months are numbered 1 to ``months``, the last being that of ``last_month``. A file adds its
@@ -134,5 +145,8 @@ def growth_trend(objects: DataFrame, last_month: date, months: int = 24, ahead:
     slope = F.col("tilt") * 6 / (months**3 - months)
     forecast = F.col("area") / months + slope * (ahead + (months - 1) / 2)
     return sums.select(
-        "bucket_name", "latest_bytes", slope.alias("bytes_per_month"), forecast.alias("forecast_bytes")
+        "bucket_name",
+        "latest_bytes",
+        slope.alias("bytes_per_month"),
+        forecast.alias("forecast_bytes"),
     )

@@ -61,7 +61,9 @@ def analyze_cdn_logs(
 def load_cdn_lines(lines: DataFrame, table: Table, rejected_path: str | None = None) -> None:
     """Append the well-formed lines to the usage table, and the others to ``rejected_path``."""
     columns = StructType.fromDDL(CDN_LOG).names
-    write_screened(as_stored(cdn_screen(lines)), table, columns, rejected_path, partition_by=LOG_DAY)
+    write_screened(
+        as_stored(cdn_screen(lines)), table, columns, rejected_path, partition_by=LOG_DAY
+    )
 
 
 def cdn_report(log: DataFrame, path: str, mode: str = "error") -> DataFrame:
@@ -72,5 +74,7 @@ def cdn_report(log: DataFrame, path: str, mode: str = "error") -> DataFrame:
         Heading(section.title, [CAPTIONS[name] for name in (*section.keys, *MEASURES)])
         for section in SECTIONS
     ]
-    write_csv_records(with_headings(rows.select("section_no", "row_no", fields), headings), path, mode)
+    write_csv_records(
+        with_headings(rows.select("section_no", "row_no", fields), headings), path, mode
+    )
     return rows

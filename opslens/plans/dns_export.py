@@ -16,7 +16,9 @@ def export_zones(rrsets: DataFrame, folder: str, mode: str = "error") -> DataFra
     """
     with cached(rrsets):
         write_table(rrsets.where(~dns.is_exportable()), f"{folder}/incomplete", mode)
-        records = materialize(dns.with_name_clash(dns.dns_records(rrsets.where(dns.is_exportable()))))
+        records = materialize(
+            dns.with_name_clash(dns.dns_records(rrsets.where(dns.is_exportable())))
+        )
     exported = dns.dns_state_export(dns.dns_config_export(records))
     write_text(exported.select(F.rtrim("config_block", F.lit("\n"))), f"{folder}/config", mode)
     write_text(exported.select("state_entry"), f"{folder}/state", mode)

@@ -47,7 +47,9 @@ def density_report(
     catalog: DataFrame, points: DataFrame, folder: str, as_of: datetime, mode: str = "error"
 ) -> DataFrame:
     """Write the datapoints of the two hours before ``as_of``, one CSV per level."""
-    levels = materialize(metrics.density_levels(metrics.density_by_dimension(catalog, points, as_of)))
+    levels = materialize(
+        metrics.density_levels(metrics.density_by_dimension(catalog, points, as_of))
+    )
     for level, keys in metrics.LEVELS.items():
         captions = {name: DENSITY_CAPTIONS[name] for name in (*keys, "datapoints")}
         rows = levels.where(F.col("report_level") == level)

@@ -79,7 +79,9 @@ class InventoryReport:
         templates = heading_records(spark, HEADINGS).withColumnRenamed("section_no", "part")
         first_rows = self.rows.where((row_no == 1) & (part > _AGES)).drop("row_no")
         named = F.transform("csv_fields", lambda text: F.replace(text, F.lit("%s"), "bucket_name"))
-        openings = first_rows.join(F.broadcast(templates), "part").select("section_no", "row_no", named)
+        openings = first_rows.join(F.broadcast(templates), "part").select(
+            "section_no", "row_no", named
+        )
         if self.kind != "details":
             openings = openings.union(templates.where(part <= _AGES))
         return rows.union(openings)

@@ -95,14 +95,18 @@ def load_new_lb_logs(
 def lb_report(log: DataFrame, path: str, mode: str = "error") -> DataFrame:
     """Write the standard report as one sectioned CSV and return its rows."""
     rows = lb_report_rows(log)
-    key_count = F.element_at(F.lit([len(section.keys) for section in SECTIONS]), F.col("section_no"))
+    key_count = F.element_at(
+        F.lit([len(section.keys) for section in SECTIONS]), F.col("section_no")
+    )
     keys = F.slice(F.array(*REPORT_KEYS), 1, key_count)
     fields = F.array_append(keys, F.col("requests").cast("string")).alias("csv_fields")
     headings = [
         Heading(section.title, [CAPTIONS[name] for name in (*section.keys, "requests")])
         for section in SECTIONS
     ]
-    write_csv_records(with_headings(rows.select("section_no", "row_no", fields), headings), path, mode)
+    write_csv_records(
+        with_headings(rows.select("section_no", "row_no", fields), headings), path, mode
+    )
     return rows
 
 

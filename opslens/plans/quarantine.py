@@ -10,7 +10,11 @@ from opslens.sinks.tables import store
 
 
 def quarantine_lines(
-    lb_lines: DataFrame, cdn_lines: DataFrame, capture_lines: DataFrame, path: str, mode: str = "error"
+    lb_lines: DataFrame,
+    cdn_lines: DataFrame,
+    capture_lines: DataFrame,
+    path: str,
+    mode: str = "error",
 ) -> DataFrame:
     """Store the rejected lines with their feed and reason, and return the stored table."""
     feeds = {

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.operators import access_keys, firewall, fleet
-from opslens.operators.snapshots import KINDS
+from opslens.operators.snapshots import KINDS, item_changes, parse_documents
 from opslens.plans.snapshot_load import load_snapshot
 from opslens.queries.inputs import LIVE_HOSTS, items, read_items, read_lb_log, valid_documents
 from opslens.sources.datasets import read_raw_text
@@ -54,10 +54,39 @@ API_SNAPSHOT_LOAD_SQL = f"""
 """
 
 
+def api_item_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items whose latest fetch differs from the one before, and in which members."""
+    return item_changes(parse_documents(read_raw_text(spark, data_dir, "api_docs")))
+
+
+def _changes_sql(kind: str) -> str:
+    identity = KINDS[kind].identity
+    differing = (
+        f"if({name} IS DISTINCT FROM lag({name}) OVER fetches, '{name}', NULL)"
+        for name in KINDS[kind].members
+    )
+    return f"""(
+        SELECT doc_kind, [{", ".join(f"{name}::VARCHAR" for name in identity)}] AS identity,
+            lag(doc_seq) OVER fetches AS previous_seq, current_seq,
+            [{", ".join(differing)}] AS differing
+        FROM {valid_documents(kind)}
+        WINDOW fetches AS (PARTITION BY current_seq ORDER BY doc_seq) QUALIFY doc_seq = current_seq
+    )"""
+
+
+API_ITEM_CHANGES_SQL = f"""
+    SELECT * EXCLUDE (differing), [m FOR m IN differing IF m IS NOT NULL] AS changed_members
+    FROM ({" UNION ALL ".join(map(_changes_sql, KINDS))})
+    WHERE previous_seq IS NOT NULL AND list_count(differing) > 0
+"""
+
+
 def instance_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every host's tags, with one value per key."""
     return fleet.instance_tags(_instances(spark, data_dir)).select(
-        "instance_id", F.map_keys("tags").alias("tag_keys"), F.map_values("tags").alias("tag_values")
+        "instance_id",
+        F.map_keys("tags").alias("tag_keys"),
+        F.map_values("tags").alias("tag_values"),
     )
 
 
@@ -164,6 +193,21 @@ SECURITY_GROUP_REACH_SQL = f"""
 """
 
 
+def unused_security_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The firewall groups that no live host is in."""
+    return firewall.unused_groups(_groups(spark, data_dir), _instances(spark, data_dir))
+
+
+UNUSED_SECURITY_GROUPS_SQL = f"""
+    SELECT group_id, group_name, vpc_id, count(DISTINCT nullif(admitter, group_id)) AS admitted_by
+    FROM {items("security_group")}
+    ANTI JOIN (SELECT unnest(groups) AS group_id FROM {LIVE_HOSTS}) USING (group_id)
+    LEFT JOIN (SELECT group_id AS admitter, unnest(groups) AS admitted FROM {_RULES})
+        ON admitted = group_id
+    GROUP BY ALL
+"""
+
+
 def firewall_range_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged traffic from every address range that a firewall rule allows."""
     return firewall.range_usage(_groups(spark, data_dir), read_lb_log(spark, data_dir))
@@ -196,7 +240,9 @@ FIREWALL_RANGE_USAGE_SQL = rf"""
 
 def access_key_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every access key with the user who owns it."""
-    return access_keys.access_key_owners(read_items(spark, data_dir, "user"), _keys(spark, data_dir))
+    return access_keys.access_key_owners(
+        read_items(spark, data_dir, "user"), _keys(spark, data_dir)
+    )
 
 
 ACCESS_KEY_OWNERS_SQL = f"""

@@ -106,7 +106,10 @@ CDN_USAGE_REPORT_SQL = f"""
 def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and distinct agents per feed and status, asked in SQL on the two log tables."""
     return adhoc.adhoc_sql(
-        spark, STATUS_OVERVIEW, lb_log=read_lb_log(spark, data_dir), cdn_log=cdn_parse(spark, data_dir)
+        spark,
+        STATUS_OVERVIEW,
+        lb_log=read_lb_log(spark, data_dir),
+        cdn_log=cdn_parse(spark, data_dir),
     )
 
 

@@ -15,6 +15,7 @@ OLD_KEY = r"yyyymmddhh=201[0-5]\d+\z"
 EXPECTED_KEY = r"yyyymmddhh=\d{10}\z"
 
 CELLS_PER_PAGE = 100
+REGIONS = 16
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +55,23 @@ CELLS_SCAN_PAGES_SQL = f"""
 """
 
 
+def cells_balanced_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key ranges that would split the table into regions of about equal size."""
+    return cells.balanced_regions(_cells(spark, data_dir), REGIONS)
+
+
+CELLS_BALANCED_REGIONS_SQL = f"""
+    SELECT (1 + earlier * {REGIONS} // overall)::BIGINT AS region_no, min(row_key) AS first_key,
+        max(row_key) AS last_key, count(*) AS row_count, sum(size)::BIGINT AS total_bytes
+    FROM (
+        SELECT row_key, sum(strlen(row_key || col_family || qualifier || cell_value)) AS size,
+            sum(size) OVER (ORDER BY row_key) - size AS earlier, sum(size) OVER () AS overall
+        FROM wide_cells GROUP BY row_key
+    )
+    GROUP BY ALL
+"""
+
+
 def cells_get(spark: SparkSession, data_dir: str) -> DataFrame:
     """A backup of all rows that pending edits touch."""
     return cells.cells_get(_cells(spark, data_dir), _edits(spark, data_dir))

@@ -15,7 +15,7 @@ from opslens.sources.datasets import read_dataset, read_raw_text
 SNAPSHOT_TIME = datetime(2024, 3, 31, 12, tzinfo=UTC)
 SNAPSHOT_SECONDS = int(SNAPSHOT_TIME.timestamp())
 
-IS_REAL = "NOT (starts_with(lower(user_agent), 'pingdom') OR lower(rtrim(user_agent, ' ')) = 'zmeu')"
+IS_REAL = "NOT (lower(user_agent) LIKE 'pingdom%' OR lower(rtrim(user_agent, ' ')) = 'zmeu')"
 
 TIME_PARTS = """
     coalesce(year(requested_at), 1)::INT AS log_year,
@@ -72,11 +72,11 @@ LB_REQUESTS = rf"""(
             OR contains(regexp_replace(path, '%[[:xdigit:]]{{2}}', '', 'g'), '%') AS bad
         FROM urls
     )
-    SELECT balancer, source_file, line,
+    SELECT balancer, source_file, delivered_at, line,
         CASE WHEN regexp_full_match(f.time, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d\.\d{{6}}Z')
             THEN try_cast(f.time AS TIMESTAMP) END AS requested_at,
         f.client AS source_ip, f.backend AS backend,
-        CASE WHEN f.seconds NOT LIKE '%-%' THEN try_cast(f.seconds AS DOUBLE) END AS backend_seconds,
+        if(f.seconds LIKE '%-%', NULL, try_cast(f.seconds AS DOUBLE)) AS backend_seconds,
         f.lb_status AS lb_status, f.backend_status AS backend_status,
         if(f.bytes LIKE '%-%', 0, coalesce(try_cast(f.bytes AS BIGINT), 0)) AS bytes_sent,
         f.method AS http_method, f.agent AS user_agent,
@@ -88,7 +88,7 @@ LB_REQUESTS = rf"""(
 
 
 def _first_511_bytes(text: str) -> str:
-    whole = f"left({text}, len(list_filter(range(1, 512), lambda n: strlen(left({text}, n)) < 512)))"
+    whole = f"left({text}, len([n FOR n IN range(1, 512) IF strlen(left({text}, n)) < 512]))"
     return f"if(strlen({text}) < 512, {text}, {whole} || if(strlen({whole}) < 511, chr(65533), ''))"
 
 
@@ -208,7 +208,8 @@ def valid_documents(kind: str) -> str:
     return f"""(
         SELECT *, max(doc_seq) OVER (PARTITION BY {", ".join(identity)}) AS current_seq
         FROM (
-            SELECT doc_seq, doc_kind, unnest(from_json(if(json_valid(body), body, '{{}}'), '{shape}'))
+            SELECT doc_seq, doc_kind,
+                unnest(from_json(if(json_valid(body), body, '{{}}'), '{shape}'))
             FROM api_docs WHERE doc_kind = '{kind}'
         )
         WHERE {" AND ".join(f"{name} IS NOT NULL" for name in identity)}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opslens.functions.text import cut_to_bytes
 from opslens.operators import lb_clients, lb_health, lb_parsing, lb_reports
-from opslens.operators.deliveries import redelivered_files
+from opslens.operators.deliveries import delivery_lag, redelivered_files
 from opslens.plans.lb_analyzer import merge_daily_counts, read_daily_counts
 from opslens.plans.quarantine import quarantine_lines
 from opslens.queries.inputs import (
@@ -39,7 +39,9 @@ LB_PARSE_SQL = f"SELECT * FROM {LB_LOADED}"
 def lb_top_path_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten combinations of path and outcome with the most real traffic, from raw lines."""
     stored_uri = cut_to_bytes("uri", lb_parsing.STORED_TEXT_BYTES)
-    return lb_reports.lb_top_path_status(read_lb_requests(spark, data_dir).withColumn("uri", stored_uri))
+    return lb_reports.lb_top_path_status(
+        read_lb_requests(spark, data_dir).withColumn("uri", stored_uri)
+    )
 
 
 LB_TOP_PATH_STATUS_SQL = f"""
@@ -107,7 +109,8 @@ def lb_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LB_REDELIVERED_FILES_SQL = """
     SELECT source_file,
-        first(source_file) OVER (PARTITION BY content ORDER BY arrived, source_file) AS original_file,
+        first(source_file) OVER (PARTITION BY content ORDER BY arrived, source_file)
+            AS original_file,
         len(content) AS line_count
     FROM (
         SELECT source_file, list(line ORDER BY line) AS content, min(delivered_at) AS arrived
@@ -117,6 +120,37 @@ LB_REDELIVERED_FILES_SQL = """
 """
 
 
+def lb_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours late each balancer's lines arrive."""
+    return delivery_lag(read_lb_requests(spark, data_dir))
+
+
+LB_DELIVERY_LAG_SQL = f"""
+    SELECT DISTINCT balancer,
+        floor((epoch_us(delivered_at) - epoch_us(requested_at)) / 3600e6)::BIGINT AS hours_late,
+        count(*) OVER (PARTITION BY balancer, hours_late) AS line_count,
+        cume_dist() OVER (PARTITION BY balancer ORDER BY hours_late) AS arrived_share
+    FROM {LB_REQUESTS} WHERE requested_at IS NOT NULL
+"""
+
+
+def lb_tls_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The use of each TLS version per balancer, and the clients that have nothing newer."""
+    return lb_clients.tls_usage(read_lb_requests(spark, data_dir))
+
+
+LB_TLS_USAGE_SQL = f"""
+    SELECT balancer, tls_version, count(*) AS requests, count(DISTINCT source_ip) AS clients,
+        count(DISTINCT source_ip) FILTER (tls_version = latest) AS stuck_clients
+    FROM (
+        SELECT *, split_part(line, ' ', -1) AS tls_version,
+            max(tls_version) OVER (PARTITION BY balancer, source_ip) AS latest
+        FROM {LB_REQUESTS} WHERE {IS_REAL} AND tls_version NOT IN ('', '-')
+    )
+    GROUP BY balancer, tls_version
+"""
+
+
 def lb_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's visits, with their length, breadth and failures."""
     return lb_clients.lb_client_sessions(read_lb_requests(spark, data_dir))

@@ -113,7 +113,9 @@ OBJECT_ROOT_HISTOGRAM_SQL = f"""
 
 
 def _files_by_sql(facet: str) -> str:
-    return f"SELECT bucket_name, {facet}, count(*) AS file_count FROM ({OBJECT_FACTS_SQL}) GROUP BY ALL"
+    return f"""
+        SELECT bucket_name, {facet}, count(*) AS file_count FROM ({OBJECT_FACTS_SQL}) GROUP BY ALL
+    """
 
 
 def objects_by_storage_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +181,8 @@ def object_report_full(spark: SparkSession, data_dir: str) -> DataFrame:
 OBJECT_REPORT_FULL_SQL = f"""
     WITH data_rows AS (
         SELECT NULL AS bucket, 1 AS part, 'file sizes by bucket name' AS title,
-            ['bucket name', 'Total number of files', 'Total size (GB)'] || {list(SIZE_BANDS)} AS header,
+            ['bucket name', 'Total number of files', 'Total size (GB)']
+                || {list(SIZE_BANDS)} AS header,
             [bucket_name, file_count::VARCHAR, printf('%.4f', total_gb)] || size_counts::VARCHAR[]
                 AS fields
         FROM ({OBJECT_SIZE_HISTOGRAM_SQL})
@@ -229,7 +232,9 @@ OBJECT_FOLDER_ROLLUP_SQL = f"""
 
 def object_stale_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level folders with files over a year old."""
-    return storage_insights.stale_folders(_objects(spark, data_dir), months_before(SNAPSHOT_TIME, 12))
+    return storage_insights.stale_folders(
+        _objects(spark, data_dir), months_before(SNAPSHOT_TIME, 12)
+    )
 
 
 OBJECT_STALE_FOLDERS_SQL = f"""
@@ -244,7 +249,9 @@ OBJECT_STALE_FOLDERS_SQL = f"""
 
 def object_replica_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every key of a bucket and its replica."""
-    return storage_insights.replica_diff(_objects(spark, data_dir), REPLICATED_BUCKET, REPLICA_BUCKET)
+    return storage_insights.replica_diff(
+        _objects(spark, data_dir), REPLICATED_BUCKET, REPLICA_BUCKET
+    )
 
 
 OBJECT_REPLICA_DIFF_SQL = f"""

@@ -81,7 +81,9 @@ def merge_partitions(
 
 def replacing(keys: Sequence[str]) -> Merge:
     """A merge in which a changed row takes the place of the stored row with its keys."""
-    return lambda stored, changes: stored.join(changes, list(keys), "left_anti").unionByName(changes)
+    return lambda stored, changes: stored.join(
+        changes, list(keys), "left_anti"
+    ).unionByName(changes)
 
 
 def _finish_stopped_merges(

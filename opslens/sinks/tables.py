@@ -37,7 +37,9 @@ def write_tables(tables: Mapping[str, DataFrame], mode: str = "error") -> None:
     """Write independent tables, by path, as concurrent jobs, so small ones share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
         writes = [
-            pool.submit(inheritable_thread_target(frame.sparkSession)(write_table), frame, path, mode)
+            pool.submit(
+                inheritable_thread_target(frame.sparkSession)(write_table), frame, path, mode
+            )
             for path, frame in tables.items()
         ]
     for write in writes:

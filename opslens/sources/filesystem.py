@@ -35,7 +35,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 def reads_from(frame: DataFrame, folder: str) -> bool:
     """Whether a frame is computed from any file below the folder."""
-    prefix = _resolve(frame.sparkSession, qualified(frame.sparkSession, folder))[1].toUri().getPath()
+    prefix = _resolve(
+        frame.sparkSession, qualified(frame.sparkSession, folder)
+    )[1].toUri().getPath()
     return any(unquote(urlsplit(uri).path).startswith(f"{prefix}/") for uri in frame.inputFiles())
 
 

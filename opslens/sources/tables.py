@@ -27,8 +27,10 @@ class JdbcTable:
 Table = str | CatalogTable | JdbcTable
 
 
-def read_table(spark: SparkSession, table: Table, schema: str | StructType) -> DataFrame:
-    """A stored table with its columns in the declared order, wherever partitioning put them."""
+def read_table(
+    spark: SparkSession, table: Table, schema: str | StructType | None = None
+) -> DataFrame:
+    """A stored table. A schema puts the columns in its order, wherever partitioning left them."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     match table:
         case CatalogTable(name):
@@ -36,5 +38,5 @@ def read_table(spark: SparkSession, table: Table, schema: str | StructType) -> D
         case JdbcTable(url, name, options):
             stored = spark.read.jdbc(url, name, properties=dict(options))
         case path:
-            stored = spark.read.schema(declared).parquet(path)
-    return stored.select(*declared.names)
+            stored = spark.read.load(path, "parquet", declared)
+    return stored.select(*declared.names) if declared else stored

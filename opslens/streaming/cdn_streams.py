@@ -41,7 +41,9 @@ def track_bitrate_usage(
     return start_job(windows, folder, "update", write, every)
 
 
-def track_viewer_sessions(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def track_viewer_sessions(
+    lines: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the sessions of real viewers, for :func:`read_viewer_sessions`.
 
     Spark's session windows give up on lines behind the watermark. Here a line may come at any

@@ -47,7 +47,9 @@ def track_metric_density(
     return start_job(slices, folder, "update", write, every)
 
 
-def track_object_counters(objects: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def track_object_counters(
+    objects: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Keep totals per bucket and storage class while the pages of a listing arrive."""
     totals = (
         files_only(objects)

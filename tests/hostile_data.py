@@ -51,7 +51,8 @@ class _Draw(random.Random):
         return self.text("/", "/", "a", "?", "&", "KeyId=", "%41", "%", "#", "7", "é" * 130)
 
     def moment(self):
-        seconds = self.one(0, 86_400) + 60 * self.one(0, 1, 10, 30, 60, 1430) + self.one(0, 0, -1e-6)
+        minutes = self.one(0, 1440) + self.one(0, 1, 10, 30, 60, 1430)
+        seconds = 60 * minutes + self.one(0, 0, -1e-6)
         return f"{utc('2024-03-24') + timedelta(seconds=seconds):%Y-%m-%dT%H:%M:%S.%fZ}"
 
     def delivered(self, line):
@@ -79,7 +80,8 @@ class _Draw(random.Random):
         for _ in range(600):
             time = (*self.one(*DAYS), self.one(0, 23))
             request = self.one("GET", "get", ""), self.one(*NAMES), self.one("", "http"), self.uri()
-            yield *time, self.one(*ADDRESSES), *request, self.one(*AGENTS), *self.choices(STATUSES, k=2)
+            statuses = self.choices(STATUSES, k=2)
+            yield *time, self.one(*ADDRESSES), *request, self.one(*AGENTS), *statuses
 
     def cdn_lines(self):
         for _ in range(600):
@@ -87,7 +89,7 @@ class _Draw(random.Random):
                 cdn_line(
                     time=self.one(*[self.moment()] * 9, ""),
                     client=self.one("", "-"),
-                    path=f"/a/{self.one('a', 'a', '/')}{self.one('/1x1', '/10x1', '_2x2', '/index')}",
+                    path="/a/" + self.one(*"aa/") + self.one("/1x1", "/10x1", "_2x2", "/index"),
                     status=self.one("200", "200", "200", "206", ""),
                     size=self.one('"-"', 0, 7, 2**40, 2**63),
                     agent=self.one(*AGENTS),
@@ -100,7 +102,9 @@ class _Draw(random.Random):
                 self.one("GET ", "GET ", "POST ") + self.text("/?", "/", "a"),
                 f"Cookie: {self.one('', 'a: b', *range(150))}",
                 f"X-Forwarded-For: {self.one(*WORDS)}{self.randrange(9)}",
-                self.one("X-Forwarded-Host: www.larkspur.example.x", self.text(*WORDS, ": ", "GET ")),
+                self.one(
+                    "X-Forwarded-Host: www.larkspur.example.x", self.text(*WORDS, ": ", "GET ")
+                ),
             ]
             request = self.one("\n", "\r\n", "\r\r\n").join(rows).encode()
             yield self.delivered(capture_line(request + self.one(b"", b"\r", b"\xe6\x97", b"\xff")))
@@ -115,9 +119,12 @@ class _Draw(random.Random):
         buckets = [*WORDS, "media-archive", "media-archive-copy", "video-origin", "scratch-space"]
         keys = {(self.one(*buckets), self.text(*'//aa.,"\né') or "a") for _ in range(600)}
         for bucket, key in sorted(keys):
-            age = timedelta(days=self.one(-40, 0, 29, 366, 730, 30_000), microseconds=self.one(0, 1))
+            age = timedelta(
+                days=self.one(-40, 0, 29, 366, 730, 30_000), microseconds=self.one(0, 1)
+            )
             size = self.one(0, 1023, 1024, 2**25, 2**45)
-            yield bucket, key, size, self.one(None, "", "STANDARD"), NOW - age, self.one(None, "", "e")
+            storage_class = self.one(None, "", "STANDARD")
+            yield bucket, key, size, storage_class, NOW - age, self.one(None, "", "e")
 
     def metric_catalog(self):
         for _ in range(8):
@@ -134,10 +141,13 @@ class _Draw(random.Random):
         for _ in range(300):
             key = f"{self.one(*WORDS)}{self.randrange(4)}"
             ttl = self.one(None, 0, 43_200, 863_999, 864_000, 2**32 - 1)
-            yield self.one("", "default"), self.one(None, "", "test"), key, self.one(0, 2**32 - 1), ttl
+            generation = self.one(0, 2**32 - 1)
+            yield self.one("", "default"), self.one(None, "", "test"), key, generation, ttl
 
     def row_key(self):
-        return self.one(*WORDS[:5]) + "yyyymmddhh=" + self.one("2015010100", "2016010100", "20151\n", "")
+        return self.one(*WORDS[:5]) + "yyyymmddhh=" + self.one(
+            "2015010100", "2016010100", "20151\n", ""
+        )
 
     def wide_cells(self):
         addresses = {(self.row_key(), self.one("", "f"), self.one(*WORDS)) for _ in range(200)}
@@ -145,8 +155,11 @@ class _Draw(random.Random):
 
     def cell_edits(self):
         for seq in range(-100, 100):
-            attrs = self.some(lambda: self.one(None, *[tuple(self.choices([None, *WORDS], k=2))] * 5))
-            edit = seq, self.one("put", "put", "delete", "PUT"), self.row_key(), self.one("", "f"), attrs
+            attrs = self.some(
+                lambda: self.one(None, *[tuple(self.choices([None, *WORDS], k=2))] * 5)
+            )
+            kind = self.one("put", "put", "delete", "PUT")
+            edit = seq, kind, self.row_key(), self.one("", "f"), attrs
             yield from [edit] * self.one(1, 1, 2)
 
     def documents(self):
@@ -172,7 +185,9 @@ class _Draw(random.Random):
             "zone": self.one("x", "X.", "unknown"),
             "state": self.one("running", "stopped", "Running"),
             "private_ip": self.one(*ADDRESSES),
-            "tags": self.some(lambda: {"key": self.one(None, "", "Name"), "value": self.one(None, *WORDS)}),
+            "tags": self.some(
+                lambda: {"key": self.one(None, "", "Name"), "value": self.one(None, *WORDS)}
+            ),
             "org": self.one("larkspur", "larkspur", ""),
             "private": self.one(True, True, False),
             "topics": self.some(lambda: self.one("webserver", "webserver", "web-owned", "")),
@@ -190,6 +205,10 @@ class _Draw(random.Random):
             kind, members = self.one(*KINDS), defaultdict(lambda: self.one(*WORDS), self.members())
             item = {name: self.one(None, *[members[name]] * 9) for name in KINDS[kind].members}
             body = json.dumps(item, ensure_ascii=self.one(True, False))
-            yield seq, self.one("other", *[kind] * 30), self.one(body[:-1], f"[{body}]", *[body] * 20)
+            yield seq, self.one("other", *[kind] * 30), self.one(
+                body[:-1], f"[{body}]", *[body] * 20
+            )
         for seq, name in ((-2, "platform"), (-1, "web team")):
-            yield seq, "team", json.dumps({"org": "larkspur", "team_id": 9 - seq, "team_name": name})
+            yield seq, "team", json.dumps(
+                {"org": "larkspur", "team_id": 9 - seq, "team_name": name}
+            )

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from opslens.operators import access_keys, dns, firewall, fleet, repositories
-from opslens.operators.snapshots import current_items
+from opslens.operators.snapshots import current_items, item_changes, parse_documents
 from opslens.plans import repository_rights
 from opslens.plans.dns_export import export_zones
 from opslens.plans.snapshot_load import load_snapshot, read_snapshot
@@ -17,7 +17,9 @@ OPEN = {"ipv4": [None, "0.0.0.0/0"]}
 
 def documents(spark, kind, *bodies):
     texts = (body if isinstance(body, str) else json.dumps(body) for body in bodies)
-    return spark.createDataFrame([(seq, kind, text) for seq, text in enumerate(texts)], DATASETS["api_docs"])
+    return spark.createDataFrame(
+        [(seq, kind, text) for seq, text in enumerate(texts)], DATASETS["api_docs"]
+    )
 
 
 def items(spark, kind, *bodies):
@@ -61,13 +63,33 @@ def test_new_load_replaces_the_snapshot(spark, tmp_path):
     assert rows(read_snapshot(spark, str(tmp_path), "bucket")) == []
 
 
+def test_drift_compares_the_last_two_valid_fetches(spark):
+    fetches = [
+        {"name": "settled", "zone": "old"},
+        {"name": "settled", "zone": "new"},
+        {"zone": "new", "name": "settled", "account_id": None, "unlisted": 1},
+        {"name": "moved", "zone": "a"},
+        '{"name": "moved", "zone": "cut',
+        {"name": "moved", "account_id": ""},
+    ]
+    changes = item_changes(parse_documents(documents(spark, "monitor_client", *fetches)))
+    assert rows(changes) == [("monitor_client", ["moved"], 3, 5, ["zone", "account_id"])]
+
+
 def test_tags_and_labels(spark):
     tags = {
         "none": None,
         "skipped": [{"value": "v"}, {"key": "Name"}, None, {"key": "name", "value": "lower"}],
-        "twice": [{"key": key, "value": value} for key, value in [("cluster", "c"), ("Name", "z"), ("Name", "")]],
+        "twice": [
+            {"key": key, "value": value}
+            for key, value in [("cluster", "c"), ("Name", "z"), ("Name", "")]
+        ],
     }
-    hosts = items(spark, "instance", *({"instance_id": i, "state": "stopped", "tags": t} for i, t in tags.items()))
+    hosts = items(
+        spark,
+        "instance",
+        *({"instance_id": i, "state": "stopped", "tags": t} for i, t in tags.items()),
+    )
     assert rows(fleet.instance_tags(hosts), "instance_id", "tags") == [
         ("none", []),
         ("skipped", [("name", "lower")]),
@@ -88,7 +110,9 @@ def test_hosts_and_clients_must_agree_on_the_zone(spark):
     )
     registered = [{"name": name, "zone": "a"} for name in ("fine", "moved", "gone", "ghost")]
     clients = items(spark, "monitor_client", *registered, {"name": "n", "instance_id": "zoneless"})
-    assert rows(fleet.unmonitored_instances(hosts, clients), "instance_id") == [("moved",), ("zoneless",)]
+    assert rows(fleet.unmonitored_instances(hosts, clients), "instance_id") == [
+        ("moved",), ("zoneless",)
+    ]
     assert rows(fleet.unmonitored_instances(hosts, clients, "north"), "instance_id") == [("moved",)]
     assert dict(rows(fleet.stale_monitor_clients(clients, hosts), "host_id", "reason")) == {
         "ghost": "unknown_host",
@@ -113,9 +137,13 @@ def test_open_group_lists_all_its_rules(spark):
 
 
 def test_ranges_overlap_and_ignore_host_bits(spark):
-    ranges = ["0.0.0.0/0", "10.1.2.3/8", "10.0.0.1/32", "255.0.0.0/1", "1.2.3.256/8", "1.2.3.4/33", "x"]
+    ranges = [
+        "0.0.0.0/0", "10.1.2.3/8", "10.0.0.1/32", "255.0.0.0/1", "1.2.3.256/8", "1.2.3.4/33", "x"
+    ]
     groups = items(spark, "security_group", {"group_id": "g", "rules": [{"ipv4": ranges}] * 2})
-    addresses = ["10.0.0.1", "10.0.0.1", "010.0.0.1", "10.255.0.9", "11.0.0.0", "300.0.0.1", "::1", ""]
+    addresses = [
+        "10.0.0.1", "10.0.0.1", "010.0.0.1", "10.255.0.9", "11.0.0.0", "300.0.0.1", "::1", ""
+    ]
     log = spark.createDataFrame([lb_row(source_ip=address) for address in addresses], LB_LOG)
     assert rows(firewall.range_usage(groups, log)) == [
         ("0.0.0.0/0", 1, 5, 4),
@@ -127,12 +155,18 @@ def test_ranges_overlap_and_ignore_host_bits(spark):
 
 def test_access_keys(spark):
     owners = {"K1": "ann", "K2": "ann", "K3": "Ann"}
-    keys = items(spark, "access_key", *({"access_key_id": k, "user_name": u} for k, u in owners.items()))
-    users = items(spark, "user", {"user_name": "ann"}, {"user_name": "ann"}, {"user_name": "keyless"})
+    keys = items(
+        spark, "access_key", *({"access_key_id": k, "user_name": u} for k, u in owners.items())
+    )
+    users = items(
+        spark, "user", {"user_name": "ann"}, {"user_name": "ann"}, {"user_name": "keyless"}
+    )
     assert rows(access_keys.access_key_owners(users, keys)) == [("K1", "ann"), ("K2", "ann")]
     assert rows(access_keys.access_key_owners(users, keys, "K2")) == [("K2", "ann")]
 
-    uris = ["/?a=1&KeyId=K1&KeyId=K2", "/?KeyId=&KeyId=K2", "/&KeyId=K2", "/?a?KeyId=K2", "/?KeyId=k?1"]
+    uris = [
+        "/?a=1&KeyId=K1&KeyId=K2", "/?KeyId=&KeyId=K2", "/&KeyId=K2", "/?a?KeyId=K2", "/?KeyId=k?1"
+    ]
     log = spark.createDataFrame([lb_row(uri=uri) for uri in uris], LB_LOG)
     verdicts = dict(rows(access_keys.access_key_usage(keys, log), "access_key_id", "verdict"))
     assert verdicts == {"K1": "used", "K2": "unused", "K3": "unused", "k?1": "unknown"}
@@ -149,8 +183,14 @@ def organisation(spark):
     held += [("blank", 1, None), ("public", 9, "admin"), ("pull", 1, "pull")]
     return (
         items(spark, "repo", *repos),
-        items(spark, "team", *({"org": "o", "team_id": i, "team_name": n} for i, n in names.items())),
-        items(spark, "grant", *({"org": "o", "repo": r, "team_id": t, "permission": p} for r, t, p in held)),
+        items(
+            spark, "team", *({"org": "o", "team_id": i, "team_name": n} for i, n in names.items())
+        ),
+        items(
+            spark,
+            "grant",
+            *({"org": "o", "repo": r, "team_id": t, "permission": p} for r, t, p in held),
+        ),
     )
 
 
@@ -178,7 +218,9 @@ def test_topic_grant_may_lower_a_right_and_tags_once(spark, tmp_path, organisati
     assert rows(repositories.add_topic(repos, "o", "web", "new")) == rows(repos)
 
 
-@pytest.mark.parametrize("fault", [{"org": ""}, {"team": "nobody"}, {"topic": ""}, {"permission": "own"}])
+@pytest.mark.parametrize(
+    "fault", [{"org": ""}, {"team": "nobody"}, {"topic": ""}, {"permission": "own"}]
+)
 def test_bad_request_writes_nothing(tmp_path, organisation, fault):
     request = {"org": "o", "team": "core", "topic": "web", "permission": "pull"} | fault
     with pytest.raises((ValueError, LookupError)):
@@ -194,7 +236,13 @@ def test_zone_export(spark, tmp_path):
         rrset("_.example.com.", "TXT"),
         rrset("x", "A") | {"ttl": None},
     )
-    exported = rows(export_zones(rrsets, str(tmp_path)), "owner_name", "name_clash", "config_block", "state_entry")
+    exported = rows(
+        export_zones(rrsets, str(tmp_path)),
+        "owner_name",
+        "name_clash",
+        "config_block",
+        "state_entry",
+    )
     (_, clash, block, entry), (_, _, empty_block, _) = exported
     name = "__example_com_example_com_TXT"
     assert clash and 'rdata = [""]' in empty_block
@@ -203,7 +251,9 @@ def test_zone_export(spark, tmp_path):
         '\tname = "*.example.com."\n\trdata = ["say \\"100%\\"", "b\\"]\n'
         '\ttype = "TXT"\n\tttl = 60\n}\n'
     )
-    attributes = {"zone": "example.com.", "id": name, "ttl": "60", "type": "TXT", "name": "*.example.com."}
+    attributes = {
+        "zone": "example.com.", "id": name, "ttl": "60", "type": "TXT", "name": "*.example.com."
+    }
     resource = {"depends_on": [], "primary": {"id": name, "attributes": attributes}}
     assert json.loads(entry) == {f"{dns.RESOURCE_TYPE}.{name}": resource}
     assert report_text(tmp_path / "config") in (block + empty_block, empty_block + block)
@@ -235,8 +285,15 @@ def test_alias_outcomes(spark):
 
 
 def test_longest_wildcard_answers_for_a_name(spark):
-    rrsets = items(spark, "rrset", *(rrset(name, "A") for name in ("*.x.", "*.b.x", "idle.x")), rrset("x", "MX"))
-    log = spark.createDataFrame([lb_row(domain_name=d) for d in ("A.b.x.", "b.x", "x", "É.x", ".", "")], LB_LOG)
+    rrsets = items(
+        spark,
+        "rrset",
+        *(rrset(name, "A") for name in ("*.x.", "*.b.x", "idle.x")),
+        rrset("x", "MX"),
+    )
+    log = spark.createDataFrame(
+        [lb_row(domain_name=d) for d in ("A.b.x.", "b.x", "x", "É.x", ".", "")], LB_LOG
+    )
     assert rows(dns.name_traffic(rrsets, log)) == [
         ("a.b.x", 1, "*.b.x", "wildcard"),
         ("b.x", 1, "*.x", "wildcard"),

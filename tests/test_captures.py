@@ -57,7 +57,10 @@ def test_uri_and_url(spark):
 def test_headers_match_a_row_by_row_reading(spark):
     splinters = ["Cookie", "cookie", "É", ": ", ": ", ":", " ", "a", "\r", "\n", "\r\n", "\u2028"]
     generator = random.Random(3)
-    requests = ["\nCookie: ".join("".join(generator.choices(splinters, k=6)) for _ in "abc") for _ in range(1_500)]
+    requests = [
+        "\nCookie: ".join("".join(generator.choices(splinters, k=6)) for _ in "abc")
+        for _ in range(1_500)
+    ]
 
     def headers(request):
         found = (re.fullmatch("(.+): (.+)", row.removesuffix("\r")) for row in request.split("\n"))
@@ -103,7 +106,9 @@ def test_replay_list_reads_each_chosen_file_once(spark, tmp_path):
 
     def build():
         days = [date(2024, 3, 13), date(2024, 3, 14)]
-        return build_replay_list(spark, str(inbox), str(tmp_path / "out"), "t", days=days, contains="H: x")
+        return build_replay_list(
+            spark, str(inbox), str(tmp_path / "out"), "t", days=days, contains="H: x"
+        )
 
     wanted, other_site = capture_line("GET /a\nH: x"), capture_line("GET /b\nH: y")
     write_log(inbox / "2024-03-13.log", wanted, other_site, "junk!", compress=True)

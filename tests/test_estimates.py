@@ -44,7 +44,9 @@ def large_dir(data_root):
 
 def area_under_curve(labelled_scores):
     others = sorted(score for label, score in labelled_scores if not label)
-    wins = [bisect_left(others, s) + bisect_right(others, s) for label, s in labelled_scores if label]
+    wins = [
+        bisect_left(others, s) + bisect_right(others, s) for label, s in labelled_scores if label
+    ]
     return sum(wins) / (2 * len(wins) * len(others))
 
 
@@ -149,7 +151,11 @@ def test_forecast_needs_a_week_to_learn_from(spark):
 
 
 def test_scanner_scores_beat_the_share_of_404s(spark, large_dir):
-    shares = dict(sql_rows(large_dir, "SELECT source_ip, avg((lb_status = '404')::INT) FROM lb_log GROUP BY 1"))
+    shares = dict(
+        sql_rows(
+            large_dir, "SELECT source_ip, avg((lb_status = '404')::INT) FROM lb_log GROUP BY 1"
+        )
+    )
     scored = rows(lb_table.lb_scanner_classifier(spark, large_dir))
     assert [row[0] for row in scored] == list(shares)
     assert all(0 <= score <= 1 for *_, score in scored)
@@ -162,7 +168,9 @@ def test_scanner_scores_do_not_see_held_out_labels(spark, large_dir):
     log = read_lb_log(spark, large_dir)
     agent = F.when(F.md5("source_ip") < "4", "ZmEu").otherwise(F.col("user_agent"))
     relabelled = log.withColumn("user_agent", agent).repartition(3)
-    assert rows(scanner_scores(relabelled), "source_ip", "score") == rows(scanner_scores(log), "source_ip", "score")
+    assert rows(scanner_scores(relabelled), "source_ip", "score") == rows(
+        scanner_scores(log), "source_ip", "score"
+    )
 
 
 def test_scores_are_zero_without_a_known_scanner(spark):
@@ -190,7 +198,9 @@ def test_templates_recover_the_routes_behind_random_paths(spark):
         return route
 
     log = spark.createDataFrame([lb_row(uri=fill(route) + "?q=1") for route in routes * 40], LB_LOG)
-    assert rows(lb_routes.path_templates(log), "path_template", "requests") == sorted((r, 40) for r in routes)
+    assert rows(
+        lb_routes.path_templates(log), "path_template", "requests"
+    ) == sorted((r, 40) for r in routes)
 
 
 def test_templates_cover_all_real_traffic_with_few_routes(spark, data_dir):

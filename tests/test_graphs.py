@@ -38,9 +38,13 @@ def test_nearest_origins(spark, seed):
     edges = [*random_edges(seed, 80, 110), (2, 100), *long_chain, (200, 7), *closed_loop]
     origins = [0, 1, 2, 2, 999]
     found = graphs.nearest_origins(
-        spark.createDataFrame(edges, EDGES), spark.createDataFrame([(n,) for n in origins], "node int")
+        spark.createDataFrame(edges, EDGES), spark.createDataFrame(
+            [(n,) for n in origins], "node int"
+        )
+    )
+    assert rows(found) == sorted(
+        (node, *best) for node, best in breadth_first(edges, origins).items()
     )
-    assert rows(found) == sorted((node, *best) for node, best in breadth_first(edges, origins).items())
 
 
 @pytest.mark.parametrize("seed", range(2))

@@ -81,7 +81,9 @@ def test_roots_and_extensions(spark):
         "top.txt": ("top.txt", ".txt"),
     }
     facts = inventory.object_facts(listing(spark, *map(file, [*cases, "marker/"])), NOW)
-    assert {key: tuple(rest) for key, *rest in rows(facts, "object_key", "root", "extension")} == cases
+    assert {
+        key: tuple(rest) for key, *rest in rows(facts, "object_key", "root", "extension")
+    } == cases
 
 
 def test_exclusion_wins_and_names_count_once(spark):
@@ -102,7 +104,8 @@ def test_full_report_text(spark, tmp_path):
         "b%s,1,1,0,0,0,0,0,0,0,0,0,0\nempty,0,0,0,0,0,0,0,0,0,0,0,0\n\n"
         "Repartition of file sizes by root folder for bucket b%s\n"
         f'root folder for bucket b%s,{sizes}\n"x,y",1,0.0312,0,0,0,0,0,1,0,0,0,0\n\n'
-        "Repartition of files for bucket b%s by storage class\nStorage class,Number of files\n,1\n\n"
+        "Repartition of files for bucket b%s by storage class\n"
+        "Storage class,Number of files\n,1\n\n"
         "Repartition of files for bucket b%s by extension\nExtension,Number of files\n,1\n\n"
         "Repartition of files for bucket b%s by month\nMonth,Number of files\n2024-03-01,1\n\n"
     )

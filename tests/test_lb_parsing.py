@@ -44,7 +44,9 @@ def test_url_parts(spark):
 
 def test_request_that_no_backend_served(spark):
     line = lb_line(backend="-", seconds="-1", statuses="503 -", sent="-", request="- - - ")
-    columns = ("http_method", "uri", "backend_ip", "backend_seconds", "backend_status", "bytes_sent")
+    columns = (
+        "http_method", "uri", "backend_ip", "backend_seconds", "backend_status", "bytes_sent"
+    )
     assert parsed(spark, [line], *columns) == [("-", "-", None, None, "-", 0)]
 
 
@@ -69,7 +71,9 @@ def test_invalid_times_give_undated_rows(spark):
         "",
     ]
     table = lb_parse(lines_frame(spark, [lb_line(time=time) for time in times]))
-    assert rows(table, "log_year", "log_month", "log_day", "log_hour") == [(1, 1, 1, 0)] * len(times)
+    assert rows(
+        table, "log_year", "log_month", "log_day", "log_hour"
+    ) == [(1, 1, 1, 0)] * len(times)
 
 
 def test_time_keeps_its_microseconds(spark):

@@ -62,7 +62,9 @@ def test_plain_counts_keep_probes_and_put_the_fewest_first(spark, report):
 
 
 def test_hourly_counts_are_in_time_order_first(spark):
-    log = log_of(spark, *(lb_row(log_hour=h, uri=u) for h, u in [(10, "a"), (9, "a"), (9, "a"), (9, "b")]))
+    log = log_of(
+        spark, *(lb_row(log_hour=h, uri=u) for h, u in [(10, "a"), (9, "a"), (9, "a"), (9, "b")])
+    )
     hourly = lb_reports.lb_hourly_agent_path(log)
     assert in_order(hourly, "log_hour", "requests") == [(9, 1), (9, 2), (10, 1)]
 
@@ -90,7 +92,9 @@ def test_analyzer_appends_and_reports_on_the_whole_table(spark, tmp_path):
 
 def test_report_can_ignore_case(spark, tmp_path):
     log_of(spark, lb_row(uri="/Cart "), lb_row(uri="/cart")).write.parquet(f"{tmp_path}/table")
-    report = lb_analyzer.analyze_lb_logs(spark, f"{tmp_path}/table", (), f"{tmp_path}/r", ignore_case=True)
+    report = lb_analyzer.analyze_lb_logs(
+        spark, f"{tmp_path}/table", (), f"{tmp_path}/r", ignore_case=True
+    )
     assert rows(report.where("section_no = 9"), "key1", "requests") == [("/cart", 2)]
 
 
@@ -104,7 +108,9 @@ def test_empty_sections_keep_their_headings(spark, tmp_path):
 def test_taken_report_path_stops_the_job_before_the_load(spark, tmp_path):
     write_log(tmp_path / "a.log", lb_line())
     with pytest.raises(FileExistsError):
-        lb_analyzer.analyze_lb_logs(spark, f"{tmp_path}/table", [f"{tmp_path}/a.log"], str(tmp_path))
+        lb_analyzer.analyze_lb_logs(
+            spark, f"{tmp_path}/table", [f"{tmp_path}/a.log"], str(tmp_path)
+        )
     assert not (tmp_path / "table").exists()
 
 
@@ -117,7 +123,9 @@ def test_unwritable_report_fails_the_job(spark, tmp_path):
 @pytest.mark.parametrize("stop", ["before the ledger", "within the ledger"])
 def test_incremental_load_survives_a_stop(spark, tmp_path, monkeypatch, stop):
     def load():
-        return lb_analyzer.load_new_lb_logs(spark, f"{tmp_path}/in", f"{tmp_path}/out", files_per_batch=2)
+        return lb_analyzer.load_new_lb_logs(
+            spark, f"{tmp_path}/in", f"{tmp_path}/out", files_per_batch=2
+        )
 
     def write_and_stop(*arguments, **options):
         write(*arguments, **options)

@@ -24,7 +24,9 @@ def points(spark, *samples):
 
 def catalog(spark, *hosts):
     entries = [("ns", 'a "b", c', [("host", host) for host in hosts] + [None])]
-    return spark.createDataFrame([*entries, ("ns", "bare", []), ("x", "y", None)], DATASETS["metric_catalog"])
+    return spark.createDataFrame(
+        [*entries, ("ns", "bare", []), ("x", "y", None)], DATASETS["metric_catalog"]
+    )
 
 
 def test_density_counts_seconds_inside_the_window(spark):
@@ -33,7 +35,9 @@ def test_density_counts_seconds_inside_the_window(spark):
     listed = catalog(spark, "busy", "busy", "silent", None)
 
     def density(**options):
-        return rows(metrics.density_by_dimension(listed, samples, NOW, **options), "dim_value", "datapoints")
+        return rows(
+            metrics.density_by_dimension(listed, samples, NOW, **options), "dim_value", "datapoints"
+        )
 
     assert density() == [("busy", 2), ("silent", 0)]
     assert density(count_repeats=True) == [("busy", 4), ("silent", 0)]
@@ -42,7 +46,9 @@ def test_density_counts_seconds_inside_the_window(spark):
 def test_density_report_writes_three_levels(spark, tmp_path):
     samples = points(spark, ("a", 5, 1.0), ("", 5, 1.0))
     flat_reports.density_report(catalog(spark, "a", ""), samples, str(tmp_path), NOW)
-    assert csv_table(tmp_path / "namespace") == (["Namespace", "Number of datapoints"], [["ns", "2"]])
+    assert csv_table(tmp_path / "namespace") == (
+        ["Namespace", "Number of datapoints"], [["ns", "2"]]
+    )
     assert csv_table(tmp_path / "metric")[1] == [["ns", 'a "b", c', "2"]]
     header, series = csv_table(tmp_path / "dimension")
     assert header[2:4] == ["Dimension Name", "Dimension Value"]
@@ -67,7 +73,9 @@ def test_rollup_leaves_out_values_that_are_not_finite(spark):
 
 def test_anomalies(spark):
     samples = [("flat", 5, 0.1)] * 20 + [("flat", 0, value) for value in (0.1, 0.11, math.nan)]
-    samples += [("ramp", 5, float(value)) for value in range(20)] + [("ramp", 0, 35.0), ("ramp", 0, 36.0)]
+    samples += [("ramp", 5, float(value)) for value in range(20)] + [
+        ("ramp", 0, 35.0), ("ramp", 0, 36.0)
+    ]
     samples += [("short", 5, 1.0)] * 19 + [("short", 5, math.inf)] + [("unscored", 5, 2.0)] * 21
     assert [row[3:] for row in rows(metrics.anomalies(points(spark, *samples), NOW))] == [
         ("flat", 20, 0.1, 0.0, 2, 1),

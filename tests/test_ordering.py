@@ -1,4 +1,4 @@
-"""Ranks and medians against plain Python, with groups that span many slices."""
+"""Ranks, running totals and medians against plain Python, with groups that span many slices."""
 
 import random
 import statistics
@@ -29,7 +29,9 @@ def pairs():
 
 
 def groups(pairs):
-    return [(name, [value for _, value in own]) for name, own in groupby(ordered(pairs), itemgetter(0))]
+    return [
+        (name, [value for _, value in own]) for name, own in groupby(ordered(pairs), itemgetter(0))
+    ]
 
 
 def test_rows_are_numbered_overall(spark, pairs):
@@ -50,6 +52,13 @@ def test_sections_and_their_rows_are_numbered(spark, pairs):
     assert rows(ordering.number_rows(frame, ["value"], ["name"])) == without_sections
 
 
+def test_running_total(spark, pairs):
+    totals = ordering.running_total(spark.createDataFrame(pairs, SCHEMA), "value", ["value"])
+    values = sorted(value for _, value in pairs)
+    expected = [(value, sum(values[:place]), sum(values)) for place, value in enumerate(values)]
+    assert rows(totals.drop("name")) == expected
+
+
 def test_medians_of_counted_and_repeated_values(spark, pairs):
     counted = [(name, value % 37, 1 + value % 3) for name, value in pairs]
     frame = spark.createDataFrame(counted, f"{SCHEMA}, n int")

@@ -53,7 +53,9 @@ def test_failure_of_a_concurrent_write_reaches_the_caller(spark, tmp_path):
 
 
 def test_sectioned_csv_text(spark, tmp_path):
-    sections = [section(spark, [("foo", 1), ("bar", 2), ("curry", 1024)]), section(spark, [], "none")]
+    sections = [
+        section(spark, [("foo", 1), ("bar", 2), ("curry", 1024)]), section(spark, [], "none")
+    ]
     filled = "my title\nKey,Value\nbar,2\ncurry,1024\nfoo,1\n\n"
     write_sectioned_csv(sections, f"{tmp_path}/all")
     write_sectioned_csv(sections, f"{tmp_path}/filled", skip_empty=True)
@@ -107,7 +109,9 @@ def add(spark, path, change_id, *changes):
     def add_up(stored, new):
         return stored.unionByName(new).groupBy("day", "key").agg(F.sum("n").alias("n"))
 
-    partitions.merge_partitions(spark.createDataFrame(changes, COUNTS), str(path), "day", change_id, add_up)
+    partitions.merge_partitions(
+        spark.createDataFrame(changes, COUNTS), str(path), "day", change_id, add_up
+    )
     return rows(read_table(spark, str(path), COUNTS))
 
 

@@ -76,7 +76,9 @@ def test_large_gzip_file_is_read_whole_and_spread(spark, tmp_path):
     members = ("".join(f"{text}\n" for text in part) for part in (texts[:10], texts[10:]))
     (tmp_path / "big").write_bytes(b"".join(gzip.compress(m.encode(), 1) for m in members))
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
-        found = rows(lines.scan_gzip_lines(spark, str(tmp_path)).select("line", F.spark_partition_id()))
+        found = rows(
+            lines.scan_gzip_lines(spark, str(tmp_path)).select("line", F.spark_partition_id())
+        )
     assert [line for line, _ in found] == sorted(texts)
     assert len({task for _, task in found}) > 1 or spark.sparkContext.defaultParallelism == 1
 
@@ -94,7 +96,9 @@ def test_listing_has_hidden_and_empty_files_but_no_folders(spark, tmp_path):
         (tmp_path / name).write_bytes(content)
         os.utime(tmp_path / name, (0, utc("2024-01-01 00:01").timestamp()))
     (tmp_path / "b" / "empty").mkdir()
-    listed = listing.list_objects(spark, [f"{tmp_path}/a/", f"file://{tmp_path}/b", f"{tmp_path}/a"])
+    listed = listing.list_objects(
+        spark, [f"{tmp_path}/a/", f"file://{tmp_path}/b", f"{tmp_path}/a"]
+    )
     assert rows(listed) == [
         (*name.split("/", 1), len(content), None, utc("2024-01-01 00:01"))
         for name, content in files.items()
@@ -105,7 +109,9 @@ def test_listing_is_complete_when_tasks_hand_folders_back(spark, tmp_path):
     names = sorted(f"{a}/{b}/{c}" for a in "abc" for b in "def" for c in "gh")
     for name in names:
         write_log(tmp_path / name)
-    assert rows(listing.list_files(spark, [str(tmp_path)], budget=1), "rel_path") == [(n,) for n in names]
+    assert rows(
+        listing.list_files(spark, [str(tmp_path)], budget=1), "rel_path"
+    ) == [(n,) for n in names]
 
 
 def test_file_work_grows_with_files_and_bytes():

@@ -33,7 +33,9 @@ def test_early_expiry_is_strict_and_repeatable(spark, tmp_path):
     assert (first.scanned, first.expired) == (4, 2)
     after = [ttl for _, ttl in rows(first.records, "record_key", "ttl_seconds")]
     assert after == [1, 1, 864_000, None, 5, 5]
-    assert rows(cleanup.expire_early(first.records, f"{tmp_path}/2", "n", "s").records) == rows(first.records)
+    assert rows(
+        cleanup.expire_early(first.records, f"{tmp_path}/2", "n", "s").records
+    ) == rows(first.records)
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         cleanup.expire_early(first.records, f"{tmp_path}/1", "n", "s")
 
@@ -61,7 +63,13 @@ def test_version_report(spark, tmp_path):
 
 
 def test_key_scanned_twice_counts_by_its_latest_write(spark):
-    scans = [("rewritten", 1, None), ("rewritten", 2, 0), ("kept", 1, 5), ("kept", 1, None), ("k", 1, 86_400)]
+    scans = [
+        ("rewritten", 1, None),
+        ("rewritten", 2, 0),
+        ("kept", 1, 5),
+        ("kept", 1, None),
+        ("k", 1, 86_400),
+    ]
     records = dataset(spark, "kv_records", *(("n", "s", *scan) for scan in scans))
     assert rows(keyvalue.keys_remaining_by_day(records, NOW)) == [
         ("n", "s", date(2024, 3, 31), 1, 2),
@@ -94,12 +102,22 @@ def test_empty_delete_pattern_is_refused():
 
 def test_scan_is_in_byte_order_across_partitions(spark):
     keys = ["Z", "é", "\uffff", "😀", *map(str, range(200))]
-    table = dataset(spark, "wide_cells", *((key, f, q, "v") for key in keys for f, q in ("ba", "ab")))
+    table = dataset(
+        spark, "wide_cells", *((key, f, q, "v") for key in keys for f, q in ("ba", "ab"))
+    )
     with session_settings(spark, AS_IF_LARGE):
         scanned = in_order(cells.cells_scan(table))
     assert scanned == [(key, 2, [("a", "b", "v"), ("b", "a", "v")]) for key in sorted(keys)]
 
 
+def test_wide_row_comes_in_pages_and_fills_several_regions(spark):
+    wide = [("b", "", qualifier, "") for qualifier in "vwxyz"]
+    table = dataset(spark, "wide_cells", ("a", "", "", ""), *wide, ("c", "", "", ""))
+    pages = rows(cells.cells_scan_pages(table, 2), "row_key", "page_no", "cell_count")
+    assert pages == [("a", 1, 1), ("b", 1, 2), ("b", 2, 2), ("b", 3, 1), ("c", 1, 1)]
+    assert rows(cells.balanced_regions(table, 4)) == [(1, "a", "b", 2, 11), (4, "c", "c", 1, 1)]
+
+
 def test_get_put_and_delete(spark):
     table = dataset(spark, "wide_cells", ("r", "f", "album", "old"), ("s", "f", "album", "other"))
     schema = DATASETS["cell_edits"].replace("cell_value: string", "cell_value: int")
@@ -112,12 +130,18 @@ def test_get_put_and_delete(spark):
 def test_cell_table_is_blind_to_the_order_of_batches(spark, tmp_path):
     base = dataset(spark, "wide_cells", ("r", "f", "a", "base"), ("r", "f", "kept", "base"))
     newer = [edit(5, "delete", ("a", None)), edit(6, "put", ("", "first"), ("", None), (None, "x"))]
-    older = [edit(1, "put", ("a", "stale"), ("b", "new")), edit(2, "touch", ("kept", "x")), edit(3, "put")]
+    older = [
+        edit(1, "put", ("a", "stale"), ("b", "new")),
+        edit(2, "touch", ("kept", "x")),
+        edit(3, "put"),
+    ]
     table = CellTable.create(base, f"{tmp_path}/table", shards=2)
     for batch in (newer, older, newer + older):
         table.merge(dataset(spark, "cell_edits", *batch))
     expected = [("", "", 6), ("b", "new", 1), ("kept", "base", None)]
-    assert rows(CellTable(spark, table.folder).read(), "qualifier", "cell_value", "edit_seq") == expected
+    assert rows(
+        CellTable(spark, table.folder).read(), "qualifier", "cell_value", "edit_seq"
+    ) == expected
     assert rows(CellTable.create(base, table.folder).read().drop("edit_seq")) == rows(base)
 
 

@@ -61,7 +61,9 @@ def test_ingest_neither_loses_nor_doubles_lines(spark, tmp_path):
         lb_streams.ingest_lb_logs(lines, str(folder)).awaitTermination()
         forget_last_commit(folder)
     assert read_result(spark, str(folder), LB_LOG).count() == 4
-    assert rows(spark.read.parquet(f"{folder}/rejected"), "source_file") == [("a/1.log",), ("b/2.log",)]
+    assert rows(spark.read.parquet(f"{folder}/rejected"), "source_file") == [
+        ("a/1.log",), ("b/2.log",)
+    ]
 
 
 def test_status_windows_count_late_lines_and_skip_repeated_ones(spark, run_waves):
@@ -85,12 +87,18 @@ def test_client_outside_the_ranking_keeps_its_count(spark, run_waves):
     waves = ([lb("05T07:00", client=f"{ip}:1") for ip in wave] for wave in ("aaabbc", "ccc"))
     folder = run_waves(partial(lb_streams.track_top_clients, k=2), "lb_lines", *waves)
     day = date(2024, 1, 5)
-    assert rows(read_result(spark, folder, lb_streams.TOP_CLIENTS)) == [(day, 1, "c", 4), (day, 2, "a", 3)]
+    assert rows(read_result(spark, folder, lb_streams.TOP_CLIENTS)) == [
+        (day, 1, "c", 4), (day, 2, "a", 3)
+    ]
 
 
 def test_line_counts_in_four_sliding_windows(spark, run_waves):
-    folder = run_waves(cdn_streams.track_bitrate_usage, "cdn_lines", [cdn("05T00:15")], [cdn("05T00:14")])
-    windows = rows(read_result(spark, folder, cdn_streams.BITRATE_WINDOWS), "window_start", "total_bytes")
+    folder = run_waves(
+        cdn_streams.track_bitrate_usage, "cdn_lines", [cdn("05T00:15")], [cdn("05T00:14")]
+    )
+    windows = rows(
+        read_result(spark, folder, cdn_streams.BITRATE_WINDOWS), "window_start", "total_bytes"
+    )
     assert windows[0][0] == utc("2024-01-04 23:15")
     assert [total for _, total in windows] == [10, 20, 20, 20, 10]
 
@@ -110,7 +118,9 @@ def test_capture_queue(spark, run_waves):
     lines = [capture_line("GET /?a\r\nCookie: s=1\r\n"), capture_line("POST /"), "junk!"]
     wave = [("a.log", ARRIVAL, line) for line in lines]
     folder = run_waves(cdn_streams.queue_captures, "capture_lines", wave, wave)
-    assert rows(read_result(spark, folder, cdn_streams.REPLAY_QUEUE)) == [("a.log", None, "a", "s=1")] * 2
+    assert rows(read_result(spark, folder, cdn_streams.REPLAY_QUEUE)) == [
+        ("a.log", None, "a", "s=1")
+    ] * 2
     assert spark.read.parquet(f"{folder}/rejected").count() == 2
 
 
@@ -123,20 +133,28 @@ def test_density_counts_a_second_once_across_batches(spark, run_waves):
     second = [sample("a", "00:24:00.9"), sample("a", "00:23:59")]
     start = partial(store_streams.track_metric_density, catalog=catalog)
     folder = run_waves(start, "metric_points", first, second)
-    slices = rows(read_result(spark, folder, store_streams.DENSITY_SLICES), "slice_start", "datapoints")
+    slices = rows(
+        read_result(spark, folder, store_streams.DENSITY_SLICES), "slice_start", "datapoints"
+    )
     assert slices == [(utc("2024-01-05 00:00"), 1), (utc("2024-01-05 00:24"), 1)]
 
 
 def test_object_counters(spark, run_waves):
     old, new = utc("2020-01-01"), utc("2024-01-01")
-    pages = [("b", "x", 1, None, new, None), ("b", "dir/", 9, "", new, None)], [("b", "y", 2, "", old, None)]
+    pages = [("b", "x", 1, None, new, None), ("b", "dir/", 9, "", new, None)], [
+        ("b", "y", 2, "", old, None)
+    ]
     folder = run_waves(store_streams.track_object_counters, "object_listing", *pages)
-    assert rows(read_result(spark, folder, store_streams.OBJECT_COUNTERS)) == [("b", "", 2, 3, old, new)]
+    assert rows(read_result(spark, folder, store_streams.OBJECT_COUNTERS)) == [
+        ("b", "", 2, 3, old, new)
+    ]
 
 
 def test_late_put_does_not_revive_a_deleted_cell(spark, tmp_path, run_waves):
     base = spark.createDataFrame([("r", "f", "a", "base")], DATASETS["wide_cells"])
     table = CellTable.create(base, f"{tmp_path}/cells")
-    waves = [(9, "delete", "r", "f", [("a", None)])], [(1, "put", "r", "f", [("a", "late"), ("b", "new")])]
+    waves = [(9, "delete", "r", "f", [("a", None)])], [
+        (1, "put", "r", "f", [("a", "late"), ("b", "new")])
+    ]
     run_waves(partial(store_streams.apply_cell_edits, table=table), "cell_edits", *waves)
     assert rows(table.read()) == [("r", "f", "b", "new", 1)]

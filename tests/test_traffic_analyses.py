@@ -8,7 +8,16 @@ from opslens.operators.deliveries import redelivered_files
 from opslens.operators.lb_parsing import lb_requests
 from opslens.operators.traffic import edge_daily_agent_traffic
 from opslens.plans.cdn_analyzer import analyze_cdn_logs
-from tests.support import cdn_line, in_order, lb_line, lines_frame, report_text, rows, utc, write_log
+from tests.support import (
+    cdn_line,
+    in_order,
+    lb_line,
+    lines_frame,
+    report_text,
+    rows,
+    utc,
+    write_log,
+)
 
 TICK = 1e-6
 
@@ -40,7 +49,9 @@ def test_exactly_the_gap_continues_a_session(spark):
 
 def test_peak_window_is_open_at_its_start(spark):
     times = {"a": [0, 60, 120], "b": [30, 90 - TICK, 200, 201], "c": [59, 61, 61, 119]}
-    lines = [lb_line(time=stamp(s), client=f"{ip}:1") for ip, seconds in times.items() for s in seconds]
+    lines = [
+        lb_line(time=stamp(s), client=f"{ip}:1") for ip, seconds in times.items() for s in seconds
+    ]
     assert rows(lb_clients.lb_client_peak_rate(balanced(spark, lines))) == [
         ("a", 3, 1, at(0)),
         ("b", 4, 2, at(90 - TICK)),
@@ -48,6 +59,15 @@ def test_peak_window_is_open_at_its_start(spark):
     ]
 
 
+def test_client_is_stuck_on_the_latest_tls_version_that_it_used(spark):
+    used = [("old", "TLSv1"), ("both", "TLSv1"), ("both", "TLSv1.2"), ("plain", "-")]
+    lines = [lb_line(client=f"{ip}:1", ending=f"AES {version}") for ip, version in used]
+    assert rows(lb_clients.tls_usage(balanced(spark, lines)).drop("balancer")) == [
+        ("TLSv1", 2, 2, 1),
+        ("TLSv1.2", 1, 1, 1),
+    ]
+
+
 def test_burst_ends_at_a_healthy_or_an_empty_slot(spark):
     slots = {0: "52", 1: "5", 3: "5", 4: "522", 5: "5"}
     lines = [
@@ -73,11 +93,15 @@ def test_copies_have_equal_lines_equally_often(spark):
 
 def test_feed_without_lines_shows_zeros(spark):
     both = edge_daily_agent_traffic(balanced(spark, [lb_line()]), served(spark, [cdn_line()]))
-    assert rows(both.drop("log_date")) == [("Mozilla/5.0", 1, 512, 0, 0), ("Player/1.0", 0, 0, 1, 4096)]
+    assert rows(both.drop("log_date")) == [
+        ("Mozilla/5.0", 1, 512, 0, 0), ("Player/1.0", 0, 0, 1, 4096)
+    ]
 
 
 def test_switches_are_counted_across_slots_but_not_across_playbacks(spark):
-    segments = [(1790, "2x2"), (1790, "1x1"), (1795, "index"), (1810, "3x3"), (3605, "3x3"), (9000, "1x1")]
+    segments = [
+        (1790, "2x2"), (1790, "1x1"), (1795, "index"), (1810, "3x3"), (3605, "3x3"), (9000, "1x1")
+    ]
     lines = [cdn_line(time=stamp(s), path=f"/v4/show/ep_{rate}.ts", size=1) for s, rate in segments]
     playbacks = cdn_insights.cdn_playback_sessions(served(spark, lines))
     assert rows(playbacks.drop("client_ip", "user_agent", "title")) == [
