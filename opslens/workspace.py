@@ -54,7 +54,10 @@ def materialize_measuring(frame: DataFrame, *aggregates: Column) -> tuple[DataFr
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame cached for a block that runs several actions on it."""
-    frame.persist()
+    # Otherwise a cached frame keeps every shuffle partition, however little it holds.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_settings(frame.sparkSession, coalescing):
+        frame.persist()
     try:
         yield frame
     finally:
