@@ -7,6 +7,7 @@ options. An option that is not given is taken from the environment: ``--report-p
 
 import argparse
 import inspect
+import logging
 import os
 import typing
 from collections.abc import Callable, Mapping, Sequence
@@ -25,6 +26,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = vars(build_parser(os.environ).parse_args(arguments))
     command = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("opslens").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("opslens").config("spark.ui.enabled", False).getOrCreate()
     return command(spark, **options) or 0
 

@@ -1,4 +1,8 @@
-"""The commands. Inputs that are not log files are Parquet tables with the declared schemas."""
+"""The commands.
+
+Inputs that are not log files are tables with the declared schemas: a Parquet path, a path that
+ends in ``.json``, or ``catalog:NAME``.
+"""
 
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -64,7 +68,7 @@ def lb_logs(
 @command
 def new_lb_logs(spark: SparkSession, *, inbox: str, output: str) -> None:
     """Load the load-balancer log files that earlier runs have not loaded."""
-    print(f"{load_new_lb_logs(spark, inbox, output).ledger().count()} files are loaded")
+    load_new_lb_logs(spark, inbox, output)
 
 
 @command
@@ -187,8 +191,7 @@ def kv_expire(
 ) -> None:
     """Expire at once the records of one set that have little time left."""
     scanned = _read(spark, records, "kv_records")
-    expiry = cleanup.expire_early(scanned, output, namespace, set_name, threshold_s)
-    print(f"{expiry.expired} of {expiry.scanned} records expired")
+    cleanup.expire_early(scanned, output, namespace, set_name, threshold_s)
 
 
 @command
@@ -203,8 +206,7 @@ def purge_rows(
 ) -> None:
     """Delete the rows of a wide-column table whose key matches a pattern."""
     rule = PurgeRule(delete_pattern, expected_pattern, delete_suspects)
-    purge = cleanup.purge(_read(spark, cells, "wide_cells"), output, rule)
-    print(f"{purge.deleted_rows} rows deleted")
+    cleanup.purge(_read(spark, cells, "wide_cells"), output, rule)
 
 
 @command

@@ -14,15 +14,15 @@ from opslens.operators.graphs import connected_components
 from opslens.operators.joins import lookup_join
 from opslens.operators.screening import accepted, with_verdict
 from opslens.operators.traffic import drop_probe_traffic
-from opslens.workspace import materialize
+from opslens.workspace import materialize, materialize_measuring
 
 _BASE64 = rf"^[{ascii_letters}{digits}+/]+={{0,2}}\z"
 
 # A header is split at the last ": " that has text on both sides.
-_HEADER = r"(?s)^(.+): (.+)"
+_HEADER = r"(?dm)^(.+): (.+)"
 
-# The text after the first "GET " that has any, on the last row where that is so.
-_GET_TARGET = r"(?s)^(?:.*\n)?[^\n]*?GET ([^ \n]+)"
+# A row's target is the text after its first "GET " that has any. The last row with one counts.
+_GET_TARGET = r"(?d)GET ([^ \n]+).*"
 
 
 def capture_screen(lines: DataFrame) -> DataFrame:
@@ -43,8 +43,7 @@ def capture_decode(lines: DataFrame, contains: str | None = None) -> DataFrame:
 
 def header_value(name: str) -> Column:
     """The last value of one header of ``request``, named in exact case; null if it has none."""
-    pattern = rf"(?s)^(?:.*\n)?\Q{name}\E: (?![^\n]*: [^\n])([^\n]+)"
-    return F.nullif(F.regexp_extract(_rows(), pattern, 1), F.lit(""))
+    return _last_match(rf"(?d)\n\Q{name}\E: (?!.*: .)(.+)")
 
 
 def header_map(allow: Sequence[str] | None = None) -> Column:
@@ -53,12 +52,8 @@ def header_map(allow: Sequence[str] | None = None) -> Column:
         names = sorted(set(allow))
         found = F.map_from_arrays(F.lit(names), F.array(*map(header_value, names)))
         return F.map_filter(found, lambda _, value: value.isNotNull())
-
-    def as_entry(row: Column) -> Column:
-        name, value = (F.regexp_extract(row, _HEADER, group) for group in (1, 2))
-        return F.struct(F.nullif(name, F.lit("")).alias("key"), value.alias("value"))
-
-    return last_value_per_key(F.transform(F.split(_rows(), "\n"), as_entry))
+    names, values = (F.regexp_extract_all(_rows(), F.lit(_HEADER), group) for group in (1, 2))
+    return last_value_per_key(F.arrays_zip(names.alias("key"), values.alias("value")))
 
 
 def with_call(
@@ -67,11 +62,11 @@ def with_call(
     """Add ``get_target``, ``uri`` and ``headers``, and with a target host the ``url`` to replay.
 
     ``uri`` is the GET target without any leading ``/?`` and with other ``/?`` shortened to ``?``.
-    Both are empty for a request that is not a GET.
+    Both are null for a request that is not a GET.
     """
     whole, bare = F.col("get_target"), F.col("bare_target")
     calls = (
-        decoded.withColumn("get_target", once(F.regexp_extract(_rows(), _GET_TARGET, 1)))
+        decoded.withColumn("get_target", once(_last_match(_GET_TARGET)))
         .withColumn("bare_target", F.regexp_replace(whole, r"(?s)^(?:/\?(?=.))++", ""))
         .withColumn("uri", F.replace(bare, F.lit("/?"), F.lit("?")))
         .withColumn("headers", header_map(header_allow))
@@ -84,7 +79,7 @@ def with_call(
 
 def is_get() -> Column:
     """True for the rows of :func:`with_call` that have something to replay."""
-    return F.col("get_target") != ""
+    return F.col("get_target").isNotNull()
 
 
 def capture_requests(
@@ -100,16 +95,16 @@ def replay_coverage(decoded: DataFrame, log: DataFrame) -> DataFrame:
     logged = real_gets.select("uri", F.lit("logged").alias("side"))
     captured = capture_requests(decoded).select("get_target", F.lit("captured"))
     sides = ("logged", "captured")
-    paths = materialize(
+    counts = (
         logged.union(captured)
         .groupBy(uri_path("uri").alias("uri_path"))
         .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
     )
-    totals = paths.agg(*map(F.sum, sides)).first()
+    paths, (all_logged, all_captured) = materialize_measuring(counts, *map(F.sum, sides))
     return paths.withColumns(
         {
-            f"{side}_share": F.col(side) / (total or 1)
-            for side, total in zip(sides, totals, strict=True)
+            "logged_share": F.col("logged") / (all_logged or 1),
+            "captured_share": F.col("captured") / (all_captured or 1),
         }
     )
 
@@ -147,6 +142,10 @@ def replay_groups(decoded: DataFrame) -> DataFrame:
     )
 
 
+def _last_match(pattern: str) -> Column:
+    return F.try_element_at(F.regexp_extract_all(_rows(), F.lit(pattern)), F.lit(-1))
+
+
 def _rows() -> Column:
-    """The request with one trailing carriage return dropped from each row."""
-    return F.replace(F.concat("request", F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
+    """The request with a line feed on both sides of each row, and no carriage return before it."""
+    return F.replace(F.concat(F.lit("\n"), "request", F.lit("\n")), F.lit("\r\n"), F.lit("\n"))

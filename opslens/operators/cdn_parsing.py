@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opslens.functions.basics import once
-from opslens.functions.text import after_last, before, digits_or_zero, last_quoted
+from opslens.functions.text import before, digits_or_zero, last_quoted
 from opslens.functions.times import log_time_parts, parse_instant
 from opslens.operators.screening import accepted, with_verdict
 from opslens.schemas import CDN_LOG
@@ -30,14 +30,16 @@ _PROTOCOL = r'HTTP/[\d.]+"'
 _BYTES = r'\d+|"-*"'
 _OPENING = rf"<\d+>([^ \n]*){_GAP}[^ \t\n]+{_GAP}{_LOG_NAME}{_GAP}({_CLIENT}){_GAP}"
 
-# A line with no tabs for gaps, no quotes or gaps in its path, no quotes in its referer and
-# nothing after its agent can be read in one way only.
+# A line in the common log format, with no stray quotes from its path on, has only one reading.
 _ORDINARY = (
-    rf"^<\d+>[^ \t>]* [^ \t]+ {_LOG_NAME} {_CLIENT} [^\[]*\[[^\]]*\] "
-    rf'"\w+ {_VERSION}(?=[^ ]+[_/](?:{_BITRATE}))[^ \t"]+ {_PROTOCOL} '
-    r'\d{3} \d+ "[^"]*" "[^"]*"\z'
+    rf"^<\d+>[^ ]* [^ \t]+ {_LOG_NAME} {_CLIENT} [^ ]* [^ ]* \[[^ ]* [^ ]*\] "
+    rf'"\w+ {_VERSION}(?=[^ ]+[_/](?:{_BITRATE}))[^ "]+ {_PROTOCOL} '
+    rf'(?:\d{{3}})? (?:{_BYTES}) "[^"]*" "[^"]*"[^"]*\z'
 )
 
+# Where the words of such a line hold its fields.
+_WORD_OF = {"client": 3, "path": 9, "status": 11, "bytes": 12}
+
 # Each step finds the last place of one mark in the first row and moves what it captures to rows
 # of their own. Six rows come out only if every step matched.
 _STEPS = (
@@ -46,29 +48,36 @@ _STEPS = (
     (rf"(.*)([_/](?:{_BITRATE}))", "$1\n$2"),
     (rf'{_OPENING}[^\[\n]*\[.*\]{_GAP}"\w+{_GAP}({_VERSION}.+)\n', "$1\n$2\n$3"),
 )
-
-_FIELDS = ("time", "client", "path", "status", "bytes", "agent")
+_ROWS = ("time", "client", "path", "status", "bytes", "agent")
 
 
 def cdn_screen(lines: DataFrame) -> DataFrame:
     """Screen lines and add their fields. ``requested_at`` is null without a valid time."""
-    line, fields = F.col("line"), F.col("fields")
-    found = F.when(line.rlike(_ORDINARY), _ordinary_fields(line)).otherwise(_any_fields(line))
-    time, client, path, status, size, agent = (F.get(fields, at) for at in range(len(_FIELDS)))
+    line, words, rows = F.col("line"), F.col("words"), F.col("rows")
+    is_ordinary = ~line.contains("\t") & line.rlike(_ORDINARY)
+    split = lines.withColumn("words", once(F.when(is_ordinary, F.split(line, " ", 14))))
+    taken_apart = split.withColumn("rows", once(F.when(words.isNull(), _step_by_step(line))))
+
+    def field(name: str, from_words: Column | None = None) -> Column:
+        word = words[_WORD_OF[name]] if from_words is None else from_words
+        return F.when(words.isNull(), F.get(rows, _ROWS.index(name))).otherwise(word)
+
+    time = field("time", F.substr(words[0], F.instr(words[0], ">") + 1))
+    path, agent = field("path"), field("agent", last_quoted(line))
     below_root = F.substr(path, F.lit(2))
-    named = lines.withColumn("fields", once(found)).withColumns(
+    named = taken_apart.withColumns(
         {
             "requested_at": parse_instant(time, r"(?:\.\d+)?"),
-            "client_ip": client,
+            "client_ip": field("client"),
             "hls_version": before(below_root, "/"),
             "title": before(below_root, "/", 2),
             "bitrate": F.regexp_extract(path, rf"(?s)^.*[_/]({_BITRATE})", 1),
-            "status": status,
-            "bytes_sent": digits_or_zero(size),
+            "status": field("status"),
+            "bytes_sent": digits_or_zero(field("bytes")),
             "user_agent": agent,
         }
     )
-    return with_verdict(named, agent.isNotNull(), F.lit("malformed")).drop("fields")
+    return with_verdict(named, agent.isNotNull(), F.lit("malformed")).drop("words", "rows")
 
 
 def cdn_requests(lines: DataFrame) -> DataFrame:
@@ -87,23 +96,7 @@ def cdn_parse(lines: DataFrame) -> DataFrame:
     return as_stored(cdn_requests(lines)).select(*StructType.fromDDL(CDN_LOG).names)
 
 
-def _ordinary_fields(line: Column) -> Column:
-    def word(text: Column, number: int) -> Column:
-        return after_last(before(text, " ", number), " ")
-
-    # The request, the referer and the agent own the line's last six quotes.
-    request = F.substring_index(line, '"', -6)
-    return F.array(
-        after_last(before(line, " "), ">"),
-        word(line, 4),
-        word(request, 2),
-        word(request, 4),
-        word(request, 5),
-        last_quoted(line),
-    )
-
-
-def _any_fields(line: Column) -> Column:
+def _step_by_step(line: Column) -> Column:
     could_match = line.contains("HTTP/") & ~line.contains("\n") & line.rlike(f"^{_OPENING}")
     rows = F.when(could_match, line)
     for pattern, replacement in _STEPS:

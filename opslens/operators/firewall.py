@@ -10,7 +10,7 @@ from opslens.functions.text import before
 from opslens.operators.fleet import is_live, with_monitored
 from opslens.operators.graphs import nearest_origins
 from opslens.operators.joins import lookup_join
-from opslens.workspace import materialize
+from opslens.workspace import materialize, materialize_measuring
 
 WHOLE_INTERNET = "0.0.0.0/0"
 
@@ -69,7 +69,7 @@ def range_usage(groups: DataFrame, log: DataFrame) -> DataFrame:
     counted under its network at every prefix length in use, of which there are at most 33, and
     ranges find their network by an equality join.
     """
-    ranges = materialize(
+    named = (
         _rules(groups)
         .select("group_id", F.explode("ipv4").alias("ip_range"))
         .groupBy("ip_range")
@@ -78,7 +78,7 @@ def range_usage(groups: DataFrame, log: DataFrame) -> DataFrame:
         .where(F.col("bits").isNotNull())
         .withColumn("network", network_of(ipv4_number(before("ip_range", "/")), "bits"))
     )
-    lengths = sorted(ranges.agg(F.collect_set("bits")).first()[0])
+    ranges, (lengths,) = materialize_measuring(named, F.collect_set("bits"))
     networks = (
         log.groupBy("source_ip")
         .count()

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslens.functions.basics import or_else
+from opslens.operators.joins import lookup_join
 from opslens.workspace import materialize, materialize_measuring
 
 JUMPS_PER_PASS = 3
@@ -59,14 +60,14 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     # The chain behind an edge may be a loop, which has no anchor and never passes anything on.
     behind = folded.withColumnRenamed("node", "source").withColumn("is_folded", F.lit(True))
     anchor = F.when(F.col("is_folded"), F.col("anchor")).otherwise(F.col("source"))
-    junction_edges = materialize(
-        ways_in.join(folded, "node", "left_anti")
-        .join(behind, "source", "left")
-        .select("node", anchor.alias("anchor"), (or_else("length", 0) + 1).alias("length"))
+    into_junctions = lookup_join(
+        ways_in.join(folded, "node", "left_anti"), behind, "source", "left"
     )
-    anchors = _relax(
-        origins.select("node", _steps(0), F.col("node").alias("origin")), junction_edges
+    junction_edges = into_junctions.withColumns(
+        {"anchor": anchor, "length": or_else("length", 0) + 1}
     )
+    start = origins.select("node", _steps(0), F.col("node").alias("origin"))
+    anchors = _relax(start, materialize(junction_edges.select(*folded.columns)))
     return anchors.unionByName(_extend(anchors, folded))
 
 
@@ -98,7 +99,7 @@ def _steps(count: int) -> Column:
 
 def _jump(moving: DataFrame, state: DataFrame) -> DataFrame:
     ahead = state.toDF("target", "next_target", "next_hops", "next_ended")
-    return moving.join(ahead, "target", "left").select(
+    return lookup_join(moving, ahead, "target", "left").select(
         "node",
         F.coalesce("next_target", "target").alias("target"),
         (F.col("hops") + or_else("next_hops", 0)).alias("hops"),
@@ -108,7 +109,7 @@ def _jump(moving: DataFrame, state: DataFrame) -> DataFrame:
 
 def _extend(reached: DataFrame, edges: DataFrame) -> DataFrame:
     """Carry ``node, hops, origin`` along ``anchor -> node`` edges of a given ``length``."""
-    joined = edges.join(reached.withColumnRenamed("node", "anchor"), "anchor")
+    joined = lookup_join(edges, reached.withColumnRenamed("node", "anchor"), "anchor")
     return joined.select("node", (F.col("hops") + F.col("length")).alias("hops"), "origin")
 
 
@@ -136,5 +137,5 @@ def _high_to_low(edges: DataFrame) -> DataFrame:
 
 def _renamed(frame: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes in a column by the roots that they were merged into."""
-    joined = frame.join(roots.toDF(column, "root"), column, "left")
+    joined = lookup_join(frame, roots.toDF(column, "root"), column, "left")
     return joined.withColumn(column, F.coalesce("root", column)).select(*frame.columns)

@@ -27,10 +27,12 @@ def approx_heavy_uris(log: DataFrame, share: float = 0.002) -> DataFrame:
     if not 0.0002 <= share <= 1:
         raise ValueError(f"the share must be from 0.0002 to 1, not {share}")
     uris = drop_probe_traffic(log).select("uri")
-    candidates = uris.freqItems(["uri"], share / 2).first()[0]
+    summary = uris.freqItems(["uri"], share / 2).toDF("candidates")
+    candidates = summary.select(F.explode("candidates").alias("candidate"))
     uri, requests = F.col("uri"), F.col("requests_estimate")
     return (
-        uris.groupBy(F.when(uri.isin(candidates), uri).alias("uri"))
+        uris.join(F.broadcast(candidates), uri == F.col("candidate"), "left")
+        .groupBy(F.col("candidate").alias("uri"))
         .agg(F.count("*").alias("requests_estimate"))
         .withColumn("total_requests", F.sum(requests).over(Window.partitionBy()))
         .where(uri.isNotNull() & (requests / F.col("total_requests") >= share))

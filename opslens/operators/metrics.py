@@ -138,7 +138,7 @@ def anomalies(
     )
     levels = materialize(levels.where(F.col("trained") >= min_trained))
     distance = F.abs(value - F.col("baseline"))
-    distances = values.where(trains).join(levels, SERIES).select(
+    distances = lookup_join(values.where(trains), levels, SERIES).select(
         *SERIES, distance.alias("distance"), "count"
     )
     spreads = exact_medians(distances, SERIES, "distance", "count")

@@ -1,5 +1,6 @@
 """Clean-up jobs. Each writes the next snapshot of a table and leaves its input as it is."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from opslens.operators import keyvalue
 from opslens.operators.cells import PurgeRule, classify_row_keys, purge_rows
 from opslens.sinks.tables import store
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Expiry:
@@ -37,8 +40,10 @@ def expire_early(
 ) -> Expiry:
     """Free space in one set by expiring at once the records that would soon expire anyway."""
     stored = store(keyvalue.kv_expire_soon(records, namespace, set_name, threshold_s), path)
-    scanned = stored.where(keyvalue.in_set(namespace, set_name))
-    return Expiry(stored, *scanned.agg(F.count("*"), F.count_if("expired")).first())
+    own = stored.where(keyvalue.in_set(namespace, set_name))
+    scanned, expired = own.agg(F.count("*"), F.count_if("expired")).first()
+    logger.info("%d of %d records of %s.%s expired", expired, scanned, namespace, set_name)
+    return Expiry(stored, scanned, expired)
 
 
 def purge(cells: DataFrame, folder: str, rule: PurgeRule) -> Purge:
@@ -46,4 +51,6 @@ def purge(cells: DataFrame, folder: str, rule: PurgeRule) -> Purge:
     remaining = store(purge_rows(cells, rule), f"{folder}/cells")
     keys = classify_row_keys(cells, rule)
     suspects = keys.where(F.col("key_class") == "suspect").select("row_key", "deleted")
-    return Purge(remaining, store(suspects, f"{folder}/suspects"), keys.where("deleted").count())
+    deleted_rows = keys.where("deleted").count()
+    logger.info("%d rows deleted", deleted_rows)
+    return Purge(remaining, store(suspects, f"{folder}/suspects"), deleted_rows)

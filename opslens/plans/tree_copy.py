@@ -1,5 +1,6 @@
 """Copying a tree of files and proving by checksums that it arrived."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 
 from opslens.operators.file_copy import copy_files, file_digests, verify_copy
 from opslens.sources.listing import list_files
-from opslens.workspace import materialize
+from opslens.workspace import materialize_measuring
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -27,5 +30,8 @@ def copy_tree(spark: SparkSession, source: str, target: str) -> CopyCheck:
 def check_tree(spark: SparkSession, source: str, target: str) -> CopyCheck:
     """Compare the stored files of two trees by relative path and MD5."""
     digests = (file_digests(list_files(spark, [root]), root) for root in (source, target))
-    verdicts = materialize(verify_copy(*digests))
-    return CopyCheck(verdicts, verdicts.where(F.col("verdict") != "match").isEmpty())
+    verdicts, (files, faults) = materialize_measuring(
+        verify_copy(*digests), F.count("*"), F.count_if(F.col("verdict") != "match")
+    )
+    logger.info("%d of %d files of %s are missing or differ in %s", faults, files, source, target)
+    return CopyCheck(verdicts, intact=faults == 0)

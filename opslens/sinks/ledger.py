@@ -1,5 +1,6 @@
 """Remembering which input files a job has finished, so that no file is processed twice."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from opslens.sources.filesystem import child_names, is_committed, make_folder
 from opslens.sources.tables import read_table
 from opslens.workspace import materialize_measuring
 
+logger = logging.getLogger(__name__)
+
 FILES_PER_BATCH = 50_000
 
 _ENTRY = "source_file string, load_run int, loaded bigint, rejected bigint"
@@ -59,10 +62,11 @@ class LedgeredOutput:
         count = files_per_batch
         while count == files_per_batch:
             new = files.join(self.ledger(), "source_file", "left_anti")
-            oldest = new.orderBy("source_file").limit(files_per_batch)
-            batch, (count,) = materialize_measuring(oldest, F.count("*"))
+            first = new.orderBy("source_file").limit(files_per_batch)
+            batch, (count,) = materialize_measuring(first, F.count("*"))
             if count:
                 self._write_batch(run_no, batch, screen(batch))
+            logger.info("run %d finished %d new files in %s", run_no, count, self.folder)
         make_folder(self.spark, f"{self.folder}/runs/{run_no}")
 
     def _write_batch(self, run_no: int, files: DataFrame, screened: DataFrame) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from opslens.functions.basics import ColumnOrName, as_column
 from opslens.sources.filesystem import child_names, exists, is_committed, make_folder, own_folder
-from opslens.sources.tables import CatalogTable, read_table
+from opslens.sources.tables import CatalogTable, file_format, read_table
 from opslens.workspace import cached, session_settings
 
 # Takes the stored rows of the touched partitions and the changes; gives the partitions' new rows.
@@ -27,7 +27,7 @@ def replace_partitions(rows: DataFrame, table: str | CatalogTable, partition_col
             rows.select(*columns).write.insertInto(table.name, overwrite=True)
     else:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(partition_col).parquet(table)
+        writer.partitionBy(partition_col).save(table, file_format(table))
 
 
 def backfill_partitions(
@@ -57,7 +57,7 @@ def backfill_partitions(
 def merge_partitions(
     changes: DataFrame, path: str, partition_col: str, change_id: str | int, merge: Merge
 ) -> None:
-    """Merge changes into the Parquet table at ``path``, exactly once per ``change_id``.
+    """Merge changes into the table at ``path``, exactly once per ``change_id``.
 
     Only the partitions that the changes touch are read and rewritten. Their new rows are staged
     in full before any of them is replaced, so the next call can finish a merge that stopped
@@ -74,8 +74,9 @@ def merge_partitions(
             return
         make_folder(spark, path)
         stored = read_table(spark, path, changes.schema).where(F.col(partition_col).isin(touched))
+        as_stored = (F.col(field.name).cast(field.dataType) for field in changes.schema)
         with own_folder(spark, f"{path}/_staged/{change_id}") as staged:
-            merge(stored, changes).select(*changes.columns).write.parquet(staged)
+            merge(stored, changes).select(*as_stored).write.parquet(staged)
             _publish(spark, staged, path, partition_col, changes.schema, change_id)
 
 
@@ -123,4 +124,4 @@ def _clear_partition(
             nothing=rows.select(*spark.table(table.name).columns).drop(partition_col).limit(0),
         )
     elif exists(spark, partition := f"{table}/{partition_col}={day}"):
-        rows.drop(partition_col).limit(0).write.mode("overwrite").parquet(partition)
+        rows.drop(partition_col).limit(0).write.save(partition, file_format(table), "overwrite")

@@ -7,7 +7,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from opslens.operators.screening import accepted, rejected
-from opslens.sources.tables import CatalogTable, JdbcTable, Table, read_table
+from opslens.sources.tables import CatalogTable, JdbcTable, Table, file_format, read_table
 from opslens.workspace import cached
 
 CONCURRENT_WRITES = 6
@@ -30,7 +30,7 @@ def write_table(
     if isinstance(table, CatalogTable):
         writer.saveAsTable(table.name)
     else:
-        writer.option("partitionOverwriteMode", "static").parquet(table)
+        writer.option("partitionOverwriteMode", "static").save(table, file_format(table))
 
 
 def write_tables(tables: Mapping[str, DataFrame], mode: str = "error") -> None:
@@ -49,7 +49,7 @@ def write_tables(tables: Mapping[str, DataFrame], mode: str = "error") -> None:
 def store(
     frame: DataFrame, path: str, mode: str = "error", partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Write a Parquet table and continue from what was written."""
+    """Write a table and continue from what was written."""
     write_table(frame, path, mode, partition_by)
     return read_table(frame.sparkSession, path, frame.schema)
 

@@ -1,6 +1,7 @@
 """Named datasets that lie side by side in one folder, as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from opslens.schemas import DATASETS
 
@@ -17,7 +18,15 @@ def read_raw_text(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_dataset(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """The rows of a dataset as a stream of the Parquet files that appear in a folder."""
-    return spark.readStream.schema(DATASETS[name]).parquet(inbox)
+    return file_stream(spark).schema(DATASETS[name]).parquet(inbox)
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for the files that appear anywhere below a folder.
+
+    By default Spark skips a file that is a week older than the newest, as a restored one can be.
+    """
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.sources import file_tasks
+from opslens.sources.datasets import file_stream
 from opslens.sources.filesystem import exists, qualified
 from opslens.sources.listing import FileWork
 
@@ -70,7 +71,7 @@ def stream_log_lines(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The lines of the text files that appear anywhere below a folder, as a stream."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = file_stream(spark)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _text_as_lines(reader.text(_literal(folder), lineSep="\n"), folder)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from opslens.functions.text import after_last
 from opslens.sources import file_tasks
 from opslens.sources.filesystem import qualified
-from opslens.workspace import materialize
+from opslens.workspace import materialize_measuring
 
 WALK_BUDGET = 20_000
 FOLDERS_PER_TASK = 16
@@ -36,13 +36,14 @@ def list_files(spark: SparkSession, roots: Sequence[str], budget: int = WALK_BUD
     )
     walk = partial(file_tasks.walk_folders, budget=budget)
     cores = spark.sparkContext.defaultParallelism
+    is_folder = F.col("size_bytes").isNull()
     found, waiting = [], len(starts)
     while waiting:
         tasks = max(min(waiting, cores), math.ceil(waiting / FOLDERS_PER_TASK))
-        walked = materialize(folders.repartition(tasks).mapInArrow(walk, _WALKED))
-        found.append(walked.where(F.col("size_bytes").isNotNull()))
-        folders = walked.where(F.col("size_bytes").isNull()).select("root", "rel_path")
-        waiting = folders.count()
+        entries = folders.repartition(tasks).mapInArrow(walk, _WALKED)
+        walked, (waiting,) = materialize_measuring(entries, F.count_if(is_folder))
+        found.append(walked.where(~is_folder))
+        folders = walked.where(is_folder).select("root", "rel_path")
     modified = F.timestamp_micros("modified_micros").alias("last_modified")
     return reduce(DataFrame.unionByName, found).select("root", "rel_path", "size_bytes", modified)
 

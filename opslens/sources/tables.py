@@ -1,4 +1,4 @@
-"""Stored tables: Parquet folders, catalog tables and tables of a SQL database."""
+"""Stored tables: Parquet or JSON files, catalog tables and tables of a SQL database."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -23,10 +23,15 @@ class JdbcTable:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
 
-# Plain text is the path of a Parquet folder.
+# Plain text is the path of a file or a folder.
 Table = str | CatalogTable | JdbcTable
 
 
+def file_format(path: str) -> str:
+    """JSON lines if the path says so, and otherwise Parquet."""
+    return "json" if path.rstrip("/").endswith((".json", ".jsonl")) else "parquet"
+
+
 def read_table(
     spark: SparkSession, table: Table, schema: str | StructType | None = None
 ) -> DataFrame:
@@ -38,5 +43,5 @@ def read_table(
         case JdbcTable(url, name, options):
             stored = spark.read.jdbc(url, name, properties=dict(options))
         case path:
-            stored = spark.read.load(path, "parquet", declared)
+            stored = spark.read.load(path, file_format(path), declared)
     return stored.select(*declared.names) if declared else stored

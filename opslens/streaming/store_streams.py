@@ -1,19 +1,22 @@
 """Continuous jobs on metric samples, object listings and cell edits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opslens.functions.times import utc_date
+from opslens.functions.times import MINUTE, utc_date
 from opslens.operators.inventory import files_only
 from opslens.operators.metrics import METRIC, SERIES, metric_series
 from opslens.plans.cell_table import CellTable
 from opslens.sinks.partitions import replacing
 from opslens.sinks.tables import write_table
-from opslens.streaming.runner import limit_lateness, merging, start_job
+from opslens.streaming.runner import limit_lateness, merging, read_result, start_job
 
-DENSITY_SLICES = """
-    metric_namespace string, metric_name string, slice_start timestamp, datapoints bigint
+SLICE_S = 24 * MINUTE
+
+_DENSITY_SLICES = """
+    metric_namespace string, metric_name string, dim_name string, slice_start timestamp,
+    datapoints bigint
 """
 OBJECT_COUNTERS = """
     bucket_name string, storage_class string, file_count bigint, total_bytes bigint,
@@ -28,23 +31,35 @@ def track_metric_density(
     every: str | None = None,
     late_limit: str | None = None,
 ) -> StreamingQuery:
-    """Keep the datapoints of the listed series, per metric and 24-minute slice.
+    """Keep the datapoints of the listed series per 24 minutes, for :func:`read_metric_density`.
 
-    Samples are reduced to distinct seconds before they meet the catalog, so even the busiest
-    series brings at most one row per second to that join.
+    The state is the set of occupied seconds per series and slice, which every task reduces before
+    the shuffle and which cannot exceed 1,440 entries. The table has a row for each such set, and
+    one without a dimension for each metric's total.
     """
-    seconds = points.select(*SERIES, F.timestamp_seconds(F.unix_seconds("ts")).alias("second"))
-    slices = (
-        limit_lateness(seconds, "second", late_limit)
-        .dropDuplicates()
-        .join(metric_series(catalog), SERIES, "left_semi")
-        .groupBy(*METRIC, F.window("second", "24 minutes"))
-        .agg(F.count("*").alias("datapoints"))
+    second = F.pmod(F.unix_seconds("ts"), SLICE_S).cast("smallint")
+    per_series = (
+        limit_lateness(points, "ts", late_limit)
+        .groupBy(*SERIES, F.window("ts", f"{SLICE_S} seconds"))
+        .agg(F.size(F.collect_set(second)).cast("bigint").alias("datapoints"))
         .withColumns({"slice_start": F.col("window.start"), "day": utc_date("window.start")})
         .drop("window")
     )
-    write = merging(folder, "day", replacing([*METRIC, "slice_start"]))
-    return start_job(slices, folder, "update", write, every)
+
+    def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        listed = changed.join(metric_series(catalog), SERIES, "left_semi")
+        current = replacing([*SERIES, "slice_start"])(stored.dropna(), listed)
+        of_series, of_metric = [*SERIES, "slice_start", "day"], [*METRIC, "slice_start", "day"]
+        levels = current.groupingSets([of_series, of_metric], *of_series)
+        return levels.agg(F.sum("datapoints").alias("datapoints"))
+
+    return start_job(per_series, folder, "update", merging(folder, "day", merge), every)
+
+
+def read_metric_density(spark: SparkSession, folder: str) -> DataFrame:
+    """The datapoints so far, per metric and slice."""
+    slices = read_result(spark, folder, _DENSITY_SLICES)
+    return slices.where(F.col("dim_name").isNull()).drop("dim_name")
 
 
 def track_object_counters(

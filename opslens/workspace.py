@@ -1,5 +1,7 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -13,8 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a temporary folder. A cluster without it is refused,
-    because a folder on one machine is out of reach for the others.
+    A local session without the setting gets a temporary folder for as long as Python runs. A
+    cluster without it is refused, because a folder on one machine is out of reach for the others.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -22,7 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="opslens-"))
+    temporary = tempfile.mkdtemp(prefix="opslens-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

@@ -18,9 +18,11 @@ COUNTS = "day int, key string, n bigint"
 AWKWARD = ["", " padded ", "a,b", 'say "hi"', "two\nlines", "cr\r", "back\\slash", "#", "日本"]
 
 
-@pytest.fixture(params=["path", "catalog"])
+@pytest.fixture(params=["parquet", "json", "catalog"])
 def table(request, tmp_path):
-    return str(tmp_path / "table") if request.param == "path" else CatalogTable(tmp_path.name)
+    if request.param == "catalog":
+        return CatalogTable(tmp_path.name)
+    return f"{tmp_path}/table.{request.param}"
 
 
 def section(spark, pairs, title="my title"):

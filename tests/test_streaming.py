@@ -133,9 +133,7 @@ def test_density_counts_a_second_once_across_batches(spark, run_waves):
     second = [sample("a", "00:24:00.9"), sample("a", "00:23:59")]
     start = partial(store_streams.track_metric_density, catalog=catalog)
     folder = run_waves(start, "metric_points", first, second)
-    slices = rows(
-        read_result(spark, folder, store_streams.DENSITY_SLICES), "slice_start", "datapoints"
-    )
+    slices = rows(store_streams.read_metric_density(spark, folder), "slice_start", "datapoints")
     assert slices == [(utc("2024-01-05 00:00"), 1), (utc("2024-01-05 00:24"), 1)]
 
 
