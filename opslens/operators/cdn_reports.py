@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opslens.functions.basics import ColumnOrName
 from opslens.functions.times import log_date_label
-from opslens.operators.ordering import number_rows
 from opslens.operators.traffic import drop_probe_traffic
 from opslens.schemas import LOG_DAY
 
@@ -60,29 +60,24 @@ def cdn_by_agent(log: DataFrame) -> DataFrame:
     return usage_by(log, "user_agent").orderBy(F.desc("total_bytes"), "user_agent")
 
 
-def cdn_report_rows(log: DataFrame) -> DataFrame:
-    """The four sections of the usage report from one scan of the log, numbered and titled.
+def report_groups(log: DataFrame) -> DataFrame:
+    """The rows of the four sections of the usage report, from one scan of the log.
 
     Columns that a section does not group by are null.
     """
     keys = (*LOG_DAY, "user_agent", "bitrate")
     by_day, by_agent = F.grouping("log_year") == 0, F.grouping("user_agent") == 0
     section_no = F.when(by_day & ~by_agent, 1).when(by_day, 2).when(~by_agent, 3).otherwise(4)
-    groups = (
+    label = F.when(F.col("log_year").isNotNull(), log_date_label())
+    return (
         usage_by(log, *keys)
         .groupingSets([LOG_DAY, (*LOG_DAY, "user_agent"), ("bitrate",), ("user_agent",)], *keys)
         .agg(section_no.alias("section_no"), *(F.sum(name).alias(name) for name in MEASURES))
+        .select("section_no", label.alias("log_date"), *keys, *MEASURES)
     )
-    is_daily = F.col("log_year").isNotNull()
-    bytes_order = F.when(is_daily, F.col("total_bytes")).otherwise(-F.col("total_bytes"))
-    rows = number_rows(groups, [*LOG_DAY, bytes_order, "user_agent", "bitrate"], ["section_no"])
-    title = F.element_at(F.lit([section.title for section in SECTIONS]), F.col("section_no"))
-    return rows.select(
-        "section_no",
-        "row_no",
-        title.alias("section_title"),
-        F.when(is_daily, log_date_label()).alias("log_date"),
-        "user_agent",
-        "bitrate",
-        *MEASURES,
-    )
+
+
+def report_order() -> list[ColumnOrName]:
+    """The order within a section: by date with the fewest bytes first, or else the most first."""
+    total = F.col("total_bytes")
+    return [*LOG_DAY, F.nvl2("log_year", total, -total), "user_agent", "bitrate"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from opslens.functions.basics import floor_div, or_else
 from opslens.operators.joins import lookup_join
-from opslens.operators.ordering import number_rows, running_total
+from opslens.operators.ordering import number_rows, running_total, sort_into_slices
 
 ADDRESS = ["row_key", "col_family", "qualifier"]
 CELL = [*ADDRESS, "cell_value"]
@@ -60,7 +60,7 @@ def cells_scan(cells: DataFrame) -> DataFrame:
 
 def cells_scan_pages(cells: DataFrame, cells_per_page: int = 5_000) -> DataFrame:
     """Like :func:`cells_scan`, but a row of any width comes in pages, numbered in ``page_no``."""
-    numbered = number_rows(cells, ["col_family", "qualifier"], ["row_key"])
+    numbered = number_rows(sort_into_slices(cells, *ADDRESS), ["row_key"])
     paged = numbered.withColumn("page_no", floor_div(F.col("row_no") - 1, cells_per_page) + 1)
     return _assemble(paged, ["row_key", "page_no"])
 
@@ -139,7 +139,7 @@ def balanced_regions(cells: DataFrame, regions: int) -> DataFrame:
     row_sizes = cells.groupBy("row_key").agg(F.sum(size).alias("bytes"))
     region_no = F.expr(f"cast(earlier AS decimal(19)) * {regions:d} div greatest(overall, 1) + 1")
     return (
-        running_total(row_sizes, "bytes", ["row_key"])
+        running_total(sort_into_slices(row_sizes, "row_key"), "bytes")
         .groupBy(region_no.alias("region_no"))
         .agg(
             F.min("row_key").alias("first_key"),

@@ -10,9 +10,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opslens.functions.basics import ColumnOrName
 from opslens.functions.times import is_dated, log_date, log_date_label
 from opslens.functions.web import agent_family, leading_path, reads_as_200, short_agent, uri_path
-from opslens.operators.ordering import number_rows, top_per_group
+from opslens.operators.ordering import top_per_group
 from opslens.operators.traffic import drop_probe_traffic
 from opslens.schemas import LOG_DAY
 
@@ -205,21 +206,20 @@ def lb_daily_counts(log: DataFrame) -> DataFrame:
     return counts.select(log_date().alias("log_date"), "domain_name", "lb_status", "requests")
 
 
-def lb_report_rows(log: DataFrame) -> DataFrame:
-    """All sections of the standard report from one scan of the log.
+def report_groups(log: DataFrame) -> DataFrame:
+    """The rows of all sections of the standard report, from one scan of the log.
 
-    Returns ``section_no, row_no, section_title, key1, key2, key3, requests``. Unused keys are
-    empty. Days are in date order, and the rows of other sections have the most requests first.
+    Returns ``section_no, day_order, key1, key2, key3, requests``. Unused keys are empty.
     """
     fine = _grain_counts(drop_probe_traffic(log))
-    order = ["day_order", F.desc("requests"), *REPORT_KEYS]
-    leaders = top_per_group(_section_counts(fine, top_only=True), ["section_no"], order, TOP_K)
-    listed = _section_counts(fine, top_only=False).unionByName(leaders.drop("row_no"))
-    rows = number_rows(listed, order, ["section_no"])
-    title = F.element_at(F.lit([section.title for section in SECTIONS]), F.col("section_no"))
-    return rows.select(
-        "section_no", "row_no", title.alias("section_title"), *REPORT_KEYS, "requests"
-    )
+    ranked = _section_counts(fine, top_only=True)
+    leaders = top_per_group(ranked, ["section_no"], report_order(), TOP_K).drop("row_no")
+    return _section_counts(fine, top_only=False).unionByName(leaders)
+
+
+def report_order() -> list[ColumnOrName]:
+    """The order within a section: days by date, and all else with the most requests first."""
+    return ["day_order", F.desc("requests"), *REPORT_KEYS]
 
 
 def _key(name: str) -> Column:

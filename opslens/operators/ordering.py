@@ -1,9 +1,8 @@
 """Ranks, running totals and medians over groups of any size.
 
-A window function sends each group through one task. Here the rows are range-partitioned into
-*slices* instead, so a large group spans many tasks. The part of a group in one slice is a *piece*,
-and only one total per piece is carried from slice to slice. The slices are stored before use,
-since a recomputed range partitioning could draw other bounds.
+A window function sends each group through one task. Here the rows are sorted into range
+partitions, or *slices*, so a large group spans many tasks. The part of a group in one slice is a
+*piece*, and only one total per piece is carried from slice to slice.
 """
 
 from collections.abc import Sequence
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslens.functions.basics import ColumnOrName
-from opslens.workspace import materialize
+from opslens.workspace import checkpoint
 
 
 def top_per_group(
@@ -26,38 +25,41 @@ def top_per_group(
     return frame.withColumn("row_no", F.row_number().over(ranking)).where(F.col("row_no") <= k)
 
 
-def number_rows(
-    frame: DataFrame, order_by: Sequence[ColumnOrName], group_by: Sequence[str] = ()
-) -> DataFrame:
-    """Number all rows of each group from 1, in ``row_no``."""
-    sliced, pieces = _sorted_pieces(frame, order_by, group_by, F.count("*"))
-    return sliced.join(pieces, "_piece").select(*frame.columns, _row_no())
+def sort_into_slices(frame: DataFrame, *order_by: ColumnOrName) -> DataFrame:
+    """Sort the rows for good, giving each its ``_slice`` and a ``_place`` that counts up in it.
 
+    The result is checkpointed, since a recomputed sort could draw other bounds between slices.
+    """
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return checkpoint(frame.orderBy(*order_by).withColumns(places))
 
-def number_sections(
-    frame: DataFrame, order_by: Sequence[ColumnOrName], group_by: Sequence[str]
-) -> DataFrame:
-    """Like :func:`number_rows`, and also number the groups, ascending, in ``section_no``."""
-    sliced, pieces = _sorted_pieces(frame, order_by, group_by, F.count("*"))
-    pieces = pieces.withColumns(
-        {"_slice": F.col("_piece._slice"), "_opens": (F.col("_earlier") == 0).cast("int")}
-    )
+
+def number_rows(sliced: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each group from 1, in ``row_no``. A group's rows must be adjacent."""
+    placed = _with_pieces(sliced, group_by, _pieces(sliced, group_by, F.count("*")))
+    return placed.select(*_own_columns(sliced), _row_no())
+
+
+def number_sections(sliced: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """Like :func:`number_rows`, and also number the groups themselves, in ``section_no``."""
+    opens = (F.col("_earlier") == 0).cast("int")
+    pieces = checkpoint(_pieces(sliced, group_by, F.count("*")))
     opened = F.col("_opened")
-    slices = (
+    before_slice = (
         pieces.groupBy("_slice")
-        .agg(F.sum("_opens").alias("_opened"))
+        .agg(F.sum(opens).alias("_opened"))
         .withColumn("_opened", F.sum(opened).over(Window.orderBy("_slice")) - opened)
     )
-    section_no = opened + F.sum("_opens").over(Window.partitionBy("_slice").orderBy("_first"))
-    pieces = materialize(pieces.join(slices, "_slice").withColumn("section_no", section_no))
-    return sliced.join(pieces, "_piece").select(*frame.columns, "section_no", _row_no())
+    section_no = opened + F.sum(opens).over(Window.partitionBy("_slice").orderBy("_first"))
+    numbered = pieces.join(before_slice, "_slice").withColumn("section_no", section_no)
+    placed = _with_pieces(sliced, group_by, numbered)
+    return placed.select(*_own_columns(sliced), "section_no", _row_no())
 
 
-def running_total(frame: DataFrame, amount: str, order_by: Sequence[ColumnOrName]) -> DataFrame:
+def running_total(sliced: DataFrame, amount: str) -> DataFrame:
     """Add the sum of an amount over all ``earlier`` rows, and its sum ``overall``."""
-    sliced, pieces = _sorted_pieces(frame, order_by, (), F.sum(amount))
-    return sliced.join(pieces, "_piece").select(
-        *frame.columns,
+    return _with_pieces(sliced, (), _pieces(sliced, (), F.sum(amount))).select(
+        *_own_columns(sliced),
         (_sum_so_far(amount) - F.col(amount)).alias("earlier"),
         F.col("_overall").alias("overall"),
     )
@@ -69,44 +71,41 @@ def exact_medians(counted: DataFrame, group_by: Sequence[str], value: str, count
     The median of an even number of values is the mean of the middle two. The sizes of the pieces
     tell which of them hold the middle, and only those are searched.
     """
-    sliced, pieces = _sorted_pieces(counted, [value], group_by, F.sum(count))
+    sliced = sort_into_slices(counted, *group_by, value)
     earlier, overall = F.col("_earlier"), F.col("_overall")
-    middle = pieces.where(overall.between(2 * earlier, 2 * (earlier + F.col("_size"))))
+    holds_middle = overall.between(2 * earlier, 2 * (earlier + F.col("_size")))
+    middle = _pieces(sliced, group_by, F.sum(count)).where(holds_middle)
     lower = F.min(F.when(2 * F.col("_seen") >= overall, F.col(value)))
     upper = F.min(F.when(2 * F.col("_seen") > overall, F.col(value)))
     return (
-        sliced.join(middle, "_piece")
+        _with_pieces(sliced, group_by, middle)
         .withColumn("_seen", _sum_so_far(count))
         .groupBy(*group_by)
         .agg((lower / 2 + upper / 2).alias("median"), F.max(overall).alias("size"))
     )
 
 
-def _sorted_pieces(
-    frame: DataFrame, order_by: Sequence[ColumnOrName], group_by: Sequence[str], size: Column
-) -> tuple[DataFrame, DataFrame]:
-    """Sort and store the rows, and describe their pieces.
-
-    A row gets its ``_piece`` and a ``_place`` that goes up by one within a slice. A piece gets its
-    ``_first`` place, its ``_size``, and that of the ``_earlier`` pieces and the ``_overall`` group.
-    """
-    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    sliced = materialize(frame.orderBy(*group_by, *order_by).withColumns(places))
-    piece = F.struct("_slice", *group_by)
+def _pieces(sliced: DataFrame, group_by: Sequence[str], size: Column) -> DataFrame:
+    """Each piece's ``_first`` place, its ``_size``, and that of its group, earlier and overall."""
     # A group has at most one piece per slice, which bounds this window.
     group = Window.partitionBy(*group_by)
-    pieces = (
+    return (
         sliced.groupBy("_slice", *group_by)
         .agg(F.min("_place").alias("_first"), size.alias("_size"))
-        .select(
-            piece.alias("_piece"),
-            "_first",
-            "_size",
-            (F.sum("_size").over(group.orderBy("_slice")) - F.col("_size")).alias("_earlier"),
-            F.sum("_size").over(group).alias("_overall"),
-        )
+        .withColumn("_earlier", F.sum("_size").over(group.orderBy("_slice")) - F.col("_size"))
+        .withColumn("_overall", F.sum("_size").over(group))
     )
-    return sliced.withColumn("_piece", piece), pieces
+
+
+def _with_pieces(sliced: DataFrame, group_by: Sequence[str], pieces: DataFrame) -> DataFrame:
+    """Join rows to their piece, which never outgrows a slice. A struct key matches nulls too."""
+    key = F.struct("_slice", *group_by)
+    keyed = pieces.withColumn("_piece", key).drop("_slice", *group_by)
+    return sliced.withColumn("_piece", key).join(keyed, "_piece")
+
+
+def _own_columns(sliced: DataFrame) -> list[str]:
+    return [name for name in sliced.columns if name not in ("_slice", "_place")]
 
 
 def _sum_so_far(amount: str) -> Column:

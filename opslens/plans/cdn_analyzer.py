@@ -7,16 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opslens.operators.cdn_parsing import as_stored, cdn_screen
-from opslens.operators.cdn_reports import MEASURES, SECTIONS, cdn_report_rows
+from opslens.operators.cdn_reports import MEASURES, SECTIONS, report_groups, report_order
 from opslens.operators.traffic import fold_case
 from opslens.schemas import CDN_LOG, LOG_DAY
-from opslens.sinks.reports import (
-    Heading,
-    require_writable,
-    text_fields,
-    with_headings,
-    write_csv_records,
-)
+from opslens.sinks.reports import Heading, require_writable, text_fields, write_ranked_sections
 from opslens.sinks.tables import write_screened
 from opslens.sources.lines import list_log_files, read_gzip_files
 from opslens.sources.tables import Table, read_table
@@ -68,13 +62,10 @@ def load_cdn_lines(lines: DataFrame, table: Table, rejected_path: str | None = N
 
 def cdn_report(log: DataFrame, path: str, mode: str = "error") -> DataFrame:
     """Write the usage report as one sectioned CSV and return its rows."""
-    rows = cdn_report_rows(log)
-    fields = F.array_compact(text_fields(*CAPTIONS)).alias("csv_fields")
+    fields = F.array_compact(text_fields(*CAPTIONS))
     headings = [
         Heading(section.title, [CAPTIONS[name] for name in (*section.keys, *MEASURES)])
         for section in SECTIONS
     ]
-    write_csv_records(
-        with_headings(rows.select("section_no", "row_no", fields), headings), path, mode
-    )
-    return rows
+    rows = write_ranked_sections(report_groups(log), headings, report_order(), fields, path, mode)
+    return rows.drop(*LOG_DAY)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslens.functions.bands import AGE_BANDS, SIZE_BANDS
@@ -16,17 +16,16 @@ from opslens.operators import inventory
 from opslens.operators.inventory import FACETS, WHOLE
 from opslens.operators.ordering import number_sections
 from opslens.sinks.reports import (
-    HEADER_ROW,
-    RECORD,
+    BLANK,
     Heading,
-    heading_records,
+    framing_lines,
     require_writable,
     text_fields,
-    write_csv_records,
+    write_report,
 )
+from opslens.workspace import materialize
 
-# The kinds of report, with the facets that each prints.
-KINDS = {"summary": (WHOLE,), "details": FACETS, "full": (WHOLE, *FACETS)}
+KINDS = ("summary", "details", "full")
 
 # The headings of the six parts: two of the summary, then one per facet. %s stands for the bucket.
 _SIZE_CAPTIONS = ("Total number of files", "Total size (GB)", *SIZE_BANDS)
@@ -47,44 +46,29 @@ HEADINGS = (
 )
 _SIZES, _AGES = 1, 2
 
+# A section is one part for one bucket. The summary has no owner, and so sorts first.
+_SECTION = ("owner", "part")
+
 
 @dataclass(frozen=True)
 class InventoryReport:
-    """A report's figures, numbered by section and row, and the views on them."""
+    """A written report: the totals behind it, and its sorted lines."""
 
-    rows: DataFrame
-    kind: str
+    totals: DataFrame
+    lines: DataFrame
 
     def profiles(self) -> DataFrame:
-        """The summary: a row per bucket."""
-        whole = self.rows.where(F.col("part") == _SIZES)
-        return whole.select("bucket_name", "file_count", "total_gb", "size_counts", "age_counts")
+        """The figures of the summary: a row per bucket."""
+        return self.totals.where(F.col("facet") == WHOLE).drop("facet", "facet_value")
 
     def details(self) -> DataFrame:
-        """The details: a row per bucket, facet and value."""
-        return self.rows.where(F.col("facet") != WHOLE).select(
-            "bucket_name", "facet", "facet_value", "file_count", "total_gb", "size_counts"
-        )
+        """The figures of the details: a row per bucket, facet and value."""
+        return self.totals.where(F.col("facet") != WHOLE).drop("age_counts")
 
     def records(self) -> DataFrame:
         """``section_no, row_no, csv_fields`` of every title, header and row."""
-        part, row_no = F.col("part"), F.col("row_no")
-        counts = F.when(part == _AGES, F.col("age_counts")).otherwise(F.col("size_counts"))
-        size = F.when(part != _AGES, F.col("total_gb").cast("decimal(15, 4)"))
-        totals = F.array_compact(text_fields("facet_value", "file_count", size))
-        fields = F.coalesce(F.concat(totals, counts.cast("array<string>")), totals)
-        rows = self.rows.select("section_no", row_no + HEADER_ROW, fields).toDF(*RECORD)
-
-        spark = self.rows.sparkSession
-        templates = heading_records(spark, HEADINGS).withColumnRenamed("section_no", "part")
-        first_rows = self.rows.where((row_no == 1) & (part > _AGES)).drop("row_no")
-        named = F.transform("csv_fields", lambda text: F.replace(text, F.lit("%s"), "bucket_name"))
-        openings = first_rows.join(F.broadcast(templates), "part").select(
-            "section_no", "row_no", named
-        )
-        if self.kind != "details":
-            openings = openings.union(templates.where(part <= _AGES))
-        return rows.union(openings)
+        printed = self.lines.where(F.col("line_kind") != BLANK)
+        return number_sections(printed, _SECTION).select("section_no", "row_no", "csv_fields")
 
 
 def object_report(
@@ -100,18 +84,43 @@ def object_report(
 ) -> InventoryReport:
     """Write the ``summary``, the ``details`` or the ``full`` report on the chosen buckets."""
     if kind not in KINDS:
-        raise ValueError(f"the kind of report must be one of {list(KINDS)}, not {kind!r}")
+        raise ValueError(f"the kind of report must be one of {KINDS}, not {kind!r}")
     require_writable(objects.sparkSession, path, mode)
     chosen = inventory.select_buckets(buckets, include, exclude)
     facts = inventory.object_facts(inventory.in_buckets(objects, include, exclude), as_of)
+    facets = [WHOLE] if kind == "summary" else [WHOLE, *FACETS]
+    totals = materialize(inventory.facet_totals(facts, chosen, facets))
+
+    part = F.col("part")
+    is_wanted = {"summary": part <= _AGES, "details": part > _AGES, "full": F.lit(True)}[kind]
+    rows, framing = _rows(totals).where(is_wanted), _framing(totals).where(is_wanted)
+    lines = write_report(rows, framing, _SECTION, ["facet_value"], _fields(), path, mode)
+    return InventoryReport(totals, lines)
 
-    # A bucket's totals are printed in both parts of the summary, which belongs to no one bucket.
+
+def _rows(totals: DataFrame) -> DataFrame:
+    """The totals in their sections. Those of a whole bucket are in both parts of the summary."""
     is_whole = F.col("facet") == WHOLE
     detail_part = _AGES + F.array_position(F.lit(list(FACETS)), F.col("facet"))
     parts = F.when(is_whole, F.lit([_SIZES, _AGES])).otherwise(F.array(detail_part))
-    placed = inventory.facet_totals(facts, chosen, KINDS[kind]).select(
-        "*", F.when(~is_whole, F.col("bucket_name")).alias("owner"), F.explode(parts).alias("part")
+    owner = F.when(~is_whole, F.col("bucket_name"))
+    return totals.select("*", owner.alias("owner"), F.explode(parts).alias("part"))
+
+
+def _framing(totals: DataFrame) -> DataFrame:
+    templates = framing_lines(totals.sparkSession, HEADINGS).withColumnRenamed("section_no", "part")
+    owners = totals.where((F.col("facet") == WHOLE) & (F.col("file_count") > 0)).select(
+        F.col("bucket_name").alias("owner"),
+        F.explode(F.sequence(F.lit(_AGES + 1), F.lit(len(HEADINGS)))).alias("part"),
     )
-    report = InventoryReport(number_sections(placed, ["facet_value"], ["owner", "part"]), kind)
-    write_csv_records(report.records(), path, mode)
-    return report
+    named = F.transform("csv_fields", lambda text: F.replace(text, F.lit("%s"), "owner"))
+    details = owners.join(F.broadcast(templates), "part").withColumn("csv_fields", named)
+    return details.unionByName(templates.where(F.col("part") <= _AGES), allowMissingColumns=True)
+
+
+def _fields() -> Column:
+    is_ages = F.col("part") == _AGES
+    size = F.when(~is_ages, F.col("total_gb").cast("decimal(15, 4)"))
+    leading = F.array_compact(text_fields("facet_value", "file_count", size))
+    counts = F.when(is_ages, F.col("age_counts")).otherwise(F.col("size_counts"))
+    return F.coalesce(F.concat(leading, counts.cast("array<string>")), leading)

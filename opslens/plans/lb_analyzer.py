@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opslens.operators.lb_parsing import as_stored, lb_screen
-from opslens.operators.lb_reports import REPORT_KEYS, SECTIONS, lb_daily_counts, lb_report_rows
+from opslens.operators.lb_reports import (
+    REPORT_KEYS,
+    SECTIONS,
+    lb_daily_counts,
+    report_groups,
+    report_order,
+)
 from opslens.operators.traffic import fold_case
 from opslens.schemas import LB_LOG, LOG_DAY
 from opslens.sinks.ledger import FILES_PER_BATCH, LedgeredOutput
 from opslens.sinks.partitions import merge_partitions
-from opslens.sinks.reports import Heading, require_writable, with_headings, write_csv_records
+from opslens.sinks.reports import Heading, require_writable, text_fields, write_ranked_sections
 from opslens.sinks.tables import write_screened
 from opslens.sources.lines import list_log_files, read_text_files, scan_log_lines, union_log_sources
 from opslens.sources.tables import Table, read_table
@@ -94,20 +100,15 @@ def load_new_lb_logs(
 
 def lb_report(log: DataFrame, path: str, mode: str = "error") -> DataFrame:
     """Write the standard report as one sectioned CSV and return its rows."""
-    rows = lb_report_rows(log)
-    key_count = F.element_at(
-        F.lit([len(section.keys) for section in SECTIONS]), F.col("section_no")
-    )
-    keys = F.slice(F.array(*REPORT_KEYS), 1, key_count)
-    fields = F.array_append(keys, F.col("requests").cast("string")).alias("csv_fields")
+    key_counts = F.lit([len(section.keys) for section in SECTIONS])
+    keys = F.slice(F.array(*REPORT_KEYS), 1, F.element_at(key_counts, F.col("section_no")))
+    fields = F.concat(keys, text_fields("requests"))
     headings = [
         Heading(section.title, [CAPTIONS[name] for name in (*section.keys, "requests")])
         for section in SECTIONS
     ]
-    write_csv_records(
-        with_headings(rows.select("section_no", "row_no", fields), headings), path, mode
-    )
-    return rows
+    rows = write_ranked_sections(report_groups(log), headings, report_order(), fields, path, mode)
+    return rows.drop("day_order")
 
 
 def merge_daily_counts(log: DataFrame, summary_path: str, batch_id: str) -> None:

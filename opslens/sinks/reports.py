@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from opslens.functions.basics import ColumnOrName, as_column
 from opslens.functions.text import csv_line
-from opslens.operators.ordering import number_rows
+from opslens.operators.ordering import number_rows, sort_into_slices
 from opslens.sources.filesystem import exists
 
-RECORD = ("section_no", "row_no", "csv_fields")
-TITLE_ROW, HEADER_ROW = 1, 2
-_BLANK_ROW = 2**63 - 1
+# The kinds of line in a section, in the order of printing.
+TITLE, HEADER, ROW, BLANK = range(4)
 
 # Spark's defaults would escape with a backslash, trim spaces and quote empty text.
 _RFC_4180 = {
@@ -77,45 +76,66 @@ def write_sectioned_csv(
 ) -> None:
     """Write any tables as one ordered CSV: for each a title, a header, its rows, a blank line."""
     numbered = (
-        number_rows(section.rows, section.order_by).select(
+        number_rows(sort_into_slices(section.rows, *section.order_by)).select(
             F.lit(section_no).alias("section_no"),
             "row_no",
-            text_fields(*section.rows.columns).alias("csv_fields"),
+            text_fields(*section.rows.columns).alias("fields"),
         )
         for section_no, section in enumerate(sections, start=1)
     )
     rows = reduce(DataFrame.unionByName, numbered)
-    headings = [section.heading for section in sections]
-    write_csv_records(with_headings(rows, headings, skip_empty), path, mode)
-
-
-def heading_records(spark: SparkSession, headings: Sequence[Heading]) -> DataFrame:
-    """The title and header records of sections 1, 2, and so on."""
-    records = [
-        dict(zip(RECORD, (section_no, row_no, fields), strict=True))
-        for section_no, heading in enumerate(headings, start=1)
-        for row_no, fields in ((TITLE_ROW, [heading.title]), (HEADER_ROW, heading.header))
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(records)).coalesce(1)
+    framing = framing_lines(rows.sparkSession, [section.heading for section in sections])
+    if skip_empty:
+        framing = framing.join(rows.where(F.col("row_no") == 1), "section_no", "left_semi")
+    write_report(rows, framing, ["section_no"], ["row_no"], F.col("fields"), path, mode)
 
 
-def with_headings(
-    rows: DataFrame, headings: Sequence[Heading], skip_empty: bool = False
+def write_ranked_sections(
+    rows: DataFrame,
+    headings: Sequence[Heading],
+    order_by: Sequence[ColumnOrName],
+    fields: Column,
+    path: str,
+    mode: str = "error",
 ) -> DataFrame:
-    """Put a title and a header before the numbered rows of sections 1, 2, and so on.
+    """Write one table whose ``section_no`` picks a heading, from 1. Empty sections are printed too.
 
-    Both ``rows`` and the result have the columns ``section_no, row_no, csv_fields``.
+    Returns the rows behind ``section_no, row_no, section_title``.
     """
-    openings = heading_records(rows.sparkSession, headings)
-    if skip_empty:
-        openings = openings.join(rows.where(F.col("row_no") == 1), "section_no", "left_semi")
-    return openings.unionByName(rows.withColumn("row_no", F.col("row_no") + HEADER_ROW))
+    framing = framing_lines(rows.sparkSession, headings)
+    lines = write_report(rows, framing, ["section_no"], order_by, fields, path, mode)
+    title = F.element_at(F.lit([heading.title for heading in headings]), F.col("section_no"))
+    return number_rows(lines.where(F.col("line_kind") == ROW), ["section_no"]).select(
+        "section_no", "row_no", title.alias("section_title"), *rows.drop("section_no").columns
+    )
+
 
+def framing_lines(spark: SparkSession, headings: Sequence[Heading]) -> DataFrame:
+    """``section_no, line_kind, csv_fields`` of the lines around the rows of each section."""
+    lines = [
+        {"section_no": section_no, "line_kind": kind, "csv_fields": fields}
+        for section_no, heading in enumerate(headings, start=1)
+        for kind, fields in ((TITLE, [heading.title]), (HEADER, heading.header), (BLANK, []))
+    ]
+    schema = "section_no int, line_kind int, csv_fields array<string>"
+    return spark.createDataFrame(pa.Table.from_pylist(lines), schema).coalesce(1)
+
+
+def write_report(
+    rows: DataFrame,
+    framing: DataFrame,
+    section_by: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    fields: Column,
+    path: str,
+    mode: str = "error",
+) -> DataFrame:
+    """Sort rows in between their framing lines and print them, each row as its ``fields``.
 
-def write_csv_records(records: DataFrame, path: str, mode: str = "error") -> None:
-    """Write ``section_no, row_no, csv_fields`` in order, with a blank line after each section."""
-    place = F.col("row_no")
-    places = F.when(place == TITLE_ROW, F.array(place, F.lit(_BLANK_ROW))).otherwise(F.array(place))
-    ordered = records.withColumn("row_no", F.explode(places)).orderBy("section_no", "row_no")
-    line = F.when(place == _BLANK_ROW, "").otherwise(csv_line("csv_fields"))
-    write_text(ordered.select(line), path, mode)
+    Returns all lines, in slices, so that the one sort also serves to number them.
+    """
+    lines = rows.withColumn("line_kind", F.lit(ROW)).unionByName(framing, allowMissingColumns=True)
+    ordered = sort_into_slices(lines, *section_by, "line_kind", *order_by)
+    printed = ordered.withColumn("csv_fields", F.coalesce("csv_fields", fields))
+    write_text(printed.select(csv_line("csv_fields")), path, mode)
+    return printed

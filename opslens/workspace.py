@@ -55,6 +55,15 @@ def materialize_measuring(frame: DataFrame, *aggregates: Column) -> tuple[DataFr
     return stored, list(observation.get.values())
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for a frame whose partitions and row order must be kept."""
+    context = frame.sparkSession.sparkContext
+    folder = shared_folder(frame.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return frame.checkpoint()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame cached for a block that runs several actions on it."""

@@ -33,11 +33,11 @@ def test_probes_ignore_case_and_trailing_spaces(spark):
     assert rows(drop_probe_traffic(log), "user_agent") == sorted((agent,) for agent in real)
 
 
-def test_days_are_in_date_order_and_not_in_text_order(spark):
+def test_days_are_in_date_order_and_not_in_text_order(spark, tmp_path):
     log = log_of(spark, *(lb_row(log_day=day) for day in (10, 9, 10)))
     expected = [("2024-3-9", 1), ("2024-3-10", 2)]
     assert in_order(lb_reports.lb_requests_per_day(log)) == expected
-    days = lb_reports.lb_report_rows(log).where("section_no = 1").orderBy("row_no")
+    days = lb_analyzer.lb_report(log, f"{tmp_path}/r").where("section_no = 1").orderBy("row_no")
     assert in_order(days, "key1", "requests") == expected
 
 

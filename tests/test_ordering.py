@@ -28,6 +28,10 @@ def pairs():
     return [(generator.choice(names), value) for value in generator.sample(range(-999, 999), 600)]
 
 
+def sliced(spark, pairs, *order_by):
+    return ordering.sort_into_slices(spark.createDataFrame(pairs, SCHEMA), *order_by)
+
+
 def groups(pairs):
     return [
         (name, [value for _, value in own]) for name, own in groupby(ordered(pairs), itemgetter(0))
@@ -35,25 +39,25 @@ def groups(pairs):
 
 
 def test_rows_are_numbered_overall(spark, pairs):
-    numbered = ordering.number_rows(spark.createDataFrame(pairs, SCHEMA), [F.desc("value")])
+    numbered = ordering.number_rows(sliced(spark, pairs, F.desc("value")))
     values = sorted((value for _, value in pairs), reverse=True)
     assert rows(numbered, "row_no", "value") == list(enumerate(values, start=1))
 
 
 def test_sections_and_their_rows_are_numbered(spark, pairs):
-    frame = spark.createDataFrame(pairs, SCHEMA)
+    frame = sliced(spark, pairs, "name", "value")
     expected = [
         (name, value, section_no, row_no)
         for section_no, (name, values) in enumerate(groups(pairs), start=1)
         for row_no, value in enumerate(values, start=1)
     ]
-    assert rows(ordering.number_sections(frame, ["value"], ["name"])) == expected
+    assert rows(ordering.number_sections(frame, ["name"])) == expected
     without_sections = [(name, value, row_no) for name, value, _, row_no in expected]
-    assert rows(ordering.number_rows(frame, ["value"], ["name"])) == without_sections
+    assert rows(ordering.number_rows(frame, ["name"])) == without_sections
 
 
 def test_running_total(spark, pairs):
-    totals = ordering.running_total(spark.createDataFrame(pairs, SCHEMA), "value", ["value"])
+    totals = ordering.running_total(sliced(spark, pairs, "value"), "value")
     values = sorted(value for _, value in pairs)
     expected = [(value, sum(values[:place]), sum(values)) for place, value in enumerate(values)]
     assert rows(totals.drop("name")) == expected
