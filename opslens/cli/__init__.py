@@ -9,16 +9,21 @@ import argparse
 import inspect
 import logging
 import os
+import sys
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
+import opslens
 from opslens.cli.commands import COMMANDS
 
 ENVIRONMENT_PREFIX = "OPSLENS_"
 
+# The exit status of a request that cannot be carried out, the same as for a wrong option.
+REFUSED = 2
+
 _CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
@@ -29,12 +34,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("opslens").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("opslens").config("spark.ui.enabled", False).getOrCreate()
-    return command(spark, **options) or 0
+    try:
+        return command(spark, **options) or 0
+    except (ValueError, LookupError, FileExistsError, FileNotFoundError) as refusal:
+        print(f"opslens: {refusal}", file=sys.stderr)
+        return REFUSED
 
 
 def build_parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
     """A parser for all commands, with defaults from the environment."""
-    parser = argparse.ArgumentParser(prog="opslens", description=__doc__.splitlines()[0])
+    parser = argparse.ArgumentParser(
+        prog="opslens",
+        description=opslens.__doc__,
+        epilog=f"Any option can be set in the environment, like {ENVIRONMENT_PREFIX}REPORT_PATH.",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         description = inspect.getdoc(command)

@@ -292,8 +292,10 @@ def object_growth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OBJECT_GROWTH_TREND_SQL = f"""
-    SELECT bucket_name, max(size)::BIGINT AS latest_bytes, regr_slope(size, k) AS bytes_per_month,
-        regr_intercept(size, k) + 36 * regr_slope(size, k) AS forecast_bytes
+    SELECT bucket_name, max(size)::BIGINT AS latest_bytes,
+        (24 * sum(k * size) - sum(k) * sum(size)) / (24 * sum(k * k) - sum(k) * sum(k))
+            AS bytes_per_month,
+        avg(size) + (36 - avg(k)) * bytes_per_month AS forecast_bytes
     FROM (
         SELECT bucket_name, k,
             sum(if(last_modified < DATE '2022-03-01' + to_months(k), size_bytes, 0)) AS size

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,12 +34,20 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def paths_with_prefix(spark: SparkSession, prefix: str) -> list[str]:
+    """The files and folders whose name starts with the last part of the prefix."""
+    filesystem, location = _resolve(spark, qualified(spark, prefix))
+    starts_alike = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{location.getName()}*")
+    found = filesystem.listStatus(location.getParent(), starts_alike)
+    return [status.getPath().toString() for status in found]
+
+
 def reads_from(frame: DataFrame, folder: str) -> bool:
     """Whether a frame is computed from any file below the folder."""
-    prefix = _resolve(
-        frame.sparkSession, qualified(frame.sparkSession, folder)
-    )[1].toUri().getPath()
-    return any(unquote(urlsplit(uri).path).startswith(f"{prefix}/") for uri in frame.inputFiles())
+    spark = frame.sparkSession
+    _, location = _resolve(spark, qualified(spark, folder))
+    prefix = f"{location.toUri().getPath()}/"
+    return any(unquote(urlsplit(uri).path).startswith(prefix) for uri in frame.inputFiles())
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -60,6 +69,7 @@ def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     filesystem.delete(location, True)
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

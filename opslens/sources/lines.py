@@ -35,7 +35,7 @@ def scan_log_lines(
 ) -> DataFrame:
     """The lines of a source's text files. Large files are split among tasks."""
     reader = spark.read.options(recursiveFileLookup=recursive, pathGlobFilter=name_glob)
-    return _text_as_lines(reader.text(_as_glob(spark, source), lineSep="\n"), root)
+    return _text_as_lines(reader.text(_paths_of(spark, source), lineSep="\n"), root)
 
 
 def scan_gzip_lines(
@@ -102,7 +102,7 @@ def list_log_files(
     reader = spark.read.format("binaryFile").options(
         recursiveFileLookup=recursive, pathGlobFilter=name_glob
     )
-    files = union_log_sources(*(reader.load(_as_glob(spark, source)) for source in sources))
+    files = union_log_sources(*(reader.load(_paths_of(spark, source)) for source in sources))
     return files.select(
         "path",
         _below(spark, F.col("path"), root).alias("source_file"),
@@ -159,10 +159,16 @@ def _below(spark: SparkSession, path: Column, root: str | None) -> Column:
     return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
 
 
-def _as_glob(spark: SparkSession, source: str) -> str:
+def _paths_of(spark: SparkSession, source: str) -> list[str]:
     if exists(spark, source):
-        return _literal(source)
-    return source if _GLOB_CHARACTER.search(source) else f"{source}*"
+        return [_literal(source)]
+    if _GLOB_CHARACTER.search(source):
+        return [source]
+    # A prefix is not turned into a glob, which would fail on the colons in timestamped names.
+    paths = paths_with_prefix(spark, source)
+    if not paths:
+        raise FileNotFoundError(f"no file or folder starts with {source}")
+    return [_literal(path) for path in paths]
 
 
 def _literal(path: str) -> str:

@@ -4,7 +4,7 @@ import shlex
 
 import pytest
 
-from opslens.cli import build_parser, main
+from opslens.cli import REFUSED, build_parser, main
 from tests.support import capture_line, cdn_line, lb_line, report_records, rows, write_log
 
 
@@ -89,16 +89,16 @@ def test_command_writes_its_output(run, tmp_path, line):
     assert list((tmp_path / "out").rglob("part-*"))
 
 
-def test_stream_command(spark, run, tmp_path):
+def test_stream_command(spark, run, tmp_path, capsys):
     write_log(tmp_path / "inbox/a.log", lb_line())
     run("stream --job lb-ingest --inbox {tmp}/inbox --output {tmp}/job")
     assert spark.read.parquet(f"{tmp_path}/job/table").count() == 1
-    with pytest.raises(ValueError, match="lacks an option"):
-        run("stream --job cell-edits --inbox {tmp}/inbox --output {tmp}/other")
+    assert run("stream --job cell-edits --inbox {tmp}/inbox --output {tmp}/other") == REFUSED
+    assert "lacks an option" in capsys.readouterr().err
 
 
 def test_sql_command(run, capsys):
     run("sql --tables mine={data}/lb_log.parquet --statement 'SELECT max(log_year) FROM mine'")
     assert "2024" in capsys.readouterr().out
-    with pytest.raises(ValueError, match="empty"):
-        run("sql --statement ' '")
+    assert run("sql --statement ' '") == REFUSED
+    assert "the statement is empty" in capsys.readouterr().err

@@ -41,10 +41,16 @@ def test_scan_without_recursion(spark, logs):
 
 
 def test_missing_source_is_an_error(spark, logs):
-    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="1999"):
         lines.scan_log_lines(spark, f"{logs}/1999")
 
 
+def test_prefix_finds_gzip_files_with_colons_in_their_names(spark, tmp_path):
+    for day in ("24", "25"):
+        write_log(tmp_path / f"2024-03-{day}T07:00:00.000-edge.log", day, compress=True)
+    assert rows(lines.scan_gzip_lines(spark, f"{tmp_path}/2024-03-24"), "line") == [("24",)]
+
+
 def test_overlapping_sources_are_both_read(spark, logs):
     scan = lines.scan_log_lines(spark, str(logs))
     assert lines.union_log_sources(scan, scan).count() == 6
