@@ -16,6 +16,11 @@ def or_else(value: ColumnOrName, default: object) -> Column:
     return F.coalesce(value, F.lit(default))
 
 
+def sum_where(condition: Column, amount: ColumnOrName) -> Column:
+    """The sum of an amount over the rows that meet a condition; 0 if none does."""
+    return F.sum(F.when(condition, as_column(amount)).otherwise(0))
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Integer division toward minus infinity, exact for all 64-bit values."""
     step = F.lit(divisor)

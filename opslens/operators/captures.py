@@ -115,12 +115,9 @@ def replay_groups(decoded: DataFrame) -> DataFrame:
     No session spans two groups, so each can be replayed on its own. An address is linked only to
     the smallest address with the same cookie, so a popular cookie makes a star and not a clique.
     """
-    seen = materialize(
-        decoded.groupBy(
-            header_value("X-Forwarded-For").alias("client_ip"),
-            header_value("Cookie").alias("cookie"),
-        ).agg(F.count("*").alias("requests"))
-    ).where(F.col("client_ip").isNotNull())
+    address, cookie = header_value("X-Forwarded-For"), header_value("Cookie")
+    pairs = decoded.groupBy(address.alias("client_ip"), cookie.alias("cookie")).count()
+    seen = materialize(pairs).where(F.col("client_ip").isNotNull())
     with_cookie = seen.where(F.col("cookie").isNotNull())
     hubs = (
         with_cookie.groupBy("cookie")
@@ -132,7 +129,7 @@ def replay_groups(decoded: DataFrame) -> DataFrame:
     )
     members = materialize(
         seen.groupBy("client_ip")
-        .agg(F.sum("requests").alias("requests"))
+        .agg(F.sum("count").alias("requests"))
         .join(connected_components(edges).toDF("client_ip", "component"), "client_ip", "left")
         .select("client_ip", F.coalesce("component", "client_ip").alias("group_ip"), "requests")
     )

@@ -102,13 +102,14 @@ def alias_resolution(rrsets: DataFrame) -> DataFrame:
     chains = follow_chains(links).toDF("alias_name", "name", "hops")
 
     ends = chains.select("name").distinct().withColumn("zone", F.explode(name_suffixes("name")))
-    in_zones = lookup_join(
-        ends, records.select("zone").distinct(), "zone"
-    ).select("name", F.lit(False))
-    addressed = records.where(F.col("record_type").isin(*ADDRESS_TYPES)).select(
-        "name", F.lit(True).alias("has_address")
+    in_zones = lookup_join(ends, records.select("zone").distinct(), "zone")
+    addressed = records.where(F.col("record_type").isin(*ADDRESS_TYPES))
+    known = (
+        in_zones.select("name", F.lit(False).alias("has_address"))
+        .unionByName(addressed.select("name", F.lit(True).alias("has_address")))
+        .groupBy("name")
+        .agg(F.bool_or("has_address").alias("has_address"))
     )
-    known = addressed.union(in_zones).groupBy("name").agg(F.max("has_address").alias("has_address"))
     outcome = (
         F.when(F.col("name").isNull(), "loop")
         .when(F.col("has_address"), "address")
@@ -138,13 +139,14 @@ def name_traffic(rrsets: DataFrame, log: DataFrame) -> DataFrame:
     requested = (
         log.groupBy("domain_name")
         .count()
-        .select(once(dns_name("domain_name")).alias("dns_name"), "count", F.lit(False))
+        .select(once(dns_name("domain_name")).alias("dns_name"), "count")
         .where(name != "")
+        .withColumn("recorded", F.lit(False))
     )
     names = materialize(
-        recorded.union(requested)
+        recorded.unionByName(requested)
         .groupBy("dns_name")
-        .agg(F.sum("count").alias("requests"), F.max("recorded").alias("recorded"))
+        .agg(F.sum("count").alias("requests"), F.bool_or("recorded").alias("recorded"))
     )
     has_record, is_wildcard = F.col("recorded"), name.startswith("*.")
     candidates = (

@@ -48,9 +48,8 @@ def select_buckets(
 def object_facts(objects: DataFrame, as_of: datetime) -> DataFrame:
     """The files with their facets and bands. A top-level file is its own ``root`` folder."""
     name = after_last("object_key", "/")
-    extension = F.when(
-        name.contains("."), F.concat(F.lit("."), after_last(name, "."))
-    ).otherwise("")
+    dotted = F.concat(F.lit("."), after_last(name, "."))
+    extension = F.when(name.contains("."), dotted).otherwise("")
     return files_only(objects).select(
         "bucket_name",
         "object_key",
@@ -131,12 +130,12 @@ def summary_bands(profiles: DataFrame) -> DataFrame:
     bands = F.arrays_zip(
         F.lit(measures), F.lit([*SIZE_BANDS, *AGE_BANDS]), F.concat("size_counts", "age_counts")
     )
-    return profiles.select(
+    return profiles.withColumnRenamed("file_count", "total_files").select(
         "bucket_name",
-        F.inline(bands).alias("measure", "band", "band_files"),
-        F.col("file_count").alias("total_files"),
+        F.inline(bands).alias("measure", "band", "file_count"),
+        "total_files",
         "total_gb",
-    ).withColumnRenamed("band_files", "file_count")
+    )
 
 
 def _only(condition: Column, *names: str) -> dict[str, Column]:

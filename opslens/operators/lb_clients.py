@@ -58,9 +58,8 @@ def lb_client_peak_rate(requests: DataFrame, window_s: int = MINUTE) -> DataFram
     )
     slot = Window.partitionBy("source_ip", "slot").orderBy("moment")
     whole_slot = slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rate = F.sum("leaving").over(whole_slot) + F.sum(
-        F.col("entering") - F.col("leaving")
-    ).over(slot)
+    at_slot_start = F.sum("leaving").over(whole_slot)
+    rate = at_slot_start + F.sum(F.col("entering") - F.col("leaving")).over(slot)
     rates = changes.withColumn("slot", slot_number("moment", window_s)).withColumn("rate", rate)
     peak = F.min(F.struct((-F.col("rate")).alias("negated_rate"), "moment"))
     return (

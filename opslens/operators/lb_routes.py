@@ -64,11 +64,8 @@ def path_templates(
         )
     )
     segments = F.transform(F.split(F.regexp_replace("example_path", "/{2,}", "/"), "/"), _mask_id)
-    routes, (total,) = materialize_measuring(
-        _merged(
-            paths.withColumns({"segments": segments, "changed": F.lit(False)})
-        ), F.sum("requests")
-    )
+    with_ids = _merged(paths.withColumns({"segments": segments, "changed": F.lit(False)}))
+    routes, (total,) = materialize_measuring(with_ids, F.sum("requests"))
     landmark_requests = landmark_share * (total or 0)
     routes = materialize(_mask_names(routes, min_variants, landmark_requests, same_tail=True))
     changed = True
@@ -107,12 +104,11 @@ def _mask_names(
         .groupBy("segments")
         .agg(F.collect_set(place).alias("places"))
     )
-    masked = F.transform(
-        "segments", lambda text, at: F.when(
-            holds("places", at), _masked(text, NAME)
-        ).otherwise(text)
-    )
-    changes = {"segments": masked, "changed": F.col("places").isNotNull()}
+
+    def mask(text: Column, at: Column) -> Column:
+        return F.when(holds("places", at), _masked(text, NAME)).otherwise(text)
+
+    changes = {"segments": F.transform("segments", mask), "changed": F.col("places").isNotNull()}
     return _merged(routes.join(places, "segments", "left").withColumns(changes))
 
 

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opslens.functions.basics import or_else
+from opslens.functions.basics import or_else, sum_where
 from opslens.functions.times import HOUR, MINUTE, instant, slot_number, slot_start
 from opslens.operators.joins import lookup_join
 from opslens.operators.ordering import exact_medians
@@ -123,33 +123,26 @@ def anomalies(
     among the training samples do not widen what counts as normal.
     """
     value, trains = F.col("value"), F.col("trains")
-    values = materialize(
-        points.select(
-            *SERIES, _finite_value().alias("value"), (
-                F.col("ts") < instant(train_before)
-            ).alias("trains")
-        )
-        .dropna()
-        .groupBy(*SERIES, "trains", "value")
-        .count()
-    )
-    levels = exact_medians(values.where(trains), SERIES, "value", "count").toDF(
-        *SERIES, "baseline", "trained"
+    samples = points.withColumns(
+        {"value": _finite_value(), "trains": F.col("ts") < instant(train_before)}
     )
+    values = materialize(samples.dropna(subset="value").groupBy(*SERIES, trains, value).count())
+    training = values.where(trains)
+
+    levels = exact_medians(training, SERIES, "value", "count").toDF(*SERIES, "baseline", "trained")
     levels = materialize(levels.where(F.col("trained") >= min_trained))
     distance = F.abs(value - F.col("baseline"))
-    distances = lookup_join(values.where(trains), levels, SERIES).select(
-        *SERIES, distance.alias("distance"), "count"
-    )
-    spreads = exact_medians(distances, SERIES, "distance", "count")
+    distances = lookup_join(training, levels, SERIES).withColumn("value", distance)
+    spreads = exact_medians(distances, SERIES, "value", "count")
     models = levels.join(spreads.select(*SERIES, F.col("median").alias("spread")), SERIES)
+
     strays = distance > sigmas * MAD_TO_SIGMA * F.col("spread")
     return (
         lookup_join(values, models, SERIES)
         .groupBy(*SERIES, "trained", "baseline", "spread")
         .agg(
-            F.sum(F.when(~trains, F.col("count")).otherwise(0)).alias("scored"),
-            F.sum(F.when(~trains & strays, F.col("count")).otherwise(0)).alias("anomalies"),
+            sum_where(~trains, "count").alias("scored"),
+            sum_where(~trains & strays, "count").alias("anomalies"),
         )
     )
 
@@ -157,11 +150,8 @@ def anomalies(
 def _occupied_periods(
     points: DataFrame, as_of: datetime, lookback_s: int, period_s: int
 ) -> DataFrame:
-    moment = F.col("ts")
-    is_recent = (
-        moment >= instant(as_of - timedelta(seconds=lookback_s))
-    ) & (moment < instant(as_of))
-    recent = points.where(is_recent)
+    moment, since = F.col("ts"), as_of - timedelta(seconds=lookback_s)
+    recent = points.where((moment >= instant(since)) & (moment < instant(as_of)))
     return recent.select(*SERIES, slot_number(moment, period_s).alias("period")).distinct()
 
 

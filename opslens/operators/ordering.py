@@ -71,7 +71,7 @@ def exact_medians(counted: DataFrame, group_by: Sequence[str], value: str, count
     The median of an even number of values is the mean of the middle two. The sizes of the pieces
     tell which of them hold the middle, and only those are searched.
     """
-    sliced = sort_into_slices(counted, *group_by, value)
+    sliced = sort_into_slices(counted.select(*group_by, value, count), *group_by, value)
     earlier, overall = F.col("_earlier"), F.col("_overall")
     holds_middle = overall.between(2 * earlier, 2 * (earlier + F.col("_size")))
     middle = _pieces(sliced, group_by, F.sum(count)).where(holds_middle)

@@ -2,9 +2,10 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opslens.functions.basics import sum_where
 from opslens.functions.quantiles import approx_quantiles
 from opslens.functions.text import before, through_last
 from opslens.functions.times import instant, utc_date
@@ -35,9 +36,7 @@ def folder_rollup(objects: DataFrame) -> DataFrame:
         .groupBy("bucket_name", "folder", "folder_depth")
         .agg(
             F.sum("files").alias("file_count"),
-            F.sum(
-                F.when(home == F.col("folder"), F.col("files")).otherwise(0)
-            ).alias("direct_files"),
+            sum_where(home == F.col("folder"), "files").alias("direct_files"),
             F.sum("bytes").alias("total_bytes"),
             F.max("newest").alias("newest"),
         )
@@ -47,20 +46,15 @@ def folder_rollup(objects: DataFrame) -> DataFrame:
 def stale_folders(objects: DataFrame, old_before: datetime) -> DataFrame:
     """The top-level folders that hold old files. One that holds nothing else is ``abandoned``."""
     is_old = F.col("last_modified") < instant(old_before)
-
-    def bytes_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("size_bytes")).otherwise(0))
-
+    is_standard = F.col("storage_class") == "STANDARD"
     return (
         files_only(objects)
         .groupBy("bucket_name", before("object_key", "/").alias("root_folder"))
         .agg(
             F.count("*").alias("file_count"),
             F.count_if(is_old).alias("old_files"),
-            bytes_where(is_old).alias("old_bytes"),
-            bytes_where(
-                is_old & (F.col("storage_class") == "STANDARD")
-            ).alias("old_standard_bytes"),
+            sum_where(is_old, "size_bytes").alias("old_bytes"),
+            sum_where(is_old & is_standard, "size_bytes").alias("old_standard_bytes"),
             F.max("last_modified").alias("newest"),
         )
         .where(F.col("old_files") > 0)

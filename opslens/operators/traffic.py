@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opslens.functions.basics import once
+from opslens.functions.basics import once, sum_where
 from opslens.functions.times import utc_date
 from opslens.functions.web import is_probe, short_agent
 
@@ -45,6 +45,6 @@ def edge_daily_agent_traffic(lb_requests: DataFrame, cdn_requests: DataFrame) ->
     for feed in ("lb", "cdn"):
         own = F.col("feed") == feed
         totals.append(F.count_if(own).alias(f"{feed}_requests"))
-        totals.append(F.sum(F.when(own, F.col("bytes_sent")).otherwise(0)).alias(f"{feed}_bytes"))
+        totals.append(sum_where(own, "bytes_sent").alias(f"{feed}_bytes"))
     both = as_feed(lb_requests, "lb").unionByName(as_feed(cdn_requests, "cdn"))
     return both.groupBy("log_date", "short_agent").agg(*totals)

@@ -1,5 +1,6 @@
 """Changing some partitions of a stored table and leaving the others alone."""
 
+import re
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
@@ -40,8 +41,8 @@ def backfill_partitions(
 ) -> None:
     """Rebuild the target's daily partitions from ``start`` to ``end`` inclusive, in one write.
 
-    A day without source rows ends empty. The outcome depends on the source alone, so a stopped
-    backfill is repaired by running it again.
+    ``date_col`` gives a source row's date. A day without source rows ends empty. The outcome
+    depends on the source alone, so a stopped backfill is repaired by running it again.
     """
     if start > end:
         raise ValueError(f"the range starts on {start}, after its end on {end}")
@@ -64,8 +65,8 @@ def merge_partitions(
     halfway, without merging anything twice. The table takes one writer at a time.
     """
     spark = changes.sparkSession
-    if "/" in str(change_id):
-        raise ValueError(f"a change id cannot hold a slash: {change_id}")
+    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", str(change_id)):
+        raise ValueError(f"a change id must be a plain name, not {change_id!r}")
     _finish_stopped_merges(spark, path, partition_col, changes.schema)
     with cached(changes):
         # A stateful stream must have its batch computed, even if the batch is then skipped.
@@ -82,9 +83,11 @@ def merge_partitions(
 
 def replacing(keys: Sequence[str]) -> Merge:
     """A merge in which a changed row takes the place of the stored row with its keys."""
-    return lambda stored, changes: stored.join(
-        changes, list(keys), "left_anti"
-    ).unionByName(changes)
+
+    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.join(changes, list(keys), "left_anti").unionByName(changes)
+
+    return merge
 
 
 def _finish_stopped_merges(

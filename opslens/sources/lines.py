@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from opslens.sources import file_tasks
 from opslens.sources.datasets import file_stream
-from opslens.sources.filesystem import exists, qualified
+from opslens.sources.filesystem import exists, paths_with_prefix, qualified
 from opslens.sources.listing import FileWork
 
 # Log text shrinks about tenfold, so this much gzip is as much work as an ordinary file split.

@@ -49,12 +49,12 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
-    return ordered(_tuples(database(data_dir).sql(sql).to_arrow_table()))
+    return ordered(_tuples(database(data_dir).cursor().sql(sql).to_arrow_table()))
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     """Same column names, types and rows. Only doubles may differ, by rounding."""
-    table = database(data_dir).sql(sql).to_arrow_table()
+    table = database(data_dir).cursor().sql(sql).to_arrow_table()
     assert frame.schema.simpleString() == from_arrow_schema(table.schema).simpleString()
     actual, expected = rows(frame), ordered(_tuples(table))
     for got, wanted in zip(actual, expected, strict=False):

@@ -198,9 +198,8 @@ def test_templates_recover_the_routes_behind_random_paths(spark):
         return route
 
     log = spark.createDataFrame([lb_row(uri=fill(route) + "?q=1") for route in routes * 40], LB_LOG)
-    assert rows(
-        lb_routes.path_templates(log), "path_template", "requests"
-    ) == sorted((r, 40) for r in routes)
+    learned = rows(lb_routes.path_templates(log), "path_template", "requests")
+    assert learned == sorted((route, 40) for route in routes)
 
 
 def test_templates_cover_all_real_traffic_with_few_routes(spark, data_dir):

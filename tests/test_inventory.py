@@ -81,9 +81,8 @@ def test_roots_and_extensions(spark):
         "top.txt": ("top.txt", ".txt"),
     }
     facts = inventory.object_facts(listing(spark, *map(file, [*cases, "marker/"])), NOW)
-    assert {
-        key: tuple(rest) for key, *rest in rows(facts, "object_key", "root", "extension")
-    } == cases
+    expected = sorted((key, *parts) for key, parts in cases.items())
+    assert rows(facts, "object_key", "root", "extension") == expected
 
 
 def test_exclusion_wins_and_names_count_once(spark):

@@ -71,9 +71,7 @@ def test_invalid_times_give_undated_rows(spark):
         "",
     ]
     table = lb_parse(lines_frame(spark, [lb_line(time=time) for time in times]))
-    assert rows(
-        table, "log_year", "log_month", "log_day", "log_hour"
-    ) == [(1, 1, 1, 0)] * len(times)
+    assert [row[:4] for row in rows(table)] == [(1, 1, 1, 0)] * len(times)
 
 
 def test_time_keeps_its_microseconds(spark):

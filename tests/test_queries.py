@@ -1,6 +1,7 @@
-"""Every named query against the SQL that states it."""
+"""Every named query against the SQL that states it, and on empty datasets."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,40 +10,55 @@ from opslens.schemas import DATASETS
 from tests.support import assert_matches_sql
 
 QUERIES = named_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
-NEED_A_TEAM = [
+NEED_A_TEAM = {
     "missing_team_grants",
     "topic_grants",
     "apply_grants",
     "repo_permission_sanitize",
     "topic_team_grant",
-]
+}
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
+def check_query(spark, name, data, data_dir):
     query = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), data_dir, equivalent_sql(query))
+    if data == "empty" and name in NEED_A_TEAM:
+        with pytest.raises(LookupError, match="has no team"):
+            query(spark, data_dir)
+        return
+
+    result = query(spark, data_dir)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    if data == "empty":
+        headings = 4 if name == "object_report_full" else 0
+        assert result.count() == headings
+    elif sql := equivalent_sql(query):
+        assert_matches_sql(result, data_dir, sql)
+    else:
+        # The accuracy of estimates is the subject of test_estimates.py.
+        assert result.collect()
 
 
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name, schema in DATASETS.items():
-        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
+        spark.createDataFrame([], schema).limit(0).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
-@pytest.mark.parametrize("name", NEED_A_TEAM)
-def test_change_of_rights_is_refused_without_its_team(spark, empty_dir, name):
-    with pytest.raises(LookupError, match="has no team"):
-        QUERIES[name](spark, empty_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, hostile_dir, empty_dir):
+    """The selected checks, run a few at a time, since each mostly waits on Spark's planning."""
+    folders = {"sample": sample_dir, "hostile": hostile_dir, "empty": empty_dir}
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(check_query, spark, *case, folders[case[1]]) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_A_TEAM])
-def test_query_copes_with_empty_datasets_and_has_a_scalable_plan(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
-    headings = 4 if name == "object_report_full" else 0
-    assert result.count() == headings
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("data", ["sample", "hostile", "empty"])
+def test_query(checks, name, data):
+    checks[name, data].result()

@@ -115,9 +115,8 @@ def test_listing_is_complete_when_tasks_hand_folders_back(spark, tmp_path):
     names = sorted(f"{a}/{b}/{c}" for a in "abc" for b in "def" for c in "gh")
     for name in names:
         write_log(tmp_path / name)
-    assert rows(
-        listing.list_files(spark, [str(tmp_path)], budget=1), "rel_path"
-    ) == [(n,) for n in names]
+    listed = listing.list_files(spark, [str(tmp_path)], budget=1)
+    assert rows(listed, "rel_path") == [(name,) for name in names]
 
 
 def test_file_work_grows_with_files_and_bytes():

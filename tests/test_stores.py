@@ -33,9 +33,8 @@ def test_early_expiry_is_strict_and_repeatable(spark, tmp_path):
     assert (first.scanned, first.expired) == (4, 2)
     after = [ttl for _, ttl in rows(first.records, "record_key", "ttl_seconds")]
     assert after == [1, 1, 864_000, None, 5, 5]
-    assert rows(
-        cleanup.expire_early(first.records, f"{tmp_path}/2", "n", "s").records
-    ) == rows(first.records)
+    second = cleanup.expire_early(first.records, f"{tmp_path}/2", "n", "s")
+    assert rows(second.records) == rows(first.records)
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         cleanup.expire_early(first.records, f"{tmp_path}/1", "n", "s")
 
@@ -139,9 +138,8 @@ def test_cell_table_is_blind_to_the_order_of_batches(spark, tmp_path):
     for batch in (newer, older, newer + older):
         table.merge(dataset(spark, "cell_edits", *batch))
     expected = [("", "", 6), ("b", "new", 1), ("kept", "base", None)]
-    assert rows(
-        CellTable(spark, table.folder).read(), "qualifier", "cell_value", "edit_seq"
-    ) == expected
+    reopened = CellTable(spark, table.folder)
+    assert rows(reopened.read(), "qualifier", "cell_value", "edit_seq") == expected
     assert rows(CellTable.create(base, table.folder).read().drop("edit_seq")) == rows(base)
 
 

@@ -118,9 +118,8 @@ def test_capture_queue(spark, run_waves):
     lines = [capture_line("GET /?a\r\nCookie: s=1\r\n"), capture_line("POST /"), "junk!"]
     wave = [("a.log", ARRIVAL, line) for line in lines]
     folder = run_waves(cdn_streams.queue_captures, "capture_lines", wave, wave)
-    assert rows(read_result(spark, folder, cdn_streams.REPLAY_QUEUE)) == [
-        ("a.log", None, "a", "s=1")
-    ] * 2
+    queue = read_result(spark, folder, cdn_streams.REPLAY_QUEUE)
+    assert rows(queue) == [("a.log", None, "a", "s=1")] * 2
     assert spark.read.parquet(f"{folder}/rejected").count() == 2
 
 
