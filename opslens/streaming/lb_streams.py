@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from opslens.functions.times import utc_date
+from opslens.functions.times import MINUTE, slot_number, slot_start, utc_date
 from opslens.functions.web import is_client_error, is_server_error
 from opslens.operators.lb_parsing import as_stored, lb_requests, lb_screen
 from opslens.operators.lb_reports import TOP_K
@@ -15,6 +15,8 @@ from opslens.schemas import LB_LOG
 from opslens.sinks.partitions import replacing
 from opslens.streaming.runner import appending, limit_lateness, merging, start_job
 
+STATUS_WINDOW_S = 5 * MINUTE
+
 STATUS_WINDOWS = """
     balancer string, window_start timestamp, requests bigint, client_errors bigint,
     server_errors bigint
@@ -33,25 +35,39 @@ def track_status_windows(
 ) -> StreamingQuery:
     """Keep real requests and errors per balancer and five minutes; a repeated line counts once.
 
-    Lines are remembered by their SHA-256 digest, which keeps the state small.
+    Lines are remembered by their SHA-256 digest, which keeps the state small. They are made
+    distinct by an aggregation, because ``dropDuplicates`` would shuffle every copy of a much
+    repeated line to one task. A line is new if no other batch has seen it.
     """
-    requests = with_valid_time(drop_probe_traffic(lb_requests(lines))).select(
-        "balancer", "requested_at", "lb_status", F.unhex(F.sha2("line", 256)).alias("digest")
+    keys = ["balancer", "window_start", "day"]
+    counts = ["requests", "client_errors", "server_errors"]
+
+    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.unionByName(new).groupBy(*keys).agg(*(F.sum(n).alias(n) for n in counts))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        start = slot_start(slot_number("requested_at", STATUS_WINDOW_S), STATUS_WINDOW_S)
+        windows = (
+            batch.where("is_new")
+            .withColumns({"window_start": start, "day": utc_date("requested_at")})
+            .groupBy(*keys)
+            .agg(
+                F.count("*").alias("requests"),
+                F.count_if(is_client_error("lb_status")).alias("client_errors"),
+                F.count_if(is_server_error("lb_status")).alias("server_errors"),
+            )
+        )
+        merging(folder, "day", add_up)(windows, batch_id)
+
+    requests = with_valid_time(drop_probe_traffic(lb_requests(lines))).withColumns(
+        {"digest": F.unhex(F.sha2("line", 256)), "batch_time": F.current_timestamp()}
     )
-    windows = (
+    distinct_lines = (
         limit_lateness(requests, "requested_at", late_limit)
-        .dropDuplicates(["balancer", "requested_at", "digest"])
-        .groupBy("balancer", F.window("requested_at", "5 minutes"))
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if(is_client_error("lb_status")).alias("client_errors"),
-            F.count_if(is_server_error("lb_status")).alias("server_errors"),
-        )
-        .withColumns({"window_start": F.col("window.start"), "day": utc_date("window.start")})
-        .drop("window")
+        .groupBy("balancer", "requested_at", "lb_status", "digest")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    write = merging(folder, "day", replacing(["balancer", "window_start"]))
-    return start_job(windows, folder, "update", write, every)
+    return start_job(distinct_lines, folder, "update", write, every)
 
 
 def track_top_clients(
