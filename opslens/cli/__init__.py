@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 import opslens
 from opslens.cli.commands import COMMANDS
+from opslens.cli.options import OPTION_HELP
 
 ENVIRONMENT_PREFIX = "OPSLENS_"
 
@@ -66,10 +67,12 @@ def build_parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
 def _add_option(
     parser: argparse.ArgumentParser, parameter: inspect.Parameter, environment: Mapping[str, str]
 ) -> None:
-    flag = "--" + parameter.name.replace("_", "-")
+    flag, meaning = "--" + parameter.name.replace("_", "-"), OPTION_HELP[parameter.name]
     preset = environment.get(ENVIRONMENT_PREFIX + parameter.name.upper())
     if parameter.annotation is bool:
-        parser.add_argument(flag, action="store_true", default=preset in ("1", "true"))
+        parser.add_argument(
+            flag, action="store_true", default=preset in ("1", "true"), help=meaning
+        )
         return
     convert = _converter(parameter.annotation)
     is_list = typing.get_origin(parameter.annotation) is Sequence
@@ -82,6 +85,7 @@ def _add_option(
         nargs="+" if is_list else None,
         default=default,
         required=default is parameter.empty,
+        help=meaning,
     )
 
 

@@ -58,8 +58,7 @@ def lb_logs(
 ) -> None:
     """Load load-balancer logs into a table, report on the table, or do both.
 
-    A source is a file, a folder, a glob or a name prefix. The table is a Parquet folder,
-    "catalog:NAME", or the name of a table in the database at --jdbc-url.
+    The table is a Parquet folder, "catalog:NAME", or a table in the database at --jdbc-url.
     """
     options = {"rejected_path": rejected_path, "ignore_case": ignore_case, "mode": _mode(overwrite)}
     analyze_lb_logs(spark, _table(table, jdbc_url), sources, report_path, **options)
@@ -85,7 +84,7 @@ def cdn_logs(
 ) -> None:
     """Load gzip CDN logs into a table, report on the table, or do both.
 
-    Sources and tables are named as for lb-logs.
+    The table is named as for lb-logs.
     """
     options = {"rejected_path": rejected_path, "ignore_case": ignore_case, "mode": _mode(overwrite)}
     analyze_cdn_logs(spark, _table(table, jdbc_url), sources, report_path, **options)
@@ -319,7 +318,7 @@ def backfill(
 ) -> None:
     """Rebuild a range of daily partitions of a table from its source.
 
-    Both are Parquet folders or "catalog:NAME". --day is a SQL expression for a source row's date.
+    Both are Parquet folders or "catalog:NAME".
     """
     rows = read_table(spark, _table(source))
     backfill_partitions(rows, _table(table), F.expr(day), partition_col, start, end)
@@ -350,7 +349,7 @@ def stream(
 
     The jobs are lb-ingest, which reads text files, and status-windows, top-clients, bitrate-usage,
     viewer-sessions, capture-queue, metric-density (with --catalog), object-counters and cell-edits
-    (with --table), which read Parquet files. Without --every, a job ends once it has caught up.
+    (with --table), which read Parquet files.
     """
     arriving = partial(stream_dataset, spark, inbox)
     match job:
@@ -387,7 +386,7 @@ def stream(
 def sql(
     spark: SparkSession, *, statement: str, tables: Sequence[str] = (), output: str | None = None
 ) -> None:
-    """Run a SQL statement on tables, each given as NAME=PATH or NAME=catalog:TABLE."""
+    """Run a SQL statement on stored tables."""
     paths = dict(table.split("=", 1) for table in tables)
     views = {name: read_table(spark, _table(path)) for name, path in paths.items()}
     _deliver(adhoc_sql(spark, statement, **views), output)

@@ -9,6 +9,7 @@ from opslens.functions.basics import once
 from opslens.functions.documents import parse_json_object
 from opslens.operators.joins import lookup_join
 from opslens.operators.ordering import top_per_group
+from opslens.workspace import materialize
 
 # The type of every member that some kind of document has.
 MEMBER_TYPES = {
@@ -84,7 +85,8 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     """Parse documents of all kinds in one pass.
 
     Each gets its members in the struct column named after its kind, and an ``identity`` that is
-    null if it is invalid. Only invalid documents keep their ``body``.
+    null if it is invalid. Only invalid documents keep their ``body``. Store the result before
+    filtering it, or Spark copies the parsers into the filter.
     """
     kind = F.col("doc_kind")
     items = (
@@ -124,7 +126,7 @@ def document_outcomes(parsed: DataFrame) -> DataFrame:
     return judged.union(invalid)
 
 
-def item_changes(parsed: DataFrame) -> DataFrame:
+def item_changes(docs: DataFrame) -> DataFrame:
     """The items that drifted between their last two fetches, with the members that differ."""
 
     def members(kind: str) -> Column:
@@ -133,6 +135,7 @@ def item_changes(parsed: DataFrame) -> DataFrame:
 
     item = ["doc_kind", "identity"]
     own_members = F.coalesce(*(F.when(F.col("doc_kind") == kind, members(kind)) for kind in KINDS))
+    parsed = materialize(parse_documents(docs))
     versions = parsed.dropna(subset="identity").select(*item, "doc_seq", own_members.alias("now"))
     in_order = Window.partitionBy(*item).orderBy("row_no")
     differing = F.map_filter("now", lambda name, value: value != F.col("before")[name])

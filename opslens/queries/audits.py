@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.operators import access_keys, firewall, fleet
-from opslens.operators.snapshots import KINDS, item_changes, parse_documents
+from opslens.operators.snapshots import KINDS, item_changes
 from opslens.plans.snapshot_load import load_snapshot
 from opslens.queries.inputs import LIVE_HOSTS, items, read_items, read_lb_log, valid_documents
 from opslens.sources.datasets import read_raw_text
@@ -56,7 +56,7 @@ API_SNAPSHOT_LOAD_SQL = f"""
 
 def api_item_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items whose latest fetch differs from the one before, and in which members."""
-    return item_changes(parse_documents(read_raw_text(spark, data_dir, "api_docs")))
+    return item_changes(read_raw_text(spark, data_dir, "api_docs"))
 
 
 def _changes_sql(kind: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from opslens.operators import ordering
 from opslens.workspace import session_settings
-from tests.support import AS_IF_LARGE, ordered, rows
+from tests.support import AS_IF_LARGE, final_plan, ordered, rows
 
 SCHEMA = "name string, value int"
 
@@ -56,6 +56,15 @@ def test_sections_and_their_rows_are_numbered(spark, pairs):
     assert rows(ordering.number_rows(frame, ["name"])) == without_sections
 
 
+def test_numbers_outlive_lost_shuffle_output(spark, pairs):
+    numbered = ordering.number_rows(sliced(spark, pairs, F.rand()))
+    before = rows(numbered)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows(numbered) == before
+    assert "rangepartitioning" not in final_plan(numbered)
+
+
 def test_running_total(spark, pairs):
     totals = ordering.running_total(sliced(spark, pairs, "value"), "value")
     values = sorted(value for _, value in pairs)
