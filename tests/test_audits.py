@@ -5,7 +5,7 @@ import json
 import pytest
 
 from opslens.operators import access_keys, dns, firewall, fleet, repositories
-from opslens.operators.snapshots import current_items, item_changes, parse_documents
+from opslens.operators.snapshots import current_items, item_changes
 from opslens.plans import repository_rights
 from opslens.plans.dns_export import export_zones
 from opslens.plans.snapshot_load import load_snapshot, read_snapshot
@@ -72,7 +72,7 @@ def test_drift_compares_the_last_two_valid_fetches(spark):
         '{"name": "moved", "zone": "cut',
         {"name": "moved", "account_id": ""},
     ]
-    changes = item_changes(parse_documents(documents(spark, "monitor_client", *fetches)))
+    changes = item_changes(documents(spark, "monitor_client", *fetches))
     assert rows(changes) == [("monitor_client", ["moved"], 3, 5, ["zone", "account_id"])]
 
 

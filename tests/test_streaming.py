@@ -1,5 +1,6 @@
 """Streaming jobs under late rows, repeated rows, and batches that are run twice."""
 
+import os
 from datetime import date
 from functools import partial
 
@@ -66,6 +67,21 @@ def test_ingest_neither_loses_nor_doubles_lines(spark, tmp_path):
     ]
 
 
+def test_running_job_takes_up_files_of_any_age(spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", f"{tmp_path}/job"
+    write_log(inbox / "new.log", lb_line())
+    write_log(tmp_path / "restored.log", lb_line())
+    os.utime(tmp_path / "restored.log", (0, ARRIVAL.timestamp()))
+    job = lb_streams.ingest_lb_logs(stream_log_lines(spark, str(inbox)), folder, "100 milliseconds")
+    try:
+        job.processAllAvailable()
+        (tmp_path / "restored.log").rename(inbox / "restored.log")
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    assert read_result(spark, folder, LB_LOG).count() == 2
+
+
 def test_status_windows_count_late_lines_and_skip_repeated_ones(spark, run_waves):
     repeated = lb("05T07:04", statuses="404 404")
     waves = [repeated, repeated, lb("09T07:05")], [repeated, lb("05T07:00", statuses="503 -")]
