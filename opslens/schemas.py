@@ -4,8 +4,6 @@ Nothing is inferred from data, so an empty input has the same columns as a full
 is spent on reading file footers.
 """
 
-LINES = "source_file string, line string"
-
 LB_LOG = """
     log_year int, log_month int, log_day int, log_hour int, source_ip string, http_method string,
     domain_name string, scheme string, uri string, user_agent string, lb_status string,

@@ -15,6 +15,7 @@ from opslens.workspace import materialize_measuring
 
 WALK_BUDGET = 20_000
 FOLDERS_PER_TASK = 16
+MOST_WALKS_PER_CORE = 20
 FILES_PER_TASK = 20_000
 BYTES_PER_TASK = 256 * 2**20
 
@@ -39,7 +40,7 @@ def list_files(spark: SparkSession, roots: Sequence[str], budget: int = WALK_BUD
     is_folder = F.col("size_bytes").isNull()
     found, waiting = [], len(starts)
     while waiting:
-        tasks = max(min(waiting, cores), math.ceil(waiting / FOLDERS_PER_TASK))
+        tasks = min(waiting, cores + waiting // FOLDERS_PER_TASK, cores * MOST_WALKS_PER_CORE)
         entries = folders.repartition(tasks).mapInArrow(walk, _WALKED)
         walked, (waiting,) = materialize_measuring(entries, F.count_if(is_folder))
         found.append(walked.where(~is_folder))

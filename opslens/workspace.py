@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -47,12 +47,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_measuring(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
-    """Like :func:`materialize`, and also take some aggregates of the rows as they are written."""
-    observation = Observation()
-    named = [aggregate.alias(str(place)) for place, aggregate in enumerate(aggregates)]
-    stored = materialize(frame.observe(observation, *named))
-    return stored, list(observation.get.values())
+def materialize_measuring(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, Row]:
+    """Like :func:`materialize`, and also take some aggregates of the stored rows.
+
+    ``observe`` would save this small job, but it waits forever if a busy cluster drops its event.
+    """
+    stored = materialize(frame)
+    return stored, stored.agg(*aggregates).first()
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

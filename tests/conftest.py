@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -48,6 +49,14 @@ def hostile_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(hostile_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(hostile_dir).iterdir():
+        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
+    return str(folder)
+
+
 @pytest.fixture(scope="session", params=["sample", "hostile"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")

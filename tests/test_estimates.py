@@ -42,6 +42,11 @@ def large_dir(data_root):
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(params=["large", "hostile"])
+def any_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 def area_under_curve(labelled_scores):
     others = sorted(score for label, score in labelled_scores if not label)
     wins = [
@@ -59,11 +64,11 @@ def area_under_curve(labelled_scores):
     ],
     ids=["latencies", "durations", "sizes"],
 )
-def test_quantiles_are_values_of_about_the_right_rank(spark, large_dir, query, sql, fractions):
+def test_quantiles_are_values_of_about_the_right_rank(spark, any_dir, query, sql, fractions):
     groups = defaultdict(list)
-    for *key, value in sql_rows(large_dir, sql):
+    for *key, value in sql_rows(any_dir, sql):
         groups[tuple(key)].append(value)
-    for row, (key, values) in zip(rows(query(spark, large_dir)), groups.items(), strict=True):
+    for row, (key, values) in zip(rows(query(spark, any_dir)), groups.items(), strict=True):
         assert row[: len(key) + 1] == (*key, len(values))
         for fraction, estimate in zip(fractions, row[len(key) + 1 :], strict=False):
             below, up_to = bisect_left(values, estimate), bisect_right(values, estimate)
@@ -72,14 +77,14 @@ def test_quantiles_are_values_of_about_the_right_rank(spark, large_dir, query, s
             assert up_to >= (fraction - 0.002) * len(values)
 
 
-def test_distinct_clients_are_close(spark, large_dir):
+def test_distinct_clients_are_close(spark, any_dir):
     exact = sql_rows(
-        large_dir,
+        any_dir,
         f"""SELECT domain_name, make_date(log_year, log_month, log_day), count(*), list(source_ip)
         FROM lb_log WHERE log_year <> 1 AND {IS_REAL} GROUP BY ALL""",
     )
     clients = {(domain, day): set(addresses) for domain, day, _, addresses in exact}
-    estimates = rows(lb_table.approx_lb_distinct_clients(spark, large_dir))
+    estimates = rows(lb_table.approx_lb_distinct_clients(spark, any_dir))
     assert [row[:3] for row in estimates] == [row[:3] for row in exact]
     for domain, day, _, day_clients, week_clients in estimates:
         week = set().union(*(clients.get((domain, day - timedelta(age)), ()) for age in range(7)))

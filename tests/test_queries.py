@@ -6,7 +6,6 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from opslens.queries import equivalent_sql, named_queries
-from opslens.schemas import DATASETS
 from tests.support import assert_matches_sql
 
 QUERIES = named_queries()
@@ -39,14 +38,6 @@ def check_query(spark, name, data, data_dir):
         assert result.collect()
 
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for name, schema in DATASETS.items():
-        spark.createDataFrame([], schema).limit(0).write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
 def checks(request, spark, sample_dir, hostile_dir, empty_dir):
     """The selected checks, run a few at a time, since each mostly waits on Spark's planning."""

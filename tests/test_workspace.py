@@ -39,7 +39,7 @@ def test_local_session_gets_one_temporary_folder(tmp_path, monkeypatch):
 def test_measuring_while_storing(spark, size):
     frame = spark.range(10).limit(size)
     _, measures = workspace.materialize_measuring(frame, F.count("*"), F.max("id"))
-    assert measures == [size, size - 1 if size else None]
+    assert measures == (size, size - 1 if size else None)
 
 
 def test_settings_come_back_after_a_failure(spark):
