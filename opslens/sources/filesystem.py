@@ -57,6 +57,23 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create the folder {path}")
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that does not exist yet."""
+    filesystem, location = _resolve(spark, path)
+    stream = filesystem.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is still free."""
+    filesystem, location = _resolve(spark, path)
+    if exists(spark, new_path) or not filesystem.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 @contextmanager
 def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     """Give a block a new folder ``<prefix>.<random id>``, and remove it if the block succeeds.

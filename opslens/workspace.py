@@ -1,16 +1,26 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
 import atexit
+import io
 import shutil
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from pathlib import Path
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from opslens.sources.filesystem import own_folder, write_bytes
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_shipped_to: set[str] = set()
+_shipping = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -41,10 +51,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. The copy also has a true size,
     which Spark needs to choose join strategies inside iterative jobs.
     """
-    spark = frame.sparkSession
-    path = new_folder(spark, "step")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, new_folder(frame.sparkSession, "step"))
 
 
 def materialize_measuring(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, Row]:
@@ -56,6 +63,42 @@ def materialize_measuring(frame: DataFrame, *aggregates: Column) -> tuple[DataFr
     return stored, stored.agg(*aggregates).first()
 
 
+class Scratch:
+    """A block whose stored steps are removed when it ends, or sooner on request.
+
+    Whatever outlives the block must not read from them: pass it through :func:`materialize`.
+    """
+
+    def __init__(self) -> None:
+        self._steps: list[tuple[DataFrame, ExitStack]] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.release(*(stored for stored, _ in self._steps))
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for a step that only this block needs."""
+        spark = frame.sparkSession
+        with ExitStack() as removal:
+            path = removal.enter_context(own_folder(spark, f"{shared_folder(spark)}/scratch"))
+            stored = _store(frame, path)
+            self._steps.append((stored, removal.pop_all()))
+        return stored
+
+    def store_measuring(self, frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, Row]:
+        """Like :func:`materialize_measuring`, for a step that only this block needs."""
+        stored = self.store(frame)
+        return stored, stored.agg(*aggregates).first()
+
+    def release(self, *frames: DataFrame) -> None:
+        """Remove the files of steps that are superseded. Other frames are left alone."""
+        for stored, removal in self._steps:
+            if any(stored is frame for frame in frames):
+                removal.close()
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for a frame whose partitions and row order must be kept."""
     context = frame.sparkSession.sparkContext
@@ -92,3 +135,24 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, so that executors need not have it."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _shipping:
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        path = f"{new_folder(spark, package.name)}.zip"
+        write_bytes(spark, path, content.getvalue())
+        context.addPyFile(path)
+        _shipped_to.add(context.applicationId)
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opslens import workspace
+from opslens.sources.filesystem import exists
 from tests.support import rows
 
 
@@ -48,3 +49,19 @@ def test_settings_come_back_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), workspace.session_settings(spark, changed):
         raise ZeroDivisionError
     assert {name: spark.conf.get(name) for name in changed} == before
+
+
+def test_scratch_steps_go_when_released_or_when_the_block_ends(spark):
+    with workspace.Scratch() as scratch:
+        first, second = scratch.store(spark.range(3)), scratch.store(spark.range(2))
+        kept = workspace.materialize(second)
+        files = [frame.inputFiles()[0] for frame in (first, second, kept)]
+        scratch.release(first, kept)
+        assert [exists(spark, path) for path in files] == [False, True, True]
+    assert [exists(spark, path) for path in files] == [False, False, True]
+
+
+def test_package_is_shipped_once(spark):
+    workspace.ship_package(spark)
+    workspace.ship_package(spark)
+    assert sum("opslens-" in path for path in spark.sparkContext.listFiles) == 1
