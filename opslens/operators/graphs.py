@@ -1,16 +1,21 @@
 """Walks over graphs that are held as tables. None of them limits the length of a path.
 
 Every pass is stored in the shared folder, which keeps plans short and survives lost executors.
+A pass that is superseded is removed.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslens.functions.basics import or_else
 from opslens.operators.joins import lookup_join
-from opslens.workspace import materialize, materialize_measuring
+from opslens.workspace import Scratch, materialize
 
 JUMPS_PER_PASS = 3
+HOPS_PER_PASS = 4
+FRONTIERS_PER_FOLD = 4
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -24,17 +29,19 @@ def follow_chains(links: DataFrame) -> DataFrame:
     ended = F.col("ended")
     state = links.select("node", "target", _steps(1), F.lit(False).alias("ended"))
     ended_before = 0
-    while True:
-        moving = state.where(~ended)
-        for _ in range(JUMPS_PER_PASS):
-            moving = _jump(moving, state)
-        state, (nodes, ended_now) = materialize_measuring(
-            state.where(ended).unionByName(moving), F.count("*"), F.count_if(ended)
-        )
-        if ended_now in (nodes, ended_before):
-            known = (F.when(ended, F.col(name)).alias(name) for name in ("target", "hops"))
-            return state.select("node", *known)
-        ended_before = ended_now
+    with Scratch() as scratch:
+        while True:
+            earlier, moving = state, state.where(~ended)
+            for _ in range(JUMPS_PER_PASS):
+                moving = _jump(moving, state)
+            state, (nodes, ended_now) = scratch.store_measuring(
+                state.where(ended).unionByName(moving), F.count("*"), F.count_if(ended)
+            )
+            scratch.release(earlier)
+            if ended_now in (nodes, ended_before):
+                known = (F.when(ended, F.col(name)).alias(name) for name in ("target", "hops"))
+                return scratch.keep(state).select("node", *known)
+            ended_before = ended_now
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -78,15 +85,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node onto its smallest neighbour and contracts the trees that this forms. The nodes that
     still have an edge at least halve every two passes.
     """
-    remaining, merges = materialize(_high_to_low(edges)), []
-    while True:
-        hooks = remaining.groupBy("source").agg(F.min("target")).toDF("node", "target")
-        roots = follow_chains(hooks).select("node", F.col("target").alias("component"))
-        merges.append(roots)
-        contracted = _renamed(_renamed(remaining, "source", roots), "target", roots)
-        remaining, (edges_left,) = materialize_measuring(_high_to_low(contracted), F.count("*"))
-        if not edges_left:
-            break
+    with Scratch() as scratch:
+        remaining, edges_left, merges = scratch.store(_high_to_low(edges)), True, []
+        while edges_left:
+            hooks = remaining.groupBy("source").agg(F.min("target")).toDF("node", "target")
+            roots = follow_chains(hooks).select("node", F.col("target").alias("component"))
+            merges.append(roots)
+            earlier = remaining
+            contracted = _high_to_low(_renamed(_renamed(earlier, "source", roots), "target", roots))
+            remaining, (edges_left,) = scratch.store_measuring(contracted, F.count("*"))
+            scratch.release(earlier)
     components, *later_merges = merges
     for later in later_merges:
         components = _renamed(components, "component", later).unionByName(later)
@@ -114,18 +122,43 @@ def _extend(reached: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _relax(start: DataFrame, edges: DataFrame) -> DataFrame:
-    """Bellman-Ford search, in which only the nodes that just improved send offers."""
-    best, improved = start.withColumn("improved", F.lit(True)), True
-    while improved:
-        offers = _extend(best.where("improved"), edges).withColumn("improved", F.lit(True))
-        candidates = best.withColumn("improved", F.lit(False)).unionByName(offers)
-        # False sorts first, so an offer that only equals the known answer is no improvement.
-        winner = F.min(F.struct("hops", "origin", "improved")).alias("winner")
-        best, (improved,) = materialize_measuring(
-            candidates.groupBy("node").agg(winner).select("node", "winner.*"),
-            F.count_if("improved"),
-        )
-    return best.drop("improved")
+    """Bellman-Ford search. A pass goes several hops, and stores only the answers it improved.
+
+    Stored frontiers of equal age are folded together now and then, which keeps their number small.
+    """
+    with Scratch() as scratch:
+        latest = scratch.store(start.withColumn("is_open", F.lit(True)))
+        earlier, passes, still_open = [], 0, True
+        while still_open:
+            earlier.append(latest)
+            latest, (still_open,) = scratch.store_measuring(
+                _improvements(latest.where("is_open"), edges, earlier), F.count_if("is_open")
+            )
+            passes = age = passes + 1
+            while age % FRONTIERS_PER_FOLD == 0:
+                gathered, age = earlier[-FRONTIERS_PER_FOLD:], age // FRONTIERS_PER_FOLD
+                earlier[-FRONTIERS_PER_FOLD:] = [scratch.store(_nearest(gathered))]
+                scratch.release(*gathered)
+        return materialize(_nearest([*earlier, latest]).drop("is_open"))
+
+
+def _improvements(frontier: DataFrame, edges: DataFrame, known: list[DataFrame]) -> DataFrame:
+    """The offers that beat all known answers. Those of the last hop have yet to be passed on."""
+    offers = []
+    for hop in range(1, HOPS_PER_PASS + 1):
+        is_open = F.lit(hop == HOPS_PER_PASS)
+        frontier = _nearest([_extend(frontier, edges).withColumn("is_open", is_open)])
+        offers.append(frontier)
+    answer = F.struct("hops", "origin")
+    answers = reduce(DataFrame.unionByName, known).select("node", answer).toDF("known", "answer")
+    is_no_better = (F.col("node") == F.col("known")) & (answer >= F.col("answer"))
+    return _nearest(offers).join(answers, is_no_better, "left_anti")
+
+
+def _nearest(offers: list[DataFrame]) -> DataFrame:
+    winner = F.min(F.struct("hops", "origin", "is_open")).alias("winner")
+    by_node = reduce(DataFrame.unionByName, offers).groupBy("node")
+    return by_node.agg(winner).select("node", "winner.*")
 
 
 def _high_to_low(edges: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from opslens.functions.lists import holds
 from opslens.functions.web import is_client_error, is_server_error, uri_path
 from opslens.operators.joins import lookup_join
 from opslens.operators.traffic import drop_probe_traffic
-from opslens.workspace import materialize, materialize_measuring
+from opslens.workspace import Scratch
 
 ID, NAME = "{id}", "{name}"
 
@@ -65,13 +65,17 @@ def path_templates(
     )
     segments = F.transform(F.split(F.regexp_replace("example_path", "/{2,}", "/"), "/"), _mask_id)
     with_ids = _merged(paths.withColumns({"segments": segments, "changed": F.lit(False)}))
-    routes, (total,) = materialize_measuring(with_ids, F.sum("requests"))
-    landmark_requests = landmark_share * (total or 0)
-    routes = materialize(_mask_names(routes, min_variants, landmark_requests, same_tail=True))
-    changed = True
-    while changed:
-        masked = _mask_names(routes, min_variants, landmark_requests, same_tail=False)
-        routes, (changed,) = materialize_measuring(masked, F.count_if("changed"))
+    with Scratch() as scratch:
+        routes, (total,) = scratch.store_measuring(with_ids, F.sum("requests"))
+        landmark_requests = landmark_share * (total or 0)
+        routes = scratch.store(_mask_names(routes, min_variants, landmark_requests, same_tail=True))
+        changed = True
+        while changed:
+            earlier = routes
+            masked = _mask_names(earlier, min_variants, landmark_requests, same_tail=False)
+            routes, (changed,) = scratch.store_measuring(masked, F.count_if("changed"))
+            scratch.release(earlier)
+        scratch.keep(routes)
     named = routes.select(
         F.array_join("segments", "/").alias("path_template"), *_COUNTS, "example_path"
     )

@@ -66,7 +66,7 @@ def materialize_measuring(frame: DataFrame, *aggregates: Column) -> tuple[DataFr
 class Scratch:
     """A block whose stored steps are removed when it ends, or sooner on request.
 
-    Whatever outlives the block must not read from them: pass it through :func:`materialize`.
+    Whatever outlives the block must not read from them, unless they are kept.
     """
 
     def __init__(self) -> None:
@@ -92,6 +92,13 @@ class Scratch:
         stored = self.store(frame)
         return stored, stored.agg(*aggregates).first()
 
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Let a step outlive the block."""
+        for stored, removal in self._steps:
+            if stored is frame:
+                removal.pop_all()
+        return frame
+
     def release(self, *frames: DataFrame) -> None:
         """Remove the files of steps that are superseded. Other frames are left alone."""
         for stored, removal in self._steps:

@@ -1,9 +1,13 @@
 """Graph walks against plain Python."""
 
+import os
 import random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from opslens import workspace
 from opslens.operators import graphs
 from tests.support import rows
 
@@ -47,6 +51,23 @@ def test_nearest_origins(spark, seed):
     )
 
 
+def test_long_ladder_stores_frontiers_and_releases_them(spark, monkeypatch):
+    written, store = {}, workspace._store
+
+    def store_and_count(frame, path):
+        stored = store(frame, path)
+        written[path] = pq.read_table(path).num_rows
+        return stored
+
+    monkeypatch.setattr(workspace, "_store", store_and_count)
+    edges = [(node, node // 2 * 2 + step) for node in range(400) for step in (2, 3)]
+    origins = spark.range(2).select(F.col("id").cast("int").alias("node"))
+    found = graphs.nearest_origins(spark.createDataFrame(edges, EDGES), origins)
+    assert rows(found) == [(node, node // 2, int(node == 1)) for node in range(402)]
+    assert sum(written.values()) < 5 * len(edges)
+    assert sum(map(os.path.exists, written)) <= 4
+
+
 @pytest.mark.parametrize("seed", range(2))
 def test_connected_components(spark, seed):
     path = random.Random(seed).sample(range(1_000, 1_200), 200)
