@@ -13,13 +13,17 @@ from opslens.workspace import materialize_measuring
 DAY_HOURS = 24
 WEEK_HOURS = 7 * DAY_HOURS
 
+# Variation beyond this multiple of a Poisson count's is taken for change, not for noise.
+MAX_DISPERSION = 1.5
 
-def traffic_forecast(log: DataFrame, hold_out: bool = True, memory_weeks: int = 4) -> DataFrame:
+
+def traffic_forecast(log: DataFrame, hold_out: bool = True, decay: float = 0.75) -> DataFrame:
     """Forecast a week of real requests, as ``hour_start, actual, predicted``.
 
     With ``hold_out``, that week is the log's last seven days and only the earlier ones are
     learned from, which shows how good the forecast is. Without, it is the week after the log.
-    The rhythm is that of the latest ``memory_weeks``. Under a week to learn from gives no rows.
+    All earlier weeks count, each ``decay`` times as much as the one after it. Under a week to
+    learn from gives no rows.
     """
     counts = count_requests(drop_probe_traffic(log.where(is_dated())), *LOG_DAY, "log_hour")
     hour = F.unix_date(log_date()).cast("bigint") * DAY_HOURS + F.col("log_hour")
@@ -30,61 +34,81 @@ def traffic_forecast(log: DataFrame, hold_out: bool = True, memory_weeks: int =
     )
     start, end = first - first % DAY_HOURS, last - last % DAY_HOURS + DAY_HOURS
     week_start = end - WEEK_HOURS if hold_out else end
-    known_hours = min(week_start - start, memory_weeks * WEEK_HOURS)
-    if known_hours < WEEK_HOURS:
-        known_hours = 0
-    hours = log.sparkSession.range(week_start - known_hours, week_start).toDF("hour")
-    history = hours.join(hourly, "hour", "left").fillna(0)
+    hours = WEEK_HOURS if week_start - start >= WEEK_HOURS else 0
+    slots = log.sparkSession.range(week_start, week_start + hours, numPartitions=1).toDF("hour")
+    history = _active_days(hourly.where(F.col("hour") < week_start))
+    known = slots.join(_weekly_slots(history, week_start, decay), "hour", "left")
 
-    week = _predict(_weekly_slots(history, week_start)).join(hourly, "hour", "left")
+    week = _predict(known.fillna({"latest": 0})).join(hourly, "hour", "left")
     actual = F.when(F.col("hour") < end, or_else("requests", 0))
     return week.select(
         slot_start("hour", HOUR).alias("hour_start"), actual.alias("actual"), "predicted"
     )
 
 
-def _weekly_slots(history: DataFrame, week_start: int) -> DataFrame:
-    """For each of the 168 hours from ``week_start`` on, what that hour of past weeks was like.
+def _active_days(hourly: DataFrame) -> DataFrame:
+    """All hours of the days that have a request. Other days are more likely gaps in the log."""
+    days = hourly.select(floor_div(F.col("hour"), DAY_HOURS).alias("day")).distinct()
+    first = F.col("day") * DAY_HOURS
+    hours = days.select(F.explode(F.sequence(first, first + DAY_HOURS - 1)).alias("hour"))
+    return hours.join(hourly, "hour", "left").fillna(0)
+
+
+def _weekly_slots(history: DataFrame, week_start: int, decay: float) -> DataFrame:
+    """For the hours from ``week_start`` on, what that hour of past weeks was like.
 
-    The ``typical`` count is a median, which ignores one-off spikes. It leaves out days without
-    any request, as those are more likely gaps in the log than a part of the rhythm.
+    ``latest`` is its count a week ago, and ``usual`` the weighted mean of those before, which is
+    worth so many ``weeks``. ``dispersion`` is the variance per request between the two adjacent
+    weeks that differ least, since a change of rhythm adds to that of the others.
     """
-    day_total = F.sum("requests").over(_same_day())
-    seen = history.withColumn("seen", F.when(day_total > 0, F.col("requests")))
-    target = F.pmod(F.col("hour") - week_start, WEEK_HOURS) + week_start
-    # A single week shows no variance, so the count is then taken to be Poisson.
-    variance = F.coalesce(F.var_samp("seen"), F.avg("seen"))
-    return seen.groupBy(target.alias("hour")).agg(
-        or_else(F.median("seen"), 0.0).alias("typical"),
-        F.try_divide(variance, F.count("seen")).alias("noise"),
-        F.max_by("requests", "hour").alias("latest"),
+    age, requests = F.col("age"), F.col("requests")
+    aged = history.select(
+        floor_div(week_start - 1 - F.col("hour"), WEEK_HOURS).alias("age"),
+        (F.pmod(F.col("hour") - week_start, WEEK_HOURS) + week_start).alias("hour"),
+        requests,
+    )
+    adjacent = F.lag(requests).over(Window.partitionBy("hour").orderBy(age))
+    compared = aged.withColumn(
+        "spread", F.try_divide((requests - adjacent) ** 2, requests + adjacent)
+    )
+    same_week = Window.partitionBy(age)
+    is_full_week = F.count("*").over(same_week) > WEEK_HOURS / 2
+    weight = F.when(age > 0, F.pow(decay, age))
+    return (
+        compared.withColumn("spread", F.when(is_full_week, F.avg("spread").over(same_week)))
+        .groupBy("hour")
+        .agg(
+            F.max(F.when(age == 0, requests)).alias("latest"),
+            F.try_divide(F.sum(weight * requests), F.sum(weight)).alias("usual"),
+            F.try_divide(F.sum(weight) ** 2, F.sum(weight**2)).alias("weeks"),
+            F.min("spread").alias("dispersion"),
+        )
     )
 
 
 def _predict(slots: DataFrame) -> DataFrame:
-    """Mix two estimates of each hour, and scale them to the level of the latest week.
+    """Start from the latest week, and move toward the usual rhythm as far as noise explains.
 
-    The typical count is noisy. The *smooth* one, its day's total times its hour's share of all
-    days, is steady but misses what is special to one hour of the week. They are mixed by how much
-    of their difference the noise explains, which is James-Stein shrinkage. All windows here are
-    over the 168 slots.
+    That is James-Stein shrinkage. It is judged for the hour itself, for its day and for its time
+    of day, and the most cautious verdict holds. So a peak that moved or a day that fell silent is
+    followed at once. All windows here are over the 168 slots.
     """
     week, same_hour = Window.partitionBy(), Window.partitionBy(F.pmod("hour", DAY_HOURS))
-    typical, smooth = F.col("typical"), F.col("smooth")
-    day_total, week_total = F.sum(typical).over(_same_day()), F.sum(typical).over(week)
-    shaped = slots.withColumns(
-        {
-            "smooth": F.try_divide(day_total * F.sum(typical).over(same_hour), week_total),
-            "day_level": F.try_divide(F.sum("latest").over(_same_day()), day_total),
-            "week_level": F.try_divide(F.sum("latest").over(week), week_total),
-        }
+    latest, usual, weeks = F.col("latest"), F.col("usual"), F.col("weeks")
+    day_level = F.try_divide(F.sum(latest).over(_same_day()), F.sum(usual).over(_same_day()))
+    mean = (latest + weeks * usual) / (weeks + 1)
+    compared = (
+        slots.withColumn("day_level", day_level)
+        .withColumn("usual", usual * F.median("day_level").over(week))
+        .withColumn("surprise", F.try_divide((latest - usual) ** 2, mean))
+    )
+    noise = F.least(or_else(F.min("dispersion").over(week), 0.0), F.lit(MAX_DISPERSION))
+    surprise = F.greatest(
+        F.col("surprise") / 4, *(F.avg("surprise").over(w) for w in (_same_day(), same_hour))
     )
-    difference = F.median((typical - smooth) ** 2).over(week)
-    weight = F.least(F.lit(1.0), F.try_divide(F.median("noise").over(week), difference))
-    # A drop is followed at once, and a rise only if most days show it.
-    level = F.least("week_level", F.median("day_level").over(week))
-    predicted = or_else(level * (weight * smooth + (1 - weight) * typical), 0.0)
-    return shaped.select("hour", F.round(predicted, 3).alias("predicted"))
+    share = F.least(weeks / (weeks + 1), F.try_divide(noise, surprise))
+    predicted = latest + or_else(share * (usual - latest), 0.0)
+    return compared.select("hour", F.round(predicted, 3).alias("predicted"))
 
 
 def _same_day() -> WindowSpec:

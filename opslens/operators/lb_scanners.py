@@ -24,25 +24,55 @@ def scanner_scores(log: DataFrame) -> DataFrame:
 
     A quarter of the addresses is ``held_out`` of training, to measure the model on. The model is
     a logistic regression on statuses, methods, hours and the risk of the paths visited; agents
-    give only the label. If training lacks scanners or other clients, every score is 0.
+    give only the label. It must earn its place: unless it also ranks a third of the training
+    addresses, on which it was not fitted, better than their share of 404s does, that share is the
+    score. If training lacks scanners or other clients, every score is 0.
     """
     clients = materialize(_client_behaviour(log))
     training = clients.where(~F.col("held_out"))
-    features = _features()
-    score = F.lit(0.0)
-    if training.select("is_scanner").distinct().count() == 2:
-        examples = training.select(
-            array_to_vector(F.array(*features)).alias("features"),
-            F.col("is_scanner").cast("double").alias("label"),
-        )
-        model = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-5).fit(examples)
-        # Rounding removes the traces that the order of tasks leaves in the fitted numbers.
-        weights = [round(float(weight), 4) for weight in model.coefficients]
-        terms = (weight * feature for weight, feature in zip(weights, features, strict=True))
-        score = 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, 4)))))
+    is_validation = md5_number("source_ip", 1) < 8
+    kinds = training.select("is_scanner", is_validation).distinct().collect()
+    score = _not_found_share() if len({label for label, _ in kinds}) == 2 else F.lit(0.0)
+    if len(kinds) == 4:
+        learned = _fit(training.where(~is_validation))
+        if all(
+            _area_under_curve(part, learned) > _area_under_curve(part, score)
+            for part in (training.where(is_validation), training)
+        ):
+            score = learned
     return clients.select("source_ip", "is_scanner", "held_out", score.alias("score"))
 
 
+def _fit(clients: DataFrame) -> Column:
+    """The score of a model that is fitted on these clients."""
+    features = _features()
+    examples = clients.select(
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col("is_scanner").cast("double").alias("label"),
+    )
+    model = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-5).fit(examples)
+    # Rounding removes the traces that the order of tasks leaves in the fitted numbers.
+    weights = [round(float(weight), 4) for weight in model.coefficients]
+    terms = (weight * feature for weight, feature in zip(weights, features, strict=True))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, 4)))))
+
+
+def _area_under_curve(clients: DataFrame, score: Column) -> float:
+    """How often a scanner outranks another client, from at most 10,001 levels of the score."""
+    levels = clients.groupBy(F.round(score, 4)).agg(
+        F.count_if("is_scanner"), F.count_if(~F.col("is_scanner"))
+    )
+    wins = all_scanners = others_below = 0
+    for _, scanners, others in sorted(levels.collect()):
+        wins += scanners * (others_below + others / 2)
+        all_scanners, others_below = all_scanners + scanners, others_below + others
+    return wins / (all_scanners * others_below)
+
+
+def _not_found_share() -> Column:
+    return F.col("not_found") / F.col("requests")
+
+
 def _signs() -> dict[str, Column]:
     """What a single request can show."""
     return {
@@ -56,6 +86,7 @@ def _signs() -> dict[str, Column]:
 def _features() -> list[Column]:
     requests = F.col("requests")
     return [
+        _not_found_share(),
         *(F.col(sign) / (requests + PRIOR_REQUESTS) for sign in _signs()),
         F.col("total_risk") / requests / _RISK_UNITS,
         F.col("top_risk") / _RISK_UNITS,

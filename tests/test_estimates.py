@@ -6,6 +6,7 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,6 +133,41 @@ def test_forecast_on_the_sample(spark, sample_dir):
     assert_forecast_beats_repeating_last_week(spark, sample_dir)
 
 
+def hourly_log(spark, counts):
+    """A log with so many requests in each hour from the start of 2024."""
+    times = (utc("2024-01-01") + timedelta(hours=hour) for hour in range(len(counts)))
+    hours = [
+        (*lb_row(log_month=time.month, log_day=time.day, log_hour=time.hour), int(count))
+        for time, count in zip(times, counts, strict=True)
+    ]
+    table = spark.createDataFrame(hours, f"{LB_LOG}, count int")
+    return table.withColumn("count", F.explode(F.array_repeat(F.lit(0), "count")))
+
+
+# Weeks of traffic, and its rate by day and hour.
+RHYTHMS = {
+    "moved peak": (4, lambda day, hour: 20 + 100 * (0 <= hour - (9 if day < 14 else 18) <= 3)),
+    "silent weekday": (4, lambda day, hour: 0 if day >= 14 and day % 7 == 3 else 50),
+    "level shift": (4, lambda day, hour: 20 if day < 14 else 45),
+    "twelve weeks": (12, lambda day, hour: 5 + hour + day / 10),
+}
+
+
+@pytest.mark.parametrize("rhythm", RHYTHMS)
+def test_forecast_follows_a_change_of_rhythm(spark, rhythm):
+    weeks, rate = RHYTHMS[rhythm]
+    counts = np.random.default_rng(1).poisson([rate(*divmod(n, 24)) for n in range(168 * weeks)])
+    _, actual, predicted = zip(*rows(traffic_forecast(hourly_log(spark, counts))), strict=True)
+    assert math.dist(actual, predicted) <= 1.05 * math.dist(actual, counts[-336:-168])
+
+
+def test_oldest_week_has_a_say_in_the_forecast(spark):
+    counts = np.random.default_rng(2).poisson(10, 12 * 168)
+    forecast = rows(traffic_forecast(hourly_log(spark, counts)))
+    counts[5] += 10
+    assert rows(traffic_forecast(hourly_log(spark, counts)))[5] != forecast[5]
+
+
 def test_forecast_ignores_the_silence_after_a_stray_early_date(spark, large_dir):
     log = read_lb_log(spark, large_dir)
     stray = spark.createDataFrame([lb_row(log_year=1970)], LB_LOG)
@@ -169,6 +205,21 @@ def test_scanner_scores_beat_the_share_of_404s(spark, large_dir):
     assert area_under_curve(learned) > area_under_curve(plain)
 
 
+def test_scanners_with_a_single_404_rank_first(spark):
+    def requests(client):
+        if client % 6 == 0:
+            return [("ZmEu", "404")]
+        return [("Browser", s) for s in (["404", "200"] * 8 if client % 2 else ["200"] * 6)]
+
+    log = [
+        lb_row(source_ip=f"c{client}", uri=f"/{client}/{n}", user_agent=agent, lb_status=status)
+        for client in range(900)
+        for n, (agent, status) in enumerate(requests(client))
+    ]
+    scored = scanner_scores(spark.createDataFrame(log, LB_LOG)).where("held_out")
+    assert area_under_curve(rows(scored, "is_scanner", "score")) == 1
+
+
 def test_scanner_scores_do_not_see_held_out_labels(spark, large_dir):
     log = read_lb_log(spark, large_dir)
     agent = F.when(F.md5("source_ip") < "4", "ZmEu").otherwise(F.col("user_agent"))
