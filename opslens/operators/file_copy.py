@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslens.sources import file_tasks
-from opslens.sources.filesystem import make_folder, qualified
+from opslens.sources.filesystem import is_folder, make_folder, qualified
 from opslens.sources.listing import FileWork
 
 
@@ -16,7 +16,8 @@ def copy_files(files: DataFrame, source: str, target: str) -> int:
     source, target = qualified(spark, source), qualified(spark, target)
     if f"{source}/".startswith(f"{target}/") or f"{target}/".startswith(f"{source}/"):
         raise ValueError(f"the trees {source} and {target} overlap")
-    make_folder(spark, target)
+    if is_folder(spark, source):
+        make_folder(spark, target)
     copy = partial(file_tasks.copy_files, source=source, target=target)
     return _dealt(files).mapInArrow(copy, "rel_path string").count()
 
@@ -41,4 +42,4 @@ def verify_copy(source_digests: DataFrame, target_digests: DataFrame) -> DataFra
 
 
 def _dealt(files: DataFrame) -> DataFrame:
-    return files.select("rel_path").repartition(FileWork.of(files).tasks())
+    return FileWork.of(files).deal(files).select("rel_path")

@@ -52,12 +52,13 @@ def analyze_cdn_logs(
     return cdn_report(fold_case(log) if ignore_case else log, report_path, mode)
 
 
-def load_cdn_lines(lines: DataFrame, table: Table, rejected_path: str | None = None) -> None:
+def load_cdn_lines(
+    lines: DataFrame, table: Table, rejected_path: str | None = None, regroup: bool = False
+) -> None:
     """Append the well-formed lines to the usage table, and the others to ``rejected_path``."""
     columns = StructType.fromDDL(CDN_LOG).names
-    write_screened(
-        as_stored(cdn_screen(lines)), table, columns, rejected_path, partition_by=LOG_DAY
-    )
+    screened = as_stored(cdn_screen(lines))
+    write_screened(screened, table, columns, rejected_path, "append", LOG_DAY, regroup)
 
 
 def cdn_report(log: DataFrame, path: str, mode: str = "error") -> DataFrame:

@@ -20,7 +20,7 @@ from opslens.sinks.ledger import FILES_PER_BATCH, LedgeredOutput
 from opslens.sinks.partitions import merge_partitions
 from opslens.sinks.reports import Heading, require_writable, text_fields, write_ranked_sections
 from opslens.sinks.tables import write_screened
-from opslens.sources.lines import list_log_files, read_text_files, scan_log_lines, union_log_sources
+from opslens.sources.lines import list_log_files, read_text_files, scan_log_lines
 from opslens.sources.tables import Table, read_table
 
 # The caption of each column in the CSV report.
@@ -73,31 +73,49 @@ def analyze_lb_logs(
 
 
 def load_lb_logs(
-    spark: SparkSession, sources: Sequence[str], table: Table, rejected_path: str | None = None
+    spark: SparkSession,
+    sources: Sequence[str],
+    table: Table,
+    rejected_path: str | None = None,
+    regroup: bool = False,
 ) -> None:
     """Append the well-formed lines of files, folders or prefixes to the request table.
 
     Loading a file twice doubles its rows; :func:`load_new_lb_logs` keeps track of files.
+    ``regroup`` shuffles the rows by day, which gives fewer files when the sources are tiny.
     """
-    lines = union_log_sources(*(scan_log_lines(spark, source) for source in sources))
+    lines = scan_log_lines(spark, *sources)
     columns = StructType.fromDDL(LB_LOG).names
-    write_screened(as_stored(lb_screen(lines)), table, columns, rejected_path, partition_by=LOG_DAY)
+    screened = as_stored(lb_screen(lines))
+    write_screened(screened, table, columns, rejected_path, "append", LOG_DAY, regroup)
 
 
 def load_new_lb_logs(
     spark: SparkSession, inbox: str, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> LedgeredOutput:
     """Load the files below ``inbox`` that no earlier run has loaded into ``folder``."""
+    files = list_log_files(spark, [inbox], root=inbox)
+    return load_listed_lb_logs(files, inbox, folder, files_per_batch)
+
 
-    def screen(files: DataFrame) -> DataFrame:
-        paths = [file.path for file in files.select("path").take(files_per_batch)]
-        return as_stored(lb_screen(read_text_files(spark, paths, root=inbox)))
+def load_listed_lb_logs(
+    files: DataFrame, inbox: str, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> LedgeredOutput:
+    """Like :func:`load_new_lb_logs`, for a listing of some files below ``inbox``."""
+
+    def screen(batch: DataFrame) -> DataFrame:
+        return as_stored(lb_screen(read_text_files(batch, root=inbox)))
 
-    output = LedgeredOutput(spark, folder, f"{LB_LOG}, source_file string")
-    output.run(list_log_files(spark, [inbox], root=inbox), screen, files_per_batch)
+    output = loaded_lb_logs(files.sparkSession, folder)
+    output.run(files, screen, files_per_batch)
     return output
 
 
+def loaded_lb_logs(spark: SparkSession, folder: str) -> LedgeredOutput:
+    """What incremental loads have put in a folder."""
+    return LedgeredOutput(spark, folder, f"{LB_LOG}, source_file string")
+
+
 def lb_report(log: DataFrame, path: str, mode: str = "error") -> DataFrame:
     """Write the standard report as one sectioned CSV and return its rows."""
     key_counts = F.lit([len(section.keys) for section in SECTIONS])

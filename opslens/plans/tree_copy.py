@@ -1,12 +1,14 @@
 """Copying a tree of files and proving by checksums that it arrived."""
 
 import logging
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.operators.file_copy import copy_files, file_digests, verify_copy
+from opslens.sources.filesystem import is_folder
 from opslens.sources.listing import list_files
 from opslens.workspace import materialize_measuring
 
@@ -22,16 +24,26 @@ class CopyCheck:
 
 
 def copy_tree(spark: SparkSession, source: str, target: str) -> CopyCheck:
-    """Copy every file below ``source`` to ``target``, which is created if absent, and check it."""
-    copy_files(list_files(spark, [source]), source, target)
+    """Copy every file below ``source`` to ``target``, which is created if absent, and check it.
+
+    A single file is copied to ``target``, or into it if that is a folder.
+    """
+    copy_files(list_files(spark, [source]), source, _destination(spark, source, target))
     return check_tree(spark, source, target)
 
 
 def check_tree(spark: SparkSession, source: str, target: str) -> CopyCheck:
     """Compare the stored files of two trees by relative path and MD5."""
-    digests = (file_digests(list_files(spark, [root]), root) for root in (source, target))
+    roots = source, _destination(spark, source, target)
+    digests = (file_digests(list_files(spark, [root]), root) for root in roots)
     verdicts, (files, faults) = materialize_measuring(
         verify_copy(*digests), F.count("*"), F.count_if(F.col("verdict") != "match")
     )
     logger.info("%d of %d files of %s are missing or differ in %s", faults, files, source, target)
     return CopyCheck(verdicts, intact=faults == 0)
+
+
+def _destination(spark: SparkSession, source: str, target: str) -> str:
+    if is_folder(spark, target) and not is_folder(spark, source):
+        return posixpath.join(target, posixpath.basename(source))
+    return target

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from opslens.operators.ordering import number_rows, sort_into_slices
 from opslens.operators.screening import REJECTED
 from opslens.sinks.tables import write_screened, write_table
 from opslens.sources.filesystem import child_names, is_committed, make_folder
 from opslens.sources.tables import read_table
-from opslens.workspace import materialize_measuring
+from opslens.workspace import Scratch
 
 logger = logging.getLogger(__name__)
 
@@ -59,14 +60,19 @@ class LedgeredOutput:
         batch by batch, so a stop costs at most one batch of work.
         """
         run_no = len(child_names(self.spark, f"{self.folder}/runs")) + 1
-        count = files_per_batch
-        while count == files_per_batch:
+        with Scratch() as scratch:
             new = files.join(self.ledger(), "source_file", "left_anti")
-            first = new.orderBy("source_file").limit(files_per_batch)
-            batch, (count,) = materialize_measuring(first, F.count("*"))
-            if count:
+            pending, (count,) = scratch.store_measuring(new, F.count("*"))
+            batches = [pending] if count else []
+            if count > files_per_batch:
+                numbered = scratch.store(number_rows(sort_into_slices(pending, "source_file")))
+                batches = (
+                    numbered.where(F.col("row_no").between(done + 1, done + files_per_batch))
+                    for done in range(0, count, files_per_batch)
+                )
+            for batch in batches:
                 self._write_batch(run_no, batch, screen(batch))
-            logger.info("run %d finished %d new files in %s", run_no, count, self.folder)
+        logger.info("run %d finished %d new files in %s", run_no, count, self.folder)
         make_folder(self.spark, f"{self.folder}/runs/{run_no}")
 
     def _write_batch(self, run_no: int, files: DataFrame, screened: DataFrame) -> None:

@@ -8,23 +8,27 @@ from pyspark.sql import DataFrame
 
 from opslens.operators.screening import accepted, rejected
 from opslens.sources.tables import CatalogTable, JdbcTable, Table, file_format, read_table
-from opslens.workspace import cached
 
 CONCURRENT_WRITES = 6
 
 
 def write_table(
-    frame: DataFrame, table: Table, mode: str = "append", partition_by: Sequence[str] = ()
+    frame: DataFrame,
+    table: Table,
+    mode: str = "append",
+    partition_by: Sequence[str] = (),
+    regroup: bool = True,
 ) -> None:
     """Write rows to a table, which is created with the frame's schema if it is absent.
 
-    Rows are rebalanced on the partition columns first. That gives each small partition one file
-    and splits a large one among many tasks. A database table has no partitions.
+    With ``regroup``, rows are first rebalanced on the partition columns. That gives each small
+    partition one file and splits a large one among many tasks, at the price of a shuffle. A
+    database table has no partitions.
     """
     if isinstance(table, JdbcTable):
         frame.write.jdbc(table.url, table.name, mode, dict(table.options))
         return
-    if partition_by:
+    if partition_by and regroup:
         frame = frame.hint("rebalance", *partition_by)
     writer = frame.write.mode(mode).partitionBy(*partition_by)
     if isinstance(table, CatalogTable):
@@ -61,12 +65,13 @@ def write_screened(
     rejected_path: str | None,
     mode: str = "append",
     partition_by: Sequence[str] = (),
+    regroup: bool = False,
 ) -> None:
-    """Write the accepted rows to a table and the rejected lines aside, parsing each line once."""
-    if rejected_path is None:
-        write_table(accepted(screened).select(*columns), table, mode, partition_by)
-        return
-    needed = dict.fromkeys(["source_file", "rejected_line", "reason", *columns])
-    with cached(screened.select(*needed)) as parsed:
-        write_table(accepted(parsed).select(*columns), table, mode, partition_by)
-        write_table(rejected(parsed).hint("rebalance"), rejected_path, mode)
+    """Write the accepted rows to a table and the rejected lines aside.
+
+    The rejected lines come from a second scan, which extracts no fields, so nothing is cached. A
+    log file holds about one day, so its rows need no regrouping unless the files are tiny.
+    """
+    write_table(accepted(screened).select(*columns), table, mode, partition_by, regroup)
+    if rejected_path is not None:
+        write_table(rejected(screened).hint("rebalance"), rejected_path, mode)

@@ -7,12 +7,14 @@ module is pickled by value, so executors need ``pyarrow`` but not this package.
 
 import hashlib
 import io
+import os
 import posixpath
 import re
 import shutil
 import sys
 from collections import deque
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +25,7 @@ BLOCK_BYTES = 4 * 2**20
 
 # A listing call costs about as much as this many entries of its answer.
 ENTRIES_PER_CALL = 100
+ENTRIES_PER_BATCH = 10_000
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -56,39 +59,39 @@ def gunzip_lines(batches: Batches) -> Batches:
         filesystem, path = locate(uri)
         try:
             with io.BufferedReader(filesystem.open_input_stream(path, "gzip")) as stream:
-                while block := stream.read(BLOCK_BYTES):
-                    whole_lines = (block + stream.readline()).removesuffix(b"\n")
-                    lines = pc.split_pattern(pa.array([whole_lines]), b"\n").flatten()
-                    names = pa.repeat(source_file, len(lines))
-                    yield pa.record_batch({"source_file": names, "line": lines})
+                yield from _lines(stream, source_file)
         except OSError as error:
             raise OSError(f"cannot read {uri} as gzip: {error}") from error
 
 
-def walk_folders(batches: Batches, budget: int) -> Batches:
-    """``(root, rel_path)`` of folders to ``(root, rel_path, size_bytes, modified_micros)``.
+def text_lines(batches: Batches) -> Batches:
+    """``(path, source_file, start, stop)`` to the ``(source_file, line)`` that start in the range.
 
-    Each folder is walked breadth-first until about ``budget`` entries have been seen. Folders
-    not reached by then come back with a null size, for other tasks to take over.
+    Without a range the whole file is read, and decompressed as its extension says.
     """
-    for root, start in rows_of(batches):
-        filesystem, base = locate(root)
-        base = base.rstrip("/") + "/"
-        waiting, spent = deque([start]), 0
-        while waiting and spent < budget:
-            entries = filesystem.get_file_info(fs.FileSelector(base + waiting.popleft()))
-            spent += ENTRIES_PER_CALL + len(entries)
-            waiting.extend(
-                entry.path[len(base) :] for entry in entries if entry.type == fs.FileType.Directory
-            )
-            files = [entry for entry in entries if entry.is_file]
-            yield _listing_batch(
-                root,
-                [entry.path[len(base) :] for entry in files],
-                [entry.size for entry in files],
-                [entry.mtime_ns // 1000 for entry in files],
-            )
-        yield _listing_batch(root, list(waiting), [None] * len(waiting), [None] * len(waiting))
+    for uri, source_file, start, stop in rows_of(batches):
+        filesystem, path = locate(uri)
+        opener = filesystem.open_input_stream if start is None else filesystem.open_input_file
+        with io.BufferedReader(opener(path)) as stream:
+            if start:
+                stream.seek(start - 1)
+                start += len(stream.readline()) - 1
+            yield from _lines(stream, source_file, sys.maxsize if start is None else stop - start)
+
+
+def walk_folders(batches: Batches, budget: int, recursive: bool = True) -> Batches:
+    """``(root, rel_path)`` of beginnings to ``(root, rel_path, size_bytes, modified_micros)``.
+
+    A beginning is a folder with its slash, or nothing, and then any prefix of the wanted names.
+    Each is walked breadth-first until about ``budget`` entries have been seen. Folders not reached
+    by then come back with a null size, for other tasks to take over. A root that is a file gives
+    one row, with an empty ``rel_path``.
+    """
+    found = (row for task in rows_of(batches) for row in _walk(*task, budget, recursive))
+    types = pa.string(), pa.string(), pa.int64(), pa.int64()
+    for rows in batched(found, ENTRIES_PER_BATCH):
+        columns = list(map(pa.array, zip(*rows, strict=True), types))
+        yield pa.record_batch(columns, ["root", "rel_path", "size_bytes", "modified_micros"])
 
 
 def digest_files(batches: Batches, root: str) -> Batches:
@@ -97,7 +100,7 @@ def digest_files(batches: Batches, root: str) -> Batches:
 
     def digest(rel_path: str) -> str:
         md5 = hashlib.md5(usedforsecurity=False)
-        with filesystem.open_input_stream(f"{base}/{rel_path}", compression=None) as stream:
+        with filesystem.open_input_stream(_join(base, rel_path), compression=None) as stream:
             while block := stream.read(BLOCK_BYTES):
                 md5.update(block)
         return md5.hexdigest()
@@ -113,26 +116,64 @@ def copy_files(batches: Batches, source: str, target: str) -> Batches:
     target_fs, target_base = locate(target)
     for batch in batches:
         rel_paths = batch["rel_path"].to_pylist()
-        for folder in {posixpath.dirname(f"{target_base}/{name}") for name in rel_paths}:
+        for folder in {posixpath.dirname(_join(target_base, name)) for name in rel_paths}:
             target_fs.create_dir(folder)
         for name in rel_paths:
             with (
-                source_fs.open_input_stream(f"{source_base}/{name}", compression=None) as reader,
-                target_fs.open_output_stream(f"{target_base}/{name}", compression=None) as writer,
+                source_fs.open_input_stream(_join(source_base, name), compression=None) as reader,
+                target_fs.open_output_stream(_join(target_base, name), compression=None) as writer,
             ):
                 shutil.copyfileobj(reader, writer, BLOCK_BYTES)
         yield batch
 
 
-def _listing_batch(root: str, rel_paths: list, sizes: list, times: list) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "root": pa.repeat(root, len(rel_paths)),
-            "rel_path": pa.array(rel_paths, pa.string()),
-            "size_bytes": pa.array(sizes, pa.int64()),
-            "modified_micros": pa.array(times, pa.int64()),
-        }
-    )
+def _join(base: str, rel_path: str) -> str:
+    return f"{base}/{rel_path}" if rel_path else base
+
+
+def _lines(stream: io.BufferedReader, source_file: str, limit: int = sys.maxsize) -> Batches:
+    """The lines that start within so many bytes."""
+    while limit > 0 and (block := stream.read(min(BLOCK_BYTES, limit))):
+        if not block.endswith(b"\n"):
+            block += stream.readline()
+        limit -= len(block)
+        lines = pc.split_pattern(pa.array([block.removesuffix(b"\n")]), b"\n").flatten()
+        yield pa.record_batch({"source_file": pa.repeat(source_file, len(lines)), "line": lines})
+
+
+def _walk(root: str, beginning: str, budget: int, recursive: bool) -> Iterator[tuple]:
+    filesystem, base = locate(root)
+    if not beginning and (info := filesystem.get_file_info(base)).is_file:
+        yield root, "", info.size, info.mtime_ns // 1000
+        return
+    base = base.rstrip("/") + "/"
+    waiting, spent = deque([beginning]), 0
+    while waiting and spent < budget:
+        folder, slash, prefix = waiting.popleft().rpartition("/")
+        spent += ENTRIES_PER_CALL
+        for name, size, micros in _entries(filesystem, base + folder, prefix):
+            spent += 1
+            if size is not None:
+                yield root, folder + slash + name, size, micros
+            elif (recursive or prefix) and spent < budget:
+                waiting.append(f"{folder}{slash}{name}/")
+            elif recursive or prefix:
+                yield root, f"{folder}{slash}{name}/", None, None
+    yield from ((root, folder, None, None) for folder in waiting)
+
+
+def _entries(filesystem: fs.FileSystem, folder: str, prefix: str) -> Iterator[tuple]:
+    """Name, size and time of files; subfolders have only a name. Mounted folders are streamed."""
+    if isinstance(filesystem, fs.LocalFileSystem):
+        paths = (entry.path for entry in os.scandir(folder) if entry.name.startswith(prefix))
+        pages = (filesystem.get_file_info(list(page)) for page in batched(paths, ENTRIES_PER_BATCH))
+    else:
+        pages = [filesystem.get_file_info(fs.FileSelector(folder))]
+    for entry in (entry for page in pages for entry in page if entry.base_name.startswith(prefix)):
+        if entry.is_file:
+            yield entry.base_name, entry.size, entry.mtime_ns // 1000
+        elif entry.type == fs.FileType.Directory:
+            yield entry.base_name, None, None
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

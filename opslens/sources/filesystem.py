@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.isDirectory(location)
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")
@@ -34,12 +40,18 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def paths_with_prefix(spark: SparkSession, prefix: str) -> list[str]:
+def paths_with_prefix(spark: SparkSession, prefix: str) -> Iterator[str]:
     """The files and folders whose name starts with the last part of the prefix."""
     filesystem, location = _resolve(spark, qualified(spark, prefix))
     starts_alike = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{location.getName()}*")
     found = filesystem.listStatus(location.getParent(), starts_alike)
-    return [status.getPath().toString() for status in found]
+    return (status.getPath().toString() for status in found)
+
+
+def paths_matching(spark: SparkSession, glob: str) -> list[str]:
+    """The files and folders that fit a pattern."""
+    filesystem, pattern = _resolve(spark, glob)
+    return [status.getPath().toString() for status in filesystem.globStatus(pattern) or ()]
 
 
 def reads_from(frame: DataFrame, folder: str) -> bool:

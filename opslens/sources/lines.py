@@ -1,8 +1,11 @@
 """Log files as rows of ``source_file, line``.
 
 A *source* is one file, a folder, a glob, or a prefix of names such as ``logs/2024-03-2``.
-``source_file`` is the file's full path, or its path below ``root`` if a root is given. As
-everywhere in Spark, files whose name starts with ``_`` or ``.`` are markers and are not read.
+``source_file`` is the file's full path, or its path below ``root`` if a root is given.
+
+A file is read whatever its name, unless it is one of the markers that Hadoop's writers leave.
+Spark's own reader skips paths with a part that starts with ``_`` or ``.``, and fails on local names
+with a colon. Such *awkward* files are found by the executors and read there, by ranges of bytes.
 """
 
 import re
@@ -15,27 +18,31 @@ from pyspark.sql import functions as F
 
 from opslens.sources import file_tasks
 from opslens.sources.datasets import file_stream
-from opslens.sources.filesystem import exists, paths_with_prefix, qualified
-from opslens.sources.listing import FileWork
+from opslens.sources.filesystem import exists, paths_matching, paths_with_prefix, qualified
+from opslens.sources.listing import SMALL_FILE_BYTES, FileWork, list_prefixes
 
 # Log text shrinks about tenfold, so this much gzip is as much work as an ordinary file split.
 GZIP_BYTES_PER_TASK = 16 * 2**20
-SMALL_GZIP_BYTES = 2**20
+TEXT_BYTES_PER_TASK = 128 * 2**20
 
+_MARKER = r"/(_SUCCESS\z|_temporary/|_spark_metadata/|\.[^/]*\.crc\z)|\._COPYING_\z"
+_AWKWARD = r"/[._]|:[^/]*\z"
+_COMPRESSED = r"\.(gz|bz2|zst)\z"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def scan_log_lines(
     spark: SparkSession,
-    source: str,
-    *,
+    *sources: str,
     recursive: bool = True,
     name_glob: str = "*",
     root: str | None = None,
 ) -> DataFrame:
-    """The lines of a source's text files. Large files are split among tasks."""
+    """The lines of the text files of one or more sources. Large files are split among tasks."""
+    files = list_log_files(spark, sources, recursive=recursive, name_glob=name_glob, root=root)
     reader = spark.read.options(recursiveFileLookup=recursive, pathGlobFilter=name_glob)
-    return _text_as_lines(reader.text(_paths_of(spark, source), lineSep="\n"), root)
+    texts = [reader.text(_paths_of(spark, source), lineSep="\n") for source in sources]
+    return _with_awkward_files(texts, files, root)
 
 
 def scan_gzip_lines(
@@ -70,11 +77,14 @@ def scan_lines_by_name(
 def stream_log_lines(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The lines of the text files that appear anywhere below a folder, as a stream."""
+    """The lines of the text files that appear anywhere below a folder, as a stream.
+
+    Awkward files cannot be part of a stream. A job takes them up from :func:`awkward_files`.
+    """
     reader = file_stream(spark)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _text_as_lines(reader.text(_literal(folder), lineSep="\n"), folder)
+    return _text_as_lines(_without_awkward(reader.text(_literal(folder), lineSep="\n")), folder)
 
 
 def union_log_sources(*sources: DataFrame) -> DataFrame:
@@ -99,22 +109,28 @@ def list_log_files(
     root: str | None = None,
 ) -> DataFrame:
     """``path, source_file, size_bytes`` of the non-empty files of the sources."""
-    reader = spark.read.format("binaryFile").options(
-        recursiveFileLookup=recursive, pathGlobFilter=name_glob
-    )
-    files = union_log_sources(*(reader.load(_paths_of(spark, source)) for source in sources))
-    return files.select(
-        "path",
-        _below(spark, F.col("path"), root).alias("source_file"),
-        F.col("length").alias("size_bytes"),
+    starts = [start for source in sources for start in _starts_of(spark, source)]
+    rel_path = F.nullif("rel_path", F.lit(""))
+    path = F.concat_ws("/", F.rtrim("root", F.lit("/")), rel_path)
+    is_marker = F.concat(F.lit("/"), "rel_path").rlike(_MARKER)
+    is_wanted = F.substring_index(path, "/", -1).rlike(_glob_as_pattern(name_glob))
+    return (
+        list_prefixes(spark, starts, recursive=recursive)
+        .where((F.col("size_bytes") > 0) & is_wanted & ~is_marker)
+        .select(path.alias("path"), _below(spark, path, root).alias("source_file"), "size_bytes")
     )
 
 
-def read_text_files(
-    spark: SparkSession, paths: Sequence[str], root: str | None = None
-) -> DataFrame:
-    """The lines of exactly these text files."""
-    return _text_as_lines(spark.read.text([_literal(path) for path in paths], lineSep="\n"), root)
+def awkward_files(files: DataFrame) -> DataFrame:
+    """The part of a listing that Spark's own reader would skip or fail on."""
+    return files.where(F.col("path").rlike(_AWKWARD))
+
+
+def read_text_files(files: DataFrame, root: str | None = None) -> DataFrame:
+    """The lines of the files in a short listing, whose paths are collected for Spark's reader."""
+    ordinary = files.where(~F.col("path").rlike(_AWKWARD)).select("path").collect()
+    text = files.sparkSession.read.text([_literal(path) for (path,) in ordinary], lineSep="\n")
+    return _with_awkward_files([text], files, root)
 
 
 def read_gzip_files(files: DataFrame) -> DataFrame:
@@ -125,11 +141,11 @@ def read_gzip_files(files: DataFrame) -> DataFrame:
     """
 
     def gunzip(chosen: DataFrame) -> DataFrame:
-        dealt = chosen.repartition(work.tasks(GZIP_BYTES_PER_TASK)).select("path", "source_file")
+        dealt = work.deal(chosen, GZIP_BYTES_PER_TASK).select("path", "source_file")
         return dealt.mapInArrow(file_tasks.gunzip_lines, "source_file string, line binary")
 
     work = FileWork.of(files)
-    fair_share = max(work.total_bytes / work.cores, SMALL_GZIP_BYTES)
+    fair_share = max(work.total_bytes / work.cores, SMALL_FILE_BYTES)
     is_large = F.col("size_bytes") > fair_share
     lines = gunzip(files.where(~is_large))
     if work.largest_bytes > fair_share:
@@ -137,6 +153,29 @@ def read_gzip_files(files: DataFrame) -> DataFrame:
     return lines.withColumn("line", _clean_line(F.col("line").cast("string")))
 
 
+def _with_awkward_files(texts: list[DataFrame], files: DataFrame, root: str | None) -> DataFrame:
+    """The lines of Spark's scans, and those of the listed files that it cannot scan."""
+    awkward = awkward_files(files)
+    if awkward.isEmpty():
+        return union_log_sources(*(_text_as_lines(text, root) for text in texts))
+    starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(TEXT_BYTES_PER_TASK))
+    start = F.explode_outer(F.when(~F.col("path").rlike(_COMPRESSED), starts))
+    work = FileWork.of(awkward)
+    lines = (
+        awkward.select("path", "source_file", start.alias("start"))
+        .withColumn("stop", F.col("start") + TEXT_BYTES_PER_TASK)
+        .repartition(work.tasks() + work.total_bytes // TEXT_BYTES_PER_TASK)
+        .mapInArrow(file_tasks.text_lines, "source_file string, line binary")
+        .withColumn("line", _clean_line(F.col("line").cast("string")))
+    )
+    return union_log_sources(lines, *(_text_as_lines(_without_awkward(t), root) for t in texts))
+
+
+def _without_awkward(text: DataFrame) -> DataFrame:
+    """Spark applies this filter to its list of files, so it never opens the others."""
+    return text.where(~F.col("_metadata.file_path").rlike(_AWKWARD))
+
+
 def _text_as_lines(text: DataFrame, root: str | None) -> DataFrame:
     # The reported path is a URI, in which a plus sign stands for itself.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
@@ -159,16 +198,40 @@ def _below(spark: SparkSession, path: Column, root: str | None) -> Column:
     return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
 
 
+def _starts_of(spark: SparkSession, source: str) -> list[tuple[str, str]]:
+    """A source as pairs of a root and a prefix of the names in it."""
+    if exists(spark, source):
+        return [(qualified(spark, source), "")]
+    if _GLOB_CHARACTER.search(source):
+        if matches := paths_matching(spark, source):
+            return [(path, "") for path in matches]
+    elif any(paths_with_prefix(spark, source)):
+        folder, _, prefix = qualified(spark, source).rpartition("/")
+        return [(f"{folder}/", prefix)]
+    raise FileNotFoundError(f"no file or folder starts with or matches {source}")
+
+
 def _paths_of(spark: SparkSession, source: str) -> list[str]:
+    """A source as paths for Spark's reader."""
     if exists(spark, source):
         return [_literal(source)]
     if _GLOB_CHARACTER.search(source):
         return [source]
     # A prefix is not turned into a glob, which would fail on the colons in timestamped names.
-    paths = paths_with_prefix(spark, source)
-    if not paths:
-        raise FileNotFoundError(f"no file or folder starts with {source}")
-    return [_literal(path) for path in paths]
+    return [_literal(path) for path in paths_with_prefix(spark, source)]
+
+
+def _glob_as_pattern(glob: str) -> str:
+    """The regular expression for a glob in Hadoop's syntax."""
+    pattern, depth = "", 0
+    for token in re.findall(r"\\.|\[[^]]+\]|.", glob, re.DOTALL):
+        special = {"*": ".*", "?": ".", "{": "(?:"} | ({",": "|", "}": ")"} if depth else {})
+        if token in special:
+            pattern += special[token]
+            depth += (token == "{") - (token == "}")
+        else:
+            pattern += token.replace("[!", "[^") if len(token) > 2 else re.escape(token[-1])
+    return rf"(?s)\A{pattern}\z"
 
 
 def _literal(path: str) -> str:

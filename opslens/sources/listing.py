@@ -1,5 +1,6 @@
 """Listing of storage trees by the executors, without reading any file's content."""
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ FOLDERS_PER_TASK = 16
 MOST_WALKS_PER_CORE = 20
 FILES_PER_TASK = 20_000
 BYTES_PER_TASK = 256 * 2**20
+SMALL_FILE_BYTES = 2**20
 
 _WALKED = "root string, rel_path string, size_bytes bigint, modified_micros bigint"
 
@@ -25,17 +27,31 @@ _WALKED = "root string, rel_path string, size_bytes bigint, modified_micros bigi
 def list_files(spark: SparkSession, roots: Sequence[str], budget: int = WALK_BUDGET) -> DataFrame:
     """``root, rel_path, size_bytes, last_modified`` of all files, hidden and empty ones too.
 
+    A root that is a file is its own only entry, with an empty ``rel_path``.
+    """
+    distinct = sorted({qualified(spark, root) for root in roots})
+    return list_prefixes(spark, [(root, "") for root in distinct], budget)
+
+
+def list_prefixes(
+    spark: SparkSession,
+    starts: Sequence[tuple[str, str]],
+    budget: int = WALK_BUDGET,
+    recursive: bool = True,
+) -> DataFrame:
+    """Like :func:`list_files`, for pairs of a qualified root and a prefix of the names in it.
+
     A task stops walking a folder after about ``budget`` entries and hands back the subfolders
     that it did not reach. So a small tree takes one pass, and a large one fans out over the
-    cluster. The entries directly inside one folder always come from a single listing call.
+    cluster. The entries directly inside one folder always come from one task, in batches.
     """
-    if not roots:
+    if not starts:
         raise ValueError("at least one root is required")
-    starts = sorted({qualified(spark, root) for root in roots})
+    pairs = json.dumps([{"root": root, "rel_path": prefix} for root, prefix in starts])
     folders = spark.range(1, numPartitions=1).select(
-        F.explode(F.lit(starts)).alias("root"), F.lit("").alias("rel_path")
+        F.inline(F.from_json(F.lit(pairs), "array<struct<root: string, rel_path: string>>"))
     )
-    walk = partial(file_tasks.walk_folders, budget=budget)
+    walk = partial(file_tasks.walk_folders, budget=budget, recursive=recursive)
     cores = spark.sparkContext.defaultParallelism
     is_folder = F.col("size_bytes").isNull()
     found, waiting = [], len(starts)
@@ -83,3 +99,13 @@ class FileWork:
         """How many tasks to deal the files out to."""
         needed = math.ceil(self.count / FILES_PER_TASK + self.total_bytes / bytes_per_task)
         return max(1, min(self.count, max(self.cores, needed)))
+
+    def deal(self, files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+        """Spread files over tasks. Those too large to even out by number get a task each."""
+        tasks = self.tasks(bytes_per_task)
+        large = max(self.total_bytes / tasks / 4, SMALL_FILE_BYTES)
+        if self.largest_bytes <= large:
+            return files.repartition(tasks)
+        alone = files.where(F.col("size_bytes") > large)
+        others = files.where(F.col("size_bytes") <= large).repartition(tasks)
+        return alone.repartition(max(alone.count(), 1)).unionByName(others)

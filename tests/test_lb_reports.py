@@ -132,7 +132,7 @@ def test_incremental_load_survives_a_stop(spark, tmp_path, monkeypatch, stop):
         raise KeyboardInterrupt
 
     write = ledger.write_screened
-    write_log(tmp_path / "in/a [1].log", lb_line(), lb_line(), "")
+    write_log(tmp_path / "in/_a [1].log", lb_line(), lb_line(), "")
     load()
     write_log(tmp_path / "in/d.log", lb_line())
     if stop == "before the ledger":
@@ -148,7 +148,7 @@ def test_incremental_load_survives_a_stop(spark, tmp_path, monkeypatch, stop):
 
     load()
     output = load()
-    expected = [("a [1].log", 1, 2, 1), ("b.log", 2, 0, 1), ("c.log", 2, 1, 0), ("d.log", 2, 1, 0)]
+    expected = [("_a [1].log", 1, 2, 1), ("b.log", 2, 0, 1), ("c.log", 2, 1, 0), ("d.log", 2, 1, 0)]
     assert rows(output.ledger()) == expected
     assert output.rows().count() == 4
 

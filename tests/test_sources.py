@@ -4,10 +4,12 @@ import gzip
 import os
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from opslens.plans.tree_copy import copy_tree
 from opslens.sources import file_tasks, lines, listing
 from opslens.workspace import session_settings
 from tests.support import rows, utc, write_log
@@ -51,6 +53,29 @@ def test_prefix_finds_gzip_files_with_colons_in_their_names(spark, tmp_path):
     assert rows(lines.scan_gzip_lines(spark, f"{tmp_path}/2024-03-24"), "line") == [("24",)]
 
 
+@pytest.mark.parametrize("compress", [False, True], ids=["text", "gzip"])
+def test_every_name_is_read_but_those_of_markers(spark, tmp_path, compress):
+    names = sorted(["a.log", "_b.log", ".c.log", "_d/e.log", "07:00:00.log", "_x=1/f", "_metadata"])
+    for name in names:
+        write_log(tmp_path / name, name, compress=compress)
+    for marker in ("_SUCCESS", "_temporary/0/part", ".gone.crc", "g.log._COPYING_"):
+        write_log(tmp_path / marker, "marker")
+    scan = lines.scan_gzip_lines if compress else lines.scan_log_lines
+    assert rows(scan(spark, str(tmp_path), root=str(tmp_path))) == [(name, name) for name in names]
+    for source in ("_b.log", "_b"):
+        assert rows(scan(spark, f"{tmp_path}/{source}"), "line") == [("_b.log",)]
+
+
+def test_hidden_text_file_is_split_between_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lines, "TEXT_BYTES_PER_TASK", 10)
+    texts = ["123456789", "", "12345678", "x" * 35, "a", "bb"]
+    write_log(tmp_path / "_big.log", *texts)
+    write_log(tmp_path / "_packed.gz", "unpacked", compress=True)
+    found = rows(lines.scan_log_lines(spark, str(tmp_path)).select("line", F.spark_partition_id()))
+    assert [line for line, _ in found] == sorted([*texts, "unpacked"])
+    assert len({task for _, task in found}) > 2
+
+
 def test_overlapping_sources_are_both_read(spark, logs):
     scan = lines.scan_log_lines(spark, str(logs))
     assert lines.union_log_sources(scan, scan).count() == 6
@@ -123,3 +148,27 @@ def test_file_work_grows_with_files_and_bytes():
     assert listing.FileWork(0, 0, 0, cores=8).tasks() == 1
     assert listing.FileWork(3, 10, 5, cores=8).tasks() == 3
     assert listing.FileWork(10**4, 2**40, 2**30, cores=8).tasks() > 4_000
+
+
+def test_large_files_get_a_task_each(spark):
+    sizes = F.when(F.col("id") % 100 == 0, 2**40).otherwise(1).alias("size_bytes")
+    files = spark.range(400, numPartitions=1).select(sizes)
+    dealt = listing.FileWork.of(files).deal(files, bytes_per_task=2**40)
+    tasks = rows(dealt.groupBy(F.spark_partition_id()).agg(F.sum("size_bytes").alias("n")), "n")
+    assert tasks[-4:] == [(2**40,)] * 4
+
+
+def test_flat_folder_is_listed_in_bounded_batches(tmp_path, monkeypatch):
+    monkeypatch.setattr(file_tasks, "ENTRIES_PER_BATCH", 4)
+    for number in range(10):
+        write_log(tmp_path / str(number))
+    start = pa.record_batch({"root": [str(tmp_path)], "rel_path": [""]})
+    assert [len(batch) for batch in file_tasks.walk_folders([start], budget=1)] == [4, 4, 2]
+
+
+def test_single_file_is_copied_and_checked(spark, tmp_path):
+    write_log(tmp_path / "one.txt", "content")
+    for target, copy in (("new/other.txt", "new/other.txt"), ("new", "new/one.txt")):
+        check = copy_tree(spark, f"{tmp_path}/one.txt", f"{tmp_path}/{target}")
+        assert check.intact and rows(check.verdicts, "verdict") == [("match",)]
+        assert (tmp_path / copy).read_text() == "content\n"
