@@ -4,14 +4,14 @@ import re
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opslens.functions.basics import ColumnOrName, as_column
 from opslens.sources.filesystem import child_names, exists, is_committed, make_folder, own_folder
 from opslens.sources.tables import CatalogTable, file_format, read_table
-from opslens.workspace import cached, session_settings
+from opslens.workspace import Scratch, cached, session_settings
 
 # Takes the stored rows of the touched partitions and the changes; gives the partitions' new rows.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -34,22 +34,29 @@ def replace_partitions(rows: DataFrame, table: str | CatalogTable, partition_col
 def backfill_partitions(
     source: DataFrame,
     target: str | CatalogTable,
-    date_col: ColumnOrName,
+    date_col: ColumnOrName | Sequence[str],
     partition_col: str,
     start: date,
     end: date,
 ) -> None:
-    """Rebuild the target's daily partitions from ``start`` to ``end`` inclusive, in one write.
+    """Rebuild the target's daily partitions from ``start`` to ``end`` inclusive.
 
-    ``date_col`` gives a source row's date. A day without source rows ends empty. The outcome
+    ``date_col`` gives a source row's date, or names its year, month and day, so that the range can
+    reach the scan. The source is scanned once. A day without source rows ends empty. The outcome
     depends on the source alone, so a stopped backfill is repaired by running it again.
     """
     if start > end:
         raise ValueError(f"the range starts on {start}, after its end on {end}")
+    if not isinstance(date_col, Column | str):
+        parts = [F.col(name) for name in date_col]
+        source = source.where(_not_before(*parts, start) & ~_not_before(*parts, end + timedelta(1)))
+        date_col = F.make_date(*parts)
     rows = source.withColumn(partition_col, as_column(date_col).cast("date"))
     rows = rows.where(F.col(partition_col).between(start, end))
-    filled = set(_partition_values(rows, partition_col))
-    replace_partitions(rows, target, partition_col)
+    with Scratch() as scratch:
+        staged = scratch.store(rows)
+        filled = set(_partition_values(staged, partition_col))
+        replace_partitions(staged, target, partition_col)
     days = {start + timedelta(days=offset) for offset in range((end - start).days + 1)}
     for day in sorted(days - filled):
         _clear_partition(rows, target, partition_col, day)
@@ -111,6 +118,11 @@ def _publish(
     make_folder(spark, f"{path}/_merged/{change_id}")
 
 
+def _not_before(year: Column, month: Column, day: Column, first: date) -> Column:
+    within_year = (month > first.month) | ((month == first.month) & (day >= first.day))
+    return (year > first.year) | ((year == first.year) & within_year)
+
+
 def _partition_values(rows: DataFrame, partition_col: str) -> list:
     """One value per partition folder, so never more than Spark's own file index holds."""
     return rows.agg(F.collect_set(partition_col)).first()[0]

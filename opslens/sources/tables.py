@@ -1,6 +1,6 @@
 """Stored tables: Parquet or JSON files, catalog tables and tables of a SQL database."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +16,15 @@ class CatalogTable:
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """A database table. ``options`` are Spark's JDBC options, such as ``user`` or ``batchsize``."""
+    """A database table. ``options`` are Spark's JDBC options, such as ``user`` or ``batchsize``.
+
+    It is read by one task for each distinct value of the integer columns ``split_by``.
+    """
 
     url: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    split_by: Sequence[str] = ()
 
 
 # Plain text is the path of a file or a folder.
@@ -41,7 +45,20 @@ def read_table(
         case CatalogTable(name):
             stored = spark.table(name)
         case JdbcTable(url, name, options):
-            stored = spark.read.jdbc(url, name, properties=dict(options))
+            parts = _predicates(spark, table) if table.split_by else None
+            stored = spark.read.jdbc(url, name, predicates=parts or None, properties=dict(options))
         case path:
             stored = spark.read.load(path, file_format(path), declared)
     return stored.select(*declared.names) if declared else stored
+
+
+def _predicates(spark: SparkSession, table: JdbcTable) -> list[str]:
+    """One condition per task. The database itself finds the distinct values."""
+    distinct = f"(SELECT DISTINCT {', '.join(table.split_by)} FROM {table.name}) parts"
+    return [
+        " AND ".join(
+            f"{name} IS NULL" if value is None else f"{name} = {int(value)}"
+            for name, value in zip(table.split_by, values, strict=True)
+        )
+        for values in spark.read.jdbc(table.url, distinct, properties=dict(table.options)).collect()
+    ]

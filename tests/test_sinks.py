@@ -4,15 +4,15 @@ from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from opslens.sinks import partitions
 from opslens.sinks.reports import Heading, Section, write_flat_csv, write_sectioned_csv
 from opslens.sinks.tables import write_table, write_tables
 from opslens.sources.tables import CatalogTable, JdbcTable, read_table
-from opslens.workspace import session_settings
-from tests.support import AS_IF_LARGE, csv_table, report_records, report_text, rows
+from opslens.workspace import Scratch, session_settings
+from tests.support import AS_IF_LARGE, csv_table, final_plan, report_records, report_text, rows
 
 COUNTS = "day int, key string, n bigint"
 AWKWARD = ["", " padded ", "a,b", 'say "hi"', "two\nlines", "cr\r", "back\\slash", "#", "日本"]
@@ -49,6 +49,22 @@ def test_database_table_goes_to_the_jdbc_writer(spark, monkeypatch):
     assert "made-up" not in repr(target)
 
 
+def test_database_table_is_read_by_one_task_per_day(spark, monkeypatch):
+    calls = []
+
+    def read(_, url, table, predicates=None, properties=None):
+        calls.append((table, predicates, properties))
+        return spark.sql("VALUES (3, 1), (3, NULL)")
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", read)
+    login = {"user": "made-up"}
+    read_table(spark, JdbcTable("jdbc:mysql://db.example/logs", "log", login, ["month", "day"]))
+    assert calls == [
+        ("(SELECT DISTINCT month, day FROM log) parts", None, login),
+        ("log", ["month = 3 AND day = 1", "month = 3 AND day IS NULL"], login),
+    ]
+
+
 def test_failure_of_a_concurrent_write_reaches_the_caller(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         write_tables({f"{tmp_path}/new": spark.range(1), str(tmp_path): spark.range(1)})
@@ -102,6 +118,23 @@ def test_backfill_replaces_its_range_only(spark, table):
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
 
 
+def test_backfill_pushes_its_range_into_a_single_scan(spark, tmp_path, monkeypatch):
+    def store_and_break_the_source(scratch, frame):
+        assert "GreaterThan(y,2023)" in final_plan(frame)
+        staged = store(scratch, frame)
+        for part in (tmp_path / "source").glob("part-*"):
+            part.write_bytes(b"")
+        return staged
+
+    days = [(2023, 12, 30), (2023, 12, 31), (2024, 1, 31), (2024, 2, 1), (2024, 2, 2)]
+    spark.createDataFrame(days, "y int, m int, d int").write.parquet(f"{tmp_path}/source")
+    source, target, store = spark.read.parquet(f"{tmp_path}/source"), f"{tmp_path}/t", Scratch.store
+    monkeypatch.setattr(Scratch, "store", store_and_break_the_source)
+    first, last = date(*days[1]), date(*days[3])
+    partitions.backfill_partitions(source, target, ["y", "m", "d"], "day", first, last)
+    assert rows(spark.read.parquet(target), "y", "m", "d") == days[1:4]
+
+
 def test_backfill_refuses_a_reversed_range(spark, tmp_path):
     with pytest.raises(ValueError, match="after its end"):
         partitions.backfill_partitions(spark.range(1), str(tmp_path), "id", "d", date.max, date.min)
