@@ -1,78 +1,53 @@
 """A stored wide-column table that takes batches of puts and deletes."""
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from opslens.operators.cells import (
-    ADDRESS,
-    CELL,
-    CHANGE,
-    apply_changes,
-    cell_changes,
-    latest_changes,
-)
+from opslens.operators.cells import CELL, CHANGE, apply_changes, cell_changes, latest_changes
 from opslens.schemas import CELLS
-from opslens.sinks.partitions import merge_partitions
+from opslens.sinks.deltas import DeltaLog
 from opslens.sinks.tables import write_table
-from opslens.sources.filesystem import child_names, exists, make_folder, reads_from
+from opslens.sources.filesystem import exists, make_folder, reads_from
 from opslens.sources.tables import read_table
 
-_SHARDS = "_shards-"
-
 
 @dataclass(frozen=True)
 class CellTable:
-    """The cells that the table was created with, and the latest change of each edited cell.
+    """The cells that the table was created with, and a log of the changes since.
 
-    Edits land all over the key space, so merging them into the cells themselves would rewrite
-    the whole table for every batch. They are merged into the far smaller table of changes, which
-    :meth:`read` lays over the cells. Creating a new table from :meth:`read` folds the two.
+    Edits land all over the key space, so merging them into anything stored would rewrite all of
+    it for every batch. A batch only appends its own winning changes, and :meth:`read` lays the
+    latest of each cell over the cells. Creating a new table from :meth:`read` folds the two.
     """
 
     spark: SparkSession
     folder: str
+    fan_in: int = DeltaLog.fan_in
 
     @classmethod
-    def create(cls, cells: DataFrame, folder: str, shards: int | None = None) -> "CellTable":
+    def create(cls, cells: DataFrame, folder: str) -> "CellTable":
         """Store cells as a new table, in place of any older one in the folder.
 
-        ``shards`` is the number of partitions of the changes, by default one per core. It is
-        recorded last, so a table whose creation was stopped cannot be used by mistake.
+        It is marked complete last, so one whose creation was stopped cannot be used by mistake.
         """
         spark = cells.sparkSession
         table = cls(spark, folder)
         if exists(spark, table._base) and reads_from(cells, table._base):
             raise ValueError("a table cannot be rebuilt from itself; choose another folder")
-        no_changes = spark.createDataFrame([], f"{CHANGE}, shard int").limit(0)
-        write_table(no_changes, table._changes, "overwrite", partition_by=["shard"])
+        write_table(spark.createDataFrame([], CHANGE).limit(0), table._changes, "overwrite")
         write_table(cells.select(*CELL), table._base, "overwrite")
-        shards = shards or spark.sparkContext.defaultParallelism
-        make_folder(spark, f"{table._changes}/{_SHARDS}{shards}")
+        make_folder(spark, f"{table._changes}/_complete")
         return table
 
     def merge(self, edits: DataFrame) -> None:
         """Apply edits. Late and repeated ones do no harm, so a stopped merge can be run again."""
-        shard = F.pmod(F.xxhash64(*ADDRESS), self._shards()).cast("int")
-
-        def winners(changes: DataFrame) -> DataFrame:
-            return latest_changes(changes).withColumn("shard", shard)
-
-        merge_partitions(
-            winners(cell_changes(edits)),
-            self._changes,
-            "shard",
-            uuid.uuid4().hex,
-            lambda stored, new: winners(stored.unionByName(new)),
-        )
+        self._log().append(latest_changes(cell_changes(edits)))
 
     def read(self) -> DataFrame:
         """The current cells. ``edit_seq`` is that of the winning put, or null if there was none."""
-        self._shards()
-        base = read_table(self.spark, self._base, CELLS)
-        return apply_changes(base, read_table(self.spark, self._changes, CHANGE))
+        changes = self._log().read()
+        return apply_changes(read_table(self.spark, self._base, CELLS), changes)
 
     @property
     def _base(self) -> str:
@@ -82,9 +57,7 @@ class CellTable:
     def _changes(self) -> str:
         return f"{self.folder}/changes"
 
-    def _shards(self) -> int:
-        """The recorded number of shards. A table without one is incomplete, and is refused."""
-        for name in child_names(self.spark, self._changes):
-            if name.startswith(_SHARDS):
-                return int(name.removeprefix(_SHARDS))
-        raise FileNotFoundError(f"{self.folder} is not a complete cell table")
+    def _log(self) -> DeltaLog:
+        if not exists(self.spark, f"{self._changes}/_complete"):
+            raise FileNotFoundError(f"{self.folder} is not a complete cell table")
+        return DeltaLog(self.spark, self._changes, CHANGE, latest_changes, self.fan_in)

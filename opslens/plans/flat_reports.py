@@ -67,8 +67,12 @@ def version_report(
     percent: int = 100,
     mode: str = "error",
 ) -> DataFrame:
-    """Write the keys per generation and per day of expiry. Sampled counts are not scaled up."""
-    scanned = keyvalue.kv_sample_scan(records, namespace, set_name, percent)
+    """Write the keys per generation and per day of expiry. Sampled counts are not scaled up.
+
+    A record without a set belongs to the one with the empty name.
+    """
+    named = records.fillna({"set_name": ""})
+    scanned = keyvalue.kv_sample_scan(named, namespace, set_name, percent)
     statistics = materialize(keyvalue.version_statistics(scanned, as_of))
     for report, caption in KV_BIN_CAPTIONS.items():
         captions = {

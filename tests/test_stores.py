@@ -11,6 +11,7 @@ from opslens.plans import cleanup
 from opslens.plans.cell_table import CellTable
 from opslens.plans.flat_reports import version_report
 from opslens.schemas import DATASETS
+from opslens.sinks.deltas import DeltaLog
 from opslens.workspace import session_settings
 from tests.support import AS_IF_LARGE, csv_table, in_order, rows, utc
 
@@ -134,7 +135,7 @@ def test_cell_table_is_blind_to_the_order_of_batches(spark, tmp_path):
         edit(2, "touch", ("kept", "x")),
         edit(3, "put"),
     ]
-    table = CellTable.create(base, f"{tmp_path}/table", shards=2)
+    table = CellTable.create(base, f"{tmp_path}/table")
     for batch in (newer, older, newer + older):
         table.merge(dataset(spark, "cell_edits", *batch))
     expected = [("", "", 6), ("b", "new", 1), ("kept", "base", None)]
@@ -143,6 +144,31 @@ def test_cell_table_is_blind_to_the_order_of_batches(spark, tmp_path):
     assert rows(CellTable.create(base, table.folder).read().drop("edit_seq")) == rows(base)
 
 
+def test_merge_touches_no_earlier_file_and_folding_keeps_deletes(spark, tmp_path):
+    def files():
+        return {(path, path.stat().st_mtime_ns) for path in tmp_path.rglob("part-*")}
+
+    CellTable.create(dataset(spark, "wide_cells", ("r", "f", "a", "base")), str(tmp_path))
+    table = CellTable(spark, str(tmp_path), fan_in=2)
+    batches = edit(9, "delete", ("a", None)), edit(8, "put", ("b", "x")), edit(1, "put", ("a", "y"))
+    for batch in batches:
+        earlier = files()
+        table.merge(dataset(spark, "cell_edits", batch))
+        assert earlier < files()
+    log = DeltaLog(spark, f"{tmp_path}/changes", cells.CHANGE, cells.latest_changes)
+    assert log.superseded() == [f"{log.folder}/0-0", f"{log.folder}/1-1"]
+    assert rows(table.read(), "qualifier", "cell_value") == [("b", "x")]
+
+    (tmp_path / "changes/0-1/_SUCCESS").unlink()
+    assert rows(table.read(), "qualifier", "cell_value") == [("b", "x")]
+
+
+def test_scan_of_the_empty_set_name_counts_records_without_a_set(spark, tmp_path):
+    records = dataset(spark, "kv_records", *(("n", name, "k", 1, None) for name in (None, "", "s")))
+    report = version_report(records, str(tmp_path), utc("2024-01-01"), namespace="n", set_name="")
+    assert rows(report, "report", "key_count") == [("expiration", 2), ("generation", 2)]
+
+
 def test_cell_table_must_be_created_and_leaves_other_files_alone(spark, tmp_path):
     (tmp_path / "notes.txt").touch()
     with pytest.raises(FileNotFoundError):
