@@ -24,12 +24,11 @@ from opslens.plans.lb_analyzer import analyze_lb_logs, load_new_lb_logs
 from opslens.plans.replay import build_replay_list
 from opslens.plans.snapshot_load import load_snapshot, read_snapshot
 from opslens.queries import named_queries
-from opslens.schemas import DATASETS
+from opslens.schemas import DATASETS, LOG_DAY
 from opslens.sinks.partitions import backfill_partitions
 from opslens.sinks.tables import write_table
 from opslens.sources import listing
 from opslens.sources.datasets import stream_dataset
-from opslens.sources.lines import stream_log_lines
 from opslens.sources.tables import CatalogTable, JdbcTable, Table, read_table
 from opslens.streaming import cdn_streams, lb_streams, store_streams
 
@@ -53,6 +52,8 @@ def lb_logs(
     report_path: str | None = None,
     rejected_path: str | None = None,
     jdbc_url: str | None = None,
+    db_user: str | None = None,
+    db_password: str | None = None,
     ignore_case: bool = False,
     overwrite: bool = False,
 ) -> None:
@@ -61,7 +62,8 @@ def lb_logs(
     The table is a Parquet folder, "catalog:NAME", or a table in the database at --jdbc-url.
     """
     options = {"rejected_path": rejected_path, "ignore_case": ignore_case, "mode": _mode(overwrite)}
-    analyze_lb_logs(spark, _table(table, jdbc_url), sources, report_path, **options)
+    stored = _log_table(table, jdbc_url, db_user, db_password)
+    analyze_lb_logs(spark, stored, sources, report_path, **options)
 
 
 @command
@@ -79,6 +81,8 @@ def cdn_logs(
     report_path: str | None = None,
     rejected_path: str | None = None,
     jdbc_url: str | None = None,
+    db_user: str | None = None,
+    db_password: str | None = None,
     ignore_case: bool = False,
     overwrite: bool = False,
 ) -> None:
@@ -87,7 +91,8 @@ def cdn_logs(
     The table is named as for lb-logs.
     """
     options = {"rejected_path": rejected_path, "ignore_case": ignore_case, "mode": _mode(overwrite)}
-    analyze_cdn_logs(spark, _table(table, jdbc_url), sources, report_path, **options)
+    stored = _log_table(table, jdbc_url, db_user, db_password)
+    analyze_cdn_logs(spark, stored, sources, report_path, **options)
 
 
 @command
@@ -321,7 +326,9 @@ def backfill(
     Both are Parquet folders or "catalog:NAME".
     """
     rows = read_table(spark, _table(source))
-    backfill_partitions(rows, _table(table), F.expr(day), partition_col, start, end)
+    parts = day.split(",")
+    date_col = parts if len(parts) == 3 and set(parts) <= set(rows.columns) else F.expr(day)
+    backfill_partitions(rows, _table(table), date_col, partition_col, start, end)
 
 
 @command
@@ -342,6 +349,7 @@ def stream(
     output: str,
     every: str | None = None,
     late_limit: str | None = None,
+    state_partitions: int | None = None,
     catalog: str | None = None,
     table: str | None = None,
 ) -> None:
@@ -352,28 +360,26 @@ def stream(
     (with --table), which read Parquet files.
     """
     arriving = partial(stream_dataset, spark, inbox)
+    stateful = output, every, late_limit, state_partitions
     match job:
         case "lb-ingest":
-            running = lb_streams.ingest_lb_logs(stream_log_lines(spark, inbox), output, every)
+            running = lb_streams.ingest_lb_logs(spark, inbox, output, every)
         case "status-windows":
-            running = lb_streams.track_status_windows(
-                arriving("lb_lines"), output, every, late_limit
-            )
+            running = lb_streams.track_status_windows(arriving("lb_lines"), *stateful)
         case "top-clients":
-            running = lb_streams.track_top_clients(arriving("lb_lines"), output, every, late_limit)
+            running = lb_streams.track_top_clients(arriving("lb_lines"), *stateful)
         case "bitrate-usage":
-            running = cdn_streams.track_bitrate_usage(
-                arriving("cdn_lines"), output, every, late_limit
-            )
+            running = cdn_streams.track_bitrate_usage(arriving("cdn_lines"), *stateful)
         case "viewer-sessions":
             running = cdn_streams.track_viewer_sessions(arriving("cdn_lines"), output, every)
         case "capture-queue":
             running = cdn_streams.queue_captures(arriving("capture_lines"), output, every)
         case "metric-density" if catalog:
             inputs = arriving("metric_points"), _read(spark, catalog, "metric_catalog")
-            running = store_streams.track_metric_density(*inputs, output, every, late_limit)
+            running = store_streams.track_metric_density(*inputs, *stateful)
         case "object-counters":
-            running = store_streams.track_object_counters(arriving("object_listing"), output, every)
+            pages = arriving("object_listing")
+            running = store_streams.track_object_counters(pages, output, every, state_partitions)
         case "cell-edits" if table:
             inputs = arriving("cell_edits"), CellTable(spark, table)
             running = store_streams.apply_cell_edits(*inputs, output, every)
@@ -401,9 +407,14 @@ def query(spark: SparkSession, *, name: str, data_dir: str, output: str | None =
     _deliver(queries[name](spark, data_dir), output)
 
 
-def _table(name: str, jdbc_url: str | None = None) -> Table:
-    if jdbc_url:
-        return JdbcTable(jdbc_url, name)
+def _log_table(name: str, jdbc_url: str | None, user: str | None, password: str | None) -> Table:
+    if not jdbc_url:
+        return _table(name)
+    login = {key: value for key, value in (("user", user), ("password", password)) if value}
+    return JdbcTable(jdbc_url, name, login, split_by=LOG_DAY)
+
+
+def _table(name: str) -> str | CatalogTable:
     return CatalogTable(name.removeprefix("catalog:")) if name.startswith("catalog:") else name
 
 
@@ -424,8 +435,9 @@ def _clock(as_of: datetime | None) -> datetime:
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
-    """Write all rows to a new table, or print the first ones if no output is named."""
+    """Write all rows to a new table, or, without an output, print the first and count them all."""
     if output:
         write_table(result, _table(output), "error")
     else:
         result.show(PREVIEW_ROWS, truncate=False)
+        print(f"{result.count()} rows in all")

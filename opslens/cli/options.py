@@ -9,8 +9,10 @@ OPTION_HELP = {
     "cidr": "the IPv4 range that makes a group open",
     "contains": "keep only the requests that have this text, in exact case",
     "data_dir": "the folder of datasets",
-    "day": "a SQL expression for a source row's date",
+    "day": "a source row's date: a SQL expression, or three columns as YEAR,MONTH,DAY",
     "days": "read the files whose name holds one of these dates",
+    "db_password": "the password for the database; best set in the environment",
+    "db_user": "the user for the database",
     "delete_pattern": "a Java regular expression for the row keys to delete",
     "delete_suspects": "delete the suspect rows too",
     "docs": "the table of raw API documents",
@@ -50,6 +52,7 @@ OPTION_HELP = {
     "source": "what to read from",
     "sources": "log files, folders, globs or name prefixes",
     "start": "the first day",
+    "state_partitions": "how many tasks hold a stream's state; fixed at its first start",
     "statement": "the SQL to run",
     "table": "the stored table",
     "tables": "the tables that the statement uses, each as NAME=PATH or NAME=catalog:TABLE",

@@ -1,7 +1,5 @@
 """Continuous jobs on streams of CDN lines and captured requests."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,21 +10,26 @@ from opslens.operators.captures import capture_screen, header_value, is_get, wit
 from opslens.operators.cdn_parsing import cdn_requests
 from opslens.operators.sessions import SESSION_GAP_S, span_bounds, with_session_start
 from opslens.operators.traffic import drop_probe_traffic, with_valid_time
+from opslens.sinks.deltas import DeltaLog
 from opslens.sinks.partitions import replacing
-from opslens.streaming.runner import appending, limit_lateness, merging, read_result, start_job
+from opslens.streaming.runner import appending, limit_lateness, merging, start_job
 
 BITRATE_WINDOWS = "window_start timestamp, bitrate string, total_bytes bigint, requests bigint"
 REPLAY_QUEUE = "source_file string, forwarded_host string, uri string, cookie string"
 
 _VIEWER = ["client_ip", "user_agent"]
-_DAILY_SESSIONS = """
+_SPANS = """
     client_ip string, user_agent string, first_at timestamp, last_at timestamp, requests bigint,
     total_bytes bigint
 """
 
 
 def track_bitrate_usage(
-    lines: DataFrame, folder: str, every: str | None = None, late_limit: str | None = None
+    lines: DataFrame,
+    folder: str,
+    every: str | None = None,
+    late_limit: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the bytes served per bitrate, in one-hour windows that start every quarter hour."""
     served = with_valid_time(drop_probe_traffic(cdn_requests(lines), ok_only=True))
@@ -38,7 +41,7 @@ def track_bitrate_usage(
         .drop("window")
     )
     write = merging(folder, "day", replacing(["window_start", "bitrate"]))
-    return start_job(windows, folder, "update", write, every)
+    return start_job(windows, folder, "update", write, every, state_partitions)
 
 
 def track_viewer_sessions(
@@ -47,20 +50,17 @@ def track_viewer_sessions(
     """Keep the sessions of real viewers, for :func:`read_viewer_sessions`.
 
     Spark's session windows give up on lines behind the watermark. Here a line may come at any
-    time and still join two sessions: each batch is merged with the stored sessions of its days.
+    time and still join two sessions: each batch appends its spans, and reading joins them up.
     """
 
-    def merge(stored: DataFrame, spans: DataFrame) -> DataFrame:
-        return _join_spans(stored.unionByName(spans), [*_VIEWER, "day"])
-
     def write(batch: DataFrame, batch_id: int) -> None:
         slot = slot_number("requested_at", SESSION_GAP_S).alias("slot")
-        spans = batch.groupBy(*_VIEWER, utc_date("requested_at").alias("day"), slot).agg(
+        spans = batch.groupBy(*_VIEWER, slot).agg(
             *span_bounds("requested_at"),
             F.count("*").alias("requests"),
             F.sum("bytes_sent").alias("total_bytes"),
         )
-        merging(folder, "day", merge)(spans.drop("slot"), batch_id)
+        _span_log(batch.sparkSession, folder).append(spans, batch_id)
 
     requests = with_valid_time(drop_probe_traffic(cdn_requests(lines)))
     needed = requests.select(*_VIEWER, "requested_at", "bytes_sent")
@@ -68,8 +68,8 @@ def track_viewer_sessions(
 
 
 def read_viewer_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """All sessions so far. They are stored per day, and joined across midnight here."""
-    sessions = _join_spans(read_result(spark, folder, _DAILY_SESSIONS), _VIEWER)
+    """All sessions so far."""
+    sessions = _span_log(spark, folder).read()
     return sessions.withColumnsRenamed({"first_at": "session_start", "last_at": "session_end"})
 
 
@@ -83,10 +83,14 @@ def queue_captures(lines: DataFrame, folder: str, every: str | None = None) -> S
     return start_job(queued, folder, "append", write, every)
 
 
-def _join_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _span_log(spark: SparkSession, folder: str) -> DeltaLog:
+    return DeltaLog(spark, f"{folder}/table", _SPANS, _join_spans)
+
+
+def _join_spans(spans: DataFrame) -> DataFrame:
     return (
-        with_session_start(spans, keys, SESSION_GAP_S)
-        .groupBy(*keys, "session_start")
+        with_session_start(spans, _VIEWER, SESSION_GAP_S)
+        .groupBy(*_VIEWER, "session_start")
         .agg(
             F.max("last_at").alias("last_at"),
             F.sum("requests").alias("requests"),

@@ -1,6 +1,6 @@
 """Continuous jobs on a stream of load-balancer lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -11,9 +11,11 @@ from opslens.operators.lb_parsing import as_stored, lb_requests, lb_screen
 from opslens.operators.lb_reports import TOP_K
 from opslens.operators.ordering import top_per_group
 from opslens.operators.traffic import drop_probe_traffic, with_valid_time
+from opslens.plans.lb_analyzer import load_listed_lb_logs, loaded_lb_logs
 from opslens.schemas import LB_LOG
 from opslens.sinks.partitions import replacing
-from opslens.streaming.runner import appending, limit_lateness, merging, start_job
+from opslens.sources.lines import awkward_files, list_log_files, stream_log_lines
+from opslens.streaming.runner import appending, limit_lateness, merging, read_result, start_job
 
 STATUS_WINDOW_S = 5 * MINUTE
 
@@ -24,14 +26,47 @@ STATUS_WINDOWS = """
 TOP_CLIENTS = "log_date date, row_no int, source_ip string, requests bigint"
 
 
-def ingest_lb_logs(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append well-formed lines to a request table, and the others to a side output."""
-    write = appending(folder, StructType.fromDDL(LB_LOG).names)
+def ingest_lb_logs(
+    spark: SparkSession,
+    inbox: str,
+    folder: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Append the well-formed lines of arriving files to a table, and the others to a side output.
+
+    A stream cannot read files with awkward names. They are loaded through a ledger of their own in
+    ``awkward``, at the start and after every batch. :func:`read_ingested` gives all requests.
+    """
+    append = appending(folder, StructType.fromDDL(LB_LOG).names)
+
+    def load_awkward_files() -> None:
+        files = awkward_files(list_log_files(spark, [inbox], root=inbox))
+        if not files.isEmpty():
+            load_listed_lb_logs(files, inbox, f"{folder}/awkward")
+
+    def write(screened: DataFrame, batch_id: int) -> None:
+        append(screened, batch_id)
+        if every:
+            load_awkward_files()
+
+    load_awkward_files()
+    lines = stream_log_lines(spark, inbox, files_per_batch)
     return start_job(as_stored(lb_screen(lines)), folder, "append", write, every)
 
 
+def read_ingested(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests that the ingest job in a folder has loaded so far."""
+    awkward = loaded_lb_logs(spark, f"{folder}/awkward").rows().drop("source_file")
+    return read_result(spark, folder, LB_LOG).unionByName(awkward)
+
+
 def track_status_windows(
-    lines: DataFrame, folder: str, every: str | None = None, late_limit: str | None = None
+    lines: DataFrame,
+    folder: str,
+    every: str | None = None,
+    late_limit: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep real requests and errors per balancer and five minutes; a repeated line counts once.
 
@@ -67,7 +102,7 @@ def track_status_windows(
         .groupBy("balancer", "requested_at", "lb_status", "digest")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    return start_job(distinct_lines, folder, "update", write, every)
+    return start_job(distinct_lines, folder, "update", write, every, state_partitions)
 
 
 def track_top_clients(
@@ -75,6 +110,7 @@ def track_top_clients(
     folder: str,
     every: str | None = None,
     late_limit: str | None = None,
+    state_partitions: int | None = None,
     k: int = TOP_K,
 ) -> StreamingQuery:
     """Keep each day's ``k`` clients with the most real requests.
@@ -98,4 +134,5 @@ def track_top_clients(
         candidates = replacing(["log_date", "source_ip"])(leaders, changed)
         return top_per_group(candidates, ["log_date"], [F.desc("requests"), "source_ip"], k)
 
-    return start_job(counts, folder, "update", merging(folder, "log_date", rerank), every)
+    write = merging(folder, "log_date", rerank)
+    return start_job(counts, folder, "update", write, every, state_partitions)

@@ -5,7 +5,8 @@ A job owns one folder on shared storage, with its progress in ``checkpoint`` and
 last batch, so every batch is written in a way that can be repeated.
 
 ``every`` is the time between batches, such as ``"1 minute"``. Without it, a job works off what
-has arrived and then ends.
+has arrived and then ends. ``state_partitions`` is the number of tasks that hold a job's state. It
+is fixed at the first start, and defaults to ``spark.sql.shuffle.partitions``.
 """
 
 from collections.abc import Callable, Sequence
@@ -21,6 +22,8 @@ from opslens.workspace import session_settings
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State can outgrow the executors' memory, so it is kept on disk unless the session says otherwise.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,7 +35,12 @@ _STATE_DEFAULTS = {
 
 
 def start_job(
-    stream: DataFrame, folder: str, output_mode: str, write: BatchWriter, every: str | None
+    stream: DataFrame,
+    folder: str,
+    output_mode: str,
+    write: BatchWriter,
+    every: str | None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start passing a stream's batches to ``write``, with progress saved in the job's folder."""
     spark = stream.sparkSession
@@ -43,10 +51,13 @@ def start_job(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(write)
     )
-    # State partitions cannot be coalesced later, so Spark's flat 200 gives way to one per core.
-    cores = str(spark.sparkContext.defaultParallelism)
-    defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": cores}
+    defaults, context = dict(_STATE_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        # One machine never gains cores, so Spark's flat 200 gives way to one partition for each.
+        defaults[_PARTITIONS] = str(context.defaultParallelism)
     settings = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
+    if state_partitions:
+        settings[_PARTITIONS] = str(state_partitions)
     with session_settings(spark, settings):
         return writer.start()
 

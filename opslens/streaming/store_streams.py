@@ -4,19 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opslens.functions.times import MINUTE, utc_date
+from opslens.functions.times import MINUTE
 from opslens.operators.inventory import files_only
 from opslens.operators.metrics import METRIC, SERIES, metric_series
 from opslens.plans.cell_table import CellTable
-from opslens.sinks.partitions import replacing
+from opslens.sinks.deltas import DeltaLog
 from opslens.sinks.tables import write_table
-from opslens.streaming.runner import limit_lateness, merging, read_result, start_job
+from opslens.streaming.runner import limit_lateness, start_job
 
 SLICE_S = 24 * MINUTE
 
+# Spark does not split a hot key in a stream's join, so each series is spread over this many tasks.
+SERIES_SALTS = 16
+
 _DENSITY_SLICES = """
-    metric_namespace string, metric_name string, dim_name string, slice_start timestamp,
-    datapoints bigint
+    metric_namespace string, metric_name string, dim_name string, dim_value string,
+    slice_start timestamp, datapoints bigint
 """
 OBJECT_COUNTERS = """
     bucket_name string, storage_class string, file_count bigint, total_bytes bigint,
@@ -30,40 +33,37 @@ def track_metric_density(
     folder: str,
     every: str | None = None,
     late_limit: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the datapoints of the listed series per 24 minutes, for :func:`read_metric_density`.
 
-    The state is the set of occupied seconds per series and slice, which every task reduces before
-    the shuffle and which cannot exceed 1,440 entries. The table has a row for each such set, and
-    one without a dimension for each metric's total.
+    The state is the set of occupied seconds per listed series and slice, which every task reduces
+    before the shuffle and which cannot exceed 1,440 entries. A batch appends the sizes of the sets
+    that it touched.
     """
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SERIES_SALTS - 1)))
+    listed = points.withColumn("salt", F.pmod(F.hash("ts"), SERIES_SALTS)).join(
+        metric_series(catalog).withColumn("salt", salts), [*SERIES, "salt"], "left_semi"
+    )
     second = F.pmod(F.unix_seconds("ts"), SLICE_S).cast("smallint")
     per_series = (
-        limit_lateness(points, "ts", late_limit)
+        limit_lateness(listed, "ts", late_limit)
         .groupBy(*SERIES, F.window("ts", f"{SLICE_S} seconds"))
         .agg(F.size(F.collect_set(second)).cast("bigint").alias("datapoints"))
-        .withColumns({"slice_start": F.col("window.start"), "day": utc_date("window.start")})
-        .drop("window")
+        .withColumn("slice_start", F.col("window.start"))
     )
-
-    def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        listed = changed.join(metric_series(catalog), SERIES, "left_semi")
-        current = replacing([*SERIES, "slice_start"])(stored.dropna(), listed)
-        of_series, of_metric = [*SERIES, "slice_start", "day"], [*METRIC, "slice_start", "day"]
-        levels = current.groupingSets([of_series, of_metric], *of_series)
-        return levels.agg(F.sum("datapoints").alias("datapoints"))
-
-    return start_job(per_series, folder, "update", merging(folder, "day", merge), every)
+    write = _density_log(points.sparkSession, folder).append
+    return start_job(per_series, folder, "update", write, every, state_partitions)
 
 
 def read_metric_density(spark: SparkSession, folder: str) -> DataFrame:
     """The datapoints so far, per metric and slice."""
-    slices = read_result(spark, folder, _DENSITY_SLICES)
-    return slices.where(F.col("dim_name").isNull()).drop("dim_name")
+    per_metric = _density_log(spark, folder).read().groupBy(*METRIC, "slice_start")
+    return per_metric.agg(F.sum("datapoints").alias("datapoints"))
 
 
 def track_object_counters(
-    objects: DataFrame, folder: str, every: str | None = None
+    objects: DataFrame, folder: str, every: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Keep totals per bucket and storage class while the pages of a listing arrive."""
     totals = (
@@ -81,7 +81,7 @@ def track_object_counters(
     def replace_all(batch: DataFrame, _: int) -> None:
         write_table(batch, f"{folder}/table", "overwrite")
 
-    return start_job(totals, folder, "complete", replace_all, every)
+    return start_job(totals, folder, "complete", replace_all, every, state_partitions)
 
 
 def apply_cell_edits(
@@ -89,3 +89,12 @@ def apply_cell_edits(
 ) -> StreamingQuery:
     """Merge puts and deletes into a cell table as they arrive, in any order."""
     return start_job(edits, folder, "append", lambda batch, _: table.merge(batch), every)
+
+
+def _density_log(spark: SparkSession, folder: str) -> DeltaLog:
+    """A set of seconds only grows, so its latest size is its largest."""
+
+    def latest(sizes: DataFrame) -> DataFrame:
+        return sizes.groupBy(*SERIES, "slice_start").agg(F.max("datapoints").alias("datapoints"))
+
+    return DeltaLog(spark, f"{folder}/table", _DENSITY_SLICES, latest)

@@ -26,6 +26,14 @@ AGENTS = ["", " ", "ZmEu ", "pingdom", "A (b) (c)", "A(b)", "a,é", "日" * 200]
 ADDRESSES = ["", "::1", "10.0.0.1", "10.0.0.01", "10.9.9.9", "256.0.0.1", "192.0.2.7"]
 STATUSES = ["200", "200", "0200", "404", "503", "-", ""]
 NAMES = ["", ".", "x", "X.", "a.x", "b.a.x.", "c.x", "*.x", "*.a.x.", "x..", "É.x", "y"]
+FILE_NAMES = [
+    "local/2024-03-13 é+%41.log",
+    "local/_2024-03-14.log",
+    "local/2024-03-15T07:00:00.log",
+    "store/x=1/2024-03-19[a]",
+    "store/2024-03-20",
+    "store/_d/.2024-03-16",
+]
 DAYS = [(1, 1, 1), (1, 3, 7), (2024, 2, 29), (2024, 3, 9), (2024, 3, 22), (2024, 3, 24)]
 
 
@@ -56,7 +64,7 @@ class _Draw(random.Random):
         return f"{utc('2024-03-24') + timedelta(seconds=seconds):%Y-%m-%dT%H:%M:%S.%fZ}"
 
     def delivered(self, line):
-        name = self.one("local/2024-03-13 é+%41.log", "store/x=1/2024-03-19[a]", "store/2024-03-20")
+        name = self.one(*FILE_NAMES)
         cut = self.randrange(len(line))
         damaged = self.one(*[line] * 9, line[:cut], line[:cut] + self.one(*' \t"') + line[cut:], "")
         return name, utc("2024-03-28") + timedelta(seconds=self.one(-1, 0)), damaged

@@ -4,7 +4,7 @@ import shlex
 
 import pytest
 
-from opslens.cli import REFUSED, build_parser, main
+from opslens.cli import REFUSED, build_parser, commands, main
 from tests.support import capture_line, cdn_line, lb_line, report_records, rows, write_log
 
 
@@ -40,6 +40,16 @@ def test_log_commands(spark, run, tmp_path, monkeypatch):
     assert rows(spark.read.parquet(f"{tmp_path}/calls/rows"), "url") == [("http://t/a",)]
 
 
+def test_database_login_comes_from_options_or_the_environment(run, monkeypatch):
+    tables = []
+    monkeypatch.setattr(commands, "analyze_lb_logs", lambda _, to, *__, **___: tables.append(to))
+    # The address and the login are made up.
+    monkeypatch.setenv("OPSLENS_DB_PASSWORD", "made-up")
+    run("lb-logs --table log --jdbc-url jdbc:mysql://db.example/logs --db-user reader")
+    assert tables[0].options == {"user": "reader", "password": "made-up"}
+    assert tables[0].split_by == ("log_year", "log_month", "log_day")
+
+
 def test_storage_commands(run, tmp_path):
     write_log(tmp_path / "root/a/b.txt", "text")
     run("list-objects --roots {tmp}/root --output {tmp}/objects")
@@ -100,5 +110,7 @@ def test_stream_command(spark, run, tmp_path, capsys):
 def test_sql_command(run, capsys):
     run("sql --tables mine={data}/lb_log.parquet --statement 'SELECT max(log_year) FROM mine'")
     assert "2024" in capsys.readouterr().out
+    run("sql --statement 'SELECT * FROM range(250)'")
+    assert "250 rows in all" in capsys.readouterr().out
     assert run("sql --statement ' '") == REFUSED
     assert "the statement is empty" in capsys.readouterr().err

@@ -9,7 +9,6 @@ import pytest
 from opslens.plans.cell_table import CellTable
 from opslens.schemas import DATASETS, LB_LOG
 from opslens.sources.datasets import stream_dataset
-from opslens.sources.lines import stream_log_lines
 from opslens.streaming import cdn_streams, lb_streams, store_streams
 from opslens.streaming.runner import read_result
 from opslens.workspace import session_settings
@@ -56,15 +55,17 @@ def cdn(time):
 
 def test_ingest_neither_loses_nor_doubles_lines(spark, tmp_path):
     folder = tmp_path / "job"
-    for name in ("a/1.log", "b/2.log"):
-        write_log(tmp_path / "inbox" / name, lb_line(), lb_line(), "junk")
-        lines = stream_log_lines(spark, f"{tmp_path}/inbox", files_per_batch=1)
-        lb_streams.ingest_lb_logs(lines, str(folder)).awaitTermination()
+    waves = ["a/1.log", "a/07:00.log"], ["b/2.log", "b/_2.log"]
+    for wave in waves:
+        for name in wave:
+            write_log(tmp_path / "inbox" / name, lb_line(), lb_line(), "junk")
+        job = lb_streams.ingest_lb_logs(spark, f"{tmp_path}/inbox", str(folder), files_per_batch=1)
+        job.awaitTermination()
         forget_last_commit(folder)
-    assert read_result(spark, str(folder), LB_LOG).count() == 4
-    assert rows(spark.read.parquet(f"{folder}/rejected"), "source_file") == [
-        ("a/1.log",), ("b/2.log",)
-    ]
+    assert lb_streams.read_ingested(spark, str(folder)).count() == 8
+    for place, table in enumerate(["rejected", "awkward/rejected"]):
+        names = rows(spark.read.parquet(f"{folder}/{table}"), "source_file")
+        assert names == [(wave[place],) for wave in waves]
 
 
 def test_running_job_takes_up_files_of_any_age(spark, tmp_path):
@@ -72,7 +73,7 @@ def test_running_job_takes_up_files_of_any_age(spark, tmp_path):
     write_log(inbox / "new.log", lb_line())
     write_log(tmp_path / "restored.log", lb_line())
     os.utime(tmp_path / "restored.log", (0, ARRIVAL.timestamp()))
-    job = lb_streams.ingest_lb_logs(stream_log_lines(spark, str(inbox)), folder, "100 milliseconds")
+    job = lb_streams.ingest_lb_logs(spark, str(inbox), folder, "100 milliseconds")
     try:
         job.processAllAvailable()
         (tmp_path / "restored.log").rename(inbox / "restored.log")
@@ -101,7 +102,9 @@ def test_late_limit_ignores_older_lines(spark, run_waves):
 
 def test_client_outside_the_ranking_keeps_its_count(spark, run_waves):
     waves = ([lb("05T07:00", client=f"{ip}:1") for ip in wave] for wave in ("aaabbc", "ccc"))
-    folder = run_waves(partial(lb_streams.track_top_clients, k=2), "lb_lines", *waves)
+    start = partial(lb_streams.track_top_clients, k=2, state_partitions=3)
+    folder = run_waves(start, "lb_lines", *waves)
+    assert sum(map(str.isdigit, os.listdir(f"{folder}/checkpoint/state/0"))) == 3
     day = date(2024, 1, 5)
     assert rows(read_result(spark, folder, lb_streams.TOP_CLIENTS)) == [
         (day, 1, "c", 4), (day, 2, "a", 3)
