@@ -149,7 +149,8 @@ def _grow_directory(hashes: DataFrame, capacity: int, scratch: Scratch) -> DataF
         F.max("depth"),
     )
     global_depth = 0 if deepest is None else deepest + 1
-    directory = hashes.sparkSession.sql("SELECT 1L AS slot, 1L AS bucket, 0 AS local_depth")
+    root = hashes.sparkSession.range(1, 2, numPartitions=1)
+    directory = root.selectExpr("id AS slot", "id AS bucket", "0 AS local_depth")
     splits = F.col("load").isNotNull()
     for _ in range(global_depth):
         doubled = directory.withColumn("slot", F.expr("explode(array(2 * slot, 2 * slot + 1))"))
