@@ -3,12 +3,14 @@
 1. Texts with equal shingle sets become one *node*, so copies cost nothing further.
 2. Nodes that share a band are tied to the bucket's smallest node. These ties form *clusters*,
    and every candidate pair lies within one. Only clustered nodes get their full sets.
-3. A large cluster is mostly held together by boilerplate. It is split by prefix filtering, which
-   loses no link: similar sets always share one of their rarest shingles.
-4. Each cluster is verified in blocks. Most are a single block. In the others, the nodes with the
+3. Each cluster is verified in blocks. Most are a single block. In the others, the nodes with the
    most band collisions sit in every block, which connects a family of near copies in linear time.
-5. Nodes that are still outside their cluster's largest group are compared with all of the
-   cluster, tile by tile. Only this step is quadratic, and only in a family of near misses.
+   Nodes that stay outside the largest group of such a cluster are its *stragglers*.
+4. A cluster with many stragglers is mostly held together by boilerplate. It is split by prefix
+   filtering, which loses no link, since similar sets always share one of their rarest shingles.
+   Step 3 is then repeated on the parts.
+5. The stragglers that remain are compared with all of their cluster, tile by tile. Only this step
+   can be quadratic, and only in a large family of near misses.
 """
 
 from dataclasses import dataclass
@@ -92,18 +94,36 @@ class _Search:
         """``node, root`` for the nodes that have a confirmed link."""
         ties = self.scratch.store(_ties(nodes.select("node", F.explode("bands").alias("key"))))
         sets = self._full_sets(nodes.join(ties, "node", "left_semi"), texts)
-        members, heaviest = self._weighed(self._members(nodes, ties))
-        if heaviest > self.sizes.tile_shingles:
-            members, heaviest = self._weighed(self._split_by_rare_shingles(members, sets))
-
+        links, roots, members, straggling = self._block_pass(self._members(nodes, ties), sets)
+        if straggling > self.sizes.tile_shingles:
+            members = self._split_by_rare_shingles(members, sets)
+            links, roots, members, straggling = self._block_pass(members, sets, links)
+        if not straggling:
+            return roots
+        more = self.scratch.store(verify(self._tile_seats(members), sets, self.similarity))
+        return self._roots(links.unionByName(more))
+
+    def _block_pass(
+        self, members: DataFrame, sets: DataFrame, known_links: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame, DataFrame, int]:
+        """Links and roots so far, the members of unsettled clusters, and the worst straggling."""
+        totals = members.groupBy("cluster").agg(F.sum("weight").alias("total"))
+        members = self.scratch.store(lookup_join(members, totals, "cluster"))
         links = self.scratch.store(verify(self._block_seats(members), sets, self.similarity))
+        if known_links is not None:
+            links = links.unionByName(known_links)
         roots = self._roots(links)
-        if heaviest > self.sizes.block_shingles:
-            spread = members.where(F.col("total") > self.sizes.block_shingles)
-            seats = self._tile_seats(self.scratch.store(_labelled(spread, roots)))
-            more = self.scratch.store(verify(seats, sets, self.similarity))
-            roots = self._roots(links.unionByName(more))
-        return roots
+
+        spread = _labelled(members.where(F.col("total") > self.sizes.block_shingles), roots)
+        groups = spread.groupBy("cluster", "label").agg(F.sum("weight").alias("weight"))
+        largest = groups.groupBy("cluster").agg(F.max(F.struct("weight", "label")).alias("main"))
+        unsettled, (straggling,) = self.scratch.store_measuring(
+            lookup_join(spread, largest, "cluster")
+            .withColumn("straggling", F.col("total") - F.col("main.weight"))
+            .where(F.col("straggling") > 0),
+            F.max("straggling"),
+        )
+        return links, roots, unsettled, straggling or 0
 
     def _roots(self, links: DataFrame) -> DataFrame:
         return find_roots(links, self.scratch, self.sizes.links_per_task)
@@ -126,16 +146,9 @@ class _Search:
             .join(nodes.select("node", weight), "node")
         )
 
-    def _weighed(self, members: DataFrame) -> tuple[DataFrame, int]:
-        """Members with the ``total`` weight of their cluster, and the largest total."""
-        totals = members.groupBy("cluster").agg(F.sum("weight").alias("total"))
-        weighed = lookup_join(members, totals, "cluster")
-        stored, (heaviest,) = self.scratch.store_measuring(weighed, F.max("total"))
-        return stored, heaviest or 0
-
     def _split_by_rare_shingles(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """Recluster the members of large clusters; those left without a partner drop out."""
-        is_large = F.col("total") > self.sizes.tile_shingles
+        """Recluster where stragglers exceed a tile. Nodes left without a partner drop out."""
+        is_large = F.col("straggling") > self.sizes.tile_shingles
         held = sets.join(members.where(is_large), "node", "left_semi").select(
             "node", F.size("shingles").cast("bigint").alias("size"), "shingles"
         )
@@ -152,7 +165,8 @@ class _Search:
         ties = self.scratch.store(_ties(self.scratch.store(rare.select("node", "key"))))
         clusters = self._roots(ties).withColumnRenamed("root", "cluster")
         split = members.drop("cluster").join(clusters, "node")
-        return members.where(~is_large).unionByName(split).drop("total")
+        regrouped = members.where(~is_large).unionByName(split)
+        return regrouped.select("node", "cluster", "weight", "collisions")
 
     def _block_seats(self, members: DataFrame) -> DataFrame:
         blocks = F.ceil(F.col("total") / self.sizes.block_shingles)
@@ -165,11 +179,8 @@ class _Search:
 
     def _tile_seats(self, members: DataFrame) -> DataFrame:
         """A grid per cluster: stragglers are dealt over its rows, all members over its columns."""
-        groups = members.groupBy("cluster", "label").agg(F.sum("weight").alias("weight"))
-        largest = groups.groupBy("cluster").agg(F.max(F.struct("weight", "label")).alias("main"))
-        rows = F.ceil((F.col("total") - F.col("main.weight")) / self.sizes.tile_shingles)
+        rows = F.ceil(F.col("straggling") / self.sizes.tile_shingles)
         columns = F.ceil(F.col("total") / self.sizes.tile_shingles)
-        unsettled = lookup_join(members, largest, "cluster").where(rows > 0)
         along_row = F.transform(_all_below(columns), lambda column: _dealt(rows) * columns + column)
         along_column = F.transform(_all_below(rows), lambda row: row * columns + _dealt(columns))
 
@@ -177,8 +188,8 @@ class _Search:
             seat = {"is_probe": F.lit(is_probe), "parts": parts}
             return chosen.withColumns(seat).select("node", "cluster", "label", *seat)
 
-        stragglers = unsettled.where(F.col("label") != F.col("main.label"))
-        return seats(stragglers, True, along_row).unionByName(seats(unsettled, False, along_column))
+        stragglers = members.where(F.col("label") != F.col("main.label"))
+        return seats(stragglers, True, along_row).unionByName(seats(members, False, along_column))
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
@@ -206,7 +217,7 @@ def _labelled(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _dealt(count: Column) -> Column:
-    return F.pmod(F.xxhash64("node"), F.greatest(count, F.lit(1)))
+    return F.pmod(F.xxhash64("node"), count)
 
 
 def _all_below(count: Column) -> Column:
