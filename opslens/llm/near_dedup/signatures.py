@@ -7,11 +7,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from opslens.llm.arrays import (
     GOLDEN_GAMMA,
     Batches,
+    flat_bytes,
     list_array,
     matrix_rows,
     mix,
@@ -57,19 +58,30 @@ class Similarity:
         return shared * ratio.denominator >= (summed_sizes - shared) * ratio.numerator
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word, taken eight bytes at a time, and the number of words in each text."""
+    content, offsets = flat_bytes(pc.ascii_lower(texts))
+    in_word = (content != ord(" ")) & ((content < ord("\t")) | (content > ord("\r")))
+    is_edge = np.append(starts_run(in_word), True)
+    is_edge[offsets] = True
+    starts = np.flatnonzero(is_edge[:-1] & in_word)
+    stops = np.flatnonzero(is_edge[1:] & in_word) + 1
+
+    lanes = (stops - starts + 7) // 8
+    places = np.repeat(starts, lanes) + 8 * ranges(0 * lanes, lanes)
+    left = (np.repeat(stops, lanes) - places).view(np.uint64)
+    eights = np.ndarray(len(content), "<u8", np.pad(content, (0, 8)), strides=(1,))[places]
+    mixed = mix(eights << 64 - 8 * np.minimum(left, 8) ^ mix(left))
+    return np.add.reduceat(mixed, offsets_of(lanes)[:-1]), np.diff(np.searchsorted(starts, offsets))
+
+
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles as ascending 64-bit hashes, and the offsets between texts."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = split.flatten().cast(pa.binary())
-    is_word = pc.binary_length(words).to_numpy() > 0
-    counts = np.bincount(split.value_parent_indices().to_numpy()[is_word], minlength=len(texts))
-    coded = words.dictionary_encode()
-    hashes = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
-
+    hashes, counts = word_hashes(texts)
     # Blanks after each text complete the single shingle of one that has too few words.
     firsts = offsets_of(counts + shingle_words - 1)
     padded = np.zeros(firsts[-1], np.uint64)
-    padded[ranges(firsts[:-1], counts)] = hashes[coded.indices.to_numpy()[is_word]]
+    padded[ranges(firsts[:-1], counts)] = hashes
     counts = np.maximum(counts - shingle_words + 1, counts > 0)
     starts, offsets = ranges(firsts[:-1], counts), offsets_of(counts)
     shingles = np.zeros(len(starts), np.uint64)
@@ -86,12 +98,12 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
 def super_minhash(elements: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
     """One signature per set (Ertl, "SuperMinHash", 2017).
 
-    Every element draws its own random permutation of the slots, one Fisher-Yates step per round,
+    Every element draws its own random permutation of the slots, one Fisher-Yates step at a time,
     and offers the slot of rank j the value j + r, with r random below 1. An element that wins
     one slot is thus less likely to win another, which lowers the variance. Once all slots of a
     set hold a value, no later rank can beat one, and its elements stop.
     """
-    signatures = np.full((len(offsets) - 1, size), _UNSET)
+    signatures = np.full((len(offsets) - 1, size), _UNSET, np.uint64)
     owners = np.repeat(np.arange(len(signatures)), np.diff(offsets))
     # Entries are stored as their exclusive or with their place, so zeros are the identity.
     permutations = np.zeros(len(elements) * size, np.min_scalar_type(size - 1))
