@@ -14,12 +14,14 @@ import hashlib
 import io
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -66,6 +68,9 @@ ROWS_PER_STEP = 256
 # Shards get an equal share of the uncompressed bytes, within these bounds.
 MIN_SHARD_BYTES, MAX_SHARD_BYTES = 2**18, 2**33
 
+# The first key of each shard is broadcast, and this bounds them. Beyond it, shards grow.
+MAX_SHARDS = 2**16
+
 
 def write_archive(
     pages: DataFrame,
@@ -103,14 +108,7 @@ def write_archive(
     with staged_job(spark) as scratch:
         sizes = scratch.store(keyed.groupBy("key", F.length("payload").alias("size")).count())
         plan = scratch.store(_plan(sizes, min_revisit_bytes, shards))
-        # Records are compressed before they are shuffled, which moves a third of the bytes.
-        schema = f"key {keyed.schema['key'].dataType.simpleString()}, member binary"
-        ordered = (
-            map_batches(keyed, _compress_responses, schema, date=date)
-            .join(plan, "key")
-            .repartition(shuffle_partitions(spark), "shard")
-            .sortWithinPartitions("shard", "key")
-        )
+        ordered = _in_shard_order(keyed, plan, date)
         filesystem.make_folder(spark, path)
         manifest = map_batches(
             ordered,
@@ -177,18 +175,40 @@ def _plan(sizes: DataFrame, min_revisit_bytes: int, shards: int) -> DataFrame:
         (payloads * F.col("size") + F.col("count") * HEADER_BYTES).alias("weight"),
     )
     share = f"least(greatest(overall div {shards} + 1, {MIN_SHARD_BYTES}), {MAX_SHARD_BYTES})"
+    share = f"greatest({share}, overall div {MAX_SHARDS} + 1)"
     return running_total(sort_into_slices(weighed, "key.url", "key"), "weight").select(
         "key", "size", "original", F.expr(f"earlier div {share}").alias("shard")
     )
 
 
-def _compress_responses(batches: Batches, date: str) -> Batches:
+def _in_shard_order(keyed: DataFrame, plan: DataFrame, date: str) -> DataFrame:
+    """Per shard and key, the row of the plan and then the prepared ``member`` of each page.
+
+    Pages are shuffled once, already compressed, and meet their part of the plan in that sort.
+    """
+    spark = plan.sparkSession
+    firsts = plan.groupBy("shard").agg(F.min("key").alias("key")).toArrow().sort_by("shard")
+    schema = f"shard bigint, key {keyed.schema['key'].dataType.simpleString()}, member binary"
+    bounds = spark.sparkContext.broadcast(firsts.to_pydict())
+    return (
+        map_batches(keyed, _compress_responses, schema, firsts=bounds, date=date)
+        .unionByName(plan, allowMissingColumns=True)
+        .repartition(shuffle_partitions(spark), "shard")
+        .sortWithinPartitions("shard", "key", F.col("member").isNotNull())
+    )
+
+
+def _compress_responses(batches: Batches, firsts: Broadcast, date: str) -> Batches:
+    def in_order(key: dict) -> list[tuple]:
+        return [(value is not None, value) for value in key.values()]
+
+    bounds = list(map(in_order, firsts.value["key"]))
     for rows in row_blocks(batches, ROWS_PER_STEP):
-        members = [
-            records.response(_capture(row["key"]), row["payload"], date).compress()
-            for row in rows.to_pylist()
-        ]
-        yield pa.record_batch({"key": rows["key"], "member": pa.array(members, pa.binary())})
+        shards, members = [], []
+        for row in rows.to_pylist():
+            shards.append(firsts.value["shard"][bisect_right(bounds, in_order(row["key"])) - 1])
+            members.append(records.response(_capture(row["key"]), row["payload"], date).compress())
+        yield pa.record_batch({"shard": shards, "key": rows["key"], "member": members})
 
 
 def _write_shards(batches: Batches, folder: str, date: str, max_file_bytes: int) -> Batches:
@@ -203,10 +223,11 @@ def _write_shards(batches: Batches, folder: str, date: str, max_file_bytes: int)
 def _final_members(rows: Iterable[dict], date: str) -> Iterator[bytes]:
     """The prepared responses, except where a row is a revisit or repeats the one before."""
     for key, repeats in groupby(rows, itemgetter("key")):
+        original, size = itemgetter("original", "size")(next(repeats))
         for copy, row in enumerate(repeats):
-            capture, original = _capture(key, copy), row["original"]
+            capture = _capture(key, copy)
             if original and (copy or original != key):
-                yield records.revisit(capture, _capture(original), row["size"], date).compress()
+                yield records.revisit(capture, _capture(original), size, date).compress()
             elif copy:
                 payload = Record.decompress(row["member"]).payload
                 yield records.response(capture, payload, date).compress()
