@@ -3,7 +3,6 @@
 from operator import mul
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from opslens.llm import knn_join as module
