@@ -53,7 +53,7 @@ def analyze_cdn_logs(
 
 
 def load_cdn_lines(
-    lines: DataFrame, table: Table, rejected_path: str | None = None, regroup: bool = False
+    lines: DataFrame, table: Table, rejected_path: str | None = None, regroup: bool = True
 ) -> None:
     """Append the well-formed lines to the usage table, and the others to ``rejected_path``."""
     columns = StructType.fromDDL(CDN_LOG).names

@@ -77,12 +77,12 @@ def load_lb_logs(
     sources: Sequence[str],
     table: Table,
     rejected_path: str | None = None,
-    regroup: bool = False,
+    regroup: bool = True,
 ) -> None:
     """Append the well-formed lines of files, folders or prefixes to the request table.
 
     Loading a file twice doubles its rows; :func:`load_new_lb_logs` keeps track of files.
-    ``regroup`` shuffles the rows by day, which gives fewer files when the sources are tiny.
+    ``regroup`` shuffles the rows by day, for fewer files. Turn it off for large source files.
     """
     lines = scan_log_lines(spark, *sources)
     columns = StructType.fromDDL(LB_LOG).names

@@ -65,12 +65,11 @@ def write_screened(
     rejected_path: str | None,
     mode: str = "append",
     partition_by: Sequence[str] = (),
-    regroup: bool = False,
+    regroup: bool = True,
 ) -> None:
     """Write the accepted rows to a table and the rejected lines aside.
 
-    The rejected lines come from a second scan, which extracts no fields, so nothing is cached. A
-    log file holds about one day, so its rows need no regrouping unless the files are tiny.
+    The rejected lines come from a second scan, which extracts no fields, so nothing is cached.
     """
     write_table(accepted(screened).select(*columns), table, mode, partition_by, regroup)
     if rejected_path is not None:
