@@ -7,6 +7,10 @@ their vectors, each weighted by the square root of its count, so that the common
 drown the rest. A language's prototype is the bundle of all its training texts, and a document
 gets the language whose prototype has the largest cosine with its own bundle.
 
+The cosine alone cannot reject a text, since it grows with the text's length and falls with the
+variety of the language's trigrams. A text's *fit* is therefore its cosine as a share of what a
+typical text of that language, with as many distinct trigrams, would reach.
+
 Case is folded, and any run of other characters than letters and marks reads as one space.
 """
 
@@ -27,6 +31,7 @@ from opslens.workspace import ship_package
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1024
+MIN_FIT = 0.25
 
 # Every letter's code point fits in 18 bits, so a trigram and a row number fit in 63.
 LETTER_BITS, ROW_BITS = 18, 9
@@ -39,10 +44,20 @@ _SPACE = ord(" ")
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """The learned languages in ascending order, and a prototype of length 1 for each."""
+    """The learned languages in ascending order, and a prototype of length 1 for each.
+
+    A language's affinity is the mean cosine of a trigram of its texts with its prototype.
+    """
 
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    affinities: np.ndarray
+
+    def fits(self, chosen: np.ndarray, cosines: np.ndarray, n_trigrams: np.ndarray) -> np.ndarray:
+        """The fit of texts to their chosen languages. The vectors' noise counts in their favour."""
+        noise = self.prototypes.shape[1] ** -0.5
+        signal = np.maximum(self.affinities[chosen] * np.sqrt(n_trigrams), noise)
+        return (cosines + noise) * np.hypot(1, signal) / signal
 
 
 def learn_profiles(labelled: DataFrame, dimensions: int = 2048) -> LanguageProfiles:
@@ -61,19 +76,22 @@ def learn_profiles(labelled: DataFrame, dimensions: int = 2048) -> LanguageProfi
         .agg(F.sum("count").alias("count"))
         .sortWithinPartitions("lang")
     )
-    schema = "lang string, dimension bigint, value double"
+    schema, width = "lang string, dimension bigint, value double", dimensions + 2
     sums = (
         map_batches(counts, _bundle_by_language, schema, dimensions=dimensions)
         .groupBy("lang", "dimension")
         .agg(F.sum("value").alias("value"))
         .orderBy("lang", "dimension")
-        .limit(MAX_LANGUAGES * dimensions + 1)
+        .limit(MAX_LANGUAGES * width + 1)
         .toArrow()
     )
-    if len(sums) > MAX_LANGUAGES * dimensions:
+    if len(sums) > MAX_LANGUAGES * width:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    prototypes = _unit_rows(sums["value"].to_numpy().reshape(-1, dimensions))
-    return LanguageProfiles(tuple(sums["lang"][::dimensions].to_pylist()), prototypes)
+    bundles, totals = np.hsplit(sums["value"].to_numpy().reshape(-1, width), [dimensions])
+    mean_weights = totals[:, 1] / totals[:, 0]
+    affinities = mean_weights * np.sqrt(dimensions) / np.linalg.norm(bundles, axis=1)
+    languages = tuple(sums["lang"][::width].to_pylist())
+    return LanguageProfiles(languages, _unit_rows(bundles), affinities)
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
@@ -84,23 +102,23 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     0, and so is every text if nothing was learned. Ids pass through, null or repeated.
     """
     predicted = docs.select("doc_id", _prediction(docs.sparkSession, profiles).alias("prediction"))
-    return predicted.select("doc_id", "prediction.*")
+    return predicted.select("doc_id", "prediction.lang_pred", "prediction.score")
 
 
 def keep_languages(
     docs: DataFrame,
     profiles: LanguageProfiles,
     languages: list[str] | None = None,
-    min_score: float = 0.05,
+    min_fit: float = MIN_FIT,
 ) -> DataFrame:
     """The rows, with all their columns, that are in one of the languages (default: any learned).
 
-    ``und`` is always rejected. The default ``min_score`` is about what chance gives a text that
-    shares no trigram with any language, such as one in another script.
+    ``und`` is always rejected. Ordinary prose has a fit near 1 at any length. The default
+    ``min_fit`` rejects other scripts and encoded data, and keeps a text too short to judge.
     """
     prediction = _prediction(docs.sparkSession, profiles)
     wanted = set(profiles.languages if languages is None else languages) - {UNDETERMINED}
-    return docs.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score))
+    return docs.where(prediction["lang_pred"].isin(wanted) & (prediction["fit"] >= min_fit))
 
 
 def trigram_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -139,7 +157,7 @@ def bundle(
     trigrams: np.ndarray, rows: np.ndarray, counts: np.ndarray, shape: tuple[int, int]
 ) -> np.ndarray:
     """One vector per row: the weighted sum of its trigrams. Equal trigrams must be adjacent."""
-    weights = np.round(4 * np.sqrt(counts))
+    weights = _weights(counts)
     totals = np.bincount(rows, weights, shape[0])
     # Whole numbers add up exactly in single precision for as long as they stay below 2^24.
     kind = np.float32 if totals.max() < 2**24 else np.float64
@@ -158,7 +176,7 @@ def bundle(
 def _prediction(spark: SparkSession, profiles: LanguageProfiles) -> Column:
     ship_package(spark)
 
-    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    @F.arrow_udf("struct<lang_pred: string, score: double, fit: double>")
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         batches = (pa.record_batch({"text": texts}) for texts in columns)
         for block in text_blocks(batches, BLOCK_BYTES, 2**ROW_BITS):
@@ -168,15 +186,17 @@ def _prediction(spark: SparkSession, profiles: LanguageProfiles) -> Column:
 
 
 def _predict(texts: list[bytes], profiles: LanguageProfiles) -> pa.Array:
-    names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    names, (scores, fits) = np.full(len(texts), UNDETERMINED, object), np.zeros((2, len(texts)))
     if profiles.languages:
-        bundles = bundle(*trigram_counts(texts), (len(texts), profiles.prototypes.shape[1]))
+        trigrams, rows, counts = trigram_counts(texts)
+        bundles = bundle(trigrams, rows, counts, (len(texts), profiles.prototypes.shape[1]))
         cosines = np.round(_unit_rows(bundles) @ profiles.prototypes.T, 9)
-        has_letter = bundles.any(axis=1)
-        names[has_letter] = np.array(profiles.languages, object)[cosines.argmax(axis=1)[has_letter]]
+        best, n_trigrams = cosines.argmax(axis=1), np.bincount(rows, minlength=len(texts))
+        names = np.where(n_trigrams > 0, np.array(profiles.languages, object)[best], names)
         scores = cosines.max(axis=1).clip(0, 1)
-    columns = [pa.array(names, pa.string()), pa.array(scores)]
-    return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+        fits = profiles.fits(best, scores, n_trigrams)
+    columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(fits)]
+    return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "fit"])
 
 
 def _count_by_language(batches: Batches) -> Batches:
@@ -203,13 +223,22 @@ def _summed(tables: list[pa.Table]) -> Batches:
 
 
 def _bundle_by_language(batches: Batches, dimensions: int) -> Batches:
+    """Each language's bundle, then the number of its trigrams and the sum of their weights.
+
+    In that sum, an occurrence is weighed without itself, as if it came from an unseen text.
+    """
     for (lang,), group in sorted_groups(batches, "lang"):
-        total = np.zeros((1, dimensions))
+        total = np.zeros(dimensions + 2)
         for rows in group:
             trigrams, counts = rows["trigram"].to_numpy(), rows["count"].to_numpy()
-            total += bundle(trigrams, np.zeros_like(trigrams), counts, total.shape)
-        langs = pa.repeat(lang, dimensions)
-        yield pa.record_batch({"lang": langs, "dimension": range(dimensions), "value": total[0]})
+            bundled = bundle(trigrams, np.zeros_like(trigrams), counts, (1, dimensions))
+            total += np.append(bundled, [counts.sum(), counts @ _weights(counts - 1)])
+        langs = pa.repeat(lang, len(total))
+        yield pa.record_batch({"lang": langs, "dimension": range(len(total)), "value": total})
+
+
+def _weights(counts: np.ndarray) -> np.ndarray:
+    return np.round(4 * np.sqrt(counts))
 
 
 def _add_keys(keys: np.ndarray, counts: np.ndarray, more: list) -> tuple[np.ndarray, np.ndarray]:

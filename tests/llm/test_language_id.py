@@ -1,5 +1,6 @@
 """Hyperdimensional language profiles."""
 
+from base64 import b64encode
 from collections import Counter
 from random import Random
 
@@ -39,6 +40,7 @@ def test_profiles_do_not_depend_on_partitioning(spark, profiles):
     again = learn_profiles(training(spark, partitions=1))
     assert again.languages == ("en", "fi", "ru")
     assert np.array_equal(again.prototypes, profiles.prototypes)
+    assert np.array_equal(again.affinities, profiles.affinities)
 
 
 def test_texts_without_a_letter_are_undetermined(spark, profiles):
@@ -81,6 +83,26 @@ def test_filter_keeps_whole_rows_of_wanted_languages(spark, profiles):
     assert rows(keep_languages(docs, profiles, ["fi", "und"]), "doc_id") == [(1,)]
 
 
+def test_filter_keeps_prose_of_any_length_and_rejects_encoded_data(spark, profiles):
+    random = Random(5)
+    clean = [prose(random, n, lang) for n in (1, 1, 1, 2, 10, 100, 20_000) for lang in SYLLABLES]
+    # Random bytes, made up for the test.
+    encoded = [b64encode(random.randbytes(size)).decode() for size in (300, 3_000, 300_000)]
+    kept = keep_languages(documents(spark, clean + encoded), profiles)
+    assert rows(kept, "doc_id", "text") == list(enumerate(clean))
+
+
+def test_filter_keeps_a_language_of_many_letters_despite_its_low_cosines(spark):
+    random = Random(6)
+    # A language made up for the test, of 3,000 words that each have two ideographs.
+    words = [chr(0x4E00 + 2 * n) + chr(0x4E01 + 2 * n) for n in range(3_000)]
+    lesson, *texts = ("".join(random.choices(words, k=n)) for n in (100_000, 3, 5, 10, 300, 1_000))
+    learned = learn_profiles(documents(spark, [lesson], langs=["zh"]))
+    docs = documents(spark, texts)
+    assert min(score for *_, score in rows(identify_languages(docs, learned))) < 0.05
+    assert rows(keep_languages(docs, learned)) == rows(docs)
+
+
 def test_empty_tables(spark, profiles):
     assert rows(identify_languages(documents(spark, []), profiles)) == []
     nothing = learn_profiles(documents(spark, []))
