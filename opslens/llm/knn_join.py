@@ -19,9 +19,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
+from opslens.functions.basics import ColumnOrName
 from opslens.llm.arrays import Batches, map_batches, mix, ranges, row_blocks, sorted_groups
 from opslens.llm.documents import shuffle_partitions
 from opslens.operators.ordering import top_per_group
@@ -44,9 +46,10 @@ def knn_join(
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` data rows that score highest with each query.
 
-    Both inputs have an integer ``vec_id`` and a ``vector`` of integers. A query never finds a row
-    with its own id. Ties go to the smaller id, and with fewer than ``k`` candidates all come back.
-    The pivots are fitted on ``16 * pivots`` data rows; they affect the cost, never the result.
+    Both inputs have an integer ``vec_id`` and a ``vector`` of integers; fractional types are
+    refused, see :func:`quantised`. A query never finds a row with its own id. Ties go to the
+    smaller id, and with fewer than ``k`` candidates all come back. The pivots are fitted on
+    ``16 * pivots`` data rows; they affect the cost, never the result.
 
     A row takes no part if its id, its vector or a component is null. Short vectors are padded
     with zeros. A repeated data row is a candidate each time, while queries that share an id count
@@ -79,6 +82,16 @@ def knn_join(
     return best.select("query_id", F.col("row_no").alias("rank"), "vec_id", "score")
 
 
+def quantised(vector: ColumnOrName, scale: int = 1024) -> Column:
+    """Each component times ``scale``, rounded down. One that is not finite becomes null."""
+
+    def whole(component: Column) -> Column:
+        exact = component.cast("double")
+        return F.when(F.abs(exact) < float("inf"), F.floor(scale * exact))
+
+    return F.transform(vector, whole).alias("vector")
+
+
 @dataclass(frozen=True)
 class Space:
     """The unit sphere on which vectors are compared, and the pivots that divide it."""
@@ -143,6 +156,8 @@ class Routes:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
+    if isinstance(rows.select(F.col("vector")[0]).schema[0].dataType, FractionalType):
+        raise ValueError("vectors must hold integers, so quantise them first")
     typed = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
     return typed.where(F.col("vec_id").isNotNull() & ~F.exists("vector", F.isnull))
 

@@ -7,11 +7,11 @@ so in DuckDB's dialect, by brute force.
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.llm.exact_dedup import exact_duplicates
-from opslens.llm.knn_join import knn_join
+from opslens.llm.knn_join import knn_join, quantised
 from opslens.llm.language_id import identify_languages, learn_profiles
 from opslens.llm.near_dedup.groups import near_duplicates
 from opslens.llm.near_dedup.signatures import Similarity
@@ -36,14 +36,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best inner products of every hundredth embedding, at ten bits after the point."""
-
-    def quantised(component: Column) -> Column:
-        exact = component.cast("double")
-        return F.when(F.abs(exact) < float("inf"), F.floor(1024 * exact))
-
-    vectors = read_table(spark, data_dir, "embeddings").select(
-        "vec_id", F.transform("embedding", quantised).alias("vector")
-    )
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantised("embedding", scale=1024))
     return knn_join(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 

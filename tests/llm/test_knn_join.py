@@ -3,10 +3,11 @@
 from operator import mul
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from opslens.llm import knn_join as module
-from opslens.llm.knn_join import knn_join
+from opslens.llm.knn_join import knn_join, quantised
 from opslens.llm.queries import nearest_vectors
 from tests.llm.corpora import with_clashing_columns
 from tests.support import rows
@@ -79,3 +80,12 @@ def test_embeddings_that_are_not_finite_take_no_part(spark, tmp_path):
     table = spark.createDataFrame(enumerate(values), "vec_id bigint, x float")
     table.withColumn("embedding", F.array("x")).write.parquet(f"{tmp_path}/embeddings.parquet")
     assert rows(nearest_vectors(spark, str(tmp_path))) == [(0, 1, 1, -512)]
+
+
+def test_fractions_are_refused_until_they_are_quantised(spark):
+    listed = [(1, [0.5, -0.3]), (2, [0.25, 1.0]), (3, [float("nan"), 1.0])]
+    vectors = spark.createDataFrame(listed, "vec_id bigint, vector array<float>")
+    with pytest.raises(ValueError, match="quantise"):
+        knn_join(vectors, vectors)
+    whole = vectors.select("vec_id", quantised("vector", scale=4))
+    assert rows(knn_join(whole, whole)) == [(1, 1, 2, -6), (2, 1, 1, -6)]
