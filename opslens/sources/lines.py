@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from opslens.sources import file_tasks
 from opslens.sources.datasets import file_stream
 from opslens.sources.filesystem import exists, paths_matching, paths_with_prefix, qualified
-from opslens.sources.listing import SMALL_FILE_BYTES, FileWork, list_prefixes
+from opslens.sources.listing import SMALL_FILE_BYTES, FileWork, list_prefixes, may_hold
 
 # Log text shrinks about tenfold, so this much gzip is as much work as an ordinary file split.
 GZIP_BYTES_PER_TASK = 16 * 2**20
@@ -39,9 +39,12 @@ def scan_log_lines(
     root: str | None = None,
 ) -> DataFrame:
     """The lines of the text files of one or more sources. Large files are split among tasks."""
-    files = list_log_files(spark, sources, recursive=recursive, name_glob=name_glob, root=root)
+    starts = [start for source in sources for start in _starts_of(spark, source)]
     reader = spark.read.options(recursiveFileLookup=recursive, pathGlobFilter=name_glob)
     texts = [reader.text(_paths_of(spark, source), lineSep="\n") for source in sources]
+    if not may_hold(spark, starts, _is_log(name_glob) & _listed_path().rlike(_AWKWARD), recursive):
+        return union_log_sources(*(_text_as_lines(text, root) for text in texts))
+    files = list_log_files(spark, sources, recursive=recursive, name_glob=name_glob, root=root)
     return _with_awkward_files(texts, files, root)
 
 
@@ -110,13 +113,10 @@ def list_log_files(
 ) -> DataFrame:
     """``path, source_file, size_bytes`` of the non-empty files of the sources."""
     starts = [start for source in sources for start in _starts_of(spark, source)]
-    rel_path = F.nullif("rel_path", F.lit(""))
-    path = F.concat_ws("/", F.rtrim("root", F.lit("/")), rel_path)
-    is_marker = F.concat(F.lit("/"), "rel_path").rlike(_MARKER)
-    is_wanted = F.substring_index(path, "/", -1).rlike(_glob_as_pattern(name_glob))
+    path = _listed_path()
     return (
         list_prefixes(spark, starts, recursive=recursive)
-        .where((F.col("size_bytes") > 0) & is_wanted & ~is_marker)
+        .where(_is_log(name_glob))
         .select(path.alias("path"), _below(spark, path, root).alias("source_file"), "size_bytes")
     )
 
@@ -153,6 +153,17 @@ def read_gzip_files(files: DataFrame) -> DataFrame:
     return lines.withColumn("line", _clean_line(F.col("line").cast("string")))
 
 
+def _listed_path() -> Column:
+    return F.concat_ws("/", F.rtrim("root", F.lit("/")), F.nullif("rel_path", F.lit("")))
+
+
+def _is_log(name_glob: str) -> Column:
+    """Whether a listed file has content and a wanted name, and is no marker."""
+    is_marker = F.concat(F.lit("/"), "rel_path").rlike(_MARKER)
+    is_wanted = F.substring_index(_listed_path(), "/", -1).rlike(_glob_as_pattern(name_glob))
+    return (F.col("size_bytes") > 0) & is_wanted & ~is_marker
+
+
 def _with_awkward_files(texts: list[DataFrame], files: DataFrame, root: str | None) -> DataFrame:
     """The lines of Spark's scans, and those of the listed files that it cannot scan."""
     awkward = awkward_files(files)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.functions.text import after_last
@@ -45,12 +45,7 @@ def list_prefixes(
     that it did not reach. So a small tree takes one pass, and a large one fans out over the
     cluster. The entries directly inside one folder always come from one task, in batches.
     """
-    if not starts:
-        raise ValueError("at least one root is required")
-    pairs = json.dumps([{"root": root, "rel_path": prefix} for root, prefix in starts])
-    folders = spark.range(1, numPartitions=1).select(
-        F.inline(F.from_json(F.lit(pairs), "array<struct<root: string, rel_path: string>>"))
-    )
+    folders = _start_folders(spark, starts)
     walk = partial(file_tasks.walk_folders, budget=budget, recursive=recursive)
     cores = spark.sparkContext.defaultParallelism
     is_folder = F.col("size_bytes").isNull()
@@ -65,6 +60,20 @@ def list_prefixes(
     return reduce(DataFrame.unionByName, found).select("root", "rel_path", "size_bytes", modified)
 
 
+def may_hold(
+    spark: SparkSession, starts: Sequence[tuple[str, str]], sought: Column, recursive: bool = True
+) -> bool:
+    """Whether :func:`list_prefixes` could find a file that meets a condition.
+
+    One task takes a bounded look and stores nothing. The answer is no only if it saw every file.
+    """
+    if len(starts) > FOLDERS_PER_TASK:
+        return True
+    walk = partial(file_tasks.walk_folders, budget=WALK_BUDGET, recursive=recursive)
+    entries = _start_folders(spark, starts).mapInArrow(walk, _WALKED)
+    return not entries.where(F.col("size_bytes").isNull() | sought).isEmpty()
+
+
 def list_objects(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     """An object inventory of several roots, each standing for a bucket of its own name.
 
@@ -109,3 +118,12 @@ class FileWork:
         alone = files.where(F.col("size_bytes") > large)
         others = files.where(F.col("size_bytes") <= large).repartition(tasks)
         return alone.repartition(max(alone.count(), 1)).unionByName(others)
+
+
+def _start_folders(spark: SparkSession, starts: Sequence[tuple[str, str]]) -> DataFrame:
+    if not starts:
+        raise ValueError("at least one root is required")
+    pairs = json.dumps([{"root": root, "rel_path": prefix} for root, prefix in starts])
+    return spark.range(1, numPartitions=1).select(
+        F.inline(F.from_json(F.lit(pairs), "array<struct<root: string, rel_path: string>>"))
+    )

@@ -66,6 +66,18 @@ def test_every_name_is_read_but_those_of_markers(spark, tmp_path, compress):
         assert rows(scan(spark, f"{tmp_path}/{source}"), "line") == [("_b.log",)]
 
 
+def test_ordinary_names_are_scanned_without_a_stored_listing(spark, logs, monkeypatch):
+    monkeypatch.delattr(lines, "list_prefixes")
+    assert lines.scan_log_lines(spark, str(logs)).count() == 3
+
+
+def test_hidden_file_beyond_the_first_look_is_found(spark, logs, monkeypatch):
+    monkeypatch.setattr(listing, "WALK_BUDGET", 1)
+    write_log(logs / "2024-03-13" / "deep" / "_hidden.log", "hidden")
+    found = rows(lines.scan_log_lines(spark, str(logs)), "line")
+    assert found == [("deep",), ("hidden",), ("one",), ("twelve",)]
+
+
 def test_hidden_text_file_is_split_between_lines(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(lines, "TEXT_BYTES_PER_TASK", 10)
     texts = ["123456789", "", "12345678", "x" * 35, "a", "bb"]
