@@ -12,6 +12,7 @@ import os
 import sys
 import typing
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
@@ -28,29 +29,45 @@ REFUSED = 2
 _CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+@dataclass(frozen=True)
+class Program:
+    """Commands that are offered under one name, and what their options mean."""
+
+    name: str
+    description: str
+    commands: Sequence[Callable]
+    option_help: Mapping[str, str]
+
+
+OPSLENS = Program("opslens", opslens.__doc__, COMMANDS, OPTION_HELP)
+
+
+def main(arguments: Sequence[str] | None = None, program: Program = OPSLENS) -> int:
     """Run one command and return its exit status."""
-    options = vars(build_parser(os.environ).parse_args(arguments))
+    options = vars(build_parser(os.environ, program).parse_args(arguments))
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("opslens").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("opslens").config("spark.ui.enabled", False).getOrCreate()
+    builder = SparkSession.builder.appName(program.name).config("spark.ui.enabled", False)
+    spark = builder.getOrCreate()
     try:
         return command(spark, **options) or 0
     except (ValueError, LookupError, FileExistsError, FileNotFoundError) as refusal:
-        print(f"opslens: {refusal}", file=sys.stderr)
+        print(f"{program.name}: {refusal}", file=sys.stderr)
         return REFUSED
 
 
-def build_parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
+def build_parser(
+    environment: Mapping[str, str], program: Program = OPSLENS
+) -> argparse.ArgumentParser:
     """A parser for all commands, with defaults from the environment."""
     parser = argparse.ArgumentParser(
-        prog="opslens",
-        description=opslens.__doc__,
+        prog=program.name,
+        description=program.description,
         epilog=f"Any option can be set in the environment, like {ENVIRONMENT_PREFIX}REPORT_PATH.",
     )
     commands = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
+    for command in program.commands:
         description = inspect.getdoc(command)
         subparser = commands.add_parser(
             command.__name__.replace("_", "-"),
@@ -60,14 +77,17 @@ def build_parser(environment: Mapping[str, str]) -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         for parameter in inspect.signature(command).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
-                _add_option(subparser, parameter, environment)
+                _add_option(subparser, parameter, program.option_help[parameter.name], environment)
     return parser
 
 
 def _add_option(
-    parser: argparse.ArgumentParser, parameter: inspect.Parameter, environment: Mapping[str, str]
+    parser: argparse.ArgumentParser,
+    parameter: inspect.Parameter,
+    meaning: str,
+    environment: Mapping[str, str],
 ) -> None:
-    flag, meaning = "--" + parameter.name.replace("_", "-"), OPTION_HELP[parameter.name]
+    flag = "--" + parameter.name.replace("_", "-")
     preset = environment.get(ENVIRONMENT_PREFIX + parameter.name.upper())
     if parameter.annotation is bool:
         parser.add_argument(
