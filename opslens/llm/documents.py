@@ -37,13 +37,18 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(id_key(), text_hash(), F.struct("*").alias("row"))
 
 
+def row_hash() -> Column:
+    """What breaks ties between whole rows. It is taken of their text, as maps cannot be hashed."""
+    return F.xxhash64(F.col("row").cast("string"))
+
+
 def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents that ``doc_id, text_hash, kept`` decisions keep, with all their columns.
 
     Of rows that agree in both id and text, one stays.
     """
     kept = decisions.where("kept").select(id_key(), "text_hash")
-    copies = Window.partitionBy(*ROW_KEY).orderBy(F.xxhash64(F.col("row").cast("string")))
+    copies = Window.partitionBy(*ROW_KEY).orderBy(row_hash())
     return (
         keyed_rows(docs)
         .join(kept, ROW_KEY, "left_semi")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslens.functions.basics import floor_div
+from opslens.llm.documents import row_hash
 from opslens.llm.packing.plan import Placement, plan_sequences
 from opslens.workspace import materialize
 
@@ -36,7 +37,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     earlier_salts = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     parts = rows.groupBy("length", "salt").count()
-    within_part = Window.partitionBy("length", "salt").orderBy(F.xxhash64("row"))
+    within_part = Window.partitionBy("length", "salt").orderBy(row_hash())
     ranked = rows.join(
         parts.withColumn("earlier", earlier_salts - F.col("count")), ["length", "salt"]
     ).withColumn("rank", F.col("earlier") + F.row_number().over(within_part) - 1)

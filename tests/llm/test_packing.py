@@ -99,3 +99,12 @@ def test_odd_pieces_and_any_partitioning(spark):
 
 def test_empty_table(spark, bpe_path):
     assert rows(assemble_sequences(pack_pieces(token_pieces(documents(spark, []), bpe_path)))) == []
+
+
+def test_pieces_may_carry_maps(spark):
+    pieces = spark.range(3).selectExpr(
+        "id AS doc_id", "0 AS piece", "4 AS length", "map('weight', id) AS row"
+    )
+    packed = pack_pieces(pieces, capacity=8)
+    assert rows(packed, "sequence_id", "offset") == [(0, 0), (0, 4), (1, 0)]
+    assert rows(packed.selectExpr("doc_id", "row.weight")) == [(0, 0), (1, 1), (2, 2)]
