@@ -7,7 +7,8 @@ buckets split. Each *owner* task takes a range of buckets and writes their entri
 Different keys with one hash form a *chain*, in which a lookup finds its entry by comparing bytes.
 
 A key whose hash no other row has cannot have a copy. So only the other keys, the *contenders*,
-are shuffled and stored as bytes, and their copies are counted in each task before the shuffle.
+are grouped and stored as bytes, and their copies are counted in each task before the shuffle.
+Their texts are fetched by id, which shuffles the input once if the ids are too many to broadcast.
 
 Slots and buckets are numbered like a binary heap: a 1, followed by the bits of their prefix.
 """
