@@ -21,7 +21,14 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 def map_batches(frame: DataFrame, task: Callable, schema: str, **arguments) -> DataFrame:
     """Run ``task(batches, **arguments)`` on the Arrow batches of every partition."""
     ship_package(frame.sparkSession)
-    return frame.mapInArrow(partial(task, **arguments), schema)
+    return frame.mapInArrow(partial(_run_task, partial(task, **arguments)), schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, since a Python worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    # This one trims the C heap, from which NumPy and the tokenizers allocate too.
+    pa.system_memory_pool().release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -117,3 +124,8 @@ def sorted_groups(batches: Batches, *keys: str) -> Iterator[tuple[tuple, Batches
 
     for values, group in groupby(slices(), itemgetter(0)):
         yield values, map(itemgetter(1), group)
+
+
+def _run_task(task: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    yield from task(batches)
+    release_memory()

@@ -25,7 +25,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslens.llm.arrays import Batches, map_batches, mix, sorted_groups, starts_run, text_blocks
+from opslens.llm.arrays import (
+    Batches,
+    map_batches,
+    mix,
+    release_memory,
+    sorted_groups,
+    starts_run,
+    text_blocks,
+)
 from opslens.llm.documents import whole_text
 from opslens.workspace import ship_package
 
@@ -181,6 +189,7 @@ def _prediction(spark: SparkSession, profiles: LanguageProfiles) -> Column:
         batches = (pa.record_batch({"text": texts}) for texts in columns)
         for block in text_blocks(batches, BLOCK_BYTES, 2**ROW_BITS):
             yield _predict(block["text"].to_pylist(), profiles)
+        release_memory()
 
     return predict(_text_bytes())
 
