@@ -6,7 +6,7 @@ so other columns of the input can have any name.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ from opslens.workspace import Scratch, session_settings
 
 ROW_KEY = ["id_key", "text_hash"]
 
+# A little below a power of two, since Arrow's buffers grow by doubling.
+BATCH_BYTES = 7 * 2**20
+
 
 def whole_text() -> Column:
     """``text``, in which null counts as empty."""
@@ -66,9 +69,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which rows reach Python a few megabytes at a time.
+
+    Spark holds several copies of a batch outside its heap, and by default one has 10,000 texts.
+    """
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 @contextmanager
 def staged_job(spark: SparkSession) -> Iterator[Scratch]:
     """Scratch space for a job of several stored steps, which frees each step's shuffle files."""
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with session_settings(spark, cleanup), Scratch() as scratch:
+    with session_settings(spark, cleanup), small_batches(spark), Scratch() as scratch:
         yield scratch

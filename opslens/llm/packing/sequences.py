@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslens.functions.basics import floor_div
-from opslens.llm.documents import row_hash
+from opslens.llm.documents import row_hash, small_batches
 from opslens.llm.packing.plan import Placement, plan_sequences
 from opslens.workspace import materialize
 
@@ -25,7 +25,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     placed each time. A row whose length is null or outside 1 to ``capacity`` gets nulls. An empty
     table gives no rows, and columns that already have one of the two new names are replaced.
     """
-    rows = materialize(pieces.drop("sequence_id", "offset")).select(
+    with small_batches(pieces.sparkSession):
+        stored = materialize(pieces.drop("sequence_id", "offset"))
+    rows = stored.select(
         F.coalesce(F.col("length").cast("bigint"), F.lit(0)).alias("length"),
         F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SALTS)).alias("salt"),
         F.struct("*").alias("row"),

@@ -108,3 +108,16 @@ def test_pieces_may_carry_maps(spark):
     packed = pack_pieces(pieces, capacity=8)
     assert rows(packed, "sequence_id", "offset") == [(0, 0), (0, 4), (1, 0)]
     assert rows(packed.selectExpr("doc_id", "row.weight")) == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def measure(batches):
+        for batch in batches:
+            yield batch.drop_columns("text").append_column("seen", [batch.nbytes] * len(batch))
+
+    texts = spark.range(300, numPartitions=1).selectExpr(
+        "id AS doc_id", "0 AS piece", "1 AS length", "repeat('a', 100000) AS text"
+    )
+    pieces = texts.mapInArrow(measure, "doc_id bigint, piece int, length int, seen bigint")
+    seen = rows(pack_pieces(pieces), "seen")
+    assert len(seen) == 300 and max(seen) < (8 * 2**20,)
