@@ -27,6 +27,13 @@ def floor_div(number: Column, divisor: int) -> Column:
     return F.call_function("div", number - F.pmod(number, step), step)
 
 
+def scaled_ratio(part: Column, whole: Column, scale: int) -> Column:
+    """``floor(scale * part / whole)`` of counts, exact even if the product passes 64 bits."""
+    narrow = F.call_function("div", part.cast("bigint") * scale, whole)
+    wide = F.call_function("div", part.cast("decimal(19)") * scale, whole)
+    return F.when(part < 2**63 // scale, narrow).otherwise(wide)
+
+
 def once(value: Column) -> Column:
     """Have a costly expression evaluated once per row, however often it is used afterwards.
 

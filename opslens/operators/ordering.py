@@ -56,9 +56,9 @@ def number_sections(sliced: DataFrame, group_by: Sequence[str]) -> DataFrame:
     return placed.select(*_own_columns(sliced), "section_no", _row_no())
 
 
-def running_total(sliced: DataFrame, amount: str) -> DataFrame:
-    """Add the sum of an amount over all ``earlier`` rows, and its sum ``overall``."""
-    return _with_pieces(sliced, (), _pieces(sliced, (), F.sum(amount))).select(
+def running_total(sliced: DataFrame, amount: str, group_by: Sequence[str] = ()) -> DataFrame:
+    """Add the sum of an amount over the group's ``earlier`` rows, and its sum ``overall``."""
+    return _with_pieces(sliced, group_by, _pieces(sliced, group_by, F.sum(amount))).select(
         *_own_columns(sliced),
         (_sum_so_far(amount) - F.col(amount)).alias("earlier"),
         F.col("_overall").alias("overall"),
