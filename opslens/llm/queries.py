@@ -10,9 +10,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opslens.llm.collocations.mining import mine_collocations
+from opslens.llm.divergence.audit import audit_sources
 from opslens.llm.exact_dedup import exact_duplicates
 from opslens.llm.knn_join import knn_join, quantised
 from opslens.llm.language_id import identify_languages, learn_profiles
+from opslens.llm.mixing import Recipe, cyclic_weights, mix_sources
 from opslens.llm.near_dedup.groups import near_duplicates
 from opslens.llm.near_dedup.signatures import Similarity
 from opslens.llm.packing.sequences import pack_pieces
@@ -177,3 +180,103 @@ NEAR_COPIES_SQL = r"""
     FROM (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id)
     LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id)
 """
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a mix of 150% of all words takes from each document, in two epochs at most."""
+    docs = read_table(spark, data_dir, "documents")
+    weights = cyclic_weights(docs, (3, 1, 2))
+    return mix_sources(docs, weights, Recipe(share=1.5, max_epochs=2)).documents
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of two to four words in each language."""
+    found = mine_collocations(read_table(spark, data_dir, "documents"), top=2000)
+    return found.withColumnsRenamed(
+        {"count": "a", "left_count": "l", "right_count": "r", "lang_words": "n"}
+    )
+
+
+_FOLDED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+TOP_COLLOCATIONS_SQL = rf"""
+    WITH pieces AS (
+        SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(
+            unnest(regexp_split_to_array({_FOLDED}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+'
+        ) AS words
+        FROM documents
+    ), phrases AS (
+        SELECT lang, words, count(*) AS f
+        FROM (
+            SELECT lang, unnest([words[i : i + k] FOR i IN range(1, len(words) - k + 1)]) AS words
+            FROM (SELECT *, unnest(range(4)) AS k FROM pieces)
+        )
+        GROUP BY ALL HAVING f >= 30
+    ), scored AS (
+        SELECT c.lang, c.words, c.f AS a, head.f AS l, tail.f AS r,
+            (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+        FROM (SELECT *, unnest(range(1, len(words))) AS k FROM phrases) c
+        JOIN phrases head ON head.lang = c.lang AND head.words = c.words[:k]
+        JOIN phrases tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+        QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+    ), inner_parts AS (
+        SELECT lang, f, len(words) AS size,
+            unnest([words[1:2], words[2:3], words[3:4], words[1:3], words[2:4]]) AS part
+        FROM phrases
+    )
+    SELECT lang, row_number() OVER (
+            PARTITION BY lang ORDER BY score DESC, a DESC, array_to_string(words, ' ')
+        ) AS rank,
+        array_to_string(words, ' ') AS phrase, a, l, r, n, score
+    FROM scored
+    JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+    WHERE NOT EXISTS (
+        FROM inner_parts longer WHERE longer.lang = scored.lang AND part = words
+            AND size > len(words) AND 100 * f >= 80 * a
+    )
+    QUALIFY rank <= 2000
+"""
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's distance to the others of its language, and its 50 most overused terms."""
+    audit = audit_sources(read_table(spark, data_dir, "documents"))
+    pairs = audit.pairs.select("lang", "source", F.lit("pair"), "other", "distance", "rank")
+    terms = audit.terms.select("lang", "source", F.lit("term"), "term", "excess", "rank")
+    return pairs.union(terms).toDF("lang", "source", "part", "item", "value", "rank")
+
+
+SOURCE_DIVERGENCE_SQL = rf"""
+    WITH docs AS (
+        SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+            regexp_extract_all({_FOLDED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+        FROM documents
+    ), uses AS (
+        SELECT doc_id, lang, source, unnest(terms) AS term FROM docs
+    ), kept AS (
+        SELECT lang, term, count(*) + 5 AS smoothed,
+            1 + 1000000000 * smoothed::HUGEINT // sum(smoothed) OVER (PARTITION BY lang) AS q
+        FROM uses GROUP BY lang, term HAVING count(DISTINCT doc_id) >= 30
+    ), sources AS (
+        SELECT DISTINCT lang, source FROM docs
+    ), shares AS (
+        SELECT lang, source, term, q, count(doc_id) AS used,
+            1 + 1000000000 * (used + 5)::HUGEINT
+                // sum(used + 5) OVER (PARTITION BY lang, source) AS p
+        FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+        GROUP BY lang, source, term, q
+    ), parts AS (
+        SELECT s.lang, s.source, 'pair' AS part, t.source AS item,
+            coalesce(sum(abs(own.p - other.p)), 0)::BIGINT AS value
+        FROM sources s JOIN sources t ON s.lang = t.lang AND s.source <> t.source
+        LEFT JOIN shares own ON own.lang = s.lang AND own.source = s.source
+        LEFT JOIN shares other
+            ON other.lang = t.lang AND other.source = t.source AND other.term = own.term
+        GROUP BY ALL
+        UNION ALL
+        SELECT lang, source, 'term', term, (p - q)::BIGINT FROM shares WHERE used > 0 AND p > q
+    )
+    SELECT *,
+        (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+    FROM parts QUALIFY part = 'pair' OR rank <= 50
+"""

@@ -31,6 +31,7 @@ ODD_TEXTS = [
 CLASHING = (
     "row id_key text_hash key key_hash count kept copy content spans removed prediction score"
     " node label task rank is_query payload shard segment turn_no kind start"
+    " size queue target taken epoch weight phrase frequency term digest share"
 ).split()
 
 
@@ -44,11 +45,14 @@ def with_clashing_columns(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: F.lit(name) for name in CLASHING})
 
 
-def documents(spark: SparkSession, texts, ids=None, langs=None, partitions=3) -> DataFrame:
+def documents(
+    spark: SparkSession, texts, ids=None, langs=None, partitions=3, sources=None
+) -> DataFrame:
     """Texts as documents, numbered from 0 unless ids are given, with many useless columns."""
     columns = {
         "doc_id": pa.array(range(len(texts)) if ids is None else ids, pa.int64()),
         "text": pa.array(texts, pa.string()),
         "lang": pa.array(langs or [None] * len(texts), pa.string()),
+        "source": pa.array(sources or [None] * len(texts), pa.string()),
     }
     return with_clashing_columns(spark.createDataFrame(pa.table(columns)).repartition(partitions))

@@ -12,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from opslens.llm import queries
 from opslens.llm.vocabularies import tokenizer_file
 from opslens.queries import equivalent_sql
+from tests.llm.test_mixing import shared_out
 from tests.llm.test_substring_dedup import brute_force
 from tests.support import assert_matches_sql, rows
 
@@ -24,7 +25,14 @@ def texts(sample_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.nearest_vectors, queries.archived_pages, queries.exact_copies, queries.near_copies],
+    [
+        queries.nearest_vectors,
+        queries.archived_pages,
+        queries.exact_copies,
+        queries.near_copies,
+        queries.top_collocations,
+        queries.source_divergence,
+    ],
 )
 def test_query_matches_its_sql(spark, sample_dir, query):
     assert_matches_sql(query(spark, sample_dir), sample_dir, equivalent_sql(query))
@@ -67,3 +75,21 @@ def test_sentence_pieces_are_the_librarys(spark, sample_dir, texts):
     assert rows(queries.sentence_pieces(spark, sample_dir), "doc_id", "ids", "round_trip") == [
         (doc_id, library.encode(text or ""), True) for doc_id, text in texts.items()
     ]
+
+
+def test_source_mix_meets_its_targets(spark, sample_dir, texts):
+    mix = queries.source_mix(spark, sample_dir).collect()
+    assert {row.doc_id: row.size for row in mix} == {
+        doc_id: len((text or "").encode().split()) for doc_id, text in texts.items()
+    }
+    sizes, taken = Counter(), Counter()
+    for row in mix:
+        sizes[row.source] += row.size
+        taken[row.source] += row.taken
+    in_order = sorted(sizes, key=lambda source: (source is None, source))
+    weights = {source: (3, 1, 2)[place % 3] for place, source in enumerate(in_order)}
+    targets = shared_out(sizes, weights, 1.5 * sizes.total(), 2)
+    for row in mix:
+        assert row.taken <= 2 * row.size and row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
+        assert -1 < taken[row.source] - row.target < len(sizes)
