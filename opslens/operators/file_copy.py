@@ -1,31 +1,48 @@
-"""Copying trees of files and checking copies. Executors move the bytes; only names are shuffled."""
+"""Copying, moving and checking files. Executors handle the bytes; only names are shuffled."""
 
-from functools import partial
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from opslens.sources import file_tasks
-from opslens.sources.filesystem import is_folder, make_folder, qualified
-from opslens.sources.listing import FileWork
+from opslens.sources.filesystem import is_folder, make_folder, qualified, require_apart
+from opslens.sources.listing import FileWork, listed_path
+
+MOVES_PER_TASK = 200
+
+_DIGESTS = from_arrow_schema(file_tasks.DIGESTS)
 
 
 def copy_files(files: DataFrame, source: str, target: str) -> int:
     """Copy listed files of ``source`` to the same places in ``target``; return how many."""
+    return verified_copies(files, source, target).count()
+
+
+def verified_copies(files: DataFrame, source: str, target: str) -> DataFrame:
+    """``rel_path, md5, size_bytes`` of stored copies, which are made when this is computed.
+
+    A file appears under its name whole and verified, or not at all.
+    """
     spark = files.sparkSession
-    source, target = qualified(spark, source), qualified(spark, target)
-    if f"{source}/".startswith(f"{target}/") or f"{target}/".startswith(f"{source}/"):
-        raise ValueError(f"the trees {source} and {target} overlap")
+    require_apart(spark, source, target)
     if is_folder(spark, source):
         make_folder(spark, target)
-    copy = partial(file_tasks.copy_files, source=source, target=target)
-    return _dealt(files).mapInArrow(copy, "rel_path string").count()
+    places = _below(files, source).alias("source"), _below(files, target).alias("target")
+    return _dealt(files, *places).mapInArrow(file_tasks.copy_files, _DIGESTS)
 
 
 def file_digests(files: DataFrame, root: str) -> DataFrame:
     """``rel_path, md5`` of listed files, read from storage in blocks."""
-    digest = partial(file_tasks.digest_files, root=qualified(files.sparkSession, root))
-    return _dealt(files).mapInArrow(digest, "rel_path string, md5 string")
+    dealt = _dealt(files, _below(files, root).alias("path"))
+    return dealt.mapInArrow(file_tasks.digest_files, _DIGESTS).drop("size_bytes")
+
+
+def move_files(moves: DataFrame, count: int) -> None:
+    """Carry out ``count`` renames ``source, target``. Repeating them does no harm."""
+    dealt = moves.select("source", "target").repartition(math.ceil(count / MOVES_PER_TASK))
+    dealt.mapInArrow(file_tasks.move_files, dealt.schema).write.save(None, "noop", "overwrite")
 
 
 def verify_copy(source_digests: DataFrame, target_digests: DataFrame) -> DataFrame:
@@ -41,5 +58,9 @@ def verify_copy(source_digests: DataFrame, target_digests: DataFrame) -> DataFra
     return pairs.withColumn("verdict", verdict)
 
 
-def _dealt(files: DataFrame) -> DataFrame:
-    return FileWork.of(files).deal(files).select("rel_path")
+def _below(files: DataFrame, root: str) -> Column:
+    return listed_path(F.lit(qualified(files.sparkSession, root)))
+
+
+def _dealt(files: DataFrame, *places: Column) -> DataFrame:
+    return FileWork.of(files).deal(files).select("rel_path", *places)

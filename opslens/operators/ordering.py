@@ -5,13 +5,13 @@ partitions, or *slices*, so a large group spans many tasks. The part of a group
 *piece*, and only one total per piece is carried from slice to slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslens.functions.basics import ColumnOrName
-from opslens.workspace import checkpoint
+from opslens.workspace import Scratch, checkpoint
 
 
 def top_per_group(
@@ -40,6 +40,18 @@ def number_rows(sliced: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
     return placed.select(*_own_columns(sliced), _row_no())
 
 
+def bounded_batches(
+    stored: DataFrame, count: int, size: int, order_by: Sequence[str], scratch: Scratch
+) -> Iterator[DataFrame]:
+    """A stored frame of ``count`` rows in consecutive parts of at most ``size`` rows."""
+    if count > size:
+        numbered = scratch.store(number_rows(sort_into_slices(stored, *order_by)))
+        for done in range(0, count, size):
+            yield numbered.where(F.col("row_no").between(done + 1, done + size)).drop("row_no")
+    elif count:
+        yield stored
+
+
 def number_sections(sliced: DataFrame, group_by: Sequence[str]) -> DataFrame:
     """Like :func:`number_rows`, and also number the groups themselves, in ``section_no``."""
     opens = (F.col("_earlier") == 0).cast("int")

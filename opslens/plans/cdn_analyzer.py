@@ -12,8 +12,9 @@ from opslens.operators.traffic import fold_case
 from opslens.schemas import CDN_LOG, LOG_DAY
 from opslens.sinks.reports import Heading, require_writable, text_fields, write_ranked_sections
 from opslens.sinks.tables import write_screened
-from opslens.sources.lines import list_log_files, read_gzip_files
+from opslens.sources.lines import list_log_files, read_gzip_files, readable_files
 from opslens.sources.tables import Table, read_table
+from opslens.workspace import Scratch
 
 # The caption of each column in the CSV report, in the order of printing.
 CAPTIONS = {
@@ -32,20 +33,26 @@ def analyze_cdn_logs(
     report_path: str | None = None,
     *,
     rejected_path: str | None = None,
+    faults_path: str | None = None,
     ignore_case: bool = False,
     mode: str = "error",
 ) -> DataFrame | None:
     """Append the sources to the table, then report on all of it and return the report's rows.
 
     ``sources`` are gzip files, folders or prefixes, or a frame of lines that were already read.
-    Without sources nothing is loaded, and without a path nothing is reported.
+    Without sources nothing is loaded, and without a path nothing is reported. A file that cannot
+    be read fails the load, unless there is a ``faults_path`` to record it in.
     """
     if report_path:
         require_writable(spark, report_path, mode)
     if isinstance(sources, DataFrame):
         load_cdn_lines(sources, table, rejected_path)
     elif sources:
-        load_cdn_lines(read_gzip_files(list_log_files(spark, sources)), table, rejected_path)
+        with Scratch() as scratch:
+            files = list_log_files(spark, sources, scratch=scratch)
+            if faults_path:
+                files = readable_files(files, read_gzip_files, faults_path, scratch)
+            load_cdn_lines(read_gzip_files(files), table, rejected_path)
     if not report_path:
         return None
     log = read_table(spark, table, CDN_LOG)

@@ -20,8 +20,9 @@ from opslens.sinks.ledger import FILES_PER_BATCH, LedgeredOutput
 from opslens.sinks.partitions import merge_partitions
 from opslens.sinks.reports import Heading, require_writable, text_fields, write_ranked_sections
 from opslens.sinks.tables import write_screened
-from opslens.sources.lines import list_log_files, read_text_files, scan_log_lines
+from opslens.sources.lines import list_log_files, read_text_files, readable_files, with_content
 from opslens.sources.tables import Table, read_table
+from opslens.workspace import Scratch
 
 # The caption of each column in the CSV report.
 CAPTIONS = {
@@ -55,6 +56,7 @@ def analyze_lb_logs(
     report_path: str | None = None,
     *,
     rejected_path: str | None = None,
+    faults_path: str | None = None,
     ignore_case: bool = False,
     mode: str = "error",
 ) -> DataFrame | None:
@@ -65,7 +67,7 @@ def analyze_lb_logs(
     if report_path:
         require_writable(spark, report_path, mode)
     if sources:
-        load_lb_logs(spark, sources, table, rejected_path)
+        load_lb_logs(spark, sources, table, rejected_path, faults_path=faults_path)
     if not report_path:
         return None
     log = read_table(spark, table, LB_LOG)
@@ -78,36 +80,35 @@ def load_lb_logs(
     table: Table,
     rejected_path: str | None = None,
     regroup: bool = True,
+    faults_path: str | None = None,
 ) -> None:
     """Append the well-formed lines of files, folders or prefixes to the request table.
 
     Loading a file twice doubles its rows; :func:`load_new_lb_logs` keeps track of files.
     ``regroup`` shuffles the rows by day, for fewer files. Turn it off for large source files.
+    A file that cannot be read fails the load, unless there is a ``faults_path`` to record it in.
     """
-    lines = scan_log_lines(spark, *sources)
     columns = StructType.fromDDL(LB_LOG).names
-    screened = as_stored(lb_screen(lines))
-    write_screened(screened, table, columns, rejected_path, "append", LOG_DAY, regroup)
+    with Scratch() as scratch:
+        files = list_log_files(spark, sources, scratch=scratch)
+        if faults_path:
+            files = readable_files(files, read_text_files, faults_path, scratch)
+        screened = as_stored(lb_screen(read_text_files(files)))
+        write_screened(screened, table, columns, rejected_path, "append", LOG_DAY, regroup)
 
 
 def load_new_lb_logs(
     spark: SparkSession, inbox: str, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> LedgeredOutput:
     """Load the files below ``inbox`` that no earlier run has loaded into ``folder``."""
-    files = list_log_files(spark, [inbox], root=inbox)
-    return load_listed_lb_logs(files, inbox, folder, files_per_batch)
-
-
-def load_listed_lb_logs(
-    files: DataFrame, inbox: str, folder: str, files_per_batch: int = FILES_PER_BATCH
-) -> LedgeredOutput:
-    """Like :func:`load_new_lb_logs`, for a listing of some files below ``inbox``."""
 
     def screen(batch: DataFrame) -> DataFrame:
-        return as_stored(lb_screen(read_text_files(batch, root=inbox)))
+        return as_stored(lb_screen(read_text_files(batch)))
 
-    output = loaded_lb_logs(files.sparkSession, folder)
-    output.run(files, screen, files_per_batch)
+    output = loaded_lb_logs(spark, folder)
+    with Scratch() as scratch:
+        files = list_log_files(spark, [inbox], root=inbox, scratch=scratch)
+        output.run(with_content(files), screen, files_per_batch)
     return output
 
 

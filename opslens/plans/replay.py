@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from opslens.operators.captures import capture_screen, is_get, with_call
 from opslens.sinks.ledger import FILES_PER_BATCH, LedgeredOutput
-from opslens.sources.lines import list_log_files, name_filter, read_gzip_files
+from opslens.sources.lines import list_log_files, name_filter, read_gzip_files, with_content
+from opslens.workspace import Scratch
 
 REPLAY_CALL = "source_file string, uri string, url string, headers map<string, string>"
 
@@ -39,7 +40,8 @@ def build_replay_list(
         is_wanted = is_get() & F.col("request").contains(contains or "")
         return calls.where(is_wanted | F.col("reason").isNotNull())
 
-    files = list_log_files(spark, [root], name_glob=name_filter(glob, days), root=root)
-    output = LedgeredOutput(spark, folder, REPLAY_CALL)
-    output.run(files, screen, files_per_batch)
+    output, names = LedgeredOutput(spark, folder, REPLAY_CALL), name_filter(glob, days)
+    with Scratch() as scratch:
+        files = list_log_files(spark, [root], name_glob=names, root=root, scratch=scratch)
+        output.run(with_content(files), screen, files_per_batch)
     return output

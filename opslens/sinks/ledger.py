@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from opslens.operators.ordering import number_rows, sort_into_slices
+from opslens.operators.ordering import bounded_batches
 from opslens.operators.screening import REJECTED
 from opslens.sinks.tables import write_screened, write_table
 from opslens.sources.filesystem import child_names, is_committed, make_folder
@@ -63,14 +63,7 @@ class LedgeredOutput:
         with Scratch() as scratch:
             new = files.join(self.ledger(), "source_file", "left_anti")
             pending, (count,) = scratch.store_measuring(new, F.count("*"))
-            batches = [pending] if count else []
-            if count > files_per_batch:
-                numbered = scratch.store(number_rows(sort_into_slices(pending, "source_file")))
-                batches = (
-                    numbered.where(F.col("row_no").between(done + 1, done + files_per_batch))
-                    for done in range(0, count, files_per_batch)
-                )
-            for batch in batches:
+            for batch in bounded_batches(pending, count, files_per_batch, ["source_file"], scratch):
                 self._write_batch(run_no, batch, screen(batch))
         logger.info("run %d finished %d new files in %s", run_no, count, self.folder)
         make_folder(self.spark, f"{self.folder}/runs/{run_no}")

@@ -1,34 +1,32 @@
 """File access that runs inside Spark tasks, as ``mapInArrow`` functions.
 
-These cover what Spark's own readers cannot: gzip under any name, hidden and empty files, and
-files too large for one binary value. Content is streamed in blocks and never held whole. The
-module is pickled by value, so executors need ``pyarrow`` but not this package.
+These cover what Spark's own readers cannot: files chosen by a distributed listing, gzip under any
+name, hidden files, and files too large for one binary value. Content is streamed in blocks and
+never held whole. The module is pickled by value, so executors need ``pyarrow`` but not this
+package.
 """
 
 import hashlib
 import io
-import os
 import posixpath
 import re
-import shutil
 import sys
-from collections import deque
 from collections.abc import Iterable, Iterator
 from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 BLOCK_BYTES = 4 * 2**20
-
-# A listing call costs about as much as this many entries of its answer.
-ENTRIES_PER_CALL = 100
-ENTRIES_PER_BATCH = 10_000
+ROWS_PER_BATCH = 1_000
 
 Batches = Iterable[pa.RecordBatch]
 
+LINES = pa.schema({"source_file": pa.string(), "line": pa.binary(), "fault": pa.string()})
+DIGESTS = pa.schema({"rel_path": pa.string(), "md5": pa.string(), "size_bytes": pa.int64()})
+
 _URI = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(/.*|)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
@@ -53,127 +51,103 @@ def rows_of(batches: Batches) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
 
 
-def gunzip_lines(batches: Batches) -> Batches:
-    """``(path, source_file)`` to ``(source_file, line)``, with each line still as bytes."""
-    for uri, source_file in rows_of(batches):
-        filesystem, path = locate(uri)
-        try:
-            with io.BufferedReader(filesystem.open_input_stream(path, "gzip")) as stream:
-                yield from _lines(stream, source_file)
-        except OSError as error:
-            raise OSError(f"cannot read {uri} as gzip: {error}") from error
+def as_batches(rows: Iterable[tuple], schema: pa.Schema, size: int = ROWS_PER_BATCH) -> Batches:
+    """The inverse of :func:`rows_of`, with at most ``size`` rows at a time."""
+    for some in batched(rows, size):
+        yield pa.record_batch(list(zip(*some, strict=True)), schema=schema)
 
 
-def text_lines(batches: Batches) -> Batches:
-    """``(path, source_file, start, stop)`` to the ``(source_file, line)`` that start in the range.
+def read_lines(batches: Batches, tolerant: bool) -> Batches:
+    """``(path, source_file, codec, start, stop)`` to the :data:`LINES` that start in that range.
 
-    Without a range the whole file is read, and decompressed as its extension says.
-    """
-    for uri, source_file, start, stop in rows_of(batches):
-        filesystem, path = locate(uri)
-        opener = filesystem.open_input_stream if start is None else filesystem.open_input_file
-        with io.BufferedReader(opener(path)) as stream:
-            if start:
-                stream.seek(start - 1)
-                start += len(stream.readline()) - 1
-            yield from _lines(stream, source_file, sys.maxsize if start is None else stop - start)
-
-
-def walk_folders(batches: Batches, budget: int, recursive: bool = True) -> Batches:
-    """``(root, rel_path)`` of beginnings to ``(root, rel_path, size_bytes, modified_micros)``.
-
-    A beginning is a folder with its slash, or nothing, and then any prefix of the wanted names.
-    Each is walked breadth-first until about ``budget`` entries have been seen. Folders not reached
-    by then come back with a null size, for other tasks to take over. A root that is a file gives
-    one row, with an empty ``rel_path``.
+    A file with a codec is read whole. One that cannot be read fails the task, unless it is
+    ``tolerant``: then the lines so far are followed by a row with only the ``fault``.
     """
-    found = (row for task in rows_of(batches) for row in _walk(*task, budget, recursive))
-    types = pa.string(), pa.string(), pa.int64(), pa.int64()
-    for rows in batched(found, ENTRIES_PER_BATCH):
-        columns = list(map(pa.array, zip(*rows, strict=True), types))
-        yield pa.record_batch(columns, ["root", "rel_path", "size_bytes", "modified_micros"])
+    for uri, source_file, codec, start, stop in rows_of(batches):
+        try:
+            for lines in _lines(uri, codec, start, stop):
+                names, faults = pa.repeat(source_file, len(lines)), pa.nulls(len(lines), "string")
+                yield pa.record_batch([names, lines, faults], schema=LINES)
+        except OSError as error:
+            if not tolerant:
+                kind = "gzip" if codec == "gzip" else "text"
+                raise OSError(f"cannot read {uri} as {kind}: {error}") from error
+            yield from as_batches([(source_file, None, str(error))], LINES)
 
 
-def digest_files(batches: Batches, root: str) -> Batches:
-    """``(rel_path)`` to ``(rel_path, md5)`` of the stored bytes."""
-    filesystem, base = locate(root)
+def digest_files(batches: Batches) -> Batches:
+    """``(rel_path, path)`` to the :data:`DIGESTS` of the stored bytes."""
+    return as_batches(((name, *_digest(uri)) for name, uri in rows_of(batches)), DIGESTS)
 
-    def digest(rel_path: str) -> str:
-        md5 = hashlib.md5(usedforsecurity=False)
-        with filesystem.open_input_stream(_join(base, rel_path), compression=None) as stream:
-            while block := stream.read(BLOCK_BYTES):
-                md5.update(block)
-        return md5.hexdigest()
 
-    for batch in batches:
-        digests = [digest(rel_path) for rel_path in batch["rel_path"].to_pylist()]
-        yield batch.append_column("md5", pa.array(digests, pa.string()))
+def copy_files(batches: Batches) -> Batches:
+    """Copy each ``(rel_path, source, target)``, and give the :data:`DIGESTS` of the copies.
+
+    A copy is written under a temporary name, read back, and renamed only if its digest is that of
+    the source. Each attempt of a task has its own temporary names, and a rerun uses them again.
+    """
+    return as_batches(((name, *_copy(*places)) for name, *places in rows_of(batches)), DIGESTS)
 
 
-def copy_files(batches: Batches, source: str, target: str) -> Batches:
-    """Copy each ``(rel_path)`` and pass it on. A retried task writes the same bytes again."""
-    source_fs, source_base = locate(source)
-    target_fs, target_base = locate(target)
+def move_files(batches: Batches) -> Batches:
+    """Rename each ``(source, target)`` within its file system, unless that is done already."""
     for batch in batches:
-        rel_paths = batch["rel_path"].to_pylist()
-        for folder in {posixpath.dirname(_join(target_base, name)) for name in rel_paths}:
-            target_fs.create_dir(folder)
-        for name in rel_paths:
-            with (
-                source_fs.open_input_stream(_join(source_base, name), compression=None) as reader,
-                target_fs.open_output_stream(_join(target_base, name), compression=None) as writer,
-            ):
-                shutil.copyfileobj(reader, writer, BLOCK_BYTES)
+        for source, target in rows_of([batch]):
+            (filesystem, old), (_, new) = locate(source), locate(target)
+            filesystem.create_dir(posixpath.dirname(new))
+            for path, new_path in ((_checksum_file(old), _checksum_file(new)), (old, new)):
+                if filesystem.get_file_info(path).is_file:
+                    filesystem.move(path, new_path)
+            if not filesystem.get_file_info(new).is_file:
+                raise FileNotFoundError(f"{source} is gone and has not arrived at {target}")
         yield batch
 
 
-def _join(base: str, rel_path: str) -> str:
-    return f"{base}/{rel_path}" if rel_path else base
-
-
-def _lines(stream: io.BufferedReader, source_file: str, limit: int = sys.maxsize) -> Batches:
-    """The lines that start within so many bytes."""
-    while limit > 0 and (block := stream.read(min(BLOCK_BYTES, limit))):
-        if not block.endswith(b"\n"):
-            block += stream.readline()
-        limit -= len(block)
-        lines = pc.split_pattern(pa.array([block.removesuffix(b"\n")]), b"\n").flatten()
-        yield pa.record_batch({"source_file": pa.repeat(source_file, len(lines)), "line": lines})
-
-
-def _walk(root: str, beginning: str, budget: int, recursive: bool) -> Iterator[tuple]:
-    filesystem, base = locate(root)
-    if not beginning and (info := filesystem.get_file_info(base)).is_file:
-        yield root, "", info.size, info.mtime_ns // 1000
-        return
-    base = base.rstrip("/") + "/"
-    waiting, spent = deque([beginning]), 0
-    while waiting and spent < budget:
-        folder, slash, prefix = waiting.popleft().rpartition("/")
-        spent += ENTRIES_PER_CALL
-        for name, size, micros in _entries(filesystem, base + folder, prefix):
-            spent += 1
-            if size is not None:
-                yield root, folder + slash + name, size, micros
-            elif (recursive or prefix) and spent < budget:
-                waiting.append(f"{folder}{slash}{name}/")
-            elif recursive or prefix:
-                yield root, f"{folder}{slash}{name}/", None, None
-    yield from ((root, folder, None, None) for folder in waiting)
-
-
-def _entries(filesystem: fs.FileSystem, folder: str, prefix: str) -> Iterator[tuple]:
-    """Name, size and time of files; subfolders have only a name. Mounted folders are streamed."""
-    if isinstance(filesystem, fs.LocalFileSystem):
-        paths = (entry.path for entry in os.scandir(folder) if entry.name.startswith(prefix))
-        pages = (filesystem.get_file_info(list(page)) for page in batched(paths, ENTRIES_PER_BATCH))
-    else:
-        pages = [filesystem.get_file_info(fs.FileSelector(folder))]
-    for entry in (entry for page in pages for entry in page if entry.base_name.startswith(prefix)):
-        if entry.is_file:
-            yield entry.base_name, entry.size, entry.mtime_ns // 1000
-        elif entry.type == fs.FileType.Directory:
-            yield entry.base_name, None, None
+def _lines(uri: str, codec: str | None, start: int, stop: int) -> Iterator[pa.Array]:
+    filesystem, path = locate(uri)
+    raw = filesystem.open_input_stream(path, codec) if codec else filesystem.open_input_file(path)
+    with io.BufferedReader(raw) as stream:
+        if start:
+            stream.seek(start - 1)
+            start += len(stream.readline()) - 1
+        left = sys.maxsize if codec else stop - start
+        while left > 0 and (block := stream.read(min(BLOCK_BYTES, left))):
+            if not block.endswith(b"\n"):
+                block += stream.readline()
+            left -= len(block)
+            yield pc.split_pattern(pa.array([block.removesuffix(b"\n")]), b"\n").flatten()
+
+
+def _digest(uri: str, copy_to: pa.NativeFile | None = None) -> tuple[str, int]:
+    filesystem, path = locate(uri)
+    md5, size = hashlib.md5(usedforsecurity=False), 0
+    with filesystem.open_input_stream(path, compression=None) as stream:
+        while block := stream.read(BLOCK_BYTES):
+            md5.update(block)
+            size += len(block)
+            if copy_to:
+                copy_to.write(block)
+    return md5.hexdigest(), size
+
+
+def _copy(source: str, target: str) -> tuple[str, int]:
+    task = TaskContext.get()
+    suffix = f".{task.attemptNumber() if task else 0}._COPYING_"
+    filesystem, path = locate(target)
+    filesystem.create_dir(posixpath.dirname(path))
+    with filesystem.open_output_stream(path + suffix, compression=None) as stream:
+        expected = _digest(source, stream)
+    stored = _digest(target + suffix)
+    if stored != expected:
+        raise OSError(f"the copy of {source} differs from it, so {target} stays as it was")
+    filesystem.move(path + suffix, path)
+    return stored
+
+
+def _checksum_file(path: str) -> str:
+    """Where Hadoop keeps the checksums of a file on a mounted file system."""
+    folder, name = posixpath.split(path)
+    return f"{folder}/.{name}.crc"
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,12 +1,21 @@
-"""Metadata calls on single paths, through the file systems that the session is configured for."""
+"""Metadata calls on single paths, through the file systems that the session is configured for.
 
+This is the only module that deletes, and it deletes only what this very process has created.
+"""
+
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+_own_paths: set[str] = set()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -40,20 +49,30 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def paths_with_prefix(spark: SparkSession, prefix: str) -> Iterator[str]:
-    """The files and folders whose name starts with the last part of the prefix."""
-    filesystem, location = _resolve(spark, qualified(spark, prefix))
-    starts_alike = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{location.getName()}*")
-    found = filesystem.listStatus(location.getParent(), starts_alike)
-    return (status.getPath().toString() for status in found)
-
-
 def paths_matching(spark: SparkSession, glob: str) -> list[str]:
     """The files and folders that fit a pattern."""
     filesystem, pattern = _resolve(spark, glob)
     return [status.getPath().toString() for status in filesystem.globStatus(pattern) or ()]
 
 
+def without_glob(path: str) -> str:
+    """A path for Spark's readers, in which no character acts as a wildcard."""
+    return GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
+
+def scanned_path() -> Column:
+    """The qualified path of the file from which Spark has read a row."""
+    # The reported path is a URI, in which a plus sign stands for itself.
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
+def require_apart(spark: SparkSession, tree: str, other: str) -> None:
+    """Refuse two paths of which one lies within the other."""
+    outer, inner = sorted(qualified(spark, path).rstrip("/") + "/" for path in (tree, other))
+    if inner.startswith(outer):
+        raise ValueError(f"the trees {tree} and {other} overlap")
+
+
 def reads_from(frame: DataFrame, folder: str) -> bool:
     """Whether a frame is computed from any file below the folder."""
     spark = frame.sparkSession
@@ -79,6 +98,16 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    filesystem, location = _resolve(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is still free."""
     filesystem, location = _resolve(spark, path)
@@ -86,16 +115,36 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
+def fresh_path(prefix: str, children: Iterable[str] = ()) -> str:
+    """A path ``<prefix>.<random id>`` for this process to create, with these names in it."""
+    path = f"{prefix}.{uuid.uuid4().hex}"
+    _own_paths.update([path, *(f"{path}/{name}" for name in children)])
+    return path
+
+
+def claim_if_free(spark: SparkSession, path: str) -> None:
+    """Note that this process is about to create a path. One that exists stays somebody else's."""
+    if not exists(spark, path):
+        _own_paths.add(path)
+
+
+def remove_own(spark: SparkSession, *paths: str) -> None:
+    """Remove those of some paths that this process has created. The others are left alone."""
+    for path in _own_paths.intersection(paths):
+        filesystem, location = _resolve(spark, path)
+        filesystem.delete(location, True)
+        _own_paths.discard(path)
+
+
 @contextmanager
 def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     """Give a block a new folder ``<prefix>.<random id>``, and remove it if the block succeeds.
 
     After a failure the folder stays, since recovery may need it.
     """
-    path = f"{prefix}.{uuid.uuid4().hex}"
+    path = fresh_path(prefix)
     yield path
-    filesystem, location = _resolve(spark, path)
-    filesystem.delete(location, True)
+    remove_own(spark, path)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -3,32 +3,38 @@
 A *source* is one file, a folder, a glob, or a prefix of names such as ``logs/2024-03-2``.
 ``source_file`` is the file's full path, or its path below ``root`` if a root is given.
 
-A file is read whatever its name, unless it is one of the markers that Hadoop's writers leave.
-Spark's own reader skips paths with a part that starts with ``_`` or ``.``, and fails on local names
-with a colon. Such *awkward* files are found by the executors and read there, by ranges of bytes.
+A source is listed once, by the executors, and that listing is dealt out to the tasks that read.
+Spark's own reader is not used: it indexes every file on one machine, skips names that start with
+``_`` or ``.``, and fails on local names with a colon. Here a file is read whatever its name, unless
+it is one of the markers that Hadoop's writers leave.
 """
 
+import logging
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from opslens.sources import file_tasks
-from opslens.sources.datasets import file_stream
-from opslens.sources.filesystem import exists, paths_matching, paths_with_prefix, qualified
-from opslens.sources.listing import SMALL_FILE_BYTES, FileWork, list_prefixes, may_hold
+from opslens.sources.filesystem import GLOB_CHARACTER, exists, paths_matching, qualified
+from opslens.sources.listing import FileWork, list_prefixes, listed_path
+from opslens.workspace import Scratch
+
+logger = logging.getLogger(__name__)
 
 # Log text shrinks about tenfold, so this much gzip is as much work as an ordinary file split.
 GZIP_BYTES_PER_TASK = 16 * 2**20
 TEXT_BYTES_PER_TASK = 128 * 2**20
 
+# Takes a listing and whether to be tolerant, like read_text_files and read_gzip_files.
+Reader = Callable[[DataFrame, bool], DataFrame]
+
 _MARKER = r"/(_SUCCESS\z|_temporary/|_spark_metadata/|\.[^/]*\.crc\z)|\._COPYING_\z"
-_AWKWARD = r"/[._]|:[^/]*\z"
 _COMPRESSED = r"\.(gz|bz2|zst)\z"
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def scan_log_lines(
@@ -39,13 +45,8 @@ def scan_log_lines(
     root: str | None = None,
 ) -> DataFrame:
     """The lines of the text files of one or more sources. Large files are split among tasks."""
-    starts = [start for source in sources for start in _starts_of(spark, source)]
-    reader = spark.read.options(recursiveFileLookup=recursive, pathGlobFilter=name_glob)
-    texts = [reader.text(_paths_of(spark, source), lineSep="\n") for source in sources]
-    if not may_hold(spark, starts, _is_log(name_glob) & _listed_path().rlike(_AWKWARD), recursive):
-        return union_log_sources(*(_text_as_lines(text, root) for text in texts))
     files = list_log_files(spark, sources, recursive=recursive, name_glob=name_glob, root=root)
-    return _with_awkward_files(texts, files, root)
+    return read_text_files(files)
 
 
 def scan_gzip_lines(
@@ -77,19 +78,6 @@ def scan_lines_by_name(
     return scan(spark, root, name_glob=name_filter(glob, days), root=root)
 
 
-def stream_log_lines(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The lines of the text files that appear anywhere below a folder, as a stream.
-
-    Awkward files cannot be part of a stream. A job takes them up from :func:`awkward_files`.
-    """
-    reader = file_stream(spark)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _text_as_lines(_without_awkward(reader.text(_literal(folder), lineSep="\n")), folder)
-
-
 def union_log_sources(*sources: DataFrame) -> DataFrame:
     """Several sources as one. A line that two of them deliver is kept twice."""
     return reduce(DataFrame.unionByName, sources)
@@ -110,90 +98,89 @@ def list_log_files(
     recursive: bool = True,
     name_glob: str = "*",
     root: str | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
-    """``path, source_file, size_bytes`` of the non-empty files of the sources."""
+    """``path, source_file, size_bytes`` of the log files of the sources, empty ones too."""
     starts = [start for source in sources for start in _starts_of(spark, source)]
-    path = _listed_path()
-    return (
-        list_prefixes(spark, starts, recursive=recursive)
-        .where(_is_log(name_glob))
-        .select(path.alias("path"), _below(spark, path, root).alias("source_file"), "size_bytes")
+    listed, path = list_prefixes(spark, starts, None, scratch, recursive), listed_path()
+    for folder, prefix in starts:
+        is_own = (F.col("root") == folder) & F.col("rel_path").startswith(prefix)
+        if prefix and listed.where(is_own).isEmpty():
+            raise FileNotFoundError(f"no file starts with {folder}{prefix}")
+    is_marker = F.concat(F.lit("/"), "rel_path").rlike(_MARKER)
+    is_wanted = F.substring_index(path, "/", -1).rlike(_glob_as_pattern(name_glob))
+    return listed.where(is_wanted & ~is_marker).select(
+        path.alias("path"), _below(spark, path, root).alias("source_file"), "size_bytes"
     )
 
 
-def awkward_files(files: DataFrame) -> DataFrame:
-    """The part of a listing that Spark's own reader would skip or fail on."""
-    return files.where(F.col("path").rlike(_AWKWARD))
+def with_content(files: DataFrame) -> DataFrame:
+    """The listed files that have any bytes. One that has none may still be about to be written."""
+    return files.where(F.col("size_bytes") > 0)
 
 
-def read_text_files(files: DataFrame, root: str | None = None) -> DataFrame:
-    """The lines of the files in a short listing, whose paths are collected for Spark's reader."""
-    ordinary = files.where(~F.col("path").rlike(_AWKWARD)).select("path").collect()
-    text = files.sparkSession.read.text([_literal(path) for (path,) in ordinary], lineSep="\n")
-    return _with_awkward_files([text], files, root)
+def read_text_files(files: DataFrame, tolerant: bool = False) -> DataFrame:
+    """The lines of the files in a listing, or in a stream of listed files.
+
+    Files are split into ranges of bytes, unless their extension says that they are compressed. One
+    that cannot be read is an error. If the reader is ``tolerant``, it instead gives a row without a
+    line, and with the reason in a further column ``fault``.
+    """
+    piece_bytes, tasks = TEXT_BYTES_PER_TASK, files.sparkSession.sparkContext.defaultParallelism
+    if not files.isStreaming:
+        work = FileWork.of(files)
+        piece_bytes = min(piece_bytes, work.fair_share)
+        tasks = max(work.tasks(), work.total_bytes // piece_bytes)
+    is_compressed, size = F.col("path").rlike(_COMPRESSED), F.col("size_bytes")
+    starts = F.sequence(F.lit(0), F.when(is_compressed, 0).otherwise(size - 1), F.lit(piece_bytes))
+    pieces = (
+        with_content(files)
+        .withColumns({"codec": F.when(is_compressed, "detect"), "start": F.explode(starts)})
+        .withColumn("stop", F.least(F.col("start") + piece_bytes, size))
+    )
+    return _read(pieces.repartition(tasks), tolerant)
 
 
-def read_gzip_files(files: DataFrame) -> DataFrame:
-    """The lines of the gzip files in a listing made by :func:`list_log_files`.
+def read_gzip_files(files: DataFrame, tolerant: bool = False) -> DataFrame:
+    """Like :func:`read_text_files`, for a listing of gzip files.
 
     A gzip file cannot be split, so one task decompresses it. If it is more than a core's share of
     the listing, its lines are then dealt out, because parsing costs far more than decompressing.
     """
 
     def gunzip(chosen: DataFrame) -> DataFrame:
-        dealt = work.deal(chosen, GZIP_BYTES_PER_TASK).select("path", "source_file")
-        return dealt.mapInArrow(file_tasks.gunzip_lines, "source_file string, line binary")
+        whole = {"codec": F.lit("gzip"), "start": F.lit(0), "stop": F.col("size_bytes")}
+        dealt = work.deal(with_content(chosen), GZIP_BYTES_PER_TASK)
+        return _read(dealt.withColumns(whole), tolerant)
 
     work = FileWork.of(files)
-    fair_share = max(work.total_bytes / work.cores, SMALL_FILE_BYTES)
-    is_large = F.col("size_bytes") > fair_share
+    is_large = F.col("size_bytes") > work.fair_share
     lines = gunzip(files.where(~is_large))
-    if work.largest_bytes > fair_share:
+    if work.largest_bytes > work.fair_share:
         lines = lines.unionByName(gunzip(files.where(is_large)).hint("rebalance"))
-    return lines.withColumn("line", _clean_line(F.col("line").cast("string")))
+    return lines
 
 
-def _listed_path() -> Column:
-    return F.concat_ws("/", F.rtrim("root", F.lit("/")), F.nullif("rel_path", F.lit("")))
+def readable_files(files: DataFrame, read: Reader, faults_path: str, scratch: Scratch) -> DataFrame:
+    """The listed files that can be read to their end, at the price of reading them once more.
 
-
-def _is_log(name_glob: str) -> Column:
-    """Whether a listed file has content and a wanted name, and is no marker."""
-    is_marker = F.concat(F.lit("/"), "rel_path").rlike(_MARKER)
-    is_wanted = F.substring_index(_listed_path(), "/", -1).rlike(_glob_as_pattern(name_glob))
-    return (F.col("size_bytes") > 0) & is_wanted & ~is_marker
-
-
-def _with_awkward_files(texts: list[DataFrame], files: DataFrame, root: str | None) -> DataFrame:
-    """The lines of Spark's scans, and those of the listed files that it cannot scan."""
-    awkward = awkward_files(files)
-    if awkward.isEmpty():
-        return union_log_sources(*(_text_as_lines(text, root) for text in texts))
-    starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(TEXT_BYTES_PER_TASK))
-    start = F.explode_outer(F.when(~F.col("path").rlike(_COMPRESSED), starts))
-    work = FileWork.of(awkward)
-    lines = (
-        awkward.select("path", "source_file", start.alias("start"))
-        .withColumn("stop", F.col("start") + TEXT_BYTES_PER_TASK)
-        .repartition(work.tasks() + work.total_bytes // TEXT_BYTES_PER_TASK)
-        .mapInArrow(file_tasks.text_lines, "source_file string, line binary")
-        .withColumn("line", _clean_line(F.col("line").cast("string")))
-    )
-    return union_log_sources(lines, *(_text_as_lines(_without_awkward(t), root) for t in texts))
-
-
-def _without_awkward(text: DataFrame) -> DataFrame:
-    """Spark applies this filter to its list of files, so it never opens the others."""
-    return text.where(~F.col("_metadata.file_path").rlike(_AWKWARD))
+    The others are appended to ``faults_path`` as ``source_file, fault``. None of their lines is
+    loaded, so each can be loaded whole once it has been delivered again.
+    """
+    faulty = read(files, True).where(F.col("fault").isNotNull()).groupBy("source_file")
+    faults = scratch.store(faulty.agg(F.min("fault").alias("fault")))
+    faults.write.mode("append").parquet(faults_path)
+    if count := faults.count():
+        logger.warning("%d files cannot be read and are left out; see %s", count, faults_path)
+    return files.join(faults, "source_file", "left_anti")
 
 
-def _text_as_lines(text: DataFrame, root: str | None) -> DataFrame:
-    # The reported path is a URI, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return text.select(
-        _below(text.sparkSession, path, root).alias("source_file"),
-        _clean_line(F.col("value")).alias("line"),
+def _read(pieces: DataFrame, tolerant: bool) -> DataFrame:
+    lines = pieces.select("path", "source_file", "codec", "start", "stop").mapInArrow(
+        partial(file_tasks.read_lines, tolerant=tolerant), from_arrow_schema(file_tasks.LINES)
     )
+    cleaned = lines.withColumn("line", _clean_line(F.col("line").cast("string")))
+    return cleaned if tolerant else cleaned.drop("fault")
 
 
 def _clean_line(raw: Column) -> Column:
@@ -213,25 +200,15 @@ def _starts_of(spark: SparkSession, source: str) -> list[tuple[str, str]]:
     """A source as pairs of a root and a prefix of the names in it."""
     if exists(spark, source):
         return [(qualified(spark, source), "")]
-    if _GLOB_CHARACTER.search(source):
+    folder, _, prefix = qualified(spark, source).rpartition("/")
+    if GLOB_CHARACTER.search(source):
         if matches := paths_matching(spark, source):
             return [(path, "") for path in matches]
-    elif any(paths_with_prefix(spark, source)):
-        folder, _, prefix = qualified(spark, source).rpartition("/")
+    elif exists(spark, f"{folder}/"):
         return [(f"{folder}/", prefix)]
     raise FileNotFoundError(f"no file or folder starts with or matches {source}")
 
 
-def _paths_of(spark: SparkSession, source: str) -> list[str]:
-    """A source as paths for Spark's reader."""
-    if exists(spark, source):
-        return [_literal(source)]
-    if _GLOB_CHARACTER.search(source):
-        return [source]
-    # A prefix is not turned into a glob, which would fail on the colons in timestamped names.
-    return [_literal(path) for path in paths_with_prefix(spark, source)]
-
-
 def _glob_as_pattern(glob: str) -> str:
     """The regular expression for a glob in Hadoop's syntax."""
     pattern, depth = "", 0
@@ -243,7 +220,3 @@ def _glob_as_pattern(glob: str) -> str:
         else:
             pattern += token.replace("[!", "[^") if len(token) > 2 else re.escape(token[-1])
     return rf"(?s)\A{pattern}\z"
-
-
-def _literal(path: str) -> str:
-    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)

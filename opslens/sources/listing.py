@@ -8,86 +8,106 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import ArrayType
 
+from opslens.functions.basics import ColumnOrName
 from opslens.functions.text import after_last
-from opslens.sources import file_tasks
 from opslens.sources.filesystem import qualified
-from opslens.workspace import materialize_measuring
+from opslens.sources.walks import FILE, PREFIX, WALKED, Paging, walk
+from opslens.workspace import Scratch, materialize_measuring
 
-WALK_BUDGET = 20_000
-FOLDERS_PER_TASK = 16
-MOST_WALKS_PER_CORE = 20
+WALKS_PER_TASK = 16
+MOST_TASKS_PER_CORE = 20
 FILES_PER_TASK = 20_000
 BYTES_PER_TASK = 256 * 2**20
 SMALL_FILE_BYTES = 2**20
 
-_WALKED = "root string, rel_path string, size_bytes bigint, modified_micros bigint"
+_WALKED = from_arrow_schema(WALKED)
 
 
-def list_files(spark: SparkSession, roots: Sequence[str], budget: int = WALK_BUDGET) -> DataFrame:
-    """``root, rel_path, size_bytes, last_modified`` of all files, hidden and empty ones too.
+def list_files(
+    spark: SparkSession,
+    roots: Sequence[str],
+    paging: Paging | None = None,
+    scratch: Scratch | None = None,
+) -> DataFrame:
+    """``root, rel_path, size_bytes, last_modified, storage_class`` of all files below some roots.
 
-    A root that is a file is its own only entry, with an empty ``rel_path``.
+    Hidden and empty files are listed too. A root that is a file is its own only entry, with an
+    empty ``rel_path``. The listing is stored, in ``scratch`` if one is given, so it is either whole
+    or an error, and it does not change when it is read again.
     """
-    distinct = sorted({qualified(spark, root) for root in roots})
-    return list_prefixes(spark, [(root, "") for root in distinct], budget)
+    paging = paging or Paging()
+    starts = [(root, "") for root in _distinct_roots(spark, roots, paging)]
+    return list_prefixes(spark, starts, paging, scratch)
 
 
 def list_prefixes(
     spark: SparkSession,
     starts: Sequence[tuple[str, str]],
-    budget: int = WALK_BUDGET,
+    paging: Paging | None = None,
+    scratch: Scratch | None = None,
     recursive: bool = True,
 ) -> DataFrame:
     """Like :func:`list_files`, for pairs of a qualified root and a prefix of the names in it.
 
-    A task stops walking a folder after about ``budget`` entries and hands back the subfolders
-    that it did not reach. So a small tree takes one pass, and a large one fans out over the
-    cluster. The entries directly inside one folder always come from one task, in batches.
+    Each pass deals out the work that the tasks of the one before have handed back. So a small tree
+    takes one pass, and a large or flat one fans out over the cluster.
     """
-    folders = _start_folders(spark, starts)
-    walk = partial(file_tasks.walk_folders, budget=budget, recursive=recursive)
-    cores = spark.sparkContext.defaultParallelism
-    is_folder = F.col("size_bytes").isNull()
-    found, waiting = [], len(starts)
-    while waiting:
-        tasks = min(waiting, cores + waiting // FOLDERS_PER_TASK, cores * MOST_WALKS_PER_CORE)
-        entries = folders.repartition(tasks).mapInArrow(walk, _WALKED)
-        walked, (waiting,) = materialize_measuring(entries, F.count_if(is_folder))
-        found.append(walked.where(~is_folder))
-        folders = walked.where(is_folder).select("root", "rel_path")
+    if not starts:
+        raise ValueError("at least one root is required")
+    paging, cores = paging or Paging(), spark.sparkContext.defaultParallelism
+    store = scratch.store_measuring if scratch else materialize_measuring
+
+    def tasks_for(walks: int) -> int:
+        return min(walks, cores + walks // WALKS_PER_TASK, cores * MOST_TASKS_PER_CORE)
+
+    work, found, pending = _first_work(spark, starts, tasks_for(len(starts))), [], F.col("pending")
+    while True:
+        entries = work.mapInArrow(partial(walk, paging=paging, recursive=recursive), _WALKED)
+        walked, (prefixes, files) = store(
+            entries, F.count_if(pending == PREFIX), F.count_if(pending == FILE)
+        )
+        found.append(walked.where(pending.isNull()))
+        if not prefixes + files:
+            break
+        walks = prefixes + math.ceil(files / paging.page_size)
+        work = walked.where(pending.isNotNull()).repartition(tasks_for(walks))
     modified = F.timestamp_micros("modified_micros").alias("last_modified")
-    return reduce(DataFrame.unionByName, found).select("root", "rel_path", "size_bytes", modified)
+    listed = reduce(DataFrame.unionByName, found)
+    return listed.select("root", "rel_path", "size_bytes", modified, "storage_class")
 
 
-def may_hold(
-    spark: SparkSession, starts: Sequence[tuple[str, str]], sought: Column, recursive: bool = True
-) -> bool:
-    """Whether :func:`list_prefixes` could find a file that meets a condition.
-
-    One task takes a bounded look and stores nothing. The answer is no only if it saw every file.
-    """
-    if len(starts) > FOLDERS_PER_TASK:
-        return True
-    walk = partial(file_tasks.walk_folders, budget=WALK_BUDGET, recursive=recursive)
-    entries = _start_folders(spark, starts).mapInArrow(walk, _WALKED)
-    return not entries.where(F.col("size_bytes").isNull() | sought).isEmpty()
+def listed_path(root: ColumnOrName = "root") -> Column:
+    """The full path of a listed file, below its own root or another."""
+    return F.concat_ws("/", F.rtrim(root, F.lit("/")), F.nullif("rel_path", F.lit("")))
 
 
-def list_objects(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
+def list_objects(
+    spark: SparkSession,
+    roots: Sequence[str],
+    paging: Paging | None = None,
+    scratch: Scratch | None = None,
+) -> DataFrame:
     """An object inventory of several roots, each standing for a bucket of its own name.
 
-    A file system does not report storage classes, so that column is null.
+    A file system does not report storage classes, so there that column is null.
     """
-    return list_files(spark, roots).select(
+    return list_files(spark, roots, paging, scratch).select(
         after_last(F.rtrim("root", F.lit("/")), "/").alias("bucket_name"),
         F.col("rel_path").alias("object_key"),
         "size_bytes",
-        F.lit(None).cast("string").alias("storage_class"),
+        "storage_class",
         "last_modified",
     )
 
 
+def bucket_names(spark: SparkSession, roots: Sequence[str], paging: Paging) -> list[str]:
+    """The name under which :func:`list_objects` lists each distinct root."""
+    return [root.rpartition("/")[2] for root in _distinct_roots(spark, roots, paging)]
+
+
 @dataclass(frozen=True)
 class FileWork:
     """The work behind a list of files, which the size of the list itself does not show."""
@@ -104,6 +124,11 @@ class FileWork:
         cores = files.sparkSession.sparkContext.defaultParallelism
         return cls(*(total or 0 for total in totals), cores)
 
+    @property
+    def fair_share(self) -> int:
+        """The bytes that fall to one core."""
+        return max(self.total_bytes // self.cores + 1, SMALL_FILE_BYTES)
+
     def tasks(self, bytes_per_task: int = BYTES_PER_TASK) -> int:
         """How many tasks to deal the files out to."""
         needed = math.ceil(self.count / FILES_PER_TASK + self.total_bytes / bytes_per_task)
@@ -120,10 +145,11 @@ class FileWork:
         return alone.repartition(max(alone.count(), 1)).unionByName(others)
 
 
-def _start_folders(spark: SparkSession, starts: Sequence[tuple[str, str]]) -> DataFrame:
-    if not starts:
-        raise ValueError("at least one root is required")
-    pairs = json.dumps([{"root": root, "rel_path": prefix} for root, prefix in starts])
-    return spark.range(1, numPartitions=1).select(
-        F.inline(F.from_json(F.lit(pairs), "array<struct<root: string, rel_path: string>>"))
-    )
+def _distinct_roots(spark: SparkSession, roots: Sequence[str], paging: Paging) -> list[str]:
+    return sorted({r.rstrip("/") if paging.store_of(r) else qualified(spark, r) for r in roots})
+
+
+def _first_work(spark: SparkSession, starts: Sequence[tuple[str, str]], tasks: int) -> DataFrame:
+    rows = [{"root": root, "rel_path": prefix, "pending": PREFIX} for root, prefix in starts]
+    work = F.from_json(F.lit(json.dumps(rows)), ArrayType(_WALKED))[F.col("id").cast("int")]
+    return spark.range(len(rows), numPartitions=tasks).select(work.alias("work")).select("work.*")

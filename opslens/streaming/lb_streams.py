@@ -11,10 +11,9 @@ from opslens.operators.lb_parsing import as_stored, lb_requests, lb_screen
 from opslens.operators.lb_reports import TOP_K
 from opslens.operators.ordering import top_per_group
 from opslens.operators.traffic import drop_probe_traffic, with_valid_time
-from opslens.plans.lb_analyzer import load_listed_lb_logs, loaded_lb_logs
 from opslens.schemas import LB_LOG
 from opslens.sinks.partitions import replacing
-from opslens.sources.lines import awkward_files, list_log_files, stream_log_lines
+from opslens.streaming.inbox import Inbox, WatchedJob
 from opslens.streaming.runner import appending, limit_lateness, merging, read_result, start_job
 
 STATUS_WINDOW_S = 5 * MINUTE
@@ -32,33 +31,22 @@ def ingest_lb_logs(
     folder: str,
     every: str | None = None,
     files_per_batch: int | None = None,
-) -> StreamingQuery:
+) -> StreamingQuery | WatchedJob:
     """Append the well-formed lines of arriving files to a table, and the others to a side output.
 
-    A stream cannot read files with awkward names. They are loaded through a ledger of their own in
-    ``awkward``, at the start and after every batch. :func:`read_ingested` gives all requests.
+    Files of any name and age are taken up, each once. :func:`read_ingested` gives the requests.
     """
     append = appending(folder, StructType.fromDDL(LB_LOG).names)
 
-    def load_awkward_files() -> None:
-        files = awkward_files(list_log_files(spark, [inbox], root=inbox))
-        if not files.isEmpty():
-            load_listed_lb_logs(files, inbox, f"{folder}/awkward")
-
-    def write(screened: DataFrame, batch_id: int) -> None:
-        append(screened, batch_id)
-        if every:
-            load_awkward_files()
+    def start(lines: DataFrame) -> StreamingQuery:
+        return start_job(as_stored(lb_screen(lines)), folder, "append", append, every)
 
-    load_awkward_files()
-    lines = stream_log_lines(spark, inbox, files_per_batch)
-    return start_job(as_stored(lb_screen(lines)), folder, "append", write, every)
+    return Inbox(spark, inbox, folder, files_per_batch).feed(start, every)
 
 
 def read_ingested(spark: SparkSession, folder: str) -> DataFrame:
     """The requests that the ingest job in a folder has loaded so far."""
-    awkward = loaded_lb_logs(spark, f"{folder}/awkward").rows().drop("source_file")
-    return read_result(spark, folder, LB_LOG).unionByName(awkward)
+    return read_result(spark, folder, LB_LOG)
 
 
 def track_status_windows(

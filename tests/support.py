@@ -90,6 +90,20 @@ def write_log(path: Path, *lines: str, compress: bool = False) -> None:
     path.write_bytes(gzip.compress(content) if compress else content)
 
 
+def file_states(folder: Path, pattern: str = "*") -> dict[str, tuple[int, int]]:
+    """What shows, for each file below a folder, whether it has been written again."""
+    files = ((path, path.stat()) for path in Path(folder).rglob(pattern) if path.is_file())
+    return {str(path.relative_to(folder)): (s.st_ino, s.st_mtime_ns) for path, s in files}
+
+
+class Stop(Exception):
+    """Stands for the end of a process in the middle of a job."""
+
+
+def stop(*_) -> None:
+    raise Stop
+
+
 # The log lines below are made up for the tests, with addresses from documentation ranges.
 
 

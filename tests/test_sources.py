@@ -3,14 +3,19 @@
 import gzip
 import os
 from datetime import date
+from functools import partial
+from unittest.mock import Mock
 
-import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from opslens import workspace
+from opslens.plans.lb_analyzer import load_lb_logs
 from opslens.plans.tree_copy import copy_tree
 from opslens.sources import file_tasks, lines, listing
+from opslens.sources.filesystem import reads_from
+from opslens.sources.walks import Paging
 from opslens.workspace import session_settings
 from tests.support import rows, utc, write_log
 
@@ -66,13 +71,21 @@ def test_every_name_is_read_but_those_of_markers(spark, tmp_path, compress):
         assert rows(scan(spark, f"{tmp_path}/{source}"), "line") == [("_b.log",)]
 
 
-def test_ordinary_names_are_scanned_without_a_stored_listing(spark, logs, monkeypatch):
-    monkeypatch.delattr(lines, "list_prefixes")
-    assert lines.scan_log_lines(spark, str(logs)).count() == 3
+def test_a_load_walks_its_tree_once_and_keeps_no_listing(spark, logs, monkeypatch):
+    walks, shared = Mock(wraps=listing.list_prefixes), logs.with_name(f"{logs.name}-shared")
+    monkeypatch.setattr(lines, "list_prefixes", walks)
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(shared))
+    load_lb_logs(spark, [str(logs)], f"{logs}-table", f"{logs}-rejected")
+    assert walks.call_count == 1 and list(shared.iterdir()) == []
+    assert spark.read.parquet(f"{logs}-rejected").count() == 3
 
 
-def test_hidden_file_beyond_the_first_look_is_found(spark, logs, monkeypatch):
-    monkeypatch.setattr(listing, "WALK_BUDGET", 1)
+def test_no_log_file_enters_the_index_of_sparks_reader(spark, logs):
+    assert not reads_from(lines.scan_log_lines(spark, str(logs)), str(logs))
+
+
+def test_hidden_file_beyond_the_first_walk_is_found(spark, logs, monkeypatch):
+    monkeypatch.setattr(listing, "Paging", partial(Paging, 1, 1))
     write_log(logs / "2024-03-13" / "deep" / "_hidden.log", "hidden")
     found = rows(lines.scan_log_lines(spark, str(logs)), "line")
     assert found == [("deep",), ("hidden",), ("one",), ("twelve",)]
@@ -152,7 +165,7 @@ def test_listing_is_complete_when_tasks_hand_folders_back(spark, tmp_path):
     names = sorted(f"{a}/{b}/{c}" for a in "abc" for b in "def" for c in "gh")
     for name in names:
         write_log(tmp_path / name)
-    listed = listing.list_files(spark, [str(tmp_path)], budget=1)
+    listed = listing.list_files(spark, [str(tmp_path)], Paging(1, 1))
     assert rows(listed, "rel_path") == [(name,) for name in names]
 
 
@@ -170,14 +183,6 @@ def test_large_files_get_a_task_each(spark):
     assert tasks[-4:] == [(2**40,)] * 4
 
 
-def test_flat_folder_is_listed_in_bounded_batches(tmp_path, monkeypatch):
-    monkeypatch.setattr(file_tasks, "ENTRIES_PER_BATCH", 4)
-    for number in range(10):
-        write_log(tmp_path / str(number))
-    start = pa.record_batch({"root": [str(tmp_path)], "rel_path": [""]})
-    assert [len(batch) for batch in file_tasks.walk_folders([start], budget=1)] == [4, 4, 2]
-
-
 def test_single_file_is_copied_and_checked(spark, tmp_path):
     write_log(tmp_path / "one.txt", "content")
     for target, copy in (("new/other.txt", "new/other.txt"), ("new", "new/one.txt")):

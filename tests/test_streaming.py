@@ -5,7 +5,9 @@ from datetime import date
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from opslens import workspace
 from opslens.plans.cell_table import CellTable
 from opslens.schemas import DATASETS, LB_LOG
 from opslens.sources.datasets import stream_dataset
@@ -63,9 +65,35 @@ def test_ingest_neither_loses_nor_doubles_lines(spark, tmp_path):
         job.awaitTermination()
         forget_last_commit(folder)
     assert lb_streams.read_ingested(spark, str(folder)).count() == 8
-    for place, table in enumerate(["rejected", "awkward/rejected"]):
-        names = rows(spark.read.parquet(f"{folder}/{table}"), "source_file")
-        assert names == [(wave[place],) for wave in waves]
+    rejected = rows(spark.read.parquet(f"{folder}/rejected"), "source_file", "batch")
+    assert [name for name, _ in rejected] == sorted(waves[0] + waves[1])
+    assert sorted(batch for _, batch in rejected) == [0, 1, 2, 3]
+
+
+def test_a_hidden_file_alone_causes_a_load_and_no_listing_stays(spark, tmp_path, monkeypatch):
+    inbox, folder = tmp_path / "inbox", f"{tmp_path}/job"
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: f"{tmp_path}/shared")
+    write_log(inbox / "_b.log")
+    write_log(tmp_path / "whole", lb_line())
+    job = lb_streams.ingest_lb_logs(spark, str(inbox), folder, "100 milliseconds")
+    try:
+        (tmp_path / "whole").replace(inbox / "_b.log")
+        for _ in range(600):
+            if (tmp_path / "job/checkpoint/commits/0").exists() or job.awaitTermination(0.2):
+                break
+    finally:
+        job.stop()
+    assert lb_streams.read_ingested(spark, folder).count() == 1
+    assert os.listdir(tmp_path / "shared") == [] and len(os.listdir(f"{folder}/arrivals")) == 1
+
+
+def test_a_failing_poll_ends_the_job_with_its_error(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    job = lb_streams.ingest_lb_logs(spark, f"{tmp_path}/inbox", f"{tmp_path}/job", "1 second")
+    job.inbox.root = f"{tmp_path}/unmounted/inbox"
+    with pytest.raises(StreamingQueryException, match="unmounted"):
+        job.awaitTermination(120)
+    assert not job.isActive
 
 
 def test_running_job_takes_up_files_of_any_age(spark, tmp_path):
