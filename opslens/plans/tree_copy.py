@@ -1,4 +1,4 @@
-"""Copying a tree of files and proving by checksums that it arrived."""
+"""Copying a tree of files, or only what its archive lacks, and proving it by checksums."""
 
 import logging
 import posixpath
@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslens.operators.file_copy import copy_files, file_digests, verify_copy
-from opslens.sources.filesystem import is_folder
+from opslens.operators.file_copy import copy_files, file_digests, verified_copies, verify_copy
+from opslens.sources.filesystem import exists, is_folder, require_apart
 from opslens.sources.listing import list_files
-from opslens.workspace import materialize_measuring
+from opslens.workspace import Scratch, materialize, materialize_measuring
 
 logger = logging.getLogger(__name__)
 
@@ -28,21 +28,69 @@ def copy_tree(spark: SparkSession, source: str, target: str) -> CopyCheck:
 
     A single file is copied to ``target``, or into it if that is a folder.
     """
-    copy_files(list_files(spark, [source]), source, _destination(spark, source, target))
+    with Scratch() as scratch:
+        files = list_files(spark, [source], scratch=scratch)
+        copy_files(files, source, _destination(spark, source, target))
     return check_tree(spark, source, target)
 
 
 def check_tree(spark: SparkSession, source: str, target: str) -> CopyCheck:
     """Compare the stored files of two trees by relative path and MD5."""
     roots = source, _destination(spark, source, target)
-    digests = (file_digests(list_files(spark, [root]), root) for root in roots)
-    verdicts, (files, faults) = materialize_measuring(
-        verify_copy(*digests), F.count("*"), F.count_if(F.col("verdict") != "match")
-    )
+    with Scratch() as scratch:
+        digests = (file_digests(list_files(spark, [root], scratch=scratch), root) for root in roots)
+        verdicts, (files, faults) = materialize_measuring(
+            verify_copy(*digests), F.count("*"), F.count_if(F.col("verdict") != "match")
+        )
     logger.info("%d of %d files of %s are missing or differ in %s", faults, files, source, target)
     return CopyCheck(verdicts, intact=faults == 0)
 
 
+def sync_tree(spark: SparkSession, source: str, archive: str, dry_run: bool = False) -> DataFrame:
+    """Copy the files that an archive lacks or holds with other bytes, and touch nothing else.
+
+    Returns ``rel_path, sync_action, old_md5, new_md5, size_bytes`` for every source file. The
+    action is ``copied``, ``replaced`` or ``kept``, and the digests are those of the archive's file
+    before and after. Content alone decides, never sizes or times. A copy that turns out to differ
+    is an error and replaces nothing, so a stopped sync is completed by running it again. A single
+    file is synced to ``archive``, or into it if that is a folder. A ``dry_run`` gives only the
+    plan, in which files that are yet to be copied have no ``new_md5``.
+    """
+    if not exists(spark, source):
+        raise FileNotFoundError(f"there is nothing to sync at {source}")
+    archive = _destination(spark, source, archive)
+    require_apart(spark, source, archive)
+    with Scratch() as scratch:
+        plan = scratch.store(_sync_plan(spark, source, archive, scratch))
+        if dry_run:
+            return scratch.keep(plan)
+        is_kept = F.col("sync_action") == "kept"
+        copies = scratch.store(verified_copies(plan.where(~is_kept), source, archive))
+        logger.info("%d files of %s were copied to %s", copies.count(), source, archive)
+        proofs = copies.withColumnRenamed("md5", "new_md5")
+        mended = plan.drop("new_md5", "size_bytes").join(proofs, "rel_path")
+        return materialize(plan.where(is_kept).unionByName(mended))
+
+
+def _sync_plan(spark: SparkSession, source: str, archive: str, scratch: Scratch) -> DataFrame:
+    """Only files that are on both sides are read to make the plan."""
+    wanted = list_files(spark, [source], scratch=scratch)
+    held = wanted.limit(0)
+    if exists(spark, archive):
+        held = list_files(spark, [archive], scratch=scratch)
+    on_both_sides = scratch.store(wanted.join(held, "rel_path", "left_semi"))
+    compared = verify_copy(*(file_digests(on_both_sides, root) for root in (source, archive)))
+    verdict = F.col("verdict")
+    action = F.when(verdict == "match", "kept").when(verdict == "mismatch", "replaced")
+    return wanted.join(compared, "rel_path", "left").select(
+        "rel_path",
+        action.otherwise("copied").alias("sync_action"),
+        F.col("target_md5").alias("old_md5"),
+        F.col("source_md5").alias("new_md5"),
+        "size_bytes",
+    )
+
+
 def _destination(spark: SparkSession, source: str, target: str) -> str:
     if is_folder(spark, target) and not is_folder(spark, source):
         return posixpath.join(target, posixpath.basename(source))
