@@ -1,6 +1,8 @@
 """Typed, current items from the raw JSON documents that were fetched from infrastructure APIs."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,12 +75,24 @@ KINDS = {
     "rrset": Kind(("zone", "owner_name", "rrtype"), ("ttl", "rdata")),
 }
 
+# Gives the items of a kind, all as of one state of the infrastructure.
+Snapshot = Callable[[str], DataFrame]
+
 
 def current_items(docs: DataFrame, kind: str) -> DataFrame:
     """The members and ``doc_seq`` of the latest valid document of every item of one kind."""
-    own = docs.where(F.col("doc_kind") == kind)
-    parsed = own.withColumn(kind, once(parse_json_object("body", KINDS[kind].schema)))
-    return latest_parsed(parsed, kind)
+    return latest_parsed(_parse_kind(docs, kind), kind)
+
+
+def snapshot_as_of(docs: DataFrame, doc_seq: int | None = None) -> Snapshot:
+    """The items as they were known once the document ``doc_seq`` was fetched; by default now."""
+    known = docs if doc_seq is None else docs.where(F.col("doc_seq") <= doc_seq)
+    return partial(current_items, known)
+
+
+def first_snapshot(docs: DataFrame) -> Snapshot:
+    """Every item as it was when it was first fetched with a valid document."""
+    return lambda kind: _one_per_item(_parse_kind(docs, kind), kind, F.asc("doc_seq"))
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:
@@ -100,10 +114,7 @@ def parse_documents(docs: DataFrame) -> DataFrame:
 
 def latest_parsed(parsed: DataFrame, kind: str) -> DataFrame:
     """The current items of one kind among parsed documents."""
-    identity = list(KINDS[kind].identity)
-    items = parsed.where(F.col("doc_kind") == kind).select(f"`{kind}`.*", "doc_seq")
-    latest = top_per_group(items.dropna(subset=identity), identity, [F.desc("doc_seq")], 1)
-    return latest.drop("row_no")
+    return _one_per_item(parsed, kind, F.desc("doc_seq"))
 
 
 def document_outcomes(parsed: DataFrame) -> DataFrame:
@@ -152,6 +163,17 @@ def item_changes(docs: DataFrame) -> DataFrame:
     )
 
 
+def _parse_kind(docs: DataFrame, kind: str) -> DataFrame:
+    own = docs.where(F.col("doc_kind") == kind)
+    return own.withColumn(kind, once(parse_json_object("body", KINDS[kind].schema)))
+
+
+def _one_per_item(parsed: DataFrame, kind: str, preference: Column) -> DataFrame:
+    identity = list(KINDS[kind].identity)
+    items = parsed.where(F.col("doc_kind") == kind).select(f"`{kind}`.*", "doc_seq")
+    return top_per_group(items.dropna(subset=identity), identity, [preference], 1).drop("row_no")
+
+
 def _identity(kind: str) -> Column:
     values = F.array(*(F.col(kind)[name].cast("string") for name in KINDS[kind].identity))
     return F.when(F.forall(values, F.isnotnull), values)

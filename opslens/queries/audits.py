@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.operators import access_keys, firewall, fleet
-from opslens.operators.snapshots import KINDS, item_changes
+from opslens.operators.findings import AuditPolicy
+from opslens.operators.snapshots import KINDS, first_snapshot, item_changes, snapshot_as_of
+from opslens.plans.audit_register import AuditRegister
 from opslens.plans.snapshot_load import load_snapshot
+from opslens.queries import repositories
 from opslens.queries.inputs import LIVE_HOSTS, items, read_items, read_lb_log, valid_documents
-from opslens.sources.datasets import read_raw_text
+from opslens.sources.datasets import read_dataset, read_raw_text
 from opslens.workspace import new_folder
 
 _RULES = f"""(
@@ -270,3 +273,34 @@ ACCESS_KEY_USAGE_SQL = f"""
     FROM (FROM uses WHERE access_key_id <> '') FULL JOIN {items("access_key")} USING (access_key_id)
     GROUP BY ALL
 """
+
+
+def audit_findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the items as first fetched and as they are now, and track the findings."""
+    docs = read_dataset(spark, data_dir, "api_docs")
+    policy = AuditPolicy(repositories.ORG, repositories.REQUIRED_TEAM, repositories.ADMIN_TEAM)
+    register = AuditRegister(spark, new_folder(spark, "findings"))
+    register.audit(first_snapshot(docs), policy, "first")
+    findings = register.audit(snapshot_as_of(docs), policy, "current")
+    return findings.select("audit_name", "subject", "finding_status")
+
+
+_GRANT = "concat_ws('/', org, repo, team_id)"
+_FINDINGS = f"""
+    SELECT 'open_group' AS audit_name, group_id AS subject FROM {_OPEN_RULES}
+    UNION SELECT 'unmonitored', instance_id FROM {LIVE_HOSTS} WHERE NOT monitored
+    UNION SELECT 'missing_grant', {_GRANT} FROM ({repositories.MISSING_TEAM_GRANTS_SQL})
+        WHERE team_id IS NOT NULL
+    UNION SELECT 'excess_admin', {_GRANT} FROM ({repositories.ADMIN_DOWNGRADES_SQL})
+"""
+
+# With the order of fetching reversed, an item's current document is its first.
+_REVERSED = "(SELECT * REPLACE (-doc_seq AS doc_seq) FROM api_docs)"
+
+AUDIT_FINDINGS_REPORT_SQL = f"""
+    SELECT audit_name, subject, CASE
+        WHEN earlier.subject IS NULL THEN 'new' WHEN later.subject IS NULL THEN 'resolved'
+        ELSE 'open' END AS finding_status
+    FROM ({_FINDINGS.replace("FROM api_docs", f"FROM {_REVERSED}")}) earlier
+    FULL JOIN ({_FINDINGS}) later USING (audit_name, subject)
+"""
