@@ -113,6 +113,16 @@ def apply_changes(cells: DataFrame, winners: DataFrame) -> DataFrame:
     return untouched.unionByName(put, allowMissingColumns=True)
 
 
+def overlay(entries: DataFrame, winners: DataFrame) -> DataFrame:
+    """The winning change of each cell, among many stored ones and the winners of some batches.
+
+    Both joins look up the winners, so where those are few, the stored entries are not shuffled.
+    """
+    edited = entries.where(F.col("edit_seq").isNotNull())
+    contested = edited.join(winners, ADDRESS, "left_semi").unionByName(winners)
+    return entries.join(winners, ADDRESS, "left_anti").unionByName(latest_changes(contested))
+
+
 def classify_row_keys(cells: DataFrame, rule: PurgeRule) -> DataFrame:
     """Every row key with its ``key_class`` and whether a purge has it ``deleted``."""
     classed = cells.select("row_key").distinct().withColumn("key_class", rule.key_class())

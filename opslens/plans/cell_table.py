@@ -1,24 +1,41 @@
 """A stored wide-column table that takes batches of puts and deletes."""
 
+import json
+import logging
+import posixpath
+import re
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from opslens.operators.cells import CELL, CHANGE, apply_changes, cell_changes, latest_changes
-from opslens.schemas import CELLS
+from opslens.operators.cells import ADDRESS, CELL, CHANGE, cell_changes, latest_changes, overlay
 from opslens.sinks.deltas import DeltaLog
-from opslens.sinks.tables import write_table
-from opslens.sources.filesystem import exists, make_folder, reads_from
-from opslens.sources.tables import read_table
+from opslens.sinks.key_ranges import range_number, split_ranges, write_ranges
+from opslens.sinks.versions import Versions
+from opslens.sources import filesystem
+from opslens.workspace import Scratch
+
+logger = logging.getLogger(__name__)
+
+RANGE_BYTES = 2**30
+
+# The first key of each range, in order, and the range's folder below the table's; None if empty.
+Ranges = dict[str, str | None]
 
 
 @dataclass(frozen=True)
 class CellTable:
-    """The cells that the table was created with, and a log of the changes since.
+    """A *base* that is stored by ranges of row keys, and a log of the batches that are pending.
 
-    Edits land all over the key space, so merging them into anything stored would rewrite all of
-    it for every batch. A batch only appends its own winning changes, and :meth:`read` lays the
-    latest of each cell over the cells. Creating a new table from :meth:`read` folds the two.
+    Edits land all over the key space, so a batch only appends its own winning changes, and reads
+    lay them over the base. :meth:`compact` folds them in. The base then keeps each cell's winner
+    with its ``edit_seq``, and a delete as a *marker* without a value, so late edits lose as before.
+
+    A small manifest names the ranges and the log. It is published last, so a job that stops at any
+    point leaves the table as it was. The folder takes one writer at a time.
     """
 
     spark: SparkSession
@@ -26,38 +43,135 @@ class CellTable:
     fan_in: int = DeltaLog.fan_in
 
     @classmethod
-    def create(cls, cells: DataFrame, folder: str) -> "CellTable":
+    def create(cls, cells: DataFrame, folder: str, range_bytes: int = RANGE_BYTES) -> "CellTable":
         """Store cells as a new table, in place of any older one in the folder.
 
-        It is marked complete last, so one whose creation was stopped cannot be used by mistake.
+        Ranges hold about ``range_bytes`` of text, and are split when they have grown to twice that.
         """
-        spark = cells.sparkSession
-        table = cls(spark, folder)
-        if exists(spark, table._base) and reads_from(cells, table._base):
+        table = cls(cells.sparkSession, folder)
+        if any(filesystem.reads_from(cells, f"{folder}/{part}") for part in table._parts()):
             raise ValueError("a table cannot be rebuilt from itself; choose another folder")
-        write_table(spark.createDataFrame([], CHANGE).limit(0), table._changes, "overwrite")
-        write_table(cells.select(*CELL), table._base, "overwrite")
-        make_folder(spark, f"{table._changes}/_complete")
+        entries = table._entries([]).unionByName(cells.select(*CELL), allowMissingColumns=True)
+        table._publish(table._store(entries, entries, [""], range_bytes), range_bytes)
         return table
 
-    def merge(self, edits: DataFrame) -> None:
-        """Apply edits. Late and repeated ones do no harm, so a stopped merge can be run again."""
-        self._log().append(latest_changes(cell_changes(edits)))
+    def merge(self, edits: DataFrame, compact_after: int | None = None) -> None:
+        """Apply edits. Late and repeated ones do no harm, so a stopped merge can be run again.
+
+        The base is not touched, unless this makes ``compact_after`` pending batches.
+        """
+        log = self.pending()
+        log.append(latest_changes(cell_changes(edits)))
+        if compact_after and log.batches() >= compact_after:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the pending batches into the ranges that they touch. Reads give the same afterwards.
+
+        Frames from earlier reads may lose their files, and have to be asked for again.
+        """
+        manifest, log = self._manifest(), self.pending()
+        if not log.batches():
+            filesystem.remove_own(self.spark, *self.superseded())
+            return
+        ranges, first_keys = manifest["ranges"], list(manifest["ranges"])
+        with Scratch() as scratch:
+            changes, (numbers,) = scratch.store_measuring(
+                log.read(), F.collect_set(range_number("row_key", first_keys))
+            )
+            if touched := [first_keys[number] for number in sorted(numbers)]:
+                old = self._entries(ranges[first] for first in touched)
+                folded, inputs = overlay(old, changes), old.unionByName(changes)
+                ranges |= self._store(folded, inputs, touched, manifest["range_bytes"])
+        self._publish(ranges, manifest["range_bytes"])
+        logger.info("%d of %d ranges of %s compacted", len(touched), len(first_keys), self.folder)
 
     def read(self) -> DataFrame:
         """The current cells. ``edit_seq`` is that of the winning put, or null if there was none."""
-        changes = self._log().read()
-        return apply_changes(read_table(self.spark, self._base, CELLS), changes)
+        return _existing(self.winners())
 
-    @property
-    def _base(self) -> str:
-        return f"{self.folder}/base"
+    def get(self, row_keys: Sequence[str]) -> DataFrame:
+        """Like :meth:`read`, for a few rows. Only their own ranges of the base are opened."""
+        first_keys, folders = zip(*self.ranges().items(), strict=True)
+        base = self._entries({folders[bisect_right(first_keys, key) - 1] for key in row_keys})
+        is_wanted = F.col("row_key").isin(list(row_keys))
+        return _existing(overlay(base.where(is_wanted), self.pending().read().where(is_wanted)))
+
+    def scan(self, start: str, stop: str) -> DataFrame:
+        """Like :meth:`get`, for the rows from the key ``start`` to just before ``stop``."""
+        first_keys, folders = zip(*self.ranges().items(), strict=True)
+        span = slice(bisect_right(first_keys, start) - 1, bisect_left(first_keys, stop))
+        is_wanted = (F.col("row_key") >= start) & (F.col("row_key") < stop)
+        base = self._entries(folders[span])
+        return _existing(overlay(base.where(is_wanted), self.pending().read().where(is_wanted)))
+
+    def winners(self) -> DataFrame:
+        """The winning entry of every cell that was ever stored or edited, markers included."""
+        return overlay(self.base(), self.pending().read())
+
+    def base(self) -> DataFrame:
+        """The entries of the base, markers included."""
+        return self._entries(self.ranges().values())
+
+    def pending(self) -> DeltaLog:
+        """The log of the batches since the last compaction."""
+        path = f"{self.folder}/{self._manifest()['log']}"
+        return DeltaLog(self.spark, path, CHANGE, latest_changes, self.fan_in)
+
+    def ranges(self) -> Ranges:
+        """The ranges of the base. The first starts at the empty key."""
+        return self._manifest()["ranges"]
+
+    def superseded(self) -> list[str]:
+        """The folders of folded batches and replaced ranges that are still there.
+
+        A process removes those that it wrote itself. Those of earlier runs are left to the owner.
+        """
+        manifest = self._manifest()
+        used = {manifest["log"], *filter(None, manifest["ranges"].values())}
+        parents = set(map(posixpath.dirname, used))
+        stored = []
+        for part in self._parts():
+            if part in parents:
+                names = filesystem.child_names(self.spark, f"{self.folder}/{part}")
+                stored += [f"{part}/{name}" for name in names if "=" in name]
+            else:
+                stored.append(part)
+        return [f"{self.folder}/{part}" for part in stored if part not in used]
+
+    def _parts(self) -> list[str]:
+        names = filesystem.child_names(self.spark, self.folder)
+        return [name for name in names if re.fullmatch(r"(base|changes)\.[0-9a-f]{32}", name)]
+
+    def _entries(self, folders: Iterable[str | None]) -> DataFrame:
+        paths = (f"{self.folder}/{folder}" for folder in folders if folder)
+        return self.spark.read.schema(CHANGE).parquet(*map(filesystem.without_glob, paths))
+
+    def _store(
+        self, entries: DataFrame, inputs: DataFrame, first_keys: Sequence[str], range_bytes: int
+    ) -> Ranges:
+        """Write the entries of some ranges. Sizes are judged by the inputs, which cost no join."""
+        size = F.octet_length(F.concat_ws("", *CELL))
+        first_keys = split_ranges(inputs, ADDRESS, size, first_keys, range_bytes)
+        paths = write_ranges(entries, ADDRESS, first_keys, f"{self.folder}/base")
+        return {key: path and path.removeprefix(f"{self.folder}/") for key, path in paths.items()}
+
+    def _publish(self, ranges: Ranges, range_bytes: int) -> None:
+        log = posixpath.basename(filesystem.fresh_path(f"{self.folder}/changes"))
+        manifest = {"log": log, "range_bytes": range_bytes, "ranges": dict(sorted(ranges.items()))}
+        content = json.dumps(manifest).encode()
+        with self._manifests.publishing() as version:
+            filesystem.write_bytes(self.spark, f"{version}/table.json", content)
+        filesystem.remove_own(self.spark, *self.superseded())
+
+    def _manifest(self) -> dict:
+        path = f"{self._manifests.current()}/table.json"
+        return json.loads(filesystem.read_bytes(self.spark, path))
 
     @property
-    def _changes(self) -> str:
-        return f"{self.folder}/changes"
+    def _manifests(self) -> Versions:
+        return Versions(self.spark, f"{self.folder}/manifests")
+
 
-    def _log(self) -> DeltaLog:
-        if not exists(self.spark, f"{self._changes}/_complete"):
-            raise FileNotFoundError(f"{self.folder} is not a complete cell table")
-        return DeltaLog(self.spark, self._changes, CHANGE, latest_changes, self.fan_in)
+def _existing(entries: DataFrame) -> DataFrame:
+    return entries.where(F.col("cell_value").isNotNull()).select(*CELL, "edit_seq")

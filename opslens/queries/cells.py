@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opslens.functions.text import md5_number
 from opslens.operators import cells
-from opslens.operators.cells import PurgeRule
+from opslens.operators.cell_pivot import CellColumn, RowLayout, hour_in_key
+from opslens.operators.cells import ADDRESS, PurgeRule
+from opslens.plans.cell_export import export_cells
 from opslens.plans.cell_table import CellTable
 from opslens.plans.cleanup import purge
 from opslens.sources.datasets import read_dataset
@@ -17,6 +20,13 @@ EXPECTED_KEY = r"yyyymmddhh=\d{10}\z"
 CELLS_PER_PAGE = 100
 REGIONS = 16
 
+EXPORTED_COLUMNS = (
+    CellColumn("views", "d", "views", "bigint", pattern="[0-9]{1,18}"),
+    CellColumn("row_state", "d", "state"),
+    CellColumn("row_plan", "d", "plan"),
+    CellColumn("row_origin", "meta", "origin"),
+)
+
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "wide_cells")
@@ -174,3 +184,71 @@ def wide_row_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WIDE_ROW_PURGE_SQL = f"SELECT * FROM wide_cells WHERE NOT regexp_matches(row_key, '{OLD_KEY}')"
+
+
+def wide_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the rows whose key ends in an hour as a typed table, and set all other cells aside."""
+    layout = RowLayout(EXPORTED_COLUMNS, {"key_hour": hour_in_key()})
+    return export_cells(_cells(spark, data_dir), new_folder(spark, "cell-export"), layout).rows
+
+
+WIDE_TABLE_EXPORT_SQL = r"""
+    WITH keyed AS (
+        SELECT *, regexp_extract(row_key, 'yyyymmddhh=(\d{8}(?:[01]\d|2[0-3]))\z', 1) AS digits,
+            try_cast(concat_ws('-', digits[:4], digits[5:6], digits[7:8]) AS DATE)
+                + to_hours(try_cast(digits[9:] AS INT)) AS key_hour,
+            [col_family, qualifier] AS address
+        FROM wide_cells
+    ), pivoted AS (
+        SELECT row_key, key_hour, count(*) AS cells,
+            max(try_cast(cell_value AS BIGINT)) FILTER (
+                address = ['d', 'views'] AND regexp_full_match(cell_value, '\d{1,18}')
+            ) AS views,
+            max(cell_value) FILTER (address = ['d', 'state']) AS row_state,
+            max(cell_value) FILTER (address = ['d', 'plan']) AS row_plan,
+            max(cell_value) FILTER (address = ['meta', 'origin']) AS row_origin
+        FROM keyed WHERE year(key_hour) >= 1970 GROUP BY row_key, key_hour
+    )
+    SELECT * EXCLUDE (cells),
+        cells - list_count([views::VARCHAR, row_state, row_plan, row_origin]) AS overflow_cells
+    FROM pivoted
+"""
+
+
+def wide_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge four batches of edits, compact twice, and show each cell in the base and in reads."""
+    table = CellTable.create(_cells(spark, data_dir), new_folder(spark, "cell-table"))
+    batch_no = F.floor(md5_number(F.col("edit_seq").cast("string"), 1) / 4) + 1
+    for number in (1, 2, 3, 4):
+        table.merge(_edits(spark, data_dir).where(batch_no == number))
+        if number in (2, 3):
+            table.compact()
+    state = F.nvl2("cell_value", F.lit("value"), F.lit("marker")).alias("base_state")
+    base = table.base().select(*ADDRESS, state, F.col("edit_seq").alias("base_seq"))
+    both = table.winners().join(base, ADDRESS, "left").fillna({"base_state": "absent"})
+    return both.select(*ADDRESS, "base_state", "base_seq", "cell_value", "edit_seq")
+
+
+WIDE_TABLE_COMPACTION_SQL = """
+    WITH entries AS (
+        SELECT *, 'put' AS edit_kind, true AS folded FROM wide_cells
+        UNION ALL BY NAME
+        SELECT * EXCLUDE (attrs), md5(edit_seq::VARCHAR) < 'c' AS folded,
+            unnest(attrs, recursive := true), generate_subscripts(attrs, 1) AS place
+        FROM cell_edits WHERE edit_kind IN ('put', 'delete')
+    ), histories AS (
+        SELECT row_key, col_family, qualifier, list(
+            struct_pack(folded, edit_kind, edit_seq, cell_value)
+            ORDER BY edit_seq DESC NULLS LAST, place DESC
+        ) AS history
+        FROM entries WHERE qualifier IS NOT NULL GROUP BY ALL
+    )
+    SELECT row_key, col_family, qualifier,
+        CASE base.edit_kind WHEN 'put' THEN 'value' WHEN 'delete' THEN 'marker' ELSE 'absent'
+        END AS base_state, base.edit_seq AS base_seq,
+        if(winner.edit_kind = 'put', coalesce(winner.cell_value, ''), NULL) AS cell_value,
+        winner.edit_seq AS edit_seq
+    FROM (
+        SELECT *, history[1] AS winner, [e FOR e IN history IF e.folded][1] AS base FROM histories
+    )
+"""

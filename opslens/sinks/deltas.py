@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from opslens.sinks.tables import write_table
-from opslens.sources.filesystem import child_names, is_committed
+from opslens.sources.filesystem import child_names, claim_if_free, is_committed, remove_own
 
 
 @dataclass(frozen=True)
@@ -41,12 +41,25 @@ class DeltaLog:
             span = range(gathered[0].start, gathered[-1].stop)
             live[-self.fan_in :] = [self._write(self._folded(gathered), span)]
 
+    def absorb(self, rows: DataFrame, number: int) -> None:
+        """Like :meth:`append`, for a job that runs on and must not fill its storage.
+
+        It first removes the superseded segments that this process wrote. Their readers have had the
+        time since the batch before to finish.
+        """
+        remove_own(self.spark, *self.superseded())
+        self.append(rows, number)
+
+    def batches(self) -> int:
+        """How many batches are stored."""
+        return sum(map(len, self._live()))
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self._folded(self._live())
 
     def superseded(self) -> list[str]:
-        """The folders that no new reader needs. They are left for an expiry rule to remove."""
+        """The folders that no new reader needs."""
         live = self._live()
         end = live[-1].stop if live else 0
         return [self._path(old) for old in self._segments() if old not in live and old.stop <= end]
@@ -56,6 +69,7 @@ class DeltaLog:
 
     def _write(self, rows: DataFrame, segment: range) -> range:
         stored = rows.select(*StructType.fromDDL(self.schema).names)
+        claim_if_free(self.spark, self._path(segment))
         write_table(stored, self._path(segment), "overwrite")
         return segment
 

@@ -60,7 +60,7 @@ def track_viewer_sessions(
             F.count("*").alias("requests"),
             F.sum("bytes_sent").alias("total_bytes"),
         )
-        _span_log(batch.sparkSession, folder).append(spans, batch_id)
+        _span_log(batch.sparkSession, folder).absorb(spans, batch_id)
 
     requests = with_valid_time(drop_probe_traffic(cdn_requests(lines)))
     needed = requests.select(*_VIEWER, "requested_at", "bytes_sent")

@@ -13,6 +13,7 @@ from opslens.sinks.tables import write_table
 from opslens.streaming.runner import limit_lateness, start_job
 
 SLICE_S = 24 * MINUTE
+COMPACT_AFTER = 1_000
 
 # Spark does not split a hot key in a stream's join, so each series is spread over this many tasks.
 SERIES_SALTS = 16
@@ -52,7 +53,7 @@ def track_metric_density(
         .agg(F.size(F.collect_set(second)).cast("bigint").alias("datapoints"))
         .withColumn("slice_start", F.col("window.start"))
     )
-    write = _density_log(points.sparkSession, folder).append
+    write = _density_log(points.sparkSession, folder).absorb
     return start_job(per_series, folder, "update", write, every, state_partitions)
 
 
@@ -85,10 +86,21 @@ def track_object_counters(
 
 
 def apply_cell_edits(
-    edits: DataFrame, table: CellTable, folder: str, every: str | None = None
+    edits: DataFrame,
+    table: CellTable,
+    folder: str,
+    every: str | None = None,
+    compact_after: int = COMPACT_AFTER,
 ) -> StreamingQuery:
-    """Merge puts and deletes into a cell table as they arrive, in any order."""
-    return start_job(edits, folder, "append", lambda batch, _: table.merge(batch), every)
+    """Merge puts and deletes into a cell table as they arrive, in any order.
+
+    The table is compacted whenever ``compact_after`` batches are pending.
+    """
+
+    def write(batch: DataFrame, _: int) -> None:
+        table.merge(batch, compact_after)
+
+    return start_job(edits, folder, "append", write, every)
 
 
 def _density_log(spark: SparkSession, folder: str) -> DeltaLog:

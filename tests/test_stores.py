@@ -1,6 +1,7 @@
 """Key-value records and wide-column tables."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,7 +12,6 @@ from opslens.plans import cleanup
 from opslens.plans.cell_table import CellTable
 from opslens.plans.flat_reports import version_report
 from opslens.schemas import DATASETS
-from opslens.sinks.deltas import DeltaLog
 from opslens.workspace import session_settings
 from tests.support import AS_IF_LARGE, csv_table, in_order, rows, utc
 
@@ -155,11 +155,11 @@ def test_merge_touches_no_earlier_file_and_folding_keeps_deletes(spark, tmp_path
         earlier = files()
         table.merge(dataset(spark, "cell_edits", batch))
         assert earlier < files()
-    log = DeltaLog(spark, f"{tmp_path}/changes", cells.CHANGE, cells.latest_changes)
+    log = table.pending()
     assert log.superseded() == [f"{log.folder}/0-0", f"{log.folder}/1-1"]
     assert rows(table.read(), "qualifier", "cell_value") == [("b", "x")]
 
-    (tmp_path / "changes/0-1/_SUCCESS").unlink()
+    Path(log.folder, "0-1/_SUCCESS").unlink()
     assert rows(table.read(), "qualifier", "cell_value") == [("b", "x")]
 
 
