@@ -1,5 +1,9 @@
 """Finding vulnerability scanners by their behaviour, whatever agent they claim to be."""
 
+import json
+import math
+
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -15,6 +19,12 @@ from opslens.workspace import materialize
 PRIOR_REQUESTS = 2
 PRIOR_VISITORS = 5
 
+# The model must win by this many standard errors.
+CONVINCING_ERRORS = 3
+
+# Scores are ranked in this many steps, which bounds what is collected.
+_SCORE_LEVELS = 10_000
+
 # Risks are summed as whole millionths, since a sum of doubles depends on the order of its terms.
 _RISK_UNITS = 1_000_000
 
@@ -25,8 +35,9 @@ def scanner_scores(log: DataFrame) -> DataFrame:
     A quarter of the addresses is ``held_out`` of training, to measure the model on. The model is
     a logistic regression on statuses, methods, hours and the risk of the paths visited; agents
     give only the label. It must earn its place: unless it also ranks a third of the training
-    addresses, on which it was not fitted, better than their share of 404s does, that share is the
-    score. If training lacks scanners or other clients, every score is 0.
+    addresses, on which it was not fitted, better than their share of 404s does, and by more than
+    chance explains, that share is the score. If training lacks scanners or other clients, every
+    score is 0.
     """
     clients = materialize(_client_behaviour(log))
     training = clients.where(~F.col("held_out"))
@@ -35,10 +46,8 @@ def scanner_scores(log: DataFrame) -> DataFrame:
     score = _not_found_share() if len({label for label, _ in kinds}) == 2 else F.lit(0.0)
     if len(kinds) == 4:
         learned = _fit(training.where(~is_validation))
-        if all(
-            _area_under_curve(part, learned) > _area_under_curve(part, score)
-            for part in (training.where(is_validation), training)
-        ):
+        gain, error = _gain_in_area(training.where(is_validation), learned, score)
+        if gain > CONVINCING_ERRORS * error:
             score = learned
     return clients.select("source_ip", "is_scanner", "held_out", score.alias("score"))
 
@@ -57,16 +66,29 @@ def _fit(clients: DataFrame) -> Column:
     return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, 4)))))
 
 
-def _area_under_curve(clients: DataFrame, score: Column) -> float:
-    """How often a scanner outranks another client, from at most 10,001 levels of the score."""
-    levels = clients.groupBy(F.round(score, 4)).agg(
-        F.count_if("is_scanner"), F.count_if(~F.col("is_scanner"))
-    )
-    wins = all_scanners = others_below = 0
-    for _, scanners, others in sorted(levels.collect()):
-        wins += scanners * (others_below + others / 2)
-        all_scanners, others_below = all_scanners + scanners, others_below + others
-    return wins / (all_scanners * others_below)
+def _gain_in_area(clients: DataFrame, score: Column, baseline: Column) -> tuple[float, float]:
+    """How much more area under the ROC curve a score has than another, and the standard error.
+
+    This is the paired test of DeLong, DeLong and Clarke-Pearson (1988). Each label's spread also
+    gets that of one client who is ranked at random, so that a handful of clients cannot look
+    certain.
+    """
+    gain = _placement(clients, score) - _placement(clients, baseline)
+    labels = clients.groupBy("is_scanner").agg(F.count("*"), F.avg(gain), F.var_pop(gain)).collect()
+    variance = sum((count * spread + 1 / 6) / count**2 for _, count, _, spread in labels)
+    return round(labels[0][2], 9), round(math.sqrt(variance), 9)
+
+
+def _placement(clients: DataFrame, score: Column) -> Column:
+    """The share of the clients with the other label that a score puts on the right side of one."""
+    level = F.round(score * _SCORE_LEVELS).cast("int")
+    counts = np.zeros((2, _SCORE_LEVELS + 1))
+    for is_scanner, step, count in clients.groupBy("is_scanner", level).count().collect():
+        counts[int(is_scanner), step] = count
+    others_below, scanners_below = (counts.cumsum(1) - counts / 2) / counts.sum(1, keepdims=True)
+    shares = json.dumps([(1 - scanners_below).tolist(), others_below.tolist()])
+    by_label = F.from_json(F.lit(shares), "array<array<double>>")
+    return by_label[F.col("is_scanner").cast("int")][level]
 
 
 def _not_found_share() -> Column:

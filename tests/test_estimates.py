@@ -4,7 +4,9 @@ import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pytest
@@ -220,6 +222,39 @@ def test_scanners_with_a_single_404_rank_first(spark):
     assert area_under_curve(rows(scored, "is_scanner", "score")) == 1
 
 
+def gain_on_noise(spark, seed, telling_paths=False):
+    """The gain over the share of 404s, on made-up clients that differ in little else."""
+    draw, log = random.Random(seed), []
+    for client in range(400):
+        scans = draw.random() < 0.17
+        for _ in range(draw.randint(3, 8)):
+            values = {
+                "source_ip": f"{seed}-{client}",
+                "user_agent": "ZmEu" if scans else "Browser",
+                "lb_status": "404" if draw.random() < 0.2 + 0.2 * scans else "200",
+                "uri": f"/{draw.randrange(30) + 25 * (scans and telling_paths)}",
+                "http_method": draw.choice(["GET", "POST"]),
+                "log_hour": draw.randrange(24),
+            }
+            log.append(lb_row(**values))
+    statuses = defaultdict(list)
+    for row in log:
+        statuses[row[4]].append(row[10] == "404")
+    scored = scanner_scores(spark.createDataFrame(log, LB_LOG).coalesce(1)).where("held_out")
+    held_out = rows(scored, "source_ip", "is_scanner", "score")
+    plain = [(label, np.mean(statuses[address])) for address, label, _ in held_out]
+    return area_under_curve([row[1:] for row in held_out]) - area_under_curve(plain)
+
+
+def test_a_model_that_fits_noise_does_not_displace_the_share_of_404s(spark):
+    with ThreadPoolExecutor(4) as pool:
+        assert min(pool.map(partial(gain_on_noise, spark), range(20))) >= -0.03
+
+
+def test_a_model_that_clearly_wins_is_chosen(spark):
+    assert gain_on_noise(spark, 0, telling_paths=True) > 0.1
+
+
 def test_scanner_scores_do_not_see_held_out_labels(spark, large_dir):
     log = read_lb_log(spark, large_dir)
     agent = F.when(F.md5("source_ip") < "4", "ZmEu").otherwise(F.col("user_agent"))
