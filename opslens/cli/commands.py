@@ -4,6 +4,7 @@ Inputs that are not log files are tables with the declared schemas: a Parquet pa
 ends in ``.json``, or ``catalog:NAME``.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
@@ -11,25 +12,35 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslens.operators import access_keys, firewall, fleet
+from opslens.functions.times import as_utc
+from opslens.operators import access_keys, firewall, fleet, lb_failures, lifecycle
 from opslens.operators.adhoc import adhoc_sql
+from opslens.operators.cell_pivot import CellColumn, RowLayout, hour_in_key
 from opslens.operators.cells import PurgeRule
+from opslens.operators.findings import AuditPolicy
 from opslens.operators.keyvalue import EXPIRY_THRESHOLD_S
-from opslens.plans import cleanup, flat_reports, repository_rights, tree_copy
+from opslens.operators.snapshots import snapshot_as_of
+from opslens.plans import cell_export, cleanup, flat_reports, repository_rights, tree_copy
+from opslens.plans.audit_register import AuditRegister
 from opslens.plans.cdn_analyzer import analyze_cdn_logs
 from opslens.plans.cell_table import CellTable
 from opslens.plans.dns_export import export_zones
+from opslens.plans.inbox_audit import audit_inbox
+from opslens.plans.inventory_refresh import StoredInventory
 from opslens.plans.inventory_report import object_report
 from opslens.plans.lb_analyzer import analyze_lb_logs, load_new_lb_logs
 from opslens.plans.replay import build_replay_list
 from opslens.plans.snapshot_load import load_snapshot, read_snapshot
+from opslens.plans.table_upkeep import SMALL_FILE_BYTES, TieredLog, Upkeep
 from opslens.queries import named_queries
-from opslens.schemas import DATASETS, LOG_DAY
+from opslens.schemas import DATASETS, LB_LOG, LOG_DAY
 from opslens.sinks.partitions import backfill_partitions
 from opslens.sinks.tables import write_table
 from opslens.sources import listing
 from opslens.sources.datasets import stream_dataset
+from opslens.sources.filesystem import read_bytes
 from opslens.sources.tables import CatalogTable, JdbcTable, Table, read_table
+from opslens.sources.walks import Paging
 from opslens.streaming import cdn_streams, lb_streams, store_streams
 
 PREVIEW_ROWS = 100
@@ -51,6 +62,7 @@ def lb_logs(
     sources: Sequence[str] = (),
     report_path: str | None = None,
     rejected_path: str | None = None,
+    faults_path: str | None = None,
     jdbc_url: str | None = None,
     db_user: str | None = None,
     db_password: str | None = None,
@@ -63,7 +75,7 @@ def lb_logs(
     """
     options = {"rejected_path": rejected_path, "ignore_case": ignore_case, "mode": _mode(overwrite)}
     stored = _log_table(table, jdbc_url, db_user, db_password)
-    analyze_lb_logs(spark, stored, sources, report_path, **options)
+    analyze_lb_logs(spark, stored, sources, report_path, faults_path=faults_path, **options)
 
 
 @command
@@ -80,6 +92,7 @@ def cdn_logs(
     sources: Sequence[str] = (),
     report_path: str | None = None,
     rejected_path: str | None = None,
+    faults_path: str | None = None,
     jdbc_url: str | None = None,
     db_user: str | None = None,
     db_password: str | None = None,
@@ -92,7 +105,41 @@ def cdn_logs(
     """
     options = {"rejected_path": rejected_path, "ignore_case": ignore_case, "mode": _mode(overwrite)}
     stored = _log_table(table, jdbc_url, db_user, db_password)
-    analyze_cdn_logs(spark, stored, sources, report_path, **options)
+    analyze_cdn_logs(spark, stored, sources, report_path, faults_path=faults_path, **options)
+
+
+@command
+def maintain_logs(
+    spark: SparkSession,
+    *,
+    table: str,
+    archive: str,
+    retention_days: int,
+    small_file_bytes: int = SMALL_FILE_BYTES,
+    as_of: datetime | None = None,
+    dry_run: bool = False,
+) -> None:
+    """Move the old days of a log table to its archive, and merge the small files of both."""
+    log = TieredLog(spark, table, archive)
+    upkeep = Upkeep(as_utc(_clock(as_of)).date(), retention_days, small_file_bytes)
+    if dry_run:
+        _deliver(log.plan(upkeep).groupBy("day", "home", "action").count().orderBy("day"), None)
+    else:
+        log.maintain(upkeep)
+
+
+@command
+def inbox_audit(spark: SparkSession, *, feeds: Sequence[str], output: str | None = None) -> int:
+    """Account for every log file of an inbox. The exit status is 1 if any cannot be read."""
+    audit = audit_inbox(spark, dict(feed.split("=", 1) for feed in feeds))
+    _deliver(audit.files, output)
+    return 1 if audit.unreadable else 0
+
+
+@command
+def failure_drivers(spark: SparkSession, *, table: str, output: str | None = None) -> None:
+    """Find the broadest segments of a request table that fail far more often than the rest."""
+    _deliver(lb_failures.failure_drivers(read_table(spark, _table(table), LB_LOG)), output)
 
 
 @command
@@ -126,6 +173,30 @@ def list_objects(spark: SparkSession, *, roots: Sequence[str], output: str | Non
     _deliver(listing.list_objects(spark, roots), output)
 
 
+@command
+def refresh_inventory(
+    spark: SparkSession,
+    *,
+    roots: Sequence[str],
+    table: str,
+    page_size: int = Paging.page_size,
+    output: str | None = None,
+) -> None:
+    """List storage roots into their stored inventory, and report what has changed."""
+    stored = StoredInventory(spark, table)
+    stored.refresh(roots, Paging(page_size))
+    _deliver(stored.changes(), output)
+
+
+@command
+def age_objects(
+    spark: SparkSession, *, objects: str, rules: str, output: str, as_of: datetime | None = None
+) -> None:
+    """Plan which files age rules move to colder storage or delete, and print the totals."""
+    inputs = _read(spark, objects, "object_listing"), read_table(spark, rules, lifecycle.RULE)
+    _deliver(cleanup.age_objects(*inputs, output, _clock(as_of)).totals, None)
+
+
 @command
 def inventory(
     spark: SparkSession,
@@ -220,15 +291,29 @@ def cell_table(
     table: str,
     cells: str | None = None,
     edits: str | None = None,
+    compact: bool = False,
+    row_keys: Sequence[str] = (),
     output: str | None = None,
 ) -> None:
-    """Create a stored wide-column table from --cells, merge --edits into it, and read it."""
+    """Create a stored wide-column table from --cells, merge --edits, --compact it, and read it."""
     stored = CellTable(spark, table)
     if cells:
         stored = CellTable.create(_read(spark, cells, "wide_cells"), table)
     if edits:
         stored.merge(_read(spark, edits, "cell_edits"))
-    _deliver(stored.read(), output)
+    if compact:
+        stored.compact()
+    _deliver(stored.get(row_keys) if row_keys else stored.read(), output)
+
+
+@command
+def export_cells(
+    spark: SparkSession, *, cells: str, mapping: str, output: str, hour_label: str | None = None
+) -> None:
+    """Export a wide-column table as a typed table, with the cells that do not fit beside it."""
+    columns = [CellColumn(**column) for column in json.loads(read_bytes(spark, mapping))]
+    layout = RowLayout(columns, {"key_hour": hour_in_key(hour_label)} if hour_label else {})
+    cell_export.export_cells(_read(spark, cells, "wide_cells"), output, layout)
 
 
 @command
@@ -237,6 +322,25 @@ def api_snapshot(spark: SparkSession, *, docs: str, snapshot: str) -> None:
     load_snapshot(_read(spark, docs, "api_docs"), snapshot).groupBy("outcome").count().show()
 
 
+@command
+def audit(
+    spark: SparkSession,
+    *,
+    docs: str,
+    table: str,
+    run_id: str,
+    org: str,
+    team: str,
+    admin_team: str | None = None,
+    up_to_seq: int | None = None,
+    output: str | None = None,
+) -> None:
+    """Run all audits on raw API documents, and merge the findings into a stored list."""
+    snapshot = snapshot_as_of(_read(spark, docs, "api_docs"), up_to_seq)
+    policy = AuditPolicy(org, team, admin_team)
+    _deliver(AuditRegister(spark, table).audit(snapshot, policy, run_id), output)
+
+
 @command
 def open_groups(
     spark: SparkSession,
@@ -340,6 +444,19 @@ def copy_tree(spark: SparkSession, *, source: str, target: str, check_only: bool
     return 0 if check.intact else 1
 
 
+@command
+def sync_tree(
+    spark: SparkSession,
+    *,
+    source: str,
+    archive: str,
+    dry_run: bool = False,
+    output: str | None = None,
+) -> None:
+    """Copy the files that an archive lacks or holds damaged, and prove each by its checksum."""
+    _deliver(tree_copy.sync_tree(spark, source, archive, dry_run), output)
+
+
 @command
 def stream(
     spark: SparkSession,

@@ -2,11 +2,13 @@
 
 OPTION_HELP = {
     "admin_team": "the team that keeps its admin rights; without it, none are lowered",
+    "archive": "the folder of the archive",
     "as_of": "the clock, in ISO format and UTC unless it names a zone; by default now",
     "catalog": "the table of listed metrics",
     "cells": "the table of cells",
     "check_only": "compare the trees without copying",
     "cidr": "the IPv4 range that makes a group open",
+    "compact": "fold the pending edits into the base of the table",
     "contains": "keep only the requests that have this text, in exact case",
     "data_dir": "the folder of datasets",
     "day": "a source row's date: a SQL expression, or three columns as YEAR,MONTH,DAY",
@@ -16,13 +18,17 @@ OPTION_HELP = {
     "delete_pattern": "a Java regular expression for the row keys to delete",
     "delete_suspects": "delete the suspect rows too",
     "docs": "the table of raw API documents",
+    "dry_run": "show the plan and change nothing",
     "edits": "the table of puts and deletes",
     "end": "the last day, inclusive",
     "every": 'the time between batches, like "1 minute"; without it, stop when caught up',
     "exclude": "buckets to leave out, even if they are included",
     "expected_pattern": "a Java regular expression; row keys that lack it are suspect",
+    "faults_path": "where to append the files that cannot be read, instead of failing",
+    "feeds": "the trees or files to audit, each as lb=PATH or cdn=PATH",
     "glob": "read the files whose name fits this pattern",
     "headers": "the headers to keep, in exact case; by default all",
+    "hour_label": "export only the rows whose key ends in this text and an hour of ten digits",
     "ignore_case": "group text regardless of case and trailing spaces",
     "inbox": "the folder in which files arrive",
     "include": "the buckets to report on; by default all",
@@ -31,6 +37,7 @@ OPTION_HELP = {
     "key_id": "look up this access key only",
     "kind": "summary, details or full",
     "late_limit": 'ignore rows that are later than this, like "3 days", to bound the state',
+    "mapping": "a JSON list of columns: name, family, qualifier, and perhaps data_type and pattern",
     "name": "the name of the query",
     "namespace": "the namespace to scan",
     "new_topic": "a topic to add to the selected repositories",
@@ -38,6 +45,7 @@ OPTION_HELP = {
     "org": "the organisation",
     "output": "where to write the result",
     "overwrite": "replace an existing report",
+    "page_size": "the entries in one page of a listing",
     "partition_col": "the date column by which the table is partitioned",
     "percent": "the share of the keys to scan",
     "permission": "pull, push or admin",
@@ -46,8 +54,13 @@ OPTION_HELP = {
     "region": "check this region only",
     "rejected_path": "where to append the lines that cannot be parsed",
     "report_path": "where to write the CSV report",
+    "retention_days": "archive the days that lie more than this many back",
     "roots": "the folders to list, each as one bucket",
+    "row_keys": "read only these rows",
+    "rules": "the table of bucket_name, key_prefix, min_age_days and target_class",
+    "run_id": "the name of this run; one that was merged before changes nothing",
     "set_name": "the set to scan",
+    "small_file_bytes": "merge the files of a day that are smaller than this",
     "snapshot": "the folder of the typed API snapshot",
     "source": "what to read from",
     "sources": "log files, folders, globs or name prefixes",
@@ -62,4 +75,5 @@ OPTION_HELP = {
     "threshold_s": "expire the records that have fewer seconds left than this",
     "topic": "the topic that selects the repositories",
     "traces": "the table of HTTP traces",
+    "up_to_seq": "use only the documents that were fetched up to this doc_seq",
 }

@@ -1,11 +1,11 @@
-"""Playbacks, billing bandwidth and origin use, from parsed CDN lines."""
+"""Playbacks, billing bandwidth, cache efficiency and origin use, from parsed CDN lines."""
 
 import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opslens.functions.basics import or_else
+from opslens.functions.basics import or_else, sum_where
 from opslens.functions.text import before
 from opslens.functions.times import DAY, MINUTE, slot_number, slot_start, utc_date
 from opslens.operators.cdn_reports import usage_by
@@ -101,3 +101,24 @@ def cdn_origin_usage(requests: DataFrame, objects: DataFrame, origin_bucket: str
     )
     titles = stored.join(served, "title", "full").fillna(0)
     return titles.select(*stored.columns, "requests", "served_bytes", verdict.alias("verdict"))
+
+
+def cache_efficiency(requests: DataFrame) -> DataFrame:
+    """Hits, misses and their bytes per day and title, among the real requests that were served.
+
+    A line whose cache result is neither ``HIT`` nor ``MISS`` is ``unmarked``, and has no part in
+    the ``hit_ratio``. That is null where no line is marked.
+    """
+    is_hit, is_miss = (F.col("cache_result") == word for word in ("HIT", "MISS"))
+    return (
+        with_valid_time(drop_probe_traffic(requests, ok_only=True))
+        .groupBy(utc_date("requested_at").alias("log_date"), "title")
+        .agg(
+            F.count_if(is_hit).alias("hits"),
+            F.count_if(is_miss).alias("misses"),
+            F.count_if(~is_hit & ~is_miss).alias("unmarked"),
+            sum_where(is_hit, "bytes_sent").alias("hit_bytes"),
+            sum_where(is_miss, "bytes_sent").alias("miss_bytes"),
+        )
+        .withColumn("hit_ratio", F.try_divide("hits", F.col("hits") + F.col("misses")))
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opslens.functions.basics import once
-from opslens.functions.text import before, digits_or_zero, last_quoted
+from opslens.functions.text import after_last, before, digits_or_zero, last_quoted
 from opslens.functions.times import log_time_parts, parse_instant
 from opslens.operators.screening import accepted, with_verdict
 from opslens.schemas import CDN_LOG
@@ -41,18 +41,22 @@ _ORDINARY = (
 _WORD_OF = {"client": 3, "path": 9, "status": 11, "bytes": 12}
 
 # Each step finds the last place of one mark in the first row and moves what it captures to rows
-# of their own. Six rows come out only if every step matched.
+# of their own. Seven rows come out only if every step matched.
 _STEPS = (
-    (rf'(.*)"{_GAP}"([^"]*)".*', "$1\n$2"),
+    (rf'(.*)"{_GAP}"([^"]*)"(.*)', "$1\n$2\n$3"),
     (rf'(.*){_GAP}{_PROTOCOL}{_GAP}(\d{{3}})?{_GAP}({_BYTES}){_GAP}".*', "$1\n$2\n$3"),
     (rf"(.*)([_/](?:{_BITRATE}))", "$1\n$2"),
     (rf'{_OPENING}[^\[\n]*\[.*\]{_GAP}"\w+{_GAP}({_VERSION}.+)\n', "$1\n$2\n$3"),
 )
-_ROWS = ("time", "client", "path", "status", "bytes", "agent")
+_ROWS = ("time", "client", "path", "status", "bytes", "agent", "trailer")
 
 
 def cdn_screen(lines: DataFrame) -> DataFrame:
-    """Screen lines and add their fields. ``requested_at`` is null without a valid time."""
+    """Screen lines and add their fields.
+
+    ``requested_at`` is null without a valid time. ``cache_result`` is the first word after the
+    agent, or empty.
+    """
     line, words, rows = F.col("line"), F.col("words"), F.col("rows")
     is_ordinary = ~line.contains("\t") & line.rlike(_ORDINARY)
     split = lines.withColumn("words", once(F.when(is_ordinary, F.split(line, " ", 14))))
@@ -63,7 +67,7 @@ def cdn_screen(lines: DataFrame) -> DataFrame:
         return F.when(words.isNull(), F.get(rows, _ROWS.index(name))).otherwise(word)
 
     time = field("time", F.substr(words[0], F.instr(words[0], ">") + 1))
-    path, agent = field("path"), field("agent", last_quoted(line))
+    path, trailer = field("path"), field("trailer", after_last(line, '"'))
     below_root = F.substr(path, F.lit(2))
     named = taken_apart.withColumns(
         {
@@ -74,10 +78,12 @@ def cdn_screen(lines: DataFrame) -> DataFrame:
             "bitrate": F.regexp_extract(path, rf"(?s)^.*[_/]({_BITRATE})", 1),
             "status": field("status"),
             "bytes_sent": digits_or_zero(field("bytes")),
-            "user_agent": agent,
+            "user_agent": field("agent", last_quoted(line)),
+            "cache_result": F.regexp_extract(trailer, r"[^ \t]+", 0),
         }
     )
-    return with_verdict(named, agent.isNotNull(), F.lit("malformed")).drop("words", "rows")
+    is_well_formed = words.isNotNull() | F.get(rows, len(_ROWS) - 1).isNotNull()
+    return with_verdict(named, is_well_formed, F.lit("malformed")).drop("words", "rows")
 
 
 def cdn_requests(lines: DataFrame) -> DataFrame:

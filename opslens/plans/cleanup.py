@@ -2,12 +2,14 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opslens.operators import keyvalue
+from opslens.operators import keyvalue, lifecycle
 from opslens.operators.cells import PurgeRule, classify_row_keys, purge_rows
+from opslens.sinks.reports import require_writable
 from opslens.sinks.tables import store
 
 logger = logging.getLogger(__name__)
@@ -31,6 +33,15 @@ class Purge:
     deleted_rows: int
 
 
+@dataclass(frozen=True)
+class Ageing:
+    """A lifecycle plan, the listing after it, and its files and bytes per bucket and target."""
+
+    plan: DataFrame
+    objects: DataFrame
+    totals: DataFrame
+
+
 def expire_early(
     records: DataFrame,
     path: str,
@@ -54,3 +65,11 @@ def purge(cells: DataFrame, folder: str, rule: PurgeRule) -> Purge:
     deleted_rows = keys.where("deleted").count()
     logger.info("%d rows deleted", deleted_rows)
     return Purge(remaining, store(suspects, f"{folder}/suspects"), deleted_rows)
+
+
+def age_objects(objects: DataFrame, rules: DataFrame, folder: str, as_of: datetime) -> Ageing:
+    """Write the ``plan`` of age rules, the next ``objects`` and the ``totals`` to a new folder."""
+    require_writable(objects.sparkSession, folder, "error")
+    plan = store(lifecycle.lifecycle_plan(objects, rules, as_of), f"{folder}/plan")
+    aged = store(lifecycle.apply_lifecycle(objects, plan), f"{folder}/objects")
+    return Ageing(plan, aged, store(lifecycle.lifecycle_totals(plan), f"{folder}/totals"))

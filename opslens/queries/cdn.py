@@ -203,3 +203,20 @@ CDN_ORIGIN_USAGE_SQL = f"""
         FROM {CDN_REQUESTS} WHERE {_IS_SERVED} GROUP BY ALL
     ) AS sent USING (title)
 """
+
+
+def cdn_cache_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cache hit ratio per day and title, and the bytes that misses pulled from the origin."""
+    return cdn_insights.cache_efficiency(read_cdn_requests(spark, data_dir))
+
+
+CDN_CACHE_EFFICIENCY_SQL = f"""
+    SELECT requested_at::DATE AS log_date, title,
+        count(*) FILTER (cache_result = 'HIT') AS hits,
+        count(*) FILTER (cache_result = 'MISS') AS misses, count(*) - hits - misses AS unmarked,
+        sum(if(cache_result = 'HIT', bytes_sent, 0))::BIGINT AS hit_bytes,
+        sum(if(cache_result = 'MISS', bytes_sent, 0))::BIGINT AS miss_bytes,
+        hits / nullif(hits + misses, 0) AS hit_ratio
+    FROM {CDN_REQUESTS} WHERE {IS_REAL} AND status = '200' AND requested_at IS NOT NULL
+    GROUP BY log_date, title
+"""

@@ -109,20 +109,21 @@ def read_cdn_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 CDN_PATTERN = (
     r"^<\d+>([^ ]*)[ \t][^ \t]+[ \t]s3//[\w|-]+\[\d+\]:[ \t]([-.\d]*)[ \t].*\[.*\][ \t]"
     r'"\w+[ \t]/([\w|]+)/(.+[_/](\d+x\d+|index|subtitles).*)[ \t]HTTP/[\d.]+"[ \t]'
-    r'(\d{3})?[ \t](\d+|"-*")[ \t]".*"[ \t]"([^"]*)"'
+    r'(\d{3})?[ \t](\d+|"-*")[ \t]".*"[ \t]"([^"]*)"[ \t]*([^ \t]*)'
 )
 
 CDN_REQUESTS = rf"""(
-    SELECT
+    SELECT source_file,
         CASE WHEN regexp_full_match(f.time, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?Z')
             THEN try_cast(f.time AS TIMESTAMP) END AS requested_at,
         f.client AS client_ip, f.version AS hls_version,
         f.version || '/' || split_part(f.rest, '/', 1) AS title, f.bitrate AS bitrate,
         f.status AS status, coalesce(try_cast(f.bytes AS BIGINT), 0) AS bytes_sent,
-        f.agent AS user_agent
+        f.agent AS user_agent, f.cache AS cache_result
     FROM (
-        SELECT regexp_extract(line, '{CDN_PATTERN}',
-            ['time', 'client', 'version', 'rest', 'bitrate', 'status', 'bytes', 'agent']) AS f
+        SELECT source_file, regexp_extract(line, '{CDN_PATTERN}',
+            ['time', 'client', 'version', 'rest', 'bitrate', 'status', 'bytes', 'agent', 'cache']
+        ) AS f
         FROM cdn_lines WHERE regexp_matches(line, '{CDN_PATTERN}')
     )
 )"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opslens.operators import lb_forecast, lb_reports, lb_routes, lb_scanners, traffic
+from opslens.operators import lb_failures, lb_forecast, lb_reports, lb_routes, lb_scanners, traffic
 from opslens.operators.lb_clients import approx_distinct_clients
 from opslens.plans.lb_analyzer import lb_report
 from opslens.queries.inputs import IS_REAL, read_lb_log, with_lb_keys
@@ -238,3 +238,36 @@ def lb_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def lb_scanner_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for every client of how much it behaves like the known scanners."""
     return lb_scanners.scanner_scores(read_lb_log(spark, data_dir))
+
+
+def lb_failure_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The broadest combinations of hour, domain, path, client and agent that fail far too often."""
+    return lb_failures.failure_drivers(read_lb_log(spark, data_dir))
+
+
+_ATTRIBUTES = ["clock_hour", "domain_name", "uri_path", "source_ip", "short_agent"]
+
+LB_FAILURE_DRIVERS_SQL = f"""
+    WITH segments AS (
+        SELECT {", ".join(_ATTRIBUTES)}, grouping({", ".join(_ATTRIBUTES)}) AS choice,
+            count(*) AS requests, count(*) FILTER (lb_status LIKE '5%') AS failed,
+            max(requests) OVER () AS all_requests, max(failed) OVER () AS all_failed
+        FROM (
+            SELECT *,
+                printf('%04d-%02d-%02d %02d', log_year, log_month, log_day, log_hour) AS clock_hour
+            FROM {_LOG} WHERE {IS_REAL} AND log_year <> 1
+        )
+        GROUP BY CUBE ({", ".join(_ATTRIBUTES)})
+    ), suspects AS (
+        FROM segments WHERE failed >= 3 AND 1000 * failed >= all_failed
+            AND failed::HUGEINT * all_requests >= 5 * requests::HUGEINT * all_failed
+    )
+    SELECT concat_ws(',', {", ".join(f"if({a} IS NULL, NULL, '{a}')" for a in _ATTRIBUTES)})
+            AS segment_by,
+        {", ".join(f"coalesce({name}, '') AS {name}" for name in _ATTRIBUTES)},
+        requests, failed, failed / requests / (all_failed / all_requests) AS lift
+    FROM suspects own WHERE NOT EXISTS (
+        FROM suspects wider WHERE wider.choice <> own.choice
+            AND {" AND ".join(f"(wider.{a} IS NULL OR wider.{a} = own.{a})" for a in _ATTRIBUTES)}
+    )
+"""

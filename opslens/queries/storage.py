@@ -4,15 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opslens.functions.bands import AGE_BANDS, SIZE_BANDS
 from opslens.functions.times import months_before
-from opslens.operators import inventory, storage_insights
+from opslens.operators import inventory, lifecycle, storage_insights
+from opslens.plans.cleanup import age_objects
 from opslens.plans.inventory_report import InventoryReport, object_report
-from opslens.queries.inputs import SNAPSHOT_TIME, items, read_items
+from opslens.queries.inputs import SNAPSHOT_SECONDS, SNAPSHOT_TIME, items, read_items
 from opslens.sources.datasets import read_dataset
 from opslens.workspace import new_folder
 
 EXCLUDED_BUCKET = "scratch-space"
 REPLICATED_BUCKET, REPLICA_BUCKET = "media-archive", "media-archive-copy"
 
+LIFECYCLE_RULES = """
+    SELECT * FROM (VALUES
+        (NULL, '', 90, 'STANDARD_IA'),
+        ('media-archive', '', 365, 'GLACIER'),
+        ('video-origin', 'v3/', 180, 'GLACIER'),
+        ('access-logs', 'lb-', 365, 'DELETE')
+    ) AS rules(bucket_name, key_prefix, min_age_days, target_class)
+"""
+
 
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "object_listing")
@@ -303,3 +313,23 @@ OBJECT_GROWTH_TREND_SQL = f"""
     )
     GROUP BY ALL
 """
+
+
+def object_lifecycle_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the plan of the files that age rules move to colder storage or delete."""
+    rules, folder = spark.sql(LIFECYCLE_RULES), new_folder(spark, "lifecycle")
+    return age_objects(_objects(spark, data_dir), rules, folder, SNAPSHOT_TIME).plan
+
+
+OBJECT_LIFECYCLE_PLAN_SQL = f"""
+    SELECT f.bucket_name, object_key, size_bytes, storage_class AS old_class,
+        arg_max(target_class, coldness) AS target_class
+    FROM {_FILES} f JOIN (
+        SELECT *, list_position({list(lifecycle.TARGETS)}, target_class) AS coldness
+        FROM ({LIFECYCLE_RULES})
+    ) r ON coalesce(r.bucket_name = f.bucket_name, true) AND starts_with(object_key, key_prefix)
+        AND epoch_us(last_modified) <= ({SNAPSHOT_SECONDS} - 86400::BIGINT * min_age_days) * 1000000
+    GROUP BY ALL
+    HAVING max(coldness) = 5
+        OR max(coldness) > list_position({list(lifecycle.TARGETS)}, any_value(storage_class))
+"""

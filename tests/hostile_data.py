@@ -34,6 +34,7 @@ FILE_NAMES = [
     "store/2024-03-20",
     "store/_d/.2024-03-16",
 ]
+CACHE_NOTES = ["", " HIT", "HIT", "\tMISS\tx", "  MISS ttl=60", " hit", " HIT,", " x HIT", " "]
 DAYS = [(1, 1, 1), (1, 3, 7), (2024, 2, 29), (2024, 3, 9), (2024, 3, 22), (2024, 3, 24)]
 
 
@@ -92,7 +93,7 @@ class _Draw(random.Random):
             yield *time, self.one(*ADDRESSES), *request, self.one(*AGENTS), *statuses
 
     def cdn_lines(self):
-        for _ in range(600):
+        for number in range(600):
             yield self.delivered(
                 cdn_line(
                     time=self.one(*[self.moment()] * 9, ""),
@@ -102,6 +103,7 @@ class _Draw(random.Random):
                     size=self.one('"-"', 0, 7, 2**40, 2**63),
                     agent=self.one(*AGENTS),
                 )
+                + CACHE_NOTES[number % len(CACHE_NOTES)]
             )
 
     def capture_lines(self):

@@ -81,11 +81,12 @@ def test_agrees_with_the_plain_grammar_on_mangled_lines(spark):
     expected = []
     for place, line in enumerate(lines):
         if match := re.match(CDN_PATTERN, line, re.ASCII):
-            _, client, version, rest, bitrate, status, size, agent = match.groups("")
+            _, client, version, rest, bitrate, status, size, *last = match.groups("")
             title = f"{version}/{rest.split('/')[0]}"
             size = int(size) if size.isdigit() else 0
-            expected.append((place, client, version, title, bitrate, status, size, agent))
+            expected.append((place, client, version, title, bitrate, status, size, *last))
     columns = ("client_ip", "hls_version", "title", "bitrate", "status", "bytes_sent", "user_agent")
+    columns += ("cache_result",)
     assert 2_000 < len(expected) < 5_000
     assert rows(cdn_requests(lines_frame(spark, lines)), "place", *columns) == expected
 

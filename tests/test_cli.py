@@ -60,6 +60,30 @@ def test_storage_commands(run, tmp_path):
     assert run("copy-tree --source {tmp}/root --target {tmp}/copy --check-only") == 1
 
 
+def test_upkeep_commands(spark, run, tmp_path):
+    write_log(tmp_path / "lb/a.log", lb_line())
+    run("lb-logs --sources {tmp}/lb --table {tmp}/table")
+    upkeep = "maintain-logs --table {tmp}/table --archive {tmp}/old --retention-days 30"
+    run(f"{upkeep} --dry-run")
+    assert not list(tmp_path.glob("old/*"))
+    run(upkeep)
+    assert spark.read.parquet(f"{tmp_path}/old").count() == 1
+    run("sync-tree --source {tmp}/lb --archive {tmp}/copy")
+    assert run("inbox-audit --feeds lb={tmp}/copy") == 0
+    assert run("inbox-audit --feeds cdn={tmp}/copy") == 1
+    run("refresh-inventory --roots {tmp}/copy --table {tmp}/inventory --output {tmp}/changes")
+    assert rows(spark.read.parquet(f"{tmp_path}/changes"), "change_kind") == [("added",)]
+
+
+def test_commands_with_files_of_rules(run, tmp_path):
+    write_log(tmp_path / "rules.json", '{"min_age_days": 1, "target_class": "GLACIER"}')
+    write_log(tmp_path / "map.json", '[{"name": "state", "family": "d", "qualifier": "state"}]')
+    objects, cells = "{data}/object_listing.parquet", "{data}/wide_cells.parquet"
+    run(f"age-objects --objects {objects} --rules {{tmp}}/rules.json --output {{tmp}}/aged")
+    run(f"export-cells --cells {cells} --mapping {{tmp}}/map.json --output {{tmp}}/typed")
+    assert list(tmp_path.glob("aged/plan/part-*")) and list(tmp_path.glob("typed/*/rows/part-*"))
+
+
 def test_audit_commands(spark, run, tmp_path):
     run("api-snapshot --docs {data}/api_docs.parquet --snapshot {tmp}/snapshot")
     commands = {
@@ -87,9 +111,11 @@ def test_audit_commands(spark, run, tmp_path):
         " --namespace default --set-name test",
         "purge-rows --cells {data}/wide_cells.parquet --output {tmp}/out --delete-pattern =201",
         "cell-table --table {tmp}/cells --cells {data}/wide_cells.parquet"
-        " --edits {data}/cell_edits.parquet --output {tmp}/out",
+        " --edits {data}/cell_edits.parquet --compact --output {tmp}/out",
         "backfill --source {data}/lb_log.parquet --table {tmp}/out --partition-col logdate"
         " --day 'make_date(log_year, log_month, log_day)' --start 2024-03-01 --end 2024-03-09",
+        "audit --docs {data}/api_docs.parquet --table {tmp}/findings --run-id 1 --org larkspur"
+        " --team platform --output {tmp}/out",
         "query --name lb_top_ips --data-dir {data} --output {tmp}/out",
     ],
     ids=lambda line: line.split()[0],
