@@ -19,8 +19,11 @@ from opslens.workspace import materialize
 PRIOR_REQUESTS = 2
 PRIOR_VISITORS = 5
 
-# The model must win by this many standard errors.
-CONVINCING_ERRORS = 3
+# The model must win by this many standard errors, which chance gives once in a hundred times.
+CONVINCING_ERRORS = 2.33
+
+# The quarters of the addresses that are trained on. Quarter 0 is held out.
+_FOLDS = (1, 2, 3)
 
 # Scores are ranked in this many steps, which bounds what is collected.
 _SCORE_LEVELS = 10_000
@@ -34,21 +37,20 @@ def scanner_scores(log: DataFrame) -> DataFrame:
 
     A quarter of the addresses is ``held_out`` of training, to measure the model on. The model is
     a logistic regression on statuses, methods, hours and the risk of the paths visited; agents
-    give only the label. It must earn its place: unless it also ranks a third of the training
-    addresses, on which it was not fitted, better than their share of 404s does, and by more than
-    chance explains, that share is the score. If training lacks scanners or other clients, every
-    score is 0.
+    give only the label. It must earn its place in a threefold cross-validation: unless it ranks the
+    training addresses better than their share of 404s does, and by more than chance explains, that
+    share is the score. If training lacks scanners or other clients, every score is 0.
     """
     clients = materialize(_client_behaviour(log))
     training = clients.where(~F.col("held_out"))
-    is_validation = md5_number("source_ip", 1) < 8
-    kinds = training.select("is_scanner", is_validation).distinct().collect()
+    fold = F.floor(md5_number("source_ip", 1) / 4).cast("int")
+    kinds = training.select("is_scanner", fold).distinct().collect()
     score = _not_found_share() if len({label for label, _ in kinds}) == 2 else F.lit(0.0)
-    if len(kinds) == 4:
-        learned = _fit(training.where(~is_validation))
-        gain, error = _gain_in_area(training.where(is_validation), learned, score)
+    if len(kinds) == 2 * len(_FOLDS):
+        models = [_fit(training.where(fold != number)) for number in _FOLDS]
+        gain, error = _gain_in_area(training, F.element_at(F.array(*models), fold), score)
         if gain > CONVINCING_ERRORS * error:
-            score = learned
+            score = sum(models) / len(models)
     return clients.select("source_ip", "is_scanner", "held_out", score.alias("score"))
 
 
