@@ -59,6 +59,16 @@ def starts_run(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def common_prefixes(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many first values each of some adjacent runs shares with the next one."""
+    lengths = np.diff(offsets)
+    shorter = np.minimum(lengths[:-1], lengths[1:])
+    own, ends = ranges(offsets[:-2], shorter), offsets_of(shorter)
+    unequal = np.flatnonzero(values[own] != values[own + np.repeat(lengths[:-1], shorter)])
+    firsts = np.append(unequal, ends[-1])[np.searchsorted(unequal, ends[:-1])]
+    return np.minimum(firsts - ends[:-1], shorter)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings or binaries end to end, and their offsets, without a copy."""
     _, offsets, content = values.buffers()

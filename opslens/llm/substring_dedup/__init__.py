@@ -1,5 +1,5 @@
 """Removing repeated passages with suffix arrays built by prefix-free parsing.
 
-``parsing`` cuts texts into phrases, ``suffix_order`` sorts suffixes from the dictionary and the
-parse, and ``repeats`` is the Spark job around the two.
+``parsing`` cuts texts into phrases, ``dictionary`` ranks the distinct phrases and their suffixes,
+``suffix_order`` combines that with the order of the parse, and ``repeats`` is the Spark job.
 """

@@ -2,12 +2,10 @@
 
 A *trigger* is a window of bytes whose smallest rolling hash is its first or its last one. That
 depends on the window's content alone, and it never lets two triggers be further apart than a
-known gap. A *phrase* runs from the start of one trigger, or of the text, to the end of the next.
-The bytes before that closing trigger are its *head*. The phrases' suffixes that start in a head
-form a prefix-free set, since each holds a trigger at its end and nowhere inside.
-
-A phrase's *context* is the phrase and what follows it, as far as any string of the wanted length
-reaches that starts in the head.
+known gap. A *phrase* runs from the start of one trigger, or of the text, to the end of the next,
+or of the text. Its *head* is its length without one trigger. The suffixes of phrases that start
+before their closing trigger form a prefix-free set, since each holds a trigger at its end and
+nowhere inside.
 """
 
 from collections.abc import Iterator
@@ -17,13 +15,15 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from opslens.llm.arrays import Batches, flat_bytes, starts_run
+from opslens.llm.arrays import Batches, flat_bytes, mix, starts_run, text_blocks
 from opslens.llm.documents import ROW_KEY
 
 HASHED_BYTES = 8
 HASH_BASE = np.uint32(0x9E3779B1)
 SLICE_BYTES = 2**17
-PHRASES_PER_CHUNK = 2**19
+BLOCK_BYTES = 2**21
+ROWS_PER_BATCH = 2**15
+TRIGGERS_PER_CHUNK = 2**19
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,11 @@ class Geometry:
         """The length of a trigger."""
         return self.max_head + HASHED_BYTES
 
+    @property
+    def reach(self) -> int:
+        """How far a string that starts before a trigger can run on after it."""
+        return self.min_bytes - self.trigger_bytes - 1
+
 
 def find_triggers(content: np.ndarray, geometry: Geometry) -> np.ndarray:
     """Where the triggers in some bytes start."""
@@ -61,77 +66,73 @@ def find_triggers(content: np.ndarray, geometry: Geometry) -> np.ndarray:
     return np.flatnonzero((hashes[: len(least)] == least) | (hashes[geometry.max_head :] == least))
 
 
-def parse_texts(batches: Batches, geometry: Geometry) -> Batches:
-    """The phrases of keyed texts, each chunk of them compared among themselves already."""
+def list_triggers(batches: Batches, geometry: Geometry) -> Batches:
+    """Where each trigger of keyed texts is ``at``, its ``mark``, and whether it is known to recur.
+
+    The mark is a fingerprint of the trigger. Of its occurrences in one chunk of the input, only the
+    first keeps that, so however common a trigger is, few rows meet under one mark.
+    """
     chunk, size = [], 0
-    for batch in batches:
-        for phrases in _phrases(batch, geometry):
-            chunk.append(phrases)
-            size += len(phrases)
-            if size >= PHRASES_PER_CHUNK:
-                yield _compare_locally(pa.concat_batches(chunk))
+    for block in text_blocks(batches, BLOCK_BYTES):
+        content, offsets = flat_bytes(block["text"])
+        for places in _in_batches(_text_triggers(content, offsets, geometry)):
+            triggers = _slices(content, places, places + geometry.trigger_bytes)
+            marks = np.fromiter(map(xxh3_64_intdigest, triggers), np.uint64, len(places))
+            chunk.append(pa.record_batch(_located(block, offsets, places) | {"mark": marks}))
+            size += len(places)
+            if size >= TRIGGERS_PER_CHUNK:
+                yield _compare_marks(pa.concat_batches(chunk))
                 chunk, size = [], 0
     if size:
-        yield _compare_locally(pa.concat_batches(chunk))
-
-
-def _phrases(batch: pa.RecordBatch, geometry: Geometry) -> Iterator[pa.RecordBatch]:
-    """Each phrase's place, and fingerprints of its closing trigger and of its context."""
-    content, offsets = flat_bytes(batch["text"])
-    last_trigger = 0
-    for first in range(0, len(content), SLICE_BYTES):
-        reach = first + SLICE_BYTES + geometry.trigger_bytes - 1
-        found = np.append(last_trigger, first + find_triggers(content[first:reach], geometry))
-        triggers, last_trigger = found[1:], found[-1]
-        rows = np.searchsorted(offsets, triggers, "right") - 1
-        starts, ends = np.maximum(found[:-1], offsets[rows]), offsets[rows + 1]
-        fits = (starts < triggers) & (starts + geometry.min_bytes <= ends)
-        triggers, rows, starts, ends = triggers[fits], rows[fits], starts[fits], ends[fits]
-        context_ends = np.minimum(triggers - 1 + geometry.min_bytes, ends)
-        yield pa.record_batch(
-            {name: batch[name].take(rows) for name in ROW_KEY}
-            | {
-                "start": (starts - offsets[rows]).astype(np.int32),
-                "head": (triggers - starts).astype(np.int32),
-                "trigger": _fingerprints(content, triggers, triggers + geometry.trigger_bytes),
-                "context": _fingerprints(content, starts, context_ends),
-            }
-        )
-
-
-def _compare_locally(phrases: pa.RecordBatch) -> pa.RecordBatch:
-    """Add three flags, so that only one row per trigger has to meet those of other chunks.
-
-    ``repeated``: the whole context occurs again. ``contested``: the row stands for one of several
-    different contexts of its trigger. ``delegate``: the row speaks for its trigger. Adjacent rows
-    about which nothing is left to learn are merged.
-    """
-    triggers, contexts = phrases["trigger"].to_numpy(), phrases["context"].to_numpy()
-    order = np.lexsort((contexts, triggers))
-    new_trigger = starts_run(triggers[order])
-    new_context = new_trigger | starts_run(contexts[order])
-    trigger_no, context_no = np.cumsum(new_trigger), np.cumsum(new_context)
-    repeated, contested, delegate = np.empty((3, len(order)), bool)
-    repeated[order] = np.bincount(context_no)[context_no] > 1
-    contested[order] = new_context & (np.bincount(trigger_no[new_context])[trigger_no] > 1)
-    delegate[order] = new_trigger
-
-    starts, heads = phrases["start"].to_numpy(), phrases["head"].to_numpy()
-    settled = ~(contested | delegate)
-    continues = settled[1:] & settled[:-1] & (starts[1:] == starts[:-1] + heads[:-1])
-    firsts = np.flatnonzero(np.append(True, ~continues))
-    kept = phrases.take(firsts)
-    return pa.record_batch(
-        {name: kept[name] for name in kept.column_names}
-        | {
-            "head": np.add.reduceat(heads, firsts, dtype=np.int32),
-            "repeated": repeated[firsts],
-            "contested": contested[firsts],
-            "delegate": delegate[firsts],
-        }
-    )
-
-
-def _fingerprints(content: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    parts = map(content.data.__getitem__, map(slice, starts.tolist(), stops.tolist()))
-    return np.fromiter(map(xxh3_64_intdigest, parts), np.uint64, len(starts)).view(np.int64)
+        yield _compare_marks(pa.concat_batches(chunk))
+
+
+def cut_phrases(batches: Batches, geometry: Geometry) -> Batches:
+    """``copy, at, content`` of the phrases on either side of each text's listed ``triggers``."""
+    for block in text_blocks(batches, BLOCK_BYTES):
+        content, offsets = flat_bytes(block["text"])
+        bounds = np.union1d(_text_triggers(content, offsets, geometry), offsets)
+        listed = block["triggers"].flatten().to_numpy()
+        text_starts = np.repeat(offsets[:-1], block["triggers"].value_lengths())
+        following = np.searchsorted(bounds, text_starts + listed)
+        for numbers in _in_batches(np.union1d(following, following[listed > 0] - 1)):
+            starts = bounds[numbers]
+            rows = np.searchsorted(offsets, starts, "right") - 1
+            stops = np.minimum(bounds[numbers + 1] + geometry.trigger_bytes, offsets[rows + 1])
+            phrases = pa.array(map(bytes, _slices(content, starts, stops)), pa.binary())
+            columns = {"copy": block["copy"].take(rows), "content": phrases}
+            yield pa.record_batch(_located(block, offsets, starts) | columns)
+
+
+def _text_triggers(content: np.ndarray, offsets: np.ndarray, geometry: Geometry) -> np.ndarray:
+    """The triggers that lie within one of some adjacent texts."""
+    width = SLICE_BYTES + geometry.trigger_bytes - 1
+    cuts = range(0, len(content), SLICE_BYTES)
+    found = np.concatenate([at + find_triggers(content[at : at + width], geometry) for at in cuts])
+    text_ends = offsets[np.searchsorted(offsets, found, "right")]
+    return found[found + geometry.trigger_bytes <= text_ends]
+
+
+def _compare_marks(triggers: pa.RecordBatch) -> pa.RecordBatch:
+    marks = triggers["mark"].to_numpy().copy()
+    order = np.argsort(marks, kind="stable")
+    is_later = ~starts_run(marks[order])
+    recurs = np.empty(len(marks), bool)
+    recurs[order] = is_later | np.roll(is_later, -1)
+    marks[order[is_later]] ^= mix(order[is_later].view(np.uint64))
+    located = {name: triggers[name] for name in (*ROW_KEY, "at")}
+    return pa.record_batch(located | {"mark": marks.view(np.int64), "recurs": recurs})
+
+
+def _located(block: pa.RecordBatch, offsets: np.ndarray, places: np.ndarray) -> dict:
+    rows = np.searchsorted(offsets, places, "right") - 1
+    keys = {name: block[name].take(rows) for name in ROW_KEY}
+    return keys | {"at": (places - offsets[rows]).astype(np.int32)}
+
+
+def _in_batches(values: np.ndarray) -> Iterator[np.ndarray]:
+    return (values[at : at + ROWS_PER_BATCH] for at in range(0, len(values), ROWS_PER_BATCH))
+
+
+def _slices(content: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterator[memoryview]:
+    return map(content.data.__getitem__, map(slice, starts.tolist(), stops.tolist()))

@@ -1,37 +1,28 @@
 """Finding and removing every byte that lies in a long string which occurs more than once.
 
-The parse of the corpus is shuffled as fingerprints, about one row per fifty bytes. Most phrases
-are decided from that alone: one whose closing trigger occurs once starts no repeat, and one whose
-whole context occurs again repeats throughout. So long repeats and copies cost no sorting at all.
-What is left are the edges of repeats, where one trigger has different contexts. Only those are
-fetched as bytes and brought into suffix order.
-
-Two contexts count as equal if 128 bits of fingerprints are: their trigger's and their own.
+1. A first pass finds the triggers that occur more than once. A repeat can hold no others, so only
+   the phrases beside these are cut out. This step passes text over, and never removes any.
+2. The distinct phrases are stored as the dictionary, and ranked by their bytes.
+3. The parse spells each text in those ranks.
+4. The orders of the dictionary's and the parse's suffixes combine into that of the corpus. Every
+   removed span is what two neighbours in that order have in common.
+
+All sorts are by range, so a phrase or trigger of any frequency is spread over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opslens.functions.basics import once, or_else
+from opslens.functions.basics import or_else
 from opslens.functions.lists import with_value
 from opslens.llm.arrays import map_batches
-from opslens.llm.documents import (
-    ROW_KEY,
-    id_key,
-    keyed_rows,
-    shuffle_partitions,
-    staged_job,
-    text_hash,
-)
-from opslens.llm.substring_dedup.parsing import Geometry, parse_texts
+from opslens.llm.documents import ROW_KEY, id_key, keyed_rows, staged_job, text_hash
+from opslens.llm.substring_dedup.dictionary import ranked_dictionary, spelled_in_ranks
+from opslens.llm.substring_dedup.parsing import Geometry, cut_phrases, list_triggers
 from opslens.llm.substring_dedup.suffix_order import repeated_spans
-from opslens.operators.joins import lookup_join
 from opslens.workspace import materialize
 
-# A trigger is crowded if it has more contexts than an average task gets, within these bounds.
-CROWD_BOUNDS = 256, 2**15
-
-_KEY_SCHEMA = "id_key bigint, text_hash bigint"
+_PLACE = "id_key bigint, text_hash bigint, at int"
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
@@ -42,7 +33,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     lists the maximal runs as ``start, stop`` from 0, and ``kept`` is the remaining bytes.
 
     A null text is empty. A repeated row repeats its text, whatever its id; ids pass through, null
-    or not. An empty table gives no rows, and other columns are ignored.
+    or not. A very long text is parsed in slices, and costs a few times its size. An empty table
+    gives no rows, and other columns are ignored.
     """
     return _with_removed(docs, min_bytes).select(
         "row.doc_id",
@@ -63,97 +55,37 @@ def without_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
-    """``id_key, text_hash, spans`` of the texts with repeats. A span may pass the text's end."""
-    spark, geometry = docs.sparkSession, Geometry(min_bytes)
+    """``id_key, text_hash, spans`` of the texts with repeats."""
+    geometry = Geometry(min_bytes)
     texts = docs.where(F.octet_length("text") >= min_bytes).select(
         id_key(), text_hash(), F.col("text").cast("binary")
     )
-    with staged_job(spark) as scratch:
-        phrases, (n_contested,) = scratch.store_measuring(
-            _shared_phrases(texts, geometry), F.count_if("contested")
-        )
-        contested = phrases.where("contested")
-        fair_share = sorted([*CROWD_BOUNDS, n_contested // shuffle_partitions(spark)])[1]
-        crowded, (n_crowded,) = scratch.store_measuring(
-            contested.groupBy("trigger").count().where(F.col("count") > fair_share), F.count("*")
-        )
-        contexts = scratch.store(_contexts(contested, crowded, texts, min_bytes))
-
-        stop = (F.col("start") + F.col("head") - 1 + min_bytes).alias("stop")
-        spans = phrases.where("repeated").select(*ROW_KEY, "start", stop)
-        spans = spans.unionByName(_sorted_spans(contexts.where("NOT is_crowded"), geometry))
-        if n_crowded:
-            spans = spans.unionByName(_counted_spans(contexts.where("is_crowded"), min_bytes))
-        return materialize(_maximal_runs(spans))
-
-
-def _shared_phrases(texts: DataFrame, geometry: Geometry) -> DataFrame:
-    """The phrases that are ``repeated`` or ``contested`` in the whole corpus.
-
-    A trigger's window holds one delegate per chunk of the input at most, however common it is.
-    Every other row gets a lane of its own, in which its flags stay as they are.
-    """
-    schema = (
-        f"{_KEY_SCHEMA}, start int, head int, trigger bigint, context bigint,"
-        " repeated boolean, contested boolean, delegate boolean"
-    )
-    lane = F.when(~F.col("delegate"), F.xxhash64(*ROW_KEY, "start"))
-    by_context = Window.partitionBy("trigger", lane).orderBy("context")
-    everyone = by_context.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    as_before = F.lag("context").over(by_context).eqNullSafe(F.col("context"))
-    as_next = F.lead("context").over(by_context).eqNullSafe(F.col("context"))
-    varies = F.min("context").over(everyone) != F.max("context").over(everyone)
-    flagged = map_batches(texts, parse_texts, schema, geometry=geometry).select(
-        *ROW_KEY,
-        "start",
-        "head",
-        "trigger",
-        (F.col("repeated") | as_before | as_next).alias("repeated"),
-        ((F.max("contested").over(everyone) | varies) & ~as_before).alias("contested"),
-    )
-    return flagged.where("repeated OR contested")
+    with staged_job(docs.sparkSession) as scratch:
+        triggers = scratch.store(_recurring_triggers(texts, geometry))
+        phrases = scratch.store(_phrases_beside(triggers, texts, geometry))
+        dictionary = ranked_dictionary(phrases, scratch)
+        parse = scratch.store(spelled_in_ranks(phrases, dictionary, geometry))
+        scratch.release(triggers, phrases)
+        return materialize(_maximal_runs(repeated_spans(dictionary, parse, geometry, scratch)))
 
 
-def _contexts(
-    contested: DataFrame, crowded: DataFrame, texts: DataFrame, min_bytes: int
-) -> DataFrame:
-    """Contested phrases with the bytes of their context, as ``content``."""
-    phrase = F.struct("start", "head", "trigger", F.col("count").isNotNull().alias("is_crowded"))
-    wanted = (
-        lookup_join(contested, crowded, "trigger", "left")
+def _recurring_triggers(texts: DataFrame, geometry: Geometry) -> DataFrame:
+    schema = f"{_PLACE}, mark bigint, recurs boolean"
+    return (
+        map_batches(texts, list_triggers, schema, geometry=geometry)
+        .withColumn("sharing", F.count("*").over(Window.partitionBy("mark")))
+        .where(F.col("recurs") | (F.col("sharing") > 1))
         .groupBy(*ROW_KEY)
-        .agg(F.collect_set(phrase).alias("phrases"))
+        .agg(F.collect_set("at").alias("triggers"))
     )
 
-    def with_content(text: Column) -> Column:
-        return F.transform(
-            "phrases",
-            lambda one: one.withField(
-                "content", F.substring(text, one["start"] + 1, one["head"] - 1 + min_bytes)
-            ),
-        )
-
-    cut = with_value(F.col("text"), with_content)
-    return texts.join(wanted, ROW_KEY).select(*ROW_KEY, F.inline(cut))
-
-
-def _sorted_spans(contexts: DataFrame, geometry: Geometry) -> DataFrame:
-    by_trigger = contexts.repartition(shuffle_partitions(contexts.sparkSession), "trigger")
-    schema = f"{_KEY_SCHEMA}, start int, stop int"
-    ordered = by_trigger.sortWithinPartitions("trigger")
-    return map_batches(ordered, repeated_spans, schema, geometry=geometry)
-
-
-def _counted_spans(contexts: DataFrame, min_bytes: int) -> DataFrame:
-    """A crowded trigger's suffixes are too many for one task, so they are counted by digest."""
-    digest = F.unhex(F.md5(F.substring("content", F.col("shift") + 1, min_bytes)))
-    strings = contexts.withColumn(
-        "shift", F.explode(F.sequence(F.lit(0), F.length("content") - min_bytes))
-    ).select(*ROW_KEY, (F.col("start") + F.col("shift")).alias("start"), digest.alias("digest"))
-    recurring = strings.groupBy("digest").count().where(F.col("count") > 1)
-    return lookup_join(strings, recurring, "digest", "left_semi").select(
-        *ROW_KEY, "start", (F.col("start") + min_bytes).alias("stop")
-    )
+
+def _phrases_beside(triggers: DataFrame, texts: DataFrame, geometry: Geometry) -> DataFrame:
+    """Rows that agree in id and text share one result, for which two of them are enough."""
+    copy = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*ROW_KEY))
+    wanted = texts.join(triggers, ROW_KEY).withColumn("copy", copy).where(F.col("copy") <= 2)
+    schema = f"{_PLACE}, copy int, content binary"
+    return map_batches(wanted, cut_phrases, schema, geometry=geometry)
 
 
 def _maximal_runs(spans: DataFrame) -> DataFrame:
@@ -171,12 +103,10 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
 
 def _with_removed(docs: DataFrame, min_bytes: int) -> DataFrame:
     """Each ``row``, the ``content`` of its text, and the spans ``removed`` from it."""
-    size = F.octet_length("row.text")
-    clipped = F.transform("spans", lambda span: span.withField("stop", F.least(span["stop"], size)))
     return (
         keyed_rows(docs)
         .join(find_repeats(docs, min_bytes), ROW_KEY, "left")
-        .select("row", once(F.coalesce(clipped, F.array())).alias("removed"))
+        .select("row", F.coalesce("spans", F.array()).alias("removed"))
         .withColumn("content", or_else("row.text", "").cast("binary"))
     )
 

@@ -1,101 +1,170 @@
-"""The order of the corpus's suffixes, from the suffix arrays of the dictionary and of the parse.
+"""The order of the corpus's suffixes, from the orders of the dictionary and of the parse.
 
 A suffix of the corpus is the rest of a phrase, followed by a suffix of the parse. The rests of
-phrases are prefix-free, so their rank in the dictionary decides the order, and the rank of the
-parse suffix breaks ties. Equal rests end in the same trigger, which makes the phrases of each
-trigger an independent problem. Suffixes are compared no deeper than the wanted length.
-"""
+phrases are prefix-free, so each has a block of the suffix array to itself, and within it the order
+is that of the parse's suffixes as sequences of ranks. These are compared no deeper than a string
+of the wanted length reaches. No such string spans two blocks, so the order among blocks is free.
 
-from collections.abc import Iterator
+A suffix shares the most with one of its two neighbours. They are compared rank by rank, and only
+the first two phrases that differ are fetched from the dictionary and compared as bytes.
+"""
 
 import numpy as np
 import pyarrow as pa
-
-from opslens.llm.arrays import Batches, flat_bytes, row_blocks, starts_run
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from opslens.llm.arrays import (
+    Batches,
+    common_prefixes,
+    list_array,
+    map_batches,
+    offsets_of,
+    ranges,
+    starts_run,
+)
 from opslens.llm.documents import ROW_KEY
+from opslens.llm.substring_dedup.dictionary import suffix_blocks
 from opslens.llm.substring_dedup.parsing import Geometry
-
-CONTEXTS_PER_SORT = 4096
-
-
-def repeated_spans(batches: Batches, geometry: Geometry) -> Batches:
-    """From contexts sorted by trigger, the ``start, stop`` of what repeats in each of them."""
-    for phrases in _whole_triggers(batches):
-        heads = phrases["head"].to_numpy()
-        nearest, farthest = np.zeros((2, len(phrases)), np.int32)
-        for back, order, agree in corpus_order(phrases["content"], heads, geometry):
-            repeats = np.concatenate([order[:-1][agree], order[1:][agree]])
-            nearest[repeats[nearest[repeats] == 0]] = farthest[repeats] = back
-        triggers = phrases["start"].to_numpy() + heads
-        # Strings that start in one head overlap, so together they cover a single span.
-        spans = {"start": triggers - farthest, "stop": triggers - nearest + geometry.min_bytes}
-        yield pa.record_batch({name: phrases[name] for name in ROW_KEY} | spans).filter(nearest > 0)
-
-
-def corpus_order(
-    contexts: pa.Array, heads: np.ndarray, geometry: Geometry
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The suffix array, in one section for each distance ``back`` from the closing trigger.
-
-    Yields that distance, the contexts in the order of their suffixes that start there, and
-    whether each suffix agrees with the next one in its first ``min_bytes`` bytes.
+from opslens.operators.joins import lookup_join
+from opslens.workspace import Scratch
+
+# The place in the corpus comes last, so that even equal suffixes can be split between ranges.
+_ORDER = ["block", "back", "ranks", *ROW_KEY, "at"]
+
+_TEXT = dict.fromkeys(ROW_KEY, pa.int64())
+_ONWARD = {"ranks": pa.list_(pa.int64()), "heads": pa.list_(pa.int32())}
+_FROM_TRIGGER = _TEXT | {"at": pa.int32(), "extent": pa.int32()} | _ONWARD
+_PARSE_SUFFIX = pa.schema(_FROM_TRIGGER | {"rank": pa.int64()})
+_SUFFIX = _FROM_TRIGGER | {"block": pa.int64(), "back": pa.int32()}
+_MATCH = _TEXT | {"start": pa.int32(), "stop": pa.int32(), "own": pa.int64(), "other": pa.int64()}
+_COMPARED = pa.schema(_MATCH | {"border": pa.struct(_SUFFIX)})
+
+
+def repeated_spans(
+    dictionary: DataFrame, parse: DataFrame, geometry: Geometry, scratch: Scratch
+) -> DataFrame:
+    """``start, stop`` of what suffixes share with a neighbour, wherever that is long enough."""
+
+    def compare(suffixes: DataFrame) -> DataFrame:
+        schema = from_arrow_schema(_COMPARED).toDDL()
+        compared = map_batches(suffixes.select(*_SUFFIX), _compare_range, schema, geometry=geometry)
+        return scratch.store(compared)
+
+    within = compare(corpus_order(suffix_blocks(dictionary, geometry, scratch), parse, geometry))
+    # Two rows of each range meet once more, which compares the neighbours across all borders.
+    borders = within.dropna(subset="border").select("border.*")
+    across = compare(borders.repartition(1).sortWithinPartitions(*_ORDER))
+    matches = within.unionByName(across).drop("border")
+
+    unfinished = matches.where(F.col("own").isNotNull())
+    for side in ("own", "other"):
+        tails = dictionary.select("rank", F.substr("content", F.lit(geometry.trigger_bytes + 1)))
+        unfinished = lookup_join(unfinished, tails.toDF(side, f"{side}_tail"), side)
+    further = _common_prefix("own_tail", "other_tail", geometry.max_head)
+    finished = unfinished.withColumn("stop", F.col("stop") + further).select(*matches.columns)
+    spans = matches.where(F.col("own").isNull()).unionByName(finished).drop("own", "other")
+    return spans.where(F.col("stop") - F.col("start") >= geometry.min_bytes)
+
+
+def corpus_order(blocks: DataFrame, parse: DataFrame, geometry: Geometry) -> DataFrame:
+    """The suffixes that start ``back`` bytes before the trigger ``at``, block by block.
+
+    ``ranks`` and ``heads`` are those of the phrases from that trigger on. Where the parse runs in a
+    short cycle, as in a line of dashes, one suffix stands for those of the next ``extent`` bytes.
     """
-    content, offsets = flat_bytes(contexts)
-    tails = np.diff(offsets) - heads
-    from_trigger = np.arange(-geometry.max_head, geometry.min_bytes - 1)
-    aligned = np.zeros((len(heads), len(from_trigger)), np.uint8)
-    aligned[(from_trigger >= -heads[:, None]) & (from_trigger < tails[:, None])] = content
-
-    dictionary, phrase_of = _distinct_rows(aligned[:, from_trigger < geometry.trigger_bytes])
-    parse_order, parse_lcp = _parse_suffix_array(aligned[:, geometry.max_head :], tails)
-    longest_heads = np.zeros(len(dictionary), heads.dtype)
-    np.maximum.at(longest_heads, phrase_of, heads)
-    phrase_of, heads = phrase_of[parse_order], heads[parse_order]
-
-    for back, suffix_ranks in _dictionary_suffix_ranks(dictionary, longest_heads, geometry):
-        places = np.flatnonzero(heads >= back)
-        places = places[np.argsort(suffix_ranks[phrase_of[places]], kind="stable")]
-        # Parse suffixes share enough bytes if no smaller common prefix lies between them.
-        stretches = np.cumsum(parse_lcp < geometry.min_bytes - back)
-        differs = starts_run(suffix_ranks[phrase_of[places]]) | starts_run(stretches[places])
-        yield back, parse_order[places], ~differs[1:]
-
-
-def _dictionary_suffix_ranks(
-    dictionary: np.ndarray, heads: np.ndarray, geometry: Geometry
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Induced sorting: a suffix ranks by its first byte, then by the rank of what follows."""
-    _, ranks = _distinct_rows(dictionary[:, geometry.max_head :])
-    for back in range(1, heads.max() + 1):
-        phrases = np.flatnonzero(heads >= back)
-        first_bytes = dictionary[phrases, geometry.max_head - back].astype(np.int64)
-        ranks[phrases] = np.unique(first_bytes << 32 | ranks[phrases], return_inverse=True)[1]
-        yield back, ranks
-
-
-def _parse_suffix_array(suffixes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of zero-padded parse suffixes, and the bytes each shares with the one before."""
-    order = np.lexsort((lengths, _distinct_rows(suffixes)[1]))
-    suffixes, lengths = suffixes[order], lengths[order]
-    mismatches = suffixes[1:] != suffixes[:-1]
-    matching = np.where(mismatches.any(axis=1), mismatches.argmax(axis=1), suffixes.shape[1])
-    return order, np.append(0, np.minimum.reduce([matching, lengths[1:], lengths[:-1]]))
-
-
-def _distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows of bytes in lexicographic order, and the rank of every row."""
-    strings = np.ascontiguousarray(matrix).view(f"S{matrix.shape[1]}").ravel()
-    distinct, ranks = np.unique(strings, return_inverse=True)
-    return distinct.view(np.uint8).reshape(len(distinct), -1), ranks
-
-
-def _whole_triggers(batches: Batches) -> Batches:
-    """Rebatch rows that are sorted by trigger, so that no trigger spans two batches."""
-    waiting: list[pa.RecordBatch] = []
-    for block in row_blocks(batches, CONTEXTS_PER_SORT):
-        if cut := np.flatnonzero(starts_run(block["trigger"].to_numpy()))[-1]:
-            yield pa.concat_batches([*waiting, block.slice(0, cut)])
-            waiting = []
-        waiting.append(block.slice(cut))
-    if waiting:
-        yield pa.concat_batches(waiting)
+    by_text = parse.repartition(*ROW_KEY).sortWithinPartitions(*ROW_KEY, "copy", "at")
+    schema = from_arrow_schema(_PARSE_SUFFIX).toDDL()
+    suffixes = map_batches(by_text, _parse_suffixes, schema, geometry=geometry)
+    return lookup_join(suffixes, blocks, "rank").drop("rank").orderBy(*_ORDER)
+
+
+def _parse_suffixes(batches: Batches, geometry: Geometry) -> Batches:
+    """The last rows of a batch wait for the next, into which their suffixes may reach."""
+    held, done = [], 0
+    for batch in batches:
+        phrases = pa.concat_batches([*held, batch])
+        ready = max(len(phrases) - geometry.reach, done)
+        yield _suffixes_at(np.arange(done, ready), phrases, geometry)
+        done = min(ready, 1)
+        held = [phrases[ready - done :]]
+    for phrases in held:
+        yield _suffixes_at(np.arange(done, len(phrases)), phrases, geometry)
+
+
+def _suffixes_at(rows: np.ndarray, phrases: pa.RecordBatch, geometry: Geometry) -> pa.RecordBatch:
+    """The suffixes of the parse that start at some rows, with the ``rank`` of the phrase before."""
+    at, ranks, heads = (phrases[name].to_numpy() for name in ("at", "rank", "head"))
+    keys = (starts_run(phrases[name].to_numpy()) for name in (*ROW_KEY, "copy"))
+    opens = np.logical_or.reduce([*keys, at != np.roll(at + heads, 1)])
+    # On this line, phrases that do not adjoin lie too far apart for any suffix to reach across.
+    places = offsets_of(heads)[:-1] + np.cumsum(opens) * geometry.min_bytes
+    rows = rows[~opens[rows]]
+    lasts = np.searchsorted(places, places[rows] + geometry.reach, "right") - 1
+
+    order, periods = np.argsort(ranks, kind="stable"), np.zeros_like(places)
+    periods[order[1:]] = np.diff(places[order]) * ~starts_run(ranks[order])[1:]
+    cycles = np.cumsum(starts_run(periods) | (periods == 0) | (periods > geometry.max_head))
+    is_whole = places[lasts] + heads[lasts] >= places[rows] + geometry.reach
+    echoes = is_whole & (cycles[rows - 1] == cycles[lasts])
+    firsts = np.flatnonzero(starts_run(np.where(echoes, cycles[rows], -rows)))
+    extents = np.maximum.reduceat(at[rows], firsts) - at[rows[firsts]]
+
+    rows, lengths = rows[firsts], (lasts - rows + 1)[firsts]
+    onward = (list_array(c[ranges(rows, lengths)], offsets_of(lengths)) for c in (ranks, heads))
+    columns = [phrases[name].take(rows) for name in (*ROW_KEY, "at")]
+    return pa.record_batch([*columns, extents, *onward, ranks[rows - 1]], schema=_PARSE_SUFFIX)
+
+
+def _compare_range(batches: Batches, geometry: Geometry) -> Batches:
+    """The matches between the neighbours of a sorted range, then its first and last row."""
+    ends: list[pa.RecordBatch] = []
+    for batch in batches:
+        suffixes = pa.concat_batches([*ends[-1:], batch])
+        ends = [ends[0] if ends else batch[:1], batch[-1:]][: len(suffixes)]
+        matches = _matches(suffixes, geometry)
+        yield pa.record_batch([*matches, pa.nulls(len(matches[0]))], schema=_COMPARED)
+    for end in ends:
+        yield pa.RecordBatch.from_pylist([{"border": end.to_pylist()[0]}], _COMPARED)
+
+
+def _matches(suffixes: pa.RecordBatch, geometry: Geometry) -> list:
+    """The columns of :data:`_MATCH`: a span, and the two phrases into which it may run on."""
+    ranks, heads = (suffixes[name].flatten().to_numpy() for name in ("ranks", "heads"))
+    lengths = suffixes["ranks"].value_lengths().to_numpy()
+    back, at, offsets = suffixes["back"].to_numpy(), suffixes["at"].to_numpy(), offsets_of(lengths)
+    same_block = ~(starts_run(suffixes["block"].to_numpy()) | starts_run(back))[1:]
+
+    equal, covered = common_prefixes(ranks, offsets), offsets_of(heads)
+    shared = covered[offsets[:-2] + equal] - covered[offsets[:-2]]
+    goes_on = (shared < geometry.reach) & (equal < np.minimum(lengths[:-1], lengths[1:]))
+    differing = np.stack([offsets[:-2], offsets[1:-1]]) + equal * goes_on
+    at_most = back[1:] + geometry.trigger_bytes + shared + goes_on * heads[differing].min(axis=0)
+    is_hopeful = same_block & (at_most >= geometry.min_bytes)
+
+    # A suffix that matches one neighbour as far as anything reaches has no use for the other.
+    is_full = same_block & (shared >= geometry.reach)
+    wanted = np.stack([is_hopeful, is_hopeful])
+    wanted[0, 1:] &= ~is_full[:-1]
+    wanted[1, :-1] &= is_full[:-1] | ~is_full[1:]
+    sides, pairs = np.nonzero(wanted)
+    rows = pairs + sides
+    whole = geometry.reach + suffixes["extent"].to_numpy()[rows]
+    return [
+        *(suffixes[name].take(rows) for name in ROW_KEY),
+        at[rows] - back[rows],
+        at[rows] + geometry.trigger_bytes + np.where(is_full[pairs], whole, shared[pairs]),
+        *(pa.array(ranks[differing[s, pairs]], mask=~goes_on[pairs]) for s in (sides, 1 - sides)),
+    ]
+
+
+def _common_prefix(left: str, right: str, longest: int) -> Column:
+    """How many first bytes two different values share, by binary search."""
+
+    def advance(known: Column, stride: Column) -> Column:
+        agree = F.substring(left, 1, known + stride) == F.substring(right, 1, known + stride)
+        return F.when(agree, known + stride).otherwise(known)
+
+    strides = [2**power for power in reversed(range(longest.bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)

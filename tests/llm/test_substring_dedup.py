@@ -1,20 +1,20 @@
 """Removing repeated passages, against counting every string."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise
 from random import Random
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from opslens.llm.substring_dedup import repeats
+from opslens.llm.substring_dedup import dictionary, suffix_order
 from opslens.llm.substring_dedup.parsing import Geometry, find_triggers
 from opslens.llm.substring_dedup.repeats import remove_repeats, without_repeats
-from opslens.llm.substring_dedup.suffix_order import corpus_order
+from opslens.workspace import Scratch, session_settings
 from tests.llm.corpora import ODD_TEXTS, documents, prose
-from tests.support import ordered, rows
+from tests.support import AS_IF_LARGE, in_order, ordered, rows
 
 
 def brute_force(texts, size):
@@ -65,14 +65,39 @@ def test_phrases_are_short_and_their_suffixes_prefix_free():
     assert not any(longer.startswith(shorter) for shorter, longer in pairwise(sorted(suffixes)))
 
 
-def test_dictionary_and_parse_combine_into_the_order_of_the_suffixes():
-    geometry, content = Geometry(14), bytes(Random(2).choices(b"\0\xff", k=4000))
-    starts, stops = np.array(list(pairwise(triggers_of(content[:-20], geometry)))).T
-    contexts = pa.array(content[a : b + 13] for a, b in zip(starts, stops, strict=True))
-    for back, order, agree in corpus_order(contexts, stops - starts, geometry):
-        strings = [content[at : at + 14] for at in stops[order] - back]
-        assert strings == sorted(strings)
-        assert agree.tolist() == [one == other for one, other in pairwise(strings)]
+def test_dictionary_and_parse_combine_into_the_order_of_the_suffixes(spark, monkeypatch):
+    monkeypatch.setattr(dictionary, "PHRASES_PER_CHUNK", 5)
+    random, geometry = Random(2), Geometry(24)
+    content = b"".join(random.choices([b"\0\xff\0\0", b"\xff" * 5, b"\0\xff"], k=1500))
+    triggers = triggers_of(content, geometry)
+    cut = [(0, 0, 1, a, content[a : b + geometry.trigger_bytes]) for a, b in pairwise(triggers)]
+    schema = "id_key bigint, text_hash bigint, copy int, at int, content binary"
+    phrases = spark.createDataFrame(cut, schema)
+    with session_settings(spark, AS_IF_LARGE), Scratch() as scratch:
+        ranked = dictionary.ranked_dictionary(phrases, scratch)
+        assert [row[1] for row in rows(ranked, "rank", "content")] == sorted({c[-1] for c in cut})
+        parse = dictionary.spelled_in_ranks(phrases, ranked, geometry)
+        blocks = dictionary.suffix_blocks(ranked, geometry, scratch)
+        order = in_order(suffix_order.corpus_order(blocks, parse, geometry), "block", "back", "at")
+
+    found, expected = defaultdict(list), defaultdict(list)
+    for block, back, at in order:
+        found[block, back].append(at - back)
+    for start, at in pairwise(triggers[:-1]):
+        for place in range(start, at):
+            expected[content[place : at + geometry.trigger_bytes]].append(place)
+    assert len(found) > 100
+    for (_, back), places in found.items():
+        suffix = content[places[0] :][: back + geometry.trigger_bytes]
+        strings = [content[: triggers[-1] + geometry.trigger_bytes][at:][:24] for at in places]
+        assert sorted(places) == expected[suffix] and strings == sorted(strings)
+
+
+def test_without_the_suffix_order_nothing_is_removed(spark, monkeypatch):
+    order = suffix_order.corpus_order
+    monkeypatch.setattr(suffix_order, "corpus_order", lambda *inputs: order(*inputs).limit(0))
+    copies = documents(spark, [prose(Random(5), 200)] * 3)
+    assert rows(remove_repeats(copies).select(F.size("removed"))) == [(0,)] * 3
 
 
 @pytest.mark.parametrize("size", [13, 40, 200])
@@ -80,12 +105,31 @@ def test_tangled_texts(spark, size):
     assert_exact(spark, tangled(Random(size), size) + ODD_TEXTS, size)
 
 
-def test_crowded_triggers_give_the_same_result(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "CROWD_BOUNDS", (3, 3))
+def test_a_passage_in_a_thousand_texts_is_compared_across_ranges(spark):
     random = Random(3)
-    line = prose(random, 12)
-    hot = [f"{prose(random, 9)} {line} {prose(random, 9)}" for _ in range(100)]
-    assert_exact(spark, tangled(random, 40) + hot, 40)
+    passage, line = prose(random, 60), prose(random, 60)[:190]
+    hot = [f"{prose(random, 9)} {part} {prose(random, 9)}" for part in [passage, line] * 1000]
+    with session_settings(spark, AS_IF_LARGE):
+        assert_exact(spark, hot, 200)
+
+
+def test_ranges_of_very_few_suffixes_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(dictionary, "PHRASES_PER_CHUNK", 1)
+    random = Random(6)
+    texts = [f"{prose(random, 2)}{part}" for _ in range(6) for part in [prose(random, 9)[:41]] * 2]
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "23"}):
+        assert_exact(spark, texts, 40)
+
+
+@pytest.mark.parametrize("size", [10, 30])
+def test_cycles_of_every_period_and_length(spark, size):
+    random = Random(size)
+
+    def cycle():
+        unit = "".join(random.choices("ab", k=random.randint(1, size)))
+        return (unit * 99)[: random.randrange(4 * size)] + prose(random, random.randrange(3))
+
+    assert_exact(spark, ["".join(cycle() for _ in range(4)) for _ in range(400)], size)
 
 
 def test_very_long_texts_and_odd_ids(spark):
