@@ -9,8 +9,10 @@
 4. A cluster with many stragglers is mostly held together by boilerplate. It is split by prefix
    filtering, which loses no link, since similar sets always share one of their rarest shingles.
    Step 3 is then repeated on the parts.
-5. The stragglers that remain are compared with all of their cluster, tile by tile. Only this step
-   can be quadratic, and only in a large family of near misses.
+5. The stragglers that remain are compared with their possible partners, tile by tile. These are all
+   of their cluster, or, if that moves fewer sets, the holders of each of their rare shingles. Pages
+   from one template then meet only those that fill a slot alike. Holders that are all connected
+   already do not meet at all.
 """
 
 from dataclasses import dataclass
@@ -18,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opslens.functions.basics import sum_where
 from opslens.llm.arrays import map_batches
 from opslens.llm.documents import ROW_KEY, id_key, staged_job, text_hash, whole_text
 from opslens.llm.near_dedup.signatures import Similarity, shingle_texts, sketch_texts
@@ -53,8 +56,9 @@ def near_duplicates(
     smallest id that links lead to, and the row with that id is ``kept``.
 
     A text that is null or has no words is linked with nothing. A repeated row gets the same result
-    each time. Null ids name a component only if it has no other. An empty table gives no rows, and
-    other columns are ignored.
+    each time. Null ids name a component only if it has no other. A very long text is hashed in
+    slices, and costs a few times its size. An empty table gives no rows, and other columns are
+    ignored.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_hash(), whole_text())
     with staged_job(docs.sparkSession) as scratch:
@@ -95,12 +99,15 @@ class _Search:
         ties = self.scratch.store(_ties(nodes.select("node", F.explode("bands").alias("key"))))
         sets = self._full_sets(nodes.join(ties, "node", "left_semi"), texts)
         links, roots, members, straggling = self._block_pass(self._members(nodes, ties), sets)
+        rare = None
         if straggling > self.sizes.tile_shingles:
-            members = self._split_by_rare_shingles(members, sets)
+            rare = self._rare_shingles(members, sets)
+            members = self._split(members, rare)
             links, roots, members, straggling = self._block_pass(members, sets, links)
         if not straggling:
             return roots
-        more = self.scratch.store(verify(self._tile_seats(members), sets, self.similarity))
+        seats = self._tile_seats(self._meetings(members, rare))
+        more = self.scratch.store(verify(seats, sets, self.similarity))
         return self._roots(links.unionByName(more))
 
     def _block_pass(
@@ -146,26 +153,35 @@ class _Search:
             .join(nodes.select("node", weight), "node")
         )
 
-    def _split_by_rare_shingles(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """Recluster where stragglers exceed a tile. Nodes left without a partner drop out."""
-        is_large = F.col("straggling") > self.sizes.tile_shingles
-        held = sets.join(members.where(is_large), "node", "left_semi").select(
+    def _is_large(self) -> Column:
+        return F.col("straggling") > self.sizes.tile_shingles
+
+    def _rare_shingles(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        """``node, key, is_probe`` in large clusters. Linked nodes share a key that one probes."""
+        held = sets.join(members.where(self._is_large()), "node", "left_semi").select(
             "node", F.size("shingles").cast("bigint").alias("size"), "shingles"
         )
         held = held.select("node", "size", F.explode("shingles").alias("key"))
         shared = held.groupBy("key").count().where(F.col("count") > 1)
         # A partner shares threshold x size shingles, so it has one beyond any fewer than that.
         commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "key")
-        ratio = self.similarity.ratio
-        rare = (
+        above, below = self.similarity.ratio.as_integer_ratio()
+        place, size = F.col("place"), F.col("size")
+        # The smaller set of a pair even shares 2 x threshold / (1 + threshold) of its own.
+        is_probe = place * (below + above) >= size * 2 * above
+        return self.scratch.store(
             lookup_join(held, shared, "key")
             .withColumn("place", F.row_number().over(commonest_first).cast("bigint"))
-            .where(F.col("place") * ratio.denominator >= F.col("size") * ratio.numerator)
+            .where(place * below >= size * above)
+            .select("node", "key", is_probe.alias("is_probe"))
         )
-        ties = self.scratch.store(_ties(self.scratch.store(rare.select("node", "key"))))
+
+    def _split(self, members: DataFrame, rare: DataFrame) -> DataFrame:
+        """Recluster where stragglers exceed a tile. Nodes left without a partner drop out."""
+        ties = self.scratch.store(_ties(rare))
         clusters = self._roots(ties).withColumnRenamed("root", "cluster")
         split = members.drop("cluster").join(clusters, "node")
-        regrouped = members.where(~is_large).unionByName(split)
+        regrouped = members.where(~self._is_large()).unionByName(split)
         return regrouped.select("node", "cluster", "weight", "collisions")
 
     def _block_seats(self, members: DataFrame) -> DataFrame:
@@ -177,19 +193,62 @@ class _Search:
             hubs.select(*columns, _all_below(blocks).alias("parts"))
         )
 
-    def _tile_seats(self, members: DataFrame) -> DataFrame:
-        """A grid per cluster: stragglers are dealt over its rows, all members over its columns."""
-        rows = F.ceil(F.col("straggling") / self.sizes.tile_shingles)
-        columns = F.ceil(F.col("total") / self.sizes.tile_shingles)
+    def _meetings(self, members: DataFrame, rare: DataFrame | None) -> DataFrame:
+        """Groups in ``cluster`` whose probes, of weight ``probing``, must meet their ``total``."""
+        columns = "node", "cluster", "label", "is_probe", "probing", "total"
+        whole = members.withColumns(
+            {"is_probe": F.col("label") != F.col("main.label"), "probing": F.col("straggling")}
+        )
+        if rare is None:
+            return whole.select(*columns)
+
+        large = whole.where(self._is_large()).withColumn("as_whole", self._moved())
+        holders = rare.join(large.select("node", "cluster", "label", "weight", "as_whole"), "node")
+        groups = self.scratch.store(
+            holders.groupBy("cluster", "as_whole", "key")
+            .agg(
+                sum_where(F.col("is_probe"), "weight").alias("probing"),
+                F.sum("weight").alias("total"),
+                (F.min("label") < F.max("label")).alias("is_divided"),
+                F.bit_xor(F.xxhash64("node")).alias("roll"),
+            )
+            .where("is_divided AND probing > 0")
+            # Shingles with the very same holders, such as those around one word, need one meeting.
+            # The last of them is the rarest in every holder, so it has the probes of them all.
+            .groupBy("cluster", "as_whole", "total", "roll")
+            .agg(F.max("key").alias("key"), F.max("probing").alias("probing"))
+        )
+        is_cheaper = (F.sum(self._moved()) < F.max("as_whole")).alias("is_cheaper")
+        choices = self.scratch.store(groups.groupBy("cluster").agg(is_cheaper))
+        chosen = lookup_join(groups, choices.where("is_cheaper"), "cluster", "left_semi")
+        by_shingle = lookup_join(holders, chosen.select("key", "probing", "total"), "key")
+        # A large cluster without any such group has no link left to find.
+        undivided = lookup_join(whole, choices, "cluster", "left").where(
+            ~self._is_large() | ~F.col("is_cheaper")
+        )
+        return undivided.select(*columns).union(by_shingle.select("node", "key", *columns[2:]))
+
+    def _grid(self) -> tuple[Column, Column]:
+        """A meeting's tiles: probes are dealt over the rows, and all nodes over the columns."""
+        tile = self.sizes.tile_shingles
+        return F.ceil(F.col("probing") / tile), F.ceil(F.col("total") / tile)
+
+    def _moved(self) -> Column:
+        rows, columns = self._grid()
+        in_tiles = F.col("probing") * columns.cast("double") + F.col("total") * rows.cast("double")
+        return F.when(columns == 1, F.col("total")).otherwise(in_tiles)
+
+    def _tile_seats(self, meetings: DataFrame) -> DataFrame:
+        rows, columns = self._grid()
         along_row = F.transform(_all_below(columns), lambda column: _dealt(rows) * columns + column)
         along_column = F.transform(_all_below(rows), lambda row: row * columns + _dealt(columns))
 
-        def seats(chosen: DataFrame, is_probe: bool, parts: Column) -> DataFrame:
+        def seats(chosen: Column, is_probe: bool, parts: Column) -> DataFrame:
             seat = {"is_probe": F.lit(is_probe), "parts": parts}
-            return chosen.withColumns(seat).select("node", "cluster", "label", *seat)
+            return meetings.where(chosen).withColumns(seat).drop("probing", "total")
 
-        stragglers = members.where(F.col("label") != F.col("main.label"))
-        return seats(stragglers, True, along_row).unionByName(seats(members, False, along_column))
+        probes = seats(F.col("is_probe"), True, along_row)
+        return probes.union(seats(~F.col("is_probe") | (columns > 1), False, along_column))
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:

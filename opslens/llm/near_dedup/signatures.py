@@ -1,7 +1,10 @@
 """Shingle sets, their SuperMinHash signatures, and the bands by which similar sets meet."""
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -24,6 +27,7 @@ from opslens.llm.arrays import (
 
 BLOCK_BYTES = 2**19
 SIGNATURE_SIZE = 192
+SHINGLES_PER_SLICE = 2**17
 
 _UNSET = np.iinfo(np.uint64).max
 
@@ -95,6 +99,19 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return shingles[is_new], offsets_of(is_new)[offsets]
 
 
+def block_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`shingle_sets`, for a block that may be a single, very long text."""
+    content, _ = flat_bytes(texts)
+    if len(content) <= BLOCK_BYTES:
+        return shingle_sets(texts, shingle_words)
+    slices = _overlapping_slices(content.data, shingle_words)
+    parts = (pa.array([part]).view(pa.string()) for part in slices)
+    shingles = np.concatenate([shingle_sets(part, shingle_words)[0] for part in parts])
+    shingles.sort()
+    distinct = shingles[starts_run(shingles)]
+    return distinct, np.array([0, len(distinct)])
+
+
 def super_minhash(elements: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
     """One signature per set (Ertl, "SuperMinHash", 2017).
 
@@ -134,9 +151,9 @@ def sketch_texts(batches: Batches, similarity: Similarity) -> Batches:
     """Replace ``text`` by ``n_shingles``, a ``set_digest`` and the ``bands``."""
     rows = similarity.band_rows
     for block in text_blocks(batches, BLOCK_BYTES):
-        shingles, offsets = shingle_sets(block["text"], similarity.shingle_words)
+        shingles, offsets = block_sets(block["text"], similarity.shingle_words)
         digests = [xxh3_128_digest(shingles[start:stop]) for start, stop in pairwise(offsets)]
-        bands = band_keys(super_minhash(shingles, offsets, SIGNATURE_SIZE), rows)
+        bands = band_keys(reduce(np.minimum, _partial_signatures(shingles, offsets)), rows)
         yield (
             block.drop_columns("text")
             .append_column("n_shingles", pa.array(np.diff(offsets)))
@@ -148,6 +165,22 @@ def sketch_texts(batches: Batches, similarity: Similarity) -> Batches:
 def shingle_texts(batches: Batches, similarity: Similarity) -> Batches:
     """Replace ``text`` by its full set of ``shingles``."""
     for block in text_blocks(batches, BLOCK_BYTES):
-        shingles, offsets = shingle_sets(block["text"], similarity.shingle_words)
+        shingles, offsets = block_sets(block["text"], similarity.shingle_words)
         sets = list_array(shingles.view(np.int64), offsets)
         yield block.drop_columns("text").append_column("shingles", sets)
+
+
+def _partial_signatures(shingles: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """Signatures of slices of the sets. That of a union is the minimum of those of its parts."""
+    for start in range(0, max(len(shingles), 1), SHINGLES_PER_SLICE):
+        part = shingles[start : start + SHINGLES_PER_SLICE]
+        yield super_minhash(part, np.clip(offsets - start, 0, len(part)), SIGNATURE_SIZE)
+
+
+def _overlapping_slices(text: memoryview, words: int) -> Iterator[bytes]:
+    """Neighbours share so many whole words, so each shingle lies in one, and none has fewer."""
+    window, start = re.compile(rb"\s((?:\S++\s++){%d}\S++)" % (words - 1)), 0
+    while seam := window.search(text, start + BLOCK_BYTES):
+        yield bytes(text[start : seam.end()])
+        start = seam.start(1)
+    yield bytes(text[start:])

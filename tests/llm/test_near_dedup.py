@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from opslens.llm.arrays import GOLDEN_GAMMA, mix
+from opslens.llm.near_dedup import groups as search
 from opslens.llm.near_dedup.groups import WorkSizes, near_duplicates
 from opslens.llm.near_dedup.signatures import Similarity, super_minhash
-from opslens.llm.near_dedup.union_find import find_roots
+from opslens.llm.near_dedup.union_find import find_roots, union_find
 from opslens.workspace import Scratch
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import ordered, rows
@@ -65,6 +66,32 @@ def test_groups_are_those_of_all_pairs_however_the_work_is_split(spark, percent,
     assert rows(found, *COLUMNS) == brute_force(texts, percent)
 
 
+def test_pages_from_one_template_move_sets_in_proportion_to_their_number(spark, monkeypatch):
+    def counting(seats, *others, verify=search.verify):
+        moved[-1] += sum(len(parts) for (parts,) in rows(seats, "parts"))
+        return verify(seats, *others)
+
+    monkeypatch.setattr(search, "verify", counting)
+    random, moved = Random(3), []
+    template = " ".join(f"s{n}-{{}}" if n % 40 == 20 else f"w{n}" for n in range(200))
+    for count in (1_000, 2_000):
+        fillings = [random.choices(range(200), k=5) for _ in range(count)]
+        moved.append(0)
+        docs = documents(spark, [template.format(*filling) for filling in fillings])
+        found = near_duplicates(docs, Similarity(0.85), WorkSizes(tile_shingles=2**16))
+        assert [label for _, label in rows(found, "doc_id", "component_id")] == alike(fillings)
+    assert moved[1] < 2.2 * moved[0] < 2.2 * 8_000
+
+
+def alike(fillings):
+    """The components of pages that fill two slots alike, which is when they agree to 85%."""
+    firsts, links = {}, []
+    for page, filling in enumerate(fillings):
+        for two_slots in combinations(enumerate(filling), 2):
+            links.append((firsts.setdefault(two_slots, page), page))
+    return union_find(len(fillings), *np.array(links).T).tolist()
+
+
 def test_very_long_texts_and_odd_ids(spark):
     words = [str(n) for n in range(200_004)]
     long, differs_late = " ".join(words), " ".join(words[:150_000] + words[:149_999:-1])
