@@ -14,6 +14,7 @@ How much step 3 saves depends on the data. Clustered vectors mostly stay with th
 Vectors that fill many dimensions evenly go to every block of queries.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,9 @@ from opslens.llm.arrays import Batches, map_batches, mix, ranges, row_blocks, so
 from opslens.llm.documents import shuffle_partitions
 from opslens.operators.ordering import top_per_group
 
+TASK_BYTES = 64 * 2**20
+MOST_TASKS = 2**17
+PIVOT_BOUNDS = 256, 1024
 SAMPLE_PER_PIVOT = 16
 LLOYD_PASSES = 5
 ROWS_PER_PRODUCT = 1024
@@ -35,28 +39,33 @@ ROWS_PER_PRODUCT = 1024
 # Distances on the unit sphere are off by less than this through rounding.
 SLACK = 1e-6
 
+# Vectors are shuffled in the narrowest of these types, by bits of magnitude, that holds them.
+_INTEGERS = {7: "tinyint", 15: "smallint", 31: "int", 63: "bigint"}
+
 
 def knn_join(
     queries: DataFrame,
     data: DataFrame,
     k: int = 10,
-    pivots: int = 256,
-    block_queries: int = 2048,
-    shard_rows: int = 8192,
+    pivots: int | None = None,
+    block_queries: int | None = None,
+    shard_rows: int | None = None,
+    task_bytes: int = TASK_BYTES,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` data rows that score highest with each query.
 
     Both inputs have an integer ``vec_id`` and a ``vector`` of integers; fractional types are
     refused, see :func:`quantised`. A query never finds a row with its own id. Ties go to the
     smaller id, and with fewer than ``k`` candidates all come back. The pivots are fitted on
-    ``16 * pivots`` data rows; they affect the cost, never the result.
+    ``16 * pivots`` data rows. By default their number grows with the data, and a block or a shard
+    holds as many vectors as fit in ``task_bytes``. All of these affect the cost, never the result.
 
     A row takes no part if its id, its vector or a component is null. Short vectors are padded
     with zeros. A repeated data row is a candidate each time, while queries that share an id count
     once, with the least of their vectors. Scores beyond 64 bits are clamped. An empty input gives
     no rows, and other columns are ignored.
     """
-    if min(k, pivots, block_queries, shard_rows) < 1:
+    if any(n is not None and n < 1 for n in (k, pivots, block_queries, shard_rows, task_bytes)):
         raise ValueError("k and all sizes must be positive")
     spark = data.sparkSession
     data = _usable(data)
@@ -64,19 +73,27 @@ def knn_join(
     both = data.withColumn("is_query", F.lit(False)).unionByName(
         queries.withColumn("is_query", F.lit(True))
     )
-    space = _fit_space(data, pivots)
+    magnitude = F.greatest(F.array_max("vector"), -1 - F.array_min("vector"))
+    count, largest = both.agg(F.count("*"), F.zeroifnull(F.max(magnitude))).first()
+    narrow = f"array<{next(name for bits, name in _INTEGERS.items() if largest < 2**bits)}>"
+    both = both.withColumn("vector", F.col("vector").cast(narrow))
+    space = _fit_space(data, pivots or sorted([*PIVOT_BOUNDS, math.isqrt(count) // 8])[1])
+
+    fitting = max(task_bytes // (8 * space.dimensions + 16 * k), 1)
+    block_queries = block_queries or fitting
+    shard_rows = shard_rows or min(fitting, count // shuffle_partitions(spark) + ROWS_PER_PRODUCT)
     routes = _plan_routes(space, _summarise(both, space, k), k, block_queries, shard_rows)
 
     # The routes hold at most pivots x pivots bounds, whatever the size of the data.
     routed = map_batches(
         both,
         _route,
-        "task bigint, vec_id bigint, vector array<bigint>, is_query boolean",
+        f"task bigint, vec_id bigint, vector {narrow}, is_query boolean",
         routes=spark.sparkContext.broadcast(routes),
     )
-    tasks = routed.repartition(shuffle_partitions(spark), "task").sortWithinPartitions(
-        "task", F.desc("is_query"), "vec_id"
-    )
+    n_tasks = sum(group.blocks * group.shards for group in routes.groups)
+    dealt = routed.repartitionById(sorted([1, n_tasks, MOST_TASKS])[1], F.col("task").cast("int"))
+    tasks = dealt.sortWithinPartitions("task", F.desc("is_query"), "vec_id")
     found = map_batches(tasks, _solve, "query_id bigint, vec_id bigint, score bigint", k=k)
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("row_no").alias("rank"), "vec_id", "score")
@@ -257,30 +274,40 @@ def _copies(rows: pa.RecordBatch, chosen: np.ndarray, tasks: np.ndarray) -> Batc
 
 def _solve(batches: Batches, k: int) -> Batches:
     """Hold a task's queries and stream its data past them, which arrives in the order of ids."""
-    excluded = np.iinfo(np.int64).min
-    queries, queries_task = None, None
+    searches, searches_task = [], None
     for (task, is_query), rows in sorted_groups(batches, "task", "is_query"):
+        blocks = row_blocks(rows, ROWS_PER_PRODUCT)
         if is_query:
-            queries, queries_task = pa.concat_batches(list(rows)), task
-        elif task == queries_task:
-            query_ids = queries["vec_id"].to_numpy()[:, None]
-            asked = _matrix(queries["vector"], queries["vector"].value_lengths().to_numpy().max())
-            best_scores = best_ids = np.empty((len(queries), 0), np.int64)
-            for data in row_blocks(rows, ROWS_PER_PRODUCT):
-                scores = _products(asked, _matrix(data["vector"], asked.shape[1]))
-                ids = np.broadcast_to(data["vec_id"].to_numpy(), scores.shape)
-                scores[ids == query_ids] = excluded
-                scores, ids = np.hstack([best_scores, scores]), np.hstack([best_ids, ids])
-                best = _first_largest(scores, k)
-                best_scores, best_ids = (x[best].reshape(len(queries), -1) for x in (scores, ids))
-            found = best_scores != excluded
-            yield pa.record_batch(
-                {
-                    "query_id": np.broadcast_to(query_ids, found.shape)[found],
-                    "vec_id": best_ids[found],
-                    "score": best_scores[found],
-                }
-            )
+            searches, searches_task = [_Search(queries, k) for queries in blocks], task
+        elif task == searches_task:
+            for data in blocks:
+                for search in searches:
+                    search.offer(data)
+            yield from (search.found() for search in searches)
+
+
+class _Search:
+    """The best rows so far for as many queries as go into one product."""
+
+    EXCLUDED = np.iinfo(np.int64).min
+
+    def __init__(self, queries: pa.RecordBatch, k: int) -> None:
+        self.k, self.query_ids = k, queries["vec_id"].to_numpy()[:, None].copy()
+        self.asked = _matrix(queries["vector"], queries["vector"].value_lengths().to_numpy().max())
+        self.scores = self.ids = np.empty((len(queries), 0), np.int64)
+
+    def offer(self, data: pa.RecordBatch) -> None:
+        scores = _products(self.asked, _matrix(data["vector"], self.asked.shape[1]))
+        ids = np.broadcast_to(data["vec_id"].to_numpy(), scores.shape)
+        scores[ids == self.query_ids] = self.EXCLUDED
+        scores, ids = np.hstack([self.scores, scores]), np.hstack([self.ids, ids])
+        best = _first_largest(scores, self.k)
+        self.scores, self.ids = (x[best].reshape(len(scores), -1) for x in (scores, ids))
+
+    def found(self) -> pa.RecordBatch:
+        real = self.scores != self.EXCLUDED
+        columns = np.broadcast_to(self.query_ids, real.shape), self.ids, self.scores
+        return pa.record_batch([x[real] for x in columns], ["query_id", "vec_id", "score"])
 
 
 def _first_largest(scores: np.ndarray, k: int) -> np.ndarray:

@@ -36,18 +36,34 @@ def clustered(count):
     return list(enumerate(points.astype(int).tolist()))
 
 
-def test_clustered_data_is_searched_exactly_and_seldom_copied(spark, monkeypatch):
-    routed, map_batches = [], module.map_batches
+@pytest.fixture
+def routed(monkeypatch):
+    """Gives the rows that the search has sent to its tasks."""
+    steps, map_batches = [], module.map_batches
 
     def spy(*arguments, **options):
-        routed.append(map_batches(*arguments, **options))
-        return routed[-1]
+        steps.append(map_batches(*arguments, **options))
+        return steps[-1]
 
     monkeypatch.setattr(module, "map_batches", spy)
+    return lambda: next(step for step in steps if "task" in step.columns)
+
+
+def test_evenly_spread_vectors_are_copied_once_while_the_queries_fit_a_task(spark, routed):
+    vectors = np.random.default_rng(3).integers(-999, 1000, (5000, 64))
+    table = frame(spark, list(enumerate(vectors.tolist())))
+    scores = vectors.astype(float) @ vectors.T.astype(float)
+    np.fill_diagonal(scores, -np.inf)
+    assert rows(knn_join(table, table, k=1), "query_id", "vec_id") == [*enumerate(scores.argmax(1))]
+    assert routed().where("NOT is_query").count() <= len(vectors)
+    assert dict(routed().dtypes)["vector"] == "array<smallint>"
+
+
+def test_clustered_data_is_searched_exactly_and_seldom_copied(spark, routed):
     data = clustered(1200)
     found = knn_join(frame(spark, data[::20]), frame(spark, data), **SMALL_TASKS)
     assert rows(found) == brute_force(data[::20], data, 10)
-    copies = next(step for step in routed if "task" in step.columns).where("NOT is_query").count()
+    copies = routed().where("NOT is_query").count()
     assert copies < 0.5 * len(data) * len(data[::20]) / SMALL_TASKS["block_queries"]
 
 
