@@ -10,11 +10,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from opslens.cli import Program
+from opslens.llm import language_filter
 from opslens.llm.chat_format import format_conversations, text_parts
+from opslens.llm.collocations.mining import mine_collocations
+from opslens.llm.divergence.audit import audit_sources
 from opslens.llm.documents import kept_rows
 from opslens.llm.exact_dedup import exact_duplicates
 from opslens.llm.knn_join import knn_join, quantised
-from opslens.llm.language_id import MIN_FIT, keep_languages, learn_profiles
+from opslens.llm.language_id import MIN_FIT, learn_profiles
+from opslens.llm.mixing import Recipe, mix_sources, mixed_texts
 from opslens.llm.near_dedup.groups import near_duplicates
 from opslens.llm.near_dedup.signatures import Similarity
 from opslens.llm.packing.sequences import assemble_sequences, pack_pieces
@@ -23,7 +27,7 @@ from opslens.llm.pieces.codec import decode_ids, encode_texts
 from opslens.llm.substring_dedup.repeats import without_repeats
 from opslens.llm.token_counts.counts import count_tokens
 from opslens.llm.warc.archive import read_archive, write_archive
-from opslens.sinks.tables import write_table
+from opslens.sinks.tables import write_table, write_tables
 from opslens.sources.filesystem import exists
 from opslens.sources.tables import read_table
 
@@ -39,12 +43,14 @@ def filter_languages(
 ) -> None:
     """Learn languages from labelled texts, and keep the documents that are in the wanted ones."""
     table = _begin(spark, docs, output)
-    profiles = learn_profiles(read_table(spark, labelled) if labelled else table)
+    examples = read_table(spark, labelled) if labelled else None
+    profiles = learn_profiles(table if examples is None else examples)
     if not profiles.languages:
         raise ValueError("there is no labelled text to learn from")
     if unknown := sorted(set(languages) - set(profiles.languages)):
         raise ValueError(f"no text is labelled {', '.join(unknown)}")
-    write_table(keep_languages(table, profiles, list(languages) or None, min_fit), output, "error")
+    kept = language_filter.filter_languages(table, profiles, languages or None, examples, min_fit)
+    write_table(kept, output, "error")
 
 
 def drop_copies(spark: SparkSession, *, docs: str, output: str, index: str | None = None) -> None:
@@ -134,6 +140,36 @@ def nearest(
     write_table(knn_join(*sides, k), output, "error")
 
 
+def mix(
+    spark: SparkSession,
+    *,
+    docs: str,
+    weights: str,
+    output: str,
+    words: int | None = None,
+    max_epochs: int = 1,
+    seed: int = 0,
+) -> None:
+    """Mix the sources to target weights, and write the texts in the order to train on."""
+    table, recipe = _begin(spark, docs, output), Recipe(1.0, words, max_epochs, seed=seed)
+    mixed = mix_sources(table, read_table(spark, weights, "source string, weight double"), recipe)
+    write_table(mixed_texts(table, mixed), output, "error")
+
+
+def collocations(
+    spark: SparkSession, *, docs: str, output: str, max_words: int = 4, min_count: int = 30
+) -> None:
+    """Rank the frequent phrases of each language by how firmly their words hold together."""
+    found = mine_collocations(_begin(spark, docs, output), max_words, min_count)
+    write_table(found, output, "error")
+
+
+def divergence(spark: SparkSession, *, docs: str, output: str, min_documents: int = 30) -> None:
+    """Write the distances between sources to "pairs", and their overused terms to "terms"."""
+    audit = audit_sources(_begin(spark, docs, output), min_documents)
+    write_tables({f"{output}/pairs": audit.pairs, f"{output}/terms": audit.terms})
+
+
 def _begin(spark: SparkSession, source: str, output: str) -> DataFrame:
     """A command's input, once its output is known to be free."""
     _require_new(spark, output)
@@ -161,6 +197,9 @@ PROGRAM = Program(
         write_warc,
         read_warc,
         nearest,
+        mix,
+        collocations,
+        divergence,
     ),
     option_help={
         "archive": "the folder of an archive made by write-warc",
@@ -173,18 +212,25 @@ PROGRAM = Program(
         "k": "how many vectors to find for each query",
         "labelled": "the table of text and lang to learn from; by default the documents",
         "languages": "the languages to keep; by default all that were learned",
+        "max_epochs": "how often a document may be taken",
+        "max_words": "the words in the longest phrase",
         "min_bytes": "the length from which a repeated passage is cut",
+        "min_count": "how often a phrase must occur",
+        "min_documents": "in how many documents of its language a term must occur",
         "min_fit": "the share of a typical text's cosine that a document must reach",
         "model": "the SentencePiece model file",
         "output": "where to write the result; it must not exist yet",
         "pages": "the table of page_id, url and html",
         "queries": "the table of vec_id and vector to search for",
         "scale": "for vectors of fractions: multiply them by this and round them down",
+        "seed": "what the shuffling starts from",
         "shingle_words": "the words in a shingle",
         "similarity": "the Jaccard similarity from which two documents are linked",
         "tokenizer": "the JSON file of a tokenizer",
         "turns": "the table of conv_id, turn, role, and either text or typed parts",
         "turns_per_segment": "split conversations into segments of so many turns",
         "vectors": "the table of vec_id and vector to search in",
+        "weights": "the table of source and weight",
+        "words": "the size of the mix; by default that of the documents",
     },
 )

@@ -56,7 +56,7 @@ def audit_sources(
 
     A null text, language or source is empty text. A source without terms is compared too, and in a
     language without kept terms all distances are 0. A repeated row counts each time. A very long
-    text takes about fifteen times its size in memory. An empty table gives no rows, and other
+    text takes about ten times its size in memory. An empty table gives no rows, and other
     columns are ignored.
     """
     if smoothing < 1:

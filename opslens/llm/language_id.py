@@ -107,9 +107,11 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     The score is the cosine with the best prototype, or 0 if that is negative. Ties go to the
     first language in ascending order. A text that is null or has no letter is ``und`` with score
-    0, and so is every text if nothing was learned. Ids pass through, null or repeated.
+    0, and so is every text if nothing was learned. Ids pass through, null or repeated. A very long
+    text takes about fifteen times its size in memory. An empty table gives no rows, and other
+    columns are ignored.
     """
-    predicted = docs.select("doc_id", _prediction(docs.sparkSession, profiles).alias("prediction"))
+    predicted = docs.select("doc_id", prediction(docs.sparkSession, profiles).alias("prediction"))
     return predicted.select("doc_id", "prediction.lang_pred", "prediction.score")
 
 
@@ -122,11 +124,12 @@ def keep_languages(
     """The rows, with all their columns, that are in one of the languages (default: any learned).
 
     ``und`` is always rejected. Ordinary prose has a fit near 1 at any length. The default
-    ``min_fit`` rejects other scripts and encoded data, and keeps a text too short to judge.
+    ``min_fit`` rejects other scripts and encoded data, and keeps a text too short to judge. To
+    reject related languages too, use the measured bars of :mod:`opslens.llm.language_filter`.
     """
-    prediction = _prediction(docs.sparkSession, profiles)
+    predicted = prediction(docs.sparkSession, profiles)
     wanted = set(profiles.languages if languages is None else languages) - {UNDETERMINED}
-    return docs.where(prediction["lang_pred"].isin(wanted) & (prediction["fit"] >= min_fit))
+    return docs.where(predicted["lang_pred"].isin(wanted) & (predicted["fit"] >= min_fit))
 
 
 def trigram_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -181,7 +184,8 @@ def bundle(
     return totals[:, None] - 2.0 * negative
 
 
-def _prediction(spark: SparkSession, profiles: LanguageProfiles) -> Column:
+def prediction(spark: SparkSession, profiles: LanguageProfiles) -> Column:
+    """``lang_pred, score, fit`` of a row's ``text``."""
     ship_package(spark)
 
     @F.arrow_udf("struct<lang_pred: string, score: double, fit: double>")

@@ -1,7 +1,8 @@
 """Tables of texts to SentencePiece ids and back. None of these shuffles.
 
 In all three, ``doc_id`` passes through, null or repeated, an empty table gives no rows, and other
-columns are ignored. The ``sentencepiece`` library applies the model's normalisation rules.
+columns are ignored. A very long text takes up to twenty times its size in memory. The
+``sentencepiece`` library applies the model's normalisation rules.
 """
 
 from collections.abc import Callable

@@ -1,5 +1,8 @@
 """Hyperdimensional language profiles."""
 
+import math
+import re
+import unicodedata
 from base64 import b64encode
 from collections import Counter
 from random import Random
@@ -8,6 +11,7 @@ import numpy as np
 import pytest
 
 from opslens.llm import language_id
+from opslens.llm.arrays import mix
 from opslens.llm.language_id import identify_languages, keep_languages, learn_profiles
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, prose
 from tests.support import rows
@@ -29,6 +33,41 @@ def number(trigram):
     return sum(ord(letter) << 18 * place for place, letter in enumerate(reversed(trigram)))
 
 
+def naive_bundle(texts):
+    """The unit vector of some texts, letter by letter and with real signs."""
+    counts, total = Counter(), np.zeros(2048)
+    for text in texts:
+        # The only marks beyond 18 bits are variation selectors, which read as spaces.
+        kinds = [unicodedata.category(c)[0] if ord(c) < 2**18 else " " for c in text]
+        letters = (c.lower()[0] if k in "LM" else " " for c, k in zip(text, kinds, strict=True))
+        spaced = re.sub(" +", " ", f" {''.join(letters)} ") if "L" in kinds else ""
+        counts.update(spaced[at : at + 3] for at in range(len(spaced) - 2))
+    for trigram, count in counts.items():
+        rotated = (np.roll(letter_vector(c), 8 * (2 - place)) for place, c in enumerate(trigram))
+        total += round(4 * math.sqrt(count)) * math.prod(rotated)
+    return total / max(np.linalg.norm(total), 1)
+
+
+def letter_vector(letter):
+    draws = mix(mix(np.array([ord(letter)], np.uint64)) + np.arange(32, dtype=np.uint64))
+    return 1 - 2 * np.unpackbits(draws.astype("<u8").view(np.uint8)).astype(int)
+
+
+def test_predictions_and_scores_are_those_of_a_naive_version(spark, profiles):
+    lessons = rows(training(spark).dropna(subset="text"), "lang", "text")
+    prototypes = {
+        lang: naive_bundle(text for label, text in lessons if label == lang) for lang in SYLLABLES
+    }
+    random = Random(7)
+    texts = [prose(random, size, lang) for size in (1, 3, 200) for lang in SYLLABLES] + ODD_TEXTS
+    found = rows(identify_languages(documents(spark, texts), profiles))
+    for text, (_, lang, score) in zip(texts, found, strict=True):
+        vector = naive_bundle([text or ""])
+        best = max(prototypes, key=lambda name: vector @ prototypes[name])
+        assert lang == (best if vector.any() else "und")
+        assert score == pytest.approx(max(vector @ prototypes[best], 0), abs=1e-8)
+
+
 def test_unseen_texts_are_recognised(spark, profiles):
     random, langs = Random(2), list(SYLLABLES) * 30
     texts = [prose(random, 4, lang).upper() for lang in langs]

@@ -1,5 +1,6 @@
 """The corpus pipeline, on documents with faults that are made up for the tests."""
 
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from opslens.workspace import materialize
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import rows
 
 
@@ -64,8 +65,48 @@ def test_run_packs_what_is_left(spark, docs, texts, tmp_path, library_ids):
 
 
 def test_without_labels_only_texts_without_a_letter_go(spark):
-    kept = corpus_pipeline.language_id(spark, documents(spark, ["word", "12", None]), "unused")
-    assert rows(kept, "text") == [("word",)]
+    unlabelled = documents(spark, ["word", "12", None])
+    for table in (unlabelled, unlabelled.drop("lang")):
+        assert rows(corpus_pipeline.language_id(spark, table, "unused"), "text") == [("word",)]
+
+
+@pytest.mark.parametrize("withheld", ["de", "en", "es", "fr"])
+def test_a_language_that_was_not_learned_goes(spark, data_root, withheld):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").withColumns(
+        {"is_learned": F.col("lang") != withheld, "words": F.regexp_count("text", F.lit(r"\S+"))}
+    )
+    docs = docs.withColumn("lang", F.when(F.col("is_learned"), F.col("lang")))
+    kept = corpus_pipeline.language_id(spark, docs, "unused")
+    before, after = (
+        Counter(label for (label,) in rows(table.where("is_learned OR words >= 50"), "is_learned"))
+        for table in (docs, kept)
+    )
+    assert after[False] <= 0.1 * before[False] and after[True] >= 0.99 * before[True]
+
+
+def test_only_the_wanted_languages_stay(spark, docs):
+    kept = corpus_pipeline.language_id(spark, docs, "unused", languages=["fi"])
+    assert rows(kept, "doc_id") == [(1,), (6,), (6,), (7,)]
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", [None, 4, 4, 5, 5]),
+        ("exact_dedup", [None, 3, 4, 5]),
+        ("near_dedup", [None, 1, 2, 3, 4, 5]),
+        ("suffix_array_dedup", [None, 3, 5, 5]),
+        ("best_fit_packing", [None, 1, 1, 2, 3, 4, 4, 5, 5]),
+    ],
+)
+def test_each_stage_alone_takes_odd_rows(spark, name, expected):
+    random = Random(2)
+    long, short, nameless = prose(random, 80), prose(random, 5), prose(random, 30)
+    texts = [None, None, "", " \n", long, long, short, short, nameless]
+    odd = documents(spark, texts, [1, 1, 2, 3, 4, 4, 5, 5, None], ["en"] * 8 + [None])
+    others = documents(spark, ODD_TEXTS[4:], range(100, 96 + len(ODD_TEXTS)))
+    result = dict(corpus_pipeline.STAGES)[name](spark, odd.union(others), "unused")
+    assert [n for (n,) in rows(result, "doc_id") if (n or 0) < 100] == expected
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
