@@ -1,15 +1,19 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns that they
-were given, whatever other columns there are, and an empty table stays empty.
+were given, whatever other columns there are, and an empty table stays empty. Every stage judges
+whole texts, so a very long one is held by one task, which needs up to twenty times its size.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.llm.documents import kept_rows
 from opslens.llm.exact_dedup import exact_duplicates
-from opslens.llm.language_id import keep_languages, learn_profiles
+from opslens.llm.language_filter import filter_languages
+from opslens.llm.language_id import learn_profiles
 from opslens.llm.near_dedup.groups import near_duplicates
 from opslens.llm.near_dedup.signatures import Similarity
 from opslens.llm.packing.sequences import pack_pieces
@@ -20,16 +24,20 @@ from opslens.llm.vocabularies import tokenizer_file
 from opslens.workspace import Scratch, materialize
 
 
-def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def language_id(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None
+) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the texts that are in none.
 
-    Null texts and texts without a letter go. A document needs no label of its own to stay. If
-    none has one, there is nothing to compare with, and every text with a letter stays.
+    With ``languages``, only those of the learned ones stay. Null texts and texts without a letter
+    go. A document needs no label of its own to stay. If none has one, or there is no ``lang``,
+    there is nothing to compare with, and every text with a letter stays. A tie goes to the first
+    language in ascending order, and repeated rows stay or go together.
     """
-    profiles = learn_profiles(docs)
-    if not profiles.languages:
+    profiles = learn_profiles(docs) if "lang" in docs.columns else None
+    if not (profiles and profiles.languages):
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return keep_languages(docs, profiles)
+    return filter_languages(docs, profiles, languages)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +59,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage of 200 bytes or more that occurs twice, and update ``n_chars``.
 
-    Documents with no text left go, and so do those that came with a null or empty one.
+    Documents with no text left go, and so do those that came with a null or empty one. No
+    occurrence is spared, so there are no ties, and repeated rows of 200 bytes or more all go.
     """
     cut = without_repeats(docs, min_bytes=200).where(F.col("text") != "")
     if "n_chars" not in docs.columns:
@@ -62,7 +71,8 @@ def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a 2,048-token sequence.
 
-    A null or empty text is the end token alone, and a repeated row is packed each time.
+    A null or empty text is the end token alone, and a repeated row is packed each time. Ties
+    between pieces of equal length are decided by hashes of their rows.
     """
     pieces = token_pieces(docs, tokenizer_file(BYTE_BPE))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")))
