@@ -2,7 +2,7 @@
 
 Records are sorted by URL and page id. Spark's own range partitioner samples at random, so the
 shards are cut from an exact running total of sizes instead, taken on the records' keys alone.
-Each shard is written by one task, which starts a new file whenever the current one would outgrow
+Each shard has a task of its own, which starts a new file whenever the current one would outgrow
 its compressed size.
 
 A file is written under a temporary name and renamed when it is complete. A retried task renames
@@ -66,10 +66,10 @@ BATCH_BYTES = 8 * 2**20
 ROWS_PER_STEP = 256
 
 # Shards get an equal share of the uncompressed bytes, within these bounds.
-MIN_SHARD_BYTES, MAX_SHARD_BYTES = 2**18, 2**33
+MIN_SHARD_BYTES, MAX_SHARD_BYTES = 2**18, 2**28
 
 # The first key of each shard is broadcast, and this bounds them. Beyond it, shards grow.
-MAX_SHARDS = 2**16
+MAX_SHARDS = 2**19
 
 
 def write_archive(
@@ -84,7 +84,8 @@ def write_archive(
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the largest page id is a
     response, and the others are revisits of it. A file exceeds ``max_file_bytes`` only if a single
-    record does. There are fewer ``shards`` if they would be tiny, and more if they would be huge.
+    record does. There are fewer ``shards`` if they would be tiny, and more if one would exceed 256
+    MiB.
 
     Null html is an empty payload, a null URL is ``about:blank``, and a null id counts as the
     smallest. Equal ids are decided by the larger URL. A repeated row gets a record each time, with
@@ -190,10 +191,11 @@ def _in_shard_order(keyed: DataFrame, plan: DataFrame, date: str) -> DataFrame:
     firsts = plan.groupBy("shard").agg(F.min("key").alias("key")).toArrow().sort_by("shard")
     schema = f"shard bigint, key {keyed.schema['key'].dataType.simpleString()}, member binary"
     bounds = spark.sparkContext.broadcast(firsts.to_pydict())
+    tasks = max(firsts["shard"].to_pylist(), default=0) + 1
     return (
         map_batches(keyed, _compress_responses, schema, firsts=bounds, date=date)
         .unionByName(plan, allowMissingColumns=True)
-        .repartition(shuffle_partitions(spark), "shard")
+        .repartitionById(tasks, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "key", F.col("member").isNotNull())
     )
 
