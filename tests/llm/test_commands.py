@@ -99,3 +99,13 @@ def test_refusals(call, tmp_path, capsys):
     complaints = capsys.readouterr().err
     assert "exists already" in complaints and "no text is labelled xx" in complaints
     assert not (tmp_path / "new").exists()
+
+
+def test_mix_collocations_and_divergence(spark, tmp_path, call, result):
+    (tmp_path / "weights.json").write_text('{"source": null, "weight": 1}')
+    mixed = result("mix --docs {tmp}/docs --weights {tmp}/weights.json")
+    assert rows(mixed, "doc_id", "text") == list(enumerate(TEXTS))
+    assert call("collocations --docs {tmp}/docs --min-count 3 --output {tmp}/phrases") == 0
+    assert set(rows(spark.read.parquet(f"{tmp_path}/phrases"), "lang")) == {("en",)}
+    assert call("divergence --docs {tmp}/docs --output {tmp}/audit") == 0
+    assert spark.read.parquet(f"{tmp_path}/audit/pairs").count() == 0
