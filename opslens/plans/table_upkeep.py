@@ -77,8 +77,7 @@ class TieredLog:
 
     def read(self, schema: str) -> DataFrame:
         """All rows behind their ``tier``. Refused while a change is half made."""
-        if self._journal.unfinished():
-            raise RuntimeError(f"an upkeep of {self.live} is unfinished; wait for it or rerun it")
+        self._require_settled()
         live, archive = (
             read_table(self.spark, root, schema).select(F.lit(tier).alias("tier"), "*")
             for tier, root in self._roots().items()
@@ -133,6 +132,16 @@ class TieredLog:
                 logger.info("upkeep of %s handled these files: %s", self.live, dict(done))
                 return done
 
+    def leftovers(self) -> list[str]:
+        """The folders of replaced files and of stopped runs, which the tables' owner may delete."""
+        self._require_settled()
+        folders = (f"{root}/_upkeep" for root in (self.live, self.archive))
+        return [f"{f}/{name}" for f in folders for name in filesystem.child_names(self.spark, f)]
+
+    def _require_settled(self) -> None:
+        if self._journal.unfinished():
+            raise RuntimeError(f"an upkeep of {self.live} is unfinished; wait for it or rerun it")
+
     def _change(self, files: DataFrame, upkeep: Upkeep, scratch: Scratch) -> Counter[str]:
         """Replace the planned files of some whole days."""
         spark, roots, done = self.spark, self._roots(), Counter()

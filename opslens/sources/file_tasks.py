@@ -27,6 +27,15 @@ Batches = Iterable[pa.RecordBatch]
 LINES = pa.schema({"source_file": pa.string(), "line": pa.binary(), "fault": pa.string()})
 DIGESTS = pa.schema({"rel_path": pa.string(), "md5": pa.string(), "size_bytes": pa.int64()})
 
+# The first bytes of gzip, zlib, bzip2, Zstandard and LZ4 files, and Arrow's codec for each.
+_MAGIC = {
+    b"\x1f\x8b": "gzip",
+    b"\x78\x9c": "gzip",
+    b"BZh": "bz2",
+    b"\x28\xb5\x2f\xfd": "zstd",
+    b"\x04\x22\x4d\x18": "lz4",
+}
+
 _URI = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(/.*|)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
@@ -60,7 +69,8 @@ def as_batches(rows: Iterable[tuple], schema: pa.Schema, size: int = ROWS_PER_BA
 def read_lines(batches: Batches, tolerant: bool) -> Batches:
     """``(path, source_file, codec, start, stop)`` to the :data:`LINES` that start in that range.
 
-    A file with a codec is read whole. One that cannot be read fails the task, unless it is
+    A file with a codec, which may be ``detect``, is read whole. One that cannot be read fails the
+    task, unless it is
     ``tolerant``: then the lines so far are followed by a row with only the ``fault``.
     """
     for uri, source_file, codec, start, stop in rows_of(batches):
@@ -84,7 +94,8 @@ def copy_files(batches: Batches) -> Batches:
     """Copy each ``(rel_path, source, target)``, and give the :data:`DIGESTS` of the copies.
 
     A copy is written under a temporary name, read back, and renamed only if its digest is that of
-    the source. Each attempt of a task has its own temporary names, and a rerun uses them again.
+    the source. A failed one is removed. Each attempt of a task has its own temporary names, and a
+    rerun uses them again, which clears what a killed task has left.
     """
     return as_batches(((name, *_copy(*places)) for name, *places in rows_of(batches)), DIGESTS)
 
@@ -105,7 +116,9 @@ def move_files(batches: Batches) -> Batches:
 
 def _lines(uri: str, codec: str | None, start: int, stop: int) -> Iterator[pa.Array]:
     filesystem, path = locate(uri)
-    raw = filesystem.open_input_stream(path, codec) if codec else filesystem.open_input_file(path)
+    raw = filesystem.open_input_file(path)
+    if compression := _compression(raw, path) if codec == "detect" else codec:
+        raw = pa.CompressedInputStream(raw, compression)
     with io.BufferedReader(raw) as stream:
         if start:
             stream.seek(start - 1)
@@ -118,6 +131,16 @@ def _lines(uri: str, codec: str | None, start: int, stop: int) -> Iterator[pa.Ar
             yield pc.split_pattern(pa.array([block.removesuffix(b"\n")]), b"\n").flatten()
 
 
+def _compression(file: pa.NativeFile, path: str) -> str | None:
+    """How a file with the extension of a compressed one is to be read, going by its first bytes."""
+    opening = file.read(4)
+    file.seek(0)
+    known = next((name for magic, name in _MAGIC.items() if opening.startswith(magic)), None)
+    if not known and b"\0" in opening:
+        raise OSError(f"{posixpath.basename(path)} is neither text nor compressed in a known way")
+    return known
+
+
 def _digest(uri: str, copy_to: pa.NativeFile | None = None) -> tuple[str, int]:
     filesystem, path = locate(uri)
     md5, size = hashlib.md5(usedforsecurity=False), 0
@@ -135,13 +158,17 @@ def _copy(source: str, target: str) -> tuple[str, int]:
     suffix = f".{task.attemptNumber() if task else 0}._COPYING_"
     filesystem, path = locate(target)
     filesystem.create_dir(posixpath.dirname(path))
-    with filesystem.open_output_stream(path + suffix, compression=None) as stream:
-        expected = _digest(source, stream)
-    stored = _digest(target + suffix)
-    if stored != expected:
-        raise OSError(f"the copy of {source} differs from it, so {target} stays as it was")
-    filesystem.move(path + suffix, path)
-    return stored
+    stream = filesystem.open_output_stream(path + suffix, compression=None)
+    try:
+        with stream:
+            expected = _digest(source, stream)
+        if _digest(target + suffix) != expected:
+            raise OSError(f"the copy of {source} differs from it, so {target} stays as it was")
+        filesystem.move(path + suffix, path)
+    except OSError:
+        filesystem.delete_file(path + suffix)
+        raise
+    return expected
 
 
 def _checksum_file(path: str) -> str:

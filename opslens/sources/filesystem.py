@@ -1,6 +1,6 @@
 """Metadata calls on single paths, through the file systems that the session is configured for.
 
-This is the only module that deletes, and it deletes only what this very process has created.
+Nothing is ever deleted here but what this very process has created.
 """
 
 import re

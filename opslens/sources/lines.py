@@ -34,7 +34,7 @@ TEXT_BYTES_PER_TASK = 128 * 2**20
 Reader = Callable[[DataFrame, bool], DataFrame]
 
 _MARKER = r"/(_SUCCESS\z|_temporary/|_spark_metadata/|\.[^/]*\.crc\z)|\._COPYING_\z"
-_COMPRESSED = r"\.(gz|bz2|zst)\z"
+_COMPRESSED = r"\.(gz|deflate|bz2|zst|lz4|snappy)\z"
 
 
 def scan_log_lines(
@@ -122,9 +122,9 @@ def with_content(files: DataFrame) -> DataFrame:
 def read_text_files(files: DataFrame, tolerant: bool = False) -> DataFrame:
     """The lines of the files in a listing, or in a stream of listed files.
 
-    Files are split into ranges of bytes, unless their extension says that they are compressed. One
-    that cannot be read is an error. If the reader is ``tolerant``, it instead gives a row without a
-    line, and with the reason in a further column ``fault``.
+    Files are split into ranges of bytes, unless their extension says that they may be compressed.
+    One that cannot be read is an error. If the reader is ``tolerant``, it instead gives a row
+    without a line, and with the reason in a further column ``fault``.
     """
     piece_bytes, tasks = TEXT_BYTES_PER_TASK, files.sparkSession.sparkContext.defaultParallelism
     if not files.isStreaming:

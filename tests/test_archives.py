@@ -87,7 +87,7 @@ def test_a_copy_that_differs_fails_and_replaces_nothing(tmp_path, monkeypatch):
     job = pa.record_batch({name: [f"{tmp_path}/{name}"] for name in ("name", "source", "target")})
     with pytest.raises(OSError, match="differs"):
         list(file_tasks.copy_files([job]))
-    assert (tmp_path / "target").read_text() == "old"
+    assert contents(tmp_path) == {"source": "new", "target": "old"}
 
 
 def test_a_sync_that_cannot_be_done_fails(spark, tmp_path):

@@ -8,6 +8,7 @@ from operator import itemgetter
 import pytest
 from pyspark.sql import functions as F
 
+from opslens.functions.basics import scaled_ratio
 from opslens.operators import ordering
 from opslens.workspace import session_settings
 from tests.support import AS_IF_LARGE, final_plan, ordered, rows
@@ -88,3 +89,19 @@ def test_top_per_group(spark, pairs):
         for name, values in groups(pairs)
         for row_no, value in enumerate(values[:2], start=1)
     ]
+
+
+def test_running_totals_start_afresh_in_each_group(spark):
+    numbers = spark.range(100).withColumn("is_large", F.col("id") >= 10)
+    totals = ordering.running_total(ordering.sort_into_slices(numbers, "id"), "id", ["is_large"])
+    groups = range(10), range(10, 100)
+    assert rows(totals, "id", "earlier", "overall") == [
+        (n, sum(range(group.start, n)), sum(group)) for group in groups for n in group
+    ]
+
+
+def test_ratios_are_exact_on_both_sides_of_64_bits(spark):
+    parts, whole = [0, 7, 2**63 // 10**9 - 1, 2**63 // 10**9 + 1, 2**63 - 2], 2**63 - 1
+    table = spark.createDataFrame([(part,) for part in parts], "part bigint")
+    ratios = table.select(scaled_ratio(F.col("part"), F.lit(whole), 10**9))
+    assert rows(ratios) == [(10**9 * part // whole,) for part in parts]

@@ -2,10 +2,12 @@
 
 import gzip
 import os
+import zlib
 from datetime import date
 from functools import partial
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -101,6 +103,19 @@ def test_hidden_text_file_is_split_between_lines(spark, tmp_path, monkeypatch):
     assert len({task for _, task in found}) > 2
 
 
+def test_first_bytes_decide_how_a_text_file_is_compressed(spark, tmp_path):
+    codecs = {"gz": "gzip", "bz2": "bz2", "zst": "zstd", "lz4": "lz4"}
+    for extension, codec in codecs.items():
+        with pa.output_stream(tmp_path / f"a.{extension}", codec) as stream:
+            stream.write(b"text\n")
+    (tmp_path / "a.deflate").write_bytes(zlib.compress(b"text\n"))
+    write_log(tmp_path / "plain.gz", "text")
+    # Made up to open like a file in Hadoop's block format.
+    (tmp_path / "blocks.snappy").write_bytes(b"\0\0\0\5")
+    found = lines.read_text_files(lines.list_log_files(spark, [str(tmp_path)]), tolerant=True)
+    assert rows(found.select("line", F.isnull("fault"))) == [(None, False)] + [("text", True)] * 6
+
+
 def test_overlapping_sources_are_both_read(spark, logs):
     scan = lines.scan_log_lines(spark, str(logs))
     assert lines.union_log_sources(scan, scan).count() == 6

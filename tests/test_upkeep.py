@@ -62,7 +62,7 @@ def test_old_days_move_small_files_merge_and_idle_days_stay(log, tmp_path):
     assert files_per_day(log.live) == Counter(map(folder_of, [FIRST_KEPT, UNDATED, IDLE, IDLE]))
     assert files_per_day(log.archive) == Counter(map(folder_of, [OLDER, OLD, OLD]))
     assert file_states(Path(log.live, folder_of(IDLE))) == idle
-    assert len(file_states(Path(log.live, "_upkeep"))) == 8
+    assert sum(len(file_states(folder)) for folder in log.leftovers()) == 8
 
     before = file_states(tmp_path)
     assert log.maintain(UPKEEP) == {}
@@ -101,6 +101,19 @@ def test_a_stop_at_each_step_loses_and_doubles_nothing(log, monkeypatch):
     assert rows(log.read(SCHEMA)) == expected
 
 
+def test_a_load_during_the_upkeep_loses_no_row(log, monkeypatch):
+    def load_then_carry_out(*arguments, carry_out=journal.MoveJournal.carry_out):
+        monkeypatch.undo()
+        append(log, OLD, "meanwhile", ["/meanwhile"])
+        carry_out(*arguments)
+
+    append(log, OLD, "part-0", ["/before"])
+    monkeypatch.setattr(journal.MoveJournal, "carry_out", load_then_carry_out)
+    log.maintain(UPKEEP)
+    found = rows(log.read(SCHEMA), "tier", "uri")
+    assert found == [("archive", "/before"), ("archive", "/meanwhile")]
+
+
 def test_late_rows_follow_their_day_and_keep_columns_of_their_own(log):
     append(log, OLD, "part-0", ["/early"])
     log.maintain(UPKEEP)
