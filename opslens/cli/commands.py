@@ -472,15 +472,17 @@ def stream(
 ) -> None:
     """Run a streaming job on the files that arrive in a folder.
 
-    The jobs are lb-ingest, which reads text files, and status-windows, top-clients, bitrate-usage,
-    viewer-sessions, capture-queue, metric-density (with --catalog), object-counters and cell-edits
-    (with --table), which read Parquet files.
+    The jobs are lb-ingest and cdn-ingest, which read log files, and status-windows, top-clients,
+    bitrate-usage, viewer-sessions, capture-queue, metric-density (with --catalog), object-counters
+    and cell-edits (with --table), which read Parquet files.
     """
     arriving = partial(stream_dataset, spark, inbox)
     stateful = output, every, late_limit, state_partitions
     match job:
         case "lb-ingest":
             running = lb_streams.ingest_lb_logs(spark, inbox, output, every)
+        case "cdn-ingest":
+            running = cdn_streams.ingest_cdn_logs(spark, inbox, output, every)
         case "status-windows":
             running = lb_streams.track_status_windows(arriving("lb_lines"), *stateful)
         case "top-clients":

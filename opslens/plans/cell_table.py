@@ -11,7 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslens.operators.cells import ADDRESS, CELL, CHANGE, cell_changes, latest_changes, overlay
+from opslens.operators.cells import (
+    ADDRESS,
+    CELL,
+    CHANGE,
+    cell_changes,
+    cells_get,
+    latest_changes,
+    overlay,
+)
 from opslens.sinks.deltas import DeltaLog
 from opslens.sinks.key_ranges import range_number, split_ranges, write_ranges
 from opslens.sinks.versions import Versions
@@ -90,12 +98,15 @@ class CellTable:
         """The current cells. ``edit_seq`` is that of the winning put, or null if there was none."""
         return _existing(self.winners())
 
-    def get(self, row_keys: Sequence[str]) -> DataFrame:
-        """Like :meth:`read`, for a few rows. Only their own ranges of the base are opened."""
+    def get(self, row_keys: DataFrame | Sequence[str]) -> DataFrame:
+        """Like :meth:`read`, for a list or a table of row keys. Only their ranges are opened."""
         first_keys, folders = zip(*self.ranges().items(), strict=True)
-        base = self._entries({folders[bisect_right(first_keys, key) - 1] for key in row_keys})
-        is_wanted = F.col("row_key").isin(list(row_keys))
-        return _existing(overlay(base.where(is_wanted), self.pending().read().where(is_wanted)))
+        if isinstance(row_keys, DataFrame):
+            (numbers,) = row_keys.agg(F.collect_set(range_number("row_key", first_keys))).first()
+        else:
+            numbers = {bisect_right(first_keys, key) - 1 for key in row_keys}
+        stored = self._entries(folders[number] for number in numbers), self.pending().read()
+        return _existing(overlay(*(cells_get(entries, row_keys) for entries in stored)))
 
     def scan(self, start: str, stop: str) -> DataFrame:
         """Like :meth:`get`, for the rows from the key ``start`` to just before ``stop``."""

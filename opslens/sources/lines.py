@@ -126,7 +126,7 @@ def read_text_files(files: DataFrame, tolerant: bool = False) -> DataFrame:
     One that cannot be read is an error. If the reader is ``tolerant``, it instead gives a row
     without a line, and with the reason in a further column ``fault``.
     """
-    piece_bytes, tasks = TEXT_BYTES_PER_TASK, files.sparkSession.sparkContext.defaultParallelism
+    piece_bytes, tasks = TEXT_BYTES_PER_TASK, _cores(files)
     if not files.isStreaming:
         work = FileWork.of(files)
         piece_bytes = min(piece_bytes, work.fair_share)
@@ -142,39 +142,50 @@ def read_text_files(files: DataFrame, tolerant: bool = False) -> DataFrame:
 
 
 def read_gzip_files(files: DataFrame, tolerant: bool = False) -> DataFrame:
-    """Like :func:`read_text_files`, for a listing of gzip files.
+    """Like :func:`read_text_files`, for gzip files of any name.
 
     A gzip file cannot be split, so one task decompresses it. If it is more than a core's share of
     the listing, its lines are then dealt out, because parsing costs far more than decompressing.
     """
+    whole = {"codec": F.lit("gzip"), "start": F.lit(0), "stop": F.col("size_bytes")}
+    pieces = with_content(files).withColumns(whole)
+    if files.isStreaming:
+        return _read(pieces.repartition(_cores(files)), tolerant)
 
-    def gunzip(chosen: DataFrame) -> DataFrame:
-        whole = {"codec": F.lit("gzip"), "start": F.lit(0), "stop": F.col("size_bytes")}
-        dealt = work.deal(with_content(chosen), GZIP_BYTES_PER_TASK)
-        return _read(dealt.withColumns(whole), tolerant)
+    def gunzip(chosen: Column) -> DataFrame:
+        return _read(work.deal(pieces.where(chosen), GZIP_BYTES_PER_TASK), tolerant)
 
     work = FileWork.of(files)
     is_large = F.col("size_bytes") > work.fair_share
-    lines = gunzip(files.where(~is_large))
+    lines = gunzip(~is_large)
     if work.largest_bytes > work.fair_share:
-        lines = lines.unionByName(gunzip(files.where(is_large)).hint("rebalance"))
+        lines = lines.unionByName(gunzip(is_large).hint("rebalance"))
     return lines
 
 
+def file_faults(files: DataFrame, read: Reader) -> DataFrame:
+    """``source_file, fault`` of the listed files that cannot be read to their end."""
+    faulty = read(files, True).where(F.col("fault").isNotNull())
+    return faulty.groupBy("source_file").agg(F.min("fault").alias("fault"))
+
+
 def readable_files(files: DataFrame, read: Reader, faults_path: str, scratch: Scratch) -> DataFrame:
     """The listed files that can be read to their end, at the price of reading them once more.
 
     The others are appended to ``faults_path`` as ``source_file, fault``. None of their lines is
     loaded, so each can be loaded whole once it has been delivered again.
     """
-    faulty = read(files, True).where(F.col("fault").isNotNull()).groupBy("source_file")
-    faults = scratch.store(faulty.agg(F.min("fault").alias("fault")))
+    faults = scratch.store(file_faults(files, read))
     faults.write.mode("append").parquet(faults_path)
     if count := faults.count():
         logger.warning("%d files cannot be read and are left out; see %s", count, faults_path)
     return files.join(faults, "source_file", "left_anti")
 
 
+def _cores(files: DataFrame) -> int:
+    return files.sparkSession.sparkContext.defaultParallelism
+
+
 def _read(pieces: DataFrame, tolerant: bool) -> DataFrame:
     lines = pieces.select("path", "source_file", "codec", "start", "stop").mapInArrow(
         partial(file_tasks.read_lines, tolerant=tolerant), from_arrow_schema(file_tasks.LINES)

@@ -7,11 +7,13 @@ from pyspark.sql.types import StructType
 
 from opslens.functions.times import slot_number, utc_date
 from opslens.operators.captures import capture_screen, header_value, is_get, with_call
-from opslens.operators.cdn_parsing import cdn_requests
+from opslens.operators.cdn_parsing import as_stored, cdn_requests, cdn_screen
 from opslens.operators.sessions import SESSION_GAP_S, span_bounds, with_session_start
 from opslens.operators.traffic import drop_probe_traffic, with_valid_time
+from opslens.schemas import CDN_LOG
 from opslens.sinks.deltas import DeltaLog
 from opslens.sinks.partitions import replacing
+from opslens.streaming.inbox import Inbox, WatchedJob
 from opslens.streaming.runner import appending, limit_lateness, merging, start_job
 
 BITRATE_WINDOWS = "window_start timestamp, bitrate string, total_bytes bigint, requests bigint"
@@ -24,6 +26,25 @@ _SPANS = """
 """
 
 
+def ingest_cdn_logs(
+    spark: SparkSession,
+    inbox: str,
+    folder: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> StreamingQuery | WatchedJob:
+    """Append the well-formed lines of arriving gzip files to a usage table, the others beside it.
+
+    A file that is cut, as one that is still being uploaded is, waits until it is whole.
+    """
+    append = appending(folder, StructType.fromDDL(CDN_LOG).names)
+
+    def start(lines: DataFrame) -> StreamingQuery:
+        return start_job(as_stored(cdn_screen(lines)), folder, "append", append, every)
+
+    return Inbox(spark, inbox, folder, files_per_batch, gzip=True).feed(start, every)
+
+
 def track_bitrate_usage(
     lines: DataFrame,
     folder: str,

@@ -13,33 +13,43 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from opslens.sources.datasets import file_stream
 from opslens.sources.filesystem import make_folder, own_folder, rename
-from opslens.sources.lines import list_log_files, read_text_files, with_content
+from opslens.sources.lines import (
+    file_faults,
+    list_log_files,
+    read_gzip_files,
+    read_text_files,
+    with_content,
+)
 from opslens.workspace import Scratch
 
-_ARRIVAL = "source_file string, path string, size_bytes bigint"
+_ARRIVAL = "source_file string, path string, size_bytes bigint, fault string"
 
 
 @dataclass
 class Inbox:
     """The log files below ``root``, whose arrivals are kept in a job's ``folder``.
 
-    A file is known by its path below the root and is read once, so it must appear whole. An empty
-    one counts as not having arrived yet.
+    A file is known by its path below the root and is read once, so a text file must appear whole.
+    An empty one counts as not having arrived yet. With ``gzip``, all files are gzip and are tested
+    first. One that is cut or damaged is recorded with its fault, gives no lines and does not stop
+    the job. It is tested again whenever its size has changed.
     """
 
     spark: SparkSession
     root: str
     folder: str
     files_per_batch: int | None = None
+    gzip: bool = False
     _polling: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
     _is_open: bool = field(default=True, init=False, repr=False)
 
     def arrivals(self) -> DataFrame:
-        """``source_file, path, size_bytes`` of the files that have been noticed so far."""
+        """``source_file, path, size_bytes, fault`` of the files that have been noticed so far."""
         make_folder(self.spark, self._arrivals)
         return self.spark.read.schema(_ARRIVAL).parquet(self._arrivals, recursiveFileLookup=True)
 
@@ -48,7 +58,7 @@ class Inbox:
         with self._polling, Scratch() as scratch:
             if self._is_open:
                 listed = list_log_files(self.spark, [self.root], root=self.root, scratch=scratch)
-                self._record(with_content(listed).join(self.arrivals(), "source_file", "left_anti"))
+                self._record(self._tested(self._unseen(with_content(listed)), scratch))
 
     def close(self) -> None:
         """Wait for a poll that is under way and allow no more, so another job can take over."""
@@ -61,7 +71,8 @@ class Inbox:
         reader = file_stream(self.spark).schema(_ARRIVAL)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", 1)
-        return read_text_files(reader.parquet(self._arrivals))
+        read = read_gzip_files if self.gzip else read_text_files
+        return read(reader.parquet(self._arrivals).where(F.col("fault").isNull()))
 
     def feed(
         self, start: Callable[[DataFrame], StreamingQuery], every: str | None
@@ -80,6 +91,18 @@ class Inbox:
         )
         return WatchedJob(self, job, watcher.start())
 
+    def _unseen(self, files: DataFrame) -> DataFrame:
+        seen = self.arrivals()
+        is_settled = seen["fault"].isNull() | (seen["size_bytes"] == files["size_bytes"])
+        is_same = seen["source_file"] == files["source_file"]
+        return files.join(seen, is_same & is_settled, "left_anti")
+
+    def _tested(self, files: DataFrame, scratch: Scratch) -> DataFrame:
+        if not self.gzip:
+            return files
+        files = scratch.store(files)
+        return files.join(file_faults(files, read_gzip_files), "source_file", "left")
+
     def _record(self, files: DataFrame) -> None:
         limit = {"maxRecordsPerFile": self.files_per_batch or 0}
         with own_folder(self.spark, f"{self.folder}/new") as staged:

@@ -62,8 +62,9 @@ def test_ranges_are_disjoint_and_a_get_or_scan_opens_only_its_own(spark, table):
     _, second, third, *_ = ranges
     table.merge(edits_of(spark, (1, second, "new"), (2, third, "elsewhere")))
     scanned = {key: "base" for (key,) in stored[1]} | {second: "new"}
-    reads = (table.get([second]), {second: "new"}), (table.scan(second, third), scanned)
-    for found, expected in reads:
+    key_table = spark.createDataFrame([(second,), (second,), (f"{second}x",)], "row_key string")
+    gets = [(table.get(keys), {second: "new"}) for keys in ([second], key_table)]
+    for found, expected in [*gets, (table.scan(second, third), scanned)]:
         assert values(found) == expected
         opened = [f for f in ranges.values() if filesystem.reads_from(found, f"{table.folder}/{f}")]
         assert opened == [ranges[second]]

@@ -9,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from opslens import workspace
 from opslens.plans.cell_table import CellTable
-from opslens.schemas import DATASETS, LB_LOG
+from opslens.schemas import CDN_LOG, DATASETS, LB_LOG
 from opslens.sources.datasets import stream_dataset
 from opslens.streaming import cdn_streams, lb_streams, store_streams
+from opslens.streaming.inbox import Inbox
 from opslens.streaming.runner import read_result
 from opslens.workspace import session_settings
 from tests.support import capture_line, cdn_line, lb_line, rows, utc, write_log
@@ -96,6 +97,21 @@ def test_a_failing_poll_ends_the_job_with_its_error(spark, tmp_path):
     assert not job.isActive
 
 
+def test_a_cut_gzip_file_is_noted_once_and_loaded_when_it_is_whole(spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", f"{tmp_path}/job"
+    write_log(inbox / "07:00.log", cdn_line(size=1), compress=True)
+    write_log(inbox / "_slow", cdn_line(size=2), cdn_line(size=3), compress=True)
+    whole, loaded = (inbox / "_slow").read_bytes(), []
+    # An upload that stalls and then completes, made up for the test.
+    for content in (whole[:-9], whole[:-9], whole):
+        (inbox / "_slow").write_bytes(content)
+        cdn_streams.ingest_cdn_logs(spark, str(inbox), folder).awaitTermination()
+        loaded.append([size for (size,) in rows(read_result(spark, folder, CDN_LOG), "bytes_sent")])
+    assert loaded == [[1], [1], [1, 2, 3]]
+    faulty = Inbox(spark, str(inbox), folder).arrivals().dropna(subset="fault")
+    assert rows(faulty, "source_file") == [("_slow",)]
+
+
 def test_running_job_takes_up_files_of_any_age(spark, tmp_path):
     inbox, folder = tmp_path / "inbox", f"{tmp_path}/job"
     write_log(inbox / "new.log", lb_line())
