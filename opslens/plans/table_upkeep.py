@@ -7,6 +7,7 @@ no reader sees them. Files are handled one by one, so loads may go on appending
 """
 
 import logging
+import math
 import uuid
 from collections import Counter
 from contextlib import ExitStack
@@ -93,6 +94,10 @@ class TieredLog:
         """
         roots, size = self._roots(), F.col("size_bytes")
         starts = [(root, f"{LOG_DAY[0]}=") for root in roots.values()]
+        for root, prefix in starts:
+            names = filesystem.child_names(self.spark, root)
+            if not all(name.startswith((prefix, "_", ".")) for name in names):
+                raise ValueError(f"{root} is not a table that is kept by day")
         files = (
             list_prefixes(self.spark, starts, scratch=scratch)
             .where(F.col("rel_path").rlike(rf"^{_DAY_FOLDER}/[^/]+\z") & _is_data())
@@ -117,20 +122,24 @@ class TieredLog:
         """Carry out the plan, and return the number of files per action other than ``keep``.
 
         Afterwards no day is in both tables, and none has two small files. The size of a merged file
-        is only known once it is written, so this plans again until nothing is left to do. The
-        tables take one upkeep at a time.
+        is only known once it is written, so this plans again until nothing is left to do. Without
+        loads, each plan is shorter than the one before. One that is not is the last, so that steady
+        loads cannot keep an upkeep running. The tables take one upkeep at a time.
         """
         self._journal.recover()
-        done = Counter()
+        done, earlier_count = Counter(), math.inf
         while True:
             with Scratch() as scratch:
                 planned = self.plan(upkeep, scratch).where(F.col("action") != "keep")
-                work, (days,) = scratch.store_measuring(planned, F.collect_set("day"))
+                work, (days, count) = scratch.store_measuring(
+                    planned, F.collect_set("day"), F.count("*")
+                )
                 for some in batched(sorted(days), DAYS_PER_CHANGE):
                     done += self._change(work.where(F.col("day").isin(*some)), upkeep, scratch)
-            if not days:
+            if not 0 < count < earlier_count:
                 logger.info("upkeep of %s handled these files: %s", self.live, dict(done))
                 return done
+            earlier_count = count
 
     def leftovers(self) -> list[str]:
         """The folders of replaced files and of stopped runs, which the tables' owner may delete."""

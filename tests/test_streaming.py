@@ -88,7 +88,7 @@ def test_a_hidden_file_alone_causes_a_load_and_no_listing_stays(spark, tmp_path,
     assert os.listdir(tmp_path / "shared") == [] and len(os.listdir(f"{folder}/arrivals")) == 1
 
 
-def test_a_failing_poll_ends_the_job_with_its_error(spark, tmp_path):
+def test_a_failing_poll_ends_the_job_and_a_restart_goes_on(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     job = lb_streams.ingest_lb_logs(spark, f"{tmp_path}/inbox", f"{tmp_path}/job", "1 second")
     job.inbox.root = f"{tmp_path}/unmounted/inbox"
@@ -96,6 +96,16 @@ def test_a_failing_poll_ends_the_job_with_its_error(spark, tmp_path):
         job.awaitTermination(120)
     assert not job.isActive
 
+    job = lb_streams.ingest_lb_logs(spark, f"{tmp_path}/inbox", f"{tmp_path}/job", "1 second")
+    try:
+        write_log(tmp_path / "whole", lb_line())
+        (tmp_path / "whole").rename(tmp_path / "inbox/.a")
+        job.processAllAvailable()
+        assert not job.awaitTermination(2)
+    finally:
+        job.stop()
+    assert lb_streams.read_ingested(spark, f"{tmp_path}/job").count() == 1
+
 
 def test_a_cut_gzip_file_is_noted_once_and_loaded_when_it_is_whole(spark, tmp_path):
     inbox, folder = tmp_path / "inbox", f"{tmp_path}/job"

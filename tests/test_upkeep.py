@@ -101,17 +101,18 @@ def test_a_stop_at_each_step_loses_and_doubles_nothing(log, monkeypatch):
     assert rows(log.read(SCHEMA)) == expected
 
 
-def test_a_load_during_the_upkeep_loses_no_row(log, monkeypatch):
+def test_steady_loads_lose_no_row_and_do_not_keep_the_upkeep_running(log, monkeypatch):
     def load_then_carry_out(*arguments, carry_out=journal.MoveJournal.carry_out):
-        monkeypatch.undo()
-        append(log, OLD, "meanwhile", ["/meanwhile"])
+        name = next(names)
+        append(log, OLD, name, [f"/{name}"])
         carry_out(*arguments)
 
+    names = iter(["during", "last"])
     append(log, OLD, "part-0", ["/before"])
     monkeypatch.setattr(journal.MoveJournal, "carry_out", load_then_carry_out)
     log.maintain(UPKEEP)
     found = rows(log.read(SCHEMA), "tier", "uri")
-    assert found == [("archive", "/before"), ("archive", "/meanwhile")]
+    assert found == [("archive", "/before"), ("archive", "/during"), ("live", "/last")]
 
 
 def test_late_rows_follow_their_day_and_keep_columns_of_their_own(log):
@@ -139,3 +140,6 @@ def test_senseless_requests_are_refused(spark, log):
         Upkeep(date(2024, 3, 31), -1)
     with pytest.raises(FileNotFoundError):
         log.maintain(UPKEEP)
+    Path(log.live, "batch=0").mkdir(parents=True)
+    with pytest.raises(ValueError, match="kept by day"):
+        log.maintain(UPKEEP)
