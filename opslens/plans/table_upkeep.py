@@ -1,4 +1,4 @@
-"""Upkeep of a log table that is kept by day: archiving old days and merging small files.
+"""Upkeep of a log table that is kept by day: archiving and restoring days, and merging small files.
 
 The work is planned from a listing alone, so a day that needs none is never opened. New files are
 staged and checked in full. A journal then publishes them, and only after that takes the files that
@@ -22,6 +22,7 @@ from opslens.functions.times import is_dated, log_date
 from opslens.operators.file_copy import copy_files
 from opslens.operators.joins import lookup_join
 from opslens.operators.ordering import bounded_batches
+from opslens.plans.log_holds import Hold, Holds, in_days
 from opslens.schemas import LOG_DAY
 from opslens.sinks.journal import MoveJournal
 from opslens.sources import filesystem
@@ -42,6 +43,7 @@ DAYS_PER_CHANGE = 64
 # Spark's reader is given the paths of at most this many small files at a time.
 FILES_PER_READ = 10_000
 
+_YEAR_PREFIX = f"{LOG_DAY[0]}="
 _DAY_FOLDER = "/".join(rf"{name}=(\d+)" for name in LOG_DAY)
 
 # What Spark's reader passes over in a table's folder.
@@ -79,25 +81,32 @@ class TieredLog:
     def read(self, schema: str) -> DataFrame:
         """All rows behind their ``tier``. Refused while a change is half made."""
         self._require_settled()
-        live, archive = (
-            read_table(self.spark, root, schema).select(F.lit(tier).alias("tier"), "*")
-            for tier, root in self._roots().items()
-        )
-        return live.unionByName(archive)
+        return self._rows(schema)
+
+    def read_days(self, schema: str, start: date, end: date) -> DataFrame:
+        """Like :meth:`read`, for a range of days. Only a change to one of these gets in the way."""
+        moved = F.regexp_extract("source", rf"{_DAY_FOLDER}/[^/]+\z", 0).alias("rel_path")
+        changing = self._journal.unfinished_moves().select(moved).withColumns(_day_parts())
+        if not changing.where(in_days(start, end)).isEmpty():
+            self._require_settled()
+        return self._rows(schema).where(in_days(start, end))
+
+    @property
+    def holds(self) -> Holds:
+        """What keeps days live beyond their retention. Every upkeep respects it."""
+        return Holds(self.spark, f"{self.live}/_holds")
 
     def plan(self, upkeep: Upkeep, scratch: Scratch | None = None) -> DataFrame:
         """Every data file with its ``day``, its ``tier``, and the tier that is its ``home``.
 
         The ``action`` is ``merge`` for the small files of a day that has several, ``copy`` for any
         other file that is not at home, and ``keep``. A day that has been archived stays so, and
-        rows that arrive for it later follow it.
+        rows that arrive for it later follow it. Only a hold, which lasts to ``held_until``, makes
+        the live table its home again.
         """
         roots, size = self._roots(), F.col("size_bytes")
-        starts = [(root, f"{LOG_DAY[0]}=") for root in roots.values()]
-        for root, prefix in starts:
-            names = filesystem.child_names(self.spark, root)
-            if not all(name.startswith((prefix, "_", ".")) for name in names):
-                raise ValueError(f"{root} is not a table that is kept by day")
+        self._require_by_day(roots)
+        starts = [(root, _YEAR_PREFIX) for root in roots.values()]
         files = (
             list_prefixes(self.spark, starts, scratch=scratch)
             .where(F.col("rel_path").rlike(rf"^{_DAY_FOLDER}/[^/]+\z") & _is_data())
@@ -105,8 +114,14 @@ class TieredLog:
             .withColumn("tier", F.when(F.col("root") == roots["live"], "live").otherwise("archive"))
         )
         is_small, is_archived = size < upkeep.small_file_bytes, F.col("tier") == "archive"
-        home = F.when(F.bool_or(is_archived | upkeep.has_expired()), "archive").otherwise("live")
-        days = files.groupBy(*LOG_DAY).agg(home.alias("home"), F.count_if(is_small).alias("small"))
+        is_old = F.bool_or(is_archived | upkeep.has_expired()).alias("is_old")
+        home = F.when(F.col("is_old") & F.col("held_until").isNull(), "archive").otherwise("live")
+        days = (
+            files.groupBy(*LOG_DAY)
+            .agg(is_old, F.count_if(is_small).alias("small"))
+            .withColumn("held_until", self.holds.held_until(upkeep.today))
+            .withColumn("home", home)
+        )
         action = (
             F.when(is_small & (F.col("small") > 1), "merge")
             .when(F.col("tier") != F.col("home"), "copy")
@@ -115,7 +130,7 @@ class TieredLog:
         return (
             lookup_join(files, days, LOG_DAY)
             .withColumns({"day": F.format_string("%04d-%02d-%02d", *LOG_DAY), "action": action})
-            .select("day", "tier", "home", "action", "root", "rel_path", "size_bytes")
+            .select("day", "tier", "home", "action", "root", "rel_path", "size_bytes", "held_until")
         )
 
     def maintain(self, upkeep: Upkeep) -> Counter[str]:
@@ -126,11 +141,36 @@ class TieredLog:
         loads, each plan is shorter than the one before. One that is not is the last, so that steady
         loads cannot keep an upkeep running. The tables take one upkeep at a time.
         """
+        return self._settle(upkeep, F.lit(True))
+
+    def restore(
+        self, hold: Hold, today: date, small_file_bytes: int = SMALL_FILE_BYTES
+    ) -> Counter[str]:
+        """Place a hold, and move its archived days back to the live table. No other day is touched.
+
+        The hold is stored first, so after a stop either this or :meth:`maintain` completes the
+        move. The first upkeep after the hold has lapsed or been lifted archives the days again.
+        """
+        if hold.until < today:
+            raise ValueError(f"the hold {hold.name!r} has lapsed already")
+        upkeep = Upkeep(today, 0, small_file_bytes)
+        self._require_by_day(self._roots())
+        self.holds.place(hold)
+        return self._settle(upkeep, F.col("day").between(str(hold.start), str(hold.end)))
+
+    def leftovers(self) -> list[str]:
+        """The folders of replaced files and of stopped runs, which the tables' owner may delete."""
+        self._require_settled()
+        folders = (f"{root}/_upkeep" for root in (self.live, self.archive))
+        return [f"{f}/{name}" for f in folders for name in filesystem.child_names(self.spark, f)]
+
+    def _settle(self, upkeep: Upkeep, is_chosen: Column) -> Counter[str]:
+        """Plan and change the chosen days until nothing is left to do."""
         self._journal.recover()
         done, earlier_count = Counter(), math.inf
         while True:
             with Scratch() as scratch:
-                planned = self.plan(upkeep, scratch).where(F.col("action") != "keep")
+                planned = self.plan(upkeep, scratch).where(is_chosen & (F.col("action") != "keep"))
                 work, (days, count) = scratch.store_measuring(
                     planned, F.collect_set("day"), F.count("*")
                 )
@@ -141,11 +181,18 @@ class TieredLog:
                 return done
             earlier_count = count
 
-    def leftovers(self) -> list[str]:
-        """The folders of replaced files and of stopped runs, which the tables' owner may delete."""
-        self._require_settled()
-        folders = (f"{root}/_upkeep" for root in (self.live, self.archive))
-        return [f"{f}/{name}" for f in folders for name in filesystem.child_names(self.spark, f)]
+    def _rows(self, schema: str) -> DataFrame:
+        live, archive = (
+            read_table(self.spark, root, schema).select(F.lit(tier).alias("tier"), "*")
+            for tier, root in self._roots().items()
+        )
+        return live.unionByName(archive)
+
+    def _require_by_day(self, roots: dict[str, str]) -> None:
+        for root in roots.values():
+            names = filesystem.child_names(self.spark, root)
+            if not all(name.startswith((_YEAR_PREFIX, "_", ".")) for name in names):
+                raise ValueError(f"{root} is not a table that is kept by day")
 
     def _require_settled(self) -> None:
         if self._journal.unfinished():
@@ -161,7 +208,7 @@ class TieredLog:
                 stages.append(staging.enter_context(filesystem.own_folder(spark, prefix)))
                 own = files.where((F.col("home") == home) & (F.col("action") == action))
                 if action == "copy":
-                    copy_files(own, roots["live"], stages[-1])
+                    copy_files(own, roots["archive" if home == "live" else "live"], stages[-1])
                 else:
                     by_day = ["day", "rel_path"]
                     parts = bounded_batches(own, count, FILES_PER_READ, by_day, scratch)

@@ -43,6 +43,10 @@ class MoveJournal:
         begun = (entry for entry in entries if is_committed(self.spark, entry))
         return [entry for entry in begun if not exists(self.spark, f"{entry}/_done")]
 
+    def unfinished_moves(self) -> DataFrame:
+        """``step, source, target`` of all renames of those entries, whether made yet or not."""
+        return self.spark.read.schema(_MOVE).parquet(*self.unfinished())
+
     def recover(self) -> None:
         """Finish the changes that an earlier run has left."""
         for entry in self.unfinished():

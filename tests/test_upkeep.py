@@ -1,4 +1,4 @@
-"""Archiving and merging the files of a log table, with stops at every step."""
+"""Archiving, restoring and merging the files of a log table, with stops at every step."""
 
 from collections import Counter
 from datetime import date
@@ -10,6 +10,7 @@ import pytest
 
 from opslens.operators.file_copy import move_files
 from opslens.plans import table_upkeep
+from opslens.plans.log_holds import Hold
 from opslens.plans.table_upkeep import TieredLog, Upkeep
 from opslens.sinks import journal
 from tests.support import Stop, file_states, rows, stop
@@ -20,6 +21,7 @@ OLD, OLDER, FIRST_KEPT, IDLE, UNDATED = (
     (2024, 2, 29), (2023, 12, 31), (2024, 3, 1), (2024, 3, 2), (1, 1, 1)
 )
 LARGE = [f"/{number**7}" for number in range(500)]
+HOLD = Hold("outage", date(*OLD), date(*FIRST_KEPT), until=date(2024, 4, 7))
 
 
 def folder_of(day):
@@ -133,6 +135,71 @@ def test_files_that_shrink_when_merged_are_merged_again(log, monkeypatch):
     assert files_per_day(log.live).total() == 1 and log.read(SCHEMA).count() == 35
 
 
+def live_days(log):
+    return {row[1:4] for row in rows(log.read(SCHEMA)) if row[0] == "live"}
+
+
+def test_restored_days_stay_to_the_end_of_their_hold(log):
+    expected = sorted(row[1:] for row in fill(log))
+    log.maintain(UPKEEP)
+    others = file_states(Path(log.archive, folder_of(OLDER)))
+    assert log.restore(HOLD, HOLD.until, 2_000) == {"copy": 2}
+    assert live_days(log) == {OLD, FIRST_KEPT, IDLE, UNDATED}
+    assert files_per_day(log.archive) == {folder_of(OLDER): 1}
+    assert file_states(Path(log.archive, folder_of(OLDER))) == others
+
+    last_day = log.plan(Upkeep(HOLD.until, 30)).where("home = 'live'")
+    assert dict(rows(last_day, "day", "held_until")) == {
+        "0001-01-01": None, "2024-02-29": HOLD.until, "2024-03-01": HOLD.until
+    }
+    log.maintain(Upkeep(date(2024, 4, 8), 30, 2_000))
+    assert live_days(log) == {UNDATED}
+    assert rows(log.read(SCHEMA).drop("tier")) == expected
+
+
+def test_a_stopped_restore_blocks_only_its_days_and_an_upkeep_completes_it(log, monkeypatch):
+    expected = append(log, OLD, "a", ["/old"]) + append(log, IDLE, "a", ["/idle"])
+    log.maintain(UPKEEP)
+    expected += append(log, OLD, "a", ["/late"])
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(journal, "move_files", lambda *moves: stop(move_files(*moves)))
+        log.restore(HOLD, UPKEEP.today)
+    assert rows(log.read_days(SCHEMA, date(*FIRST_KEPT), date(*IDLE)), "uri") == [("/idle",)]
+    with pytest.raises(RuntimeError, match="unfinished"):
+        log.read_days(SCHEMA, date(*OLD), date(*IDLE))
+
+    assert log.maintain(UPKEEP) == {}
+    assert rows(log.read(SCHEMA)) == sorted(("live", *row) for row in expected)
+    before = file_states(log.live)
+    assert log.restore(HOLD, UPKEEP.today) == {} and file_states(log.live) == before
+
+
+def test_holds_overlap_and_can_be_prolonged_and_lifted(log):
+    def planned():
+        return rows(log.plan(UPKEEP), "home", "held_until")
+
+    append(log, OLD, "a", ["/"])
+    log.holds.place(HOLD)
+    for until in (date(2024, 4, 1), date(2024, 5, 1)):
+        log.holds.place(Hold("billing", date(*OLDER), date(*OLD), until))
+    assert planned() == [("live", date(2024, 5, 1))]
+    log.holds.lift("billing")
+    assert log.holds.all() == [HOLD] and planned() == [("live", HOLD.until)]
+    log.holds.lift("outage")
+    assert planned() == [("archive", None)]
+
+
+def test_senseless_holds_are_refused_and_not_stored(log):
+    with pytest.raises(ValueError, match="last day"):
+        Hold("backwards", date(*IDLE), date(*OLD), HOLD.until)
+    with pytest.raises(ValueError, match="lapsed"):
+        log.restore(HOLD, date(2024, 4, 8))
+    with pytest.raises(FileNotFoundError):
+        log.restore(HOLD, UPKEEP.today)
+    with pytest.raises(LookupError):
+        log.holds.lift("outage")
+
+
 def test_senseless_requests_are_refused(spark, log):
     with pytest.raises(ValueError, match="overlap"):
         TieredLog(spark, log.live, f"{log.live}/archive")
