@@ -11,8 +11,10 @@ import io
 import posixpath
 import re
 import sys
-from collections.abc import Iterable, Iterator
-from itertools import batched
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,6 +28,9 @@ Batches = Iterable[pa.RecordBatch]
 
 LINES = pa.schema({"source_file": pa.string(), "line": pa.binary(), "fault": pa.string()})
 DIGESTS = pa.schema({"rel_path": pa.string(), "md5": pa.string(), "size_bytes": pa.int64()})
+RANGE_DIGESTS = pa.schema(
+    {"rel_path": pa.string(), "start": pa.int64(), "size_bytes": pa.int64(), "md5": pa.string()}
+)
 
 # The first bytes of gzip, zlib, bzip2, Zstandard and LZ4 files, and Arrow's codec for each.
 _MAGIC = {
@@ -100,6 +105,27 @@ def copy_files(batches: Batches) -> Batches:
     return as_batches(((name, *_copy(*places)) for name, *places in rows_of(batches)), DIGESTS)
 
 
+def digest_ranges(batches: Batches) -> Batches:
+    """``(rel_path, path, start, size)`` to the :data:`RANGE_DIGESTS` of what the file has there."""
+    digests = (
+        (name, start, *reversed(_hash(_range_blocks(uri, start, size))))
+        for name, uri, start, size in rows_of(batches)
+    )
+    return as_batches(digests, RANGE_DIGESTS)
+
+
+def assemble_files(batches: Batches) -> Batches:
+    """Join adjacent ranges ``(rel_path, target, source, start, size, md5)`` into their targets.
+
+    Files are written as by :func:`copy_files`, and only if every range has its digest.
+    """
+    digests = (
+        (name, *_write_verified(target, partial(_hash, _checked_blocks(ranges)), name))
+        for (name, target), ranges in groupby(rows_of(batches), itemgetter(0, 1))
+    )
+    return as_batches(digests, DIGESTS)
+
+
 def move_files(batches: Batches) -> Batches:
     """Rename each ``(source, target)`` within its file system, unless that is done already."""
     for batch in batches:
@@ -143,17 +169,44 @@ def _compression(file: pa.NativeFile, path: str) -> str | None:
 
 def _digest(uri: str, copy_to: pa.NativeFile | None = None) -> tuple[str, int]:
     filesystem, path = locate(uri)
-    md5, size = hashlib.md5(usedforsecurity=False), 0
     with filesystem.open_input_stream(path, compression=None) as stream:
-        while block := stream.read(BLOCK_BYTES):
-            md5.update(block)
-            size += len(block)
-            if copy_to:
-                copy_to.write(block)
+        return _hash(iter(partial(stream.read, BLOCK_BYTES), b""), copy_to)
+
+
+def _hash(blocks: Iterable[bytes], copy_to: pa.NativeFile | None = None) -> tuple[str, int]:
+    md5, size = hashlib.md5(usedforsecurity=False), 0
+    for block in blocks:
+        md5.update(block)
+        size += len(block)
+        if copy_to:
+            copy_to.write(block)
     return md5.hexdigest(), size
 
 
+def _range_blocks(uri: str, start: int, size: int) -> Iterator[bytes]:
+    filesystem, path = locate(uri)
+    with filesystem.open_input_file(path) as file:
+        stop = min(start + size, file.size())
+        for offset in range(start, stop, BLOCK_BYTES):
+            yield file.read_at(min(BLOCK_BYTES, stop - offset), offset)
+
+
+def _checked_blocks(ranges: Iterable[tuple]) -> Iterator[bytes]:
+    for *_, uri, start, size, expected in ranges:
+        md5 = hashlib.md5(usedforsecurity=False)
+        for block in _range_blocks(uri, start, size):
+            md5.update(block)
+            yield block
+        if md5.hexdigest() != expected:
+            raise OSError(f"{uri} has changed from byte {start} on since it was checked")
+
+
 def _copy(source: str, target: str) -> tuple[str, int]:
+    return _write_verified(target, partial(_digest, source), source)
+
+
+def _write_verified(target: str, write: Callable, source: str) -> tuple[str, int]:
+    """``write`` fills a stream, and returns the digest and the size of what it has written."""
     task = TaskContext.get()
     suffix = f".{task.attemptNumber() if task else 0}._COPYING_"
     filesystem, path = locate(target)
@@ -161,7 +214,7 @@ def _copy(source: str, target: str) -> tuple[str, int]:
     stream = filesystem.open_output_stream(path + suffix, compression=None)
     try:
         with stream:
-            expected = _digest(source, stream)
+            expected = write(stream)
         if _digest(target + suffix) != expected:
             raise OSError(f"the copy of {source} differs from it, so {target} stays as it was")
         filesystem.move(path + suffix, path)
