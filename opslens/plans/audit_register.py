@@ -2,23 +2,28 @@
 
 import json
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from opslens.operators.finding_history import SPELL, displaced_spells, latest_spells
 from opslens.operators.findings import TRACKED_FINDING, AuditPolicy, advance_findings, run_audits
-from opslens.operators.snapshots import Snapshot
+from opslens.operators.snapshots import Snapshot, latest_parsed, parse_documents
 from opslens.sinks.versions import Versions
-from opslens.sources.filesystem import read_bytes, write_bytes
+from opslens.sources.filesystem import exists, read_bytes, write_bytes
+from opslens.workspace import Scratch
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class AuditRegister:
-    """The findings so far, and the names of the runs that gave them.
+    """The findings so far, their earlier spells, and the names of the runs that gave them.
 
-    Both are published together. So a run is merged exactly once: merging it again changes nothing,
+    All are published together. So a run is merged exactly once: merging it again changes nothing,
     and one that stopped halfway has left no trace.
     """
 
@@ -30,26 +35,53 @@ class AuditRegister:
         self.merge(run_audits(snapshot, policy), run_id)
         return self.findings()
 
+    def replay(self, docs: DataFrame, policy: AuditPolicy, runs: Mapping[str, int]) -> None:
+        """Catch up on runs that were not made, each as of its ``doc_seq`` and in that order.
+
+        The documents are parsed once for all of them. Runs that are merged already are skipped, so
+        a stopped replay goes on where it was.
+        """
+        due = sorted(runs.keys() - self.runs(), key=lambda run_id: (runs[run_id], run_id))
+        if not due:
+            return
+        with Scratch() as scratch:
+            parsed = scratch.store(parse_documents(docs).drop("body"))
+            for run_id in due:
+                known = parsed.where(F.col("doc_seq") <= runs[run_id])
+                self.merge(run_audits(partial(latest_parsed, known), policy), run_id)
+
     def merge(self, found: DataFrame, run_id: str) -> None:
         """Take ``audit_name, subject`` as all that the next run has found."""
         runs = self.runs()
         if run_id in runs:
             logger.info("the run %s is in %s already", run_id, self.folder)
             return
-        advanced = advance_findings(self.findings(), found, run_id)
+        before, earlier = self.findings(), self._earlier_spells()
         with self._versions.publishing() as version:
-            advanced.write.parquet(f"{version}/findings")
+            advance_findings(before, found, run_id).write.parquet(f"{version}/findings")
+            after = self.spark.read.schema(TRACKED_FINDING).parquet(f"{version}/findings")
+            earlier.unionByName(displaced_spells(before, after)).write.parquet(f"{version}/spells")
             write_bytes(self.spark, f"{version}/runs.json", json.dumps([*runs, run_id]).encode())
 
     def findings(self) -> DataFrame:
         """Every finding of any run, with its status after the last one and its history."""
         return self._versions.read("findings", TRACKED_FINDING)
 
+    def spells(self) -> DataFrame:
+        """Every stretch of runs in which a finding was open."""
+        return self._earlier_spells().unionByName(latest_spells(self.findings()))
+
     def runs(self) -> list[str]:
         """The runs that have been merged, in order."""
         latest = self._versions.latest()
         return json.loads(read_bytes(self.spark, f"{latest}/runs.json")) if latest else []
 
+    def _earlier_spells(self) -> DataFrame:
+        """Empty for a register that was written without any."""
+        latest = self._versions.latest()
+        paths = [f"{latest}/spells"] if latest and exists(self.spark, f"{latest}/spells") else []
+        return self.spark.read.schema(SPELL).parquet(*paths)
+
     @property
     def _versions(self) -> Versions:
         return Versions(self.spark, self.folder)

@@ -1,9 +1,12 @@
 """The register of audit findings. All documents and names are made up."""
 
 import json
+import re
+from itertools import product
 
 import pytest
 
+from opslens.operators.finding_history import finding_ages, finding_trend
 from opslens.operators.findings import AuditPolicy, run_audits
 from opslens.operators.snapshots import first_snapshot, snapshot_as_of
 from opslens.plans import audit_register
@@ -81,3 +84,36 @@ def test_a_finding_keeps_its_history_and_a_run_is_merged_once(spark, tmp_path, m
     for run_id in register.runs():
         AuditRegister(spark, str(tmp_path)).merge(found(spark, ["back", "stays"]), run_id)
     assert file_states(tmp_path) == before and register.runs() == ["1", "2", "3"]
+
+
+def test_ages_and_trend_of_every_possible_history_of_five_runs(spark, tmp_path):
+    # A subject spells its own history: it has an x for each run that finds it.
+    histories = ["".join(marks) for marks in product("x-", repeat=5) if "x" in marks]
+    register, runs = AuditRegister(spark, str(tmp_path)), ["mon", "tue", "wed", "thu", "fri"]
+    for place, run_id in enumerate(runs):
+        register.merge(found(spark, [h for h in histories if h[place] == "x"]), run_id)
+
+    def ages(history):
+        spells = [len(spell) for spell in re.findall("x+", history)]
+        age = len(history) - len(history.rstrip("x"))
+        return "a", history, runs[history.index("x")], len(spells), sum(spells), max(spells), age
+
+    def totals(run_no):
+        shapes = "-*x", ".*x-+x", ".*x-", ".*x"
+        counts = (sum(bool(re.fullmatch(s, h[:run_no])) for h in histories) for s in shapes)
+        return "a", run_no, runs[run_no - 1], *counts
+
+    assert rows(finding_ages(register.spells(), runs)) == sorted(map(ages, histories))
+    assert rows(finding_trend(register.spells(), runs)) == list(map(totals, range(1, 6)))
+
+
+def test_a_replay_merges_only_the_runs_that_are_due_in_the_order_of_fetching(spark, docs, tmp_path):
+    register = AuditRegister(spark, str(tmp_path))
+    register.replay(docs, POLICY, {"early": 3})
+    register.replay(docs, POLICY, {"last": 13, "middle": 9, "early": 3})
+    assert register.runs() == ["early", "middle", "last"]
+    assert rows(register.spells().where("subject IN ('i-1', 'closes')").drop("audit_name")) == [
+        ("closes", 1, "early", "last"), ("i-1", 1, "early", "middle"), ("i-1", 2, "last", None)
+    ]
+    trend = finding_trend(register.spells(), register.runs()).where("audit_name = 'excess_admin'")
+    assert rows(trend, "run_no", "first_seen", "backlog") == [(1, 0, 0), (2, 1, 1), (3, 0, 1)]
