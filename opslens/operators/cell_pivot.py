@@ -83,6 +83,22 @@ def quarantined_cells(cells: DataFrame, layout: RowLayout) -> DataFrame:
     return cells.where(~layout.is_exported()).select(*CELL)
 
 
+def column_cells(rows: DataFrame, columns: Sequence[CellColumn]) -> DataFrame:
+    """The values of typed rows as cells again, each with the type that it was ``stored_as``."""
+
+    def cell(column: CellColumn) -> Column:
+        text = F.col(f"`{column.name}`").cast("string")
+        return F.array(F.lit(column.family), F.lit(column.qualifier), text, F.lit(column.data_type))
+
+    cells = F.array(*map(cell, columns)).cast("array<array<string>>")
+    names = "col_family", "qualifier", "cell_value", "stored_as"
+    return (
+        rows.select("row_key", F.explode(cells).alias("cell"))
+        .select("row_key", *(F.col("cell")[place].alias(name) for place, name in enumerate(names)))
+        .dropna(subset="cell_value")
+    )
+
+
 def hour_in_key(label: str = "yyyymmddhh=") -> Column:
     """The UTC hour that ends ``row_key`` after a label; null unless it is real and from 1970 on."""
     digits = F.right("row_key", F.lit(10))

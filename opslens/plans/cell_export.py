@@ -1,14 +1,23 @@
-"""Exporting a wide-column table as a typed table, without losing a cell that does not fit."""
+"""A wide-column table to a typed table and back, without losing a cell that does not fit."""
 
+import json
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslens.operators.cell_pivot import RowLayout, overflow_cells, quarantined_cells, typed_rows
+from opslens.operators.cell_pivot import (
+    CellColumn,
+    RowLayout,
+    column_cells,
+    overflow_cells,
+    quarantined_cells,
+    typed_rows,
+)
 from opslens.sinks.tables import write_tables
 from opslens.sinks.versions import Versions
+from opslens.sources.filesystem import read_bytes, write_bytes
 
 logger = logging.getLogger(__name__)
 
@@ -28,7 +37,8 @@ def export_cells(cells: DataFrame, folder: str, layout: RowLayout) -> CellExport
     """Write the three outputs, which together take the place of the folder's last export.
 
     They are published only if the stored values and cells add up to the input. They do not if a
-    cell that fills a column occurs twice, and then the last export stays.
+    cell that fills a column occurs twice, and then the last export stays. The mapping is stored
+    with them, as ``columns.json``.
     """
     spark = cells.sparkSession
     with Versions(spark, folder).publishing() as version:
@@ -39,6 +49,8 @@ def export_cells(cells: DataFrame, folder: str, layout: RowLayout) -> CellExport
         placed = filled, export.overflow.count(), export.quarantine.count()
         if sum(placed) != expected:
             raise ValueError(f"{sum(placed)} of {expected} cells have a place; is one repeated?")
+        mapping = json.dumps([asdict(column) for column in layout.columns], indent=2)
+        write_bytes(spark, f"{version}/columns.json", mapping.encode())
     logger.info("%d cells fill columns, %d overflow and %d are quarantined", *placed)
     return export
 
@@ -48,5 +60,25 @@ def read_export(spark: SparkSession, folder: str) -> CellExport:
     return _read(spark, Versions(spark, folder).current())
 
 
+def read_mapping(spark: SparkSession, path: str) -> list[CellColumn]:
+    """The columns that a JSON file lists."""
+    return [CellColumn(**column) for column in json.loads(read_bytes(spark, path))]
+
+
+def import_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """All cells of the last export to a folder, without a shuffle.
+
+    ``stored_as`` is the type of the column that held a cell, or ``overflow`` or ``quarantine``. A
+    converted value comes back as Spark prints it. With suggested columns, that is its old text.
+    """
+    version = Versions(spark, folder).current()
+    export = _read(spark, version)
+    return (
+        column_cells(export.rows, read_mapping(spark, f"{version}/columns.json"))
+        .unionByName(export.overflow.withColumn("stored_as", F.lit("overflow")))
+        .unionByName(export.quarantine.withColumn("stored_as", F.lit("quarantine")))
+    )
+
+
 def _read(spark: SparkSession, version: str) -> CellExport:
     return CellExport(**{name: spark.read.parquet(f"{version}/{name}") for name in _OUTPUTS})
