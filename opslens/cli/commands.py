@@ -4,7 +4,6 @@ Inputs that are not log files are tables with the declared schemas: a Parquet pa
 ends in ``.json``, or ``catalog:NAME``.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
@@ -15,8 +14,10 @@ from pyspark.sql import functions as F
 from opslens.functions.times import as_utc
 from opslens.operators import access_keys, firewall, fleet, lb_failures, lifecycle
 from opslens.operators.adhoc import adhoc_sql
-from opslens.operators.cell_pivot import CellColumn, RowLayout, hour_in_key
+from opslens.operators.cell_pivot import RowLayout, hour_in_key
+from opslens.operators.cell_profile import profile_cells, suggest_columns
 from opslens.operators.cells import PurgeRule
+from opslens.operators.finding_history import finding_ages, finding_trend
 from opslens.operators.findings import AuditPolicy
 from opslens.operators.keyvalue import EXPIRY_THRESHOLD_S
 from opslens.operators.snapshots import snapshot_as_of
@@ -29,7 +30,9 @@ from opslens.plans.inbox_audit import audit_inbox
 from opslens.plans.inventory_refresh import StoredInventory
 from opslens.plans.inventory_report import object_report
 from opslens.plans.lb_analyzer import analyze_lb_logs, load_new_lb_logs
+from opslens.plans.log_holds import Hold
 from opslens.plans.replay import build_replay_list
+from opslens.plans.sealed_archive import BROKEN, SEALED_BLOCK_BYTES, SealedArchive
 from opslens.plans.snapshot_load import load_snapshot, read_snapshot
 from opslens.plans.table_upkeep import SMALL_FILE_BYTES, TieredLog, Upkeep
 from opslens.queries import named_queries
@@ -38,7 +41,6 @@ from opslens.sinks.partitions import backfill_partitions
 from opslens.sinks.tables import write_table
 from opslens.sources import listing
 from opslens.sources.datasets import stream_dataset
-from opslens.sources.filesystem import read_bytes
 from opslens.sources.tables import CatalogTable, JdbcTable, Table, read_table
 from opslens.sources.walks import Paging
 from opslens.streaming import cdn_streams, lb_streams, store_streams
@@ -123,11 +125,40 @@ def maintain_logs(
     log = TieredLog(spark, table, archive)
     upkeep = Upkeep(as_utc(_clock(as_of)).date(), retention_days, small_file_bytes)
     if dry_run:
-        _deliver(log.plan(upkeep).groupBy("day", "home", "action").count().orderBy("day"), None)
+        days = log.plan(upkeep).groupBy("day", "home", "held_until", "action").count()
+        _deliver(days.orderBy("day"), None)
     else:
         log.maintain(upkeep)
 
 
+@command
+def restore_logs(
+    spark: SparkSession,
+    *,
+    table: str,
+    archive: str,
+    hold: str,
+    start: date,
+    end: date,
+    until: date,
+    small_file_bytes: int = SMALL_FILE_BYTES,
+    as_of: datetime | None = None,
+) -> None:
+    """Bring a range of archived days back into a log table, and hold them there for a time."""
+    log, today = TieredLog(spark, table, archive), as_utc(_clock(as_of)).date()
+    log.restore(Hold(hold, start, end, until), today, small_file_bytes)
+
+
+@command
+def log_holds(spark: SparkSession, *, table: str, archive: str, lift: str | None = None) -> None:
+    """List the holds on a log table, after lifting one if that is asked for."""
+    holds = TieredLog(spark, table, archive).holds
+    if lift:
+        holds.lift(lift)
+    for hold in holds.all():
+        print(f"{hold.name}: {hold.start} to {hold.end}, until {hold.until}")
+
+
 @command
 def inbox_audit(spark: SparkSession, *, feeds: Sequence[str], output: str | None = None) -> int:
     """Account for every log file of an inbox. The exit status is 1 if any cannot be read."""
@@ -308,12 +339,36 @@ def cell_table(
 
 @command
 def export_cells(
-    spark: SparkSession, *, cells: str, mapping: str, output: str, hour_label: str | None = None
+    spark: SparkSession,
+    *,
+    cells: str,
+    output: str,
+    mapping: str | None = None,
+    hour_label: str | None = None,
 ) -> None:
-    """Export a wide-column table as a typed table, with the cells that do not fit beside it."""
-    columns = [CellColumn(**column) for column in json.loads(read_bytes(spark, mapping))]
-    layout = RowLayout(columns, {"key_hour": hour_in_key(hour_label)} if hour_label else {})
-    cell_export.export_cells(_read(spark, cells, "wide_cells"), output, layout)
+    """Export a wide-column table as a typed table, with the cells that do not fit beside it.
+
+    Without --mapping, the columns and their types are chosen from a profile of all cells.
+    """
+    table = _read(spark, cells, "wide_cells")
+    keys = {"key_hour": hour_in_key(hour_label)} if hour_label else {}
+    if mapping:
+        columns = cell_export.read_mapping(spark, mapping)
+    else:
+        columns = suggest_columns(profile_cells(table), reserved=keys)
+    cell_export.export_cells(table, output, RowLayout(columns, keys))
+
+
+@command
+def import_cells(spark: SparkSession, *, source: str, output: str | None = None) -> None:
+    """Turn an export back into the cells of a wide-column table."""
+    _deliver(cell_export.import_cells(spark, source).drop("stored_as"), output)
+
+
+@command
+def cell_profile(spark: SparkSession, *, cells: str, output: str | None = None) -> None:
+    """Show what each family and qualifier of a wide-column table holds."""
+    _deliver(profile_cells(_read(spark, cells, "wide_cells")), output)
 
 
 @command
@@ -341,6 +396,17 @@ def audit(
     _deliver(AuditRegister(spark, table).audit(snapshot, policy, run_id), output)
 
 
+@command
+def audit_history(
+    spark: SparkSession, *, table: str, per_run: bool = False, output: str | None = None
+) -> None:
+    """Report how long the stored findings stayed open, and how often they came back."""
+    register, report = AuditRegister(spark, table), finding_trend if per_run else finding_ages
+    if not (runs := register.runs()):
+        raise FileNotFoundError(f"no audit has been merged into {table}")
+    _deliver(report(register.spells(), runs), output)
+
+
 @command
 def open_groups(
     spark: SparkSession,
@@ -457,6 +523,34 @@ def sync_tree(
     _deliver(tree_copy.sync_tree(spark, source, archive, dry_run), output)
 
 
+@command
+def seal_archive(
+    spark: SparkSession, *, archive: str, manifest: str, block_bytes: int = SEALED_BLOCK_BYTES
+) -> None:
+    """Record the digests of an archive's new files, so that it can be checked without a source."""
+    SealedArchive(spark, archive, manifest).seal(block_bytes)
+
+
+@command
+def scrub_archive(
+    spark: SparkSession,
+    *,
+    archive: str,
+    manifest: str,
+    replicas: Sequence[str] = (),
+    output: str | None = None,
+) -> int:
+    """Check a sealed archive, repair it from any --replicas, and list the files that deviated.
+
+    The exit status is 1 if a file is still missing or damaged.
+    """
+    sealed = SealedArchive(spark, archive, manifest)
+    report = sealed.repair(replicas) if replicas else sealed.scrub()
+    _deliver(report.where(F.col("verdict") != "intact"), output)
+    is_broken = F.col("outcome") == "lost" if replicas else F.col("verdict").isin(*BROKEN)
+    return 0 if report.where(is_broken).isEmpty() else 1
+
+
 @command
 def stream(
     spark: SparkSession,

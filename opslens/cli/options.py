@@ -4,6 +4,7 @@ OPTION_HELP = {
     "admin_team": "the team that keeps its admin rights; without it, none are lowered",
     "archive": "the folder of the archive",
     "as_of": "the clock, in ISO format and UTC unless it names a zone; by default now",
+    "block_bytes": "how many bytes of a file one digest covers",
     "catalog": "the table of listed metrics",
     "cells": "the table of cells",
     "check_only": "compare the trees without copying",
@@ -28,6 +29,7 @@ OPTION_HELP = {
     "feeds": "the trees or files to audit, each as lb=PATH or cdn=PATH",
     "glob": "read the files whose name fits this pattern",
     "headers": "the headers to keep, in exact case; by default all",
+    "hold": "the name of the hold; using it again replaces that hold",
     "hour_label": "export only the rows whose key ends in this text and an hour of ten digits",
     "ignore_case": "group text regardless of case and trailing spaces",
     "inbox": "the folder in which files arrive",
@@ -37,6 +39,8 @@ OPTION_HELP = {
     "key_id": "look up this access key only",
     "kind": "summary, details or full",
     "late_limit": 'ignore rows that are later than this, like "3 days", to bound the state',
+    "lift": "the hold to end; its days leave with the next upkeep",
+    "manifest": "the folder of the archive's digests, which must lie outside it",
     "mapping": "a JSON list of columns: name, family, qualifier, and perhaps data_type and pattern",
     "name": "the name of the query",
     "namespace": "the namespace to scan",
@@ -47,12 +51,14 @@ OPTION_HELP = {
     "overwrite": "replace an existing report",
     "page_size": "the entries in one page of a listing",
     "partition_col": "the date column by which the table is partitioned",
+    "per_run": "give totals per audit and run instead of a row per finding",
     "percent": "the share of the keys to scan",
     "permission": "pull, push or admin",
     "points": "the table of metric samples",
     "records": "the table of key-value records",
     "region": "check this region only",
     "rejected_path": "where to append the lines that cannot be parsed",
+    "replicas": "other copies of the archive to take sound blocks from, cheapest first",
     "report_path": "where to write the CSV report",
     "retention_days": "archive the days that lie more than this many back",
     "roots": "the folders to list, each as one bucket",
@@ -75,5 +81,6 @@ OPTION_HELP = {
     "threshold_s": "expire the records that have fewer seconds left than this",
     "topic": "the topic that selects the repositories",
     "traces": "the table of HTTP traces",
+    "until": "the last day on which the hold lasts",
     "up_to_seq": "use only the documents that were fetched up to this doc_seq",
 }

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.operators import access_keys, firewall, fleet
+from opslens.operators.finding_history import finding_ages, finding_trend
 from opslens.operators.findings import AuditPolicy
 from opslens.operators.snapshots import KINDS, first_snapshot, item_changes, snapshot_as_of
 from opslens.plans.audit_register import AuditRegister
@@ -13,6 +14,9 @@ from opslens.queries.inputs import LIVE_HOSTS, items, read_items, read_lb_log, v
 from opslens.sources.datasets import read_dataset, read_raw_text
 from opslens.workspace import new_folder
 
+POLICY = AuditPolicy(repositories.ORG, repositories.REQUIRED_TEAM, repositories.ADMIN_TEAM)
+REPLAYED_RUNS = 4
+
 _RULES = f"""(
     SELECT group_id, group_name, vpc_id, generate_subscripts(rules, 1)::INT AS rule_no,
         unnest(rules, max_depth := 2)
@@ -278,10 +282,9 @@ ACCESS_KEY_USAGE_SQL = f"""
 def audit_findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the items as first fetched and as they are now, and track the findings."""
     docs = read_dataset(spark, data_dir, "api_docs")
-    policy = AuditPolicy(repositories.ORG, repositories.REQUIRED_TEAM, repositories.ADMIN_TEAM)
     register = AuditRegister(spark, new_folder(spark, "findings"))
-    register.audit(first_snapshot(docs), policy, "first")
-    findings = register.audit(snapshot_as_of(docs), policy, "current")
+    register.audit(first_snapshot(docs), POLICY, "first")
+    findings = register.audit(snapshot_as_of(docs), POLICY, "current")
     return findings.select("audit_name", "subject", "finding_status")
 
 
@@ -304,3 +307,72 @@ AUDIT_FINDINGS_REPORT_SQL = f"""
     FROM ({_FINDINGS.replace("FROM api_docs", f"FROM {_REVERSED}")}) earlier
     FULL JOIN ({_FINDINGS}) later USING (audit_name, subject)
 """
+
+
+def _replayed_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """The spells and the runs of audits at equal steps from the first fetch to the last."""
+    docs = read_dataset(spark, data_dir, "api_docs")
+    register = AuditRegister(spark, new_folder(spark, "findings"))
+    first, last = docs.agg(F.min("doc_seq"), F.max("doc_seq")).first()
+    if first is not None:
+        numbers = range(1, REPLAYED_RUNS + 1)
+        runs = {f"run-{n}": first + (last - first) * n // REPLAYED_RUNS for n in numbers}
+        register.replay(docs, POLICY, runs)
+    return register.spells(), register.runs()
+
+
+def _findings_of_run_sql(run_no: int) -> str:
+    known = f"""(
+        FROM api_docs WHERE doc_seq <= (
+            SELECT low + (high - low) * {run_no} // {REPLAYED_RUNS}
+            FROM (SELECT min(doc_seq)::HUGEINT AS low, max(doc_seq) AS high FROM api_docs)
+        )
+    )"""
+    findings = _FINDINGS.replace("FROM api_docs", f"FROM {known}")
+    return f"SELECT *, {run_no}::BIGINT AS run_no FROM ({findings})"
+
+
+_SIGHTINGS = " UNION ALL ".join(map(_findings_of_run_sql, range(1, REPLAYED_RUNS + 1)))
+
+
+def audit_finding_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each finding stayed open over four audit runs, and how often it came back."""
+    return finding_ages(*_replayed_history(spark, data_dir))
+
+
+AUDIT_FINDING_AGES_SQL = f"""
+    WITH numbered AS (
+        SELECT *,
+            run_no - row_number() OVER (PARTITION BY audit_name, subject ORDER BY run_no) AS spell
+        FROM ({_SIGHTINGS})
+    ), spells AS (
+        SELECT audit_name, subject, min(run_no) AS low, max(run_no) AS high, count(*) AS runs
+        FROM numbered GROUP BY audit_name, subject, spell
+    )
+    SELECT audit_name, subject, 'run-' || min(low) AS first_run, count(*) AS times_opened,
+        sum(runs)::BIGINT AS runs_open, max(runs) AS longest_spell,
+        max(if(high = {REPLAYED_RUNS}, runs, 0)) AS current_age
+    FROM spells GROUP BY audit_name, subject
+"""
+
+
+def audit_finding_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per audit and run, the findings that appeared, came back and went, and those left open."""
+    return finding_trend(*_replayed_history(spark, data_dir))
+
+
+AUDIT_FINDING_TREND_SQL = f"""
+    WITH histories AS (
+        SELECT audit_name, list(run_no) AS seen FROM ({_SIGHTINGS}) GROUP BY audit_name, subject
+    ), states AS (
+        SELECT *, list_contains(seen, run_no) AS is_open, list_min(seen) AS first_no,
+            list_contains(seen, run_no - 1) AS was_open
+        FROM histories, generate_series(1, {REPLAYED_RUNS}) AS runs(run_no)
+    )
+    SELECT audit_name, run_no, 'run-' || run_no AS run_id,
+        count(*) FILTER (run_no = first_no) AS first_seen,
+        count(*) FILTER (is_open AND NOT was_open AND run_no > first_no) AS returned,
+        count(*) FILTER (was_open AND NOT is_open) AS resolved,
+        count(*) FILTER (is_open) AS backlog
+    FROM states GROUP BY audit_name, run_no
+"""

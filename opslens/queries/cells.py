@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from opslens.functions.text import md5_number
 from opslens.operators import cells
 from opslens.operators.cell_pivot import CellColumn, RowLayout, hour_in_key
+from opslens.operators.cell_profile import profile_cells, suggest_columns
 from opslens.operators.cells import ADDRESS, PurgeRule
-from opslens.plans.cell_export import export_cells
+from opslens.plans.cell_export import export_cells, import_cells
 from opslens.plans.cell_table import CellTable
 from opslens.plans.cleanup import purge
 from opslens.sources.datasets import read_dataset
@@ -215,6 +216,55 @@ WIDE_TABLE_EXPORT_SQL = r"""
 """
 
 
+def wide_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each family and qualifier holds, and the type that a column for it should have."""
+    return profile_cells(_cells(spark, data_dir))
+
+
+_SPELLED_CELLS = """(
+    SELECT *, CASE
+        WHEN try_cast(cell_value AS BIGINT)::VARCHAR = cell_value THEN 'bigint'
+        WHEN cell_value IN ('true', 'false') THEN 'boolean'
+        WHEN try_cast(cell_value AS DATE)::VARCHAR = cell_value
+            AND cell_value GLOB '[1-9]???-??-??' THEN 'date'
+        ELSE 'string' END AS spelled
+    FROM wide_cells
+)"""
+
+WIDE_TABLE_PROFILE_SQL = f"""
+    SELECT col_family, qualifier, count(*) AS cells,
+        count(*) FILTER (cell_value = '') AS empty_cells,
+        max(strlen(cell_value))::INT AS longest_bytes,
+        count(*) FILTER (spelled = 'bigint') AS bigint_cells,
+        count(*) FILTER (spelled = 'boolean') AS boolean_cells,
+        count(*) FILTER (spelled = 'date') AS date_cells,
+        CASE WHEN cells = empty_cells THEN 'string'
+            WHEN 10 * bigint_cells >= 9 * (cells - empty_cells) THEN 'bigint'
+            WHEN 10 * boolean_cells >= 9 * (cells - empty_cells) THEN 'boolean'
+            WHEN 10 * date_cells >= 9 * (cells - empty_cells) THEN 'date'
+            ELSE 'string' END AS data_type
+    FROM {_SPELLED_CELLS} GROUP BY col_family, qualifier
+"""
+
+
+def wide_table_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the table with the columns that its profile suggests, and read all cells back."""
+    table, folder = _cells(spark, data_dir), new_folder(spark, "cell-export")
+    export_cells(table, folder, RowLayout(suggest_columns(profile_cells(table))))
+    return import_cells(spark, folder)
+
+
+WIDE_TABLE_IMPORT_SQL = f"""
+    WITH chosen AS (
+        FROM ({WIDE_TABLE_PROFILE_SQL}) QUALIFY 20 * cells >= max(cells) OVER ()
+        ORDER BY cells DESC, col_family, qualifier LIMIT 64
+    )
+    SELECT row_key, col_family, qualifier, cell_value,
+        if(data_type IN ('string', spelled), data_type, 'overflow') AS stored_as
+    FROM {_SPELLED_CELLS} LEFT JOIN chosen USING (col_family, qualifier)
+"""
+
+
 def wide_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge four batches of edits, compact twice, and show each cell in the base and in reads."""
     table = CellTable.create(_cells(spark, data_dir), new_folder(spark, "cell-table"))

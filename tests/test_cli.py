@@ -5,6 +5,7 @@ import shlex
 import pytest
 
 from opslens.cli import REFUSED, build_parser, commands, main
+from opslens.plans.audit_register import AuditRegister
 from tests.support import capture_line, cdn_line, lb_line, report_records, rows, write_log
 
 
@@ -125,6 +126,47 @@ def test_command_writes_its_output(run, tmp_path, line):
     assert list((tmp_path / "out").rglob("part-*"))
 
 
+def test_restore_and_hold_commands(spark, run, tmp_path, capsys):
+    write_log(tmp_path / "lb/a.log", lb_line())
+    tiers = "--table {tmp}/live --archive {tmp}/cold"
+    run("lb-logs --sources {tmp}/lb --table {tmp}/cold")
+    (tmp_path / "live").mkdir()
+    days = "--start 2024-01-05 --end 2024-01-06 --until 2024-04-07 --as-of 2024-03-31"
+    assert run(f"restore-logs {tiers} --hold outage {days}") == run(f"log-holds {tiers}") == 0
+    assert "outage: 2024-01-05 to 2024-01-06, until 2024-04-07" in capsys.readouterr().out
+    assert spark.read.parquet(f"{tmp_path}/live").count() == 1
+    assert [run(f"log-holds {tiers} --lift outage") for _ in range(2)] == [0, REFUSED]
+
+
+def test_scrub_command_fails_until_the_archive_is_repaired(run, tmp_path):
+    for tree in ("archive", "replica"):
+        write_log(tmp_path / tree / "a.log", "whole")
+    places = "--archive {tmp}/archive --manifest {tmp}/manifest"
+    run(f"seal-archive {places}")
+    write_log(tmp_path / "archive/a.log", "damage made up for the test")
+    assert run(f"scrub-archive {places}") == 1
+    assert run(f"scrub-archive {places} --replicas {{tmp}}/replica") == 0
+    assert (tmp_path / "archive/a.log").read_text() == "whole\n"
+
+
+def test_cells_survive_an_export_without_a_mapping(spark, run, data_root, tmp_path):
+    cells = "--cells {data}/wide_cells.parquet"
+    run(f"export-cells {cells} --output {{tmp}}/export --hour-label yyyymmddhh=")
+    run("import-cells --source {tmp}/export --output {tmp}/cells")
+    original = spark.read.parquet(f"{data_root}/sf0.001/wide_cells.parquet")
+    assert rows(spark.read.parquet(f"{tmp_path}/cells")) == rows(original)
+    assert run(f"cell-profile {cells}") == 0
+
+
+def test_history_command(spark, run, tmp_path, capsys):
+    assert run("audit-history --table {tmp}") == REFUSED
+    found = spark.sql("SELECT 'open_group' AS audit_name, 'sg-1' AS subject")
+    AuditRegister(spark, str(tmp_path)).merge(found, "first")
+    for option, column in (("", "longest_spell"), ("--per-run", "backlog")):
+        run(f"audit-history --table {{tmp}} {option}")
+        assert column in capsys.readouterr().out
+
+
 def test_stream_command(spark, run, tmp_path, capsys):
     write_log(tmp_path / "inbox/a.log", lb_line())
     run("stream --job lb-ingest --inbox {tmp}/inbox --output {tmp}/job")
