@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslens.llm.documents import ROW_KEY, id_key, text_hash, whole_text
+from opslens.llm.documents import ROW_KEY, WHITE_SPACE, id_key, text_hash, whole_text
 from opslens.operators.joins import lookup_join
 from opslens.operators.ordering import number_rows, running_total, sort_into_slices
 from opslens.workspace import materialize, materialize_measuring
@@ -25,6 +25,9 @@ from opslens.workspace import materialize, materialize_measuring
 _WEIGHT_UNITS = 10**9
 _HEAVIEST = 1e18
 
+# A word with the white space around it. Being possessive, it can be repeated without any stack.
+_WORD = r"(?:\s*+\S++\s*+)"
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -53,8 +56,8 @@ class Mix:
 
     ``sources``: ``source, source_size, target``.
     ``documents``: ``doc_id, size, source_size, target, taken, source``, for every row of the input.
-    ``schedule``: ``position, finish_time, source, doc_id, text_hash, epoch, start, words``. It
-    takes so many ``words`` from word ``start`` of a document, after ``position`` words of the mix.
+    ``schedule``: ``position, finish_time, source, doc_id, text_hash, epoch, start, words, size``.
+    It takes ``words`` words from word ``start`` of a document, after ``position`` words of the mix.
     """
 
     sources: DataFrame
@@ -73,14 +76,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe | None = Non
     and repeated weights add up; a negative or infinite one is refused. A null or blank text has
     size 0 and is never scheduled. Ids may be null, and a repeated row counts each time. Equal
     finish times go to the smaller source. The result depends on the rows and the seed alone. A
-    very long text costs a list of its words. An empty table gives an empty mix, and other columns
-    are ignored.
+    very long text costs a few copies of itself, but no list of its words. An empty table gives an
+    empty mix, and other columns are ignored.
     """
     recipe = recipe or Recipe()
     units = _weight_units(weights)
-    size = F.regexp_count(whole_text(), F.lit(r"\S+")).cast("bigint").alias("size")
     sized, (all_words,) = materialize_measuring(
-        docs.select("doc_id", text_hash(), _queue(), size).withColumn(
+        docs.select("doc_id", text_hash(), _queue(), _size().alias("size")).withColumn(
             "row", F.monotonically_increasing_id()
         ),
         F.zeroifnull(F.sum("size")),
@@ -98,7 +100,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe | None = Non
         queues.select("queue.source", "source_size", "target"),
         documents.select("doc_id", "size", "source_size", "target", "taken", "queue.source"),
         sent.withColumnRenamed("earlier", "position").select(
-            *"position finish_time queue.source doc_id text_hash epoch start words".split()
+            *"position finish_time queue.source doc_id text_hash epoch start words size".split()
         ),
     )
 
@@ -111,18 +113,41 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return number_rows(sources).select("source", weight.alias("weight"))
 
 
+def tempered_weights(docs: DataFrame, temperature: float) -> DataFrame:
+    """Weigh each source by its words to the power of ``1 / temperature``.
+
+    At 1 the sources keep their natural shares, and higher temperatures even them out. A source
+    without words weighs nothing.
+    """
+    if not temperature >= 1:
+        raise ValueError("the temperature must be at least 1")
+    words = F.sum(_size())
+    weight = F.when(words > 0, F.pow(words, 1 / temperature)).otherwise(0.0)
+    return materialize(docs.groupBy("source").agg(weight.alias("weight")))
+
+
 def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
-    """``position, source, doc_id, epoch, text`` of a mix of these documents, in its order."""
+    """``position, source, doc_id, epoch, text`` of a mix of these documents, in its order.
+
+    Only the one document per source that is cut is searched for its words again.
+    """
     texts = docs.select(id_key(), text_hash(), "text").dropDuplicates(ROW_KEY)
-    words = F.regexp_extract_all("text", F.lit(r"(?:^\s*)?\S+\s*"), 0)
-    piece = F.slice(words, F.col("start").cast("int") + 1, F.col("words").cast("int"))
+    stretch = F.format_string(rf"\A{_WORD}{{%d}}+({_WORD}{{%d}}+)", "start", "words")
+    cut = F.call_function("regexp_extract", "text", stretch, F.lit(1))
+    piece = F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("text"))
     return (
         lookup_join(mix.schedule.select("*", id_key()), texts, ROW_KEY)
-        .select("position", "source", "doc_id", "epoch", F.array_join(piece, "").alias("text"))
+        .select("position", "source", "doc_id", "epoch", piece.alias("text"))
         .orderBy("position")
     )
 
 
+def _size() -> Column:
+    """The words of a text, counted by shrinking each to one character."""
+    marks = F.regexp_replace(whole_text(), r"\S++\s*+", "w")
+    return F.octet_length(F.ltrim(marks, F.lit(WHITE_SPACE))).cast("bigint")
+
+
 def _queue() -> Column:
     """The source as a join key. A struct matches nulls too."""
     return F.struct(F.col("source").cast("string").alias("source")).alias("queue")
@@ -186,5 +211,5 @@ def _finish_times(sized: DataFrame, queues: DataFrame, recipe: Recipe) -> DataFr
         .select("*", F.inline(pieces))
         .withColumn("sent", F.col("earlier") + F.col("start") + F.col("words"))
         .withColumn("finish_time", F.col("sent") / target)
-        .drop("earlier", "overall", "size", "target")
+        .drop("earlier", "overall", "target")
     )

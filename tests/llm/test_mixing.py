@@ -9,7 +9,7 @@ from random import Random
 
 import pytest
 
-from opslens.llm.mixing import Recipe, cyclic_weights, mix_sources, mixed_texts
+from opslens.llm.mixing import Recipe, cyclic_weights, mix_sources, mixed_texts, tempered_weights
 from opslens.workspace import session_settings
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import AS_IF_LARGE, in_order, rows
@@ -117,6 +117,21 @@ def test_texts_come_in_order_and_a_very_long_one_is_cut_at_its_target(spark):
     ]
 
 
+def test_a_cut_far_into_a_very_long_text_keeps_its_white_space(spark):
+    words = [f"é{number}\t\n " for number in range(300_000)]
+    docs = documents(spark, ["\v" + "".join(words)])
+    mix = mix_sources(docs, weighing(spark, [(None, 1)]), Recipe(words=250_000))
+    assert in_order(mixed_texts(docs, mix), "text") == [("\v" + "".join(words[:250_000]),)]
+
+
+def test_a_higher_temperature_evens_the_sources_out(spark):
+    docs = documents(spark, ["x " * 60, " x" * 40, "a b c d", None], sources=["a", "a", None, "b"])
+    for temperature, large, small in ((1, 100, 4), (2, 10, 2), (math.inf, 1, 1)):
+        assert dict(rows(tempered_weights(docs, temperature))) == {"a": large, None: small, "b": 0}
+    with pytest.raises(ValueError, match="temperature"):
+        tempered_weights(docs, math.nan)
+
+
 def test_odd_rows_and_weights(spark):
     texts = [*ODD_TEXTS, "a b", "a b", "c", "unweighed", "weightless", None]
     ids = [*range(len(ODD_TEXTS)), 50, 50, None, 51, 52, 53]
