@@ -17,7 +17,7 @@ from opslens.llm.divergence.tallies import TALLY, tally_terms
 from opslens.llm.divergence.vocabulary import TERM_KEY, settle_vocabulary, term_digest
 from opslens.llm.documents import staged_job, whole_text
 from opslens.operators.joins import lookup_join
-from opslens.operators.ordering import top_per_group
+from opslens.operators.ordering import running_total, sort_into_slices, top_per_group
 from opslens.workspace import materialize
 
 GROUP = ["lang", "source"]
@@ -44,6 +44,7 @@ def audit_sources(
     smoothing: int = 5,
     top_terms: int = 50,
     digest_bits: int = 63,
+    with_pairs: bool = True,
 ) -> Divergence:
     """Compare the term distributions of the whole texts of ``lang, source, text`` rows.
 
@@ -54,10 +55,13 @@ def audit_sources(
     is what its share in a source that uses it has over the language's. Ties go by the bytes of the
     other source or the term. ``digest_bits`` affects the cost, never the result.
 
+    The pairs grow with the square of a language's sources. Without ``with_pairs`` there are none,
+    and the audit takes any number of sources, such as all hosts of a crawl.
+
     A null text, language or source is empty text. A source without terms is compared too, and in a
     language without kept terms all distances are 0. A repeated row counts each time. A very long
-    text takes about ten times its size in memory. An empty table gives no rows, and other
-    columns are ignored.
+    text is tallied in slices of a megabyte. An empty table gives no rows, and other columns are
+    ignored.
     """
     if smoothing < 1:
         raise ValueError("the smoothing must be at least 1")
@@ -81,7 +85,7 @@ def audit_sources(
             }
         )
         farthest_first = Window.partitionBy(*GROUP).orderBy(F.desc("distance"), "other")
-        pairs = source_distances(shares, groups)
+        pairs = source_distances(shares, groups).where(F.lit(with_pairs))
         return Divergence(
             materialize(pairs.withColumn("rank", F.row_number().over(farthest_first))),
             materialize(_overused_terms(shares, vocabulary, top_terms)),
@@ -102,12 +106,11 @@ def _groups(texts: DataFrame, counts: DataFrame, vocabulary: DataFrame) -> DataF
     )
     occurring = counts.select(*GROUP, "count").union(texts.select(*GROUP, F.lit(0)))
     totals = occurring.groupBy(*GROUP).agg(F.sum("count").alias("total"))
-    lang = Window.partitionBy("lang")
+    in_order = sort_into_slices(totals.withColumn("one", F.lit(1)), *GROUP)
     return (
-        lookup_join(totals, langs, "lang", "left")
+        lookup_join(running_total(in_order, "one", ["lang"]).drop("one"), langs, "lang", "left")
         .fillna(0)
-        .withColumn("source_no", F.row_number().over(lang.orderBy("source")) - 1)
-        .withColumn("n_sources", F.count("*").over(lang))
+        .withColumnsRenamed({"earlier": "source_no", "overall": "n_sources"})
     )
 
 

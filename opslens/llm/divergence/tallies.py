@@ -1,11 +1,14 @@
 """Counting terms in the tasks that read the texts, before anything is shuffled."""
 
+import re
+from collections.abc import Iterator
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from opslens.llm.arrays import Batches, list_array, starts_run, text_blocks
+from opslens.llm.arrays import Batches, flat_bytes, list_array, starts_run, text_blocks
 from opslens.llm.words import Words, folding
 
 TALLY = """
@@ -17,13 +20,18 @@ BLOCK_BYTES = 2**20
 BYTES_PER_TALLY = 2**24
 
 # A term is a run of ASCII letters and of any characters beyond ASCII.
-_FOLDING = folding(bytes(code for code in range(128) if chr(code) not in ascii_letters))
+_GAPS = bytes(code for code in range(128) if chr(code) not in ascii_letters)
+_FOLDING = folding(_GAPS)
+_GAP = re.compile(b"[%s]" % re.escape(_GAPS))
 
 
 def tally_terms(batches: Batches) -> Batches:
     """From ``lang, source, text``, one row per language and term for every few megabytes."""
     waiting, size = [], 0
     for block in text_blocks(batches, BLOCK_BYTES):
+        if len(flat_bytes(block["text"])[0]) > BLOCK_BYTES:
+            yield _tally_long_text(block)
+            continue
         words = Words.of(block["text"], _FOLDING)
         terms = list_array(words.take(np.arange(len(words))), words.offsets)
         waiting.append(block.drop_columns("text").append_column("terms", terms))
@@ -35,6 +43,46 @@ def tally_terms(batches: Batches) -> Batches:
         yield _tally(pa.Table.from_batches(waiting))
 
 
+def _tally_long_text(doc: pa.RecordBatch) -> pa.RecordBatch:
+    """The tally of one text, slice by slice, so that only its distinct terms are held.
+
+    Counts are merged whenever the new ones outnumber the merged, which keeps the work linear.
+    """
+    parts, unmerged = [], 0
+    for text in _slices(doc["text"]):
+        words = Words.of(text, _FOLDING)
+        counted = pc.value_counts(words.take(np.arange(len(words))))
+        parts.append(pa.table(counted.flatten(), names=["term", "count"]))
+        if (unmerged := unmerged + len(counted)) > len(parts[0]):
+            parts, unmerged = [_summed(parts)], 0
+    terms, counts = (column.combine_chunks() for column in _summed(parts).columns)
+    lang, source = (pa.repeat(doc[name][0], len(terms)) for name in ("lang", "source"))
+    sources = pa.StructArray.from_arrays([source, counts], ["source", "count"])
+    return pa.record_batch(
+        {
+            "lang": lang,
+            "term": terms,
+            "documents": np.ones(len(terms), np.int64),
+            "lang_count": counts,
+            "sources": list_array(sources, np.arange(len(terms) + 1)),
+        }
+    )
+
+
+def _slices(text: pa.Array) -> Iterator[pa.Array]:
+    """One text in parts of about a block, which never divide a term."""
+    content, start = flat_bytes(text)[0].data, 0
+    while gap := _GAP.search(content, start + BLOCK_BYTES):
+        yield pa.array([bytes(content[start : gap.start()])])
+        start = gap.end()
+    yield pa.array([bytes(content[start:])])
+
+
+def _summed(parts: list[pa.Table]) -> pa.Table:
+    sums = pa.concat_tables(parts).group_by("term", use_threads=False).aggregate([("count", "sum")])
+    return pa.table({"term": sums["term"], "count": sums["count_sum"]})
+
+
 def _tally(table: pa.Table) -> pa.RecordBatch:
     """One sort brings the occurrences into runs by term, language, source and document."""
     (docs,) = table.sort_by([("lang", "ascending"), ("source", "ascending")]).to_batches()

@@ -105,6 +105,26 @@ def test_tallies_add_up_however_they_are_flushed(monkeypatch):
     assert spread == Counter(term for text in corpus()[0] for term in set(terms_of(text)))
 
 
+@pytest.mark.parametrize("block_bytes", [1, 7, 300])
+def test_a_sliced_text_has_one_row_per_term(monkeypatch, block_bytes):
+    monkeypatch.setattr(tallies, "BLOCK_BYTES", block_bytes)
+    for text in ("1 " * 200, "é" * 400, "".join(ODD_TEXTS[1:]) + prose(Random(3), 500).title()):
+        batch = pa.record_batch({"lang": ["en"], "source": ["a"], "text": [text.encode()]})
+        (tally,) = tallies.tally_terms([batch])
+        assert sorted(tuple(row.values()) for row in tally.to_pylist()) == [
+            ("en", term, 1, count, [{"source": "a", "count": count}])
+            for term, count in sorted(Counter(terms_of(text)).items())
+        ]
+
+
+def test_without_pairs_every_document_can_be_a_source(spark):
+    texts = ["common", "common rare rare"] + ["common common"] * 20_000
+    docs = documents(spark, texts, sources=[f"host-{number}" for number in range(len(texts))])
+    audit = audit_sources(docs, 1, with_pairs=False)
+    assert rows(audit.pairs) == []
+    assert rows(audit.terms, "source", "term", "count") == [("host-1", "rare", 2)]
+
+
 def test_empty_table_and_bad_parameters(spark):
     assert_exact(spark, [], [], [], 30, 50)
     for options in ({"digest_bits": 64}, {"smoothing": 0}):
