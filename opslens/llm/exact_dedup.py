@@ -19,18 +19,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opslens.functions.basics import once
-from opslens.llm.documents import id_key, staged_job, text_hash, whole_text
+from opslens.llm.documents import WHITE_SPACE, id_key, staged_job, text_hash, whole_text
 from opslens.operators.joins import lookup_join
 from opslens.workspace import Scratch, materialize, new_folder
 
-WHITE_SPACE = " \t\n\v\f\r"
-
-# The directory is broadcast, and this bounds it. Buckets at this depth grow instead of splitting.
-MAX_DEPTH = 20
+# A directory of up to a million slots is broadcast. A deeper one is joined like any other table.
+BROADCAST_DEPTH = 20
+PREFIX_BITS = 40
 
 
 def exact_duplicates(
-    docs: DataFrame, index_path: str | None = None, bucket_capacity: int = 1024, hash_bits: int = 64
+    docs: DataFrame,
+    index_path: str | None = None,
+    bucket_capacity: int = 1024,
+    hash_bits: int = 64,
+    max_depth: int = 20,
 ) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, text_sha256, text_hash`` for every row.
 
@@ -40,9 +43,12 @@ def exact_duplicates(
     exactly one is ``kept``. An empty table gives no rows, and other columns are ignored.
 
     The index is left at ``index_path`` (default: in the shared folder) for later batches, see
-    :meth:`HashIndex.find`. ``bucket_capacity`` counts distinct hashes. Neither it nor
-    ``hash_bits`` can change the result.
+    :meth:`HashIndex.find`. ``bucket_capacity`` counts distinct hashes. Buckets at ``max_depth``
+    grow instead of splitting, so raise that by one for each doubling beyond a billion distinct
+    texts. Neither of the two, nor ``hash_bits``, can change the result.
     """
+    if not 1 <= max_depth <= PREFIX_BITS:
+        raise ValueError(f"the directory's greatest depth must be from 1 to {PREFIX_BITS}")
     spark = docs.sparkSession
     index = HashIndex(spark, index_path or new_folder(spark, "hash-index"), hash_bits)
     with staged_job(spark) as scratch:
@@ -58,7 +64,7 @@ def exact_duplicates(
         rows = scratch.store(contenders).unionByName(
             by_id(digests, "left_anti"), allowMissingColumns=True
         )
-        index.write(_grow_directory(hashes, bucket_capacity, scratch), rows)
+        index.write(_grow_directory(hashes, bucket_capacity, max_depth, scratch), rows)
 
         is_winner = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (
             F.col("n_chars") == F.col("keep_chars")
@@ -66,12 +72,12 @@ def exact_duplicates(
         repeats = Window.partitionBy("doc_id", "n_chars", "key_hash", "link").orderBy("text_hash")
         kept = (is_winner & (F.row_number().over(repeats) == 1)).alias("kept")
         columns = "doc_id", "keep_id", "group_size", kept, "text_sha256", "text_hash"
-        return materialize(index.match(rows).select(*columns))
+        return materialize(index.match(rows, index.entries()).select(*columns))
 
 
 @dataclass(frozen=True)
 class HashIndex:
-    """The Parquet tables ``directory`` and ``buckets`` below a path that all executors share."""
+    """The Parquet tables ``directory``, ``buckets`` and ``owners`` below a shared path."""
 
     spark: SparkSession
     path: str
@@ -86,8 +92,17 @@ class HashIndex:
         return self.spark.read.parquet(f"{self.path}/buckets")
 
     def find(self, docs: DataFrame) -> DataFrame:
-        """``doc_id, keep_id`` for those of some other documents that equal an indexed one."""
-        return self.match(_with_keys(docs, self.hash_bits)).select("doc_id", "keep_id")
+        """``doc_id, keep_id`` for those of some other documents that equal an indexed one.
+
+        Only the files that hold their buckets are opened. There is one per owner task to choose
+        from, which bounds the list of their names.
+        """
+        probes = _with_keys(docs, self.hash_bits)
+        buckets = self._with_buckets(probes).select("bucket").distinct()
+        owners = self.spark.read.parquet(f"{self.path}/owners").join(buckets, "bucket", "left_semi")
+        paths = (f"{self.path}/buckets/{row.file}" for row in owners[["file"]].distinct().collect())
+        entries = self.spark.read.schema(self.entries().schema).parquet(*paths)
+        return self.match(probes, entries).select("doc_id", "keep_id")
 
     def write(self, directory: DataFrame, rows: DataFrame) -> None:
         """Store a directory, and have each owner chain and store the keys of its buckets."""
@@ -98,7 +113,7 @@ class HashIndex:
         groups = rows.groupBy("key_hash", "text_sha256", "key").agg(
             F.min(precedence).alias("winner"), F.count("*").alias("group_size")
         )
-        key_range = F.expr(f"shiftleft(bucket, {MAX_DEPTH} - local_depth)")
+        key_range = F.expr(f"shiftleft(bucket, {PREFIX_BITS} - local_depth)")
         chain = Window.partitionBy("key_range", "key_hash").orderBy("key")
         owned = self._with_buckets(groups).withColumn("key_range", key_range)
         owned.repartitionByRange("key_range").select(
@@ -111,17 +126,25 @@ class HashIndex:
             (-F.col("winner.fewer_chars")).alias("keep_chars"),
             "group_size",
         ).write.parquet(f"{self.path}/buckets")
+        owners = self.entries().select("bucket", F.col("_metadata.file_name").alias("file"))
+        owners.distinct().write.parquet(f"{self.path}/owners")
 
-    def match(self, rows: DataFrame) -> DataFrame:
+    def match(self, rows: DataFrame, entries: DataFrame) -> DataFrame:
         """Join keyed rows to their entry. Where a side has no bytes, its SHA-256 stands in."""
-        chains = lookup_join(self._with_buckets(rows), self.entries(), ["bucket", "key_hash"])
+        chains = lookup_join(self._with_buckets(rows), entries, ["bucket", "key_hash"])
         same_bytes = F.col("key") == F.col("entry_key")
         return chains.where(F.coalesce(same_bytes, F.col("text_sha256") == F.col("entry_sha256")))
 
     def _with_buckets(self, rows: DataFrame) -> DataFrame:
         directory = self.directory()
-        slot = _prefix("key_hash", F.lit(directory.first().global_depth))
-        return rows.withColumn("slot", slot).join(F.broadcast(directory), "slot")
+        depth = directory.first().global_depth
+        slotted = rows.withColumn("slot", _prefix("key_hash", F.lit(depth)))
+        return lookup_join(slotted, _for_joining(directory, depth), "slot")
+
+
+def _for_joining(table: DataFrame, depth: int) -> DataFrame:
+    """A table that has no more rows than a directory of that depth has slots."""
+    return F.broadcast(table) if depth <= BROADCAST_DEPTH else table
 
 
 def _with_keys(docs: DataFrame, hash_bits: int) -> DataFrame:
@@ -138,13 +161,15 @@ def _with_keys(docs: DataFrame, hash_bits: int) -> DataFrame:
     return keyed.withColumns({"key_hash": key_hash, "text_sha256": F.sha2("key", 256)})
 
 
-def _grow_directory(hashes: DataFrame, capacity: int, scratch: Scratch) -> DataFrame:
+def _grow_directory(
+    hashes: DataFrame, capacity: int, max_depth: int, scratch: Scratch
+) -> DataFrame:
     """Start from one bucket, and double the directory until no bucket is overfull."""
     # The loads of all possible buckets come from one count of the longest prefixes.
-    finest = hashes.groupBy(_prefix("key_hash", F.lit(MAX_DEPTH)).alias("finest")).count()
+    finest = hashes.groupBy(_prefix("key_hash", F.lit(max_depth)).alias("finest")).count()
     overfull, (deepest,) = scratch.store_measuring(
-        finest.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(MAX_DEPTH - 1))))
-        .groupBy("depth", F.expr(f"shiftright(finest, {MAX_DEPTH} - depth)").alias("bucket"))
+        finest.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(max_depth - 1))))
+        .groupBy("depth", F.expr(f"shiftright(finest, {max_depth} - depth)").alias("bucket"))
         .agg(F.sum("count").alias("load"))
         .where(F.col("load") > capacity),
         F.max("depth"),
@@ -155,7 +180,7 @@ def _grow_directory(hashes: DataFrame, capacity: int, scratch: Scratch) -> DataF
     splits = F.col("load").isNotNull()
     for _ in range(global_depth):
         doubled = directory.withColumn("slot", F.expr("explode(array(2 * slot, 2 * slot + 1))"))
-        directory = doubled.join(F.broadcast(overfull), "bucket", "left").select(
+        directory = doubled.join(_for_joining(overfull, global_depth), "bucket", "left").select(
             "slot",
             F.when(splits, F.col("slot")).otherwise(F.col("bucket")).alias("bucket"),
             (F.col("local_depth") + splits.cast("int")).alias("local_depth"),
@@ -165,5 +190,5 @@ def _grow_directory(hashes: DataFrame, capacity: int, scratch: Scratch) -> DataF
 
 def _prefix(hashed: str, depth: Column) -> Column:
     """The heap number of the leading ``depth`` bits of a hash."""
-    longest = F.shiftrightunsigned(hashed, 64 - MAX_DEPTH) + 2**MAX_DEPTH
-    return F.call_function("shiftright", longest, MAX_DEPTH - depth)
+    longest = F.shiftrightunsigned(hashed, 64 - PREFIX_BITS) + 2**PREFIX_BITS
+    return F.call_function("shiftright", longest, PREFIX_BITS - depth)

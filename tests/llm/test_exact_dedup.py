@@ -8,6 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from opslens.llm import exact_dedup
 from opslens.llm.exact_dedup import HashIndex, exact_duplicates
 from opslens.workspace import session_settings
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -59,6 +60,20 @@ def test_index_splits_only_overfull_buckets_and_serves_later_batches(spark, tmp_
 
     later = documents(spark, ["h\to\tt", "A B", "never seen"])
     assert rows(index.find(later)) == [(0, None), (1, texts.index("AB"))]
+    for probes in (["hot"], []):
+        opened = index.find(documents(spark, probes)).inputFiles()
+        assert sum("/buckets/" in path for path in opened) == len(probes)
+
+
+def test_depth_is_limited_on_request_and_needs_no_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BROADCAST_DEPTH", 1)
+    ids, texts = corpus()
+    with session_settings(spark, AS_IF_LARGE):
+        found = exact_duplicates(documents(spark, texts, ids), str(tmp_path), 8, max_depth=3)
+    assert rows(found.drop("text_hash")) == brute_force(ids, texts)
+    assert HashIndex(spark, str(tmp_path)).directory().count() == 2**3
+    with pytest.raises(ValueError, match="depth"):
+        exact_duplicates(documents(spark, []), max_depth=0)
 
 
 def test_empty_table(spark):
