@@ -43,8 +43,8 @@ def token_pieces(
     holds little-endian unsigned 32-bit integers.
 
     A null or empty text is the end id alone. Ids pass through, null or repeated. A very long text
-    takes about ten times its size in memory. An empty table gives no rows, and other columns are
-    ignored.
+    is encoded in slices, if the file is a plain byte-level BPE. An empty table gives no rows, and
+    other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")

@@ -1,12 +1,14 @@
 """Tables of texts to SentencePiece ids and back. None of these shuffles.
 
 In all three, ``doc_id`` passes through, null or repeated, an empty table gives no rows, and other
-columns are ignored. A very long text takes up to twenty times its size in memory. The
+columns are ignored. A very long text is worked through in slices; only results are whole. The
 ``sentencepiece`` library applies the model's normalisation rules.
 """
 
+import re
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,11 @@ from opslens.llm.vocabularies import broadcast_file
 
 BLOCK_BYTES = 2 * 2**20
 BLOCK_ROWS = 512
+CHARACTERS_PER_CALL = 2**18
+IDS_PER_SLICE = 2**20
+
+# The last letter before a lone space. The text after it is normalised alike whatever came before.
+_SEAM = re.compile(r"\w(?= \w)")
 
 
 def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
@@ -78,8 +85,7 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text."""
-        normalised = map(self._normaliser.normalize, valid_utf8(texts).to_pylist())
-        ids, offsets = self._cache.encode(pa.array(normalised, pa.string()))
+        ids, offsets = self._cache.encode(self._normalised(texts))
         # Adjacent unknown characters of one text are a single unknown piece.
         unknown = np.flatnonzero(ids == self._unknown_id)
         surplus = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
@@ -87,13 +93,37 @@ class Codec:
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """A text for each list of ids."""
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
-        content, piece_offsets = flat_bytes(self._surfaces.take(ids))
-        texts = binary_array(content, piece_offsets[offsets_of(lists.value_lengths().to_numpy())])
+        texts = self._spelled(lists.flatten(), offsets_of(lists.value_lengths().to_numpy()))
         added = b" " if self._model.adds_leading_space else b""
-        decoded = (text.removeprefix(added).decode(errors="replace") for text in texts.to_pylist())
-        return pa.array(decoded, pa.string())
+        trimmed = (text[len(added) :] if text[: len(added)] == added else text for text in texts)
+        return pa.array((str(text, errors="replace") for text in trimmed), pa.string())
+
+    def _normalised(self, texts: pa.Array) -> pa.Array:
+        """The library needs many times the size of a text, so it gets a long one in parts.
+
+        A part starts with the last letter of the one before. What that letter gives on its own,
+        with any leading space that the model adds, is taken off again.
+        """
+        normalise, content, offsets = self._normaliser.normalize, bytearray(), [0]
+        for text in valid_utf8(texts).to_pylist():
+            start, overlap = 0, ""
+            while seam := _SEAM.search(text, start + CHARACTERS_PER_CALL):
+                content += normalise(text[start : seam.end()]).removeprefix(overlap).encode()
+                start, overlap = seam.start(), normalise(seam.group())
+            content += normalise(text[start:]).removeprefix(overlap).encode()
+            offsets.append(len(content))
+        return binary_array(np.frombuffer(content, np.uint8), np.array(offsets))
+
+    def _spelled(self, all_ids: pa.Array, offsets: np.ndarray) -> list[memoryview]:
+        """The bytes of the pieces, joined between the offsets."""
+        content, ends = bytearray(), np.zeros_like(offsets)
+        for start in range(0, len(all_ids), IDS_PER_SLICE):
+            ids = all_ids.slice(start, IDS_PER_SLICE).fill_null(-1).to_numpy()
+            ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
+            surfaces, piece_offsets = flat_bytes(self._surfaces.take(ids))
+            content += surfaces.data
+            ends += piece_offsets[(offsets - start).clip(0, len(ids))]
+        return [memoryview(content)[start:stop] for start, stop in pairwise(ends)]
 
     def _encode_segments(self, segments: pa.Array) -> pa.Array:
         ids, offsets = [], [0]

@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from opslens.llm.arrays import binary_array, flat_bytes
 
 CACHE_BYTES = 32 * 2**20
+SLICE_BYTES = 4 * 2**20
+SEARCH_BYTES = 2**16
 ID_LISTS = pa.list_(pa.int32())
 
 
@@ -28,10 +30,39 @@ class SegmentCache:
         self._uses = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets between the texts."""
+        """The ids of all texts end to end, and the offsets between the texts.
+
+        Long input is taken in slices, so that little more than its ids is held.
+        """
         content, offsets = flat_bytes(texts)
+        if len(content) <= SLICE_BYTES:
+            return self._encode_slice(content, offsets)
+        parts, id_offsets, start = [], np.zeros_like(offsets), 0
+        while start < len(content):
+            stop = self._next_cut(content, offsets, min(start + SLICE_BYTES, len(content)))
+            ids, ends = self._encode_slice(content[start:stop], offsets.clip(start, stop) - start)
+            parts.append(ids)
+            id_offsets += ends
+            start = stop
+        return np.concatenate(parts), id_offsets
+
+    def _next_cut(self, content: np.ndarray, offsets: np.ndarray, earliest: int) -> int:
+        """The first place from ``earliest`` on that is safe to cut at, or where a text ends."""
+        text_end = offsets[np.searchsorted(offsets, earliest)]
+        for start in range(earliest, text_end, SEARCH_BYTES):
+            is_cut = self._is_safe(content[start - 1 : min(start + SEARCH_BYTES, text_end)])
+            if is_cut.any():
+                return start + int(is_cut.argmax())
+        return int(text_end)
+
+    def _is_safe(self, content: np.ndarray) -> np.ndarray:
+        return self._safe_cuts[content[:-1].astype(np.uint16) << 8 | content[1:]]
+
+    def _encode_slice(
+        self, content: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[1:-1] = self._safe_cuts[content[:-1].astype(np.uint16) << 8 | content[1:]]
+        is_cut[1:-1] = self._is_safe(content)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         segments = binary_array(content, cuts).dictionary_encode()

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from opslens.llm import segment_cache
 from opslens.llm.packing.plan import plan_sequences
 from opslens.llm.packing.sequences import assemble_sequences, pack_pieces
 from opslens.llm.packing.tokens import load_encoder, token_pieces
@@ -121,3 +122,12 @@ def test_long_texts_reach_python_in_small_batches(spark):
     pieces = texts.mapInArrow(measure, "doc_id bigint, piece int, length int, seen bigint")
     seen = rows(pack_pieces(pieces), "seen")
     assert len(seen) == 300 and max(seen) < (8 * 2**20,)
+
+
+@pytest.mark.parametrize("slice_bytes", [1, 10, 300])
+def test_slices_change_no_id(monkeypatch, bpe_path, library_ids, slice_bytes):
+    monkeypatch.setattr(segment_cache, "SLICE_BYTES", slice_bytes)
+    monkeypatch.setattr(segment_cache, "SEARCH_BYTES", 3)
+    texts = [*ODD_TEXTS[1:], "x" * 900, "", prose(Random(4), 300, "ru"), ""]
+    ids, offsets = load_encoder(Path(bpe_path).read_bytes()).encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(library_ids, texts))

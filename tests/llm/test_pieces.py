@@ -7,10 +7,12 @@ from random import Random
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from opslens.llm import segment_cache
+from opslens.llm.pieces import codec as codec_module
 from opslens.llm.pieces.codec import Codec, decode_ids, encode_texts, round_trip
 from opslens.llm.pieces.model import PieceModel
 from opslens.llm.pieces.viterbi import StreamingViterbi
@@ -112,3 +114,15 @@ def test_empty_table(spark, model_path):
 def test_user_defined_pieces_are_refused():
     with pytest.raises(ValueError, match="user-defined"):
         PieceModel.parse(unigram_model({"a": 0}, kind=4))
+
+
+@settings(max_examples=60, deadline=None, database=None)
+@given(st.lists(st.lists(st.text(max_size=4), max_size=6).map(" ".join), max_size=3))
+@example([*ODD_TEXTS[1:], " ".join(ODD_TEXTS[1:])])
+def test_the_smallest_slices_change_no_id_and_no_text(codec, library, texts):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(segment_cache, "SLICE_BYTES", 9)
+        patch.setattr(segment_cache, "SEARCH_BYTES", 2)
+        patch.setattr(codec_module, "CHARACTERS_PER_CALL", 1)
+        patch.setattr(codec_module, "IDS_PER_SLICE", 5)
+        assert_like_library(codec, library, [*texts, "a b  c d ", ""])
