@@ -18,7 +18,7 @@ from opslens.llm.documents import kept_rows
 from opslens.llm.exact_dedup import exact_duplicates
 from opslens.llm.knn_join import knn_join, quantised
 from opslens.llm.language_id import MIN_FIT, learn_profiles
-from opslens.llm.mixing import Recipe, mix_sources, mixed_texts
+from opslens.llm.mixing import Recipe, mix_sources, mixed_texts, tempered_weights
 from opslens.llm.near_dedup.groups import near_duplicates
 from opslens.llm.near_dedup.signatures import Similarity
 from opslens.llm.packing.sequences import assemble_sequences, pack_pieces
@@ -144,16 +144,22 @@ def mix(
     spark: SparkSession,
     *,
     docs: str,
-    weights: str,
     output: str,
+    weights: str | None = None,
+    temperature: float | None = None,
     words: int | None = None,
     max_epochs: int = 1,
     seed: int = 0,
 ) -> None:
     """Mix the sources to target weights, and write the texts in the order to train on."""
+    if (weights is None) == (temperature is None):
+        raise ValueError("give either --weights or --temperature")
     table, recipe = _begin(spark, docs, output), Recipe(1.0, words, max_epochs, seed=seed)
-    mixed = mix_sources(table, read_table(spark, weights, "source string, weight double"), recipe)
-    write_table(mixed_texts(table, mixed), output, "error")
+    if weights is None:
+        weighing = tempered_weights(table, temperature)
+    else:
+        weighing = read_table(spark, weights, "source string, weight double")
+    write_table(mixed_texts(table, mix_sources(table, weighing, recipe)), output, "error")
 
 
 def collocations(
@@ -164,9 +170,11 @@ def collocations(
     write_table(found, output, "error")
 
 
-def divergence(spark: SparkSession, *, docs: str, output: str, min_documents: int = 30) -> None:
+def divergence(
+    spark: SparkSession, *, docs: str, output: str, min_documents: int = 30, no_pairs: bool = False
+) -> None:
     """Write the distances between sources to "pairs", and their overused terms to "terms"."""
-    audit = audit_sources(_begin(spark, docs, output), min_documents)
+    audit = audit_sources(_begin(spark, docs, output), min_documents, with_pairs=not no_pairs)
     write_tables({f"{output}/pairs": audit.pairs, f"{output}/terms": audit.terms})
 
 
@@ -219,6 +227,7 @@ PROGRAM = Program(
         "min_documents": "in how many documents of its language a term must occur",
         "min_fit": "the share of a typical text's cosine that a document must reach",
         "model": "the SentencePiece model file",
+        "no_pairs": "leave the distances out, which allows any number of sources",
         "output": "where to write the result; it must not exist yet",
         "pages": "the table of page_id, url and html",
         "queries": "the table of vec_id and vector to search for",
@@ -226,6 +235,7 @@ PROGRAM = Program(
         "seed": "what the shuffling starts from",
         "shingle_words": "the words in a shingle",
         "similarity": "the Jaccard similarity from which two documents are linked",
+        "temperature": "weigh sources by size: 1 keeps their shares, and more evens them out",
         "tokenizer": "the JSON file of a tokenizer",
         "turns": "the table of conv_id, turn, role, and either text or typed parts",
         "turns_per_segment": "split conversations into segments of so many turns",

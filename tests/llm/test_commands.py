@@ -109,3 +109,9 @@ def test_mix_collocations_and_divergence(spark, tmp_path, call, result):
     assert set(rows(spark.read.parquet(f"{tmp_path}/phrases"), "lang")) == {("en",)}
     assert call("divergence --docs {tmp}/docs --output {tmp}/audit") == 0
     assert spark.read.parquet(f"{tmp_path}/audit/pairs").count() == 0
+
+
+def test_mix_takes_a_temperature_in_place_of_weights(call, result):
+    assert call("mix --docs {tmp}/docs --output {tmp}/unweighed") == REFUSED
+    mixed = result("mix --docs {tmp}/docs --temperature 2")
+    assert rows(mixed, "doc_id", "text") == list(enumerate(TEXTS))
