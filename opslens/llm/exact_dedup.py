@@ -139,12 +139,9 @@ class HashIndex:
         directory = self.directory()
         depth = directory.first().global_depth
         slotted = rows.withColumn("slot", _prefix("key_hash", F.lit(depth)))
-        return lookup_join(slotted, _for_joining(directory, depth), "slot")
-
-
-def _for_joining(table: DataFrame, depth: int) -> DataFrame:
-    """A table that has no more rows than a directory of that depth has slots."""
-    return F.broadcast(table) if depth <= BROADCAST_DEPTH else table
+        if depth <= BROADCAST_DEPTH:
+            return slotted.join(F.broadcast(directory), "slot")
+        return lookup_join(slotted, directory, "slot")
 
 
 def _with_keys(docs: DataFrame, hash_bits: int) -> DataFrame:
@@ -175,12 +172,14 @@ def _grow_directory(
         F.max("depth"),
     )
     global_depth = 0 if deepest is None else deepest + 1
+    if global_depth <= BROADCAST_DEPTH:
+        overfull = F.broadcast(overfull)
     root = hashes.sparkSession.range(1, 2, numPartitions=1)
     directory = root.selectExpr("id AS slot", "id AS bucket", "0 AS local_depth")
     splits = F.col("load").isNotNull()
     for _ in range(global_depth):
         doubled = directory.withColumn("slot", F.expr("explode(array(2 * slot, 2 * slot + 1))"))
-        directory = doubled.join(_for_joining(overfull, global_depth), "bucket", "left").select(
+        directory = doubled.join(overfull, "bucket", "left").select(
             "slot",
             F.when(splits, F.col("slot")).otherwise(F.col("bucket")).alias("bucket"),
             (F.col("local_depth") + splits.cast("int")).alias("local_depth"),
