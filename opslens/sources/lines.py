@@ -190,11 +190,11 @@ def _read(pieces: DataFrame, tolerant: bool) -> DataFrame:
     lines = pieces.select("path", "source_file", "codec", "start", "stop").mapInArrow(
         partial(file_tasks.read_lines, tolerant=tolerant), from_arrow_schema(file_tasks.LINES)
     )
-    cleaned = lines.withColumn("line", _clean_line(F.col("line").cast("string")))
+    cleaned = lines.withColumn("line", clean_line(F.col("line").cast("string")))
     return cleaned if tolerant else cleaned.drop("fault")
 
 
-def _clean_line(raw: Column) -> Column:
+def clean_line(raw: Column) -> Column:
     """Repair invalid UTF-8 and drop the carriage return of a CRLF ending."""
     line = F.make_valid_utf8(raw)
     return F.when(raw.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
