@@ -10,9 +10,11 @@ import logging
 import math
 import uuid
 from collections import Counter
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -86,7 +88,7 @@ class TieredLog:
     def read_days(self, schema: str, start: date, end: date) -> DataFrame:
         """Like :meth:`read`, for a range of days. Only a change to one of these gets in the way."""
         moved = F.regexp_extract("source", rf"{_DAY_FOLDER}/[^/]+\z", 0).alias("rel_path")
-        changing = self._journal.unfinished_moves().select(moved).withColumns(_day_parts())
+        changing = self._journal.unfinished_moves().select(moved).withColumns(day_parts())
         if not changing.where(in_days(start, end)).isEmpty():
             self._require_settled()
         return self._rows(schema).where(in_days(start, end))
@@ -96,6 +98,18 @@ class TieredLog:
         """What keeps days live beyond their retention. Every upkeep respects it."""
         return Holds(self.spark, f"{self.live}/_holds")
 
+    def data_files(self, scratch: Scratch | None = None) -> DataFrame:
+        """A listing of the files that hold rows, with their ``tier`` and the parts of their day."""
+        roots = self._roots()
+        self._require_by_day(roots)
+        starts = [(root, _YEAR_PREFIX) for root in roots.values()]
+        return (
+            list_prefixes(self.spark, starts, scratch=scratch)
+            .where(F.col("rel_path").rlike(rf"^{_DAY_FOLDER}/[^/]+\z") & _is_data())
+            .withColumns(day_parts())
+            .withColumn("tier", F.when(F.col("root") == roots["live"], "live").otherwise("archive"))
+        )
+
     def plan(self, upkeep: Upkeep, scratch: Scratch | None = None) -> DataFrame:
         """Every data file with its ``day``, its ``tier``, and the tier that is its ``home``.
 
@@ -104,15 +118,7 @@ class TieredLog:
         rows that arrive for it later follow it. Only a hold, which lasts to ``held_until``, makes
         the live table its home again.
         """
-        roots, size = self._roots(), F.col("size_bytes")
-        self._require_by_day(roots)
-        starts = [(root, _YEAR_PREFIX) for root in roots.values()]
-        files = (
-            list_prefixes(self.spark, starts, scratch=scratch)
-            .where(F.col("rel_path").rlike(rf"^{_DAY_FOLDER}/[^/]+\z") & _is_data())
-            .withColumns(_day_parts())
-            .withColumn("tier", F.when(F.col("root") == roots["live"], "live").otherwise("archive"))
-        )
+        files, size = self.data_files(scratch), F.col("size_bytes")
         is_small, is_archived = size < upkeep.small_file_bytes, F.col("tier") == "archive"
         is_old = F.bool_or(is_archived | upkeep.has_expired()).alias("is_old")
         home = F.when(F.col("is_old") & F.col("held_until").isNull(), "archive").otherwise("live")
@@ -164,9 +170,31 @@ class TieredLog:
         folders = (f"{root}/_upkeep" for root in (self.live, self.archive))
         return [f"{f}/{name}" for f in folders for name in filesystem.child_names(self.spark, f)]
 
+    def recover(self) -> None:
+        """Finish a change that was stopped. Whatever plans a new one must do this first."""
+        self._journal.recover()
+
+    def replace(
+        self,
+        files: DataFrame,
+        stages: Sequence[str],
+        scratch: Scratch,
+        records: Mapping[str, str] | None = None,
+    ) -> None:
+        """Publish the files of staging folders in the place of some data files, as one change.
+
+        ``records`` are further staged tables, each with the folder in which it appears with that.
+        """
+        moves = [_publishing(list_files(self.spark, stages, scratch=scratch))] if stages else []
+        for staged, folder in (records or {}).items():
+            target = listed_path(F.lit(filesystem.qualified(self.spark, folder)))
+            parts = list_files(self.spark, [staged], scratch=scratch).where(_is_data())
+            moves.append(parts.select(listed_path().alias("source"), target.alias("target")))
+        self._journal.carry_out(reduce(DataFrame.union, moves), _retiring(files))
+
     def _settle(self, upkeep: Upkeep, is_chosen: Column) -> Counter[str]:
         """Plan and change the chosen days until nothing is left to do."""
-        self._journal.recover()
+        self.recover()
         done, earlier_count = Counter(), math.inf
         while True:
             with Scratch() as scratch:
@@ -215,8 +243,7 @@ class TieredLog:
                     for number, part in enumerate(parts):
                         _merge(part, f"{stages[-1]}/{number}", upkeep.small_file_bytes)
                 done[action] += count
-            staged = list_files(spark, stages, scratch=scratch)
-            self._journal.carry_out(_publishing(staged), _retiring(files))
+            self.replace(files, stages, scratch)
         return done
 
     def _roots(self) -> dict[str, str]:
@@ -235,9 +262,10 @@ def _is_data() -> Column:
     return ~F.col("rel_path").rlike(_NO_DATA)
 
 
-def _day_parts() -> dict[str, Column]:
+def day_parts(path: str = "rel_path") -> dict[str, Column]:
+    """The year, month and day that the path of a data file names."""
     return {
-        name: F.regexp_extract("rel_path", _DAY_FOLDER, group).try_cast("int")
+        name: F.regexp_extract(path, rf"{_DAY_FOLDER}/[^/]+\z", group).try_cast("int")
         for group, name in enumerate(LOG_DAY, start=1)
     }
 
@@ -248,7 +276,7 @@ def _merge(files: DataFrame, staged: str, small_file_bytes: int) -> None:
     full_bins = F.floor(F.sum("size_bytes").over(day) / (MERGED_SIZE * small_file_bytes))
     bins = F.greatest(full_bins, F.lit(1))
     turn = F.row_number().over(day.orderBy(F.desc("size_bytes"), "merged_path"))
-    named = files.withColumns({"merged_path": listed_path()} | _day_parts())
+    named = files.withColumns({"merged_path": listed_path()} | day_parts())
     binned = named.select("merged_path", *LOG_DAY, (turn % bins).alias("merged_bin"))
 
     paths = [filesystem.without_glob(path) for (path,) in named.select("merged_path").collect()]
