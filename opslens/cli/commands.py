@@ -26,11 +26,13 @@ from opslens.plans.audit_register import AuditRegister
 from opslens.plans.cdn_analyzer import analyze_cdn_logs
 from opslens.plans.cell_table import CellTable
 from opslens.plans.dns_export import export_zones
-from opslens.plans.inbox_audit import audit_inbox
+from opslens.plans.inbox_audit import FEEDS, Feed, audit_inbox
 from opslens.plans.inventory_refresh import StoredInventory
 from opslens.plans.inventory_report import object_report
 from opslens.plans.lb_analyzer import analyze_lb_logs, load_new_lb_logs
-from opslens.plans.log_holds import Hold
+from opslens.plans.log_holds import Hold, in_days
+from opslens.plans.log_retraction import reconcile, retract
+from opslens.plans.log_salvage import salvage_cdn_logs
 from opslens.plans.replay import build_replay_list
 from opslens.plans.sealed_archive import BROKEN, SEALED_BLOCK_BYTES, SealedArchive
 from opslens.plans.snapshot_load import load_snapshot, read_snapshot
@@ -44,6 +46,7 @@ from opslens.sources.datasets import stream_dataset
 from opslens.sources.tables import CatalogTable, JdbcTable, Table, read_table
 from opslens.sources.walks import Paging
 from opslens.streaming import cdn_streams, lb_streams, store_streams
+from opslens.workspace import Scratch
 
 PREVIEW_ROWS = 100
 
@@ -159,6 +162,58 @@ def log_holds(spark: SparkSession, *, table: str, archive: str, lift: str | None
         print(f"{hold.name}: {hold.start} to {hold.end}, until {hold.until}")
 
 
+@command
+def reconcile_logs(
+    spark: SparkSession,
+    *,
+    feed: str,
+    sources: Sequence[str],
+    table: str,
+    archive: str,
+    start: date,
+    end: date,
+    output: str | None = None,
+) -> int:
+    """Hold some days of a log table against their files. The exit status is 1 if they differ."""
+    with Scratch() as scratch:
+        expected = _feed(feed).rows(spark, sources, scratch).where(in_days(start, end))
+        stored = TieredLog(spark, table, archive).read_days(expected.schema.toDDL(), start, end)
+        days = scratch.store(reconcile(stored, expected))
+        _deliver(days.orderBy(*LOG_DAY), output)
+        return 0 if days.where("missing + surplus > 0").isEmpty() else 1
+
+
+@command
+def retract_logs(
+    spark: SparkSession,
+    *,
+    feed: str,
+    sources: Sequence[str],
+    table: str,
+    archive: str,
+    retraction: str,
+    allow_absent: bool = False,
+) -> None:
+    """Undo one load of some log files, wherever in a table and its archive their rows now lie."""
+    with Scratch() as scratch:
+        rows = _feed(feed).rows(spark, sources, scratch)
+        receipt = retract(TieredLog(spark, table, archive), retraction, rows, allow_absent)
+    _deliver(receipt.orderBy(*LOG_DAY), None)
+
+
+@command
+def salvage_logs(
+    spark: SparkSession,
+    *,
+    sources: Sequence[str],
+    table: str,
+    rejected_path: str,
+    trust_cut: bool = False,
+) -> None:
+    """Load what can be read of damaged gzip CDN logs, and account for each file."""
+    _deliver(salvage_cdn_logs(spark, sources, _table(table), rejected_path, trust_cut), None)
+
+
 @command
 def inbox_audit(spark: SparkSession, *, feeds: Sequence[str], output: str | None = None) -> int:
     """Account for every log file of an inbox. The exit status is 1 if any cannot be read."""
@@ -627,6 +682,12 @@ def _log_table(name: str, jdbc_url: str | None, user: str | None, password: str
     return JdbcTable(jdbc_url, name, login, split_by=LOG_DAY)
 
 
+def _feed(name: str) -> Feed:
+    if name not in FEEDS:
+        raise ValueError(f"there is no feed {name!r}; choose from {', '.join(FEEDS)}")
+    return FEEDS[name]
+
+
 def _table(name: str) -> str | CatalogTable:
     return CatalogTable(name.removeprefix("catalog:")) if name.startswith("catalog:") else name
 

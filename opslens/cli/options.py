@@ -2,6 +2,7 @@
 
 OPTION_HELP = {
     "admin_team": "the team that keeps its admin rights; without it, none are lowered",
+    "allow_absent": "go on even if the table lacks some of the rows",
     "archive": "the folder of the archive",
     "as_of": "the clock, in ISO format and UTC unless it names a zone; by default now",
     "block_bytes": "how many bytes of a file one digest covers",
@@ -26,6 +27,7 @@ OPTION_HELP = {
     "exclude": "buckets to leave out, even if they are included",
     "expected_pattern": "a Java regular expression; row keys that lack it are suspect",
     "faults_path": "where to append the files that cannot be read, instead of failing",
+    "feed": "the kind of log: lb or cdn",
     "feeds": "the trees or files to audit, each as lb=PATH or cdn=PATH",
     "glob": "read the files whose name fits this pattern",
     "headers": "the headers to keep, in exact case; by default all",
@@ -61,6 +63,7 @@ OPTION_HELP = {
     "replicas": "other copies of the archive to take sound blocks from, cheapest first",
     "report_path": "where to write the CSV report",
     "retention_days": "archive the days that lie more than this many back",
+    "retraction": "the name of this retraction; repeating one under its name changes nothing",
     "roots": "the folders to list, each as one bucket",
     "row_keys": "read only these rows",
     "rules": "the table of bucket_name, key_prefix, min_age_days and target_class",
@@ -81,6 +84,7 @@ OPTION_HELP = {
     "threshold_s": "expire the records that have fewer seconds left than this",
     "topic": "the topic that selects the repositories",
     "traces": "the table of HTTP traces",
+    "trust_cut": "also load the whole lines whose checksum was cut off with the end of the file",
     "until": "the last day on which the hold lasts",
     "up_to_seq": "use only the documents that were fetched up to this doc_seq",
 }

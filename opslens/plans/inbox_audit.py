@@ -2,7 +2,7 @@
 
 import logging
 import posixpath
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.functions.basics import once
-from opslens.operators.cdn_parsing import cdn_screen
-from opslens.operators.lb_parsing import lb_screen
+from opslens.operators.cdn_parsing import cdn_parse, cdn_screen
+from opslens.operators.lb_parsing import lb_parse, lb_screen
 from opslens.operators.ordering import top_per_group
 from opslens.sources.filesystem import is_folder, qualified
 from opslens.sources.lines import Reader, list_log_files, read_gzip_files, read_text_files
@@ -22,13 +22,21 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of log: how its loader reads files, and the parser that gives ``requested_at``."""
+    """A kind of log: how its loader reads files, screens lines, and makes rows of its table."""
 
     read: Reader
     screen: Callable[[DataFrame], DataFrame]
+    parse: Callable[[DataFrame], DataFrame]
 
+    def rows(self, spark: SparkSession, sources: Sequence[str], scratch: Scratch) -> DataFrame:
+        """What one load of these sources appends to the table."""
+        return self.parse(self.read(list_log_files(spark, sources, scratch=scratch), False))
 
-FEEDS = {"lb": Feed(read_text_files, lb_screen), "cdn": Feed(read_gzip_files, cdn_screen)}
+
+FEEDS = {
+    "lb": Feed(read_text_files, lb_screen, lb_parse),
+    "cdn": Feed(read_gzip_files, cdn_screen, cdn_parse),
+}
 
 
 @dataclass(frozen=True)

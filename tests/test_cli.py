@@ -182,3 +182,15 @@ def test_sql_command(run, capsys):
     assert "250 rows in all" in capsys.readouterr().out
     assert run("sql --statement ' '") == REFUSED
     assert "the statement is empty" in capsys.readouterr().err
+
+
+def test_a_doubled_load_is_found_and_retracted(run, tmp_path):
+    write_log(tmp_path / "cdn/a.log", cdn_line(), cdn_line(), compress=True)
+    load = "--sources {tmp}/cdn --table {tmp}/live"
+    run(f"cdn-logs {load}")
+    run(f"salvage-logs {load} --rejected-path {{tmp}}/aside")
+    tiers = f"--feed cdn {load} --archive {{tmp}}/archive"
+    comparison = f"reconcile-logs {tiers} --start 2024-01-05 --end 2024-01-05"
+    assert run(comparison) == 1
+    assert run(f"retract-logs {tiers} --retraction doubled") == 0
+    assert run(comparison) == 0
