@@ -6,6 +6,9 @@ This follows Demers, Keshav and Shenker, "Analysis and simulation of a fair queu
 source's target. Sorting all queues by that time and stopping at the budget gives the mix. Every
 stretch of it holds the sources in proportion, so it can be trained on in that order.
 
+A queue's state is just the number of words that it has sent. A later mix can therefore go on from
+any point of an earlier one under other weights, as for the next phase of a training run.
+
 Texts are read once, to count their words; only keys and counts are sorted. Both running totals
 span range partitions, so a source of any size is spread over many tasks.
 """
@@ -58,20 +61,39 @@ class Mix:
     ``documents``: ``doc_id, size, source_size, target, taken, source``, for every row of the input.
     ``schedule``: ``position, finish_time, source, doc_id, text_hash, epoch, start, words, size``.
     It takes ``words`` words from word ``start`` of a document, after ``position`` words of the mix.
+    ``outset`` is the :meth:`progress` from which the mix has started.
     """
 
     sources: DataFrame
     documents: DataFrame
     schedule: DataFrame
-
-
-def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe | None = None) -> Mix:
+    outset: DataFrame
+
+    def progress(self, position: int | None = None) -> DataFrame:
+        """``source, used``: the words sent in earlier phases, and so many words into this one."""
+        words = F.col("words")
+        if position is not None:
+            words = F.greatest(F.least(words, position - F.col("position")), F.lit(0))
+        sent = self.outset.union(self.schedule.select("source", words))
+        return sent.groupBy("source").agg(F.sum("used").alias("used"))
+
+
+def mix_sources(
+    docs: DataFrame,
+    weights: DataFrame,
+    recipe: Recipe | None = None,
+    progress: DataFrame | None = None,
+) -> Mix:
     """Mix ``doc_id, text, source`` rows by a table of ``source, weight`` of any length.
 
     A document's size is its number of words, which are runs of anything but ASCII white space.
     Sources share the budget by weight. A target stops at ``max_epochs`` times its source's size,
     and the excess is shared out again; if all stop, the mix stays below the budget.
 
+    Given the ``progress`` of a mix of the same documents with the same seed, every queue goes on at
+    the very word where it stood. No word then comes again before its source's epoch is over, and
+    ``max_epochs`` holds for all phases together. Budget, targets and positions are this phase's.
+
     A null source is a source like any other. One that is not weighed, or weighs null, gets nothing,
     and repeated weights add up; a negative or infinite one is refused. A null or blank text has
     size 0 and is never scheduled. Ids may be null, and a repeated row counts each time. Equal
@@ -88,7 +110,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe | None = Non
         F.zeroifnull(F.sum("size")),
     )
     budget = recipe.share * all_words if recipe.words is None else float(recipe.words)
-    queues = materialize(_targets(sized, units, budget, recipe.max_epochs))
+    queues = materialize(_targets(_backlogs(sized, progress), units, budget, recipe.max_epochs))
 
     timed = _finish_times(sized, queues, recipe)
     merged = running_total(sort_into_slices(timed, "finish_time", "queue", "sent"), "words")
@@ -102,6 +124,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe | None = Non
         sent.withColumnRenamed("earlier", "position").select(
             *"position finish_time queue.source doc_id text_hash epoch start words size".split()
         ),
+        queues.select("queue.source", "used"),
     )
 
 
@@ -161,19 +184,26 @@ def _weight_units(weights: DataFrame) -> DataFrame:
     return weights.groupBy(_queue()).agg(units).where(F.col("units") > 0)
 
 
-def _targets(sized: DataFrame, units: DataFrame, budget: float, max_epochs: int) -> DataFrame:
-    """``queue, source_size, target``, with all passes of sharing out done at once.
+def _backlogs(sized: DataFrame, progress: DataFrame | None) -> DataFrame:
+    """``queue, source_size, used`` of every source that has documents."""
+    sizes = sized.groupBy("queue").agg(F.sum("size").alias("source_size"))
+    if progress is None:
+        return sizes.withColumn("used", F.lit(0).cast("bigint"))
+    if not progress.where(F.col("used") < 0).isEmpty():
+        raise ValueError("a source cannot have used fewer than 0 words")
+    used = progress.groupBy(_queue()).agg(F.sum(F.col("used").cast("bigint")).alias("used"))
+    return sizes.join(used, "queue", "left").fillna({"used": 0})
+
+
+def _targets(backlogs: DataFrame, units: DataFrame, budget: float, max_epochs: int) -> DataFrame:
+    """``queue, source_size, used, target``, with all passes of sharing out done at once.
 
     Sources fill up in the order of their cap per weight. For each one, suppose that all before it
     are full and the others share what is left. The supposition that gives them most is the true
     one.
     """
-    queues = materialize(
-        sized.groupBy("queue")
-        .agg(F.sum("size").alias("source_size"))
-        .join(units, "queue", "left")
-        .withColumn("cap", F.col("source_size") * max_epochs)
-    )
+    cap = F.greatest(F.col("source_size") * max_epochs - F.col("used"), F.lit(0))
+    queues = materialize(backlogs.join(units, "queue", "left").withColumn("cap", cap))
     weight = F.col("units").cast("double")
     filling = sort_into_slices(queues.dropna(subset="units"), F.col("cap") / weight, "queue")
     words = running_total(filling, "cap").select("queue", (budget - F.col("earlier")).alias("left"))
@@ -183,17 +213,19 @@ def _targets(sized: DataFrame, units: DataFrame, budget: float, max_epochs: int)
     best = F.max(F.struct(F.col("left") / F.col("among"), "left", "among"))
     _, left, among = words.join(sharing, "queue").agg(best).first()[0] or (0.0, 0.0, 1.0)
     share = left * F.zeroifnull(weight / _WEIGHT_UNITS) / (among / _WEIGHT_UNITS)
-    return queues.select("queue", "source_size", F.least("cap", share).alias("target"))
+    return queues.select("queue", "source_size", "used", F.least("cap", share).alias("target"))
 
 
 def _finish_times(sized: DataFrame, queues: DataFrame, recipe: Recipe) -> DataFrame:
     """The pieces of all epochs that the targets reach into, each with its ``finish_time``."""
-    size, target = F.col("size"), F.col("target")
-    last_epoch = F.ceil(target / F.col("source_size")).cast("int") - 1
+    size, target, used, epoch_size = map(F.col, ("size", "target", "used", "source_size"))
+    first_epoch = F.floor(used / epoch_size).cast("int")
+    last_epoch = F.greatest(F.ceil((used + target) / epoch_size).cast("int") - 1, first_epoch)
     waiting = (
         lookup_join(sized.where(size > 0), queues.where(target > 0), "queue")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-        .drop("source_size")
+        .withColumn("epoch", F.explode(F.sequence(first_epoch, last_epoch)))
+        .withColumn("passed", used % epoch_size)
+        .drop("source_size", "used")
     )
     draw = F.xxhash64("doc_id", "text_hash", "epoch", F.lit(recipe.seed))
     shuffled = sort_into_slices(waiting, "queue.source", "epoch", draw, "row")
@@ -201,15 +233,18 @@ def _finish_times(sized: DataFrame, queues: DataFrame, recipe: Recipe) -> DataFr
     def piece(start: Column, stop: Column) -> Column:
         return F.struct(start.cast("bigint").alias("start"), (stop - start).alias("words"))
 
-    pieces = F.array(piece(F.lit(0), size))
+    first_word = F.greatest(-F.col("earlier"), F.lit(0))
+    pieces = F.array(piece(first_word, size))
     if not recipe.whole_documents:
         due = F.floor(target) - F.col("earlier")
-        in_two = F.array(piece(F.lit(0), due), piece(due, size))
-        pieces = F.when((due > 0) & (due < size), in_two).otherwise(pieces)
+        in_two = F.array(piece(first_word, due), piece(due, size))
+        pieces = F.when((due > first_word) & (due < size), in_two).otherwise(pieces)
     return (
         running_total(shuffled, "size", ["queue"])
+        .withColumn("earlier", F.col("earlier") - F.col("passed"))
+        .where(first_word < size)
         .select("*", F.inline(pieces))
         .withColumn("sent", F.col("earlier") + F.col("start") + F.col("words"))
         .withColumn("finish_time", F.col("sent") / target)
-        .drop("earlier", "overall", "target")
+        .drop("earlier", "overall", "target", "passed")
     )
