@@ -4,13 +4,16 @@ Rows have no key and do not name their file, and equal requests are real. So a *
 subtracts: a row that it holds twice leaves the table twice, and further copies stay. Only the days
 concerned are read, and only the files that lose a row are written anew. Those files and a receipt
 are published by one entry of the table's journal, so a retraction takes effect exactly once.
+
+Only the rows that pass a sieve of the retracted ones are counted and compared. The other rows of a
+rewritten file are shuffled once, to the task that writes its successor.
 """
 
 import re
 from contextlib import ExitStack
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslens.operators.deliveries import redelivered_files
@@ -18,7 +21,8 @@ from opslens.operators.joins import lookup_join
 from opslens.operators.lb_parsing import lb_parse
 from opslens.operators.multisets import allotted, count_both, repeated
 from opslens.operators.ordering import bounded_batches
-from opslens.plans.table_upkeep import FILES_PER_READ, TieredLog, day_parts
+from opslens.operators.sieve import sieve_of, sift
+from opslens.plans.table_upkeep import FILES_PER_READ, TieredLog
 from opslens.schemas import LOG_DAY
 from opslens.sources import filesystem
 from opslens.sources.listing import listed_path
@@ -26,6 +30,9 @@ from opslens.workspace import Scratch
 
 _NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
+# Sorts are quick on a leading number. The whole row still decides what is equal.
+_ROW = ["_key_hash", "_key"]
+
 
 def reconcile(stored: DataFrame, expected: DataFrame) -> DataFrame:
     """Per day, the rows ``stored`` and ``expected``, and how many are ``missing`` or ``surplus``.
@@ -65,9 +72,8 @@ def retract(log: TieredLog, name: str, rows: DataFrame, allow_absent: bool = Fal
     spark, receipt_path = log.spark, f"{log.live}/_retractions/{name}"
     log.recover()
     with Scratch() as scratch, ExitStack() as staging:
-        wanted = scratch.store(
-            rows.groupBy(F.struct(*rows.columns).alias("_key")).agg(F.count("*").alias("_wanted"))
-        )
+        keyed = _with_key(rows, F.struct(*rows.columns))
+        wanted = scratch.store(keyed.groupBy(*_ROW).agg(F.count("*").alias("_wanted")))
         requests = _per_day(wanted)
         if filesystem.exists(spark, receipt_path):
             receipt = spark.read.parquet(filesystem.without_glob(receipt_path))
@@ -76,8 +82,9 @@ def retract(log: TieredLog, name: str, rows: DataFrame, allow_absent: bool = Fal
             return receipt
 
         files = log.data_files(scratch).join(requests, list(LOG_DAY), "left_semi")
-        files = scratch.store(files.withColumn("_path", listed_path()))
-        losses = scratch.store(_losses(files, wanted, scratch))
+        files = scratch.store(_newest_first(files))
+        sieve = scratch.store(sieve_of(wanted, "_key_hash"))
+        losses = scratch.store(_losses(files, wanted, sieve, scratch))
         receipt, (absent,) = scratch.store_measuring(
             _receipt(requests, losses), F.sum(F.col("requested") - F.col("removed"))
         )
@@ -87,13 +94,13 @@ def retract(log: TieredLog, name: str, rows: DataFrame, allow_absent: bool = Fal
         def stage(root: str) -> str:
             return staging.enter_context(filesystem.own_folder(spark, f"{root}/_upkeep/staged"))
 
-        touched, stages = scratch.store(files.join(losses.select("_path").distinct(), "_path")), []
+        touched, stages = scratch.store(files.join(losses.select("_file").distinct(), "_file")), []
         for root, count in touched.groupBy("root").count().collect():
             stages.append(stage(root))
             own = touched.where(F.col("root") == root)
             parts = bounded_batches(own, count, FILES_PER_READ, ["_path"], scratch)
             for number, part in enumerate(parts):
-                _rewrite(part, losses, f"{stages[-1]}/{number}")
+                _rewrite(part, losses, sieve, f"{stages[-1]}/{number}")
         receipt.write.parquet(staged_receipt := stage(log.live))
         log.replace(touched, stages, scratch, {staged_receipt: receipt_path})
     return spark.read.parquet(filesystem.without_glob(receipt_path))
@@ -109,57 +116,90 @@ def _per_day(wanted: DataFrame) -> DataFrame:
 
 def _receipt(requests: DataFrame, losses: DataFrame) -> DataFrame:
     removals = losses.groupBy(*(f"_key.{name}" for name in LOG_DAY)).agg(
-        F.sum("_lost").alias("removed"), F.count_distinct("_path").alias("files")
+        F.sum("_lost").alias("removed"), F.count_distinct("_file").alias("files")
     )
     met = requests.join(removals, list(LOG_DAY), "left").fillna(0, ["removed", "files"])
     return met.select(*LOG_DAY, "requested", "removed", "files", "digest")
 
 
-def _losses(files: DataFrame, wanted: DataFrame, scratch: Scratch) -> DataFrame:
-    """How many copies of each ``_key`` every file loses.
+def _newest_first(files: DataFrame) -> DataFrame:
+    """Give listed files their ``_path``, and a number ``_file`` that rises with their age."""
+    named = files.withColumn("_path", listed_path())
+    by_age = named.orderBy(F.desc("last_modified"), F.desc("_path"))
+    return by_age.withColumn("_file", F.monotonically_increasing_id())
+
+
+def _losses(files: DataFrame, wanted: DataFrame, sieve: DataFrame, scratch: Scratch) -> DataFrame:
+    """How many copies of each ``_key`` every ``_file`` loses.
 
     The newest files give first. After a doubled load those are its own, which then go as a whole.
     """
-    holdings = [wanted.limit(0).withColumns({"_path": F.lit(""), "_held": F.lit(0)})]
+    holdings = [wanted.select(*_ROW).limit(0).withColumns({"_file": F.lit(0), "_held": F.lit(0)})]
     for part in bounded_batches(files, files.count(), FILES_PER_READ, ["_path"], scratch):
-        held = _keyed_rows(part, wanted).groupBy("_key", "_path").agg(F.count("*").alias("_held"))
-        holdings.append(scratch.store(held.join(wanted, "_key")))
-    ages = files.select("_path", "last_modified")
-    aged = lookup_join(reduce(DataFrame.unionByName, holdings), ages, "_path")
+        suspects, _ = sift(_keyed_rows(_read(part), part, wanted), "_key_hash", sieve)
+        held = suspects.groupBy(*_ROW, "_file").agg(F.count("*").alias("_held"))
+        holdings.append(scratch.store(held))
+    met = reduce(DataFrame.unionByName, holdings).join(wanted, _ROW)
     # A key has at most one row here for each file of its day.
-    lost = allotted("_held", "_wanted", ["_key"], [F.desc("last_modified"), F.desc("_path")])
-    return aged.select("_path", "_key", lost.alias("_lost")).where(F.col("_lost") > 0)
+    lost = allotted("_held", "_wanted", _ROW, [F.col("_file")])
+    return met.select(*_ROW, "_file", lost.alias("_lost")).where(F.col("_lost") > 0)
 
 
-def _keyed_rows(files: DataFrame, keyed: DataFrame) -> DataFrame:
-    """The rows of a bounded number of files, with ``_path``, their day, and a ``_key`` alike."""
+def _read(files: DataFrame) -> DataFrame:
+    """The rows of a bounded number of files."""
     paths = [filesystem.without_glob(path) for (path,) in files.select("_path").collect()]
-    stored = files.sparkSession.read.option("mergeSchema", True).parquet(*paths)
-    rows = stored.withColumn("_path", filesystem.scanned_path()).withColumns(day_parts("_path"))
+    return files.sparkSession.read.option("mergeSchema", True).parquet(*paths)
+
+
+def _with_key(rows: DataFrame, key: Column) -> DataFrame:
+    return rows.withColumn("_key", key).withColumn("_key_hash", F.xxhash64("_key"))
+
+
+def _keyed_rows(stored: DataFrame, files: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The rows read from those files, with their ``_file``, their day, and a ``_key`` alike."""
+    scanned = stored.withColumn("_path", filesystem.scanned_path()).drop(*LOG_DAY)
+    listed = F.broadcast(files.select("_path", "_file", *LOG_DAY))
+    rows = scanned.join(listed, "_path", "left").drop("_path")
     fields = (
         (rows[field.name] if field.name in rows.columns else F.lit(None))
         .cast(field.dataType)
         .alias(field.name)
         for field in keyed.schema["_key"].dataType
     )
-    return rows.withColumn("_key", F.struct(*fields))
+    return _with_key(rows, F.struct(*fields))
+
+
+def _remaining(rows: DataFrame, losses: DataFrame) -> DataFrame:
+    """The distinct rows of each ``_file``, and how often they are ``_held`` after its losses."""
+    place = [*_ROW, "_file"]
+    columns = rows.drop(*place).schema
+    key_types = {field.name: field.dataType for field in rows.schema["_key"].dataType}
+    # A column that the key holds unchanged is not shuffled a second time beside it.
+    others = [field.name for field in columns if key_types.get(field.name) != field.dataType]
+    from_key = {name: F.col("_key")[name] for name in columns.names if name not in others}
+    order = [F.col(name) for name in others]
+    taken = allotted("_held", "_lost", place, order) if others else F.zeroifnull("_lost")
+    return (
+        rows.groupBy(*place, *others)
+        .agg(F.count("*").alias("_held"))
+        .join(losses, place, "left")
+        .withColumns(from_key | {"_held": F.col("_held") - taken})
+        .select("_file", *columns.names, "_held")
+    )
 
 
-def _rewrite(files: DataFrame, losses: DataFrame, staged: str) -> None:
+def _rewrite(files: DataFrame, losses: DataFrame, sieve: DataFrame, staged: str) -> None:
     """Stage one file with the remaining rows of each. A file without any has no successor."""
-    rows = _keyed_rows(files, losses)
-    own = lookup_join(losses, files.select("_path"), "_path", "left_semi")
-    columns, place = rows.drop("_path", "_key").columns, ["_path", "_key"]
-    taken = allotted("_held", "_lost", place, [F.col(name) for name in columns])
+    stored = _read(files)
+    suspects, spared = sift(_keyed_rows(stored, files, losses), "_key_hash", sieve)
+    own = losses.join(F.broadcast(files.select("_file")), "_file", "left_semi")
     counted = (
-        rows.groupBy(*place, *columns)
-        .agg(F.count("*").alias("_held"))
-        .join(own, place, "left")
-        .withColumn("_held", F.col("_held") - taken)
-        .select(F.md5("_path").alias("successor_of"), *columns, "_held")
+        _remaining(suspects, own)
+        .unionByName(spared.drop(*_ROW).withColumn("_held", F.lit(1)))
+        .withColumnRenamed("_file", "successor_of")
     )
     writer = repeated(counted.repartition("successor_of"), "_held").write
     writer.partitionBy("successor_of", *LOG_DAY).option("maxRecordsPerFile", 0).parquet(staged)
-    written = rows.sparkSession.read.schema("_none int").parquet(filesystem.without_glob(staged))
-    if written.count() != rows.count() - own.agg(F.sum("_lost")).first()[0]:
+    written = files.sparkSession.read.schema("_none int").parquet(filesystem.without_glob(staged))
+    if written.count() != stored.count() - own.agg(F.sum("_lost")).first()[0]:
         raise OSError(f"the files in {staged} do not hold the rows that were to remain")

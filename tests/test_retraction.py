@@ -1,16 +1,19 @@
 """Subtracting rows from a stored log table, exactly once."""
 
 from pathlib import Path
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from opslens.operators import multisets
+from opslens.operators import multisets, sieve
 from opslens.operators.file_copy import move_files
 from opslens.plans import log_retraction
 from opslens.plans.log_retraction import reconcile, retract
 from opslens.plans.table_upkeep import TieredLog
 from opslens.sinks import journal
-from tests.support import Stop, file_states, ordered, rows, stop
+from opslens.workspace import session_settings
+from tests.support import AS_IF_LARGE, Stop, file_states, ordered, rows, stop
 from tests.test_upkeep import IDLE, OLD, SCHEMA, UNDATED, append, files_per_day, folder_of
 
 
@@ -74,6 +77,43 @@ def test_rows_that_the_table_lacks_change_nothing_unless_allowed(spark, log):
     assert log.read(SCHEMA).isEmpty()
 
 
+def shuffled_bytes(spark):
+    """What the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_rows_that_stay_are_shuffled_only_once(spark, log):
+    random = Random(1)
+    stored = append(log, IDLE, "load", [random.randbytes(100).hex() for _ in range(20_000)])
+    before = shuffled_bytes(spark)
+    with session_settings(spark, AS_IF_LARGE):
+        retract(log, "few", spark.createDataFrame(stored[:20], SCHEMA))
+    assert 0.5 < (shuffled_bytes(spark) - before) / sum(len(uri) for *_, uri in stored) < 1.5
+    assert rows(log.read(SCHEMA).drop("tier")) == sorted(stored[20:])
+    assert files_per_day(log.live)[folder_of(IDLE)] == 1
+
+
+def test_rows_with_equal_hashes_are_told_apart_and_keep_their_types(spark, log, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(-1).cast("bigint"))
+    append(log, IDLE, "load", ["/a", "/a", "/a", "/b", None], size=[1, 1, 2, 1, 1])
+    retract(log, "one", spark.createDataFrame([(*IDLE, "/a", 1)], f"{SCHEMA}, size int"))
+    left = spark.read.parquet(str(Path(log.live, folder_of(IDLE))))
+    assert left.dtypes == [("uri", "string"), ("size", "bigint")]
+    assert rows(left) == [(None, 1), ("/a", 1), ("/a", 2), ("/b", 1)]
+
+
+def test_a_sieve_is_bounded_and_passes_all_of_its_own_hashes(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "WORD_BITS", 6)
+    hashed = spark.range(3_000).withColumn("hash", F.xxhash64("id"))
+    words = sieve.sieve_of(hashed.where("id < 250"), "hash")
+    passed, others = (rows(part, "id") for part in sieve.sift(hashed, "hash", words))
+    assert words.count() <= 64 and len(passed) < 350
+    assert passed[:250] == [(number,) for number in range(250)]
+    assert sorted(passed + others) == rows(hashed, "id")
+
+
 def test_a_lost_row_and_a_doubled_one_do_not_cancel_out(spark):
     stored = [(*IDLE, "/a"), (*IDLE, "/a"), (*UNDATED, None)]
     expected = [(*IDLE, "/a"), (*IDLE, "/b"), (*UNDATED, None), (*OLD, "/")]
