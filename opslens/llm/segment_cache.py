@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from opslens.llm.arrays import binary_array, flat_bytes
+from opslens.llm.arrays import binary_array, flat_bytes, release_memory
 
 CACHE_BYTES = 32 * 2**20
 SLICE_BYTES = 4 * 2**20
@@ -76,12 +76,24 @@ class SegmentCache:
             kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
             self._segments, self._ids = self._segments.take(kept), self._ids.take(kept)
             self._uses = self._uses[kept] // 2
-        places = pc.index_in(segments, self._segments).fill_null(-1).to_numpy().copy()
+        places = self._known_places(segments)
         new = np.flatnonzero(places < 0)
         if len(new):
             places[new] = len(self._uses) + np.arange(len(new))
             self._ids = pa.concat_arrays([self._ids, self._encode(segments.take(new))])
             self._segments = pa.concat_arrays([self._segments, segments.take(new)])
             self._uses = np.pad(self._uses, (0, len(new)))
+            # The replaced arrays are too small to be used again, and the allocator would keep them.
+            release_memory()
         self._uses[places] += 1
         return places
+
+    def _known_places(self, segments: pa.Array) -> np.ndarray:
+        """Where some distinct segments are in the cache, or -1.
+
+        The cache is looked up in them, as a hash table of the cache is several times its size.
+        """
+        matches = pc.index_in(self._segments, segments)
+        places = np.full(len(segments), -1, np.int32)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        return places
