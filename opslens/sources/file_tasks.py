@@ -23,6 +23,7 @@ from pyspark import TaskContext, cloudpickle
 
 BLOCK_BYTES = 4 * 2**20
 ROWS_PER_BATCH = 1_000
+LINES_PER_BATCH = 10_000
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -81,8 +82,7 @@ def read_lines(batches: Batches, tolerant: bool) -> Batches:
     for uri, source_file, codec, start, stop in rows_of(batches):
         try:
             for lines in _lines(uri, codec, start, stop):
-                names, faults = pa.repeat(source_file, len(lines)), pa.nulls(len(lines), "string")
-                yield pa.record_batch([names, lines, faults], schema=LINES)
+                yield from _named_lines(source_file, lines)
         except OSError as error:
             if not tolerant:
                 kind = "gzip" if codec == "gzip" else "text"
@@ -157,6 +157,18 @@ def _lines(uri: str, codec: str | None, start: int, stop: int) -> Iterator[pa.Ar
             yield pc.split_pattern(pa.array([block.removesuffix(b"\n")]), b"\n").flatten()
 
 
+def _named_lines(source_file: str, lines: pa.Array) -> Batches:
+    """All lines of a block as :data:`LINES`, in batches that share one column of names.
+
+    A block can hold millions of short lines, and a name for each would be many times its size.
+    """
+    names = pa.repeat(source_file, min(len(lines), LINES_PER_BATCH))
+    for first in range(0, len(lines), LINES_PER_BATCH):
+        some = lines.slice(first, LINES_PER_BATCH)
+        faults = pa.nulls(len(some), "string")
+        yield pa.record_batch([names[: len(some)], some, faults], schema=LINES)
+
+
 def _compression(file: pa.NativeFile, path: str) -> str | None:
     """How a file with the extension of a compressed one is to be read, going by its first bytes."""
     opening = file.read(4)
