@@ -2,10 +2,11 @@
 
 import pytest
 
+from opslens.plans.lb_analyzer import analyze_lb_logs
 from opslens.sources import file_tasks
 from opslens.sources.file_tasks import BLOCK_BYTES
 from opslens.sources.lines import scan_gzip_lines, scan_log_lines
-from tests.support import rows, write_log
+from tests.support import lb_line, rows, write_log
 
 NAME = f"{'node' * 50}.log"
 COUNT = 100_001
@@ -31,3 +32,17 @@ def test_short_lines_are_scanned_whole_in_small_batches(spark, tmp_path, compres
     scan = scan_gzip_lines if compress else scan_log_lines
     found = scan(spark, str(tmp_path), root=str(tmp_path))
     assert rows(found) == [(NAME, text) for text in sorted(texts)]
+
+
+@pytest.fixture
+def padded_log(tmp_path):
+    # Made up: two requests with a long run of empty lines between them.
+    path = tmp_path / "logs" / NAME
+    write_log(path, lb_line(agent="first"), *[""] * COUNT, lb_line(agent="last"))
+    return str(path)
+
+
+def test_requests_among_empty_lines_are_reported_from_small_batches(spark, tmp_path, padded_log):
+    report = analyze_lb_logs(spark, f"{tmp_path}/table", [padded_log], f"{tmp_path}/report")
+    assert rows(report.where("section_no = 1"), "key1", "requests") == [("2024-1-5", 2)]
+    assert rows(report.where("section_no = 5"), "key1", "requests") == [("first", 1), ("last", 1)]
