@@ -2,7 +2,7 @@
 
 import pytest
 
-from opslens.plans.lb_analyzer import analyze_lb_logs
+from opslens.plans.lb_analyzer import analyze_lb_logs, load_lb_logs
 from opslens.sources import file_tasks
 from opslens.sources.file_tasks import BLOCK_BYTES
 from opslens.sources.lines import scan_gzip_lines, scan_log_lines
@@ -46,3 +46,9 @@ def test_requests_among_empty_lines_are_reported_from_small_batches(spark, tmp_p
     report = analyze_lb_logs(spark, f"{tmp_path}/table", [padded_log], f"{tmp_path}/report")
     assert rows(report.where("section_no = 1"), "key1", "requests") == [("2024-1-5", 2)]
     assert rows(report.where("section_no = 5"), "key1", "requests") == [("first", 1), ("last", 1)]
+
+
+def test_every_line_is_loaded_or_rejected_from_small_batches(spark, tmp_path, padded_log):
+    load_lb_logs(spark, [padded_log], f"{tmp_path}/table", f"{tmp_path}/rejected")
+    assert rows(spark.read.parquet(f"{tmp_path}/table"), "user_agent") == [("first",), ("last",)]
+    assert spark.read.parquet(f"{tmp_path}/rejected").count() == COUNT
